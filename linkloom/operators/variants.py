@@ -1,0 +1,192 @@
+"""Many rankings in one loop: per topic, per site, per month, per damping factor, by trust."""
+
+from collections.abc import Sequence
+from datetime import date
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.functions.numeric import is_finite, or_zero, sum_where, utc_date, weighted_sum
+from linkloom.operators.edges import among, join_ends, usable_writes
+from linkloom.operators.pagerank import DAMPING, Surfer, count_nodes, jump_mass, rank_together
+from linkloom.plans.loop import LinkLoop
+from linkloom.plans.scratch import materialize
+from linkloom.plans.skew import HotKeys, lookup
+from linkloom.validation import require_at_least_one, require_damping
+
+
+def personalised_pagerank(
+    edges: DataFrame,
+    nodes: DataFrame,
+    preferences: DataFrame,
+    steps: int,
+    damping: float = DAMPING,
+) -> DataFrame:
+    """One ranking per ``group`` of ``preferences (group, id, weight)``, as ``(group, id, rank)``.
+
+    A group's surfer starts at, and jumps to, its listed nodes in proportion to their weights.
+    Rows without a node or a finite positive weight are ignored, and repeats add. Nodes that a
+    surfer has not reached have no row.
+    """
+    usable = preferences.where(is_finite("weight") & (F.col("weight") > 0))
+    summed = usable.groupBy("group", "id").agg(F.sum("weight").alias("weight"))
+    jumps = _shares(lookup(summed, nodes.select("id"), ["id"], "left_semi"))
+    state_rows = jumps.select("group").distinct().count() * nodes.count()
+    return _rank_groups(edges, jumps, state_rows, steps, damping)
+
+
+def pagerank_within_groups(
+    edges: DataFrame, nodes: DataFrame, group: str, steps: int, damping: float = DAMPING
+) -> DataFrame:
+    """Rank each non-null ``group`` of nodes as a graph of its own, as ``(id, <group>, rank)``."""
+    members = nodes.select("id", F.col(group).alias("group")).dropna()
+    inside = join_ends(edges, members).where(F.col("src_group") == F.col("dst_group"))
+    jumps = _shares(members.withColumn("weight", F.lit(1.0)))
+    ranks = _rank_groups(inside.select("src", "dst", "weight"), jumps, jumps.count(), steps, damping)
+    return ranks.select("id", F.col("group").alias(group), "rank")
+
+
+def _shares(weights: DataFrame) -> DataFrame:
+    totals = weights.groupBy("group").agg(F.sum("weight").alias("total"))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    return materialize(lookup(weights, totals, ["group"]).select("group", "id", share))
+
+
+def _rank_groups(
+    edges: DataFrame, jumps: DataFrame, state_rows: int, steps: int, damping: float
+) -> DataFrame:
+    """Power iteration with a row per group and reached node.
+
+    There may be as many groups as nodes, so their dangling masses stay in a table.
+    """
+    require_damping(damping)
+    require_at_least_one(steps=steps)
+    rank = F.col("rank")
+    with LinkLoop(edges, state_rows) as loop:
+        hot = HotKeys.find(jumps, ["group"], loop.partitions)
+        targets = loop.pin(hot.split(jumps), hot.join_keys)
+        out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))
+        out_weights = loop.pin(out_weights.where("out_weight > 0"), ["id"])
+        dangling = sum_where(F.col("out_weight").isNull(), rank)
+
+        ranks = jumps.withColumnRenamed("share", "rank")
+        for _ in range(steps):
+            state = loop.save(ranks.join(out_weights, "id", "left"))
+            jumping = state.groupBy("group").agg(jump_mass(damping, dangling).alias("mass"))
+            jumped = targets.join(hot.replicate(jumping), hot.join_keys).select(
+                "group", "id", (F.col("share") * F.col("mass")).alias("rank")
+            )
+            followed = loop.forward.send(state.dropna(subset="out_weight")).select(
+                "group",
+                F.col("dst").alias("id"),
+                (F.col("weight") / F.col("out_weight") * rank * damping).alias("rank"),
+            )
+            ranks = followed.unionByName(jumped).groupBy("group", "id").agg(F.sum(rank).alias("rank"))
+        return loop.save(ranks)
+
+
+def pagerank_by_damping(
+    edges: DataFrame, nodes: DataFrame, dampings: Sequence[float], steps: int
+) -> DataFrame:
+    """The ranks after ``steps`` steps for every damping factor, as ``(damping, id, rank)``.
+
+    Those ranks mix the vectors that 0, 1, ... undamped clicks make of the uniform start, and only
+    the mixture depends on the factor. Any number of factors thus costs one run. See Boldi,
+    Santini and Vigna, "PageRank as a Function of the Damping Factor", WWW 2005.
+    """
+    require_at_least_one(steps=steps, dampings=len(dampings))
+    for damping in dampings:
+        require_damping(damping)
+    node_count = count_nodes(nodes)
+    latest = F.element_at("clicks", -1)
+    totals = {"stuck": sum_where(or_zero("out_weight") == 0, latest)}
+    arriving = F.sum(F.try_divide("weight", "out_weight") * latest).alias("arriving")
+    stuck = []
+    with LinkLoop(edges, node_count) as loop:
+        out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))
+        moved = nodes.select("id", F.array(F.lit(1 / node_count)).alias("clicks"))
+        moved = moved.join(out_weights, "id", "left")
+        for _ in range(steps):
+            state, observed = loop.save_and_total(moved, totals)
+            stuck.append(observed["stuck"])
+            moved = state.join(loop.forward.gather(state, arriving), "id", "left").select(
+                "id", F.concat("clicks", F.array(or_zero("arriving"))).alias("clicks"), "out_weight"
+            )
+        state = loop.save(moved)
+    clicks = [F.col("clicks")[count] for count in range(steps + 1)]
+    rankings = (
+        F.struct(
+            F.lit(float(damping)).alias("damping"),
+            weighted_sum(clicks, _click_mixture(damping, stuck)).alias("rank"),
+        )
+        for damping in dampings
+    )
+    return state.select("id", F.inline(F.array(*rankings))).select("damping", "id", "rank")
+
+
+def _click_mixture(damping: float, stuck: Sequence[float]) -> np.ndarray:
+    """The weights of the click vectors, given how much of each lies on dangling nodes."""
+    mixture = np.ones(1)
+    for _ in stuck:
+        jumping = jump_mass(damping, mixture @ stuck[: len(mixture)])
+        mixture = np.concatenate([[jumping], damping * mixture])
+    return mixture
+
+
+def trust_rank(
+    edges: DataFrame, nodes: DataFrame, trusted: DataFrame, steps: int, damping: float = DAMPING
+) -> DataFrame:
+    """Plain ``rank``, the ``trust`` of a surfer who jumps only to trusted nodes, and their ratio.
+
+    See Gyongyi, Garcia-Molina and Pedersen, "Combating Web Spam with TrustRank", VLDB 2004.
+    """
+    flagged = _flag(nodes, trusted, "is_trusted")
+    share = 1 / max(1, flagged.where("is_trusted").count())
+    seeded = flagged.select("id", (F.col("is_trusted").cast("double") * share).alias("seed"))
+    surfers = [Surfer("rank", damping), Surfer("trust", damping, jump="seed")]
+    return rank_together(edges, seeded, surfers, steps).select(
+        "id", "rank", "trust", F.try_divide("trust", "rank").alias("trust_ratio")
+    )
+
+
+def rank_without_spam(
+    edges: DataFrame, nodes: DataFrame, spam: DataFrame, steps: int, damping: float = DAMPING
+) -> DataFrame:
+    """``(id, is_spam, rank, clean_rank)``, where ``clean_rank`` ignores links from spam nodes."""
+    surfers = [Surfer("rank", damping), Surfer("clean_rank", damping, muted="is_spam")]
+    return rank_together(edges, _flag(nodes, spam, "is_spam"), surfers, steps)
+
+
+def _flag(nodes: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+    marks = chosen.select("id", F.lit(True).alias(name))
+    return nodes.select("id").join(marks, "id", "left").fillna({name: False})
+
+
+def months_seen(log: DataFrame) -> list[date]:
+    """The first days of the UTC months in which the log saw anything; the calendar bounds them."""
+    months = log.select(F.trunc(utc_date("seen_at"), "month")).dropna().distinct()
+    return sorted(month for (month,) in months.collect())
+
+
+def pagerank_at_month_ends(
+    log: DataFrame, nodes: DataFrame, months: Sequence[date], steps: int, damping: float = DAMPING
+) -> dict[date, DataFrame]:
+    """For each month, ``(id, rank)`` of the graph that the writes seen by its end made.
+
+    Every pair gets one weight column per month, so the months share one pass over the log and
+    one loop. A dozen or so months per call keep the rows narrow.
+    """
+    surfers = [Surfer(f"rank_{n}", damping, weight=f"weight_{n}") for n in range(len(months))]
+    writes = usable_writes(log).withColumn("month", F.trunc(utc_date("seen_at"), "month"))
+    writes = writes.where(F.col("month") <= max(months)).select("src", "dst", "weight", "seq", "month")
+    weights = (
+        F.max_by("weight", F.when(F.col("month") <= month, F.col("seq"))).alias(surfer.weight)
+        for month, surfer in zip(months, surfers)
+    )
+    edges = among(writes, nodes).groupBy("src", "dst").agg(*weights)
+    ranks = rank_together(edges, nodes.select("id"), surfers, steps)
+    return {
+        month: ranks.select("id", F.col(surfer.name).alias("rank"))
+        for month, surfer in zip(months, surfers)
+    }
