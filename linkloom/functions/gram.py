@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def gram_aggregates(columns: Sequence[str], weight: Column | float = 1.0) -> dict[str, Column]:
-    """A named, weighted sum of products for each unordered pair of columns."""
-    return {
-        f"{a}_by_{b}": F.sum(F.col(a) * F.col(b) * weight)
+def gram_aggregates(columns: Sequence[str], weight: str = "1") -> list[Column]:
+    """A named sum of products for each pair of columns, weighted by an SQL expression."""
+    return [
+        F.expr(f"sum({a} * {b} * ({weight})) AS {a}_by_{b}")
         for a, b in combinations_with_replacement(columns, 2)
-    }
+    ]
 
 
 def gram_matrix(columns: Sequence[str], totals: Mapping[str, float | None]) -> np.ndarray:

@@ -1,9 +1,7 @@
 """Arithmetic that stays exact and null-safe on dirty numbers and on all 64-bit ids."""
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,10 +35,19 @@ def sum_where(condition: Column, number: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(condition, as_column(number))))
 
 
-def weighted_sum(columns: Iterable[ColumnOrName], factors: Iterable[float]) -> Column:
-    """The sum of each column times its constant factor."""
-    terms = (as_column(column) * float(by) for column, by in zip(columns, factors, strict=True))
-    return reduce(operator.add, terms)
+def step_constant(value: float) -> Column:
+    """A number that changes with every step of a loop, for tables that have an ``id``.
+
+    Spark compiles a literal into its generated code, so each new value would need a new class,
+    which runs slowly until it is warm. An array element chosen at run time is passed in as data.
+    """
+    return F.expr(_step_constant_sql(value))
+
+
+def weighted_sum(columns: Iterable[str], factors: Iterable[float]) -> Column:
+    """The sum of each column times a ``step_constant``."""
+    pairs = zip(columns, factors, strict=True)
+    return F.expr(" + ".join(f"{column} * {_step_constant_sql(by)}" for column, by in pairs))
 
 
 def floor_div(integer: ColumnOrName, divisor: int) -> Column:
@@ -57,3 +64,7 @@ def uniform(seed: int, *keys: ColumnOrName) -> Column:
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), _MICROS_PER_DAY).cast("int"))
+
+
+def _step_constant_sql(value: float) -> str:
+    return f"array(double('{float(value)!r}'))[int(id * 0)]"

@@ -4,7 +4,6 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,7 +204,8 @@ def backfill_months(
     default every month in which the log saw anything is ranked.
     """
     months = months_seen(log) if months is None else sorted({day.replace(day=1) for day in months})
-    for some_months in batched(months, _MONTHS_PER_LOOP):
+    for first in range(0, len(months), _MONTHS_PER_LOOP):
+        some_months = months[first : first + _MONTHS_PER_LOOP]
         for month, ranks in pagerank_at_month_ends(log, nodes, some_months, steps, damping).items():
             month_start = F.lit(month.isoformat()).cast("date").alias("month_start")
             publish(ranks.select(month_start, "id", "rank"), f"{path}/month-{month.isoformat()}")

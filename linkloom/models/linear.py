@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import weighted_sum
 from linkloom.sources.published import PublishedTable
 
 
@@ -23,7 +22,8 @@ class LinearModel:
     coefficients: dict[str, float]
 
     def margin(self) -> Column:
-        return weighted_sum(self.coefficients, self.coefficients.values()) + self.intercept
+        terms = (F.col(feature) * effect for feature, effect in self.coefficients.items())
+        return sum(terms, F.lit(self.intercept))
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.margin()))

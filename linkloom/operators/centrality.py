@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import or_zero
+from linkloom.functions.numeric import or_zero, step_constant
 from linkloom.operators.pagerank import count_nodes
 from linkloom.operators.vector import densify
 from linkloom.plans.loop import LinkLoop
@@ -19,7 +19,7 @@ def hits(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     "Authoritative Sources in a Hyperlinked Environment", Journal of the ACM 46(5), 1999.
     """
     require_at_least_one(steps=steps)
-    totals = {"total": F.sum("score")}
+    totals = [F.sum("score").alias("total")]
     with LinkLoop(edges) as loop:
         # Weights are scaled to at most 1, so two products in a row cannot overflow.
         largest = loop.edges.agg(F.max("weight")).first()[0] or 1.0
@@ -27,7 +27,7 @@ def hits(edges: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
 
         def save_scaled(scores: DataFrame, name: str) -> DataFrame:
             saved, observed = loop.save_and_total(scores, totals, name)
-            return saved.withColumn("score", F.col("score") / (observed["total"] or 1.0))
+            return saved.withColumn("score", F.col("score") / step_constant(observed["total"] or 1))
 
         hubs = nodes.select("id", F.lit(1.0).alias("score"))
         for _ in range(steps):
@@ -52,9 +52,9 @@ def eigenvector_centrality(edges: DataFrame, nodes: DataFrame, steps: int) -> Da
             grown = scores.join(loop.forward.gather(scores, inflow), "id", "left").select(
                 "id", (F.col("score") + or_zero("inflow")).alias("score")
             )
-            grown, observed = loop.save_and_total(grown, {"total": F.sum("score")})
+            grown, observed = loop.save_and_total(grown, [F.sum("score").alias("total")])
             total = observed["total"]
-            scores = grown.withColumn("score", F.col("score") / total)
+            scores = grown.withColumn("score", F.col("score") / step_constant(total))
     return scores.withColumn("eigenvalue", F.lit(total - 1))
 
 

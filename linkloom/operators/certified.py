@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.gram import gram_aggregates, gram_matrix
-from linkloom.functions.numeric import or_zero, sum_where, weighted_sum
+from linkloom.functions.numeric import or_zero, step_constant, sum_where, weighted_sum
 from linkloom.operators.pagerank import DAMPING, count_nodes, jump_mass
 from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_fraction
@@ -56,12 +56,12 @@ def certified_pagerank(
     out_weight = F.sum(F.abs("weight")).alias("out_weight")
     inflow = F.sum(F.try_divide("weight", "out_weight") * F.col("trial")).alias("inflow")
     # Dividing by the rank makes the least-squares fit imitate the L1 norm of the bound.
-    fit_weight = 1 / (F.abs(_RESULTS[0]) + 1 / node_count)
-    totals = {
-        "moved": F.sum(F.abs(_MOVES[0])),
-        **{result: sum_where(or_zero("out_weight") == 0, result) for result in _RESULTS},
-        **gram_aggregates(_MOVES, fit_weight),
-    }
+    fit_weight = f"1 / (abs({_RESULTS[0]}) + 1 / {node_count})"
+    totals = [
+        F.sum(F.abs(_MOVES[0])).alias("moved"),
+        *(sum_where(or_zero("out_weight") == 0, result).alias(result) for result in _RESULTS),
+        *gram_aggregates(_MOVES, fit_weight),
+    ]
     first = nodes.select("id", F.lit(1 / node_count).alias("rank"))
     if start is not None:
         first = nodes.select("id").join(start, "id", "left").fillna({"rank": 0.0})
@@ -81,7 +81,8 @@ def certified_pagerank(
             mixture = _best_mixture(gram_matrix(_MOVES, observed), len(moved) if on_pace else 1)
             dangling_mass = float(mixture @ [observed[result] for result in _RESULTS])
             trial = state.withColumn("trial", weighted_sum(_RESULTS, mixture))
-            result = or_zero("inflow") * damping + jump_mass(damping, dangling_mass) / node_count
+            teleport = step_constant(jump_mass(damping, dangling_mass) / node_count)
+            result = or_zero("inflow") * damping + teleport
             stepped = trial.join(loop.forward.gather(trial, inflow), "id", "left").select(
                 "id", "out_weight", result, *_RESULTS[:-1], result - F.col("trial"), *_MOVES[:-1]
             )

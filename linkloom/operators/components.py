@@ -56,7 +56,7 @@ def bow_tie(edges: DataFrame, nodes: DataFrame, anchor: int | None = None) -> Da
     # All marked nodes are merged into the anchor, which leaves a small graph to search further.
     merged = F.when(F.col("reached") | F.col("reaches"), anchor_id).otherwise(F.col("id"))
     outskirts = _weak_labels(
-        _contract(edges, marks.select("id", merged.alias("label"))),
+        _merge_nodes(edges, marks.select("id", merged.alias("label"))),
         marks.where(merged == F.col("id")),
     )
     anchor_label = outskirts.where(F.col("id") == anchor_id).agg(F.max("label")).first()[0]
@@ -86,7 +86,7 @@ def _priority(level: int) -> Column:
     return F.xxhash64(F.lit(level), "id")
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
     ends = join_ends(edges.select("src", "dst"), labels)
     merged = ends.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
@@ -104,7 +104,7 @@ def _weak_labels(edges: DataFrame, nodes: DataFrame, level: int = 0) -> DataFram
     labels, final = spread_minima(undirected, seeds, [Flood("label")], STEPS_BETWEEN_LEAPS)
     if final:
         return labels
-    rest = materialize(_contract(edges, labels))
+    rest = materialize(_merge_nodes(edges, labels))
     coarse = _weak_labels(rest, _endpoints(rest), level + 1).toDF("label", "coarse")
     # Settled labels take the next level's hash too, so they cannot collide with its labels.
     label = F.coalesce("coarse", F.xxhash64(F.lit(level + 1), "label")).alias("label")

@@ -11,7 +11,8 @@ PageRank", Internet Mathematics 1(3), 2004.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import or_zero, sum_where
+from linkloom.functions.numeric import or_zero, step_constant, sum_where
 from linkloom.operators.matrix import row_l1_sums
 from linkloom.operators.vector import densify
 from linkloom.plans.loop import LinkLoop
@@ -125,72 +126,66 @@ def count_nodes(nodes: DataFrame) -> int:
 class PowerIteration:
     """Advances some surfers together, in one job and one shuffle per step.
 
-    Use it in a ``with`` block. The columns of ``nodes`` are carried along, so keep it narrow.
+    The columns of ``nodes`` are carried along, so keep it narrow.
     """
 
-    def __init__(self, edges: DataFrame, nodes: DataFrame, surfers: Sequence[Surfer]):
-        self._edges = edges.select("src", "dst", *sorted({surfer.weight for surfer in surfers}))
-        self._nodes = nodes
-        self._surfers = list(surfers)
+    def __init__(self, loop: LinkLoop, nodes: DataFrame, node_count: int, surfers: Sequence[Surfer]):
+        self.node_count = node_count
+        self._loop = loop
+        self._surfers = surfers
+        self._shown = [*nodes.columns, *(surfer.name for surfer in surfers)]
+        self._carried = [*nodes.columns, *(surfer.helper("out") for surfer in surfers)]
         self._inflows = [self._inflow(surfer) for surfer in surfers]
-        self._aggregates = {
-            surfer.helper(role): aggregate
-            for surfer in surfers
-            for role, aggregate in self._totals_of(surfer).items()
-        }
-        self.node_count = count_nodes(nodes)
-
-    def __enter__(self) -> "PowerIteration":
-        self._loop = LinkLoop(self._edges, self.node_count)
-        try:
-            self._start()
-        except BaseException:
-            self._loop.close()
-            raise
-        return self
-
-    def __exit__(self, *_error) -> None:
-        self._loop.close()
+        self._aggregates = [total for surfer in surfers for total in self._totals_of(surfer)]
+
+        sums = (F.sum(F.abs(surfer.weight)).alias(surfer.helper("out")) for surfer in surfers)
+        columns = {}
+        for surfer in surfers:
+            out_weight = or_zero(surfer.helper("out"))
+            if surfer.muted:
+                out_weight = F.when(F.col(surfer.muted), 0.0).otherwise(out_weight)
+            start = F.col(surfer.start) if surfer.start else self._share(surfer, 1.0)
+            columns[surfer.helper("out")] = out_weight
+            columns[surfer.helper("old")] = columns[surfer.name] = start
+        self._save(nodes.join(loop.forward.totals(*sums), "id", "left").withColumns(columns))
+
+    @classmethod
+    @contextmanager
+    def open(
+        cls, edges: DataFrame, nodes: DataFrame, surfers: Sequence[Surfer]
+    ) -> Iterator["PowerIteration"]:
+        """Cache the edges for the length of a ``with`` block, and put the surfers at their start."""
+        node_count = count_nodes(nodes)
+        weights = sorted({surfer.weight for surfer in surfers})
+        with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
+            yield cls(loop, nodes, node_count, surfers)
 
     @property
     def ranks(self) -> DataFrame:
         """The node table with a column per surfer. It can be read until the next step."""
-        return self._state.select(*self._nodes.columns, *(s.name for s in self._surfers))
+        return self._state.select(self._shown)
 
     def total(self, surfer: Surfer, role: str) -> float:
         """A surfer's current ``residual``, ``dangling_mass`` or ``rank_sum``."""
         return self._totals[surfer.helper(role)]
 
     def step(self) -> None:
-        inflow = self._loop.forward.gather(self._state, *self._inflows)
-        columns = {}
+        columns = []
         for surfer in self._surfers:
             jumping = jump_mass(surfer.damping, self.total(surfer, "dangling_mass"))
-            followed = or_zero(surfer.helper("in")) * surfer.damping
-            columns[surfer.helper("old")] = F.col(surfer.name)
-            columns[surfer.name] = followed + self._share(surfer, jumping)
-        self._save(self._state.join(inflow, "id", "left").withColumns(columns))
-
-    def _start(self) -> None:
-        sums = (F.sum(F.abs(s.weight)).alias(s.helper("out")) for s in self._surfers)
-        columns = {}
-        for surfer in self._surfers:
-            out_weight = or_zero(surfer.helper("out"))
-            if surfer.muted:
-                out_weight = F.when(F.col(surfer.muted), 0.0).otherwise(out_weight)
-            start = F.col(surfer.start) if surfer.start else self._share(surfer, 1.0)
-            columns[surfer.helper("out")] = out_weight
-            columns[surfer.helper("old")] = columns[surfer.name] = start
-        state = self._nodes.join(self._loop.forward.totals(*sums), "id", "left")
-        self._save(state.withColumns(columns))
+            rank = or_zero(surfer.helper("in")) * surfer.damping + self._share(surfer, jumping)
+            columns += [F.col(surfer.name).alias(surfer.helper("old")), rank.alias(surfer.name)]
+        inflow = self._loop.forward.gather(self._state, *self._inflows)
+        self._save(self._state.join(inflow, "id", "left").select(*self._carried, *columns))
 
     def _save(self, state: DataFrame) -> None:
-        spent = [surfer.helper(role) for surfer in self._surfers for role in ("in", "old")]
-        self._state, self._totals = self._loop.save_and_total(state, self._aggregates, drop=spent)
+        self._state, self._totals = self._loop.save_and_total(state, self._aggregates)
 
     def _share(self, surfer: Surfer, mass: float) -> Column:
         """Each node's part of ``mass`` under the surfer's jump distribution."""
-        return F.col(surfer.jump) * mass if surfer.jump else F.lit(mass / self.node_count)
+        if surfer.jump:
+            return F.col(surfer.jump) * step_constant(mass)
+        return step_constant(mass / self.node_count)
 
     @staticmethod
     def _inflow(surfer: Surfer) -> Column:
@@ -198,13 +193,13 @@ class PowerIteration:
         return F.sum(prob * F.col(surfer.name)).alias(surfer.helper("in"))
 
     @staticmethod
-    def _totals_of(surfer: Surfer) -> dict[str, Column]:
-        rank = F.col(surfer.name)
-        return {
-            "residual": F.sum(F.abs(rank - F.col(surfer.helper("old")))),
-            "dangling_mass": sum_where(F.col(surfer.helper("out")) == 0, rank),
-            "rank_sum": F.sum(rank),
-        }
+    def _totals_of(surfer: Surfer) -> list[Column]:
+        rank, helper = F.col(surfer.name), surfer.helper
+        return [
+            F.sum(F.abs(rank - F.col(helper("old")))).alias(helper("residual")),
+            sum_where(F.col(helper("out")) == 0, rank).alias(helper("dangling_mass")),
+            F.sum(rank).alias(helper("rank_sum")),
+        ]
 
 
 def pagerank(
@@ -230,7 +225,7 @@ def pagerank(
     if start is not None:
         nodes = densify(start.select("id", F.col("rank").alias("value")), nodes, "_start")
     steps: list[StepLog] = []
-    with PowerIteration(edges, nodes, [surfer]) as iteration:
+    with PowerIteration.open(edges, nodes, [surfer]) as iteration:
         for number in range(steps_done + 1, settings.max_steps + 1):
             iteration.step()
             log = StepLog(number, *(iteration.total(surfer, role) for role in StepLog._fields[1:]))
@@ -250,7 +245,7 @@ def rank_together(
 ) -> DataFrame:
     """The node table with each surfer's ranks after a fixed number of steps."""
     require_at_least_one(steps=steps)
-    with PowerIteration(edges, nodes, surfers) as iteration:
+    with PowerIteration.open(edges, nodes, surfers) as iteration:
         for _ in range(steps):
             iteration.step()
         return iteration.ranks
@@ -264,7 +259,7 @@ def single_step(edges: DataFrame, ranks: DataFrame, damping: float = DAMPING) ->
     """
     surfer = Surfer(damping=damping, start="old_rank")
     nodes = ranks.select("id", F.col("rank").alias("old_rank"))
-    with PowerIteration(edges, nodes, [surfer]) as iteration:
+    with PowerIteration.open(edges, nodes, [surfer]) as iteration:
         jumping = jump_mass(damping, iteration.total(surfer, "dangling_mass"))
         iteration.step()
         return iteration.ranks.withColumns(

@@ -81,7 +81,7 @@ def embed_nodes(
             near = loop.forward.gather(state, *means)
             state = loop.save(state.join(near, "id", "left").select("id", *blended))
     state = _unit_rows(state, names)
-    totals = state.agg(*(total.alias(key) for key, total in gram_aggregates(names).items()))
+    totals = state.agg(*gram_aggregates(names))
     _, whitened = _orthonormalize(names, gram_matrix(names, totals.first().asDict()))
     state = _unit_rows(state.select("id", *whitened), names)
     return state.select("id", F.array(*names).alias("embedding"))

@@ -52,7 +52,7 @@ def spread_minima(
     ``seeds`` has every node's ``id`` and first labels, null where it has none. Returns the labels
     and whether they are final, which they always are without ``max_steps``.
     """
-    totals = {flood.fresh: F.count_if(flood.fresh) for flood in floods}
+    totals = [F.count_if(flood.fresh).alias(flood.fresh) for flood in floods]
     with LinkLoop(edges.select("src", "dst"), seeds.count()) as loop:
         state = seeds.withColumns({flood.fresh: F.col(flood.label).isNotNull() for flood in floods})
         running = list(floods)
@@ -180,7 +180,7 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "*", "1L AS wave", "IF(remaining = 0, 1L, NULL) AS removed_in", "remaining = 0 AS fresh"
         )
         for step in count(1):
-            state, totals = loop.save_and_total(stepped, {"fresh": F.count_if("fresh")})
+            state, totals = loop.save_and_total(stepped, [F.count_if("fresh").alias("fresh")])
             if not totals["fresh"]:
                 break
             if step % STEPS_BETWEEN_LEAPS == 0:

@@ -100,7 +100,7 @@ def pagerank_by_damping(
         require_damping(damping)
     node_count = count_nodes(nodes)
     latest = F.element_at("clicks", -1)
-    totals = {"stuck": sum_where(or_zero("out_weight") == 0, latest)}
+    totals = [sum_where(or_zero("out_weight") == 0, latest).alias("stuck")]
     arriving = F.sum(F.try_divide("weight", "out_weight") * latest).alias("arriving")
     stuck = []
     with LinkLoop(edges, node_count) as loop:
@@ -114,7 +114,7 @@ def pagerank_by_damping(
                 "id", F.concat("clicks", F.array(or_zero("arriving"))).alias("clicks"), "out_weight"
             )
         state = loop.save(moved)
-    clicks = [F.col("clicks")[count] for count in range(steps + 1)]
+    clicks = [f"clicks[{count}]" for count in range(steps + 1)]
     rankings = (
         F.struct(
             F.lit(float(damping)).alias("damping"),

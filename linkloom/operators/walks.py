@@ -86,7 +86,7 @@ def _count_visits(
     require_fraction(damping=damping, unfinished=unfinished)
     start_rows = starts.count()
     tickets_below = {end: F.ceil(F.col("going") * F.col(end) - F.col("offset")) for end in ("lo", "hi")}
-    totals = {"can_move": sum_where(F.col("slots").isNotNull(), "walkers")}
+    totals = [sum_where(F.col("slots").isNotNull(), "walkers").alias("can_move")]
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.table("edges", edges)
         senders = scratch.table("senders", _senders(edges))

@@ -6,7 +6,7 @@ plan never grows, and a lost executor costs one step and its share of the cache.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -31,19 +31,19 @@ class Links:
     """Edges cached by their sending end. The edges of a hot sender are spread over partitions."""
 
     def __init__(self, loop: "LinkLoop", sender: str, receiver: str):
-        self._sender = sender
+        by_sender = loop.edges.withColumnRenamed(sender, "id")
+        self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
+        pinned = loop.pin(self._hot.split(by_sender), self._hot.join_keys)
+        self._edges = pinned.withColumn(sender, F.col("id"))
         self._receiver = F.col(receiver).alias("id")
-        self._hot = HotKeys.find(loop.edges, [sender], loop.partitions, loop.edge_count)
-        self._edges = loop.pin(self._hot.split(loop.edges), self._hot.join_keys)
 
     def totals(self, *aggregates: Column) -> DataFrame:
         """Aggregate the edges of each sender, giving ``(id, *aggregates)``."""
-        return self._edges.groupBy(F.col(self._sender).alias("id")).agg(*aggregates)
+        return self._edges.groupBy("id").agg(*aggregates)
 
     def send(self, state: DataFrame) -> DataFrame:
-        """The edges whose sender is an ``id`` of ``state``, with that node's other columns."""
-        senders = self._hot.replicate(state.withColumnRenamed("id", self._sender))
-        return self._edges.join(senders, self._hot.join_keys)
+        """The edges whose sender is an ``id`` of ``state``, with that node's columns."""
+        return self._edges.join(self._hot.replicate(state), self._hot.join_keys)
 
     def gather(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate what ``send`` brings to each receiver, giving ``(id, *aggregates)``."""
@@ -100,19 +100,14 @@ class LinkLoop:
             return self._states.checkpoint(name, state)
 
     def save_and_total(
-        self,
-        state: DataFrame,
-        totals: Mapping[str, Column],
-        name: str = "state",
-        drop: Sequence[str] = (),
+        self, state: DataFrame, totals: Sequence[Column], name: str = "state"
     ) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``save``, and aggregate ``totals`` in the same pass, before ``drop`` is dropped.
+        """Like ``save``, and compute some named aggregates of the state in the same pass.
 
-        The totals are observed in the job's last stage, where Spark counts a retried task once.
+        They are observed in the job's last stage, where Spark counts a retried task only once.
         """
         observation = Observation()
-        observed = state.observe(observation, *(total.alias(key) for key, total in totals.items()))
-        return self.save(observed.drop(*drop) if drop else observed, name), observation.get
+        return self.save(state.observe(observation, *totals), name), observation.get
 
     def release_states(self) -> None:
         """Remove every saved state, for a job that has copied its result elsewhere."""

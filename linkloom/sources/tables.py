@@ -27,5 +27,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``. A missing column fails here, before any job starts."""
     fields = StructType.fromDDL(SCHEMAS[name]).fields
-    columns = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-    return spark.read.parquet(f"{folder}/{name}.parquet").selectExpr(*columns)
+    table = spark.read.parquet(f"{folder}/{name}.parquet").select([field.name for field in fields])
+    for field, stored in zip(fields, table.schema.fields):
+        if stored.dataType != field.dataType:
+            table = table.withColumn(field.name, table[field.name].cast(field.dataType))
+    return table
