@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.gram import gram_aggregates, gram_matrix
-from linkloom.functions.numeric import or_zero, uniform, weighted_sum
+from linkloom.functions.numeric import uniform, weighted_sum
 from linkloom.operators.matrix import both_ways
 from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_at_least_one, require_fraction
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 _SPARE_VECTORS = 5
 # A direction whose squared length is below this share of the largest is numerical noise.
 _NOISE = 1e-12
+# The share of its own vector that a node keeps in each averaging step.
+_LAZINESS = 0.2
 
 
 def top_singular_values(
@@ -62,27 +64,29 @@ def top_singular_values(
 
 
 def embed_nodes(
-    edges: DataFrame, nodes: DataFrame, dimensions: int = 16, steps: int = 6, seed: int = 0
+    edges: DataFrame, nodes: DataFrame, dimensions: int = 16, steps: int = 10, seed: int = 0
 ) -> DataFrame:
     """``(id, embedding)``: unit vectors that are close for nodes whose short walks overlap.
 
     Random vectors are averaged along the transitions of a lazy walk that ignores link direction,
-    and then whitened so that hubs, which all walks pass, do not make every node alike. Weights must
-    be positive. See Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random
-    Projection", CIKM 2019.
+    and scaled to unit length after every step. They are whitened at the end so that hubs, which
+    all walks pass, do not make every node alike. Weights must be positive. See Rychalska et al.,
+    "Cleora: A Simple, Strong and Scalable Graph Embedding Scheme", 2021.
     """
     require_at_least_one(dimensions=dimensions, steps=steps)
     names = _vector_names(dimensions)
-    means = [(F.sum(F.col("weight") * F.col(n)) / F.sum("weight")).alias(f"near_{n}") for n in names]
-    blended = [((F.col(n) + F.coalesce(f"near_{n}", n)) / 2).alias(n) for n in names]
+    means = [F.expr(f"sum(weight * {name}) / sum(weight) AS near_{name}") for name in names]
+    blended = [
+        F.expr(f"{_LAZINESS} * {name} + (1 - {_LAZINESS}) * nvl(near_{name}, {name}) AS {name}")
+        for name in names
+    ]
     with LinkLoop(both_ways(edges).drop("forward"), nodes.count()) as loop:
         state = _random_vectors(nodes, names, seed)
         for _ in range(steps):
-            near = loop.forward.gather(state, *means)
-            state = loop.save(state.join(near, "id", "left").select("id", *blended))
-    state = _unit_rows(state, names)
-    totals = state.agg(*gram_aggregates(names))
-    _, whitened = _orthonormalize(names, gram_matrix(names, totals.first().asDict()))
+            near = state.join(loop.forward.gather(state, *means), "id", "left")
+            state = loop.save(_unit_rows(near.select("id", *blended), names))
+    totals = state.agg(*gram_aggregates(names)).first().asDict()
+    _, whitened = _orthonormalize(names, gram_matrix(names, totals))
     state = _unit_rows(state.select("id", *whitened), names)
     return state.select("id", F.array(*names).alias("embedding"))
 
@@ -96,9 +100,9 @@ def _random_vectors(nodes: DataFrame, names: Sequence[str], seed: int) -> DataFr
 
 
 def _unit_rows(state: DataFrame, names: Sequence[str]) -> DataFrame:
-    length = F.sqrt(sum(F.col(name) * F.col(name) for name in names))
-    scaled = (or_zero(F.try_divide(name, "length")).alias(name) for name in names)
-    return state.withColumn("length", length).select("id", *scaled)
+    squares = " + ".join(f"{name} * {name}" for name in names)
+    measured = state.selectExpr("*", f"nvl(try_divide(1, sqrt({squares})), 0) AS scale")
+    return measured.selectExpr("id", *(f"{name} * scale AS {name}" for name in names))
 
 
 def _orthonormalize(names: Sequence[str], gram: np.ndarray) -> tuple[np.ndarray, list[Column]]:
