@@ -39,7 +39,8 @@ def ingest_edge_files(
                 f"{rejected.count()} rejected lines are listed in {quarantine_path}; one is "
                 f"{example.reason} in {example.file_name}: {example.line_text!r}"
             )
-        edges = lines.last_line_per_pair(lines.valid_lines(parsed), F.count("*").alias("line_count"))
+        line_count = F.count("*").alias("line_count")
+        edges = lines.last_line_per_pair(lines.valid_lines(parsed), line_count)
         return publish(edges.select("src", "dst", "weight", "file_name", "line_count"), output_path)
 
 

@@ -35,6 +35,6 @@ def _merge(updates: DataFrame, path: str, keys: list[str], value: str) -> DataFr
         .when(F.col("status").isin("kept", "updated"), "updated")
         .otherwise("inserted")
     )
-    columns = {value: F.when(unchanged, F.col(value)).otherwise(F.col("new_value")), "status": status}
-    merged = stored.join(incoming, keys, "full").withColumns(columns).select(stored.columns)
-    return table.publish(merged.where(F.col(value).isNotNull()))
+    new_value = F.when(unchanged, F.col(value)).otherwise(F.col("new_value"))
+    merged = stored.join(incoming, keys, "full").withColumns({value: new_value, "status": status})
+    return table.publish(merged.select(stored.columns).where(F.col(value).isNotNull()))

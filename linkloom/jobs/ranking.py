@@ -63,11 +63,10 @@ def rank_edge_files(
     nodes = nodes.select("id")
     count_nodes(nodes)
     checkpoint_root(spark, fallback=f"{checkpoint_path}/spark")
-    edges = ingest_edge_files(
-        spark, input_path, f"{checkpoint_path}/edges", f"{checkpoint_path}/quarantine", nodes, strict
-    ).select("src", "dst", "weight")
-    run_id = hashlib.sha256(f"{fingerprint(edges)} {fingerprint(nodes)} {settings}".encode())
-    run = rank_resumably(edges, nodes, f"{checkpoint_path}/run-{run_id.hexdigest()[:16]}", settings)
+    edges_path, quarantine_path = f"{checkpoint_path}/edges", f"{checkpoint_path}/quarantine"
+    edges = ingest_edge_files(spark, input_path, edges_path, quarantine_path, nodes, strict)
+    state_path = f"{checkpoint_path}/run-{_run_id(edges, nodes, settings)}"
+    run = rank_resumably(edges, nodes, state_path, settings)
     write_rank_text(run.ranks, output_path, iterations=run.step, converged=run.converged)
     return read_rank_text(spark, output_path)
 
@@ -133,8 +132,8 @@ def rank_resumably(
             return SavedRun(start, steps_done, converged, steps_done)
 
     def save(so_far: Ranking) -> None:
-        last = so_far.steps[-1]
-        table.publish(so_far.ranks, step=last.iteration, residual=last.residual, parameters=parameters)
+        step, residual = so_far.iterations, so_far.steps[-1].residual
+        table.publish(so_far.ranks, step=step, residual=residual, parameters=parameters)
         table.discard_superseded()
 
     ranking = pagerank(edges, nodes, settings, start=start, steps_done=steps_done, on_check=save)
@@ -153,12 +152,12 @@ def refresh_ranks(
     old = table.read()
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.table("edges", edges.select("src", "dst", "weight"))
-        purpose = f"{fingerprint(edges)} {fingerprint(nodes)} {settings}"
-        if table.manifest().notes.get("refreshed_for") == purpose:
+        run_id = _run_id(edges, nodes, settings)
+        if table.manifest().notes.get("refreshed_for") == run_id:
             return old
         carrying_old = nodes.join(old.select("id", F.col("rank").alias("old_rank")), "id", "left")
         ranking = pagerank(edges, carrying_old, settings, start=old)
-    return table.publish(ranking.ranks, refreshed_for=purpose)
+    return table.publish(ranking.ranks, refreshed_for=run_id)
 
 
 def prepare_ranking(
@@ -218,3 +217,9 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     tables = (PublishedTable(spark, folder / name) for name in folder.names("month-*"))
     paths = [part for table in tables if table.manifest() for part in table.paths()]
     return spark.read.schema("month_start date, id bigint, rank double").parquet(*paths)
+
+
+def _run_id(edges: DataFrame, nodes: DataFrame, settings: RankSettings) -> str:
+    """A name that two runs share only if they rank the same graph in the same way."""
+    graph = fingerprint(edges.select("src", "dst", "weight")), fingerprint(nodes)
+    return hashlib.sha256(f"{graph} {settings}".encode()).hexdigest()[:16]

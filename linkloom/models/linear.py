@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.numeric import sum_where
 from linkloom.sources.published import PublishedTable
 
 
@@ -55,14 +57,19 @@ class Fit:
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], outcome: Column, penalty: float
+    rows: DataFrame,
+    features: Sequence[str],
+    outcome: Column,
+    penalty: float,
+    weight: str | None = None,
 ) -> LinearModel:
     """Ridge logistic regression. Without both outcomes, it predicts their smoothed frequency."""
-    examples = _examples(rows, features, outcome)
-    total, hits = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if hits in (0, total):
-        return LinearModel(math.log((hits + 1) / (total - hits + 1)), dict.fromkeys(features, 0.0))
-    return _fit(LogisticRegression(family="binomial", regParam=penalty), examples, features)
+    examples = _examples(rows, features, outcome, weight)
+    misses, hits = examples.agg(*(sum_where(examples.label == y, "weight") for y in (0, 1))).first()
+    if not hits or not misses:
+        return LinearModel(math.log((hits + 1) / (misses + 1)), dict.fromkeys(features, 0.0))
+    estimator = LogisticRegression(family="binomial", regParam=penalty, weightCol="weight")
+    return _fit(estimator, examples, features)
 
 
 def fit_least_squares(
@@ -76,11 +83,17 @@ def fit_least_squares(
     return _fit(LinearRegression(solver="normal", regParam=penalty), examples, features)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+def _examples(
+    rows: DataFrame, features: Sequence[str], label: Column, weight: str | None = None
+) -> DataFrame:
+    return rows.select(
+        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
+        label.cast("double").alias("label"),
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+    )
 
 
-def _fit(estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
     fitted = estimator.fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, coefficients)))

@@ -9,22 +9,26 @@ list just far enough to get past the page's own links gives the exact top sugges
 pairs, from a number of candidates that is linear in the size of the graph.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import uniform
 from linkloom.models.linear import Fit, LinearModel, fit_logistic
-from linkloom.operators.edges import among, join_ends
-from linkloom.operators.matrix import both_ways
+from linkloom.operators.edges import among, at_end, join_ends
+from linkloom.operators.profile import edge_counts
 from linkloom.plans.ordering import running_totals, top_per_group
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, shuffle_partitions
 from linkloom.validation import require_at_least_one
 
 FEATURES = ("popularity", "site_affinity", "links_back", "activity")
 
 _HIDDEN_SHARE = 0.1
 _PENALTY = 1e-4
+# Training examples are counted in cells of this width, which leaves few rows to iterate over.
+_FEATURE_RESOLUTION = 0.125
 _PLACES_PER_CHUNK = 1024
 
 
@@ -35,15 +39,13 @@ def suggest_links(edges: DataFrame, nodes: DataFrame, count: int, seed: int = 0)
     """
     require_at_least_one(count=count)
     links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    is_hidden = uniform(seed, "src", "dst") < _HIDDEN_SHARE
-    hidden = links.where(is_hidden).withColumn("hidden", F.lit(True))
-    examples = _candidates(links.where(~is_hidden), nodes, count).join(hidden, ["src", "dst"], "left")
-    examples = materialize(examples.select(*FEATURES, "hidden"))
-    fitted = fit_logistic(examples, FEATURES, F.col("hidden").isNotNull(), _PENALTY)
-    effects = {feature: max(effect, 0.0) for feature, effect in fitted.coefficients.items()}
-    model = LinearModel(fitted.intercept, effects)
-
-    scored = _candidates(links, nodes, count).select("src", "dst", model.probability().alias("score"))
+    model = _learn(links, nodes, count, seed)
+    scored = (
+        _candidates(links, nodes, count)
+        .groupBy("src", "dst")
+        .agg(F.max(model.probability()).alias("score"), F.bool_or("linked").alias("linked"))
+        .where("NOT linked")
+    )
     best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], count)
     return Fit(model, best.select("src", "position", "dst", "score"), {})
 
@@ -59,56 +61,76 @@ def share_foreseen(
     return new_links.join(suggestions, pair, "left").agg(F.avg(found)).first()[0]
 
 
+def _learn(links: DataFrame, nodes: DataFrame, count: int, seed: int) -> LinearModel:
+    is_hidden = uniform(seed, "src", "dst") < _HIDDEN_SHARE
+    hidden = links.where(is_hidden).withColumn("hidden", F.lit(True))
+    cells = (
+        (F.rint(F.max(name) / _FEATURE_RESOLUTION) * _FEATURE_RESOLUTION).alias(name)
+        for name in FEATURES
+    )
+    examples = materialize(
+        _candidates(links.where(~is_hidden), nodes, count)
+        .unionByName(hidden, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(*cells, F.bool_or("linked").alias("linked"), F.count("hidden").alias("hidden"))
+        .where("NOT linked")
+        .groupBy(*FEATURES, "hidden")
+        .count()
+    )
+    fitted = fit_logistic(examples, FEATURES, F.col("hidden"), _PENALTY, weight="count")
+    effects = {feature: max(effect, 0.0) for feature, effect in fitted.coefficients.items()}
+    return LinearModel(fitted.intercept, effects)
+
+
 def _candidates(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    """``(src, dst, *FEATURES)`` for unlinked pairs that include each node's best ``count``."""
+    """``(src, dst, linked, *FEATURES)`` for the links and for pairs that include the best new ones.
+
+    A pair comes once for each way in which it is found, and the maximum over its rows is right.
+    """
     node_count = nodes.count()
     pages = _pages(links, nodes)
-    everyone = pages.withColumn("list_length", F.lit(node_count))
-    sited = pages.dropna(subset="site_id").withColumn("list_length", F.col("site_size"))
-    offered = _list_heads(everyone, [], count).unionByName(_list_heads(sited, ["site_id"], count))
-    pairs = (
-        both_ways(links)
-        .unionByName(offered.where(F.col("src") != F.col("dst")), allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.max("forward").alias("forward"))
-        .where(~F.col("forward").eqNullSafe(True))
-    )
-    same_site = F.col("src_site_id") == F.col("dst_site_id")
+    inbound = links.selectExpr("dst AS src", "src AS dst", "1D AS links_back")
+    ways = [
+        join_ends(inbound, pages),
+        _list_heads(pages, [], F.lit(node_count), count),
+        _list_heads(pages.dropna(subset="site_id"), ["site_id"], F.col("site_size"), count),
+    ]
     site_rarity = F.log(node_count / F.col("src_site_size"))
-    return join_ends(pairs, pages).select(
+    same_site = F.col("src_site_id") == F.col("dst_site_id")
+    offered = reduce(DataFrame.unionByName, ways).select(
         "src",
         "dst",
+        F.lit(False).alias("linked"),
         F.log1p("dst_in_degree").alias("popularity"),
         F.when(same_site, site_rarity).otherwise(0.0).alias("site_affinity"),
-        F.col("forward").isNotNull().cast("double").alias("links_back"),
+        "links_back",
         F.log1p("src_out_degree").alias("activity"),
     )
+    return offered.unionByName(links.withColumn("linked", F.lit(True)), allowMissingColumns=True)
 
 
 def _pages(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    outgoing = F.col("forward")
-    degrees = (
-        both_ways(links)
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.count_if(outgoing).alias("out_degree"), F.count_if(~outgoing).alias("in_degree"))
-    )
+    """``(id, site_id, site_size, out_degree, in_degree)``"""
     sites = nodes.groupBy("site_id").agg(F.count("*").alias("site_size"))
-    sized = lookup(nodes.select("id", "site_id"), sites, ["site_id"], "left")
-    return materialize(sized.join(degrees, "id", "left").fillna(0, ["out_degree", "in_degree"]))
+    return materialize(
+        lookup(nodes.select("id", "site_id"), sites, ["site_id"], "left")
+        .join(edge_counts(links), "id", "left")
+        .fillna(0, ["out_degree", "in_degree"])
+    )
 
 
-def _list_heads(pages: DataFrame, within: list[str], count: int) -> DataFrame:
+def _list_heads(pages: DataFrame, within: list[str], length: Column, count: int) -> DataFrame:
     """Pair each page with the most linked pages of its group, past itself and its own links."""
-    order = [F.desc("in_degree"), "id"]
-    listed = running_totals(pages.select(*within, "id", "in_degree"), order, {"place": F.lit(1)}, within)
-    depth = F.least(F.col("out_degree") + count + 1, "list_length")
+    listed = running_totals(pages, [F.desc("in_degree"), "id"], {"place": F.lit(1)}, within)
+    depth = F.least(F.col("out_degree") + count + 1, length)
     # Places are listed in chunks, so that a page with very many links is shared between tasks.
     chunk_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_CHUNK))
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_CHUNK - 1, "depth"))
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_CHUNK - 1, depth))
     wanted = (
-        pages.select(*within, "id", depth.alias("depth"), F.explode(chunk_starts).alias("first"))
-        .repartition("id", "first")
-        .select(*within, F.col("id").alias("src"), F.explode(places).alias("place"))
+        pages.withColumn("first", F.explode(chunk_starts))
+        .repartition(shuffle_partitions(pages.sparkSession), "id", "first")
+        .select(*within, F.explode(places).alias("place"), *at_end("src", pages.columns))
     )
-    targets = listed.select(*within, "place", F.col("id").alias("dst"))
-    return lookup(wanted, targets, [*within, "place"]).select("src", "dst")
+    targets = listed.select(*within, "place", *at_end("dst", pages.columns))
+    heads = lookup(wanted, targets, [*within, "place"])
+    return heads.drop(*within, "place").withColumn("links_back", F.lit(0.0))

@@ -57,7 +57,8 @@ def fit_damping(
     """
     ranks = pagerank_by_damping(edges, nodes, dampings, steps)
     loss = F.sum(-F.log("rank") * F.col("value")) / F.sum("value")
-    losses = ranks.join(visits.where(F.col("value") > 0), "id").groupBy("damping").agg(loss.alias("loss"))
+    visited = ranks.join(visits.where(F.col("value") > 0), "id")
+    losses = visited.groupBy("damping").agg(loss.alias("loss"))
     # The list has one entry per factor.
     by_loss = F.sort_array(F.collect_list(F.struct(F.round("loss", 9), "damping", "loss")))
     return (

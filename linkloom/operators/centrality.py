@@ -58,7 +58,9 @@ def eigenvector_centrality(edges: DataFrame, nodes: DataFrame, steps: int) -> Da
     return scores.withColumn("eigenvalue", F.lit(total - 1))
 
 
-def katz_centrality(edges: DataFrame, nodes: DataFrame, attenuation: float, steps: int) -> DataFrame:
+def katz_centrality(
+    edges: DataFrame, nodes: DataFrame, attenuation: float, steps: int
+) -> DataFrame:
     """``(id, score)``: the walks of up to ``steps`` edges that end at each node, weights ignored.
 
     A walk of ``k`` edges counts as ``attenuation ** k``.

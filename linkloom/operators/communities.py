@@ -80,7 +80,7 @@ def find_communities(
                 break
             modularity = level.modularity
             moved = lookup(labels, moves.toDF("label", "community"), ["label"], "left")
-            labels = materialize(moved.select("id", F.coalesce("community", "label").alias("label")))
+            labels = materialize(moved.selectExpr("id", "coalesce(community, label) AS label"))
     return Clustering(name_groups(labels, "community"), modularity)
 
 

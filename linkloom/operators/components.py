@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import join_ends
 from linkloom.operators.matrix import both_ways
-from linkloom.operators.profile import in_degrees
+from linkloom.operators.profile import edge_counts, in_degrees
 from linkloom.operators.traversal import STEPS_BETWEEN_LEAPS, Flood, spread_minima
 from linkloom.operators.vector import densify
 from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.skew import lookup
 
+_LOWEST_BIGINT = -(2**63)
+
 
 def weak_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` with direction ignored; the lowest id names each."""
@@ -75,7 +77,8 @@ def name_groups(labels: DataFrame, name: str, facts: DataFrame | None = None) ->
 
     ``facts`` adds further columns, from a table with at most one row per label.
     """
-    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
+    size = F.count("*").alias(f"{name}_size")
+    groups = labels.groupBy("label").agg(F.min("id").alias(name), size)
     if facts is not None:
         groups = groups.join(facts, "label", "left")
     return lookup(labels, groups, ["label"]).drop("label")
@@ -105,7 +108,7 @@ def _weak_labels(edges: DataFrame, nodes: DataFrame, level: int = 0) -> DataFram
     if final:
         return labels
     rest = materialize(_merge_nodes(edges, labels))
-    coarse = _weak_labels(rest, _endpoints(rest), level + 1).toDF("label", "coarse")
+    coarse = _weak_labels(rest, edge_counts(rest), level + 1).toDF("label", "coarse")
     # Settled labels take the next level's hash too, so they cannot collide with its labels.
     label = F.coalesce("coarse", F.xxhash64(F.lit(level + 1), "label")).alias("label")
     return materialize(lookup(labels, coarse, ["label"], "left").select("id", label))
@@ -125,10 +128,15 @@ def _strong_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         for level in count():
             # A node on a cycle has edges both in and out.
-            candidates = scratch.table("candidates", _endpoints(edges, in_and_out=True))
-            if candidates.isEmpty():
+            candidates = edge_counts(edges).where("out_degree > 0 AND in_degree > 0")
+            candidates = scratch.table("candidates", candidates)
+            busiest = F.max_by(_priority(level), F.least("out_degree", "in_degree"))
+            pivot = candidates.agg(busiest).first()[0]
+            if pivot is None:
                 return materialize(labels)
-            seeds = candidates.withColumns({flood.label: _priority(level) for flood in floods})
+            # The busiest node comes first, so that a giant component is settled at once.
+            priority = _priority(level).bitwiseXOR(pivot ^ _LOWEST_BIGINT)
+            seeds = candidates.select("id", *(priority.alias(flood.label) for flood in floods))
             firsts, _ = spread_minima(edges, seeds, floods)
             is_done = F.col("ancestor") == F.col("descendant")
             found = F.struct(F.lit(level).alias("level"), F.col("ancestor").alias("root"))
@@ -141,10 +149,3 @@ def _strong_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             )
             agreeing = join_ends(edges, undecided).where("src_firsts = dst_firsts")
             edges = scratch.table("edges", agreeing.select("src", "dst"))
-
-
-def _endpoints(edges: DataFrame, in_and_out: bool = False) -> DataFrame:
-    """The ids that some edge names, or only those named both as source and as destination."""
-    ends = both_ways(edges).groupBy(F.col("src").alias("id"))
-    roles = ends.agg((F.min("forward") != F.max("forward")).alias("both"))
-    return (roles.where(F.col("both")) if in_and_out else roles).select("id")

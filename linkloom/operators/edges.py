@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import ColumnOrName, is_finite
@@ -20,14 +20,19 @@ def latest_weights(log: DataFrame, order: ColumnOrName = "seq") -> DataFrame:
     return usable_writes(log).groupBy("src", "dst").agg(F.max_by("weight", order).alias("weight"))
 
 
+def at_end(end: str, columns: Sequence[str]) -> list[Column]:
+    """Node columns as seen from an edge: ``id`` becomes ``<end>`` and ``x`` becomes ``<end>_x``."""
+    return [F.col(name).alias(end if name == "id" else f"{end}_{name}") for name in columns]
+
+
 def join_ends(
     edges: DataFrame, nodes: DataFrame, how: str = "inner", *, skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """``lookup`` a node table at both ends. Its column ``x`` arrives as ``src_x`` and ``dst_x``."""
     skewed_like = edges if skewed_like is None else skewed_like
     for end in ("src", "dst"):
-        names = [end if column == "id" else f"{end}_{column}" for column in nodes.columns]
-        edges = lookup(edges, nodes.toDF(*names), [end], how, skewed_like=skewed_like)
+        table = nodes.select(at_end(end, nodes.columns))
+        edges = lookup(edges, table, [end], how, skewed_like=skewed_like)
     return edges
 
 

@@ -16,9 +16,10 @@ def transpose(matrix: DataFrame) -> DataFrame:
 
 def both_ways(matrix: DataFrame) -> DataFrame:
     """Every row twice in one pass: as it is, with ``forward`` true, and reversed."""
+    src, dst = F.col("src"), F.col("dst")
     directions = F.array(
-        F.struct("src", "dst", F.lit(True).alias("forward")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward")),
+        F.struct(src, dst, F.lit(True).alias("forward")),
+        F.struct(dst.alias("src"), src.alias("dst"), F.lit(False).alias("forward")),
     )
     return matrix.select(F.inline(directions), *matrix.drop("src", "dst").columns)
 

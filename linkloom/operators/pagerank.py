@@ -129,7 +129,9 @@ class PowerIteration:
     The columns of ``nodes`` are carried along, so keep it narrow.
     """
 
-    def __init__(self, loop: LinkLoop, nodes: DataFrame, node_count: int, surfers: Sequence[Surfer]):
+    def __init__(
+        self, loop: LinkLoop, nodes: DataFrame, node_count: int, surfers: Sequence[Surfer]
+    ):
         self.node_count = node_count
         self._loop = loop
         self._surfers = surfers
@@ -154,7 +156,7 @@ class PowerIteration:
     def open(
         cls, edges: DataFrame, nodes: DataFrame, surfers: Sequence[Surfer]
     ) -> Iterator["PowerIteration"]:
-        """Cache the edges for the length of a ``with`` block, and put the surfers at their start."""
+        """Put the surfers at their start, with the edges cached until the ``with`` block ends."""
         node_count = count_nodes(nodes)
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:

@@ -41,8 +41,10 @@ def summarize_log(log: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     counters = per_node
     for table, name in ((log, "input_rows"), (nodes, "nodes")):
-        counters = counters.unionByName(table.agg(F.count("*").alias(name)), True)
-    return counters.agg(*(or_zero(F.sum(name)).alias(name) for name in counters.columns)).selectExpr(
+        size = table.agg(F.count("*").alias(name))
+        counters = counters.unionByName(size, allowMissingColumns=True)
+    totals = counters.agg(*(or_zero(F.sum(name)).alias(name) for name in counters.columns))
+    return totals.selectExpr(
         "input_rows",
         "input_rows - writes AS rejected_rows",
         "writes - edges AS superseded_rows",
@@ -68,6 +70,16 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("value"))
 
 
+def edge_counts(edges: DataFrame) -> DataFrame:
+    """``(id, out_degree, in_degree)`` for the ids that some edge names."""
+    outgoing = F.col("forward")
+    return (
+        both_ways(edges)
+        .groupBy(F.col("src").alias("id"))
+        .agg(F.count_if(outgoing).alias("out_degree"), F.count_if(~outgoing).alias("in_degree"))
+    )
+
+
 def node_degrees(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link counts, absolute weight sums, mutual links and other sites linking in, per node.
 
@@ -110,7 +122,9 @@ def heavy_keys(rows: DataFrame, key: str, share: float, error: float) -> DataFra
     Counts are too high by at most ``error`` of the rows, so keys within that of the share may
     appear too. It takes one scan and shuffles only fixed-size sketches, merged in two levels.
     """
-    require_fraction(share=share, error=error, error_over_share=error / share)
+    require_fraction(share=share, error=error)
+    if error > share / 2:
+        raise ValueError(f"error must be at most half the share, got {error} and {share}")
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
     most_that_qualify = math.ceil(1 / (share - error))
     sketches = (
@@ -126,9 +140,7 @@ def heavy_keys(rows: DataFrame, key: str, share: float, error: float) -> DataFra
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total")
     )
     return (
-        merged.selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {min(most_that_qualify, tracked)}))", "total"
-        )
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_qualify}))", "total")
         .where(F.col("count") / F.col("total") >= share)
         .select(F.col("item").alias(key), F.col("count").alias("row_count"))
     )

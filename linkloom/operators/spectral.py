@@ -59,8 +59,8 @@ def top_singular_values(
             if slowing and change * step <= tolerance * values[0]:
                 break
     values = values[:node_count]
-    table = pa.table({"position": np.arange(1, len(values) + 1, dtype="int32"), "singular_value": values})
-    return matrix.sparkSession.createDataFrame(table)
+    table = pa.table({"position": np.arange(1, len(values) + 1), "singular_value": values})
+    return matrix.sparkSession.createDataFrame(table, "position int, singular_value double")
 
 
 def embed_nodes(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite, or_zero, sum_where, utc_date, weighted_sum
@@ -41,9 +41,9 @@ def pagerank_within_groups(
 ) -> DataFrame:
     """Rank each non-null ``group`` of nodes as a graph of its own, as ``(id, <group>, rank)``."""
     members = nodes.select("id", F.col(group).alias("group")).dropna()
-    inside = join_ends(edges, members).where(F.col("src_group") == F.col("dst_group"))
+    inside = join_ends(edges, members).where("src_group = dst_group").select("src", "dst", "weight")
     jumps = _shares(members.withColumn("weight", F.lit(1.0)))
-    ranks = _rank_groups(inside.select("src", "dst", "weight"), jumps, jumps.count(), steps, damping)
+    ranks = _rank_groups(inside, jumps, jumps.count(), steps, damping)
     return ranks.select("id", F.col("group").alias(group), "rank")
 
 
@@ -82,7 +82,8 @@ def _rank_groups(
                 F.col("dst").alias("id"),
                 (F.col("weight") / F.col("out_weight") * rank * damping).alias("rank"),
             )
-            ranks = followed.unionByName(jumped).groupBy("group", "id").agg(F.sum(rank).alias("rank"))
+            arrived = followed.unionByName(jumped)
+            ranks = arrived.groupBy("group", "id").agg(F.sum(rank).alias("rank"))
         return loop.save(ranks)
 
 
@@ -165,7 +166,7 @@ def _flag(nodes: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
 
 def months_seen(log: DataFrame) -> list[date]:
     """The first days of the UTC months in which the log saw anything; the calendar bounds them."""
-    months = log.select(F.trunc(utc_date("seen_at"), "month")).dropna().distinct()
+    months = log.select(_month_seen()).dropna().distinct()
     return sorted(month for (month,) in months.collect())
 
 
@@ -178,8 +179,8 @@ def pagerank_at_month_ends(
     one loop. A dozen or so months per call keep the rows narrow.
     """
     surfers = [Surfer(f"rank_{n}", damping, weight=f"weight_{n}") for n in range(len(months))]
-    writes = usable_writes(log).withColumn("month", F.trunc(utc_date("seen_at"), "month"))
-    writes = writes.where(F.col("month") <= max(months)).select("src", "dst", "weight", "seq", "month")
+    writes = usable_writes(log).select("src", "dst", "weight", "seq", _month_seen())
+    writes = writes.where(F.col("month") <= max(months))
     weights = (
         F.max_by("weight", F.when(F.col("month") <= month, F.col("seq"))).alias(surfer.weight)
         for month, surfer in zip(months, surfers)
@@ -190,3 +191,7 @@ def pagerank_at_month_ends(
         month: ranks.select("id", F.col(surfer.name).alias("rank"))
         for month, surfer in zip(months, surfers)
     }
+
+
+def _month_seen() -> Column:
+    return F.trunc(utc_date("seen_at"), "month").alias("month")

@@ -31,14 +31,15 @@ from linkloom.validation import require_at_least_one, require_fraction
 _OUT_EDGES_PER_SLOT = 16
 _IN_EDGES_PER_SLOT = 4096
 _MAX_SLOTS = 2**20
+_TAIL_STEPS = 4
 
 
 def monte_carlo_pagerank(
     edges: DataFrame,
     nodes: DataFrame,
-    walks_per_node: int = 200,
+    walks_per_node: int = 500,
     damping: float = DAMPING,
-    unfinished: float = 0.01,
+    unfinished: float = 0.002,
     seed: int = 0,
 ) -> DataFrame:
     """``(id, rank)``, summing to 1. Walking stops once only ``unfinished`` of the walks go on."""
@@ -53,7 +54,7 @@ def related_nodes(
     min_score: float,
     walks_per_source: int = 400,
     damping: float = DAMPING,
-    unfinished: float = 0.01,
+    unfinished: float = 0.02,
     seed: int = 0,
 ) -> DataFrame:
     """Personalised PageRank from every distinct source at once, as ``(source_id, id, score)``.
@@ -85,8 +86,12 @@ def _count_visits(
     require_at_least_one(walks=walks)
     require_fraction(damping=damping, unfinished=unfinished)
     start_rows = starts.count()
-    tickets_below = {end: F.ceil(F.col("going") * F.col(end) - F.col("offset")) for end in ("lo", "hi")}
-    totals = [sum_where(F.col("slots").isNotNull(), "walkers").alias("can_move")]
+    tickets_in_piece = F.expr("ceil(going * hi - offset) - ceil(going * lo - offset)")
+    totals = [
+        F.sum("walkers").alias("walkers"),
+        (sum_where(F.col("slots").isNotNull(), "walkers") * damping).alias("going"),
+    ]
+    history, crowds = [], []
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.table("edges", edges)
         senders = scratch.table("senders", _senders(edges))
@@ -95,26 +100,41 @@ def _count_visits(
             standing = starts.join(senders, "id", "left").select(
                 *by, "id", F.lit(walks).cast("bigint").alias("walkers"), "slots"
             )
-            history = []
             for step in count():
                 standing, observed = loop.save_and_total(standing, totals, f"step_{step}")
                 history.append(standing)
-                if observed["can_move"] * damping <= unfinished * start_rows * walks:
+                crowds.append(observed["walkers"] or 0)
+                if observed["going"] <= unfinished * crowds[0]:
                     break
                 standing = (
                     _draw_tickets(standing, by, step, damping, seed)
                     .join(pieces, ["src", "slot"])
-                    .withColumn("walkers", tickets_below["hi"] - tickets_below["lo"])
+                    .withColumn("walkers", tickets_in_piece)
                     .where("walkers > 0")
                     .groupBy(*by, F.col("dst").alias("id"))
                     .agg(F.sum("walkers").alias("walkers"), F.max("dst_slots").alias("slots"))
                 )
-            every_step = reduce(DataFrame.unionByName, history)
-            visits = materialize(every_step.groupBy(*by, "id").agg(F.sum("walkers").alias("visits")))
+            visits = materialize(_sum_visits(history, crowds, observed["going"], by))
             loop.release_states()
     return visits
 
 
+def _sum_visits(
+    history: list[DataFrame], crowds: list[int], going: float, by: Sequence[str]
+) -> DataFrame:
+    """Add up the steps, and put the visits still to come where those of the last steps were.
+
+    Unfinished walks gather in traps such as link farms, which cutting them off would underrate.
+    """
+    to_come = going / (1 - going / crowds[-1]) / sum(crowds[-_TAIL_STEPS:]) if going else 0.0
+    steps = (
+        standing.withColumn("recent", F.lit(age < _TAIL_STEPS))
+        for age, standing in enumerate(reversed(history))
+    )
+    visits = F.sum("walkers") + F.rint(sum_where(F.col("recent"), "walkers") * to_come)
+    return reduce(DataFrame.unionByName, steps).groupBy(*by, "id").agg(visits.alias("visits"))
+
+
 def _senders(edges: DataFrame) -> DataFrame:
     """``(id, out_weight, slots)`` for the nodes that a walker can leave."""
     outgoing = F.col("forward")

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -23,6 +23,10 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SHARDS_PER_THRESHOLD = 8
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, as key hashes listed under their number of shards."""
@@ -45,7 +49,7 @@ class HotKeys:
         """
         if row_count is not None and row_count < MIN_HOT_ROWS:
             return cls(tuple(keys), {})
-        partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
         threshold = max(MIN_HOT_ROWS, (row_count or 0) / partitions)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         heaviest = (

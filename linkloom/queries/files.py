@@ -81,9 +81,8 @@ SELECT src, dst, weight, file_name, line_count FROM text_edges"""
 def pagerank_file_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole job: from commented edge-list files to written ``(id,rank)`` files."""
     crawl, output = Crawl(spark, folder), output_folder(spark, output)
-    return rank_edge_files(
-        spark, crawl.edge_files(), f"{output}/ranks", f"{output}/checkpoint", crawl.nodes, COARSE_RUN
-    )
+    paths = crawl.edge_files(), f"{output}/ranks", f"{output}/checkpoint"
+    return rank_edge_files(spark, *paths, crawl.nodes, COARSE_RUN)
 
 
 PAGERANK_FILE_JOB_SQL = f"""WITH RECURSIVE {sql.LINES},

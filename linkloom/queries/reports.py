@@ -132,9 +132,13 @@ def rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     links = materialize(crawl.links)
     score = reports.relative_score("rank", crawl.nodes.count())
-    measures = densify(profile.in_degrees(links), report_ranks(links, crawl.nodes), "degree")
-    measures = measures.withColumn("rank", score).join(crawl.vector("visits").toDF("id", "visits"), "id")
-    return reports.spearman(measures, [("rank", "visits"), ("degree", "visits"), ("rank", "degree")])
+    measures = (
+        densify(profile.in_degrees(links), report_ranks(links, crawl.nodes), "degree")
+        .withColumn("rank", score)
+        .join(crawl.vector("visits").toDF("id", "visits"), "id")
+    )
+    pairs = [("rank", "visits"), ("degree", "visits"), ("rank", "degree")]
+    return reports.spearman(measures, pairs)
 
 
 RANK_CORRELATION_SQL = f"""WITH RECURSIVE {_FLOWS}, {sql.VECTORS},

@@ -49,8 +49,7 @@ CHANGES = """usable AS (
     WHERE src IS NOT NULL AND dst IS NOT NULL AND changed_at IS NOT NULL
       AND (op = 'delete' OR op = 'set' AND isfinite(weight))),
 decided AS (
-    SELECT * FROM usable
-    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    SELECT DISTINCT ON (src, dst) * FROM usable ORDER BY changed_at DESC, change_id DESC)"""
 
 CHANGED_GRAPH = f"""{GRAPH}, {CHANGES},
 changed_graph AS (

@@ -63,7 +63,8 @@ def vector_scale(spark: SparkSession, folder: str) -> DataFrame:
     return vector.scale(Crawl(spark, folder).vectors, DAMPING)
 
 
-VECTOR_SCALE_SQL = f"WITH {sql.VECTORS} SELECT vector_name, id, value * 0.85e0 AS value FROM vectors"
+VECTOR_SCALE_SQL = f"""WITH {sql.VECTORS}
+SELECT vector_name, id, value * 0.85e0 AS value FROM vectors"""
 
 
 def vector_abs(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,8 @@ def vector_zero_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VECTOR_ZERO_NODES_SQL = f"""WITH {sql.VECTORS}
-SELECT id, 1e0 AS value FROM graph_nodes WHERE id NOT IN (SELECT id FROM score_a WHERE value <> 0)"""
+SELECT id, 1e0 AS value FROM graph_nodes
+WHERE id NOT IN (SELECT id FROM score_a WHERE value <> 0)"""
 
 
 def vector_dot(spark: SparkSession, folder: str) -> DataFrame:

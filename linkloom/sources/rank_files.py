@@ -16,4 +16,4 @@ def read_rank_text(spark: SparkSession, path: str) -> DataFrame:
     """Read the ranks last published by ``write_rank_text`` as ``(id, rank)``."""
     fields = F.split(F.btrim("value", F.lit("()")), ",")
     lines = PublishedTable(spark, path, "text").read()
-    return lines.select(fields[0].cast("bigint").alias("id"), fields[1].cast("double").alias("rank"))
+    return lines.select(fields[0].cast("bigint"), fields[1].cast("double")).toDF("id", "rank")

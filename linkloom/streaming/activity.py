@@ -107,7 +107,8 @@ class LinkBursts(StreamJob):
 
         # A late row may join or extend bursts, so a touched page's earlier ones are withdrawn.
         touched = batch.select("dst").distinct()
-        bursts = self._find_bursts(self._slots.read(matching=touched)).withColumn("live", F.lit(True))
+        slots = self._slots.read(matching=touched)
+        bursts = self._find_bursts(slots).withColumn("live", F.lit(True))
         if self._bursts.exists():
             earlier = self._bursts.read(matching=touched).where("live").drop("batch_id")
             bursts = bursts.unionByName(earlier.withColumn("live", F.lit(False)))

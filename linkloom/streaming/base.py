@@ -47,7 +47,8 @@ class UpsertTable:
         manifest = self._table.manifest()
         if manifest and manifest.notes["batch_id"] >= batch_id:
             return
-        parts, sizes = (manifest.parts, manifest.notes["batches_per_part"]) if manifest else ([], [])
+        parts = manifest.parts if manifest else []
+        sizes = manifest.notes["batches_per_part"] if manifest else []
         size, peers = 1, PARTS_PER_COMPACTION - 1
         while sizes[-peers:] == [size] * peers:
             size, sizes = size * PARTS_PER_COMPACTION, sizes[:-peers]

@@ -53,8 +53,9 @@ class LiveOutWeights(_LiveGraph):
 
     def result(self) -> DataFrame:
         """``(id, out_degree, out_weight, dangling, was_dangling)``"""
-        dangling = (F.col("out_weight") == 0).alias("dangling")
-        return self._figures.read().select("id", "out_degree", "out_weight", dangling, "was_dangling")
+        return self._figures.read().selectExpr(
+            "id", "out_degree", "out_weight", "out_weight = 0 AS dangling", "was_dangling"
+        )
 
     def _sum_up(self, edges: DataFrame, nodes: DataFrame, batch_id: int) -> None:
         sums = edges.groupBy(F.col("src").alias("id")).agg(
@@ -64,7 +65,8 @@ class LiveOutWeights(_LiveGraph):
             "was_dangling": F.lit(batch_id == _BEFORE_FIRST_BATCH) & (F.col("out_weight") == 0),
             "batch_id": F.lit(batch_id).cast("bigint"),
         }
-        self._figures.upsert(nodes.join(sums, "id", "left").fillna(0).withColumns(columns), batch_id)
+        figures = nodes.join(sums, "id", "left").fillna(0).withColumns(columns)
+        self._figures.upsert(figures, batch_id)
 
     @staticmethod
     def _newest_figures(rows: DataFrame) -> DataFrame:

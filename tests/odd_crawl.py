@@ -84,13 +84,18 @@ def _tables(rng: random.Random) -> dict[str, list]:
         return rng.sample(rows, len(rows))
 
     def seen_at():
-        return mostly(NEW_YEAR + timedelta(days=rng.choice([0, 31, 90]), hours=-rng.randrange(2)), [None])
+        around_month_start = timedelta(days=rng.choice([0, 31, 90]), hours=-rng.randrange(2))
+        return mostly(NEW_YEAR + around_month_start, [None])
 
     def change(change_id: int):
-        changed_at = NEW_YEAR + timedelta(seconds=rng.choice([0, 9000]) + 200 * rng.randrange(-9, 9))
+        time = NEW_YEAR + timedelta(seconds=rng.choice([0, 9000]) + 200 * rng.randrange(-9, 9))
         delay = timedelta(seconds=mostly(60, [-5, 86_400, 86_400.000001, 900_000], 0.3))
         op = mostly("set", ["delete", "delete", "delete", None, "SET", "touch"], 0.35)
-        return change_id, *pair(), op, number(), mostly(changed_at, [None], 0.05), changed_at + delay
+        return change_id, *pair(), op, number(), mostly(time, [None], 0.05), time + delay
+
+    def order_line():
+        order = mostly(rng.randrange(30), [1], 0.4)
+        return order, mostly(rng.randrange(4), [None]), node(), number()
 
     def cells():
         def offset():
@@ -103,6 +108,8 @@ def _tables(rng: random.Random) -> dict[str, list]:
     lines = [(rng.choice(file_names), text) for text in with_copies(texts)]
     lines += [("clean.txt", "// fine"), ("clean.txt", "1,2,8")]
     blocks = [0, 1, -1, LOWEST // 64, HIGHEST // 64, HIGHEST]
+    sizes = [70, 1, 64, 64, 64, 64]
+    verdicts = ["good", "good", "spam", "unsure", "SPAM", None]
     vector_names = ["score_a", "score_b", "visits"] * 5 + ["Score_A", "visits "]
     tiles = [(row, col, cells()) for row in blocks for col in blocks if rng.random() < 0.6]
     return {
@@ -115,7 +122,9 @@ def _tables(rng: random.Random) -> dict[str, list]:
             [(3 * seq, *pair(), number(), seen_at()) for seq in range(-20, 200)]
             + [(1000, ONLY_ZEROS, 1, 0.0, NEW_YEAR), (1001, 3, 3, 2.0, NEW_YEAR)]
         ),
-        "edge_lines": [(n, *line) for n, line in zip(rng.sample(range(-99, 999), len(lines)), lines)],
+        "edge_lines": [
+            (n, *line) for n, line in zip(rng.sample(range(-99, 999), len(lines)), lines)
+        ],
         "edge_changes": with_copies([change(change_id) for change_id in range(400)]),
         "matrix_tiles": [*tiles, (2, 0, None), (3, 0, []), (4, 0, [(1, 1, 2.0), (1, 1, -2.0)])],
         "vector_entries": with_copies(
@@ -123,7 +132,7 @@ def _tables(rng: random.Random) -> dict[str, list]:
             + [(999, "stores nothing", 1, math.nan)]
         ),
         "vector_blocks": [
-            *((block, [number() for _ in range(size)]) for block, size in zip(blocks, [70, 1] + [64] * 4)),
+            *((block, [number() for _ in range(size)]) for block, size in zip(blocks, sizes)),
             (2, None),
         ],
         "topic_targets": with_copies(
@@ -131,14 +140,8 @@ def _tables(rng: random.Random) -> dict[str, list]:
             + [("unusable", 40, 1.0), ("unusable", 1, -1.0), ("alone", ISOLATED, 2.0)]
         ),
         "node_reviews": [
-            (n, rng.choice([*LINKED, 40]), rng.choice(["good", "good", "spam", "unsure", "SPAM", None]))
-            for n in rng.sample(range(99), 45)
+            (n, rng.choice([*LINKED, 40]), rng.choice(verdicts)) for n in rng.sample(range(99), 45)
         ],
-        "lineitem": with_copies(
-            [
-                (mostly(rng.randrange(30), [1], 0.4), mostly(rng.randrange(4), [None]), node(), number())
-                for _ in range(200)
-            ]
-        ),
+        "lineitem": with_copies([order_line() for _ in range(200)]),
         "part": [(n,) for n in [*LINKED, ISOLATED]],
     }

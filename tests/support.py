@@ -46,6 +46,12 @@ def by_key(frame: DataFrame) -> dict:
     return result
 
 
+def by_pair(frame: DataFrame) -> dict:
+    """The third column by the first two, which must be unique together."""
+    first, second, third = frame.columns
+    return by_key(frame.selectExpr(f"struct({first}, {second})", third))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):

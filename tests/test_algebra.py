@@ -50,8 +50,8 @@ def test_reductions_of_empty_vectors_are_zero():
 
 
 def test_a_dirty_write_does_not_hide_an_earlier_weight():
-    writes = [(1, 0, 1, 2.0), (2, 0, 1, 5.0), (3, 0, 1, math.nan), (4, 0, 1, None), (5, None, 1, 1.0)]
-    log = table(writes, "seq bigint, src bigint, dst bigint, weight double")
+    writes = [(seq, 0, 1, weight) for seq, weight in enumerate([2.0, 5.0, math.nan, None])]
+    log = table([*writes, (5, None, 1, 1.0)], "seq bigint, src bigint, dst bigint, weight double")
     assert rows_of(latest_weights(log)) == [(0, 1, 5)]
 
 
@@ -64,7 +64,7 @@ def test_transpose_and_symmetrize():
 def test_row_sums_are_absolute_and_transitions_keep_signs():
     signed = edge_table([(0, 0, -1), (0, 1, 3), (0, 2, 0), (1, 0, 0)])
     assert by_key(matrix.row_l1_sums(signed)) == {0: 4, 1: 0}
-    assert rows_of(matrix.transitions(signed).select("dst", "prob")) == [(0, -0.25), (1, 0.75), (2, 0)]
+    assert by_key(matrix.transitions(signed).select("dst", "prob")) == {0: -0.25, 1: 0.75, 2: 0}
     assert rows_of(matrix.dangling_nodes(signed, node_table(range(3)))) == [(1,), (2,)]
 
 

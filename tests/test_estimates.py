@@ -13,7 +13,7 @@ from linkloom.operators.walks import monte_carlo_pagerank, related_nodes
 from linkloom.queries import estimates, sql, streams
 from linkloom.queries.crawl import Crawl
 from tests.brute_force import SmallGraph, l1_distance
-from tests.support import by_key, edge_table, node_table, rows_of, run_sql
+from tests.support import by_key, by_pair, edge_table, node_table, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["odd rows", "sf0.001"])
@@ -40,7 +40,8 @@ def test_streamed_ranks(spark, odd_crawl):
 
 
 def test_monte_carlo_ranks(spark, folder):
-    ranks, exact = by_key(estimates.pagerank_monte_carlo(spark, folder)), load(folder, "links").pagerank()
+    ranks = by_key(estimates.pagerank_monte_carlo(spark, folder))
+    exact = load(folder, "links").pagerank()
     assert sum(ranks.values()) == pytest.approx(1)
     assert l1_distance(ranks, exact) <= 0.05
     assert all(abs(ranks[n] / exact[n] - 1) <= 0.15 for n in exact if exact[n] >= 10 / len(exact))
@@ -50,7 +51,7 @@ def test_related_nodes(spark, folder):
     graph = load(folder, "links")
     listed = {row.node_id for row in Crawl(spark, folder).table("topic_targets").collect()}
     exact = graph.personalised(sorted(listed & set(graph.ids)))
-    found = {(s, n): score for s, n, score in estimates.related_nodes_approx(spark, folder).collect()}
+    found = by_pair(estimates.related_nodes_approx(spark, folder))
 
     assert all((source, source) in found for source in exact)
     assert all(score >= 0.02 and exact[s][n] > 1e-12 for (s, n), score in found.items())
@@ -81,13 +82,14 @@ def test_rank_quantiles(spark, folder):
 
 def test_supporters(spark, folder):
     graph = load(folder, "links")
-    found = {(n, hops): count for n, hops, count in estimates.supporters_approx(spark, folder).collect()}
+    found = by_pair(estimates.supporters_approx(spark, folder))
     assert len(found) == 3 * len(graph.ids)
     assert all(1 <= found[n, 1] <= found[n, 2] <= found[n, 3] for n in graph.ids)
     assert all(found[n, 3] == 1 for n in graph.ids if not graph.predecessors[n])
     for hops in (1, 2, 3):
         exact = {n: len(graph.hops(n, graph.predecessors, limit=hops)) for n in graph.ids}
-        assert np.mean([abs(found[n, hops] - c) <= max(1, 0.2 * c) for n, c in exact.items()]) >= 0.99
+        close = [abs(found[n, hops] - count) <= max(1, 0.2 * count) for n, count in exact.items()]
+        assert np.mean(close) >= 0.99
 
 
 def test_heavy_targets(spark, folder):
@@ -96,8 +98,9 @@ def test_heavy_targets(spark, folder):
     assert by_key(estimates.heavy_targets_approx(spark, folder)) == heavy
 
 
-def test_heavy_keys_among_far_more_keys_than_the_sketch_tracks(spark):
-    key = "CASE WHEN id < 2000 THEN -1 WHEN id % 200 = 0 THEN -2 WHEN id > 150000 THEN -3 ELSE id END"
+def test_heavy_keys_among_far_more_keys_than_the_sketch_tracks(spark, monkeypatch):
+    monkeypatch.setattr("linkloom.operators.profile._SKETCHES_PER_MERGE", 2)
+    key = "if(id < 2000, -1, if(id % 200 = 0, -2, if(id > 150000, -3, id)))"
     found = by_key(heavy_keys(spark.range(200_000).selectExpr(f"{key} AS k"), "k", 0.01, 0.002))
     assert found.keys() == {-1, -3}
     assert 2000 <= found[-1] <= 2400

@@ -92,7 +92,8 @@ def test_the_file_job_replaces_its_output_and_never_resumes_another_graph(spark,
         paths = (str(inbox), str(tmp_path / "ranks"), str(tmp_path / "checkpoint"))
         return by_key(rank_edge_files(spark, *paths, 4, RankSettings.fixed(3)))
 
-    assert run() == pytest.approx(SmallGraph(range(4), [(0, 1, 5), (0, 2, 3), (1, 2, 2)]).pagerank(3))
+    commented = SmallGraph(range(4), [(0, 1, 5), (0, 2, 3), (1, 2, 2)])
+    assert run() == pytest.approx(commented.pagerank(3))
     (inbox / "a.txt").write_text("3,0,1")
     assert run() == pytest.approx(SmallGraph(range(4), [(3, 0)]).pagerank(3))
 

@@ -68,7 +68,8 @@ def test_a_refresh_is_published_whole_and_only_once(spark, graph, tmp_path, monk
 def test_a_rerun_leaves_no_snapshots_of_the_run_before(graph, tmp_path):
     def iterations(steps):
         settings = RankSettings.fixed(steps, check_interval=2)
-        return by_key(jobs.rank_with_snapshots(*graph, tmp_path, settings).groupBy("iteration").count())
+        snapshots = jobs.rank_with_snapshots(*graph, tmp_path, settings)
+        return by_key(snapshots.groupBy("iteration").count())
 
     assert iterations(5) == {2: 5, 4: 5, 5: 5}
     assert iterations(2) == {2: 5}

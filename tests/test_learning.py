@@ -17,7 +17,7 @@ from linkloom.queries import learning, sql
 from linkloom.queries.crawl import Crawl
 from linkloom.sources.published import PublishedTable
 from tests.brute_force import SmallGraph, area_under_roc
-from tests.support import by_key, edge_table, run_sql
+from tests.support import by_key, by_pair, edge_table, run_sql
 
 
 def notes(spark, path) -> dict:
@@ -73,7 +73,7 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path):
 
 def test_suggestions_foresee_later_links(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
-    suggested = {(row.src, row.dst) for row in learning.link_suggestions(spark, folder, tmp_path).collect()}
+    suggested = by_pair(learning.link_suggestions(spark, folder, tmp_path).drop("position"))
     new_links = run_sql(
         f"""WITH {sql.GRAPH}
         SELECT src, dst FROM edge_changes WHERE op = 'set' AND src <> dst AND {sql.JOINS_NODES}

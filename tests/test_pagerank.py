@@ -48,7 +48,9 @@ KNOWN_GRAPHS = {
 }
 
 weighted_graphs = st.dictionaries(
-    st.tuples(st.integers(0, 5), st.integers(0, 5)), st.sampled_from([0, 1e-9, 0.5, 3, 1e9]), min_size=3
+    st.tuples(st.integers(0, 5), st.integers(0, 5)),
+    st.sampled_from([0, 1e-9, 0.5, 3, 1e9]),
+    min_size=3,
 ).map(lambda cells: SmallGraph(range(7), [(*pair, weight) for pair, weight in cells.items()]))
 
 

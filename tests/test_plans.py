@@ -1,7 +1,7 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -110,8 +110,11 @@ def test_running_totals_cross_range_boundaries(as_if_large, uneven_groups):
 
 def test_next_rows_cross_range_boundaries(as_if_large, uneven_groups):
     steps = with_next(as_table(uneven_groups), ["x"], ["name"]).select("name", "x", "next.x")
-    expected = [(name, *step) for name, xs in uneven_groups.items() for step in zip(xs, [*xs[1:], None])]
-    assert rows_of(steps) == sorted(expected, key=lambda row: row[0])
+    assert rows_of(steps) == [
+        (name, *step)
+        for name, xs in sorted(uneven_groups.items())
+        for step in zip_longest(xs, xs[1:])
+    ]
 
 
 def test_top_rows_are_limited_before_the_shuffle(uneven_groups, capsys):

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,7 +36,7 @@ def deliver(spark, tmp_path):
 
     def run(job, rows=None, schema=SCHEMAS["edge_changes"]):
         if rows:
-            pq.write_table(arrow_table(rows, schema), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            pq.write_table(arrow_table(rows, schema), inbox / f"{uuid4()}.parquet")
         job.catch_up(spark.readStream.schema(schema).parquet(str(inbox)))
         return job
 
@@ -64,7 +65,8 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver,
             raise RuntimeError("stopped")
 
     arguments = (spark, tmp_path / "job", 3600, horizon)
-    rows = [change(1, 0, 7, 2.0), change(2, 1, 7, None, delay=3600), change(3, 2, 7, 1.0, delay=3601)]
+    just_in_time, too_late = change(2, 1, 7, None, delay=3600), change(3, 2, 7, 1.0, delay=3601)
+    rows = [change(1, 0, 7, 2.0), just_in_time, too_late]
     with pytest.raises(StreamingQueryException):
         deliver(FailsAfterWriting(*arguments), rows)
     job = deliver(DailyInlinks(*arguments), [*rows, change(4, 3, 7, 0.5)])
@@ -75,13 +77,14 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver,
 def test_a_late_row_joins_two_bursts(spark, tmp_path, deliver):
     def bursts(rows):
         job = deliver(LinkBursts(spark, tmp_path / "job", gap_seconds=600, min_sources=2), rows)
-        seconds = (F.unix_seconds(end) - int(START.timestamp()) for end in ("started_at", "ended_at"))
+        seconds = (F.unix_seconds(end) - START.timestamp() for end in ("started_at", "ended_at"))
         return rows_of(job.result().select("dst", *seconds, "changes", "sources"))
 
     two_runs = [change(n, n % 2, 7, 1.0, second) for n, second in enumerate([0, 10, 1210, 1220])]
     elsewhere = [change(10, 0, 8, 1.0), change(11, 1, 8, 1.0)]
-    assert bursts(two_runs + elsewhere) == [(7, 0, 10, 2, 2), (7, 1210, 1220, 2, 2), (8, 0, 0, 2, 2)]
-    assert bursts([two_runs[0], change(20, 5, 7, 1.0, 610)]) == [(7, 0, 1220, 5, 3), (8, 0, 0, 2, 2)]
+    untouched = (8, 0, 0, 2, 2)
+    assert bursts(two_runs + elsewhere) == [(7, 0, 10, 2, 2), (7, 1210, 1220, 2, 2), untouched]
+    assert bursts([two_runs[0], change(20, 5, 7, 1.0, 610)]) == [(7, 0, 1220, 5, 3), untouched]
 
 
 def test_a_node_that_loses_its_links_dangles_exactly(spark, tmp_path, deliver):

@@ -80,7 +80,8 @@ def test_strong_components(tangle):
 def test_bow_tie_regions():
     edges = [(1, 2), (2, 1), (3, 1), (2, 4), (3, 5), (6, 5), (7, 8)]
     regions = ["core", "core", "in", "out", "tendril", "tendril"] + ["disconnected"] * 3
-    assert by_key(bow_tie(edge_table(edges), node_table(range(1, 10)))) == dict(enumerate(regions, 1))
+    found = bow_tie(edge_table(edges), node_table(range(1, 10)))
+    assert by_key(found) == dict(enumerate(regions, 1))
 
 
 def test_a_graph_without_edges():
