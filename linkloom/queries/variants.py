@@ -46,6 +46,8 @@ def site_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     between = edges.collapse(crawl.links, crawl.sited_nodes, "site_id").where("src <> dst")
     sites = crawl.pages.select(F.col("site_id").alias("id")).dropna().groupBy("id").count()
+    if sites.isEmpty():
+        return sites.selectExpr("id AS site_id", "count AS node_count", "0D AS rank")
     return report_ranks(between, sites).toDF("site_id", "node_count", "rank")
 
 
@@ -178,5 +180,6 @@ follows AS (
     FROM lineitem
     WHERE l_linenumber IS NOT NULL AND isfinite(l_quantity) AND l_partkey IN (FROM parts)
     QUALIFY dst IS NOT NULL),
-{sql.ranking("ranks", "follows", 10, "parts")}
+part_links AS (SELECT src, dst, sum(weight) AS weight FROM follows GROUP BY src, dst),
+{sql.ranking("ranks", "part_links", 10, "parts")}
 SELECT id, rank FROM ranks"""

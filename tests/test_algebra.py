@@ -6,7 +6,7 @@ import pytest
 
 from linkloom.operators import matrix, vector
 from linkloom.operators.blocks import Blocking
-from linkloom.operators.edges import latest_weights
+from linkloom.operators.edges import latest_weights, sequence_edges
 from tests.odd_crawl import HIGHEST, LOWEST
 from tests.support import by_key, edge_table, node_table, rows_of, table, vector_table
 
@@ -55,6 +55,13 @@ def test_a_dirty_write_does_not_hide_an_earlier_weight():
     assert rows_of(latest_weights(log)) == [(0, 1, 5)]
 
 
+def test_sequences_link_neighbours_and_their_weights_add_with_signs():
+    events = [(1, 1, 5, 3.0), (1, 2, 6, 9.0), (2, 1, 5, -1.0), (2, 2, 6, 4.0), (2, 2, 6, 4.0)]
+    events = table(events, "basket int, line int, item bigint, amount double")
+    edges = sequence_edges(events, "basket", ["line"], "item", "amount")
+    assert rows_of(edges) == [(5, 6, 2), (6, 6, 4)]
+
+
 def test_transpose_and_symmetrize():
     assert rows_of(matrix.transpose(edge_table(A))) == sorted((j, i, w) for i, j, w in A)
     looped = edge_table([(0, 0, 1), (0, 1, 2), (1, 0, 3)])

@@ -64,6 +64,11 @@ def test_with_nothing_but_nodes(spark, tmp_path, name):
     check(spark, name, write_odd_crawl(tmp_path, **empty))
 
 
+def test_a_crawl_without_sites_has_no_site_ranks(spark, tmp_path):
+    folder = write_odd_crawl(tmp_path, graph_nodes=[(3, None, None)])
+    assert check(spark, "site_pagerank", folder).num_rows == 0
+
+
 def test_days_do_not_depend_on_the_session_time_zone(spark, odd_crawl):
     with session_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"):
         check(spark, "stream_daily_inlinks", odd_crawl)
