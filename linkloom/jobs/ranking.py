@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.ingest import ingest_edge_files
 from linkloom.operators.blocks import Blocking
 from linkloom.operators.edges import among
+from linkloom.operators.history import months_seen, pagerank_at_month_ends
 from linkloom.operators.matrix import divide_rows
 from linkloom.operators.pagerank import (
     DAMPING,
@@ -22,7 +23,6 @@ from linkloom.operators.pagerank import (
     with_out_weights,
 )
 from linkloom.operators.profile import fingerprint
-from linkloom.operators.variants import months_seen, pagerank_at_month_ends
 from linkloom.plans.scratch import Scratch, checkpoint_root
 from linkloom.sources.files import Folder
 from linkloom.sources.published import PublishedTable, publish

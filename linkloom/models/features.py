@@ -1,4 +1,4 @@
-"""Per-node features. The edges must have positive weights and are read several times."""
+"""Per-node features for predicting a value that is known for some nodes only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,35 +7,58 @@ from linkloom.functions.numeric import or_zero, sum_where
 from linkloom.operators.matrix import both_ways
 from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.operators.profile import node_degrees
+from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.skew import lookup
 
+_COUNTS = ("out_degree", "in_degree", "out_weight", "in_weight", "mutual_links", "referring_sites")
+# Logarithms of a node's relative rank and of its link counts.
+STRUCTURE = ("log_rank", *(f"log_{name}" for name in _COUNTS))
+# Means of the known values in a node's site, among its link targets and among its link sources.
+NEARBY = ("site_mean", "target_mean", "source_mean")
+FEATURES = (*STRUCTURE, *NEARBY)
+
 _RANK_STEPS = 10
-# A mean over few examples is pulled towards the overall mean as if by this many more of them.
+# A mean over few examples is pulled towards the prior as if by this many more of them.
 _PRIOR_EXAMPLES = 1.25
 
 
-def structure_features(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id`` and the logarithms of each node's relative rank and link counts."""
+def split_nodes(nodes: DataFrame, answers: DataFrame, held_out: Column, unknown: str) -> DataFrame:
+    """Join ``(id, site_id)`` to ``answers (id, target, ...)`` and add two columns.
+
+    ``split`` is ``train``, ``test`` where ``held_out`` is true, or ``unknown`` without an answer.
+    ``value`` is the target of training nodes alone, and the only one that features may use.
+    """
+    split = F.when(F.col("target").isNull(), unknown).when(held_out, "test").otherwise("train")
+    columns = {"split": split, "value": F.when(split == "train", F.col("target"))}
+    pages = nodes.select("id", "site_id").join(answers, "id", "left")
+    return materialize(pages.withColumns(columns))
+
+
+def with_features(edges: DataFrame, pages: DataFrame, prior: float) -> DataFrame:
+    """Add ``FEATURES`` to the result of ``split_nodes``. Weights must be positive."""
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table("edges", edges)
+        features = _structure(edges, pages).join(_nearby_means(edges, pages, prior), "id")
+        return materialize(pages.join(features, "id"))
+
+
+def _structure(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ranks = pagerank(edges, nodes.select("id"), RankSettings.fixed(_RANK_STEPS)).ranks
     degrees = node_degrees(edges, nodes)
     return degrees.join(ranks, "id").select(
         "id",
         F.log(F.col("rank") * nodes.count()).alias("log_rank"),
-        *(F.log1p(name).alias(f"log_{name}") for name in degrees.drop("id").columns),
+        *(F.log1p(name).alias(f"log_{name}") for name in _COUNTS),
     )
 
 
-def nearby_means(edges: DataFrame, known: DataFrame, prior: float) -> DataFrame:
-    """The smoothed mean of the known values in each node's site, targets and sources.
-
-    ``known`` lists every node as ``(id, site_id, value)``, with a null value where it must not be
-    used. A node's own value is always left out, so training nodes look like any other. Returns
-    ``(id, site_mean, target_mean, source_mean)``.
-    """
+def _nearby_means(edges: DataFrame, pages: DataFrame, prior: float) -> DataFrame:
+    """A node's own value is always left out, so that training nodes look like any other."""
 
     def smoothed(total: Column, count: Column) -> Column:
         return (or_zero(total) + prior * _PRIOR_EXAMPLES) / (or_zero(count) + _PRIOR_EXAMPLES)
 
+    known = pages.select("id", "site_id", "value")
     values = known.select(F.col("id").alias("dst"), "value").dropna()
     outgoing = F.col("forward")
     linked = (

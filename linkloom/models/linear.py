@@ -57,14 +57,10 @@ class Fit:
 
 
 def fit_logistic(
-    rows: DataFrame,
-    features: Sequence[str],
-    outcome: Column,
-    penalty: float,
-    weight: str | None = None,
+    rows: DataFrame, features: Sequence[str], target: str, penalty: float, weight: str | None = None
 ) -> LinearModel:
     """Ridge logistic regression. Without both outcomes, it predicts their smoothed frequency."""
-    examples = _examples(rows, features, outcome, weight)
+    examples = _examples(rows, features, target, weight)
     misses, hits = examples.agg(*(sum_where(examples.label == y, "weight") for y in (0, 1))).first()
     if not hits or not misses:
         return LinearModel(math.log((hits + 1) / (misses + 1)), dict.fromkeys(features, 0.0))
@@ -73,7 +69,7 @@ def fit_logistic(
 
 
 def fit_least_squares(
-    rows: DataFrame, features: Sequence[str], target: Column, penalty: float
+    rows: DataFrame, features: Sequence[str], target: str, penalty: float
 ) -> LinearModel:
     """Ridge regression in one pass. Without two distinct targets, it predicts a constant."""
     examples = _examples(rows, features, target)
@@ -84,11 +80,11 @@ def fit_least_squares(
 
 
 def _examples(
-    rows: DataFrame, features: Sequence[str], label: Column, weight: str | None = None
+    rows: DataFrame, features: Sequence[str], target: str, weight: str | None = None
 ) -> DataFrame:
     return rows.select(
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        label.cast("double").alias("label"),
+        F.col(target).cast("double").alias("label"),
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
     )
 

@@ -77,7 +77,7 @@ def _learn(links: DataFrame, nodes: DataFrame, count: int, seed: int) -> LinearM
         .groupBy(*FEATURES, "hidden")
         .count()
     )
-    fitted = fit_logistic(examples, FEATURES, F.col("hidden"), _PENALTY, weight="count")
+    fitted = fit_logistic(examples, FEATURES, "hidden", _PENALTY, weight="count")
     effects = {feature: max(effect, 0.0) for feature, effect in fitted.coefficients.items()}
     return LinearModel(fitted.intercept, effects)
 

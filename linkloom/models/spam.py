@@ -6,10 +6,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.models.features import nearby_means, structure_features
+from linkloom.models.features import FEATURES, NEARBY, split_nodes, with_features
 from linkloom.models.linear import Fit, fit_logistic
 from linkloom.operators.labels import SPAM
-from linkloom.plans.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -22,27 +21,21 @@ def classify_spam(
     The labels of nodes for which ``held_out`` is true serve only to measure ``held_out_auc``.
     The predictions are ``(id, split, label, spam_score)``.
     """
-    edges = materialize(edges)
-    is_spam = (F.col("label") == SPAM).cast("double")
-    split = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    pages = nodes.select("id", "site_id").join(labels, "id", "left").withColumn("split", split)
-    pages = materialize(pages.withColumn("value", F.when(F.col("split") == "train", is_spam)))
-
+    answers = labels.withColumn("target", (F.col("label") == SPAM).cast("double"))
+    pages = split_nodes(nodes, answers, held_out, "unlabelled")
     judged, spam = pages.agg(F.count("value"), F.count_if(F.col("value") == 1)).first()
-    rates = nearby_means(edges, pages.select("id", "site_id", "value"), (spam + 1) / (judged + 2))
-    log_odds = {name: F.log(F.col(name) / (1 - F.col(name))) for name in rates.drop("id").columns}
-    features = structure_features(edges, nodes).join(rates.withColumns(log_odds), "id")
-    examples = materialize(pages.join(features, "id"))
-
-    training = examples.where(F.col("split") == "train")
-    model = fit_logistic(training, features.drop("id").columns, is_spam, penalty)
-    scores = examples.select("id", "split", "label", model.probability().alias("spam_score"))
-    auc = _area_under_roc(scores.where(F.col("split") == "test").withColumn("label", is_spam))
+    log_odds = {rate: F.log(F.col(rate) / (1 - F.col(rate))) for rate in NEARBY}
+    examples = with_features(edges, pages, prior=(spam + 1) / (judged + 2)).withColumns(log_odds)
+
+    model = fit_logistic(examples.where("split = 'train'"), FEATURES, "target", penalty)
+    scored = examples.withColumn("spam_score", model.probability())
+    auc = _area_under_roc(scored.where("split = 'test'"))
     logger.info("held-out area under the ROC curve: %s", auc)
-    return Fit(model, scores, {"held_out_auc": auc})
+    return Fit(model, scored.select("id", "split", "label", "spam_score"), {"held_out_auc": auc})
 
 
 def _area_under_roc(scored: DataFrame) -> float | None:
-    if not scored.agg(F.min("label") < F.max("label")).first()[0]:
+    if not scored.agg(F.min("target") < F.max("target")).first()[0]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="spam_score", numBins=0).evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score", labelCol="target")
+    return evaluator.setNumBins(0).evaluate(scored)

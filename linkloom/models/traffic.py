@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.models.features import nearby_means, structure_features
+from linkloom.models.features import FEATURES, split_nodes, with_features
 from linkloom.models.linear import Fit, fit_least_squares
-from linkloom.operators.variants import pagerank_by_damping
-from linkloom.plans.scratch import materialize
+from linkloom.operators.damping import pagerank_by_damping
 
 logger = logging.getLogger(__name__)
 
@@ -23,24 +22,15 @@ def predict_visits(
     ``held_out`` is true serve only to measure ``held_out_mse`` and ``held_out_variance``. The
     predictions are ``(id, split, target, prediction)``.
     """
-    edges = materialize(edges)
-    target = F.col("target")
     targets = visits.where(F.col("value") >= 0).select("id", F.log1p("value").alias("target"))
-    split = F.when(target.isNull(), "unmeasured").when(held_out, "test").otherwise("train")
-    pages = nodes.select("id", "site_id").join(targets, "id", "left").withColumn("split", split)
-    pages = materialize(pages.withColumn("value", F.when(F.col("split") == "train", target)))
+    pages = split_nodes(nodes, targets, held_out, "unmeasured")
+    examples = with_features(edges, pages, prior=pages.agg(F.avg("value")).first()[0] or 0.0)
 
-    overall = pages.agg(F.avg("value")).first()[0] or 0.0
-    around = nearby_means(edges, pages.select("id", "site_id", "value"), overall)
-    features = structure_features(edges, nodes).join(around, "id")
-    examples = materialize(pages.join(features, "id"))
-
-    training = examples.where(F.col("split") == "train")
-    model = fit_least_squares(training, features.drop("id").columns, target, penalty)
+    model = fit_least_squares(examples.where("split = 'train'"), FEATURES, "target", penalty)
     predictions = examples.select("id", "split", "target", model.margin().alias("prediction"))
-    errors = predictions.where(F.col("split") == "test").agg(
-        F.avg((F.col("prediction") - target) ** 2).alias("held_out_mse"),
-        F.var_pop(target).alias("held_out_variance"),
+    errors = predictions.where("split = 'test'").agg(
+        F.avg((F.col("prediction") - F.col("target")) ** 2).alias("held_out_mse"),
+        F.var_pop("target").alias("held_out_variance"),
     )
     metrics = errors.first().asDict()
     logger.info("visit model: %s", metrics)

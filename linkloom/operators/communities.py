@@ -115,7 +115,8 @@ def _move_nodes(level: _Level, sweeps: int, seed: int) -> DataFrame:
             )
             volumes = members.groupBy("community").agg(F.sum(degree).alias("volume"))
             hot = HotKeys.find(members, ["community"], loop.partitions, level.node_count)
-            state = hot.join(members.drop("degree"), volumes)
+            # A salted self-join squares Spark's size estimate in every sweep; storing resets it.
+            state = hot.join(members.drop("degree"), materialize(volumes) if hot else volumes)
         communities = materialize(members.drop("degree"))
         loop.release_states()
     return communities

@@ -1,20 +1,20 @@
-"""Many rankings in one loop: per topic, per site, per month, per damping factor, by trust."""
+"""Rankings by surfers who prefer, keep to or distrust some nodes, many of them in one loop."""
 
-from collections.abc import Sequence
-from datetime import date
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import is_finite, or_zero, sum_where, utc_date, weighted_sum
-from linkloom.operators.edges import among, join_ends, usable_writes
-from linkloom.operators.pagerank import DAMPING, Surfer, count_nodes, jump_mass, rank_together
+from linkloom.functions.numeric import is_finite, sum_where
+from linkloom.operators.edges import join_ends
+from linkloom.operators.pagerank import DAMPING, Surfer, jump_mass, rank_together
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys, lookup
 from linkloom.validation import require_at_least_one, require_damping
 
+# Up to this many personalised rankings travel as columns, in one message per edge. More travel as
+# rows, one per group and reached node.
+MAX_GROUPS_AS_COLUMNS = 16
+
 
 def personalised_pagerank(
     edges: DataFrame,
@@ -32,8 +32,12 @@ def personalised_pagerank(
     usable = preferences.where(is_finite("weight") & (F.col("weight") > 0))
     summed = usable.groupBy("group", "id").agg(F.sum("weight").alias("weight"))
     jumps = _shares(lookup(summed, nodes.select("id"), ["id"], "left_semi"))
-    state_rows = jumps.select("group").distinct().count() * nodes.count()
-    return _rank_groups(edges, jumps, state_rows, steps, damping)
+    groups = jumps.select("group").distinct()
+    group_count = groups.count()
+    if 0 < group_count <= MAX_GROUPS_AS_COLUMNS:
+        names = [row.group for row in groups.collect()]
+        return _rank_as_columns(edges, nodes, jumps, names, steps, damping)
+    return _rank_as_rows(edges, jumps, group_count * nodes.count(), steps, damping)
 
 
 def pagerank_within_groups(
@@ -43,17 +47,37 @@ def pagerank_within_groups(
     members = nodes.select("id", F.col(group).alias("group")).dropna()
     inside = join_ends(edges, members).where("src_group = dst_group").select("src", "dst", "weight")
     jumps = _shares(members.withColumn("weight", F.lit(1.0)))
-    ranks = _rank_groups(inside, jumps, jumps.count(), steps, damping)
+    ranks = _rank_as_rows(inside, jumps, jumps.count(), steps, damping)
     return ranks.select("id", F.col("group").alias(group), "rank")
 
 
 def _shares(weights: DataFrame) -> DataFrame:
+    """Each group's jump distribution, as ``(group, id, share)``."""
     totals = weights.groupBy("group").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")
     return materialize(lookup(weights, totals, ["group"]).select("group", "id", share))
 
 
-def _rank_groups(
+def _rank_as_columns(
+    edges: DataFrame, nodes: DataFrame, jumps: DataFrame, groups: list, steps: int, damping: float
+) -> DataFrame:
+    surfers = [Surfer(f"rank_{n}", damping, jump=f"jump_{n}") for n in range(len(groups))]
+    shares = jumps.groupBy("id").pivot("group", groups).sum("share")
+    shares = shares.toDF("id", *(surfer.jump for surfer in surfers))
+    seeded = nodes.select("id").join(shares, "id", "left").fillna(0.0, shares.columns[1:])
+    rankings = (
+        F.struct(F.lit(group).alias("group"), F.col(surfer.name).alias("rank"))
+        for group, surfer in zip(groups, surfers)
+    )
+    return (
+        rank_together(edges, seeded, surfers, steps)
+        .select("id", F.inline(F.array(*rankings)))
+        .where("rank <> 0")
+        .select(F.col("group").cast(jumps.schema["group"].dataType), "id", "rank")
+    )
+
+
+def _rank_as_rows(
     edges: DataFrame, jumps: DataFrame, state_rows: int, steps: int, damping: float
 ) -> DataFrame:
     """Power iteration with a row per group and reached node.
@@ -87,55 +111,7 @@ def _rank_groups(
         return loop.save(ranks)
 
 
-def pagerank_by_damping(
-    edges: DataFrame, nodes: DataFrame, dampings: Sequence[float], steps: int
-) -> DataFrame:
-    """The ranks after ``steps`` steps for every damping factor, as ``(damping, id, rank)``.
-
-    Those ranks mix the vectors that 0, 1, ... undamped clicks make of the uniform start, and only
-    the mixture depends on the factor. Any number of factors thus costs one run. See Boldi,
-    Santini and Vigna, "PageRank as a Function of the Damping Factor", WWW 2005.
-    """
-    require_at_least_one(steps=steps, dampings=len(dampings))
-    for damping in dampings:
-        require_damping(damping)
-    node_count = count_nodes(nodes)
-    latest = F.element_at("clicks", -1)
-    totals = [sum_where(or_zero("out_weight") == 0, latest).alias("stuck")]
-    arriving = F.sum(F.try_divide("weight", "out_weight") * latest).alias("arriving")
-    stuck = []
-    with LinkLoop(edges, node_count) as loop:
-        out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))
-        moved = nodes.select("id", F.array(F.lit(1 / node_count)).alias("clicks"))
-        moved = moved.join(out_weights, "id", "left")
-        for _ in range(steps):
-            state, observed = loop.save_and_total(moved, totals)
-            stuck.append(observed["stuck"])
-            moved = state.join(loop.forward.gather(state, arriving), "id", "left").select(
-                "id", F.concat("clicks", F.array(or_zero("arriving"))).alias("clicks"), "out_weight"
-            )
-        state = loop.save(moved)
-    clicks = [f"clicks[{count}]" for count in range(steps + 1)]
-    rankings = (
-        F.struct(
-            F.lit(float(damping)).alias("damping"),
-            weighted_sum(clicks, _click_mixture(damping, stuck)).alias("rank"),
-        )
-        for damping in dampings
-    )
-    return state.select("id", F.inline(F.array(*rankings))).select("damping", "id", "rank")
-
-
-def _click_mixture(damping: float, stuck: Sequence[float]) -> np.ndarray:
-    """The weights of the click vectors, given how much of each lies on dangling nodes."""
-    mixture = np.ones(1)
-    for _ in stuck:
-        jumping = jump_mass(damping, mixture @ stuck[: len(mixture)])
-        mixture = np.concatenate([[jumping], damping * mixture])
-    return mixture
-
-
-def trust_rank(
+def rank_with_trust(
     edges: DataFrame, nodes: DataFrame, trusted: DataFrame, steps: int, damping: float = DAMPING
 ) -> DataFrame:
     """Plain ``rank``, the ``trust`` of a surfer who jumps only to trusted nodes, and their ratio.
@@ -162,36 +138,3 @@ def rank_without_spam(
 def _flag(nodes: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
     marks = chosen.select("id", F.lit(True).alias(name))
     return nodes.select("id").join(marks, "id", "left").fillna({name: False})
-
-
-def months_seen(log: DataFrame) -> list[date]:
-    """The first days of the UTC months in which the log saw anything; the calendar bounds them."""
-    months = log.select(_month_seen()).dropna().distinct()
-    return sorted(month for (month,) in months.collect())
-
-
-def pagerank_at_month_ends(
-    log: DataFrame, nodes: DataFrame, months: Sequence[date], steps: int, damping: float = DAMPING
-) -> dict[date, DataFrame]:
-    """For each month, ``(id, rank)`` of the graph that the writes seen by its end made.
-
-    Every pair gets one weight column per month, so the months share one pass over the log and
-    one loop. A dozen or so months per call keep the rows narrow.
-    """
-    surfers = [Surfer(f"rank_{n}", damping, weight=f"weight_{n}") for n in range(len(months))]
-    writes = usable_writes(log).select("src", "dst", "weight", "seq", _month_seen())
-    writes = writes.where(F.col("month") <= max(months))
-    weights = (
-        F.max_by("weight", F.when(F.col("month") <= month, F.col("seq"))).alias(surfer.weight)
-        for month, surfer in zip(months, surfers)
-    )
-    edges = among(writes, nodes).groupBy("src", "dst").agg(*weights)
-    ranks = rank_together(edges, nodes.select("id"), surfers, steps)
-    return {
-        month: ranks.select("id", F.col(surfer.name).alias("rank"))
-        for month, surfer in zip(months, surfers)
-    }
-
-
-def _month_seen() -> Column:
-    return F.trunc(utc_date("seen_at"), "month").alias("month")

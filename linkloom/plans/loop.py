@@ -14,7 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import Scratch, is_stored
+from linkloom.plans.introspect import is_stored
+from linkloom.plans.scratch import Scratch
 from linkloom.plans.skew import HotKeys
 
 MIN_PARTITION_ROWS = 20_000
@@ -53,7 +54,8 @@ class Links:
 class LinkLoop:
     """The cached edges and the checkpoints of one iterative job. Use it in a ``with`` block.
 
-    The last state saved under each name stays readable after the block.
+    ``state_rows`` is a rough size of the node state, which counts towards the partitions. Leaving
+    the block frees the edges, while the last state saved under each name stays readable.
     """
 
     def __init__(self, edges: DataFrame, state_rows: int = 0):
@@ -69,10 +71,6 @@ class LinkLoop:
         return self
 
     def __exit__(self, *_error) -> None:
-        self.close()
-
-    def close(self) -> None:
-        """Free the cache and this loop's own copy of the edges."""
         for table in self._pinned:
             table.unpersist()
         self._inputs.release_all()

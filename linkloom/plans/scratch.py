@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.plans.introspect import checkpoint_folder
 from linkloom.sources.files import Folder
 
 
@@ -35,14 +36,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).table("table", rows)
 
 
-def is_stored(rows: DataFrame) -> bool:
-    """Whether reading ``rows`` again is only a scan of files, with no join or shuffle."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
-
-
 class Scratch:
     """Named intermediate results, each of which replaces the one stored before under its name.
 
@@ -72,7 +65,7 @@ class Scratch:
     def checkpoint(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a checkpoint which, unlike Parquet, keeps partitioning and order."""
         stored = rows.checkpoint()
-        self._replace(name, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        self._replace(name, checkpoint_folder(stored))
         return stored
 
     def release(self, name: str) -> None:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.plans.introspect import fits_broadcast
+
 SALT = "_salt"
 
 # A key with fewer rows than this is never worth splitting.
@@ -119,13 +121,8 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     hot = HotKeys.find(rows if skewed_like is None else skewed_like, keys)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return hot.join(rows, table, how)
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite
 from linkloom.jobs.ranking import backfill_months
-from linkloom.operators import edges, matrix, variants
+from linkloom.operators import edges, matrix
+from linkloom.operators.damping import pagerank_by_damping
 from linkloom.operators.labels import GOOD, SPAM, labelled
+from linkloom.operators.personalised import (
+    pagerank_within_groups,
+    personalised_pagerank,
+    rank_with_trust,
+    rank_without_spam,
+)
 from linkloom.plans.skew import lookup
 from linkloom.queries import sql
 from linkloom.queries.crawl import REPORT_STEPS, Crawl, output_folder, report_ranks
@@ -63,7 +70,7 @@ SELECT id AS site_id, node_count, rank FROM ranks JOIN sites USING (id)"""
 def within_site_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of every site's pages by its internal positive links alone."""
     crawl = Crawl(spark, folder)
-    return variants.pagerank_within_groups(crawl.links, crawl.sited_nodes, "site_id", REPORT_STEPS)
+    return pagerank_within_groups(crawl.links, crawl.sited_nodes, "site_id", REPORT_STEPS)
 
 
 WITHIN_SITE_PAGERANK_SQL = f"""WITH RECURSIVE {_SITE_LINKS},
@@ -77,7 +84,7 @@ def topic_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """One ranking per topic, whose surfer jumps to the pages that editors listed under it."""
     crawl = Crawl(spark, folder)
     listed = crawl.table("topic_targets").toDF("group", "id", "weight")
-    ranks = variants.personalised_pagerank(crawl.links, crawl.nodes, listed, REPORT_STEPS)
+    ranks = personalised_pagerank(crawl.links, crawl.nodes, listed, REPORT_STEPS)
     return ranks.where("rank > 0").toDF("topic", "id", "rank")
 
 
@@ -99,7 +106,7 @@ SELECT grp AS topic, id, rank FROM ranks WHERE rank > 0"""
 def trust_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Plain rank beside the trust that spreads from pages judged good."""
     crawl = Crawl(spark, folder)
-    return variants.trust_rank(crawl.links, crawl.nodes, labelled(crawl.labels, GOOD), REPORT_STEPS)
+    return rank_with_trust(crawl.links, crawl.nodes, labelled(crawl.labels, GOOD), REPORT_STEPS)
 
 
 TRUST_RANK_SQL = f"""WITH RECURSIVE {sql.GRAPH}, {sql.LABELS},
@@ -115,7 +122,7 @@ def spam_removal_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's rank before and after the links from pages judged spam are discounted."""
     crawl = Crawl(spark, folder)
     spam = labelled(crawl.labels, SPAM)
-    return variants.rank_without_spam(crawl.links, crawl.nodes, spam, REPORT_STEPS)
+    return rank_without_spam(crawl.links, crawl.nodes, spam, REPORT_STEPS)
 
 
 SPAM_REMOVAL_IMPACT_SQL = f"""WITH RECURSIVE {sql.GRAPH}, {sql.LABELS},
@@ -130,7 +137,7 @@ def damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The ranks under four damping factors, to see how much the choice matters."""
     crawl = Crawl(spark, folder)
     dampings = (0.5, 0.7, 0.85, 0.95)
-    ranks = variants.pagerank_by_damping(crawl.graph, crawl.nodes, dampings, REPORT_STEPS)
+    ranks = pagerank_by_damping(crawl.graph, crawl.nodes, dampings, REPORT_STEPS)
     return ranks.selectExpr("CAST(rint(100 * damping) AS INT) AS damping_pct", "id", "rank")
 
 

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkloom.operators.certified import certified_pagerank
+from linkloom.operators.damping import pagerank_by_damping
 from linkloom.operators.pagerank import RankSettings, pagerank
-from linkloom.operators.variants import pagerank_by_damping
 from tests.brute_force import SmallGraph, l1_distance
 from tests.support import by_key, edge_table, node_table, table
 
