@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import ColumnOrName, as_column, is_finite
+from linkloom.functions.numeric import ColumnOrName, as_column
 
 # The field separator and the comment marker of edge-list files.
 SEPARATOR = ","
 COMMENT_MARKER = "//"
 
-# Padding is any character up to U+0020. Spark's own casts accept more than these two number
-# patterns do ("1d", "0x1p3", "NaN"), so a field must match before it is cast.
+# Padding is any character up to U+0020.
 _PADDING = r"[\x00-\x20]*+"
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = rf"{_PADDING}[+-]?[0-9]++{_PADDING}"
+_DECIMAL = rf"{_PADDING}[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}"
+_TWO_IDS = rf"\A{_INTEGER}{SEPARATOR}{_INTEGER}{SEPARATOR}"
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -26,26 +26,27 @@ def is_comment(line: ColumnOrName) -> Column:
     return line.isNotNull() & line.rlike(rf"\A{_PADDING}{COMMENT_MARKER}")
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The first three fields, followed by the unsplit rest of the line if there is any."""
-    return F.split(line, SEPARATOR, 4)
+def line_form(line: ColumnOrName) -> Column:
+    """``valid``, ``bad_weight``, ``blank``, ``comment`` or ``malformed``, by spelling alone.
 
-
-def parse_id(field: Column) -> Column:
-    """The field as a BIGINT, or null unless it is a padded 64-bit integer."""
-    return _unpadded(field, _INTEGER).try_cast("bigint")
+    Spark's casts skip padding but also accept "1d", "0x1p3" and "NaN", so this check must come
+    before them. A good line, the usual case, takes a single match.
+    """
+    line = as_column(line)
+    return (
+        F.when(line.rlike(rf"{_TWO_IDS}{_DECIMAL}(?:{SEPARATOR}|\z)"), "valid")
+        .when(line.rlike(_TWO_IDS), "bad_weight")
+        .when(is_blank(line), "blank")
+        .when(is_comment(line), "comment")
+        .otherwise("malformed")
+    )
 
 
-def parse_weight(field: Column) -> Column:
-    """The field as a DOUBLE, or null unless it is a padded decimal number of finite size."""
-    weight = _unpadded(field, _DECIMAL).try_cast("double")
-    return F.when(is_finite(weight), weight)
+def split_fields(line: ColumnOrName) -> Column:
+    """The first three fields, followed by the unsplit rest of the line if there is any."""
+    return F.split(line, SEPARATOR, 4)
 
 
 def format_edge(src: ColumnOrName, dst: ColumnOrName, weight: ColumnOrName) -> Column:
     """One line that parses back to exactly these values."""
     return F.concat_ws(SEPARATOR, *(as_column(part).cast("string") for part in (src, dst, weight)))
-
-
-def _unpadded(field: Column, pattern: str) -> Column:
-    return F.regexp_extract(field, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)

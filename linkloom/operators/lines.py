@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.edge_text import is_blank, is_comment, parse_id, parse_weight, split_fields
+from linkloom.functions.edge_text import is_comment, line_form, split_fields
+from linkloom.functions.numeric import is_finite
 from linkloom.operators.edges import join_ends
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
@@ -25,26 +26,26 @@ def parse_lines(lines: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     Ids are checked against ``nodes`` if given. Only ``valid`` lines are sure to have all three
     values.
     """
-    first, second, third = (F.get("fields", index) for index in range(3))
-    parsed = lines.withColumn("fields", split_fields("line_text")).select(
+    # Passing through a generator stops Spark from copying the text work into later filters.
+    text = F.struct(line_form("line_text").alias("form"), split_fields("line_text").alias("fields"))
+    form, fields = F.col("form"), F.col("fields")
+    has_ids = form.isin("valid", "bad_weight")
+    parsed = lines.select("*", F.inline(F.array(text))).select(
         *lines.columns,
-        parse_id(first).alias("src"),
-        parse_id(second).alias("dst"),
-        parse_weight(third).alias("weight"),
-        (F.size("fields") < 3).alias("too_short"),
+        "form",
+        F.when(has_ids, F.get(fields, 0).try_cast("bigint")).alias("src"),
+        F.when(has_ids, F.get(fields, 1).try_cast("bigint")).alias("dst"),
+        F.when(form == "valid", F.get(fields, 2).try_cast("double")).alias("weight"),
     )
     is_unknown = F.lit(False)
     if nodes is not None:
         parsed = join_ends(parsed, nodes.select("id", F.lit(True).alias("known")), "left")
         is_unknown = F.col("src_known").isNull() | F.col("dst_known").isNull()
-    no_edge = (
-        F.when(is_blank("line_text"), "blank")
-        .when(is_comment("line_text"), "comment")
-        .otherwise("malformed")
-    )
+    # Numbers that are spelt well may still be too large for their type.
     status = (
-        F.when(F.col("src").isNull() | F.col("dst").isNull() | F.col("too_short"), no_edge)
-        .when(F.col("weight").isNull(), "bad_weight")
+        F.when(~has_ids, form)
+        .when(F.col("src").isNull() | F.col("dst").isNull(), "malformed")
+        .when(F.col("weight").isNull() | ~is_finite("weight"), "bad_weight")
         .when(is_unknown, "unknown_node")
         .otherwise("valid")
     )

@@ -10,6 +10,7 @@ from linkloom.operators import pagerank as power
 from linkloom.operators.changes import apply_states, latest_states, link_states
 from linkloom.operators.edges import among
 from linkloom.operators.pagerank import RankSettings
+from linkloom.plans.scratch import materialize
 from linkloom.queries import sql
 from linkloom.queries.crawl import BLOCKS, COARSE_RUN, REPORT_STEPS, Crawl, output_folder
 from linkloom.sources.published import publish
@@ -85,10 +86,10 @@ SELECT id, rank, 6 AS resumed_from FROM ranks"""
 def pagerank_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the graph's ranks, and then continue from them on the graph after the change feed."""
     crawl, path = Crawl(spark, folder), f"{output_folder(spark, output)}/ranks"
-    settings = RankSettings.fixed(REPORT_STEPS)
-    jobs.rank_to_table(crawl.graph, crawl.nodes, path, settings)
+    graph, settings = materialize(crawl.graph), RankSettings.fixed(REPORT_STEPS)
+    jobs.rank_to_table(graph, crawl.nodes, path, settings)
     changed = latest_states(among(link_states(crawl.table("edge_changes")), crawl.nodes))
-    return jobs.refresh_ranks(apply_states(crawl.graph, changed), crawl.nodes, path, settings)
+    return jobs.refresh_ranks(apply_states(graph, changed), crawl.nodes, path, settings)
 
 
 PAGERANK_REFRESH_SQL = f"""WITH RECURSIVE {sql.CHANGED_GRAPH}, {sql.ranking("old", "graph", 10)},

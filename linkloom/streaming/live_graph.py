@@ -24,11 +24,8 @@ class _LiveGraph(StreamJob):
         base = PublishedTable(spark, f"{folder}/base_edges")
         self._base = base.read() if base.manifest() else base.publish(edges)
 
-    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the batch's changes between nodes."""
-        states = among(link_states(batch), self._nodes)
-        self._changes.upsert(states, batch_id)
-        return states
+    def enrich(self, batch: DataFrame) -> DataFrame:
+        return among(link_states(batch), self._nodes)
 
 
 class LiveOutWeights(_LiveGraph):
@@ -45,7 +42,8 @@ class LiveOutWeights(_LiveGraph):
             self._sum_up(self._base, self._nodes, _BEFORE_FIRST_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._record(batch, batch_id).select("src").distinct()
+        self._changes.upsert(batch, batch_id)
+        touched = batch.select("src").distinct()
         edges = apply_states(
             lookup(self._base, touched, ["src"], "left_semi"), self._changes.read(matching=touched)
         )
@@ -99,7 +97,7 @@ class LiveRanks(_LiveGraph):
         self.ranks = PublishedTable(spark, f"{folder}/ranks")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._record(batch, batch_id)
+        self._changes.upsert(batch, batch_id)
         published = self.ranks.manifest()
         if published and published.notes["batch_id"] >= batch_id:
             return
