@@ -20,7 +20,8 @@ from linkloom.operators.edges import among, at_end, join_ends
 from linkloom.operators.profile import edge_counts
 from linkloom.plans.ordering import running_totals, top_per_group
 from linkloom.plans.scratch import materialize
-from linkloom.plans.skew import lookup, shuffle_partitions
+from linkloom.plans.sizing import partition_count
+from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
 FEATURES = ("popularity", "site_affinity", "links_back", "activity")
@@ -126,11 +127,12 @@ def _list_heads(pages: DataFrame, within: list[str], length: Column, count: int)
     # Places are listed in chunks, so that a page with very many links is shared between tasks.
     chunk_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_CHUNK))
     places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_CHUNK - 1, depth))
+    partitions = partition_count(pages.sparkSession, pages.agg(F.sum(depth)).first()[0] or 0)
     wanted = (
         pages.withColumn("first", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(pages.sparkSession), "id", "first")
+        .repartition(partitions, "id", "first")
         .select(*within, F.explode(places).alias("place"), *at_end("src", pages.columns))
     )
     targets = listed.select(*within, "place", *at_end("dst", pages.columns))
-    heads = lookup(wanted, targets, [*within, "place"])
+    heads = lookup(wanted, targets, [*within, "place"]).where(F.col("src") != F.col("dst"))
     return heads.drop(*within, "place").withColumn("links_back", F.lit(0.0))

@@ -8,6 +8,7 @@ Numerical Analysis 49(4), 2011.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +32,15 @@ _ROUNDING_ALLOWANCE = 1e-12
 
 @dataclass(frozen=True)
 class CertifiedRanking:
-    """``(id, rank)``, whose absolute errors sum to at most ``error_bound``."""
+    """``(id, rank)``, whose absolute errors sum to at most ``error_bound``.
+
+    ``release()`` frees the checkpoint behind ``ranks``, once they have been copied elsewhere.
+    """
 
     ranks: DataFrame
     error_bound: float
     iterations: int
+    release: Callable[[], None]
 
 
 def certified_pagerank(
@@ -94,7 +99,7 @@ def certified_pagerank(
                 raise ValueError("the weights and start ranks must be finite")
             if bound <= max_error:
                 ranks = state.select("id", F.col(_RESULTS[0]).alias("rank"))
-                return CertifiedRanking(ranks, bound, len(moved))
+                return CertifiedRanking(ranks, bound, len(moved), loop.release_states)
 
 
 def _best_mixture(gram: np.ndarray, known: int) -> np.ndarray:

@@ -11,6 +11,7 @@ PageRank", Internet Mathematics 1(3), 2004.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -182,6 +183,8 @@ class PowerIteration:
 
     def _save(self, state: DataFrame) -> None:
         self._state, self._totals = self._loop.save_and_total(state, self._aggregates)
+        if not all(map(math.isfinite, self._totals.values())):
+            raise ValueError("the weights and start ranks must be finite")
 
     def _share(self, surfer: Surfer, mass: float) -> Column:
         """Each node's part of ``mass`` under the surfer's jump distribution."""
@@ -216,6 +219,8 @@ def pagerank(
     """Rank every node, isolated ones too.
 
     Args:
+        edges: one row per pair, with both ends among the nodes. ``latest_weights`` and ``among``
+            in ``operators.edges`` make sure of that; an edge to any other id would leak rank.
         nodes: the node table; for ids 0 to N-1 pass ``spark.range(N)``.
         start: first ranks as ``(id, rank)``, 0 where absent. By default each node has 1/N.
         steps_done: the steps that led to ``start``, when an earlier run is continued.

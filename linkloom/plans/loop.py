@@ -5,9 +5,8 @@ a step shuffles only its pre-aggregated messages. Every step ends in a reliable
 plan never grows, and a lost executor costs one step and its share of the cache.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 from typing import Any
 
@@ -16,16 +15,9 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.introspect import is_stored
 from linkloom.plans.scratch import Scratch
+from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import HotKeys
-
-MIN_PARTITION_ROWS = 20_000
-MAX_PARTITION_ROWS = 8_000_000
-
-
-def partition_count(rows: int, cores: int) -> int:
-    """Enough partitions to bound their size and fill the cores, but no nearly empty ones."""
-    waves = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
-    return max(2, min(waves * cores, math.ceil(rows / MIN_PARTITION_ROWS)))
+from linkloom.session import temporary_settings
 
 
 class Links:
@@ -64,8 +56,7 @@ class LinkLoop:
         self._pinned: list[DataFrame] = []
         self.edges = edges if is_stored(edges) else self._inputs.table("edges", edges)
         self.edge_count = self.edges.count()
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        self.partitions = partition_count(self.edge_count + state_rows, cores)
+        self.partitions = partition_count(edges.sparkSession, self.edge_count + state_rows)
 
     def __enter__(self) -> "LinkLoop":
         return self
@@ -111,8 +102,7 @@ class LinkLoop:
         """Remove every saved state, for a job that has copied its result elsewhere."""
         self._states.release_all()
 
-    @contextmanager
-    def _fixed_partitions(self, spark: SparkSession) -> Iterator[None]:
+    def _fixed_partitions(self, spark: SparkSession) -> AbstractContextManager:
         """Plan with this loop's partition count, and restore the session's settings afterwards.
 
         The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state
@@ -123,14 +113,4 @@ class LinkLoop:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": str(self.partitions),
         }
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+        return temporary_settings(spark, settings)

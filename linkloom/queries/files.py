@@ -23,7 +23,8 @@ def edge_list_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 EDGE_LIST_SCAN_SQL = """
 SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_number,
-    replace(coalesce(line_text, ''), chr(10), ' ') AS line_text
+    if(starts_with(line_text, chr(65279)), ' ', '')
+        || replace(coalesce(line_text, ''), chr(10), ' ') AS line_text
 FROM edge_lines"""
 
 

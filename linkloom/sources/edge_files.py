@@ -41,9 +41,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Lay a table of lines out as text under the new folder ``path``, in ``line_id`` order.
 
     Each file becomes a folder ``file_name=<name>`` of consecutive parts, so that many tasks can
-    share a very large file. A null line is written blank and a line feed within one as a space.
+    share a very large file. Lines keep their meaning when they are read back: a null one is written
+    blank, a line feed as a space, and a leading byte order mark behind a space that preserves it.
     """
-    one_line = F.replace(F.coalesce("line_text", F.lit("")), F.lit("\n"), F.lit(" "))
+    text = F.replace(F.coalesce("line_text", F.lit("")), F.lit("\n"), F.lit(" "))
+    one_line = F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
     (
         lines.withColumn("file_name", F.nullif(F.url_encode("file_name"), F.lit("")))
         .repartitionByRange("file_name", "line_id")

@@ -60,6 +60,14 @@ class UpsertTable:
         self._table.discard_superseded()
 
 
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself, and stop it if the wait is interrupted."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and tables share one folder, from which it restarts after a stop.
 
@@ -82,11 +90,7 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
-        query = self.start(stream)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        finish(self.start(stream))
 
     def table(self, name: str, merge: Callable[[DataFrame], DataFrame] = _keep_all) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", merge)

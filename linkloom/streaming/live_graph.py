@@ -106,6 +106,7 @@ class LiveRanks(_LiveGraph):
         ranking = certified_pagerank(edges, self._nodes, self._max_error, self._damping, start)
         self.ranks.publish(ranking.ranks, batch_id=batch_id, error_bound=ranking.error_bound)
         self.ranks.discard_superseded()
+        ranking.release()
 
     def result(self) -> DataFrame:
         """``(id, rank)``"""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.plans.scratch import scratch_path
+from linkloom.plans.sizing import partition_count
+from linkloom.session import temporary_settings
 from linkloom.sources.files import Folder
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import StreamJob, finish
 from linkloom.validation import require_at_least_one
 
 
@@ -18,18 +20,24 @@ def replay(rows: DataFrame, open_job: Callable[[], StreamJob], deliveries: int =
     stops after it, as it would under a scheduler, so all it knows comes from its own folder.
     """
     require_at_least_one(deliveries=deliveries)
-    spark = rows.sparkSession
+    spark, row_count = rows.sparkSession, rows.count()
     folder = Folder(spark, scratch_path(spark, "replay"))
-    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / "staged")
-    if not folder.names("staged/delivery=*"):
+    if row_count:
+        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
+        dealt = rows.withColumn("delivery", delivery)
+        dealt.write.partitionBy("delivery").parquet(folder / "staged")
+    else:
         # An empty table still makes one batch, in which the job creates its tables.
         rows.write.parquet(folder / "staged/delivery=0")
 
     folder.create("inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    # A new checkpoint takes its number of state partitions from this setting, for good.
+    state_partitions = {"spark.sql.shuffle.partitions": str(partition_count(spark, row_count))}
     for name in folder.names("staged/delivery=*"):
         folder.rename(f"staged/{name}", f"inbox/{name}")
         job = open_job()
-        job.catch_up(reader.parquet(folder / "inbox"))
+        with temporary_settings(spark, state_partitions):
+            query = job.start(reader.parquet(folder / "inbox"))
+        finish(query)
     return job.result()

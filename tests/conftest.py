@@ -3,9 +3,8 @@ import os
 import pytest
 
 from linkloom.plans import skew
-from linkloom.session import build_session
+from linkloom.session import build_session, temporary_settings
 from tests.odd_crawl import write_odd_crawl
-from tests.support import session_setting
 
 # Tiny inputs spend their time on planning and start-up, which these settings shorten.
 SMALL_DATA_SETTINGS = {
@@ -34,12 +33,19 @@ def odd_crawl(tmp_path_factory):
     return write_odd_crawl(tmp_path_factory.mktemp("odd-crawl"))
 
 
+@pytest.fixture(params=["odd rows", "sf0.001"])
+def folder(request, odd_crawl, data_dir):
+    """Each of the two crawls that are small enough for brute force."""
+    return odd_crawl if request.param == "odd rows" else f"{data_dir}/{request.param}"
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large data: nothing is broadcast, and six rows make a key hot."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 6)
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
         yield

@@ -17,6 +17,7 @@ NOT_NODES = [None, 40, -7, HIGHEST - 1]
 DIRTY_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.5]
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# Unusual and deliberately corrupted lines, made up for the tests.
 ODD_LINES = [
     None,
     "",
@@ -42,9 +43,9 @@ ODD_LINES = [
     "5,\r8,1",
     "5,9,1\n",
     "5,\xa06,1",
-    "5,６,1",
+    "5,\uff16,1",
     "5,6\x7f,1",
-    "5,6,1 ",
+    "5,6,1\u2028",
     "5,6,NaN",
     "5,6,Infinity",
     "5,6,1e999",
@@ -106,7 +107,7 @@ def _tables(rng: random.Random) -> dict[str, list]:
     texts = ODD_LINES + ["{},{},{}".format(*pair(), number()) for _ in range(200)]
     file_names = ["a.txt", "B.txt", "007", "d\xe9j\xe0 vu+100%/x=*.txt", "_hidden", ""]
     lines = [(rng.choice(file_names), text) for text in with_copies(texts)]
-    lines += [("clean.txt", "// fine"), ("clean.txt", "1,2,8")]
+    lines += [("clean.txt", "// fine"), ("clean.txt", "1,2,8"), ("mark.txt", "\ufeff14,15,1")]
     blocks = [0, 1, -1, LOWEST // 64, HIGHEST // 64, HIGHEST]
     sizes = [70, 1, 64, 64, 64, 64]
     verdicts = ["good", "good", "spam", "unsure", "SPAM", None]

@@ -1,6 +1,5 @@
 """Small tables for tests, and ways to compare results."""
 
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,13 +68,3 @@ def _ordered(rows: pa.Table) -> pd.DataFrame:
     frame = frame.astype(dict.fromkeys(times, "int64"))
     exact_first = sorted(frame.columns, key=lambda name: frame[name].dtype.kind == "f")
     return frame.sort_values(exact_first).reset_index(drop=True)
-
-
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

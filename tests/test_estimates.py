@@ -16,11 +16,6 @@ from tests.brute_force import SmallGraph, l1_distance
 from tests.support import by_key, by_pair, edge_table, node_table, rows_of, run_sql
 
 
-@pytest.fixture(scope="module", params=["odd rows", "sf0.001"])
-def folder(request, odd_crawl, data_dir):
-    return odd_crawl if request.param == "odd rows" else f"{data_dir}/{request.param}"
-
-
 def load(folder: str, edges: str) -> SmallGraph:
     ids = run_sql("SELECT id FROM graph_nodes", folder)["id"].to_pylist()
     rows = run_sql(f"WITH {sql.CHANGED_GRAPH} SELECT src, dst, weight FROM {edges}", folder)

@@ -11,10 +11,11 @@ from linkloom import PublishedTable, RankSettings, RejectedLinesError, ingest_ed
 from linkloom.cli import main
 from linkloom.jobs.ranking import rank_edge_files
 from linkloom.operators.lines import parse_lines
+from linkloom.session import temporary_settings
 from linkloom.sources.rank_files import read_rank_text, write_rank_text
 from tests.brute_force import SmallGraph
 from tests.odd_crawl import LOWEST
-from tests.support import by_key, rows_of, session_setting, table
+from tests.support import by_key, rows_of, table
 
 COMMENTED_EDGES = """// header comment
 0,1,1.0
@@ -65,7 +66,7 @@ def test_the_last_line_of_the_last_file_wins(spark, inbox):
 
 def test_line_order_survives_splitting_a_file_between_tasks(spark, inbox):
     (inbox / "a.txt").write_text("".join(f"{n % 4},0,{-n}\n" for n in range(1000)))
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         edges = ingest(spark, inbox)
     assert rows_of(edges) == [(n % 4, 0, -n, "a.txt", 250) for n in range(996, 1000)]
 

@@ -85,8 +85,8 @@ def test_suggestions_foresee_later_links(spark, data_dir, tmp_path):
     assert notes(spark, tmp_path / "model")["share_foreseen"] == pytest.approx(share)
 
 
-def test_suggestions_are_the_best_of_all_pairs(spark, data_dir):
-    crawl = Crawl(spark, f"{data_dir}/sf0.001")
+def test_suggestions_are_the_best_of_all_pairs(spark, folder):
+    crawl = Crawl(spark, folder)
     graph = SmallGraph.collect(crawl.nodes, crawl.links.where("src <> dst"))
     sites = by_key(crawl.sited_nodes)
     site_sizes = by_key(crawl.pages.groupBy("site_id").count())
@@ -113,16 +113,17 @@ def test_suggestions_are_the_best_of_all_pairs(spark, data_dir):
     assert not any(row.dst == row.src or row.dst in graph.successors[row.src] for row in rows)
 
 
-def test_communities_have_the_modularity_reported(spark, data_dir, tmp_path):
-    crawl = Crawl(spark, f"{data_dir}/sf0.001")
-    members = learning.link_communities(spark, f"{data_dir}/sf0.001", tmp_path).toPandas()
+def test_communities_have_the_modularity_reported(spark, folder, odd_crawl, tmp_path):
+    crawl = Crawl(spark, folder)
+    members = learning.link_communities(spark, folder, tmp_path).toPandas()
     groups = members.groupby("community").id
     modularity = SmallGraph.collect(crawl.nodes, crawl.links).modularity(
         dict(zip(members.id, members.community))
     )
     assert (groups.transform("min") == members.community).all()
     assert (groups.transform("size") == members.community_size).all()
-    assert modularity >= 0.35
+    # The odd crawl's links are random, so it has less structure to find.
+    assert modularity >= (0.2 if folder == odd_crawl else 0.35)
     assert notes(spark, tmp_path / "communities")["modularity"] == pytest.approx(modularity)
 
 

@@ -130,6 +130,11 @@ def test_bad_settings_are_refused(parameters):
         RankSettings(**parameters)
 
 
+def test_a_non_finite_weight_fails_the_run(spark):
+    with pytest.raises(ValueError, match="finite"):
+        pagerank(edge_table([(0, 1, math.inf)]), spark.range(2))
+
+
 def test_a_graph_without_nodes_is_refused():
     with pytest.raises(ValueError, match="node_count"):
         pagerank(edge_table([]), node_table([]))

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators.pagerank import RankSettings, pagerank
-from linkloom.plans.loop import MAX_PARTITION_ROWS, LinkLoop, partition_count
+from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals, top_per_group, with_next
 from linkloom.plans.scratch import Scratch, checkpoint_root
+from linkloom.plans.sizing import MAX_PARTITION_ROWS, partition_count
 from linkloom.plans.skew import HotKeys, lookup
 from linkloom.queries.vectors import vector_add
 from tests.support import edge_table, rows_of, table, vector_table
@@ -34,7 +35,8 @@ def largest_partition_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_step_shuffles_once_and_its_plan_does_not_grow(spark, monkeypatch):
+@pytest.fixture
+def step_plans(monkeypatch):
     plans, checkpoint = [], Scratch.checkpoint
 
     def record(scratch, name, rows):
@@ -42,13 +44,23 @@ def test_a_step_shuffles_once_and_its_plan_does_not_grow(spark, monkeypatch):
         return checkpoint(scratch, name, rows)
 
     monkeypatch.setattr(Scratch, "checkpoint", record)
+    return plans
+
+
+def test_a_step_shuffles_once_and_its_plan_does_not_grow(spark, step_plans):
     pagerank(edge_table([(0, 1), (1, 2)]), spark.range(3), RankSettings.fixed(4))
-    _start, first, *later = plans
+    _start, first, *later = step_plans
     assert later == [first] * 3
     assert first.count("Exchange") == first.count("Sort") == 1
     assert not any("Broadcast" in name or "Python" in name for name in first)
 
 
+def test_a_hot_source_adds_a_shuffle_of_the_state_only(spark, as_if_large, step_plans):
+    pagerank(edge_table([(0, n) for n in range(30)]), spark.range(30), RankSettings.fixed(2))
+    last = step_plans[-1]
+    assert (last.count("Exchange"), last.count("InMemoryTableScan")) == (2, 1)
+
+
 def test_a_run_leaves_only_its_result_behind(spark):
     root = Path(urlparse(checkpoint_root(spark)).path)
     spark.catalog.clearCache()
@@ -81,10 +93,10 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_large, how):
     assert rows_of(lookup(rows, values, ["id"], how)) == rows_of(rows.join(values, "id", how))
 
 
-def test_partitions_fill_the_cores_and_stay_bounded():
-    assert partition_count(10, cores=8) == 2
-    assert partition_count(10**6, cores=8) == 8
-    assert 10**12 / partition_count(10**12, cores=4000) <= MAX_PARTITION_ROWS
+def test_partitions_fill_the_cores_and_stay_bounded(spark):
+    assert partition_count(spark, 10) == 2
+    assert partition_count(spark, 10**9) % spark.sparkContext.defaultParallelism == 0
+    assert 10**12 / partition_count(spark, 10**12) <= MAX_PARTITION_ROWS
 
 
 @pytest.fixture

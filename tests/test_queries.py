@@ -3,9 +3,10 @@
 import pytest
 
 from linkloom.queries.catalog import all_queries, stated_result
+from linkloom.session import temporary_settings
 from linkloom.sources.tables import SCHEMAS
 from tests.odd_crawl import write_odd_crawl
-from tests.support import assert_same_rows, run_sql, session_setting
+from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 
@@ -75,5 +76,5 @@ def test_a_crawl_without_sites_has_no_site_ranks(spark, tmp_path):
 
 
 def test_days_do_not_depend_on_the_session_time_zone(spark, odd_crawl):
-    with session_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         check(spark, "stream_daily_inlinks", odd_crawl)
