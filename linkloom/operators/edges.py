@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import ColumnOrName, is_finite
+from linkloom.operators.node_set import NodeSet
 from linkloom.plans.ordering import with_next
 from linkloom.plans.skew import lookup
 
@@ -38,7 +39,7 @@ def join_ends(
 
 def among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rows whose two ends are both nodes."""
-    return join_ends(edges, nodes.select("id"), "left_semi").select(*edges.columns)
+    return NodeSet(nodes).keep(edges)
 
 
 def positive(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.edge_text import is_comment, line_form, split_fields
 from linkloom.functions.numeric import is_finite
-from linkloom.operators.edges import join_ends
+from linkloom.operators.node_set import NodeSet
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 
@@ -20,7 +20,7 @@ def drop_comments(lines: DataFrame) -> DataFrame:
     return lines.where(~is_comment("line_text"))
 
 
-def parse_lines(lines: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, nodes: DataFrame | NodeSet | None = None) -> DataFrame:
     """Add ``src``, ``dst``, ``weight`` and ``status`` to every line.
 
     Ids are checked against ``nodes`` if given. Only ``valid`` lines are sure to have all three
@@ -39,8 +39,8 @@ def parse_lines(lines: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     )
     is_unknown = F.lit(False)
     if nodes is not None:
-        parsed = join_ends(parsed, nodes.select("id", F.lit(True).alias("known")), "left")
-        is_unknown = F.col("src_known").isNull() | F.col("dst_known").isNull()
+        parsed = (nodes if isinstance(nodes, NodeSet) else NodeSet(nodes)).mark(parsed)
+        is_unknown = ~F.col("joins_nodes")
     # Numbers that are spelt well may still be too large for their type.
     status = (
         F.when(~has_ids, form)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Where a node table's partitions turn out this small, hashing them spares sorting the edges.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops build a plan per step; recording a Python call site per column slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import changes, lines
+from linkloom.operators.node_set import NodeSet
 from linkloom.streaming.base import StreamJob
 
 
@@ -15,7 +16,7 @@ class LineIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame | None = None):
         super().__init__(spark, folder)
-        self._nodes = nodes
+        self._nodes = None if nodes is None else NodeSet(nodes)
         self.edges = self.table("edges", lines.last_line_per_pair)
         self.quarantine = self.table("quarantine")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.certified import certified_pagerank
 from linkloom.operators.changes import apply_states, latest_states, link_states
-from linkloom.operators.edges import among
+from linkloom.operators.node_set import NodeSet
 from linkloom.operators.pagerank import DAMPING
 from linkloom.plans.skew import lookup
 from linkloom.sources.published import PublishedTable
@@ -20,12 +20,13 @@ class _LiveGraph(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame, nodes: DataFrame):
         super().__init__(spark, folder)
         self._nodes = nodes.select("id")
+        self._node_set = NodeSet(nodes)
         self._changes = self.table("changes", latest_states)
         base = PublishedTable(spark, f"{folder}/base_edges")
         self._base = base.read() if base.manifest() else base.publish(edges)
 
     def enrich(self, batch: DataFrame) -> DataFrame:
-        return among(link_states(batch), self._nodes)
+        return self._node_set.keep(link_states(batch))
 
 
 class LiveOutWeights(_LiveGraph):

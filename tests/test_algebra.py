@@ -6,7 +6,7 @@ import pytest
 
 from linkloom.operators import matrix, vector
 from linkloom.operators.blocks import Blocking
-from linkloom.operators.edges import latest_weights, sequence_edges
+from linkloom.operators.edges import among, latest_weights, sequence_edges
 from tests.odd_crawl import HIGHEST, LOWEST
 from tests.support import by_key, edge_table, node_table, rows_of, table, vector_table
 
@@ -55,6 +55,14 @@ def test_a_dirty_write_does_not_hide_an_earlier_weight():
     assert rows_of(latest_weights(log)) == [(0, 1, 5)]
 
 
+def test_only_edges_between_nodes_are_kept():
+    ids = [LOWEST, -65, -1, 0, 63, 64, HIGHEST]
+    others = [None, LOWEST + 1, -64, -2, 1, 31, 127, 128, HIGHEST - 64]
+    inside = [(node, 0, 1) for node in ids]
+    outside = [(other, 0) for other in others] + [(0, other) for other in others]
+    assert rows_of(among(edge_table(inside + outside), node_table(ids))) == inside
+
+
 def test_sequences_link_neighbours_and_their_weights_add_with_signs():
     events = [(1, 1, 5, 3.0), (1, 2, 6, 9.0), (2, 1, 5, -1.0), (2, 2, 6, 4.0), (2, 2, 6, 4.0)]
     events = table(events, "basket int, line int, item bigint, amount double")
