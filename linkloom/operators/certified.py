@@ -8,11 +8,12 @@ Numerical Analysis 49(4), 2011.
 """
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.gram import gram_aggregates, gram_matrix
@@ -58,48 +59,65 @@ def certified_pagerank(
     if not max_error > 2 * _ROUNDING_ALLOWANCE:
         raise ValueError(f"max_error {max_error} is too small to certify in double precision")
     node_count = count_nodes(nodes)
-    out_weight = F.sum(F.abs("weight")).alias("out_weight")
-    inflow = F.sum(F.try_divide("weight", "out_weight") * F.col("trial")).alias("inflow")
-    # Dividing by the rank makes the least-squares fit imitate the L1 norm of the bound.
-    fit_weight = f"1 / (abs({_RESULTS[0]}) + 1 / {node_count})"
     totals = [
         F.sum(F.abs(_MOVES[0])).alias("moved"),
-        *(sum_where(or_zero("out_weight") == 0, result).alias(result) for result in _RESULTS),
-        *gram_aggregates(_MOVES, fit_weight),
+        *(sum_where(or_zero("out_weight") == 0, r).alias(f"dangling_{r}") for r in _RESULTS),
+        # Dividing by the rank makes the least-squares fit imitate the L1 norm of the bound.
+        *gram_aggregates(_MOVES, f"1 / (abs({_RESULTS[0]}) + 1 / {node_count})"),
     ]
-    first = nodes.select("id", F.lit(1 / node_count).alias("rank"))
-    if start is not None:
-        first = nodes.select("id").join(start, "id", "left").fillna({"rank": 0.0})
-
-    with LinkLoop(edges, node_count) as loop:
-        first = first.join(loop.forward.totals(out_weight), "id", "left").select(
-            "id",
-            "out_weight",
-            *(F.col("rank").alias(result) for result in _RESULTS),
-            *(F.lit(0.0).alias(move) for move in _MOVES),
-        )
-        state, observed = loop.save_and_total(first, totals)
-        moved: list[float] = []
-        while True:
+    moved: list[float] = []
+    bound = math.inf
+    with LinkLoop(edges.select("src", "dst", "weight"), node_count) as loop:
+        state, observed = loop.save_and_total(_first_state(loop, nodes, node_count, start), totals)
+        while bound > max_error:
             # Plain steps are sure to converge, so mix only while ahead of their worst-case pace.
-            on_pace = all(size <= moved[0] * damping**age for age, size in enumerate(moved))
+            on_pace = all(size <= moved[0] * damping**step for step, size in enumerate(moved))
             mixture = _best_mixture(gram_matrix(_MOVES, observed), len(moved) if on_pace else 1)
-            dangling_mass = float(mixture @ [observed[result] for result in _RESULTS])
-            trial = state.withColumn("trial", weighted_sum(_RESULTS, mixture))
-            teleport = step_constant(jump_mass(damping, dangling_mass) / node_count)
-            result = or_zero("inflow") * damping + teleport
-            stepped = trial.join(loop.forward.gather(trial, inflow), "id", "left").select(
-                "id", "out_weight", result, *_RESULTS[:-1], result - F.col("trial"), *_MOVES[:-1]
-            )
-            state, observed = loop.save_and_total(stepped.toDF(*state.columns), totals)
+            dangling_mass = mixture @ [observed[f"dangling_{result}"] for result in _RESULTS]
+            teleport = jump_mass(damping, dangling_mass) / node_count
+            stepped = _step(loop, state, mixture, damping, teleport)
+            state, observed = loop.save_and_total(stepped, totals)
+
             moved.append(observed["moved"])
             bound = moved[-1] * damping / (1 - damping) + _ROUNDING_ALLOWANCE
             logger.info("step %d: error at most %.3e", len(moved), bound)
-            if not np.isfinite(bound):
+            if not math.isfinite(bound):
                 raise ValueError("the weights and start ranks must be finite")
-            if bound <= max_error:
-                ranks = state.select("id", F.col(_RESULTS[0]).alias("rank"))
-                return CertifiedRanking(ranks, bound, len(moved), loop.release_states)
+    ranks = state.select("id", F.col(_RESULTS[0]).alias("rank"))
+    return CertifiedRanking(ranks, bound, len(moved), loop.release_states)
+
+
+def _first_state(
+    loop: LinkLoop, nodes: DataFrame, node_count: int, start: DataFrame | None
+) -> DataFrame:
+    ranks = nodes.select("id", F.lit(1 / node_count).alias("rank"))
+    if start is not None:
+        ranks = nodes.select("id").join(start.select("id", "rank"), "id", "left")
+    out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))
+    return ranks.join(out_weights, "id", "left").select(
+        "id",
+        "out_weight",
+        *(or_zero("rank").alias(result) for result in _RESULTS),
+        *(F.lit(0.0).alias(move) for move in _MOVES),
+    )
+
+
+def _step(
+    loop: LinkLoop, state: DataFrame, mixture: np.ndarray, damping: float, teleport: float
+) -> DataFrame:
+    """Take one PageRank step from a mixture of the last results, and forget the oldest one."""
+    trial = state.withColumn("trial", weighted_sum(_RESULTS, mixture))
+    inflow = F.sum(F.try_divide("weight", "out_weight") * F.col("trial")).alias("inflow")
+    result = or_zero("inflow") * damping + step_constant(teleport)
+    return (
+        trial.join(loop.forward.gather(trial, inflow), "id", "left")
+        .withColumns({**_push(result, _RESULTS), **_push(result - F.col("trial"), _MOVES)})
+        .drop("trial", "inflow")
+    )
+
+
+def _push(newest: Column, names: list[str]) -> dict[str, Column]:
+    return dict(zip(names, [newest, *map(F.col, names)]))
 
 
 def _best_mixture(gram: np.ndarray, known: int) -> np.ndarray:

@@ -78,9 +78,28 @@ class Surfer:
     def __post_init__(self):
         require_damping(self.damping)
 
-    def helper(self, role: str) -> str:
-        """The name of one of this surfer's working columns or totals."""
-        return f"_{self.name}_{role}"
+    @property
+    def out_weight(self) -> str:
+        """The state column with the absolute weight that this surfer sees leaving a node."""
+        return f"_{self.name}_out_weight"
+
+    @property
+    def inflow(self) -> str:
+        """The column with the rank that reaches a node along its in-edges, before damping."""
+        return f"_{self.name}_inflow"
+
+    @property
+    def previous(self) -> str:
+        """The state column with the rank before the last step."""
+        return f"_{self.name}_previous"
+
+
+class Totals(NamedTuple):
+    """Sums over all nodes for one surfer."""
+
+    residual: float
+    dangling_mass: float
+    rank_sum: float
 
 
 class StepLog(NamedTuple):
@@ -112,7 +131,7 @@ class Ranking:
         )
 
 
-def jump_mass(damping: float, dangling_mass):
+def jump_mass(damping: float, dangling_mass: float | Column) -> float | Column:
     """The rank that jumps in one step: the undamped share, and all that dangling nodes pass on."""
     return damping * dangling_mass + (1 - damping)
 
@@ -136,21 +155,10 @@ class PowerIteration:
         self.node_count = node_count
         self._loop = loop
         self._surfers = surfers
-        self._shown = [*nodes.columns, *(surfer.name for surfer in surfers)]
-        self._carried = [*nodes.columns, *(surfer.helper("out") for surfer in surfers)]
+        self._node_columns = nodes.drop(*(surfer.name for surfer in surfers)).columns
         self._inflows = [self._inflow(surfer) for surfer in surfers]
-        self._aggregates = [total for surfer in surfers for total in self._totals_of(surfer)]
-
-        sums = (F.sum(F.abs(surfer.weight)).alias(surfer.helper("out")) for surfer in surfers)
-        columns = {}
-        for surfer in surfers:
-            out_weight = or_zero(surfer.helper("out"))
-            if surfer.muted:
-                out_weight = F.when(F.col(surfer.muted), 0.0).otherwise(out_weight)
-            start = F.col(surfer.start) if surfer.start else self._share(surfer, 1.0)
-            columns[surfer.helper("out")] = out_weight
-            columns[surfer.helper("old")] = columns[surfer.name] = start
-        self._save(nodes.join(loop.forward.totals(*sums), "id", "left").withColumns(columns))
+        self._sums = [self._totals_of(surfer) for surfer in surfers]
+        self._save(self._first_state(nodes))
 
     @classmethod
     @contextmanager
@@ -166,24 +174,34 @@ class PowerIteration:
     @property
     def ranks(self) -> DataFrame:
         """The node table with a column per surfer. It can be read until the next step."""
-        return self._state.select(self._shown)
+        return self._state.select(*self._node_columns, *(surfer.name for surfer in self._surfers))
 
-    def total(self, surfer: Surfer, role: str) -> float:
-        """A surfer's current ``residual``, ``dangling_mass`` or ``rank_sum``."""
-        return self._totals[surfer.helper(role)]
+    def totals(self, surfer: Surfer) -> Totals:
+        return Totals(*self._totals[surfer.name])
 
     def step(self) -> None:
-        columns = []
+        columns = list(self._node_columns)
         for surfer in self._surfers:
-            jumping = jump_mass(surfer.damping, self.total(surfer, "dangling_mass"))
-            rank = or_zero(surfer.helper("in")) * surfer.damping + self._share(surfer, jumping)
-            columns += [F.col(surfer.name).alias(surfer.helper("old")), rank.alias(surfer.name)]
+            jumping = jump_mass(surfer.damping, self.totals(surfer).dangling_mass)
+            rank = or_zero(surfer.inflow) * surfer.damping + self._share(surfer, jumping)
+            previous = F.col(surfer.name).alias(surfer.previous)
+            columns += [surfer.out_weight, previous, rank.alias(surfer.name)]
         inflow = self._loop.forward.gather(self._state, *self._inflows)
-        self._save(self._state.join(inflow, "id", "left").select(*self._carried, *columns))
+        self._save(self._state.join(inflow, "id", "left").select(columns))
+
+    def _first_state(self, nodes: DataFrame) -> DataFrame:
+        sums, columns = [], {}
+        for surfer in self._surfers:
+            sums.append(F.sum(F.abs(surfer.weight)).alias(surfer.out_weight))
+            is_muted = F.col(surfer.muted) if surfer.muted else F.lit(False)
+            columns[surfer.out_weight] = F.when(is_muted, 0.0).otherwise(or_zero(surfer.out_weight))
+            start = F.col(surfer.start) if surfer.start else self._share(surfer, 1.0)
+            columns[surfer.previous] = columns[surfer.name] = start
+        return nodes.join(self._loop.forward.totals(*sums), "id", "left").withColumns(columns)
 
     def _save(self, state: DataFrame) -> None:
-        self._state, self._totals = self._loop.save_and_total(state, self._aggregates)
-        if not all(map(math.isfinite, self._totals.values())):
+        self._state, self._totals = self._loop.save_and_total(state, self._sums)
+        if not all(math.isfinite(self.totals(surfer).rank_sum) for surfer in self._surfers):
             raise ValueError("the weights and start ranks must be finite")
 
     def _share(self, surfer: Surfer, mass: float) -> Column:
@@ -194,17 +212,17 @@ class PowerIteration:
 
     @staticmethod
     def _inflow(surfer: Surfer) -> Column:
-        prob = F.try_divide(surfer.weight, surfer.helper("out"))
-        return F.sum(prob * F.col(surfer.name)).alias(surfer.helper("in"))
+        prob = F.try_divide(surfer.weight, surfer.out_weight)
+        return F.sum(prob * F.col(surfer.name)).alias(surfer.inflow)
 
     @staticmethod
-    def _totals_of(surfer: Surfer) -> list[Column]:
-        rank, helper = F.col(surfer.name), surfer.helper
-        return [
-            F.sum(F.abs(rank - F.col(helper("old")))).alias(helper("residual")),
-            sum_where(F.col(helper("out")) == 0, rank).alias(helper("dangling_mass")),
-            F.sum(rank).alias(helper("rank_sum")),
-        ]
+    def _totals_of(surfer: Surfer) -> Column:
+        rank = F.col(surfer.name)
+        return F.struct(
+            F.sum(F.abs(rank - F.col(surfer.previous))).alias("residual"),
+            sum_where(F.col(surfer.out_weight) == 0, rank).alias("dangling_mass"),
+            F.sum(rank).alias("rank_sum"),
+        ).alias(surfer.name)
 
 
 def pagerank(
@@ -228,23 +246,23 @@ def pagerank(
             only during the call.
     """
     require_at_least_one(steps_left=settings.max_steps - steps_done)
-    surfer = Surfer(damping=settings.damping, start=None if start is None else "_start")
+    surfer = Surfer(damping=settings.damping, start=None if start is None else "rank")
     if start is not None:
-        nodes = densify(start.select("id", F.col("rank").alias("value")), nodes, "_start")
+        nodes = densify(start.selectExpr("id", "rank AS value"), nodes.drop("rank"), "rank")
     steps: list[StepLog] = []
     with PowerIteration.open(edges, nodes, [surfer]) as iteration:
         for number in range(steps_done + 1, settings.max_steps + 1):
             iteration.step()
-            log = StepLog(number, *(iteration.total(surfer, role) for role in StepLog._fields[1:]))
+            log = StepLog(number, *iteration.totals(surfer))
             logger.info("step %d: residual %.3e", number, log.residual)
             steps.append(log)
             is_check = number % settings.check_interval == 0
             converged = is_check and log.residual < settings.tolerance
             if is_check and on_check:
-                on_check(Ranking(iteration.ranks.drop("_start"), list(steps), converged))
+                on_check(Ranking(iteration.ranks, list(steps), converged))
             if converged:
                 break
-        return Ranking(iteration.ranks.drop("_start"), steps, converged)
+        return Ranking(iteration.ranks, steps, converged)
 
 
 def rank_together(
@@ -267,13 +285,13 @@ def single_step(edges: DataFrame, ranks: DataFrame, damping: float = DAMPING) ->
     surfer = Surfer(damping=damping, start="old_rank")
     nodes = ranks.select("id", F.col("rank").alias("old_rank"))
     with PowerIteration.open(edges, nodes, [surfer]) as iteration:
-        jumping = jump_mass(damping, iteration.total(surfer, "dangling_mass"))
+        jumping = jump_mass(damping, iteration.totals(surfer).dangling_mass)
         iteration.step()
         return iteration.ranks.withColumns(
             {
                 "teleport": F.lit(jumping / iteration.node_count),
-                "residual": F.lit(iteration.total(surfer, "residual")),
-                "dangling_mass": F.lit(iteration.total(surfer, "dangling_mass")),
+                "residual": F.lit(iteration.totals(surfer).residual),
+                "dangling_mass": F.lit(iteration.totals(surfer).dangling_mass),
             }
         )
 

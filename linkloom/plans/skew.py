@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from linkloom.plans.introspect import fits_broadcast
 
@@ -29,7 +30,7 @@ _SHARDS_PER_THRESHOLD = 8
 class HotKeys:
     """The hot values of some key columns, as key hashes listed under their number of shards."""
 
-    keys: tuple[str, ...]
+    key_types: dict[str, DataType]
     hashes_by_shards: dict[int, list[int]]
 
     @classmethod
@@ -45,8 +46,9 @@ class HotKeys:
         At most ``partitions`` keys can do so, which bounds what is collected. The sample decides
         only where rows go, never which rows a result has.
         """
+        key_types = {key: rows.schema[key].dataType for key in keys}
         if row_count is not None and row_count < MIN_HOT_ROWS:
-            return cls(tuple(keys), {})
+            return cls(key_types, {})
         partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         threshold = max(MIN_HOT_ROWS, (row_count or 0) / partitions)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
@@ -63,7 +65,7 @@ class HotKeys:
         for key_hash, load in heaviest:
             shards = _SHARDS_PER_THRESHOLD * 2 ** math.ceil(math.log2(min(load, partitions)))
             hashes_by_shards[shards].append(key_hash)
-        return cls(tuple(keys), dict(hashes_by_shards))
+        return cls(key_types, dict(hashes_by_shards))
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_shards)
@@ -71,13 +73,15 @@ class HotKeys:
     @property
     def join_keys(self) -> list[str]:
         """The columns on which the results of ``split`` and ``replicate`` join."""
-        return [*self.keys, SALT] if self else list(self.keys)
+        return [*self.key_types, SALT] if self else list(self.key_types)
 
     def shards(self) -> Column:
         """The number of shards of a row's key, which is 1 unless the key is hot."""
+        # Equal numbers of different types hash differently.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(to) for key, to in self.key_types.items()))
         count = F.lit(1)
         for shards, hashes in self.hashes_by_shards.items():
-            count = F.when(F.xxhash64(*self.keys).isin(hashes), shards).otherwise(count)
+            count = F.when(key_hash.isin(hashes), shards).otherwise(count)
         return count
 
     def split(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ class HotKeys:
         return rows.withColumn(SALT, F.pmod(spread, self.shards()).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row for every shard of its key. Key types must be those of the split side."""
+        """Repeat each row for every shard of its key."""
         if not self:
             return table
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.shards() - 1)))
@@ -120,5 +124,4 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     hot = HotKeys.find(rows if skewed_like is None else skewed_like, keys)
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     return hot.join(rows, table, how)

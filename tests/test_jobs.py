@@ -78,8 +78,8 @@ def test_a_rerun_leaves_no_snapshots_of_the_run_before(graph, tmp_path):
 def test_prepared_tables_start_a_ranking(graph, tmp_path):
     transitions, state = jobs.prepare_ranking(*graph, tmp_path / "transitions", tmp_path / "state")
     assert rows_of(transitions) == [(0, 1, 0.25), (0, 2, 0.75), (1, 2, 1), (2, 0, 0.5), (2, 3, 0.5)]
-    ranking = pagerank(transitions, state.select("id"), RankSettings.fixed(2), start=state)
-    assert by_key(ranking.ranks) == pytest.approx(GRAPH.pagerank(2))
+    ranking = pagerank(transitions, state, RankSettings.fixed(2), start=state)
+    assert by_key(ranking.ranks.select("id", "rank")) == pytest.approx(GRAPH.pagerank(2))
 
 
 @pytest.mark.parametrize("size", [2, 7])

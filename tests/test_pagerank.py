@@ -96,6 +96,13 @@ def test_one_run_serves_all_damping_factors(spark):
         assert ranks == pytest.approx(graph.pagerank(5, damping), abs=1e-14)
 
 
+def test_a_hot_source_among_nodes_of_a_narrower_type(as_if_large):
+    graph = SmallGraph(range(30), [(0, node, node) for node in range(30)])
+    nodes = table([(node,) for node in graph.ids], "id int")
+    ranking = pagerank(edge_table(graph.edges), nodes, RankSettings.fixed(2))
+    assert by_key(ranking.ranks) == pytest.approx(graph.pagerank(2))
+
+
 def test_losing_the_cached_edges_changes_nothing(spark):
     ranking = pagerank(
         edge_table(WEIGHTED),

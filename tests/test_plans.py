@@ -88,7 +88,7 @@ def test_exact_copies_of_one_row_are_spread(spark, as_if_large):
 def test_a_salted_lookup_equals_a_plain_join(as_if_large, how):
     keys = [7] * 40 + [None] * 30 + [8] * 20 + [1, 2, 3]
     rows = table([(key, place % 5) for place, key in enumerate(keys)], "id int, other int")
-    values = vector_table({7: 0.5, 2: 1.5, 4: 2.5})
+    values = vector_table({7: 0.5, 2: 1.5, 2**40: 2.5})
     assert HotKeys.find(rows, ["id"])
     assert rows_of(lookup(rows, values, ["id"], how)) == rows_of(rows.join(values, "id", how))
 
