@@ -132,7 +132,9 @@ def _list_heads(pages: DataFrame, within: list[str], length: Column, count: int)
         pages.withColumn("first", F.explode(chunk_starts))
         .repartition(partitions, "id", "first")
         .select(*within, F.explode(places).alias("place"), *at_end("src", pages.columns))
+        # Size estimates ignore ``explode``, so Spark would be ready to broadcast this side.
+        .hint("merge")
     )
-    targets = listed.select(*within, "place", *at_end("dst", pages.columns))
+    targets = materialize(listed.select(*within, "place", *at_end("dst", pages.columns)))
     heads = lookup(wanted, targets, [*within, "place"]).where(F.col("src") != F.col("dst"))
     return heads.drop(*within, "place").withColumn("links_back", F.lit(0.0))

@@ -115,13 +115,13 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with one row, or a few, per key.
 
-    A table that Spark estimates to be under its broadcast threshold is left for it to broadcast.
+    The table is broadcast if its estimated size is within the session's broadcast threshold.
     Otherwise an extra pass finds the hot keys, which are salted. That pass reads ``skewed_like``
     in place of ``rows`` if given: a cheaper DataFrame with much the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     if fits_broadcast(table):
-        return rows.join(table, list(keys), how)
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys.find(rows if skewed_like is None else skewed_like, keys)
     return hot.join(rows, table, how)
