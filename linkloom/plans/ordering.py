@@ -44,9 +44,10 @@ def running_totals(
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     if ranged is not None:
-        earlier = (
-            Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        # Without groups, the one row per range forms a single small window. A constant key
+        # spares the log Spark's warning that all data is moving to one partition.
+        ranges = Window.partitionBy(*within or [F.col(_RANGE) * 0]).orderBy(_RANGE)
+        earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
         carried = (
             ranged.groupBy(*piece)

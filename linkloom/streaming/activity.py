@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import MICROS_PER_SECOND, floor_div, utc_date
 from linkloom.operators.changes import usable_changes
+from linkloom.plans.scratch import Scratch
 from linkloom.plans.skew import lookup
 from linkloom.streaming.base import StreamJob
+from linkloom.validation import require_at_least_one
 
 
 def first_deliveries(feed: DataFrame, horizon: str | None) -> DataFrame:
@@ -72,7 +74,8 @@ class LinkBursts(StreamJob):
 
     Spark's session windows need a watermark, which would drop late rows, and sort a destination's
     rows in one task. Here rows are summed into time slots of one gap, inside which no burst can
-    end, and only a destination's slots are sorted. The calendar bounds their number.
+    end, and only a destination's slots are sorted. The calendar bounds their number. Sources are
+    counted again only for the bursts that a batch has added to.
     """
 
     def __init__(
@@ -84,53 +87,61 @@ class LinkBursts(StreamJob):
         repeat_horizon: str | None = None,
     ):
         super().__init__(spark, folder)
+        require_at_least_one(gap_seconds=gap_seconds, min_sources=min_sources)
         self._gap = gap_seconds * MICROS_PER_SECOND
         self._min_sources = min_sources
         self._repeat_horizon = repeat_horizon
+        self._sources = self.table("sources", self._merge_sources)
         self._slots = self.table("slots", self._merge_slots)
         self._bursts = self.table("bursts", self._newest_bursts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         new_links = usable_changes(stream).where((F.col("op") == "set") & (F.col("weight") > 0))
-        return first_deliveries(new_links, self._repeat_horizon).select("src", "dst", "changed_at")
+        slot = floor_div(F.unix_micros("changed_at"), self._gap).alias("slot")
+        unseen = first_deliveries(new_links, self._repeat_horizon)
+        return unseen.select("dst", slot, "src", "changed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select(
-            "dst",
-            floor_div(F.unix_micros("changed_at"), self._gap).alias("slot"),
-            "src",
-            F.col("changed_at").alias("first_at"),
-            F.col("changed_at").alias("last_at"),
-            F.lit(1).cast("bigint").alias("changes"),
-        )
-        self._slots.upsert(arrivals, batch_id)
-
-        # A late row may join or extend bursts, so a touched page's earlier ones are withdrawn.
-        touched = batch.select("dst").distinct()
-        slots = self._slots.read(matching=touched)
-        bursts = self._find_bursts(slots).withColumn("live", F.lit(True))
-        if self._bursts.exists():
-            earlier = self._bursts.read(matching=touched).where("live").drop("batch_id")
-            bursts = bursts.unionByName(earlier.withColumn("live", F.lit(False)))
-        self._bursts.upsert(bursts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        this_batch = F.lit(batch_id).cast("bigint")
+        times = batch.selectExpr("dst", "slot", "changed_at AS first_at", "changed_at AS last_at")
+        self._slots.upsert(times.withColumn("batch_id", this_batch), batch_id)
+        self._sources.upsert(batch.selectExpr("dst", "slot", "src", "1L AS changes"), batch_id)
+
+        with Scratch(self.spark) as scratch:
+            grown = scratch.table("grown", self._slots_of_grown_bursts(batch, batch_id))
+            bursts = self._count_sources(grown).withColumn("live", F.lit(True))
+            if self._bursts.exists():
+                # A late row may have joined bursts or moved a start, so the old rows are withdrawn.
+                old = self._bursts.read(matching=grown.select("dst", "slot")).where("live")
+                bursts = bursts.unionByName(old.drop("batch_id").withColumn("live", F.lit(False)))
+            self._bursts.upsert(bursts.withColumn("batch_id", this_batch), batch_id)
 
     def result(self) -> DataFrame:
         """``(dst, started_at, ended_at, changes, sources)``, bursts still open included."""
-        return self._bursts.read().where("live").drop("batch_id", "live")
+        return self._bursts.read().where("live").drop("slot", "batch_id", "live")
 
-    def _find_bursts(self, slots: DataFrame) -> DataFrame:
+    def _slots_of_grown_bursts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``(dst, slot, started_at, last_at)`` for every burst that the batch has added to."""
         in_time_order = Window.partitionBy("dst").orderBy("slot")
+        whole_burst = Window.partitionBy("dst", "started_at")
         pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time_order))
-        starts = (
-            slots.groupBy("dst", "slot")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        return (
+            self._slots.read(matching=batch.select("dst").distinct())
             .withColumn("opens_at", F.when(pause <= self._gap, None).otherwise(F.col("first_at")))
-            .select("dst", "slot", F.max("opens_at").over(in_time_order).alias("started_at"))
+            .withColumn("started_at", F.max("opens_at").over(in_time_order))
+            .withColumn("grown_in", F.max("batch_id").over(whole_burst))
+            .where(F.col("grown_in") == batch_id)
+            .select("dst", "slot", "started_at", "last_at")
         )
+
+    def _count_sources(self, slots: DataFrame) -> DataFrame:
+        """The bursts that have enough sources, each under the slot in which it starts."""
+        sources = self._sources.read(matching=slots.select("dst", "slot"))
         return (
-            lookup(slots, starts, ["dst", "slot"])
+            lookup(sources, slots, ["dst", "slot"])
             .groupBy("dst", "started_at")
             .agg(
+                F.min("slot").alias("slot"),
                 F.max("last_at").alias("ended_at"),
                 F.sum("changes").alias("changes"),
                 F.count_distinct("src").alias("sources"),
@@ -138,19 +149,20 @@ class LinkBursts(StreamJob):
             .where(F.col("sources") >= self._min_sources)
         )
 
+    @staticmethod
+    def _merge_sources(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("dst", "slot", "src").agg(F.sum("changes").alias("changes"))
+
     @staticmethod
     def _merge_slots(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dst", "slot", "src").agg(
+        return rows.groupBy("dst", "slot").agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.sum("changes").alias("changes"),
+            F.max("batch_id").alias("batch_id"),
         )
 
     @staticmethod
     def _newest_bursts(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("batch_id", "live", "ended_at", "changes", "sources"))
-        return (
-            rows.groupBy("dst", "started_at")
-            .agg(newest.alias("newest"))
-            .select("dst", "started_at", "newest.*")
-        )
+        newest = F.max(F.struct("batch_id", "live", "started_at", "ended_at", "changes", "sources"))
+        merged = rows.groupBy("dst", "slot").agg(newest.alias("newest"))
+        return merged.select("dst", "slot", "newest.*")

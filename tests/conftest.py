@@ -9,11 +9,18 @@ from tests.odd_crawl import write_odd_crawl
 # Tiny inputs spend their time on planning and start-up, which these settings shorten.
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.log.level": "ERROR",
 }
 
