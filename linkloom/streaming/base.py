@@ -45,8 +45,11 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table took it already before a restart."""
         manifest = self._table.manifest()
-        if manifest and manifest.notes["batch_id"] >= batch_id:
+        if manifest and manifest.notes["batch_id"] == batch_id:
             return
+        if manifest and manifest.notes["batch_id"] > batch_id:
+            # Spark repeats only the last batch, so skipping this one would silently lose rows.
+            raise ValueError(f"the table is past batch {batch_id}; was the checkpoint reset?")
         parts = manifest.parts if manifest else []
         sizes = manifest.notes["batches_per_part"] if manifest else []
         size, peers = 1, PARTS_PER_COMPACTION - 1

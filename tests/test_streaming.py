@@ -122,3 +122,10 @@ def test_compaction_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeyp
         parts.append(len(PublishedTable(spark, tmp_path).paths()))
     assert by_key(sums.read()) == {0: 3, 1: 2}
     assert parts == [1, 1, 1, 2, 1, 2]
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+    rows = base.UpsertTable(spark, tmp_path)
+    rows.upsert(vector_table({1: 1}), 5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        rows.upsert(vector_table({2: 1}), 0)
