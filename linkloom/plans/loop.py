@@ -78,15 +78,16 @@ class LinkLoop:
 
     def pin(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache a table that every step joins on ``keys``, so that no step shuffles or sorts it."""
-        with self._fixed_partitions(table.sparkSession):
+        with self._step_settings(table.sparkSession):
             pinned = table.repartition(self.partitions, *keys).sortWithinPartitions(*keys).persist()
         self._pinned.append(pinned)
         return pinned
 
     def save(self, state: DataFrame, name: str = "state") -> DataFrame:
         """Run a step and checkpoint its result in place of the last one of that name."""
-        with self._fixed_partitions(state.sparkSession):
-            return self._states.checkpoint(name, state)
+        with self._step_settings(state.sparkSession):
+            # A DataFrame reads the cleanup setting when it is made, hence the new one.
+            return self._states.checkpoint(name, state.select("*"))
 
     def save_and_total(
         self, state: DataFrame, totals: Sequence[Column], name: str = "state"
@@ -102,15 +103,17 @@ class LinkLoop:
         """Remove every saved state, for a job that has copied its result elsewhere."""
         self._states.release_all()
 
-    def _fixed_partitions(self, spark: SparkSession) -> AbstractContextManager:
+    def _step_settings(self, spark: SparkSession) -> AbstractContextManager:
         """Plan with this loop's partition count, and restore the session's settings afterwards.
 
         The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state
-        twice more per step. Size estimates drift from step to step, so nothing is broadcast.
+        twice more per step. Size estimates drift from step to step, so nothing is broadcast. A
+        checkpointed step's shuffle files go at once, rather than at some later garbage collection.
         """
         settings = {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": str(self.partitions),
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         }
         return temporary_settings(spark, settings)
