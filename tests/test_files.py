@@ -1,6 +1,8 @@
 """Text files, published tables and the jobs and commands between them."""
 
 import gzip
+import math
+import random
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from linkloom.operators.lines import parse_lines
 from linkloom.session import temporary_settings
 from linkloom.sources.rank_files import read_rank_text, write_rank_text
 from tests.brute_force import SmallGraph
-from tests.odd_crawl import LOWEST
+from tests.odd_crawl import HIGHEST, LOWEST
 from tests.support import by_key, rows_of, table
 
 COMMENTED_EDGES = """// header comment
@@ -55,6 +57,36 @@ def test_each_bad_line_gets_its_reason(spark):
     assert by_key(parsed.select("line_text", "status")) == BAD_LINES
 
 
+def expected_edge(line: str) -> tuple | None:
+    """The line's edge by Python's own number parsing, or None if it has none."""
+    fields = [field.strip("".join(map(chr, range(33)))) for field in line.split(",")[:3]]
+    if len(fields) < 3 or not set("".join(fields)) <= set("0123456789+-.eE"):
+        return None
+    try:
+        src, dst, weight = int(fields[0]), int(fields[1]), float(fields[2])
+    except ValueError:
+        return None
+    fits = LOWEST <= min(src, dst) and max(src, dst) <= HIGHEST and math.isfinite(weight)
+    return (src, dst, weight) if fits else None
+
+
+def test_randomly_damaged_lines_parse_as_they_do_in_python():
+    # The lines are made up for the test: good ones with random characters put in.
+    rng = random.Random(0)
+    damage = [*"0019+-.eE, \t\r\x00\x1f\x7f\x85\xa0_dfx/\u0663", "9" * 18, "e400"]
+    lines = set()
+    for _ in range(20_000):
+        characters = list(rng.choice(["12,3,4.5", "0,7,1e2,x"]))
+        for _ in range(rng.randint(1, 3)):
+            characters.insert(rng.randint(0, len(characters)), rng.choice(damage))
+        lines.add("".join(characters))
+
+    parsed = parse_lines(table([(line,) for line in lines], "line_text string"))
+    found = by_key(parsed.where("status = 'valid'").drop("status"))
+    assert found == {line: expected_edge(line) for line in lines if expected_edge(line)}
+    assert 1000 < len(found) < len(lines) / 2
+
+
 def test_the_last_line_of_the_last_file_wins(spark, inbox):
     (inbox / "b 50%+.txt.gz").write_bytes(gzip.compress(b"1,2,7\n1,2,0\n"))
     assert rows_of(ingest(spark, inbox)) == [
