@@ -5,10 +5,12 @@ a step shuffles only its pre-aggregated messages. Every step ends in a reliable
 plan never grows, and a lost executor costs one step and its share of the cache.
 """
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import HotKeys
 from linkloom.session import temporary_settings
 
+# Loops that share a session take turns, so that none restores another's temporary settings.
+_step_locks = WeakKeyDictionary()
+
 
 class Links:
     """Edges cached by their sending end. The edges of a hot sender are spread over partitions."""
@@ -103,7 +108,8 @@ class LinkLoop:
         """Remove every saved state, for a job that has copied its result elsewhere."""
         self._states.release_all()
 
-    def _step_settings(self, spark: SparkSession) -> AbstractContextManager:
+    @contextmanager
+    def _step_settings(self, spark: SparkSession) -> Iterator[None]:
         """Plan with this loop's partition count, and restore the session's settings afterwards.
 
         The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state
@@ -116,4 +122,5 @@ class LinkLoop:
             "spark.sql.shuffle.partitions": str(self.partitions),
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         }
-        return temporary_settings(spark, settings)
+        with _step_locks.setdefault(spark, Lock()), temporary_settings(spark, settings):
+            yield

@@ -1,6 +1,7 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, zip_longest
 from pathlib import Path
 from types import SimpleNamespace
@@ -71,6 +72,17 @@ def test_a_run_leaves_only_its_result_behind(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_concurrent_runs_leave_the_settings_as_they_were(spark):
+    edges, settings_before = edge_table([(0, 1), (1, 2)]), spark.conf.getAll
+
+    def rank_sum(node_count):
+        return pagerank(edges, spark.range(node_count), RankSettings.fixed(3)).steps[-1].rank_sum
+
+    with ThreadPoolExecutor(3) as threads:
+        assert list(threads.map(rank_sum, [3, 4, 5])) == pytest.approx([1, 1, 1])
+    assert spark.conf.getAll == settings_before
+
+
 def test_the_edges_of_a_hot_source_are_spread(spark):
     edges = spark.range(300_000).selectExpr("IF(id % 2 = 0, 11, id) AS src", "id AS dst")
     with LinkLoop(edges) as loop:
