@@ -162,6 +162,15 @@ def test_the_rank_command_prints_where_the_lines_are(inbox, tmp_path, capsys):
     assert main(["rank", *paths, "--node-count", "4", "--damping", "1.5"]) == 2
 
 
+def test_the_ingest_command_takes_its_nodes_from_a_table(spark, inbox, tmp_path, capsys):
+    spark.range(2).write.parquet(str(tmp_path / "nodes"))
+    command = ["ingest", str(inbox), str(tmp_path / "edges"), "--nodes", str(tmp_path / "nodes")]
+    command += ["--quarantine", str(tmp_path / "quarantine")]
+    assert main([*command, "--strict"]) == 2
+    assert main(command) == 0
+    assert rows_of(spark.read.parquet(capsys.readouterr().out.strip())) == [(0, 1, 5, "a.txt", 2)]
+
+
 def test_the_audit_command_fails_when_a_strict_load_would(spark, inbox, tmp_path):
     command = ["audit", str(inbox), str(tmp_path / "report"), "--node-count"]
     assert main([*command, "3"]) == 0

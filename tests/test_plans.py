@@ -83,6 +83,14 @@ def test_concurrent_runs_leave_the_settings_as_they_were(spark):
     assert spark.conf.getAll == settings_before
 
 
+def test_a_run_stays_in_the_session_it_was_given(spark):
+    session = spark.newSession()
+    ring = session.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst", "1D AS weight")
+    ranking = pagerank(ring, session.range(3))
+    assert ranking.converged
+    assert ranking.ranks.sparkSession is session
+
+
 def test_the_edges_of_a_hot_source_are_spread(spark):
     edges = spark.range(300_000).selectExpr("IF(id % 2 = 0, 11, id) AS src", "id AS dst")
     with LinkLoop(edges) as loop:
