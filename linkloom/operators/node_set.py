@@ -1,5 +1,7 @@
 """Checking the ends of edges against the node table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ class NodeSet:
         # Spark cannot tell how much smaller the words are until they are stored.
         self._words = words if fits_broadcast(words) else materialize(words)
 
-    def mark(self, edges: DataFrame) -> DataFrame:
-        """Add ``joins_nodes``, which is true if both ``src`` and ``dst`` are nodes."""
+    def mark(self, edges: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+        """Add ``joins_nodes``, which is true if all the ``ends`` are nodes."""
         marked = edges.withColumn("joins_nodes", F.lit(True))
-        for end in ("src", "dst"):
+        for end in ends:
             word = F.shiftright(end, 6).alias("_word")
             keyed = marked.select("*", word)
             is_node = F.expr(f"getbit(_bits, int({end} & 63)) <=> 1")
@@ -36,6 +38,6 @@ class NodeSet:
             )
         return marked
 
-    def keep(self, edges: DataFrame) -> DataFrame:
-        """The rows whose two ends are both nodes."""
-        return self.mark(edges).where("joins_nodes").drop("joins_nodes")
+    def keep(self, edges: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+        """The rows whose ``ends`` are all nodes."""
+        return self.mark(edges, ends).where("joins_nodes").drop("joins_nodes")
