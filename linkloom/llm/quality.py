@@ -32,10 +32,14 @@ _REPEAT_BUCKET, _REPEAT_WEIGHT = 0, 16
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """The rate falls linearly to 0. A small sample gets more epochs, to reach ``least_steps``."""
+    """Both rates fall linearly to 0. A small sample gets more epochs, to reach ``least_steps``.
+
+    Every example moves the output layer, but only a few of the vectors, so its rate is far lower.
+    """
 
     dimensions: int = 16
-    learning_rate: float = 0.1
+    vector_rate: float = 0.5
+    output_rate: float = 0.002
     epochs: int = 4
     least_steps: int = 4000
     seed: int = 0
@@ -125,14 +129,14 @@ def _descend(
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, number in enumerate(order):
         buckets, shares = examples[number]
-        rate = settings.learning_rate * (1 - step / len(order))
+        decay = 1 - step / len(order)
         used = vectors.take(buckets, axis=0)
         average = shares @ used
         errors = softmax(output @ average + bias)
         errors[classes[number]] -= 1
         # Dividing by the squared shares moves a long text's average as far as a short one's.
-        used -= np.outer(shares * (rate / (shares @ shares)), errors @ output)
-        vectors[buckets] = used
-        output -= rate * np.outer(errors, average) / (1 + average @ average)
-        bias -= rate * errors
+        rate = settings.vector_rate * decay / (shares @ shares)
+        vectors[buckets] = used - np.outer(shares * rate, errors @ output)
+        output -= settings.output_rate * decay * np.outer(errors, average)
+        bias -= settings.output_rate * decay * errors
     return QualityClassifier(vectors, output, bias)
