@@ -70,10 +70,10 @@ def mix_sources(
     described = lookup(sized, sources, ["source_key"])
 
     queued = running_totals(
-        described.where("size > 0 AND target > 0").drop("source", "source_key"),
+        described.where("size > 0").drop("source", "source_key"),
         ["source_start", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"],
         {"end": "size"},
-    )
+    ).where("target > 0")
     uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     sent = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("source_start")
     merged = running_totals(
