@@ -65,7 +65,7 @@ def test_a_budget_beyond_all_caps_takes_everything_however_long():
 
 
 def test_cyclic_weights_go_by_code_point_with_null_last():
-    sources = ["", "B", "a", "￿", "😀", None]
+    sources = ["", "B", "a", "\uffff", "😀", None]
     rows = documents([(0, "", None, source) for source in reversed(sources * 2)])
     assert by_key(cyclic_weights(rows, [3, 1, 2, 7])) == dict(zip(sources, [3, 1, 2, 7, 3, 1]))
 

@@ -28,7 +28,7 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Fragments at whose joints cutting a text could go wrong.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x00\x7f\x85\xa0   　̸́",
+    *" \n\t\r\x0b\x1c\x00\x7f\x85\xa0\u1680\u2003\u2028\u3000\u0301\u0338",
     *"aZ7.,'=<!×ßÀÿİΣя链😀",
     *["  ", " the", "Été", "'s", "'ll", "'T", "<|endoftext|>"],
 ]
