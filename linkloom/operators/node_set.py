@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.introspect import fits_broadcast
 from linkloom.plans.scratch import materialize
+from linkloom.plans.sizing import fits_broadcast
 from linkloom.plans.skew import lookup
 
 
@@ -41,3 +41,10 @@ class NodeSet:
     def keep(self, edges: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
         """The rows whose ``ends`` are all nodes."""
         return self.mark(edges, ends).where("joins_nodes").drop("joins_nodes")
+
+    def require(self, edges: DataFrame) -> None:
+        """Refuse edges unless all their ends are nodes."""
+        strays = self.mark(edges.select("src", "dst")).where("NOT joins_nodes")
+        count, example = strays.agg(F.count("*"), F.min(F.struct("src", "dst"))).first()
+        if count:
+            raise ValueError(f"{count} edges have an end that is no node, such as {tuple(example)}")

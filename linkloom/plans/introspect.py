@@ -1,6 +1,8 @@
-"""Facts about a DataFrame that PySpark offers only through the JVM. Check these on an upgrade."""
+"""What PySpark offers only through the JVM. Check these functions on an upgrade."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -11,10 +13,29 @@ def is_stored(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def estimated_bytes(table: DataFrame) -> float:
+    """Spark's size estimate, or infinity above a generator, whose rows that estimate ignores."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    patterns = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    if plan.containsPattern(patterns.GENERATE()):
+        return math.inf
+    return int(plan.stats().sizeInBytes())
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def clone_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with a copy of this one's settings, and shares its cached tables."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be planned and run with the settings of another session."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def checkpoint_folder(checkpointed: DataFrame) -> str:

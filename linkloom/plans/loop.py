@@ -5,33 +5,61 @@ a step shuffles only its pre-aggregated messages. Every step ends in a reliable
 plan never grows, and a lost executor costs one step and its share of the cache.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import cached_property
-from threading import Lock
-from typing import Any
-from weakref import WeakKeyDictionary
+from collections.abc import Sequence
+from functools import cached_property, lru_cache
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.introspect import is_stored
+from linkloom.plans.introspect import clone_session, in_session, is_stored
 from linkloom.plans.scratch import Scratch
 from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import HotKeys
-from linkloom.session import temporary_settings
 
-# Loops that share a session take turns, so that none restores another's temporary settings.
-_step_locks = WeakKeyDictionary()
+# The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state twice
+# more per step. Size estimates drift from step to step, so nothing is broadcast. A checkpointed
+# step's shuffle files go at once, rather than at some later garbage collection.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+def step_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session in which to run steps, so that the caller's own is never changed."""
+    settings = _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    return _clone_with(spark, frozenset(spark.conf.getAll.items()), frozenset(settings.items()))
+
+
+@lru_cache(maxsize=16)
+def _clone_with(spark: SparkSession, _inherited: frozenset, settings: frozenset) -> SparkSession:
+    """Executors compile code anew for each session, so loops with equal settings share one."""
+    session = clone_session(spark)
+    for key, value in settings:
+        session.conf.set(key, value)
+    return session
+
+
+class Layout(NamedTuple):
+    """How edges are partitioned by ``src``, and by a salt column for the ``hot`` sources."""
+
+    partitions: int
+    hot: HotKeys
 
 
 class Links:
     """Edges cached by their sending end. The edges of a hot sender are spread over partitions."""
 
-    def __init__(self, loop: "LinkLoop", sender: str, receiver: str):
+    def __init__(self, loop: "LinkLoop", sender: str, receiver: str, layout: Layout | None = None):
         by_sender = loop.edges.withColumnRenamed(sender, "id")
-        self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
-        pinned = loop.pin(self._hot.split(by_sender), self._hot.join_keys)
+        if layout:
+            self._hot = HotKeys({"id": layout.hot.key_types[sender]}, layout.hot.hashes_by_shards)
+        else:
+            self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
+            by_sender = self._hot.split(by_sender)
+        pinned = loop.pin(by_sender, self._hot.join_keys)
         self._edges = pinned.withColumn(sender, F.col("id"))
         self._receiver = F.col(receiver).alias("id")
 
@@ -52,16 +80,21 @@ class LinkLoop:
     """The cached edges and the checkpoints of one iterative job. Use it in a ``with`` block.
 
     ``state_rows`` is a rough size of the node state, which counts towards the partitions. Leaving
-    the block frees the edges, while the last state saved under each name stays readable.
+    the block frees the edges, while the last state saved under each name stays readable. Edges that
+    come in a known ``layout`` are cached as they are, without being stored or shuffled.
     """
 
-    def __init__(self, edges: DataFrame, state_rows: int = 0):
-        self._inputs = Scratch(edges.sparkSession)
-        self._states = Scratch(edges.sparkSession)
+    def __init__(self, edges: DataFrame, state_rows: int = 0, layout: Layout | None = None):
+        spark = edges.sparkSession
+        self._inputs = Scratch(spark)
+        self._states = Scratch(spark)
         self._pinned: list[DataFrame] = []
-        self.edges = edges if is_stored(edges) else self._inputs.table("edges", edges)
-        self.edge_count = self.edges.count()
-        self.partitions = partition_count(edges.sparkSession, self.edge_count + state_rows)
+        self._layout = layout
+        self.edges = edges if layout or is_stored(edges) else self._inputs.table("edges", edges)
+        self.partitions = (
+            layout.partitions if layout else partition_count(spark, self.edge_count + state_rows)
+        )
+        self._session = step_session(spark, self.partitions)
 
     def __enter__(self) -> "LinkLoop":
         return self
@@ -71,10 +104,14 @@ class LinkLoop:
             table.unpersist()
         self._inputs.release_all()
 
+    @cached_property
+    def edge_count(self) -> int:
+        return self.edges.count()
+
     @cached_property
     def forward(self) -> Links:
         """Carries state from ``src`` to ``dst``."""
-        return Links(self, "src", "dst")
+        return Links(self, "src", "dst", self._layout)
 
     @cached_property
     def backward(self) -> Links:
@@ -83,16 +120,15 @@ class LinkLoop:
 
     def pin(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache a table that every step joins on ``keys``, so that no step shuffles or sorts it."""
-        with self._step_settings(table.sparkSession):
-            pinned = table.repartition(self.partitions, *keys).sortWithinPartitions(*keys).persist()
-        self._pinned.append(pinned)
-        return pinned
+        dealt = in_session(table, self._session).repartition(self.partitions, *keys)
+        self._pinned.append(dealt.sortWithinPartitions(*keys).persist())
+        return in_session(self._pinned[-1], table.sparkSession)
 
     def save(self, state: DataFrame, name: str = "state") -> DataFrame:
         """Run a step and checkpoint its result in place of the last one of that name."""
-        with self._step_settings(state.sparkSession):
-            # A DataFrame reads the cleanup setting when it is made, hence the new one.
-            return self._states.checkpoint(name, state.select("*"))
+        if state.sparkSession is not self._session:
+            state = in_session(state, self._session)
+        return in_session(self._states.checkpoint(name, state), self.edges.sparkSession)
 
     def save_and_total(
         self, state: DataFrame, totals: Sequence[Column], name: str = "state"
@@ -102,25 +138,9 @@ class LinkLoop:
         They are observed in the job's last stage, where Spark counts a retried task only once.
         """
         observation = Observation()
-        return self.save(state.observe(observation, *totals), name), observation.get
+        observed = in_session(state, self._session).observe(observation, *totals)
+        return self.save(observed, name), observation.get
 
     def release_states(self) -> None:
         """Remove every saved state, for a job that has copied its result elsewhere."""
         self._states.release_all()
-
-    @contextmanager
-    def _step_settings(self, spark: SparkSession) -> Iterator[None]:
-        """Plan with this loop's partition count, and restore the session's settings afterwards.
-
-        The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state
-        twice more per step. Size estimates drift from step to step, so nothing is broadcast. A
-        checkpointed step's shuffle files go at once, rather than at some later garbage collection.
-        """
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": str(self.partitions),
-            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        }
-        with _step_locks.setdefault(spark, Lock()), temporary_settings(spark, settings):
-            yield

@@ -1,15 +1,55 @@
-"""Partition counts for the places where adaptive execution cannot choose them."""
+"""Partition counts and broadcasts, for the places where adaptive execution cannot choose."""
 
 import math
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from linkloom.functions.numeric import or_zero
+from linkloom.plans.introspect import broadcast_threshold, estimated_bytes
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 8_000_000
 
+_measured_bytes = WeakKeyDictionary()
+
 
 def partition_count(spark: SparkSession, rows: int) -> int:
     """Enough partitions to bound their size and fill the cores, but no nearly empty ones."""
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
     return max(2, min(waves * cores, math.ceil(rows / MIN_PARTITION_ROWS)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate starts from compressed bytes, so a table that looks small is also measured.
+    """
+    limit = broadcast_threshold(table.sparkSession)
+    if estimated_bytes(table) > limit:
+        return False
+    if table not in _measured_bytes:
+        size = F.sum(_unpacked_bytes(F.struct("*"), table.schema))
+        _measured_bytes[table] = table.agg(size).first()[0] or 0
+    return _measured_bytes[table] <= limit
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """One word for each value, and whatever lies behind that word."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_unpacked_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            sizes = F.transform(value, lambda element: _unpacked_bytes(element, kind.elementType))
+            content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+        case MapType():
+            content = _unpacked_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content += _unpacked_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return F.lit(8)
+    return or_zero(content) + 8

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from linkloom.plans.introspect import fits_broadcast
+from linkloom.plans.introspect import broadcast_threshold, estimated_bytes
+from linkloom.plans.sizing import fits_broadcast
 
 SALT = "_salt"
 
@@ -104,6 +105,14 @@ class HotKeys:
         """Join the split ``rows`` to the replicated ``table``."""
         return self.split(rows).join(self.replicate(table), self.join_keys, how).drop(SALT)
 
+    def join_in_place(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """An inner join that moves only the hot rows of a ``table`` partitioned by the keys."""
+        if not self:
+            return rows.join(table, self.join_keys)
+        is_hot = self.shards() > 1
+        salted = self.join(rows.where(is_hot), table.where(is_hot))
+        return rows.where(~is_hot).join(table, list(self.key_types)).unionByName(salted)
+
 
 def lookup(
     rows: DataFrame,
@@ -115,7 +124,7 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` with one row, or a few, per key.
 
-    The table is broadcast if its estimated size is within the session's broadcast threshold.
+    The table is broadcast if its measured size is within the session's broadcast threshold.
     Otherwise an extra pass finds the hot keys, which are salted. That pass reads ``skewed_like``
     in place of ``rows`` if given: a cheaper DataFrame with much the same keys.
     """
@@ -123,5 +132,8 @@ def lookup(
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if not broadcast_threshold(table.sparkSession) < estimated_bytes(table) < math.inf:
+        # Spark would trust its estimate, and broadcast the table after all.
+        table = table.hint("merge")
     hot = HotKeys.find(rows if skewed_like is None else skewed_like, keys)
     return hot.join(rows, table, how)
