@@ -4,8 +4,9 @@ The vectors are columns of the node state. Only their small matrix of inner prod
 """
 
 import logging
+import math
 from collections.abc import Sequence
-from itertools import cycle
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.gram import gram_aggregates, gram_matrix
-from linkloom.functions.numeric import uniform, weighted_sum
+from linkloom.functions.numeric import or_zero, step_constant, uniform, weighted_sum
 from linkloom.operators.matrix import both_ways
 from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_at_least_one, require_fraction
@@ -21,48 +22,91 @@ from linkloom.validation import require_at_least_one, require_fraction
 logger = logging.getLogger(__name__)
 
 # Vectors iterated beyond the wanted number, which speeds up convergence on close values.
-_SPARE_VECTORS = 5
+_SPARE_VECTORS = 3
+# The random start is trusted to hold each direction with at least 1/30 of its usual length. For
+# one direction to fall short in the spare vectors as well has a chance of about one in a million.
+_UNLUCKY_START = 30
 # A direction whose squared length is below this share of the largest is numerical noise.
 _NOISE = 1e-12
 # The share of its own vector that a node keeps in each averaging step.
 _LAZINESS = 0.2
 
 
+@dataclass
+class _Filter:
+    """A Chebyshev polynomial in the squared singular value that is small up to ``cutoff``."""
+
+    cutoff: float
+    degree: int = 0
+
+    def log_gain(self, value: float) -> float:
+        growth = self.degree * math.acosh(max(1.0, 2 * (value / self.cutoff) ** 2 - 1))
+        return np.logaddexp(growth, -growth) - math.log(2)
+
+
 def top_singular_values(
-    matrix: DataFrame, nodes: DataFrame, count: int, tolerance: float = 0.002, seed: int = 0
+    matrix: DataFrame, nodes: DataFrame, count: int, tolerance: float = 0.005, seed: int = 0
 ) -> DataFrame:
     """``(position, singular_value)`` for the ``count`` largest, or all if there are fewer nodes.
 
-    Random vectors are multiplied by the transpose and the matrix in turn, until the error that the
-    estimates' progress suggests is below ``tolerance`` of the largest value. See Halko, Martinsson
-    and Tropp, "Finding Structure with Randomness", SIAM Review 53(2), 2011.
+    Random vectors pass through Chebyshev filters that damp all values below the last estimate
+    (Zhou and Saad, SIAM Journal on Matrix Analysis and Applications 29(3), 2007). Estimates are
+    never too high. Nor do they stop because they have ceased to move: a start vector holds about
+    1 / sqrt(N) of any direction, so filtering goes on until a value that exceeds the last estimate
+    by ``tolerance`` of the largest would have gained far more than that on it, and shown itself.
     """
     require_at_least_one(count=count)
     require_fraction(tolerance=tolerance)
     node_count = nodes.count()
     names = _vector_names(count + _SPARE_VECTORS)
+    olds = [f"old_{name}" for name in names]
     products = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in names]
     inner_products = gram_aggregates(names)
-    vectors = _random_vectors(nodes, names, seed)
-    values, change = np.zeros(count), 0.0
+    needed_gain = math.log(_UNLUCKY_START * math.sqrt(max(node_count, 1)))
+    vectors = _random_vectors(nodes, names, seed).withColumns(dict.fromkeys(olds, F.lit(0.0)))
+    values, filters = np.zeros(count), []
     with LinkLoop(matrix, node_count) as loop:
-        for step, links in enumerate(cycle([loop.forward, loop.backward]), 1):
-            state, totals = loop.save_and_total(links.gather(vectors, *products), inner_products)
-            lengths, orthonormal = _orthonormalize(names, gram_matrix(names, totals))
-            vectors = state.select("id", *orthonormal)
-            last_change, change = change, np.abs(lengths[:count] - values).max()
-            values = lengths[:count]
-            logger.info("product %d: singular values %s", step, values)
-            # At worst the error falls like 1 / step. A growing change means that a large value
-            # is still emerging; the first product's input is not orthonormal, so it does not count.
-            slowing = step > 3 and change <= max(last_change, _NOISE * values[0])
-            if slowing and change * step <= tolerance * values[0]:
+        while True:
+            state, totals = loop.save_and_total(vectors, inner_products)
+            _, mixtures = _orthonormalize(gram_matrix(names, totals))
+            # The recurrence is linear, so it survives mixing both of its terms alike.
+            basis = state.select("id", *_mixed(names, mixtures), *_mixed(olds, mixtures))
+            image = loop.forward.gather(basis, *products)
+            image, totals = loop.save_and_total(image, inner_products, "image")
+            values = np.maximum(values, _orthonormalize(gram_matrix(names, totals))[0][:count])
+            last, margin = values[-1], tolerance * values[0]
+            gain = sum(part.log_gain(last + margin) - part.log_gain(last) for part in filters)
+            logger.info("singular values %s, %.0f%% filtered", values, 100 * gain / needed_gain)
+            if gain >= needed_gain or not margin:
                 break
+            if not filters or last > filters[-1].cutoff + margin / 4:
+                filters.append(_Filter(max(last, margin / 2)))
+            filters[-1].degree += 1
+            squared = loop.backward.gather(image, *products)
+            vectors = _chebyshev_step(basis, squared, names, filters[-1])
+        loop.release_states()
     values = values[:node_count]
     table = pa.table({"position": np.arange(1, len(values) + 1), "singular_value": values})
     return matrix.sparkSession.createDataFrame(table, "position int, singular_value double")
 
 
+def _chebyshev_step(
+    basis: DataFrame, squared: DataFrame, names: Sequence[str], current: _Filter
+) -> DataFrame:
+    """The filter's next term, from its last two and the last one's ``squared`` product."""
+    factor, of_older = (1, 0) if current.degree == 1 else (2, 1)
+    columns = []
+    for name in names:
+        term = (
+            or_zero(f"squared.{name}") * step_constant(2 * factor / current.cutoff**2)
+            - F.col(name) * step_constant(factor)
+            - F.col(f"old_{name}") * step_constant(of_older)
+        )
+        columns += [term.alias(name), F.col(name).alias(f"old_{name}")]
+    squared = squared.select("id", F.struct(*names).alias("squared"))
+    return basis.join(squared, "id", "left").select("id", *columns)
+
+
 def embed_nodes(
     edges: DataFrame, nodes: DataFrame, dimensions: int = 16, steps: int = 10, seed: int = 0
 ) -> DataFrame:
@@ -86,8 +130,8 @@ def embed_nodes(
             near = state.join(loop.forward.gather(state, *means), "id", "left")
             state = loop.save(_unit_rows(near.select("id", *blended), names))
     totals = state.agg(*gram_aggregates(names)).first().asDict()
-    _, whitened = _orthonormalize(names, gram_matrix(names, totals))
-    state = _unit_rows(state.select("id", *whitened), names)
+    _, whitening = _orthonormalize(gram_matrix(names, totals))
+    state = _unit_rows(state.select("id", *_mixed(names, whitening)), names)
     return state.select("id", F.array(*names).alias("embedding"))
 
 
@@ -105,10 +149,13 @@ def _unit_rows(state: DataFrame, names: Sequence[str]) -> DataFrame:
     return measured.selectExpr("id", *(f"{name} * scale AS {name}" for name in names))
 
 
-def _orthonormalize(names: Sequence[str], gram: np.ndarray) -> tuple[np.ndarray, list[Column]]:
-    """The singular values of some columns, largest first, and an orthonormal basis of them."""
+def _orthonormalize(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values of some columns, largest first, and orthonormal mixtures of them."""
     squares, axes = np.linalg.eigh(gram)
     squares, axes = squares[::-1], axes[:, ::-1]
     lengths = np.sqrt(np.where(squares > _NOISE * squares[0], squares, 0.0))
-    mixtures = np.divide(axes, lengths, out=np.zeros_like(axes), where=lengths > 0)
-    return lengths, [weighted_sum(names, mix).alias(name) for name, mix in zip(names, mixtures.T)]
+    return lengths, np.divide(axes, lengths, out=np.zeros_like(axes), where=lengths > 0)
+
+
+def _mixed(names: Sequence[str], mixtures: np.ndarray) -> list[Column]:
+    return [weighted_sum(names, mix).alias(name) for name, mix in zip(names, mixtures.T)]

@@ -8,7 +8,9 @@ Walkers that stand on one node move as one row. The node's out-edges divide the
 in proportion to weight, and its walkers take evenly spaced tickets from one random offset. The
 interval is also cut into equal slots of a few edges each, and a row joins only the slots that its
 tickets hit. A lone walker on a huge hub thus costs no more than any other, and a hub's rows
-spread over many tasks.
+spread over many tasks. Where the walkers of many sources crowd into one slot, its join is salted.
+
+Every walk is followed to its end, so a source's result does not depend on the other sources.
 """
 
 from collections.abc import Sequence
@@ -25,13 +27,14 @@ from linkloom.operators.pagerank import DAMPING
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.scratch import Scratch, materialize
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import HotKeys, lookup
 from linkloom.validation import require_at_least_one, require_fraction
 
+_SLOT = ["src", "slot"]
 _OUT_EDGES_PER_SLOT = 16
 _IN_EDGES_PER_SLOT = 4096
 _MAX_SLOTS = 2**20
-_TAIL_STEPS = 4
+_STEPS_PER_TALLY = 16
 
 
 def monte_carlo_pagerank(
@@ -39,11 +42,10 @@ def monte_carlo_pagerank(
     nodes: DataFrame,
     walks_per_node: int = 500,
     damping: float = DAMPING,
-    unfinished: float = 0.002,
     seed: int = 0,
 ) -> DataFrame:
-    """``(id, rank)``, summing to 1. Walking stops once only ``unfinished`` of the walks go on."""
-    visits = _count_visits(edges, nodes.select("id"), [], walks_per_node, damping, unfinished, seed)
+    """``(id, rank)``, summing to 1."""
+    visits = _count_visits(edges, nodes.select("id"), [], walks_per_node, damping, seed)
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("id", (F.col("visits") / total).alias("rank"))
 
@@ -54,7 +56,6 @@ def related_nodes(
     min_score: float,
     walks_per_source: int = 400,
     damping: float = DAMPING,
-    unfinished: float = 0.02,
     seed: int = 0,
 ) -> DataFrame:
     """Personalised PageRank from every distinct source at once, as ``(source_id, id, score)``.
@@ -64,7 +65,7 @@ def related_nodes(
     """
     starts = sources.select(F.col("id").alias("source_id"), "id")
     by = ["source_id"]
-    visits = _count_visits(edges, starts, by, walks_per_source, damping, unfinished, seed)
+    visits = _count_visits(edges, starts, by, walks_per_source, damping, seed)
     totals = visits.groupBy(by).agg(F.sum("visits").alias("total"))
     return (
         lookup(visits, totals, by)
@@ -79,60 +80,54 @@ def _count_visits(
     by: Sequence[str],
     walks: int,
     damping: float,
-    unfinished: float,
     seed: int,
 ) -> DataFrame:
     """Start ``walks`` walks from each row ``(*by, id)``, and return ``(*by, id, visits)``."""
     require_at_least_one(walks=walks)
-    require_fraction(damping=damping, unfinished=unfinished)
-    start_rows = starts.count()
-    tickets_in_piece = F.expr("ceil(going * hi - offset) - ceil(going * lo - offset)")
-    totals = [
-        F.sum("walkers").alias("walkers"),
-        (sum_where(F.col("slots").isNotNull(), "walkers") * damping).alias("going"),
-    ]
-    history, crowds = [], []
+    require_fraction(damping=damping)
+    state_rows = starts.count() * (walks if by else 1)
+    most_tickets = F.sum(F.least("walkers", or_zero("slots"))).alias("tickets")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.table("edges", edges)
         senders = scratch.table("senders", _senders(edges))
-        with LinkLoop(_pieces(edges, senders), start_rows * (walks if by else 1)) as loop:
-            pieces = loop.pin(loop.edges, ["src", "slot"])
+        with LinkLoop(_pieces(edges, senders), state_rows) as loop:
+            pieces = loop.pin(loop.edges, _SLOT)
             standing = starts.join(senders, "id", "left").select(
                 *by, "id", F.lit(walks).cast("bigint").alias("walkers"), "slots"
             )
+            history = []
             for step in count():
-                standing, observed = loop.save_and_total(standing, totals, f"step_{step}")
-                history.append(standing)
-                crowds.append(observed["walkers"] or 0)
-                if observed["going"] <= unfinished * crowds[0]:
+                name = f"step_{step % _STEPS_PER_TALLY}"
+                standing, observed = loop.save_and_total(standing, [most_tickets], name)
+                history.append(standing.drop("slots"))
+                if not observed["tickets"]:
                     break
-                standing = (
-                    _draw_tickets(standing, by, step, damping, seed)
-                    .join(pieces, ["src", "slot"])
-                    .withColumn("walkers", tickets_in_piece)
-                    .where("walkers > 0")
-                    .groupBy(*by, F.col("dst").alias("id"))
-                    .agg(F.sum("walkers").alias("walkers"), F.max("dst_slots").alias("slots"))
-                )
-            visits = materialize(_sum_visits(history, crowds, observed["going"], by))
+                if (step + 1) % _STEPS_PER_TALLY == 0:
+                    history = [loop.save(_sum_walkers(history, by), "visits")]
+                tickets = _draw_tickets(standing, by, step, damping, seed)
+                # Without sources to tell apart, a slot gets one row at most.
+                crowding = observed["tickets"] if by else 0
+                hot = HotKeys.find(tickets, _SLOT, loop.partitions, crowding)
+                standing = _move(tickets, pieces, hot, by)
+            visits = materialize(_sum_walkers(history, by).withColumnRenamed("walkers", "visits"))
             loop.release_states()
     return visits
 
 
-def _sum_visits(
-    history: list[DataFrame], crowds: list[int], going: float, by: Sequence[str]
-) -> DataFrame:
-    """Add up the steps, and put the visits still to come where those of the last steps were.
+def _sum_walkers(history: list[DataFrame], by: Sequence[str]) -> DataFrame:
+    steps = reduce(DataFrame.unionByName, history)
+    return steps.groupBy(*by, "id").agg(F.sum("walkers").alias("walkers"))
 
-    Unfinished walks gather in traps such as link farms, which cutting them off would underrate.
-    """
-    to_come = going / (1 - going / crowds[-1]) / sum(crowds[-_TAIL_STEPS:]) if going else 0.0
-    steps = (
-        standing.withColumn("recent", F.lit(age < _TAIL_STEPS))
-        for age, standing in enumerate(reversed(history))
+
+def _move(tickets: DataFrame, pieces: DataFrame, hot: HotKeys, by: Sequence[str]) -> DataFrame:
+    """Where the walkers stand after each has followed the edge on which its ticket lies."""
+    return (
+        hot.join_in_place(tickets, pieces)
+        .withColumn("walkers", F.expr("ceil(going * hi - offset) - ceil(going * lo - offset)"))
+        .where("walkers > 0")
+        .groupBy(*by, F.col("dst").alias("id"))
+        .agg(F.sum("walkers").alias("walkers"), F.max("dst_slots").alias("slots"))
     )
-    visits = F.sum("walkers") + F.rint(sum_where(F.col("recent"), "walkers") * to_come)
-    return reduce(DataFrame.unionByName, steps).groupBy(*by, "id").agg(visits.alias("visits"))
 
 
 def _senders(edges: DataFrame) -> DataFrame:

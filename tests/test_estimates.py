@@ -66,6 +66,20 @@ def test_walks_through_a_hub_are_unbiased_and_repeatable(as_if_large):
     assert by_key(monte_carlo_pagerank(edges.repartition(3), nodes)) == ranks
 
 
+def test_a_sources_rows_do_not_depend_on_the_other_sources():
+    ring = SmallGraph(range(108), [(n, (n + 1) % 10) for n in range(10)])
+    alone = by_pair(related_nodes(edge_table(ring.edges), node_table([0]), 0.02))
+    exact = ring.personalised([0])[0]
+    assert alone == pytest.approx({(0, n): exact[n] for n in range(10)}, abs=0.01)
+    crowded = by_pair(related_nodes(edge_table(ring.edges), node_table([0, *range(9, 108)]), 0.02))
+    assert {pair: score for pair, score in crowded.items() if pair[0] == 0} == alone
+
+
+def test_the_few_walks_that_go_on_are_not_cut_off(spark):
+    ranks = monte_carlo_pagerank(edge_table([(n, 0) for n in range(1, 201)]), spark.range(100_000))
+    assert ranks.where("id = 0").first().rank == pytest.approx(171 / 100_170, rel=0.01)
+
+
 def test_rank_quantiles(spark, folder):
     ranks = np.sort(list(load(folder, "graph").pagerank(10).values()))
     thresholds = by_key(estimates.rank_quantiles_approx(spark, folder))
@@ -135,3 +149,12 @@ def test_singular_values(spark, folder):
 def test_singular_values_of_special_matrices(spark, node_count, edges, expected):
     found = by_key(top_singular_values(edge_table(edges), spark.range(node_count), 3))
     assert found == pytest.approx(dict(enumerate(expected, 1)), abs=0.005)
+
+
+@pytest.mark.parametrize("node_count, top", [(20_000, 4.5), (100_000, 4.08)])
+def test_one_value_above_a_wide_plateau_is_found(spark, node_count, top):
+    weight = f"CASE WHEN id = 0 THEN {top}D WHEN id % 2 = 1 THEN 4D ELSE 1D END AS weight"
+    nodes = spark.range(node_count)
+    ring = nodes.selectExpr("id AS src", f"(id + 1) % {node_count} AS dst", weight)
+    found = by_key(top_singular_values(ring, nodes, 3))
+    assert found == pytest.approx({1: top, 2: 4, 3: 4}, abs=0.005 * top)
