@@ -28,19 +28,25 @@ FEATURES = ("popularity", "site_affinity", "links_back", "activity")
 
 _HIDDEN_SHARE = 0.1
 _PENALTY = 1e-4
-# Training examples are counted in cells of this width, which leaves few rows to iterate over.
-_FEATURE_RESOLUTION = 0.125
 _PLACES_PER_CHUNK = 1024
 
 
-def suggest_links(edges: DataFrame, nodes: DataFrame, count: int, seed: int = 0) -> Fit:
+def suggest_links(
+    edges: DataFrame,
+    nodes: DataFrame,
+    count: int,
+    feature_resolution: float | None = 0.125,
+    seed: int = 0,
+) -> Fit:
     """Up to ``count`` new targets per node, as predictions ``(src, position, dst, score)``.
 
-    ``nodes`` is ``(id, site_id)``.
+    ``nodes`` is ``(id, site_id)``. The fit counts every training example, with its features, which
+    are logarithms, rounded to multiples of ``feature_resolution``. That leaves few distinct rows to
+    iterate over; None fits on the true values. Suggestions are always scored on the true values.
     """
     require_at_least_one(count=count)
     links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    model = _learn(links, nodes, count, seed)
+    model = _learn(links, nodes, count, feature_resolution, seed)
     scored = (
         _candidates(links, nodes, count)
         .groupBy("src", "dst")
@@ -62,13 +68,15 @@ def share_foreseen(
     return new_links.join(suggestions, pair, "left").agg(F.avg(found)).first()[0]
 
 
-def _learn(links: DataFrame, nodes: DataFrame, count: int, seed: int) -> LinearModel:
+def _learn(
+    links: DataFrame, nodes: DataFrame, count: int, resolution: float | None, seed: int
+) -> LinearModel:
+    def rounded(feature: Column) -> Column:
+        return F.rint(feature / resolution) * resolution if resolution else feature
+
     is_hidden = uniform(seed, "src", "dst") < _HIDDEN_SHARE
     hidden = links.where(is_hidden).withColumn("hidden", F.lit(True))
-    cells = (
-        (F.rint(F.max(name) / _FEATURE_RESOLUTION) * _FEATURE_RESOLUTION).alias(name)
-        for name in FEATURES
-    )
+    cells = (rounded(F.max(name)).alias(name) for name in FEATURES)
     examples = materialize(
         _candidates(links.where(~is_hidden), nodes, count)
         .unionByName(hidden, allowMissingColumns=True)

@@ -5,6 +5,7 @@ See Blondel et al., "Fast Unfolding of Communities in Large Networks", 2008.
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from linkloom.operators.matrix import symmetrize
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.skew import HotKeys, lookup
-from linkloom.validation import require_at_least_one
+from linkloom.validation import require_at_least_one, require_fraction
 
 logger = logging.getLogger(__name__)
 
@@ -60,27 +61,32 @@ class _Level:
 
 
 def find_communities(
-    edges: DataFrame, nodes: DataFrame, levels: int = 3, sweeps: int = 5, seed: int = 0
+    edges: DataFrame, nodes: DataFrame, min_gain: float = 1e-4, sweeps: int = 5, seed: int = 0
 ) -> Clustering:
     """Cluster a graph of positive weights, ignoring direction and self-loops.
 
     Each level lets nodes move for ``sweeps`` sweeps and then merges every community into one node.
-    A level that does not raise the modularity is undone and ends the search.
+    Levels follow each other until one raises the modularity by less than ``min_gain``; it is undone
+    if it did not raise it at all.
     """
-    require_at_least_one(levels=levels, sweeps=sweeps)
+    require_at_least_one(sweeps=sweeps)
+    require_fraction(min_gain=min_gain)
     labels = nodes.select("id", F.col("id").alias("label"))
     with Scratch(edges.sparkSession) as scratch:
         level = _Level.store(scratch, symmetrize(edges.where(F.col("src") != F.col("dst"))))
         modularity = level.modularity
-        for number in range(levels if level.node_count else 0):
+        for number in count() if level.node_count else ():
             moves = _move_nodes(level, sweeps, seed + number)
             level = _Level.store(scratch, collapse(level.edges, moves, "community"))
             logger.info("%d communities, modularity %.4f", level.node_count, level.modularity)
-            if level.modularity <= modularity:
+            gain = level.modularity - modularity
+            if gain <= 0:
                 break
             modularity = level.modularity
             moved = lookup(labels, moves.toDF("label", "community"), ["label"], "left")
             labels = materialize(moved.selectExpr("id", "coalesce(community, label) AS label"))
+            if gain < min_gain:
+                break
     return Clustering(name_groups(labels, "community"), modularity)
 
 

@@ -135,6 +135,11 @@ def test_two_cliques_are_told_apart_and_unlinked_nodes_stay_alone(spark):
     assert by_key(find_communities(edge_table([]), spark.range(1)).members) == {0: (0, 1)}
 
 
+def test_communities_go_on_merging_while_that_gains(spark):
+    ring = edge_table([(n, (n + 1) % 2000) for n in range(2000)])
+    assert find_communities(ring, spark.range(2000)).modularity > 0.95
+
+
 def test_embeddings_tell_hidden_links_from_random_pairs(spark, data_dir):
     crawl, rng = Crawl(spark, f"{data_dir}/sf0.01"), random.Random(0)
     is_hidden = ((F.col("src") + F.col("dst")) % 9 == 0) & (F.col("src") != F.col("dst"))
