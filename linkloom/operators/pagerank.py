@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero, step_constant, sum_where
 from linkloom.operators.matrix import row_l1_sums
+from linkloom.operators.node_set import NodeSet
 from linkloom.operators.vector import densify
 from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_at_least_one, require_damping
@@ -169,6 +170,7 @@ class PowerIteration:
         node_count = count_nodes(nodes)
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
+            NodeSet(nodes).require(loop.edges)
             yield cls(loop, nodes, node_count, surfers)
 
     @property
@@ -238,7 +240,7 @@ def pagerank(
 
     Args:
         edges: one row per pair, with both ends among the nodes. ``latest_weights`` and ``among``
-            in ``operators.edges`` make sure of that; an edge to any other id would leak rank.
+            in ``operators.edges`` make sure of that; an edge with any other end is refused.
         nodes: the node table; for ids 0 to N-1 pass ``spark.range(N)``.
         start: first ranks as ``(id, rank)``, 0 where absent. By default each node has 1/N.
         steps_done: the steps that led to ``start``, when an earlier run is continued.

@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite, sum_where
 from linkloom.operators.edges import join_ends
+from linkloom.operators.node_set import NodeSet
 from linkloom.operators.pagerank import DAMPING, Surfer, jump_mass, rank_together
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys, lookup
 from linkloom.validation import require_at_least_one, require_damping
 
-# Up to this many personalised rankings travel as columns, in one message per edge. More travel as
-# rows, one per group and reached node.
-MAX_GROUPS_AS_COLUMNS = 16
-
 
 def personalised_pagerank(
     edges: DataFrame,
@@ -27,17 +24,15 @@ def personalised_pagerank(
 
     A group's surfer starts at, and jumps to, its listed nodes in proportion to their weights.
     Rows without a node or a finite positive weight are ignored, and repeats add. Nodes that a
-    surfer has not reached have no row.
+    surfer has not reached, or whose rank is exactly 0, have no row. Edges that lack a finite weight
+    or do not join nodes are refused.
     """
     usable = preferences.where(is_finite("weight") & (F.col("weight") > 0))
     summed = usable.groupBy("group", "id").agg(F.sum("weight").alias("weight"))
     jumps = _shares(lookup(summed, nodes.select("id"), ["id"], "left_semi"))
-    groups = jumps.select("group").distinct()
-    group_count = groups.count()
-    if 0 < group_count <= MAX_GROUPS_AS_COLUMNS:
-        names = [row.group for row in groups.collect()]
-        return _rank_as_columns(edges, nodes, jumps, names, steps, damping)
-    return _rank_as_rows(edges, jumps, group_count * nodes.count(), steps, damping)
+    group_count = jumps.select("group").distinct().count()
+    ranks = _rank_groups(edges, nodes, jumps, group_count * nodes.count(), steps, damping)
+    return ranks.where("rank <> 0")
 
 
 def pagerank_within_groups(
@@ -47,7 +42,7 @@ def pagerank_within_groups(
     members = nodes.select("id", F.col(group).alias("group")).dropna()
     inside = join_ends(edges, members).where("src_group = dst_group").select("src", "dst", "weight")
     jumps = _shares(members.withColumn("weight", F.lit(1.0)))
-    ranks = _rank_as_rows(inside, jumps, jumps.count(), steps, damping)
+    ranks = _rank_groups(inside, members, jumps, jumps.count(), steps, damping)
     return ranks.select("id", F.col("group").alias(group), "rank")
 
 
@@ -58,27 +53,13 @@ def _shares(weights: DataFrame) -> DataFrame:
     return materialize(lookup(weights, totals, ["group"]).select("group", "id", share))
 
 
-def _rank_as_columns(
-    edges: DataFrame, nodes: DataFrame, jumps: DataFrame, groups: list, steps: int, damping: float
-) -> DataFrame:
-    surfers = [Surfer(f"rank_{n}", damping, jump=f"jump_{n}") for n in range(len(groups))]
-    shares = jumps.groupBy("id").pivot("group", groups).sum("share")
-    shares = shares.toDF("id", *(surfer.jump for surfer in surfers))
-    seeded = nodes.select("id").join(shares, "id", "left").fillna(0.0, shares.columns[1:])
-    rankings = (
-        F.struct(F.lit(group).alias("group"), F.col(surfer.name).alias("rank"))
-        for group, surfer in zip(groups, surfers)
-    )
-    return (
-        rank_together(edges, seeded, surfers, steps)
-        .select("id", F.inline(F.array(*rankings)))
-        .where("rank <> 0")
-        .select(F.col("group").cast(jumps.schema["group"].dataType), "id", "rank")
-    )
-
-
-def _rank_as_rows(
-    edges: DataFrame, jumps: DataFrame, state_rows: int, steps: int, damping: float
+def _rank_groups(
+    edges: DataFrame,
+    nodes: DataFrame,
+    jumps: DataFrame,
+    state_rows: int,
+    steps: int,
+    damping: float,
 ) -> DataFrame:
     """Power iteration with a row per group and reached node.
 
@@ -88,6 +69,9 @@ def _rank_as_rows(
     require_at_least_one(steps=steps)
     rank = F.col("rank")
     with LinkLoop(edges, state_rows) as loop:
+        NodeSet(nodes).require(loop.edges)
+        if loop.edges.where(~is_finite("weight")).count():
+            raise ValueError("the weights must be finite")
         hot = HotKeys.find(jumps, ["group"], loop.partitions)
         targets = loop.pin(hot.split(jumps), hot.join_keys)
         out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from linkloom.operators.certified import certified_pagerank
 from linkloom.operators.damping import pagerank_by_damping
 from linkloom.operators.pagerank import RankSettings, pagerank
+from linkloom.operators.personalised import personalised_pagerank
 from tests.brute_force import SmallGraph, l1_distance
-from tests.support import by_key, edge_table, node_table, table
+from tests.support import by_key, by_pair, edge_table, node_table, table
 
 WEIGHTED = [(0, 1, 1), (0, 2, 3), (1, 2, 2), (2, 0, 1), (2, 3, 1), (3, 0, 4)]
 DANGLING = [(0, 1), (0, 2), (1, 2), (2, 0), (2, 3)]
@@ -145,3 +146,19 @@ def test_a_non_finite_weight_fails_the_run(spark):
 def test_a_graph_without_nodes_is_refused():
     with pytest.raises(ValueError, match="node_count"):
         pagerank(edge_table([]), node_table([]))
+
+
+@pytest.mark.parametrize("edge", [(0, 5), (5, 0), (0, None)])
+def test_an_edge_with_an_unknown_end_is_refused(spark, edge):
+    with pytest.raises(ValueError, match="no node"):
+        pagerank(edge_table([(1, 0), edge]), spark.range(2))
+
+
+@pytest.mark.parametrize("groups", [16, 17])
+def test_personalised_ranks_do_not_depend_on_the_number_of_groups(spark, groups):
+    listed = spark.range(groups).selectExpr("id AS group", "0L AS id", "1D AS weight")
+    ranks = personalised_pagerank(edge_table([(0, 1, 1), (0, 2, 0)]), spark.range(3), listed, 1)
+    expected = {(group, n): rank for group in range(groups) for n, rank in enumerate([0.15, 0.85])}
+    assert by_pair(ranks) == pytest.approx(expected)
+    with pytest.raises(ValueError, match="finite"):
+        personalised_pagerank(edge_table([(0, 1, math.inf)]), spark.range(3), listed, 1)

@@ -65,11 +65,6 @@ def test_with_nothing_but_nodes(spark, tmp_path, name):
     check(spark, name, write_odd_crawl(tmp_path, **empty))
 
 
-def test_topics_too_many_for_columns(spark, odd_crawl, monkeypatch):
-    monkeypatch.setattr("linkloom.operators.personalised.MAX_GROUPS_AS_COLUMNS", 1)
-    check(spark, "topic_pagerank", odd_crawl)
-
-
 def test_a_crawl_without_sites_has_no_site_ranks(spark, tmp_path):
     folder = write_odd_crawl(tmp_path, graph_nodes=[(3, None, None)])
     assert check(spark, "site_pagerank", folder).num_rows == 0
