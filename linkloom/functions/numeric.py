@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ def floor_div(integer: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", integer, F.lit(divisor)) - (integer % divisor < 0).cast("int")
 
 
+def order_key(major: ColumnOrName, minor: ColumnOrName) -> Column:
+    """One number that sorts like a pair of bigints, the first of which is within 2**62 of 0.
+
+    Unlike a struct it has a fixed width, so aggregates over it need no sort.
+    """
+    return as_column(major).cast("decimal(19)") * F.lit(Decimal(2**64)) + as_column(minor)
+
+
 def uniform(seed: int, *keys: ColumnOrName) -> Column:
     """A number in [0, 1) fixed by the seed and keys, so retries and row order cannot change it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)

@@ -1,5 +1,8 @@
 """Between edge-list text files and edge tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from linkloom.operators import lines
 from linkloom.operators.edges import join_ends
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.scratch import Scratch
-from linkloom.sources.edge_files import read_lines, write_edge_text
+from linkloom.sources.edge_files import EdgeFiles, write_edge_text
 from linkloom.sources.published import publish
 
 
@@ -29,19 +32,40 @@ def ingest_edge_files(
     with an id outside ``nodes``, go to the quarantine table with a reason. If ``strict``, any such
     line fails the load before edges are written.
     """
-    parsed = lines.parse_lines(read_lines(spark, input_path), nodes)
+    files = EdgeFiles(spark, input_path)
+    with checked_lines(files.lines(), nodes, quarantine_path, strict) as valid:
+        edges = valid.groupBy("src", "dst").agg(
+            F.max_by("weight", "line_id").alias("weight"),
+            F.max("part").alias("part"),
+            F.count("*").alias("line_count"),
+        )
+        named = files.with_names(edges).select("src", "dst", "weight", "file_name", "line_count")
+        return publish(named, output_path)
+
+
+@contextmanager
+def checked_lines(
+    text: DataFrame, nodes: DataFrame | int | None, quarantine_path: str | None, strict: bool
+) -> Iterator[DataFrame]:
+    """Parse lines once, set the bad ones aside, and lend the valid ones to a ``with`` block.
+
+    Rejected lines are published at ``quarantine_path``, if there is one. If ``strict``, any such
+    line then raises ``RejectedLinesError``.
+    """
     text_if_needed = F.when(lines.is_rejected(), F.col("line_text"))
-    with Scratch(spark) as scratch:
-        parsed = scratch.table("parsed", parsed.withColumn("line_text", text_if_needed))
-        rejected = publish(lines.rejected_lines(parsed).drop("line_id"), quarantine_path)
+    parsed = lines.parse_lines(text, nodes).withColumn("line_text", text_if_needed)
+    with Scratch(text.sparkSession) as scratch:
+        parsed = scratch.table("parsed", parsed)
+        rejected = lines.rejected_lines(parsed).drop("line_id")
+        if quarantine_path:
+            rejected = publish(rejected, quarantine_path)
         if strict and (example := rejected.first()):
+            listed = f"are listed in {quarantine_path}" if quarantine_path else "were found"
             raise RejectedLinesError(
-                f"{rejected.count()} rejected lines are listed in {quarantine_path}; one is "
+                f"{rejected.count()} rejected lines {listed}; one is "
                 f"{example.reason} in {example.file_name}: {example.line_text!r}"
             )
-        line_count = F.count("*").alias("line_count")
-        edges = lines.last_line_per_pair(lines.valid_lines(parsed), line_count)
-        return publish(edges.select("src", "dst", "weight", "file_name", "line_count"), output_path)
+        yield parsed.where(F.col("status") == "valid").drop("line_text", "status")
 
 
 def export_renumbered(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import is_finite
+from linkloom.functions.numeric import is_finite, order_key
 
 
 def unusable_changes(feed: DataFrame) -> DataFrame:
@@ -27,11 +27,9 @@ def link_states(feed: DataFrame) -> DataFrame:
 
 def latest_states(states: DataFrame) -> DataFrame:
     """Each pair's last state by time and change id, whatever the order of arrival."""
-    return (
-        states.groupBy("src", "dst")
-        .agg(F.max(F.struct("changed_at", "change_id", "weight")).alias("last"))
-        .select("src", "dst", "last.weight", "last.changed_at", "last.change_id")
-    )
+    order = order_key(F.unix_micros("changed_at"), "change_id").alias("order")
+    last = (F.max_by(name, "order").alias(name) for name in ("weight", "changed_at", "change_id"))
+    return states.select("*", order).groupBy("src", "dst").agg(*last)
 
 
 def apply_states(edges: DataFrame, latest: DataFrame) -> DataFrame:

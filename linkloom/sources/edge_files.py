@@ -1,59 +1,113 @@
 """Edge-list text files, read as numbered lines and written from lines or edges."""
 
+import re
+from itertools import takewhile
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.edge_text import format_edge
+from linkloom.functions.numeric import order_key
 from linkloom.sources.files import Folder
 from linkloom.sources.published import PublishedTable
 
+# The two parts of a folder made by ``write_lines``.
+_NAMES, _PARTS = "laid-out-names", "laid-out-parts"
+_GLOB_SIGN = re.compile(r"[*?\[{]")
+# ``monotonically_increasing_id`` keeps a task's row count in its lowest 33 bits.
+_ROW_BITS = 33
+_LOW_OFFSET_BITS = 30
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, folder or glob as ``(file_name, line_id, line_text)``.
 
-    Large files are split between tasks, so ``line_id`` is not a line number but a value that
-    sorts the lines of one file in their order. The folders made by ``write_lines`` are read as
-    one file each. Lines end at a line feed; a carriage return before it is left as padding.
+class EdgeFiles:
+    """The text files under a path, which may name a file, a folder or a glob.
+
+    A file is called by its path below the last folder that ``path`` spells out, so files of one
+    name in different folders stay apart. A folder made by ``write_lines`` reads as the files that
+    it stands for. Only the list of files is broadcast, which Spark holds for any scan.
     """
-    reader = spark.read.option("lineSep", "\n")
-    own_name = F.col("_metadata.file_name")
-    if Folder(spark, path).names("file_name=*"):
-        text = reader.schema("value string, file_name string").text(str(path))
-        encoded_name = F.coalesce("file_name", F.lit(""))
-        part = F.split_part(own_name, F.lit("-"), F.lit(2)).cast("int")
-    else:
-        text = reader.text(str(path))
-        encoded_name = F.replace(own_name, F.lit("+"), F.lit("%2B"))
-        part = F.col("_metadata.file_path")
-    line_id = F.struct(
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return text.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        line_id.alias("line_id"),
-        F.col("value").alias("line_text"),
-    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        reader, folder = spark.read.option("lineSep", "\n"), Folder(spark, path)
+        if folder.has(_NAMES):
+            self._text = reader.option("recursiveFileLookup", "true").text(folder / _PARTS)
+            stored = dict(spark.read.parquet(folder / _NAMES).collect())
+            named = [(stored[uri.split("/")[-2]], uri) for uri in self._text.inputFiles()]
+        else:
+            self._text = reader.text(str(path))
+            steps = folder.absolute_path().split("/")
+            depth = len(list(takewhile(lambda step: not _GLOB_SIGN.search(step), steps)))
+            named = [(_path_below(uri, depth), uri) for uri in self._text.inputFiles()]
+        # Part numbers outgrow their five digits, so longer paths come later.
+        named.sort(key=lambda part: (part[0], len(part[1]), part[1]))
+        parts = {
+            "part": pa.array(range(len(named)), pa.int64()),
+            "file_name": pa.array([name for name, _ in named], pa.string()),
+            "uri": pa.array([uri.replace(":///", ":/") for _, uri in named], pa.string()),
+        }
+        self._parts = F.broadcast(spark.createDataFrame(pa.table(parts)))
+
+    def lines(self) -> DataFrame:
+        """``(file_name, line_id, line_text, part)``; the number ``part`` rises with the name.
+
+        Large files are split between tasks, so ``line_id`` is not a line number but a number of
+        fixed width that sorts all lines by file name and then in their order. Lines end at a line
+        feed; a carriage return before it is left as padding.
+        """
+        scanned = self._text.select(
+            F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")).alias("uri"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row"),
+            F.col("value").alias("line_text"),
+        )
+        unlisted = F.raise_error(F.concat(F.lit("a file that was not listed: "), F.col("uri")))
+        part = F.coalesce("part", unlisted)
+        line_id = order_key(
+            F.shiftleft(part, _ROW_BITS) + F.shiftright("offset", _LOW_OFFSET_BITS),
+            F.shiftleft(F.col("offset") % 2**_LOW_OFFSET_BITS, _ROW_BITS) + F.col("row"),
+        )
+        named = scanned.join(self._parts, "uri", "left")
+        return named.select("file_name", line_id.alias("line_id"), "line_text", "part")
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``part`` by ``file_name``."""
+        return rows.join(self._parts.drop("uri"), "part").drop("part")
+
+
+def _path_below(uri: str, depth: int) -> str:
+    steps = unquote(urlsplit(uri).path).split("/")
+    return "/".join(steps[min(depth, len(steps) - 1) :])
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``EdgeFiles`` under a path as ``(file_name, line_id, line_text)``."""
+    return EdgeFiles(spark, path).lines().drop("part")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Lay a table of lines out as text under the new folder ``path``, in ``line_id`` order.
 
-    Each file becomes a folder ``file_name=<name>`` of consecutive parts, so that many tasks can
-    share a very large file. Lines keep their meaning when they are read back: a null one is written
-    blank, a line feed as a space, and a leading byte order mark behind a space that preserves it.
+    Each file becomes a folder of consecutive parts, so that many tasks can share a very large file.
+    Folders are named by a digest and a table keeps the names, which may thus have any length and
+    characters. Lines keep their meaning when they are read back: a null one is written blank, a
+    line feed as a space, and a leading byte order mark behind a space that preserves it.
     """
     text = F.replace(F.coalesce("line_text", F.lit("")), F.lit("\n"), F.lit(" "))
     one_line = F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
+    digest = F.sha2("file_name", 256)
     (
-        lines.withColumn("file_name", F.nullif(F.url_encode("file_name"), F.lit("")))
-        .repartitionByRange("file_name", "line_id")
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", one_line)
-        .write.partitionBy("file_name")
-        .text(str(path))
+        lines.select(digest.alias("file"), "line_id", one_line.alias("value"))
+        .repartitionByRange("file", "line_id")
+        .sortWithinPartitions("file", "line_id")
+        .drop("line_id")
+        .write.partitionBy("file")
+        .text(f"{path}/{_PARTS}")
     )
+    names = lines.select("file_name").distinct()
+    folders = names.select(F.concat(F.lit("file="), digest).alias("folder"), "file_name")
+    folders.write.parquet(f"{path}/{_NAMES}")
 
 
 def write_edge_text(edges: DataFrame, path: str) -> str:

@@ -15,6 +15,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._qualified().toUri().getPath()
+
+    def uri(self) -> str:
+        """The absolute path with its scheme and host."""
+        return self._qualified().toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         matches = self._fs.globStatus(self._locate(pattern)) or []
@@ -54,5 +62,8 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def _qualified(self):
+        return self._fs.makeQualified(self._hadoop_path(self.path))
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)

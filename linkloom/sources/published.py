@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,21 @@ class PublishedTable:
     Spark's overwrite mode deletes the old files before it writes, so a job that fails midway
     destroys the table, and a job cannot replace a table that it reads. Here each write goes to
     a new folder ``v000000001``, ``v000000002``, ... and counts only once its manifest is there.
-    A table takes one writer at a time.
+    A table takes one writer at a time. With ``partition_by``, each version has a folder per value
+    of that column, and a filter on it skips the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._format = file_format
+        self._partition_by = partition_by
         self._own_versions: dict[str, Manifest] = {}
 
     def manifest(self) -> Manifest | None:
@@ -54,7 +63,17 @@ class PublishedTable:
         """The current rows, or only those in some of the current parts."""
         manifest = self._current()
         paths = [self._folder / part for part in parts or manifest.parts]
-        return self._spark.read.load(paths, self._format, StructType.fromJson(manifest.schema))
+        schema = StructType.fromJson(manifest.schema)
+        # Spark finds partition folders under one root at a time.
+        roots = paths if self._partition_by else [paths]
+        scans = (self._spark.read.load(root, self._format, schema) for root in roots)
+        return reduce(DataFrame.unionByName, scans)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders older than the current version that it does not use, for a retention job."""
+        parts = self._current().parts
+        older = (name for name in self._version_names() if name < parts[-1])
+        return [self._folder / name for name in older if name not in parts]
 
     def publish(self, rows: DataFrame, *, keep: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace the contents by ``rows`` plus the parts in ``keep``, and read them back.
@@ -63,7 +82,9 @@ class PublishedTable:
         """
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         name = f"v{number:09d}"
-        rows.write.save(self._folder / name, self._format)
+        # Rebalancing gives a folder few files, and still shares a large one between tasks.
+        dealt = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+        dealt.write.save(self._folder / name, self._format, partitionBy=self._partition_by)
         manifest = Manifest([*keep, name], rows.schema.jsonValue(), notes)
         self._folder.write_text(f"{name}/{MANIFEST}", json.dumps(asdict(manifest)))
         self._own_versions[name] = manifest

@@ -106,8 +106,10 @@ def _tables(rng: random.Random) -> dict[str, list]:
 
     texts = ODD_LINES + ["{},{},{}".format(*pair(), number()) for _ in range(200)]
     file_names = ["a.txt", "B.txt", "007", "d\xe9j\xe0 vu+100%/x=*.txt", "_hidden", ""]
+    long_names = ["\u94fe\u63a5" * 10 + ".txt", "n" * 251 + ".txt"]
     lines = [(rng.choice(file_names), text) for text in with_copies(texts)]
     lines += [("clean.txt", "// fine"), ("clean.txt", "1,2,8"), ("mark.txt", "\ufeff14,15,1")]
+    lines += [(name, f"20,{21 + n},2") for n, name in enumerate(long_names)]
     blocks = [0, 1, -1, LOWEST // 64, HIGHEST // 64, HIGHEST]
     sizes = [70, 1, 64, 64, 64, 64]
     verdicts = ["good", "good", "spam", "unsure", "SPAM", None]

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from linkloom import PublishedTable, RankSettings, RejectedLinesError, ingest_edge_files
 from linkloom.cli import main
 from linkloom.jobs.ranking import rank_edge_files
-from linkloom.operators.lines import parse_lines
+from linkloom.operators.changes import latest_states, link_states
+from linkloom.operators.lines import audit_files, parse_lines
 from linkloom.session import temporary_settings
+from linkloom.sources.edge_files import read_lines
 from linkloom.sources.rank_files import read_rank_text, write_rank_text
+from linkloom.sources.tables import SCHEMAS
 from tests.brute_force import SmallGraph
 from tests.odd_crawl import HIGHEST, LOWEST
 from tests.support import by_key, rows_of, table
@@ -96,6 +99,25 @@ def test_the_last_line_of_the_last_file_wins(spark, inbox):
     ]
 
 
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for name, text in {"a #1": "0,1,1\n0,2,1\n", "b\u94fe%41?": "broken\n0,1,2\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "edges.txt").write_text(text)
+    audit = audit_files(read_lines(spark, f"{tmp_path}/*/edges.txt"), spark.range(3))
+    assert by_key(audit.select("file_name", "first_bad_line")) == {
+        "a #1/edges.txt": None,
+        "b\u94fe%41?/edges.txt": 1,
+    }
+
+
+def test_ingest_and_change_merges_plan_as_hash_aggregates(spark, inbox, monkeypatch, capsys):
+    monkeypatch.setattr("linkloom.jobs.ingest.publish", lambda rows, _path: rows.explain())
+    ingest(spark, inbox)
+    latest_states(link_states(table([(1, 2, 3)], SCHEMAS["edge_changes"]).checkpoint())).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("partial_max_by") == 4 and "Sort" not in plans
+
+
 def test_line_order_survives_splitting_a_file_between_tasks(spark, inbox):
     (inbox / "a.txt").write_text("".join(f"{n % 4},0,{-n}\n" for n in range(1000)))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -149,6 +171,7 @@ def test_only_a_writers_own_old_versions_are_discarded(spark, tmp_path):
     writer.discard_superseded()
     names = sorted(path.name for path in tmp_path.iterdir())
     assert names == ["notes.txt", "v000000001", "v000000003", "v000000004"]
+    assert writer.superseded_paths() == [f"{tmp_path}/v000000001", f"{tmp_path}/v000000003"]
 
 
 def test_the_rank_command_prints_where_the_lines_are(inbox, tmp_path, capsys):
