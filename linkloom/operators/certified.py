@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.gram import gram_aggregates, gram_matrix
 from linkloom.functions.numeric import or_zero, step_constant, sum_where, weighted_sum
 from linkloom.operators.pagerank import DAMPING, count_nodes, jump_mass
-from linkloom.plans.loop import LinkLoop
+from linkloom.plans.loop import Layout, LinkLoop
 from linkloom.validation import require_fraction
 
 logger = logging.getLogger(__name__)
@@ -50,10 +50,12 @@ def certified_pagerank(
     max_error: float,
     damping: float = DAMPING,
     start: DataFrame | None = None,
+    layout: Layout | None = None,
 ) -> CertifiedRanking:
     """Iterate until the ranks are provably within ``max_error`` of the exact ones, in L1.
 
     ``start`` takes earlier ranks ``(id, rank)``, which saves steps if the graph changed little.
+    ``layout`` tells how the edges are partitioned already, if they come from ``StoredEdges``.
     """
     require_fraction(damping=damping)
     if not max_error > 2 * _ROUNDING_ALLOWANCE:
@@ -67,7 +69,8 @@ def certified_pagerank(
     ]
     moved: list[float] = []
     bound = math.inf
-    with LinkLoop(edges.select("src", "dst", "weight"), node_count) as loop:
+    sender = layout.hot.join_keys if layout else ["src"]
+    with LinkLoop(edges.select(*sender, "dst", "weight"), node_count, layout) as loop:
         state, observed = loop.save_and_total(_first_state(loop, nodes, node_count, start), totals)
         while bound > max_error:
             # Plain steps are sure to converge, so mix only while ahead of their worst-case pace.

@@ -1,0 +1,117 @@
+"""Edges written once in the layout in which loops join them: bucketed and sorted by source."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from linkloom.plans import skew
+from linkloom.plans.loop import Layout
+from linkloom.plans.scratch import Scratch
+from linkloom.plans.sizing import partition_count
+from linkloom.plans.skew import SALT, HotKeys, lookup
+from linkloom.sources.files import Folder
+
+_NOTES = "_LAYOUT.json"
+_SCHEMA = f"src bigint, dst bigint, weight double, {SALT} int"
+
+
+class StoredEdges:
+    """The edge table at ``path``, which is written from ``edges`` if it is not there yet.
+
+    The edges of a hot source are spread over buckets by their destination.
+    """
+
+    def __init__(self, path: str, edges: DataFrame, nodes: DataFrame):
+        self._spark = edges.sparkSession
+        folder = Folder(self._spark, path)
+        if not folder.has(_NOTES):
+            _write(folder, edges, nodes.count())
+        notes = json.loads(folder.read_text(_NOTES))
+        self._path, self._edge_count = f"{folder.uri()}/{notes['data']}", notes["edges"]
+        self.layout = Layout(notes["buckets"], HotKeys({"src": LongType()}, dict(notes["hot"])))
+
+    def read(self, sources: DataFrame | None = None) -> DataFrame:
+        """All edges, or those of some distinct ``src`` values, from their buckets' files alone."""
+        reader = self._spark.read.schema(_SCHEMA)
+        if sources is None:
+            return reader.parquet(self._path).drop(SALT)
+        touched = self.layout.hot.replicate(sources).select(_bucket(self.layout)).distinct()
+        numbers = ",".join(f"{bucket:05d}" for (bucket,) in touched.collect())
+        edges = reader.option("pathGlobFilter", f"*_{{{numbers}}}.*").parquet(self._path)
+        return lookup(edges.drop(SALT), sources, ["src"], "left_semi")
+
+    def has_room_for(self, changes: DataFrame) -> bool:
+        """Whether the layout still suits the edges after ``changes``: no bucket would double."""
+        loads = _salted(changes, self.layout).groupBy(_bucket(self.layout)).count()
+        usual = max(skew.MIN_HOT_ROWS, self._edge_count / self.layout.partitions)
+        return (loads.agg(F.max("count")).first()[0] or 0) <= usual
+
+    def patched(self, changes: DataFrame) -> DataFrame:
+        """The edges, still in their layout, after one change per pair; a null weight deletes.
+
+        Only the changes are shuffled.
+        """
+        buckets, keys = self.layout.partitions, self.layout.hot.join_keys
+        with _catalog_name(self._spark) as name:
+            location = self._path.replace("\\", "\\\\").replace("'", "\\'")
+            self._spark.sql(
+                f"CREATE TABLE {name} ({_SCHEMA}) USING parquet "
+                f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            stored = self._spark.table(name).withColumn("changed", F.lit(False))
+        dealt = _salted(changes, self.layout).repartition(buckets, *keys)
+        # A union keeps its inputs' partitioning only once the columns have lost the table's name.
+        sides = stored, dealt.withColumn("changed", F.lit(True))
+        renamed = (side.toDF(*(f"any_{column}" for column in side.columns)) for side in sides)
+        return (
+            DataFrame.unionByName(*renamed)
+            .toDF(*stored.columns)
+            .groupBy(*keys, "dst")
+            .agg(F.max_by("weight", "changed").alias("weight"))
+            .dropna(subset="weight")
+        )
+
+
+def _write(folder: Folder, edges: DataFrame, node_count: int) -> None:
+    spark, data = edges.sparkSession, f"edges-{uuid.uuid4().hex}"
+    with Scratch(spark) as scratch, _catalog_name(spark) as name:
+        edges = scratch.table("edges", _typed(edges))
+        edge_count = edges.count()
+        buckets = partition_count(spark, edge_count + node_count)
+        layout = Layout(buckets, HotKeys.find(edges, ["src"], buckets, edge_count))
+        keys = layout.hot.join_keys
+        writer = _salted(edges, layout).repartition(buckets, *keys).write
+        writer.bucketBy(buckets, keys).sortBy(keys).saveAsTable(
+            name, "parquet", path=f"{folder.uri()}/{data}"
+        )
+    hot = list(layout.hot.hashes_by_shards.items())
+    notes = {"data": data, "edges": edge_count, "buckets": buckets, "hot": hot}
+    folder.write_text(_NOTES, json.dumps(notes))
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. The entry is external, so its files stay."""
+    name = f"linkloom_edges_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _typed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst", "double(weight) AS weight")
+
+
+def _salted(edges: DataFrame, layout: Layout) -> DataFrame:
+    shard = F.pmod(F.xxhash64("dst"), layout.hot.shards()).cast("int")
+    return _typed(edges).withColumn(SALT, shard)
+
+
+def _bucket(layout: Layout) -> Column:
+    return F.pmod(F.hash(*layout.hot.join_keys), F.lit(layout.partitions))

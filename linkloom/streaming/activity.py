@@ -10,17 +10,31 @@ from linkloom.plans.skew import lookup
 from linkloom.streaming.base import StreamJob
 from linkloom.validation import require_at_least_one
 
+# Days share a bucket only if they lie over eleven years apart.
+_DAY_BUCKETS = 4096
 
-def first_deliveries(feed: DataFrame, horizon: str | None) -> DataFrame:
-    """Let each ``change_id`` of a stream pass once.
 
-    Without a horizon every id stays in the state store, which is exact for any order of arrival.
-    For a feed that arrives in ``logged_at`` order to within a horizon such as ``"3 days"``, naming
-    it bounds the state; rows that break that promise are lost.
+class FirstDeliveries:
+    """Lets each ``change_id`` of a job's stream pass once, however late its copies come.
+
+    The ids seen so far are a table, not streaming state. Copies share their ``changed_at``, so it
+    is stored by day, and a batch is checked against only the days that it touches.
     """
-    if horizon is None:
-        return feed.dropDuplicates(["change_id"])
-    return feed.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(["change_id"])
+
+    def __init__(self, job: StreamJob):
+        day = F.pmod(F.unix_date(utc_date("changed_at")), F.lit(_DAY_BUCKETS))
+        self._seen = job.table("seen", bucket=day)
+
+    def admit(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """The changes that no earlier batch had. A batch that is repeated gets the same ones."""
+        key, new = ["change_id", "changed_at"], batch.dropDuplicates(["change_id"])
+        if self._seen.exists():
+            seen = self._seen.read(matching=batch.select(key).distinct())
+            new = new.join(seen.where(F.col("batch_id") < batch_id), "change_id", "left_anti")
+        new = scratch.table("new", new)
+        this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        self._seen.upsert(new.select(*key, this_batch), batch_id)
+        return new
 
 
 class DailyInlinks(StreamJob):
@@ -30,23 +44,25 @@ class DailyInlinks(StreamJob):
     ``late`` table instead. Lateness thus depends on the row alone, not on when it is read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        late_after_seconds: int,
-        repeat_horizon: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int):
         super().__init__(spark, folder)
         self._allowed_delay = late_after_seconds * MICROS_PER_SECOND
-        self._repeat_horizon = repeat_horizon
+        self._first_deliveries = FirstDeliveries(self)
         self.counts = self.table("counts", self._add_up)
         self.late = self.table("late")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(usable_changes(stream), self._repeat_horizon)
+        return usable_changes(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            self._count(self._first_deliveries.admit(batch, batch_id, scratch), batch_id)
+
+    def result(self) -> DataFrame:
+        """``(change_day, dst, sets, deletes, set_weight)``"""
+        return self.counts.read()
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.unix_micros("logged_at") - F.unix_micros("changed_at") > self._allowed_delay
         is_set = F.col("op") == "set"
         self.late.upsert(batch.where(is_late), batch_id)
@@ -59,10 +75,6 @@ class DailyInlinks(StreamJob):
         )
         self.counts.upsert(counted, batch_id)
 
-    def result(self) -> DataFrame:
-        """``(change_day, dst, sets, deletes, set_weight)``"""
-        return self.counts.read()
-
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("sets", "deletes", "set_weight"))
@@ -78,37 +90,30 @@ class LinkBursts(StreamJob):
     counted again only for the bursts that a batch has added to.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap_seconds: int,
-        min_sources: int,
-        repeat_horizon: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int, min_sources: int):
         super().__init__(spark, folder)
         require_at_least_one(gap_seconds=gap_seconds, min_sources=min_sources)
         self._gap = gap_seconds * MICROS_PER_SECOND
         self._min_sources = min_sources
-        self._repeat_horizon = repeat_horizon
-        self._sources = self.table("sources", self._merge_sources)
+        self._first_deliveries = FirstDeliveries(self)
+        day = F.pmod(floor_div("slot", max(1, 86_400 // gap_seconds)), F.lit(_DAY_BUCKETS))
+        self._sources = self.table("sources", self._merge_sources, bucket=day)
         self._slots = self.table("slots", self._merge_slots)
         self._bursts = self.table("bursts", self._newest_bursts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        new_links = usable_changes(stream).where((F.col("op") == "set") & (F.col("weight") > 0))
-        slot = floor_div(F.unix_micros("changed_at"), self._gap).alias("slot")
-        unseen = first_deliveries(new_links, self._repeat_horizon)
-        return unseen.select("dst", slot, "src", "changed_at")
+        return usable_changes(stream).where((F.col("op") == "set") & (F.col("weight") > 0))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
-        times = batch.selectExpr("dst", "slot", "changed_at AS first_at", "changed_at AS last_at")
-        self._slots.upsert(times.withColumn("batch_id", this_batch), batch_id)
-        self._sources.upsert(batch.selectExpr("dst", "slot", "src", "1L AS changes"), batch_id)
-
         with Scratch(self.spark) as scratch:
-            grown = scratch.table("grown", self._slots_of_grown_bursts(batch, batch_id))
+            new = self._first_deliveries.admit(batch, batch_id, scratch)
+            new = new.withColumn("slot", floor_div(F.unix_micros("changed_at"), self._gap))
+            times = new.selectExpr("dst", "slot", "changed_at AS first_at", "changed_at AS last_at")
+            self._slots.upsert(times.withColumn("batch_id", this_batch), batch_id)
+            self._sources.upsert(new.selectExpr("dst", "slot", "src", "1L AS changes"), batch_id)
+
+            grown = scratch.table("grown", self._slots_of_grown_bursts(new, batch_id))
             bursts = self._count_sources(grown).withColumn("live", F.lit(True))
             if self._bursts.exists():
                 # A late row may have joined bursts or moved a start, so the old rows are withdrawn.

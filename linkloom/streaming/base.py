@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans.scratch import Scratch
@@ -11,6 +12,9 @@ from linkloom.plans.skew import lookup
 from linkloom.sources.published import PublishedTable
 
 PARTS_PER_COMPACTION = 8
+_BUCKET = "bucket"
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _keep_all(rows: DataFrame) -> DataFrame:
@@ -24,13 +28,17 @@ class UpsertTable:
     give the same result however rows are grouped or ordered; by default the table only appends.
     Whenever eight parts cover equally many batches they are merged into one, so a row is rewritten
     only a logarithmic number of times.
+
+    ``bucket`` is an integer expression of the key, with a few thousand values at most. Rows are
+    then stored by it, and reading some keys opens only the files of their buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] = _keep_all
+        self, spark: SparkSession, path: str, merge: Merge = _keep_all, bucket: Column | None = None
     ):
-        self._table = PublishedTable(spark, path)
+        self._table = PublishedTable(spark, path, partition_by=None if bucket is None else _BUCKET)
         self._merge = merge
+        self._bucket = bucket
 
     def exists(self) -> bool:
         return self._table.manifest() is not None
@@ -39,8 +47,11 @@ class UpsertTable:
         """All rows, or those that match a table of distinct values of some key columns."""
         rows = self._table.read()
         if matching is not None:
+            if self._bucket is not None:
+                touched = matching.select(self._bucket).distinct().collect()
+                rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        return self._merge(rows)
+        return self._merge(rows.drop(_BUCKET))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table took it already before a restart."""
@@ -57,20 +68,15 @@ class UpsertTable:
             size, sizes = size * PARTS_PER_COMPACTION, sizes[:-peers]
         kept, absorbed = parts[: len(sizes)], parts[len(sizes) :]
         if absorbed:
-            rows = rows.unionByName(self._table.read(absorbed))
+            rows = rows.unionByName(self._table.read(absorbed).drop(_BUCKET))
+        rows = self._merge(rows)
+        if self._bucket is not None:
+            rows = rows.withColumn(_BUCKET, self._bucket)
         notes = {"batch_id": batch_id, "batches_per_part": [*sizes, size]}
-        self._table.publish(self._merge(rows), keep=kept, **notes)
+        self._table.publish(rows, keep=kept, **notes)
         self._table.discard_superseded()
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for a query that ends by itself, and stop it if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and tables share one folder, from which it restarts after a stop.
 
@@ -93,13 +99,19 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
-        finish(self.start(stream))
+        query = self.start(stream)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-    def table(self, name: str, merge: Callable[[DataFrame], DataFrame] = _keep_all) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", merge)
+    def table(
+        self, name: str, merge: Merge = _keep_all, bucket: Column | None = None
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", merge, bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations, stateful ones included, that come before ``process``."""
+        """The streaming transformations that come before ``process``."""
         return stream
 
     def enrich(self, batch: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ class StreamJob(ABC):
         """The job's main table as of the last batch."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once and in full, as they require.
-        # It also moves the work to the job's session, where adaptive execution is available.
+        # Storing the batch reads the source once, and moves the work to the job's session, where
+        # adaptive execution is available.
         with Scratch(self.spark) as scratch:
             self.process(scratch.table("batch", self.enrich(batch)), batch_id)

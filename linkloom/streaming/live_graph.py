@@ -7,23 +7,25 @@ from linkloom.operators.certified import certified_pagerank
 from linkloom.operators.changes import apply_states, latest_states, link_states
 from linkloom.operators.node_set import NodeSet
 from linkloom.operators.pagerank import DAMPING
-from linkloom.plans.skew import lookup
+from linkloom.plans.scratch import Scratch
+from linkloom.plans.stored_edges import StoredEdges
 from linkloom.sources.published import PublishedTable
 from linkloom.streaming.base import StreamJob
 
 _BEFORE_FIRST_BATCH = -1
+_MAX_CHANGE_BUCKETS = 1024
 
 
 class _LiveGraph(StreamJob):
-    """Stores the graph once, when the job is first opened, and the changes to it per batch."""
+    """Stores the graph once, when first opened, and each batch's changes, both by source."""
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame, nodes: DataFrame):
         super().__init__(spark, folder)
         self._nodes = nodes.select("id")
         self._node_set = NodeSet(nodes)
-        self._changes = self.table("changes", latest_states)
-        base = PublishedTable(spark, f"{folder}/base_edges")
-        self._base = base.read() if base.manifest() else base.publish(edges)
+        self._base = StoredEdges(f"{folder}/base_edges", edges, nodes)
+        buckets = min(self._base.layout.partitions, _MAX_CHANGE_BUCKETS)
+        self._changes = self.table("changes", latest_states, F.pmod(F.hash("src"), F.lit(buckets)))
 
     def enrich(self, batch: DataFrame) -> DataFrame:
         return self._node_set.keep(link_states(batch))
@@ -40,14 +42,12 @@ class LiveOutWeights(_LiveGraph):
         super().__init__(spark, folder, edges, nodes)
         self._figures = self.table("nodes", self._newest_figures)
         if not self._figures.exists():
-            self._sum_up(self._base, self._nodes, _BEFORE_FIRST_BATCH)
+            self._sum_up(self._base.read(), self._nodes, _BEFORE_FIRST_BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.upsert(batch, batch_id)
         touched = batch.select("src").distinct()
-        edges = apply_states(
-            lookup(self._base, touched, ["src"], "left_semi"), self._changes.read(matching=touched)
-        )
+        edges = apply_states(self._base.read(touched), self._changes.read(matching=touched))
         self._sum_up(edges, touched.toDF("id"), batch_id)
 
     def result(self) -> DataFrame:
@@ -80,7 +80,8 @@ class LiveOutWeights(_LiveGraph):
 class LiveRanks(_LiveGraph):
     """Publishes all ranks after each batch, certified to be within ``max_error`` in L1.
 
-    Each batch starts from the ranks published before it, so small changes need few steps.
+    Each batch starts from the ranks published before it, so small changes need few steps. The loop
+    takes the stored edges as they lie and shuffles only the changes, unless they outgrow that.
     """
 
     def __init__(
@@ -102,9 +103,16 @@ class LiveRanks(_LiveGraph):
         published = self.ranks.manifest()
         if published and published.notes["batch_id"] >= batch_id:
             return
-        edges = apply_states(self._base, self._changes.read())
         start = self.ranks.read() if published else None
-        ranking = certified_pagerank(edges, self._nodes, self._max_error, self._damping, start)
+        with Scratch(self.spark) as scratch:
+            changes = scratch.table("changes", self._changes.read())
+            if self._base.has_room_for(changes):
+                edges, layout = self._base.patched(changes), self._base.layout
+            else:
+                edges, layout = apply_states(self._base.read(), changes), None
+            ranking = certified_pagerank(
+                edges, self._nodes, self._max_error, self._damping, start, layout
+            )
         self.ranks.publish(ranking.ranks, batch_id=batch_id, error_bound=ranking.error_bound)
         self.ranks.discard_superseded()
         ranking.release()

@@ -1,43 +1,53 @@
 """Backfill: run a stored table through a streaming job."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import scratch_path
-from linkloom.plans.sizing import partition_count
-from linkloom.session import temporary_settings
 from linkloom.sources.files import Folder
-from linkloom.streaming.base import StreamJob, finish
+from linkloom.streaming.base import StreamJob
 from linkloom.validation import require_at_least_one
 
+_CHECKSUM = "_CHECKSUM"
+
 
 def replay(rows: DataFrame, open_job: Callable[[], StreamJob], deliveries: int = 3) -> DataFrame:
     """Stream every row once, in no particular order, and return the job's result.
 
-    The rows arrive in an inbox folder in several deliveries. The job is opened anew for each and
-    stops after it, as it would under a scheduler, so all it knows comes from its own folder.
+    The rows are staged in the job's folder and move to an inbox there in several deliveries. The
+    job is opened anew for each and stops after it, as it would under a scheduler. A replay that was
+    stopped therefore goes on where it was. One of other rows into the same folder is refused.
     """
     require_at_least_one(deliveries=deliveries)
-    spark, row_count = rows.sparkSession, rows.count()
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    if row_count:
-        delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
-        dealt = rows.withColumn("delivery", delivery)
-        dealt.write.partitionBy("delivery").parquet(folder / "staged")
-    else:
-        # An empty table still makes one batch, in which the job creates its tables.
-        rows.write.parquet(folder / "staged/delivery=0")
-
+    spark, job = rows.sparkSession, open_job()
+    folder = Folder(spark, f"{job.folder}/replay")
+    _stage(rows, folder, deliveries)
     folder.create("inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-    # A new checkpoint takes its number of state partitions from this setting, for good.
-    state_partitions = {"spark.sql.shuffle.partitions": str(partition_count(spark, row_count))}
+    if folder.names("inbox/*"):
+        job.catch_up(reader.parquet(folder / "inbox"))
     for name in folder.names("staged/delivery=*"):
         folder.rename(f"staged/{name}", f"inbox/{name}")
+        job.catch_up(reader.parquet(folder / "inbox"))
         job = open_job()
-        with temporary_settings(spark, state_partitions):
-            query = job.start(reader.parquet(folder / "inbox"))
-        finish(query)
     return job.result()
+
+
+def _stage(rows: DataFrame, folder: Folder, deliveries: int) -> None:
+    """Deal the rows out under ``staged``, which appears only when complete, unless it exists."""
+    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
+    checksum = "{} rows, {}".format(*rows.agg(F.count("*"), hashes).first())
+    if folder.has("staged"):
+        if folder.read_text(f"staged/{_CHECKSUM}") != checksum:
+            raise ValueError(f"{folder.path} holds a replay of other rows")
+        return
+    draft = f"staging-{uuid.uuid4().hex}"
+    delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / draft)
+    if not folder.names(f"{draft}/delivery=*"):
+        # An empty table still makes one batch, in which the job creates its tables.
+        rows.write.parquet(folder / f"{draft}/delivery=0")
+    folder.write_text(f"{draft}/{_CHECKSUM}", checksum)
+    folder.rename(draft, "staged")

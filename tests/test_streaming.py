@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linkloom.queries import streams
 from linkloom.sources.published import PublishedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming import base
@@ -16,7 +17,8 @@ from linkloom.streaming.activity import DailyInlinks, LinkBursts
 from linkloom.streaming.edge_tables import LineIngest, LinkUpserts
 from linkloom.streaming.live_graph import LiveOutWeights, LiveRanks
 from tests.brute_force import SmallGraph, l1_distance
-from tests.support import arrow_table, by_key, edge_table, rows_of, vector_table
+from tests.odd_crawl import write_odd_crawl
+from tests.support import arrow_table, assert_same_rows, by_key, edge_table, rows_of, vector_table
 
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -57,14 +59,13 @@ def test_an_older_set_does_not_revive_a_deleted_link(spark, tmp_path, deliver):
     assert rows_of(job.result().drop("changed_at")) == [(0, 1, False, None, 1)]
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver, horizon):
+def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver):
     class FailsAfterWriting(DailyInlinks):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
             raise RuntimeError("stopped")
 
-    arguments = (spark, tmp_path / "job", 3600, horizon)
+    arguments = (spark, tmp_path / "job", 3600)
     just_in_time, too_late = change(2, 1, 7, None, delay=3600), change(3, 2, 7, 1.0, delay=3601)
     rows = [change(1, 0, 7, 2.0), just_in_time, too_late]
     with pytest.raises(StreamingQueryException):
@@ -74,6 +75,15 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver,
     assert rows_of(job.late.read().select("change_id")) == [(3,)]
 
 
+def test_repeats_are_known_years_later_without_streaming_state(spark, tmp_path, deliver):
+    job = partial(DailyInlinks, spark, tmp_path / "job", 3600)
+    deliver(job(), [change(1, 0, 7, 2.0)])
+    deliver(job(), [change(2, 0, 7, 1.0, second=10**8)])
+    counts = deliver(job(), [change(1, 0, 7, 2.0), change(3, 0, 7, 4.0)]).result()
+    assert rows_of(counts.select("sets", "set_weight")) == [(1, 1), (2, 6)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
 def test_a_late_row_joins_two_bursts(spark, tmp_path, deliver):
     def bursts(rows):
         job = deliver(LinkBursts(spark, tmp_path / "job", gap_seconds=600, min_sources=2), rows)
@@ -99,6 +109,17 @@ def test_a_node_that_loses_its_links_dangles_exactly(spark, tmp_path, deliver):
     }
 
 
+def test_a_batch_of_one_row_reads_only_its_bucket(spark, tmp_path, deliver):
+    edges = edge_table([(n, 0, 1) for n in range(100)])
+    job = LiveOutWeights(spark, tmp_path / "job", edges, spark.range(100))
+    files = list(tmp_path.glob("job/base_edges/**/*.parquet"))
+    others = [file for file in files if 5 not in pq.read_table(file)["src"].to_pylist()]
+    assert len(others) == len(files) - 1 > 0
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    assert by_key(deliver(job, [change(1, 5, 9, 2.0)]).result())[5] == (2, 3, False, False)
+
+
 def test_published_ranks_follow_the_graph_after_each_batch(spark, tmp_path, deliver):
     edges = edge_table([(0, 1), (1, 2)])
     job = partial(LiveRanks, spark, tmp_path / "job", edges, spark.range(4), max_error=0.01)
@@ -129,3 +150,43 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     rows.upsert(vector_table({1: 1}), 5)
     with pytest.raises(ValueError, match="checkpoint"):
         rows.upsert(vector_table({2: 1}), 0)
+
+
+@pytest.mark.parametrize(
+    "query, side_tables",
+    [
+        (streams.stream_edge_ingest, ["quarantine"]),
+        (streams.stream_edge_upserts, ["quarantine"]),
+        (streams.stream_out_weights, []),
+        (streams.stream_pagerank, []),
+        (streams.stream_daily_inlinks, ["late"]),
+        (streams.stream_link_bursts, []),
+    ],
+)
+def test_a_stopped_query_ends_like_an_unbroken_one(
+    spark, odd_crawl, tmp_path, monkeypatch, query, side_tables
+):
+    catch_up, calls = base.StreamJob.catch_up, []
+
+    def stop_at_the_second_delivery(job, stream):
+        calls.append(job)
+        if len(calls) == 2:
+            raise InterruptedError
+        catch_up(job, stream)
+
+    def tables_of(output):
+        result = query(spark, odd_crawl, str(output))
+        return [result, *(PublishedTable(spark, output / name).read() for name in side_tables)]
+
+    monkeypatch.setattr(base.StreamJob, "catch_up", stop_at_the_second_delivery)
+    with pytest.raises(InterruptedError):
+        tables_of(tmp_path / "stopped")
+    for resumed, unbroken in zip(tables_of(tmp_path / "stopped"), tables_of(tmp_path / "unbroken")):
+        assert_same_rows(resumed.toArrow(), unbroken.toArrow())
+    assert len(calls) == 2 + 2 + 3
+
+
+def test_a_replay_of_other_rows_into_the_same_folder_is_refused(spark, odd_crawl, tmp_path):
+    streams.stream_edge_upserts(spark, odd_crawl, str(tmp_path / "job"))
+    with pytest.raises(ValueError, match="other rows"):
+        streams.stream_edge_upserts(spark, write_odd_crawl(tmp_path, 1), str(tmp_path / "job"))
