@@ -78,6 +78,16 @@ class Blocking:
         entries = self.slots(blocks).select(self._id("block_id", "slot").alias("id"), "value")
         return entries.dropna(subset="id")
 
+    def with_values(self, rows: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
+        """Add a block vector's value at each row's ``id``, 0 where it has no finite one.
+
+        Rows meet whole blocks in the join, so the vector is never unfolded.
+        """
+        keyed = rows.withColumn("_block", floor_div("id", self.size))
+        joined = lookup(keyed, blocks.selectExpr("block_id AS _block", "vals"), ["_block"], "left")
+        value = finite_or_zero(F.get("vals", self._slot("id")))
+        return joined.select(*rows.columns, value.alias(name))
+
     def multiply(self, tiles: DataFrame, blocks: DataFrame) -> DataFrame:
         """A block matrix times a block vector, as a block vector.
 

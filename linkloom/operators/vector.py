@@ -64,9 +64,23 @@ def zero_nodes(x: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def dot(x: DataFrame, y: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The inner product of each vector in ``x`` with the one vector ``y``, as ``(*by, dot)``."""
-    factors = y.select("id", F.col("value").alias("factor"))
-    products = lookup(x, factors, ["id"], "left") if by else x.join(factors, "id")
-    return products.groupBy(*by).agg(or_zero(F.sum(F.col("value") * F.col("factor"))).alias("dot"))
+    if by:
+        return inner_products(with_values(x, y, "dot"), ["dot"], by)
+    return inner_products(x.join(y.select("id", F.col("value").alias("dot")), "id"), ["dot"])
+
+
+def with_values(
+    rows: DataFrame, y: DataFrame, name: str, *, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the value of ``y`` at each row's ``id``, null where it stores none. Ids may be hot."""
+    values = y.select("id", F.col("value").alias(name))
+    return lookup(rows, values, ["id"], "left", skewed_like=skewed_like)
+
+
+def inner_products(x: DataFrame, factors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Replace each of the columns ``factors`` by its inner product with ``value``, in one pass."""
+    sums = (or_zero(F.sum(F.col("value") * F.col(name))).alias(name) for name in factors)
+    return x.groupBy(*by).agg(*sums)
 
 
 def l1_norm(x: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from linkloom.jobs.ranking import rank_edge_files
 from linkloom.operators import lines
 from linkloom.operators.edges import join_ends
 from linkloom.plans.ordering import running_totals
+from linkloom.plans.scratch import materialize
 from linkloom.queries import sql
 from linkloom.queries.crawl import COARSE_RUN, Crawl, output_folder, report_ranks
 from linkloom.sources.edge_files import read_lines
@@ -106,7 +107,7 @@ def graph_renumber_export(spark: SparkSession, folder: str, output: str | None =
     """Export the graph under gapless ids ordered by site, and read it back beside the old ids."""
     crawl, output = Crawl(spark, folder), output_folder(spark, output)
     mapping, text_folder = export_renumbered(
-        crawl.graph, crawl.sited_nodes, f"{output}/mapping", f"{output}/edges"
+        materialize(crawl.graph), crawl.sited_nodes, f"{output}/mapping", f"{output}/edges"
     )
     exported = lines.valid_lines(lines.parse_lines(read_lines(spark, text_folder)))
     old_ids = mapping.selectExpr("new_id AS id", "old_id AS old")

@@ -56,7 +56,7 @@ SELECT src AS id, sum(abs(weight)) AS value FROM matrix GROUP BY src"""
 def matrix_row_divide(spark: SparkSession, folder: str) -> DataFrame:
     """The link matrix with each row divided by its entry in ``score_a``."""
     crawl = Crawl(spark, folder)
-    return matrix.divide_rows(crawl.matrix, crawl.vector("score_a"))
+    return matrix.divide_rows(materialize(crawl.matrix), crawl.vector("score_a"))
 
 
 MATRIX_ROW_DIVIDE_SQL = f"""WITH {sql.MATRIX}, {sql.VECTORS}
@@ -95,7 +95,7 @@ SELECT true, dst, sum(weight * value) FROM matrix JOIN score_a x ON x.id = src G
 def matvec_partials(spark: SparkSession, folder: str) -> DataFrame:
     """What each block of sources sends to each destination when they hold ``score_a``."""
     crawl = Crawl(spark, folder)
-    return matrix.partial_products(crawl.matrix, crawl.vector("score_a"), BLOCKS.size)
+    return matrix.partial_products(materialize(crawl.matrix), crawl.vector("score_a"), BLOCKS.size)
 
 
 MATVEC_PARTIALS_SQL = f"""WITH {sql.MATRIX}, {sql.VECTORS}

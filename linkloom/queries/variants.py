@@ -14,6 +14,7 @@ from linkloom.operators.personalised import (
     rank_with_trust,
     rank_without_spam,
 )
+from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 from linkloom.queries import sql
 from linkloom.queries.crawl import REPORT_STEPS, Crawl, output_folder, report_ranks
@@ -51,7 +52,8 @@ SELECT id, rank FROM ranks"""
 def site_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of sites, by the summed positive links between their pages."""
     crawl = Crawl(spark, folder)
-    between = edges.collapse(crawl.links, crawl.sited_nodes, "site_id").where("src <> dst")
+    links = materialize(crawl.links)
+    between = edges.collapse(links, crawl.sited_nodes, "site_id").where("src <> dst")
     sites = crawl.pages.select(F.col("site_id").alias("id")).dropna().groupBy("id").count()
     if sites.isEmpty():
         return sites.selectExpr("id AS site_id", "count AS node_count", "0D AS rank")
@@ -70,7 +72,8 @@ SELECT id AS site_id, node_count, rank FROM ranks JOIN sites USING (id)"""
 def within_site_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of every site's pages by its internal positive links alone."""
     crawl = Crawl(spark, folder)
-    return pagerank_within_groups(crawl.links, crawl.sited_nodes, "site_id", REPORT_STEPS)
+    links = materialize(crawl.links)
+    return pagerank_within_groups(links, crawl.sited_nodes, "site_id", REPORT_STEPS)
 
 
 WITHIN_SITE_PAGERANK_SQL = f"""WITH RECURSIVE {_SITE_LINKS},

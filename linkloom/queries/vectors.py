@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.merge import merge_vector
 from linkloom.operators import vector
 from linkloom.operators.pagerank import DAMPING
+from linkloom.plans.scratch import materialize
 from linkloom.queries import sql
 from linkloom.queries.crawl import BLOCKS, Crawl, output_folder
 from linkloom.sources.published import publish
@@ -88,10 +89,12 @@ WHERE id NOT IN (SELECT id FROM score_a WHERE value <> 0)"""
 
 def vector_dot(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored vector's inner product with ``score_b`` and with the block vector."""
-    crawl, by = Crawl(spark, folder), ["vector_name"]
-    sparse = vector.dot(crawl.vectors, crawl.vector("score_b"), by).toDF(*by, "dot_sparse")
-    dense = vector.dot(crawl.vectors, crawl.reading_time, by).toDF(*by, "dot_dense")
-    return sparse.join(dense, by)
+    crawl = Crawl(spark, folder)
+    entries = materialize(crawl.vectors)
+    score_b = entries.where(F.col("vector_name") == "score_b")
+    aligned = BLOCKS.with_values(entries, crawl.table("vector_blocks"), "dot_dense")
+    aligned = vector.with_values(aligned, score_b, "dot_sparse", skewed_like=entries)
+    return vector.inner_products(aligned, ["dot_sparse", "dot_dense"], by=["vector_name"])
 
 
 VECTOR_DOT_SQL = f"""WITH {sql.VECTORS}, {sql.READING_TIME}

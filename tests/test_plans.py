@@ -7,17 +7,26 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators.pagerank import RankSettings, pagerank
+from linkloom.operators.vector import dot
+from linkloom.operators.walks import related_nodes
+from linkloom.plans.introspect import broadcast_threshold, estimated_bytes
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals, top_per_group, with_next
 from linkloom.plans.scratch import Scratch, checkpoint_root
 from linkloom.plans.sizing import MAX_PARTITION_ROWS, partition_count
 from linkloom.plans.skew import HotKeys, lookup
-from linkloom.queries.vectors import vector_add
-from tests.support import edge_table, rows_of, table, vector_table
+from linkloom.plans.stored_edges import StoredEdges
+from linkloom.queries.crawl import BLOCKS, Crawl
+from linkloom.queries.vectors import vector_add, vector_dot
+from tests.odd_crawl import write_odd_crawl
+from tests.support import by_key, by_pair, edge_table, rows_of, table, vector_table
 
 
 def operators_of(frame) -> list[str]:
@@ -83,6 +92,18 @@ def test_concurrent_runs_leave_the_settings_as_they_were(spark):
     assert spark.conf.getAll == settings_before
 
 
+def test_the_callers_settings_are_untouched_while_a_step_runs(spark, monkeypatch):
+    before, during, checkpoint = spark.conf.getAll, [], Scratch.checkpoint
+
+    def record(scratch, name, rows):
+        during.append(spark.conf.getAll)
+        return checkpoint(scratch, name, rows)
+
+    monkeypatch.setattr(Scratch, "checkpoint", record)
+    pagerank(edge_table([(0, 1)]), spark.range(2), RankSettings.fixed(1))
+    assert during == [before, before]
+
+
 def test_a_run_stays_in_the_session_it_was_given(spark):
     session = spark.newSession()
     ring = session.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst", "1D AS weight")
@@ -99,6 +120,57 @@ def test_the_edges_of_a_hot_source_are_spread(spark):
     assert largest_partition_share(sent) < 1 / loop.partitions + 0.15
 
 
+def test_the_walkers_on_a_page_behind_a_hub_are_spread(spark, as_if_large, monkeypatch):
+    join, shares = HotKeys.join_in_place, []
+
+    def record(hot, tickets, pieces):
+        joined = join(hot, tickets, pieces)
+        if not (behind_hub := joined.where("src = 1")).isEmpty():
+            shares.append(largest_partition_share(behind_hub))
+        return joined
+
+    monkeypatch.setattr(HotKeys, "join_in_place", record)
+    edges = edge_table([(0, 1), (1, 2), *((source, 0) for source in range(10, 1000))])
+    related = related_nodes(edges, spark.range(10, 1000), 0.02)
+    assert related.where("id = 2 AND abs(score - 0.193) < 0.01").count() == 990
+    assert len(shares) == 1 and shares[0] < 0.35
+
+
+def test_stored_edges_are_patched_and_cached_without_being_shuffled(spark, as_if_large, tmp_path):
+    weights = {(0, n): 1 for n in range(60)} | {(n, 0): 2 for n in range(1, 9)}
+    edges = edge_table([(*pair, weight) for pair, weight in weights.items()])
+    StoredEdges(tmp_path / "it's here", edges, spark.range(60))
+    stored = StoredEdges(tmp_path / "it's here", edge_table([]), spark.range(60))
+    changes = edge_table([(0, 5, None), (0, 6, 3), (9, 9, 4), (7, 7, None)])
+    assert stored.layout.hot and stored.has_room_for(changes)
+    assert not stored.has_room_for(edge_table([(1, n) for n in range(60)]))
+    assert stored.read(spark.range(2).toDF("src")).count() == 61
+
+    with LinkLoop(stored.patched(changes), layout=stored.layout) as loop:
+        sent = loop.forward.send(spark.range(60)).select("src", "dst", "weight")
+        assert by_pair(loop.save(sent)) | {(0, 5): 1} == weights | {(0, 6): 3, (9, 9): 4}
+        assert sent.count() == len(weights)
+        cached = sent._jdf.queryExecution().optimizedPlan().toString()
+    assert cached.count("Exchange") == 1 and "Bucketed: true" in cached.partition("Exchange")[0]
+
+
+def test_tables_that_only_look_small_are_not_broadcast(spark, tmp_path, capsys):
+    folder = write_odd_crawl(tmp_path)
+    offsets = np.arange(0, 8_000_001, 8, dtype=np.int32)
+    uniform = pa.ListArray.from_arrays(offsets, np.ones(offsets[-1]))
+    blocks = {"block_id": np.arange(10**6), "vals": uniform}
+    pq.write_table(pa.table(blocks), tmp_path / "vector_blocks.parquet")
+    crawl = Crawl(spark, folder)
+    assert estimated_bytes(crawl.table("vector_blocks")) < broadcast_threshold(spark)
+    BLOCKS.with_values(crawl.vectors, crawl.table("vector_blocks"), "factor").explain()
+    dot(crawl.vectors, crawl.reading_time, ["vector_name"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+    inside = crawl.vector("score_a").where("id BETWEEN 0 AND 1000 AND id % 64 < 8")
+    products = by_key(vector_dot(spark, folder).drop("dot_sparse"))
+    assert products["score_a"] == inside.agg(F.sum("value")).first()[0]
+
+
 def test_exact_copies_of_one_row_are_spread(spark, as_if_large):
     copies = spark.range(0, 4000, numPartitions=40).select((F.col("id") * 0).alias("id"))
     assert largest_partition_share(lookup(copies, vector_table({0: 1}), ["id"])) < 0.35
