@@ -7,7 +7,7 @@ steps the news leaps along such chains by pointer doubling, in logarithmically m
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from linkloom.plans.scratch import Scratch
 from linkloom.plans.skew import lookup
 
 STEPS_BETWEEN_LEAPS = 16
+# An index page links to a whole chain but does not lie on it, so trails avoid hubs. What counts as
+# a hub changes from one leap to the next, since no single degree suits every site.
+_HUB_DEGREES = (16, 256, 4, 4096)
 
 
 def _unchanged(label: Column, _edges: Column) -> Column:
@@ -52,23 +55,39 @@ def spread_minima(
     ``seeds`` has every node's ``id`` and first labels, null where it has none. Returns the labels
     and whether they are final, which they always are without ``max_steps``.
     """
-    totals = [F.count_if(flood.fresh).alias(flood.fresh) for flood in floods]
     with LinkLoop(edges.select("src", "dst"), seeds.count()) as loop:
-        state = seeds.withColumns({flood.fresh: F.col(flood.label).isNotNull() for flood in floods})
-        running = list(floods)
-        for step in count(1):
-            stepped = state
+        state, final = _spread(loop, seeds, floods, max_steps, STEPS_BETWEEN_LEAPS)
+    return state.select(*seeds.columns), final
+
+
+def _spread(
+    loop: LinkLoop,
+    seeds: DataFrame,
+    floods: Sequence[Flood],
+    max_steps: int | None,
+    steps_between_leaps: int,
+) -> tuple[DataFrame, bool]:
+    """``spread_minima`` within a loop. The state keeps its ``fresh`` columns."""
+    totals = [F.count_if(flood.fresh).alias(flood.fresh) for flood in floods]
+    state = seeds.withColumns({flood.fresh: F.col(flood.label).isNotNull() for flood in floods})
+    running, hub_degrees, name = list(floods), cycle(_HUB_DEGREES), floods[0].label
+    for step in count(1):
+        stepped = state
+        for flood in running:
+            offer = F.min(flood.carry(F.col(flood.label), F.lit(1))).alias("_offer")
+            offers = flood.links(loop).gather(state.where(flood.fresh), offer)
+            stepped = _accept(stepped.withColumn(flood.fresh, F.lit(False)), offers, flood)
+        state, observed = loop.save_and_total(stepped, [*totals, F.count("*").alias("nodes")], name)
+        running = [flood for flood in floods if observed[flood.fresh]]
+        if not running or step == max_steps:
+            return state, not running
+        if step % steps_between_leaps == 0:
+            hub_degree = next(hub_degrees)
             for flood in running:
-                offer = F.min(flood.carry(F.col(flood.label), F.lit(1))).alias("_offer")
-                offers = flood.links(loop).gather(state.where(flood.fresh), offer)
-                stepped = _accept(stepped.withColumn(flood.fresh, F.lit(False)), offers, flood)
-            state, changed = loop.save_and_total(stepped, totals)
-            running = [flood for flood in floods if changed[flood.fresh]]
-            if not running or step == max_steps:
-                return state.select(*seeds.columns), not running
-            if step % STEPS_BETWEEN_LEAPS == 0:
-                for flood in running:
-                    state = _leap(loop, state, flood)
+                with Scratch(state.sparkSession) as scratch:
+                    trails = _first_trails(loop, scratch, state, flood, hub_degree, seed=step)
+                    offers = _leap(scratch, trails, flood, longest=observed["nodes"])
+                    state = loop.save(_accept(state, offers, flood), name)
 
 
 def _accept(state: DataFrame, offers: DataFrame, flood: Flood) -> DataFrame:
@@ -79,57 +98,61 @@ def _accept(state: DataFrame, offers: DataFrame, flood: Flood) -> DataFrame:
     return state.join(offers, "id", "left").withColumns(columns).drop("_offer")
 
 
-def _leap(loop: LinkLoop, state: DataFrame, flood: Flood) -> DataFrame:
-    """Pull labels from ever further upstream, doubling the distance until nothing improves.
+def _first_trails(
+    loop: LinkLoop, scratch: Scratch, state: DataFrame, flood: Flood, hub_degree: int, seed: int
+) -> DataFrame:
+    """Three trails of one edge from each node upstream, as ``(key, pointer, length, best)``.
 
-    Each node starts a trail through its lowest and one through its highest upstream neighbour.
-    A trail goes on through a neighbour other than the one it came from, so it runs the length of
-    a chain even if that is linked both ways. Trails are real paths, so no label falls too far.
+    Two go through its lowest and its highest neighbour, hubs last, and keep to their side unless
+    that would lead straight back; so they run the length of a chain even if it is linked both ways.
+    The third follows the best labels so far, which carries a correction down a whole path at once.
     """
+    links, label = flood.links(loop), F.col(flood.label)
     upstream = F.col("dst" if flood.backward else "src")
-    neighbours = flood.links(loop).gather(
-        state.select("id"), F.min(upstream).alias("low"), F.max(upstream).alias("high")
+    is_hub = F.col("_degree") > hub_degree
+    orders = [
+        F.struct(is_hub, upstream),
+        F.struct(is_hub, F.bitwise_not(upstream)),
+        F.struct(label.isNull(), label, is_hub, F.xxhash64(F.lit(seed), "src", "dst")),
+    ]
+    choices = F.array(*(F.min_by(upstream, order) for order in orders)).alias("choices")
+    senders = state.select("id", label).join(links.totals(F.count("*").alias("_degree")), "id")
+    stops = state.select("id", label.alias("label"))
+    stops = scratch.table("stops", stops.join(links.gather(senders, choices), "id", "left"))
+
+    starts = stops.select("id", "label", F.posexplode("choices").alias("side", "via"))
+    side = F.col("side")
+    turns = (side < 2) & (F.get("choices", side) == F.col("id"))
+    next_side = F.when(turns, 1 - side).otherwise(side)
+    return lookup(starts, stops.toDF("via", "ahead", "choices"), ["via"]).select(
+        F.struct("id", "side").alias("key"),
+        F.struct(F.col("via").alias("id"), next_side.alias("side")).alias("pointer"),
+        F.lit(1).cast("bigint").alias("length"),
+        F.least("label", flood.carry(F.col("ahead"), F.lit(1))).alias("best"),
     )
-    stops = state.select("id", F.col(flood.label).alias("label")).join(neighbours, "id", "left")
-    with Scratch(state.sparkSession) as scratch:
-        stops = scratch.table("stops", stops)
-        starts = stops.dropna(subset="low").select(
-            "id", "label", F.explode(F.array_distinct(F.array("low", "high"))).alias("via")
-        )
-        ahead = stops.select(F.col("id").alias("via"), F.col("label").alias("ahead"), "low", "high")
-        onward = F.when(F.col("low") == F.col("id"), F.col("high")).otherwise(F.col("low"))
-        trails = lookup(starts, ahead, ["via"]).select(
-            F.struct("id", "via").alias("key"),
-            F.struct(F.col("via").alias("id"), onward.alias("via")).alias("pointer"),
-            F.lit(1).cast("bigint").alias("length"),
-            F.least("label", flood.carry(F.col("ahead"), F.lit(1))).alias("best"),
-        )
-        best = F.least("best", flood.carry(F.col("far.best"), F.col("length")))
-        trails = _double(scratch, trails, {"best": best}, ~best.eqNullSafe(F.col("best")))
-        offers = trails.groupBy(F.col("key.id").alias("id")).agg(F.min("best").alias("_offer"))
-        return loop.save(_accept(state, offers, flood))
 
 
-def _double(
-    scratch: Scratch, trails: DataFrame, updates: dict[str, Column], progress: Column
-) -> DataFrame:
-    """Pointer doubling over ``(key, pointer, length, ...)``, until no row makes ``progress``.
+def _leap(scratch: Scratch, trails: DataFrame, flood: Flood, longest: int) -> DataFrame:
+    """``(id, _offer)``: labels from ever further up the trails, by pointer doubling.
 
-    The expressions see the row that is pointed at as the struct ``far``, null if there is none.
+    Doubling ends when nothing improves, or when trails exceed the ``longest`` path without a cycle.
+    Trails are real paths, so no label falls too far.
     """
+    best = F.least("best", flood.carry(F.col("far.best"), F.col("length")))
     columns = {
-        **updates,
+        "best": best,
         "pointer": F.col("far.pointer"),
         "length": F.col("length") + or_zero("far.length"),
-        "progress": progress,
+        "progress": ~best.eqNullSafe(F.col("best")),
     }
     trails = scratch.table("trails", trails)
-    while True:
+    for _ in range(longest.bit_length()):
         far = trails.select(F.col("key").alias("pointer"), F.struct("*").alias("far"))
         doubled = lookup(trails, far, ["pointer"], "left").withColumns(columns).drop("far")
         trails = scratch.table("trails", doubled)
         if trails.where("progress").isEmpty():
-            return trails
+            break
+    return trails.groupBy(F.col("key.id").alias("id")).agg(F.min("best").alias("_offer"))
 
 
 def nearest_source(edges: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFrame:
@@ -152,29 +175,21 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``removed_in`` is the wave, from 1, and null for the nodes that can reach a cycle.
     """
-    # ``remaining`` counts the successors whose removal has not been announced, and ``successors``
-    # is the XOR of their ids, which names the last one. ``wave`` is the earliest wave that the
-    # announcements so far allow.
-    news = [
-        F.count("*").alias("gone"),
-        F.bit_xor("dst").alias("gone_ids"),
-        F.max("removed_in").alias("gone_in"),
-    ]
+    # ``remaining`` counts the successors whose removal has not been announced, and ``wave`` is the
+    # earliest wave that the announcements so far allow.
+    news = [F.count("*").alias("gone"), F.max("removed_in").alias("gone_in")]
     remaining = F.col("remaining") - or_zero("gone")
     wave = F.greatest("wave", F.col("gone_in") + 1)
     falls = F.col("removed_in").isNull() & (remaining == 0)
     updated = [
         "id",
         remaining.alias("remaining"),
-        F.col("successors").bitwiseXOR(or_zero("gone_ids")).alias("successors"),
         wave.alias("wave"),
         F.when(falls, wave).otherwise(F.col("removed_in")).alias("removed_in"),
         falls.alias("fresh"),
     ]
     with LinkLoop(edges.select("src", "dst"), nodes.count()) as loop:
-        degrees = loop.edges.groupBy(F.col("src").alias("id")).agg(
-            F.count("*").alias("remaining"), F.bit_xor("dst").alias("successors")
-        )
+        degrees = loop.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("remaining"))
         stepped = nodes.select("id").join(degrees, "id", "left").fillna(0)
         stepped = stepped.selectExpr(
             "*", "1L AS wave", "IF(remaining = 0, 1L, NULL) AS removed_in", "remaining = 0 AS fresh"
@@ -184,7 +199,7 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             if not totals["fresh"]:
                 break
             if step % STEPS_BETWEEN_LEAPS == 0:
-                state = _peel_chains(loop, state)
+                state = _peel_deep(loop, state)
             announced = loop.backward.gather(state.where("fresh"), *news)
             stepped = state.join(announced, "id", "left").select(updated)
     return state.select(
@@ -192,26 +207,27 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _peel_chains(loop: LinkLoop, state: DataFrame) -> DataFrame:
-    """Remove at once every chain of single remaining successors that ends in a removed node."""
-    removed = F.col("removed_in").isNotNull()
-    trails = state.where(F.col("fresh") | (~removed & (F.col("remaining") == 1))).select(
-        F.col("id").alias("key"),
-        F.when(~removed, F.col("successors")).alias("pointer"),
-        F.lit(1).cast("bigint").alias("length"),
-        F.coalesce("removed_in", "wave").alias("earliest"),
-        removed.alias("doomed"),
+def _peel_deep(loop: LinkLoop, state: DataFrame) -> DataFrame:
+    """Remove at once every node whose wave can be proved, however far off that wave is.
+
+    A node's wave is the length of its longest path to a dead end, so negated waves spread like
+    distances. They never settle on a cycle, and get only a few leaps. A wave is proved if neither
+    its node nor any that this node reaches is still changing or without one.
+    """
+    depth = Flood("depth", backward=True, carry=lambda label, edge_count: label - edge_count)
+    known = state.select("id", (-F.col("removed_in")).alias("depth"))
+    depths, _ = _spread(loop, known, [depth], max_steps=7, steps_between_leaps=2)
+    unsettled = F.when(F.col(depth.fresh) | F.col("depth").isNull(), True).alias("doubted")
+    doubts, _ = _spread(
+        loop,
+        depths.select("id", "depth", unsettled),
+        [Flood("doubted", backward=True)],
+        max_steps=None,
+        steps_between_leaps=STEPS_BETWEEN_LEAPS,
     )
-    learns = F.coalesce("far.doomed", F.lit(False))
-    updates = {
-        "earliest": F.greatest("earliest", F.col("far.earliest") + F.col("length")),
-        "doomed": F.col("doomed") | learns,
+    proved = doubts.where("doubted IS NULL").select("id", (-F.col("depth")).alias("proved"))
+    columns = {
+        "removed_in": F.coalesce("removed_in", "proved"),
+        "fresh": F.col("fresh") | (F.col("removed_in").isNull() & F.col("proved").isNotNull()),
     }
-    with Scratch(state.sparkSession) as scratch:
-        doomed = _double(scratch, trails, updates, learns).where("doomed")
-        settled = state.join(doomed.select(F.col("key").alias("id"), "earliest"), "id", "left")
-        columns = {
-            "removed_in": F.coalesce("removed_in", "earliest"),
-            "fresh": F.col("earliest").isNotNull(),
-        }
-        return loop.save(settled.withColumns(columns).drop("earliest"))
+    return loop.save(state.join(proved, "id", "left").withColumns(columns).drop("proved"))

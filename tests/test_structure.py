@@ -109,6 +109,20 @@ class TestLongChains:
         assert by_key(peel_dead_ends(*tables(graph))) == graph.peel()
         assert step_count() < 25
 
+    @pytest.mark.parametrize("shape", ["indexed chain", "ladder", "falling ladder"])
+    def test_deep_graphs_that_are_not_plain_chains(self, step_count, shape):
+        if shape == "indexed chain":
+            pages = self.ids
+            edges = path(pages) + [(index, page) for index in (-1, 9999) for page in pages]
+        else:
+            pages = sorted(self.ids, reverse=shape == "falling ladder")
+            edges = path(pages) + list(zip(pages, pages[2:]))
+        graph = SmallGraph([-1, 9999, *pages], edges)
+        nearest = nearest_source(*tables(graph), node_table(pages[:1]))
+        assert by_key(nearest) == graph.nearest(pages[:1])
+        assert by_key(peel_dead_ends(*tables(graph))) == graph.peel()
+        assert step_count() < 60
+
     def test_weak_components(self, step_count):
         graph = SmallGraph(self.ids, path(self.ids[:900]) + path(self.ids[900:905]))
         assert by_key(weak_components(*tables(graph))) == graph.weak_components()
