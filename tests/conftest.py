@@ -32,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -41,9 +43,11 @@ def odd_crawl(tmp_path_factory):
 
 
 @pytest.fixture(params=["odd rows", "sf0.001"])
-def folder(request, odd_crawl, data_dir):
+def folder(request, odd_crawl):
     """Each of the two crawls that are small enough for brute force."""
-    return odd_crawl if request.param == "odd rows" else f"{data_dir}/{request.param}"
+    if request.param == "odd rows":
+        return odd_crawl
+    return f"{request.getfixturevalue('data_dir')}/{request.param}"
 
 
 @pytest.fixture
