@@ -1,13 +1,16 @@
 """Merges into published tables.
 
-A merge adds a ``status`` column that relates each row to the table as it was first published:
-``kept``, ``updated`` or ``inserted``. Repeating a merge therefore changes nothing.
+A merge of rows adds a ``status`` column that relates each row to the table as it was first
+published: ``kept``, ``updated`` or ``inserted``. Repeating a merge therefore changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.jobs.ingest import checked_lines
+from linkloom.operators.blocks import Blocking
 from linkloom.operators.changes import latest_states, link_states, unusable_changes
+from linkloom.operators.lines import last_line_per_pair
 from linkloom.sources.published import PublishedTable, publish
 
 
@@ -22,6 +25,36 @@ def merge_vector(updates: DataFrame, table_path: str) -> DataFrame:
     return _merge(updates, table_path, ["id"], "value")
 
 
+def store_tiles(tiles: DataFrame, block_size: int, table_path: str) -> DataFrame:
+    """Publish a block matrix as a table into which lines can be loaded."""
+    return publish(Blocking(block_size).tidy(tiles), table_path, block_size=block_size)
+
+
+def load_lines_into_tiles(
+    lines: DataFrame,
+    block_size: int,
+    table_path: str,
+    *,
+    nodes: DataFrame | int | None = None,
+    quarantine_path: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Write the edges of ``(file_name, line_id, line_text)`` into a block table, which may be new.
+
+    A pair's last valid line overwrites or inserts its cell. Bad lines, and those with an id that is
+    not among the ``nodes`` or, without them, is negative, are published at ``quarantine_path`` if
+    there is one. If ``strict``, any such line fails the load and leaves the table as it was.
+    """
+    blocking, table = Blocking(block_size), PublishedTable(lines.sparkSession, table_path)
+    stored = table.manifest()
+    if stored and (stored_size := stored.notes.get("block_size")) != block_size:
+        raise ValueError(f"{table_path} has block size {stored_size}, not {block_size}")
+    with checked_lines(lines, 2**63 if nodes is None else nodes, quarantine_path, strict) as valid:
+        edges = last_line_per_pair(valid)
+        tiles = blocking.overwrite(table.read(), edges) if stored else blocking.tile(edges)
+        return table.publish(tiles, block_size=block_size)
+
+
 def _merge(updates: DataFrame, path: str, keys: list[str], value: str) -> DataFrame:
     """Upsert one row per key; a null value deletes."""
     table = PublishedTable(updates.sparkSession, path)

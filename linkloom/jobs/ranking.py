@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.ingest import ingest_edge_files
+from linkloom.jobs.ingest import checked_lines, ingest_edge_files
 from linkloom.operators.blocks import Blocking
 from linkloom.operators.edges import among
 from linkloom.operators.history import months_seen, pagerank_at_month_ends
+from linkloom.operators.lines import last_line_per_pair
 from linkloom.operators.matrix import divide_rows
 from linkloom.operators.pagerank import (
     DAMPING,
@@ -71,6 +72,29 @@ def rank_edge_files(
     return read_rank_text(spark, output_path)
 
 
+def rank_lines(
+    lines: DataFrame,
+    node_count: int,
+    damping: float = DAMPING,
+    *,
+    max_steps: int = RankSettings.max_steps,
+    tolerance: float = RankSettings.tolerance,
+    check_interval: int = RankSettings.check_interval,
+    quarantine_path: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Take ``(file_name, line_id, line_text)`` to ``(id, rank)`` for the nodes 0 to N-1.
+
+    Bad lines, and those with another id, are left out and published at ``quarantine_path`` if there
+    is one. If ``strict``, any such line fails the call.
+    """
+    settings = RankSettings(damping, max_steps, tolerance, check_interval)
+    require_at_least_one(node_count=node_count)
+    with checked_lines(lines, node_count, quarantine_path, strict) as valid:
+        nodes = lines.sparkSession.range(node_count)
+        return pagerank(last_line_per_pair(valid), nodes, settings).ranks
+
+
 def rank_to_table(
     edges: DataFrame, nodes: DataFrame, path: str, settings: RankSettings = RankSettings()
 ) -> DataFrame:

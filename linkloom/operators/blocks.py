@@ -63,6 +63,19 @@ class Blocking:
             .dropna(subset=["src", "dst"])
         )
 
+    def tidy(self, tiles: DataFrame) -> DataFrame:
+        """The same matrix with repeated cells added up, and no unusable cell or empty tile."""
+        return _pack(self._summed_cells(tiles))
+
+    def overwrite(self, tiles: DataFrame, matrix: DataFrame) -> DataFrame:
+        """Write a matrix's edges over the cells of tidy tiles. Other tiles are not unpacked."""
+        written = materialize(self.locate(matrix))
+        touched = written.select(*_TILE).distinct()
+        stored = self.cells(tiles.join(touched, list(_TILE), "left_semi"))
+        kept = stored.join(written, [*_TILE, *_CELL], "left_anti")
+        untouched = tiles.join(touched, list(_TILE), "left_anti")
+        return untouched.unionByName(_pack(kept.unionByName(written)))
+
     def fold(self, x: DataFrame) -> DataFrame:
         """Pack a vector into full blocks, 0 where it stores nothing. Empty blocks are left out."""
         block_id = floor_div("id", self.size).alias("block_id")

@@ -20,11 +20,11 @@ def drop_comments(lines: DataFrame) -> DataFrame:
     return lines.where(~is_comment("line_text"))
 
 
-def parse_lines(lines: DataFrame, nodes: DataFrame | NodeSet | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, nodes: DataFrame | NodeSet | int | None = None) -> DataFrame:
     """Add ``src``, ``dst``, ``weight`` and ``status`` to every line.
 
-    Ids are checked against ``nodes`` if given. Only ``valid`` lines are sure to have all three
-    values.
+    Ids are checked against ``nodes`` if given, where a number N stands for the ids 0 to N-1. Only
+    ``valid`` lines are sure to have all three values.
     """
     # Passing through a generator stops Spark from copying the text work into later filters.
     text = F.struct(line_form("line_text").alias("form"), split_fields("line_text").alias("fields"))
@@ -38,7 +38,9 @@ def parse_lines(lines: DataFrame, nodes: DataFrame | NodeSet | None = None) -> D
         F.when(form == "valid", F.get(fields, 2).try_cast("double")).alias("weight"),
     )
     is_unknown = F.lit(False)
-    if nodes is not None:
+    if isinstance(nodes, int):
+        is_unknown = (F.least("src", "dst") < 0) | (F.greatest("src", "dst") > nodes - 1)
+    elif nodes is not None:
         parsed = (nodes if isinstance(nodes, NodeSet) else NodeSet(nodes)).mark(parsed)
         is_unknown = ~F.col("joins_nodes")
     # Numbers that are spelt well may still be too large for their type.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.jobs.ingest import export_renumbered, ingest_edge_files
-from linkloom.jobs.ranking import rank_edge_files
+from linkloom.jobs.ranking import rank_edge_files, rank_lines
 from linkloom.operators import lines
 from linkloom.operators.edges import join_ends
 from linkloom.plans.ordering import running_totals
@@ -92,6 +92,19 @@ PAGERANK_FILE_JOB_SQL = f"""WITH RECURSIVE {sql.LINES},
 SELECT id, rank FROM ranks_steps JOIN stop ON k = last_step"""
 
 
+def pagerank_from_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rank the table of edge-list lines in one call, taking the nodes to be 0 to N-1."""
+    crawl, quarantine = Crawl(spark, folder), f"{output_folder(spark, output)}/quarantine"
+    return rank_lines(crawl.table("edge_lines"), crawl.nodes.count(), quarantine_path=quarantine)
+
+
+PAGERANK_FROM_LINES_SQL = f"""WITH RECURSIVE
+{sql.lines(f"least(src, dst) >= 0 AND greatest(src, dst) < {sql.NODE_COUNT}")},
+numbers AS (SELECT row_number() OVER () - 1 AS id FROM graph_nodes),
+{sql.ranking("ranks", "text_edges", 100, "numbers")}, {sql.stopping("ranks", 100, 1e-6, 3)}
+SELECT id, rank FROM ranks_steps JOIN stop ON k = last_step"""
+
+
 def rank_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the graph's ranks as ``(id,rank)`` text and read them back."""
     crawl, output = Crawl(spark, folder), output_folder(spark, output)

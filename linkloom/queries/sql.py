@@ -56,7 +56,10 @@ changed_graph AS (
     SELECT * FROM graph ANTI JOIN decided USING (src, dst)
     UNION ALL SELECT src, dst, weight FROM decided WHERE op = 'set' AND {JOINS_NODES})"""
 
-LINES = rf"""fields AS (
+
+def lines(joins_nodes: str) -> str:
+    """Defines ``lines`` and ``text_edges``, given the condition that both ends are nodes."""
+    return rf"""fields AS (
     SELECT *, regexp_replace(coalesce(line_text, ''), '^[\x00-\x20]+', '') AS body,
         [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
          FOR f IN string_split(body, ',')] AS f
@@ -73,7 +76,7 @@ lines AS (
         WHEN starts_with(body, '//') THEN 'comment'
         WHEN len(f) < 3 OR src IS NULL OR dst IS NULL THEN 'malformed'
         WHEN weight IS NULL OR NOT isfinite(weight) THEN 'bad_weight'
-        WHEN {JOINS_NODES} THEN 'valid' ELSE 'unknown_node' END AS status
+        WHEN {joins_nodes} THEN 'valid' ELSE 'unknown_node' END AS status
     FROM typed),
 text_edges AS (
     SELECT src, dst, weight, file_name, line_id, count(*) OVER (PARTITION BY src, dst) AS line_count
@@ -81,6 +84,9 @@ text_edges AS (
     QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY file_name DESC, line_id DESC) = 1)"""
 
 
+LINES = lines(JOINS_NODES)
+
+
 def ranking(
     name: str,
     edges: str,

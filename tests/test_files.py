@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from linkloom import PublishedTable, RankSettings, RejectedLinesError, ingest_edge_files
 from linkloom.cli import main
-from linkloom.jobs.ranking import rank_edge_files
+from linkloom.jobs.merge import load_lines_into_tiles
+from linkloom.jobs.ranking import rank_edge_files, rank_lines
 from linkloom.operators.changes import latest_states, link_states
 from linkloom.operators.lines import audit_files, parse_lines
 from linkloom.session import temporary_settings
@@ -136,6 +137,34 @@ def test_bad_lines_are_quarantined_and_fail_only_a_strict_load(spark, inbox, tmp
     assert quarantined == sorted(("bad.txt", *line) for line in BAD_LINES.items())
 
 
+def line_table(texts):
+    return table([(n, "a.txt", text) for n, text in enumerate(texts)], SCHEMAS["edge_lines"])
+
+
+def test_one_call_ranks_a_table_of_lines(spark, tmp_path):
+    lines = line_table([*COMMENTED_EDGES.split("\n"), *BAD_LINES])
+    ranks = rank_lines(lines, 4, 0.5, max_steps=2, quarantine_path=str(tmp_path))
+    commented = SmallGraph(range(4), [(0, 1, 5), (0, 2, 3), (1, 2, 2)])
+    assert by_key(ranks) == pytest.approx(commented.pagerank(2, 0.5))
+    assert by_key(PublishedTable(spark, tmp_path).read().drop("file_name")) == BAD_LINES
+    with pytest.raises(RejectedLinesError):
+        rank_lines(lines, 4, strict=True)
+    with pytest.raises(ValueError, match="node_count"):
+        rank_lines(lines, 0)
+
+
+def test_one_call_loads_lines_into_a_block_table(tmp_path):
+    load_lines_into_tiles(line_table(["0,1,5", "1,1,6", "9,9,7"]), 2, tmp_path)
+    more = line_table(["0,1,3", "0,1,0", f"{HIGHEST},0,1", "-1,0,1"])
+    expected = [(0, 0, [(0, 1, 0), (1, 1, 6)]), (4, 4, [(1, 1, 7)]), (HIGHEST // 2, 0, [(1, 0, 1)])]
+    assert rows_of(load_lines_into_tiles(more, 2, tmp_path)) == expected
+    assert rows_of(load_lines_into_tiles(more, 2, tmp_path)) == expected
+    with pytest.raises(RejectedLinesError):
+        load_lines_into_tiles(more, 2, tmp_path, strict=True)
+    with pytest.raises(ValueError, match="block size 2"):
+        load_lines_into_tiles(more, 3, tmp_path)
+
+
 def test_rank_text_keeps_every_digit(spark, tmp_path):
     ranks = {LOWEST: 0.1 + 0.2, 0: 5e-324, 1: -1 / 3, 2: 1e21}
     write_rank_text(table(ranks.items(), "id bigint, rank double"), tmp_path)
