@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite, order_key
+from linkloom.plans.ordering import running_totals, with_next
+from linkloom.plans.scratch import materialize
 
 
 def unusable_changes(feed: DataFrame) -> DataFrame:
@@ -38,6 +40,39 @@ def apply_states(edges: DataFrame, latest: DataFrame) -> DataFrame:
     return unchanged.unionByName(latest.select("src", "dst", "weight").dropna(subset="weight"))
 
 
+def link_versions(edges: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(src, dst, version, weight, valid_from, valid_to)``: each period of a link with one weight.
+
+    ``edges`` stand before all changes, so their periods have no ``valid_from``; one that lasts
+    has no ``valid_to``. Of a pair's changes at one instant, the greatest ``change_id`` counts.
+    """
+    pair, moment = ["src", "dst"], ["changed_at", "weight"]
+    states = link_states(feed)
+    # Every pair starts with a row without a time, which has a weight if the pair is an edge.
+    starts = edges.withColumn("change_id", F.lit(1)).unionByName(
+        states.select(*pair, F.lit(0).alias("change_id")), allowMissingColumns=True
+    )
+    moments = materialize(
+        states.unionByName(starts, allowMissingColumns=True)
+        .groupBy(*pair, "changed_at")
+        .agg(F.max_by("weight", "change_id").alias("weight"))
+    )
+    start = F.when(F.col("changed_at").isNull(), F.struct(*moment))
+    turn = F.when(~F.col("next.weight").eqNullSafe(F.col("weight")), F.col("next"))
+    turns = with_next(moments, moment, pair).select(
+        *pair, F.inline(F.array_compact(F.array(start, turn)))
+    )
+    periods = with_next(materialize(turns), ["changed_at"], pair).dropna(subset="weight")
+    numbered = running_totals(materialize(periods), ["changed_at"], {"version": F.lit(1)}, pair)
+    return numbered.selectExpr(
+        *pair,
+        "int(version) AS version",
+        "weight",
+        "changed_at AS valid_from",
+        "next.changed_at AS valid_to",
+    )
+
+
 def _flaw() -> Column:
     op = F.col("op")
     return (

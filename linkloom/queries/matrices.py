@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.merge import merge_changes
-from linkloom.operators import lines, matrix
+from linkloom.jobs.merge import load_lines_into_tiles, merge_changes, store_tiles
+from linkloom.operators import matrix
+from linkloom.operators.changes import link_versions
 from linkloom.plans.scratch import materialize
 from linkloom.queries import sql
 from linkloom.queries.crawl import BLOCKS, Crawl, output_folder
@@ -36,6 +37,27 @@ SELECT src, dst, if(op IS NULL, m.weight, d.weight) AS weight,
 FROM matrix m FULL JOIN decided d USING (src, dst) WHERE op IS DISTINCT FROM 'delete'"""
 
 
+def edge_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store every version of every link, from which the graph can be read as of any moment."""
+    crawl, path = Crawl(spark, folder), f"{output_folder(spark, output)}/history"
+    return publish(link_versions(crawl.matrix, crawl.table("edge_changes")), path)
+
+
+EDGE_HISTORY_SQL = f"""WITH {sql.MATRIX}, {sql.CHANGES},
+moments AS (
+    SELECT src, dst, make_timestamp(epoch_us(changed_at)) AS valid_from,
+        if(op = 'set', weight, NULL) AS weight
+    FROM usable QUALIFY change_id = max(change_id) OVER (PARTITION BY src, dst, changed_at)
+    UNION ALL SELECT src, dst, NULL, weight FROM matrix),
+turns AS (
+    FROM moments WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
+    QUALIFY weight IS DISTINCT FROM lag(weight) OVER pair)
+SELECT src, dst, (count(weight) OVER pair)::INT AS version, weight, valid_from,
+    lead(valid_from) OVER pair AS valid_to
+FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
+QUALIFY weight IS NOT NULL"""
+
+
 def matrix_transpose(spark: SparkSession, folder: str) -> DataFrame:
     """The link matrix with every edge reversed."""
     return matrix.transpose(Crawl(spark, folder).matrix)
@@ -113,13 +135,9 @@ BLOCK_COORDINATES_SQL = f"WITH {sql.MATRIX} SELECT {_CELL_ADDRESS}, weight FROM
 
 def matrix_blocks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the edge-list lines as a block matrix, and list its cells."""
-    crawl = Crawl(spark, folder)
-    valid = lines.valid_lines(lines.parse_lines(crawl.table("edge_lines"), crawl.nodes))
-    tiles = BLOCKS.tile(lines.last_line_per_pair(valid))
-    stored = publish(tiles, f"{output_folder(spark, output)}/tiles", block_size=BLOCKS.size)
-    return BLOCKS.cells(stored.withColumn("cell_count", F.size("cells"))).select(
-        "block_row", "block_col", "local_row", "local_col", "weight", "cell_count"
-    )
+    crawl, path = Crawl(spark, folder), f"{output_folder(spark, output)}/tiles"
+    lines = crawl.table("edge_lines")
+    return _counted_cells(load_lines_into_tiles(lines, BLOCKS.size, path, nodes=crawl.nodes))
 
 
 MATRIX_BLOCKS_SQL = f"""WITH {sql.LINES}
@@ -127,6 +145,29 @@ SELECT {_CELL_ADDRESS}, weight, (count(*) OVER (PARTITION BY src >> 6, dst >> 6)
 FROM text_edges"""
 
 
+def matrix_blocks_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the block matrix, load the edge-list lines into it, and list its cells."""
+    crawl, output = Crawl(spark, folder), output_folder(spark, output)
+    path, quarantine = f"{output}/tiles", f"{output}/quarantine"
+    store_tiles(crawl.table("matrix_tiles"), BLOCKS.size, path)
+    lines = crawl.table("edge_lines")
+    stored = load_lines_into_tiles(lines, BLOCKS.size, path, quarantine_path=quarantine)
+    return _counted_cells(stored)
+
+
+MATRIX_BLOCKS_UPSERT_SQL = f"""WITH {sql.CELLS}, {sql.lines("least(src, dst) >= 0")}
+SELECT block_row, block_col, local_row, local_col, coalesce(loaded.weight, cells.weight) AS weight,
+    (count(*) OVER (PARTITION BY block_row, block_col))::INT AS cell_count
+FROM cells FULL JOIN (SELECT {_CELL_ADDRESS}, weight FROM text_edges) loaded
+USING (block_row, block_col, local_row, local_col)"""
+
+
+def _counted_cells(tiles: DataFrame) -> DataFrame:
+    return BLOCKS.cells(tiles.withColumn("cell_count", F.size("cells"))).select(
+        "block_row", "block_col", "local_row", "local_col", "weight", "cell_count"
+    )
+
+
 def transition_blocks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the block matrix row-normalised and transposed, and list its cells."""
     tiles = BLOCKS.transposed_transitions(Crawl(spark, folder).table("matrix_tiles"))

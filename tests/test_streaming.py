@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linkloom.operators.changes import link_versions
 from linkloom.queries import streams
 from linkloom.sources.published import PublishedTable
 from linkloom.sources.tables import SCHEMAS
@@ -18,7 +19,15 @@ from linkloom.streaming.edge_tables import LineIngest, LinkUpserts
 from linkloom.streaming.live_graph import LiveOutWeights, LiveRanks
 from tests.brute_force import SmallGraph, l1_distance
 from tests.odd_crawl import write_odd_crawl
-from tests.support import arrow_table, assert_same_rows, by_key, edge_table, rows_of, vector_table
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_key,
+    edge_table,
+    rows_of,
+    table,
+    vector_table,
+)
 
 START = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -59,6 +68,20 @@ def test_an_older_set_does_not_revive_a_deleted_link(spark, tmp_path, deliver):
     assert rows_of(job.result().drop("changed_at")) == [(0, 1, False, None, 1)]
 
 
+def test_a_links_versions_follow_the_times_of_its_changes():
+    weights = [(1, 5.0), (2, 9.0), (2, 0.0), (3, None), (4, None), (6, 0.0)]
+    feed = [change(n, 0, 1, weight, second) for n, (second, weight) in enumerate(weights)]
+    feed = table([*feed[::-1], feed[1], change(9, 2, 2, None)], SCHEMAS["edge_changes"])
+    versions = link_versions(edge_table([(0, 1, 5), (1, 0, 1)]), feed)
+    seconds = (F.unix_seconds(end) - START.timestamp() for end in ("valid_from", "valid_to"))
+    assert rows_of(versions.select("src", "dst", "version", "weight", *seconds)) == [
+        (0, 1, 1, 5, None, 2),
+        (0, 1, 2, 0, 2, 3),
+        (0, 1, 3, 0, 6, None),
+        (1, 0, 1, 1, None, None),
+    ]
+
+
 def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver):
     class FailsAfterWriting(DailyInlinks):
         def process(self, batch, batch_id):
