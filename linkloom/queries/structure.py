@@ -1,8 +1,8 @@
-"""What reaches what along the crawl's positive links."""
+"""What reaches what along the crawl's positive links, and how tightly they knit its pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import components, traversal
+from linkloom.operators import cohesion, components, traversal
 from linkloom.operators.labels import GOOD, labelled
 from linkloom.queries import sql
 from linkloom.queries.crawl import Crawl
@@ -51,3 +51,41 @@ SELECT id, CASE WHEN id IN (FROM reached) AND id IN (FROM reaching) THEN 'core'
     WHEN id IN (FROM reaching) THEN 'in' WHEN id IN (FROM reached) THEN 'out'
     WHEN id IN (FROM joined) THEN 'tendril' ELSE 'disconnected' END AS region
 FROM graph_nodes"""
+
+
+def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's triangles, and how tightly its neighbours link up, a sign of link farms."""
+    crawl = Crawl(spark, folder)
+    return cohesion.triangle_counts(crawl.links, crawl.nodes)
+
+
+TRIANGLE_COUNTS_SQL = f"""WITH {sql.GRAPH},
+sides AS (
+    SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM links WHERE src <> dst),
+degrees AS (SELECT id, count(*) AS k FROM (SELECT unnest([a, b]) AS id FROM sides) GROUP BY id),
+corners AS (
+    SELECT unnest([x.a, x.b, y.b]) AS id
+    FROM sides x JOIN sides y ON y.a = x.b SEMI JOIN sides z ON z.a = x.a AND z.b = y.b)
+SELECT id, coalesce(k, 0) AS neighbours, coalesce(found, 0) AS triangles,
+    if(k > 1, 2 * triangles / (k * (k - 1)), 0) AS clustering
+FROM graph_nodes LEFT JOIN degrees USING (id)
+LEFT JOIN (SELECT id, count(*) AS found FROM corners GROUP BY id) USING (id)"""
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The densest core that holds each page, which tells the well embedded from the fringe."""
+    crawl = Crawl(spark, folder)
+    return cohesion.core_numbers(crawl.links, crawl.nodes)
+
+
+def co_citation(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of pages that share three or more sources, and how alike their in-links are."""
+    return cohesion.co_citation(Crawl(spark, folder).links, min_shared=3)
+
+
+CO_CITATION_SQL = f"""WITH {sql.GRAPH},
+cited AS (
+    SELECT src, dst, weight / sqrt(sum(weight * weight) OVER (PARTITION BY dst)) AS share
+    FROM links WHERE src <> dst)
+SELECT a.dst AS id_a, b.dst AS id_b, count(*) AS shared_sources, sum(a.share * b.share) AS cosine
+FROM cited a JOIN cited b ON a.src = b.src AND a.dst < b.dst GROUP BY ALL HAVING count(*) >= 3"""

@@ -89,6 +89,18 @@ class SmallGraph:
             left, wave = left - dead_ends, wave + 1
         return result | {node: (None, len(self.successors[node] & left)) for node in left}
 
+    def neighbours(self) -> dict:
+        return {n: (self.successors[n] | self.predecessors[n]) - {n} for n in self.ids}
+
+    def cores(self) -> dict:
+        result, left, core = {}, self.neighbours(), 0
+        while left:
+            node = min(left, key=lambda n: len(left[n]))
+            result[node] = core = max(core, len(left[node]))
+            for neighbour in left.pop(node):
+                left[neighbour].remove(node)
+        return result
+
     def modularity(self, community: dict) -> float:
         inside, volumes = 0.0, defaultdict(float)
         for src, dst, weight in self.edges:

@@ -101,6 +101,15 @@ def test_supporters(spark, folder):
         assert np.mean(close) >= 0.99
 
 
+def test_harmonic_centrality(spark, folder):
+    graph = load(folder, "links")
+    found = by_key(estimates.harmonic_centrality_approx(spark, folder))
+    distances = {n: graph.hops(n, graph.predecessors).values() for n in graph.ids}
+    exact = {n: sum(1 / hops for hops in distances[n] if hops) for n in graph.ids}
+    assert found.keys() == exact.keys() and all(found[n] == 0 for n in exact if not exact[n])
+    assert np.mean([abs(found[n] - exact[n]) <= max(1, 0.15 * exact[n]) for n in exact]) >= 0.99
+
+
 def test_heavy_targets(spark, folder):
     counts = Counter(row.dst for row in Crawl(spark, folder).log.collect() if row.dst is not None)
     heavy = {dst: count for dst, count in counts.items() if count >= 0.001 * counts.total()}

@@ -32,7 +32,9 @@ def test_on_a_typical_crawl(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "co_citation",
         "edge_file_audit",
+        "edge_history",
         "edge_list_scan",
         "graph_renumber_export",
         "matrix_row_divide",
@@ -51,9 +53,12 @@ def test_with_hot_keys_salted(spark, odd_crawl, as_if_large, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "co_citation",
         "edge_file_ingest",
+        "edge_history",
         "graph_summary",
         "l1_residual",
+        "matrix_blocks_upsert",
         "pagerank_by_month",
         "pagerank_step",
         "stream_out_weights",

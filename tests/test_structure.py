@@ -1,10 +1,12 @@
 """Distances, components and peeling against brute force."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from linkloom.operators import traversal
+from linkloom.operators import cohesion, traversal
 from linkloom.operators.components import bow_tie, strong_components, weak_components
 from linkloom.operators.labels import GOOD, labelled
 from linkloom.operators.traversal import nearest_source, peel_dead_ends
@@ -12,7 +14,7 @@ from linkloom.plans.loop import LinkLoop
 from linkloom.queries import structure
 from linkloom.queries.crawl import Crawl
 from tests.brute_force import SmallGraph
-from tests.support import by_key, edge_table, node_table
+from tests.support import by_key, edge_table, node_table, rows_of
 
 
 def tables(graph: SmallGraph):
@@ -60,6 +62,7 @@ def test_queries_on_odd_rows(spark, odd_crawl):
     assert by_key(structure.weak_components(spark, odd_crawl)) == graph.weak_components()
     assert by_key(structure.rank_traps(spark, odd_crawl)) == graph.strong_components()
     assert by_key(structure.dead_end_peel(spark, odd_crawl)) == graph.peel()
+    assert by_key(structure.core_numbers(spark, odd_crawl)) == graph.cores()
 
 
 def test_distances(tangle, frequent_leaps):
@@ -77,6 +80,36 @@ def test_strong_components(tangle):
     assert by_key(strong_components(*tables(graph))) == graph.strong_components()
 
 
+def test_cores(tangle, frequent_leaps):
+    graph, _ = tangle
+    graph = SmallGraph(graph.ids, [*graph.edges, *combinations(graph.ids[:6], 2)])
+    assert by_key(cohesion.core_numbers(*tables(graph))) == graph.cores()
+
+
+def test_triangles(spark, odd_crawl):
+    crawl = Crawl(spark, odd_crawl)
+    around = SmallGraph.collect(crawl.nodes, crawl.links).neighbours()
+    closed = {n: [a in around[b] for a, b in combinations(around[n], 2)] for n in around}
+    assert by_key(structure.triangle_counts(spark, odd_crawl)) == {
+        n: (len(around[n]), sum(closed[n]), np.mean(closed[n] or 0)) for n in around
+    }
+
+
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_co_citation_counts_hubs_too(min_shared, monkeypatch):
+    monkeypatch.setattr(cohesion, "_TARGETS_PER_BLOCK", 4)
+    rng = np.random.default_rng(0)
+    weights = rng.integers(1, 9, (30, 30)) * (rng.random((30, 30)) < rng.random((30, 1)) ** 3)
+    edges = [(i, j, weights[i, j] * (1e200 if j == 4 else 1)) for i, j in np.argwhere(weights)]
+    np.fill_diagonal(weights, 0)
+    shared, units = np.sign(weights.T) @ np.sign(weights), weights / np.linalg.norm(weights, axis=0)
+    assert rows_of(cohesion.co_citation(edge_table(edges), min_shared)) == [
+        (a, b, shared[a, b], pytest.approx(units[:, a] @ units[:, b]))
+        for a, b in combinations(range(30), 2)
+        if shared[a, b] >= min_shared
+    ]
+
+
 def test_bow_tie_regions():
     edges = [(1, 2), (2, 1), (3, 1), (2, 4), (3, 5), (6, 5), (7, 8)]
     regions = ["core", "core", "in", "out", "tendril", "tendril"] + ["disconnected"] * 3
@@ -90,6 +123,7 @@ def test_a_graph_without_edges():
     assert by_key(strong_components(*tables(graph))) == graph.strong_components()
     assert by_key(peel_dead_ends(*tables(graph))) == graph.peel()
     assert by_key(nearest_source(*tables(graph), node_table([]))) == graph.nearest([])
+    assert by_key(cohesion.core_numbers(*tables(graph))) == graph.cores()
     assert by_key(bow_tie(*tables(graph))) == {2: "core", 4: "disconnected"}
 
 
@@ -123,6 +157,11 @@ class TestLongChains:
         assert by_key(peel_dead_ends(*tables(graph))) == graph.peel()
         assert step_count() < 60
 
+    def test_cores(self, step_count):
+        graph = SmallGraph(self.ids, [*path(self.ids), (self.ids[9], self.ids[0])])
+        assert by_key(cohesion.core_numbers(*tables(graph))) == graph.cores()
+        assert step_count() < 50
+
     def test_weak_components(self, step_count):
         graph = SmallGraph(self.ids, path(self.ids[:900]) + path(self.ids[900:905]))
         assert by_key(weak_components(*tables(graph))) == graph.weak_components()
