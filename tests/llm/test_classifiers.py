@@ -55,7 +55,8 @@ def test_a_prediction_does_not_depend_on_neighbouring_rows(language_classifier):
 
 
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
-    strict = fit_language_classifier(documents(multilingual(range(90))), settings=FtrlSettings(l1=1))
+    rows = documents(multilingual(range(90)))
+    strict = fit_language_classifier(rows, settings=FtrlSettings(l1=1))
     assert 0 < np.count_nonzero(strict.weights) < np.count_nonzero(language_classifier.weights) / 2
 
 
@@ -95,7 +96,7 @@ def quality_classifier():
     labels = [(n, int(n % 4 > 0)) for n in range(120)]
     texts += [texts[0], (None, "no id"), (500, None), (501, "unsure")]
     labels += [labels[0], (None, 1), (500, 0), (501, None), (501, 7), (502, 1)]
-    return fit_quality_classifier(with_clashes(documents(texts)), with_clashes(table(labels, LABELS)))
+    return fit_quality_classifier(*map(with_clashes, (documents(texts), table(labels, LABELS))))
 
 
 def test_held_out_junk_is_told_from_prose(quality_classifier):

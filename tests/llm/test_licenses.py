@@ -25,7 +25,8 @@ def test_seeds_lose_no_notice_within_the_edit_bound():
         for _ in range(chance.randint(0, 5)):
             at = chance.randrange(len(letters) + 1)
             letters[at : at + chance.randint(0, 1)] = chance.choice(["", "e", "x", " ", "é"])
-        words = f"{chance.choice(['', 'a', 'under'])} {''.join(letters)} {chance.choice(' x')}".split()
+        before, after = chance.choice(["", "a", "under"]), chance.choice(["", "x"])
+        words = f"{before} {''.join(letters)} {after}".split()
         spans = (words[i:j] for j in range(len(words) + 1) for i in range(j))
         fewest = min(edit_distance(" ".join(span), phrase) for span in spans)
         text = " ".join(words)

@@ -80,7 +80,8 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, data_dir):
         (queries.language_id, "documents", "lang = lang_pred"),
         (queries.quality_scores, "labels", "quality = predicted"),
     ]:
-        judged = query(spark, folder).join(queries.read_corpus_table(spark, folder, truth), "doc_id")
+        known = queries.read_corpus_table(spark, folder, truth)
+        judged = query(spark, folder).join(known, "doc_id")
         rows = judged.selectExpr("doc_id", "held_out", f"{right} AS is_right").collect()
         assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
         assert np.mean([row.is_right for row in rows if row.held_out]) > 0.97

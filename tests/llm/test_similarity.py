@@ -36,16 +36,19 @@ def similar_texts() -> dict:
     texts += [f"{prose(2, 60)} {prose(seed, seed)}" for seed in range(3, 30)]
     texts += [numbered_words(900, stop) for stop in (943, 944, 954)]
     texts += [prose(3, 30_000), edited(prose(3, 30_000), 200, 0), prose(3, 20_000)]
-    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "two", "a " * 9, "a " * 5, "a " * 4]
+    texts += [None, None, "", " \n", "Two words", "two\tWORDS ", "two"]
+    texts += ["a " * count for count in (9, 5, 4)]
     return dict(enumerate(texts, start=-3))
 
 
 def expected_classes(texts: dict, threshold: float) -> dict:
     words = {n: (text or "").lower().split() for n, text in texts.items()}
     sets = {n: {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for n, w in words.items()}
-    return link_summary(
-        texts, lambda a, b: words[a] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
-    )
+
+    def is_linked(a, b):
+        return words[a] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+
+    return link_summary(texts, is_linked)
 
 
 def check_jaccard_join(threshold, **tiling):
