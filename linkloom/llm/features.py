@@ -1,12 +1,14 @@
 """Hashed n-gram counts of texts, as sparse rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 import numpy as np
+import pyarrow as pa
 
 from linkloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from linkloom.llm.text import as_strings
 
 # A bucket and the number of a text within its slice share one 32-bit sort key.
 BUCKET_BITS = 18
@@ -15,6 +17,7 @@ BUCKETS = 1 << BUCKET_BITS
 FEATURE_SLICE_BYTES = 1 << 16
 
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_WINDOW, _OVERLAP = 1 << 19, 1 << 12
 
 Occurrences = tuple[np.ndarray, np.ndarray]
 """For each occurrence of a feature, the number of its text and its hash, both as ``uint32``."""
@@ -84,6 +87,31 @@ class SparseRows:
         return np.stack(sums, axis=1).astype(np.float64)
 
 
+def in_windows(count: Callable[[pa.Array], SparseRows]) -> Callable[[pa.Array], SparseRows]:
+    """Let a function that counts features take a very long text, alone in its slice, in windows.
+
+    The windows overlap, and each overlap is subtracted again. That cancels whatever the cuts add
+    and restores whatever they split, so the counts are those of the whole text. Only a word longer
+    than an overlap may count as several.
+    """
+
+    @wraps(count)
+    def counted(texts: pa.Array) -> SparseRows:
+        if len(texts) > 1 or texts.nbytes <= _WINDOW:
+            return count(texts)
+        [text], totals = as_strings(texts), np.zeros(BUCKETS)
+        for start in range(0, len(text), _WINDOW):
+            window = count(pa.array([text[start : start + _WINDOW + _OVERLAP]]))
+            totals[window.buckets] += window.values
+            if start:
+                overlap = count(pa.array([text[start : start + _OVERLAP]]))
+                totals[overlap.buckets] -= overlap.values
+        buckets = np.flatnonzero(totals > 0).astype(np.int32)
+        return SparseRows(offsets_of([len(buckets)]), buckets, totals[buckets].astype(np.float32))
+
+    return counted
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, with a space around each text, and each one's text number."""
     padded = "".join(f" {text} " for text in texts)

@@ -21,6 +21,7 @@ from linkloom.llm.features import (
     SparseRows,
     character_ngrams,
     code_points,
+    in_windows,
     softmax,
 )
 from linkloom.llm.sampling import SampleBound, sample_examples, text_summary
@@ -61,7 +62,7 @@ class LanguageClassifier:
         """The likeliest language of each text, the first by name on a tie, and its probability."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            rows = _tf_idf(_ngram_counts(texts), self.idf)
+            rows = _tf_idf(ngram_counts(texts), self.idf)
             chances = softmax(rows.logits(self.weights) / self.temperature)
             best = np.where(rows.lengths > 0, chances.argmax(axis=1), best)
             score = np.where(rows.lengths > 0, chances.max(axis=1), score)
@@ -86,7 +87,7 @@ def fit_language_classifier(
     if len(set(labels)) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     idf = _inverse_document_frequencies(labelled)
-    parts = [_tf_idf(_ngram_counts(part), idf) for part in text_slices(texts, FEATURE_SLICE_BYTES)]
+    parts = [_tf_idf(ngram_counts(part), idf) for part in text_slices(texts, FEATURE_SLICE_BYTES)]
     if not any(len(part.values) for part in parts):
         return LanguageClassifier((), idf, np.zeros((0, BUCKETS), np.float32), 1.0)
 
@@ -175,7 +176,8 @@ def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
-def _ngram_counts(texts: pa.Array) -> SparseRows:
+@in_windows
+def ngram_counts(texts: pa.Array) -> SparseRows:
     """N-grams of lower-case words, with digits and punctuation as spaces; none without a letter."""
     points, text = code_points([text.lower() for text in as_strings(texts)])
     is_letter = _letters().take(points)
@@ -201,7 +203,7 @@ def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
         counts = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"], FEATURE_SLICE_BYTES):
-                np.add.at(counts, _ngram_counts(texts).buckets, 1)
+                np.add.at(counts, ngram_counts(texts).buckets, 1)
             counts[BUCKETS] += len(batch)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "texts": counts[seen]})

@@ -19,6 +19,7 @@ from linkloom.llm.features import (
     SparseRows,
     character_ngrams,
     code_points,
+    in_windows,
     softmax,
 )
 from linkloom.llm.sampling import SampleBound, sample_examples, text_summary
@@ -70,7 +71,7 @@ def fit_quality_classifier(
     marks = marks.select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     labelled = documents.select("doc_id", *text_summary()).distinct().join(marks, "doc_id")
     texts, classes = sample_examples(documents, labelled, bound, balanced=False)
-    parts = map(subword_shares, text_slices(texts, FEATURE_SLICE_BYTES))
+    parts = map(_shares, text_slices(texts, FEATURE_SLICE_BYTES))
     examples = [part.row(number) for part in parts for number in range(len(part))]
     return _descend(examples, classes, settings)
 
@@ -87,14 +88,15 @@ def score_quality(documents: DataFrame, classifier: QualityClassifier) -> DataFr
     shared, bias = documents.sparkSession.sparkContext.broadcast(bucket_logits), classifier.bias
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(softmax(subword_shares(texts).logits(shared.value) + bias)[:, 1])
+        return pa.array(softmax(_shares(texts).logits(shared.value) + bias)[:, 1])
 
     scores = map_texts(documents, score, "double", FEATURE_SLICE_BYTES)
     return documents.withColumn("quality_score", scores)
 
 
-def subword_shares(texts: pa.Array) -> SparseRows:
-    """Each bucket's share of a text's words and character n-grams, with case and signs kept.
+@in_windows
+def subword_counts(texts: pa.Array) -> SparseRows:
+    """Each text's words and character n-grams, with case and signs kept.
 
     An average cannot show that a word repeats the one before it, so all such repeats also count
     as one more feature.
@@ -109,6 +111,11 @@ def subword_shares(texts: pa.Array) -> SparseRows:
     ]
     counts = SparseRows.count(occurrences, len(texts))
     counts.values[counts.buckets == _REPEAT_BUCKET] *= _REPEAT_WEIGHT
+    return counts
+
+
+def _shares(texts: pa.Array) -> SparseRows:
+    counts = subword_counts(texts)
     return counts.normalised(counts.values, norm=1)
 
 

@@ -5,14 +5,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.llm import features
 from linkloom.llm.features import softmax
 from linkloom.llm.language_id import (
     FtrlSettings,
     fit_language_classifier,
     fit_temperature,
     identify_languages,
+    ngram_counts,
 )
-from linkloom.llm.quality import fit_quality_classifier, score_quality
+from linkloom.llm.quality import fit_quality_classifier, score_quality, subword_counts
 from linkloom.llm.sampling import SampleBound, sample_examples, text_summary
 from tests.llm.corpus import SYLLABLES, documents, junk, prose, with_clashes
 from tests.support import by_key, rows_of, table
@@ -54,6 +56,16 @@ def test_a_prediction_does_not_depend_on_neighbouring_rows(language_classifier):
     assert language_classifier.predict(texts).to_pylist() == alone
 
 
+@pytest.mark.parametrize("count", [ngram_counts, subword_counts])
+@pytest.mark.parametrize("length", [3000, 3001, 3090, 3400])
+def test_counting_in_windows_gives_the_counts_of_the_whole_text(monkeypatch, count, length):
+    text = " ".join(f"{prose(n, 9, LANGUAGES[n % 3])} {junk(n)}" for n in range(20))[:length]
+    whole = count(pa.array([text])).row(0)
+    monkeypatch.setattr(features, "_WINDOW", 500)
+    monkeypatch.setattr(features, "_OVERLAP", 100)
+    assert np.array_equal(count(pa.array([text])).row(0), whole)
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
     rows = documents(multilingual(range(90)))
     strict = fit_language_classifier(rows, settings=FtrlSettings(l1=1))
