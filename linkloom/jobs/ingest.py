@@ -55,7 +55,8 @@ def checked_lines(
     text_if_needed = F.when(lines.is_rejected(), F.col("line_text"))
     parsed = lines.parse_lines(text, nodes).withColumn("line_text", text_if_needed)
     with Scratch(text.sparkSession) as scratch:
-        parsed = scratch.table("parsed", parsed)
+        if quarantine_path or strict:
+            parsed = scratch.table("parsed", parsed)
         rejected = lines.rejected_lines(parsed).drop("line_id")
         if quarantine_path:
             rejected = publish(rejected, quarantine_path)

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
     Where the session names no folder, ``fallback`` is used, and failing that a temporary folder
-    if Spark runs on this machine alone.
+    if Spark runs on this machine alone. That one is removed when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -22,6 +24,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
             if context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="linkloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
