@@ -3,8 +3,9 @@ import os
 import pytest
 
 from linkloom.plans import skew
-from linkloom.session import build_session, temporary_settings
+from linkloom.session import build_session
 from tests.odd_crawl import write_odd_crawl
+from tests.support import temporary_settings
 
 # Tiny inputs spend their time on planning and start-up, which these settings shorten.
 SMALL_DATA_SETTINGS = {

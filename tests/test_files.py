@@ -15,13 +15,12 @@ from linkloom.jobs.merge import load_lines_into_tiles
 from linkloom.jobs.ranking import rank_edge_files, rank_lines
 from linkloom.operators.changes import latest_states, link_states
 from linkloom.operators.lines import audit_files, parse_lines
-from linkloom.session import temporary_settings
 from linkloom.sources.edge_files import read_lines
 from linkloom.sources.rank_files import read_rank_text, write_rank_text
 from linkloom.sources.tables import SCHEMAS
 from tests.brute_force import SmallGraph
 from tests.odd_crawl import HIGHEST, LOWEST
-from tests.support import by_key, rows_of, table
+from tests.support import by_key, rows_of, table, temporary_settings
 
 COMMENTED_EDGES = """// header comment
 0,1,1.0

@@ -2,11 +2,11 @@
 
 import pytest
 
+from linkloom.plans.skew import HotKeys
 from linkloom.queries.catalog import all_queries, stated_result
-from linkloom.session import temporary_settings
 from linkloom.sources.tables import SCHEMAS
 from tests.odd_crawl import write_odd_crawl
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, temporary_settings
 
 QUERIES = all_queries()
 
@@ -70,6 +70,22 @@ def test_with_nothing_but_nodes(spark, tmp_path, name):
     check(spark, name, write_odd_crawl(tmp_path, **empty))
 
 
+@pytest.mark.parametrize("name", ["matrix_row_divide", "graph_renumber_export", "site_pagerank"])
+def test_the_search_for_hot_keys_does_not_replay_the_log_again(
+    spark, odd_crawl, as_if_large, monkeypatch, capsys, name
+):
+    find = HotKeys.find
+
+    def explain_and_find(rows, *arguments):
+        rows.explain()
+        return find(rows, *arguments)
+
+    monkeypatch.setattr(HotKeys, "find", explain_and_find)
+    QUERIES[name](spark, odd_crawl)
+    plans = capsys.readouterr().out
+    assert "Scan" in plans and "Aggregate" not in plans
+
+
 def test_a_crawl_without_sites_has_no_site_ranks(spark, tmp_path):
     folder = write_odd_crawl(tmp_path, graph_nodes=[(3, None, None)])
     assert check(spark, "site_pagerank", folder).num_rows == 0
