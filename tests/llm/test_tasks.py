@@ -6,9 +6,8 @@ import pyarrow as pa
 from linkloom.llm.identity import one_row_per_id
 from linkloom.llm.tasks import map_many_groups
 from linkloom.llm.text import Words, text_slices
-from linkloom.session import temporary_settings
 from tests.llm.corpus import documents
-from tests.support import rows_of
+from tests.support import rows_of, temporary_settings
 
 
 def test_slices_hold_whole_texts_within_the_bound():

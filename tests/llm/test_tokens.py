@@ -20,9 +20,8 @@ from linkloom.llm.bin_completion import best_fit_decreasing, fewest_bins, pack_i
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.token_files import read_token_files, write_token_files
 from linkloom.llm.tokenizer import CachingEncoder, tokenizer_file
-from linkloom.session import temporary_settings
 from tests.llm.corpus import documents, plain_ids, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, temporary_settings
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
