@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero, step_constant, sum_where
 from linkloom.operators.matrix import row_l1_sums
-from linkloom.operators.node_set import NodeSet
 from linkloom.operators.vector import densify
 from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_at_least_one, require_damping
@@ -159,6 +158,7 @@ class PowerIteration:
         self._node_columns = nodes.drop(*(surfer.name for surfer in surfers)).columns
         self._inflows = [self._inflow(surfer) for surfer in surfers]
         self._sums = [self._totals_of(surfer) for surfer in surfers]
+        self._ends_checked = False
         self._save(self._first_state(nodes))
 
     @classmethod
@@ -170,7 +170,6 @@ class PowerIteration:
         node_count = count_nodes(nodes)
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
-            NodeSet(nodes).require(loop.edges)
             yield cls(loop, nodes, node_count, surfers)
 
     @property
@@ -188,8 +187,19 @@ class PowerIteration:
             rank = or_zero(surfer.inflow) * surfer.damping + self._share(surfer, jumping)
             previous = F.col(surfer.name).alias(surfer.previous)
             columns += [surfer.out_weight, previous, rank.alias(surfer.name)]
-        inflow = self._loop.forward.gather(self._state, *self._inflows)
-        self._save(self._state.join(inflow, "id", "left").select(columns))
+        if self._ends_checked:
+            self._save(self._with_inflows().select(columns))
+            return
+        # The first step also counts the edges that it follows, which checks them at no extra cost.
+        counted = self._with_inflows(F.count("*").alias("_followed")).select(*columns, "_followed")
+        self._save(counted, or_zero(F.sum("_followed")).alias("_followed"))
+        if self._totals["_followed"] != self._loop.edge_count:
+            raise ValueError("an edge has an end that is no node, or a node is listed twice")
+        self._ends_checked = True
+
+    def _with_inflows(self, *others: Column) -> DataFrame:
+        inflows = self._loop.forward.gather(self._state, *self._inflows, *others)
+        return self._state.join(inflows, "id", "left")
 
     def _first_state(self, nodes: DataFrame) -> DataFrame:
         sums, columns = [], {}
@@ -201,8 +211,8 @@ class PowerIteration:
             columns[surfer.previous] = columns[surfer.name] = start
         return nodes.join(self._loop.forward.totals(*sums), "id", "left").withColumns(columns)
 
-    def _save(self, state: DataFrame) -> None:
-        self._state, self._totals = self._loop.save_and_total(state, self._sums)
+    def _save(self, state: DataFrame, *other_sums: Column) -> None:
+        self._state, self._totals = self._loop.save_and_total(state, [*self._sums, *other_sums])
         if not all(math.isfinite(self.totals(surfer).rank_sum) for surfer in self._surfers):
             raise ValueError("the weights and start ranks must be finite")
 
