@@ -29,8 +29,6 @@ from linkloom.llm.tasks import Batches, map_batches, map_texts
 from linkloom.llm.text import as_strings, text_slices
 
 UNDETERMINED = "und"
-# Bounds the model, which is broadcast, at one megabyte per language.
-MAX_LANGUAGES = 256
 
 _NGRAM_SIZES = (1, 2, 3)
 _FIRST_COMBINING_MARK = 0x300
@@ -84,8 +82,6 @@ def fit_language_classifier(
     labelled = documents.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     summaries = labelled.select(*text_summary(), F.col("lang").alias("label"))
     texts, labels = sample_examples(labelled, summaries, bound, balanced=True)
-    if len(set(labels)) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     idf = _inverse_document_frequencies(labelled)
     parts = [_tf_idf(ngram_counts(part), idf) for part in text_slices(texts, FEATURE_SLICE_BYTES)]
     if not any(len(part.values) for part in parts):

@@ -1,16 +1,20 @@
 """Folds, and the bounded samples of labelled texts on which classifiers are fitted."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkloom.functions.numeric import uniform
 from linkloom.plans.scratch import Scratch
-from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
+# Bounds the models, which are broadcast, at one megabyte per label.
+MAX_LABELS = 256
+
 
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its ``doc_id`` as text, modulo ``folds``."""
@@ -46,12 +50,7 @@ def sample_examples(
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
         examples = labelled.select("text_key", "text_bytes", "label").distinct()
-        examples = scratch.table("examples", examples)
-        turn = F.abs(F.col("text_key").cast("double"))
-        if balanced:
-            sizes = scratch.table("label-sizes", examples.groupBy("label").count())
-            examples, turn = lookup(examples, sizes, ["label"]), turn * F.col("count")
-        drawn = examples.orderBy(turn, "text_key", "label").take(bound.max_rows)
+        drawn = _draw(scratch.table("examples", examples), bound.max_rows, balanced)
 
     keys, labels, room = [], [], bound.max_bytes
     for example in drawn:
@@ -70,3 +69,22 @@ def sample_examples(
     )
     places = pc.index_in(wanted["text_key"], found["text_key"].combine_chunks())
     return found["text"].take(places).combine_chunks(), labels
+
+
+def _draw(examples: DataFrame, count: int, balanced: bool) -> list[Row]:
+    """The first ``count`` examples of a random order; if ``balanced``, labels take turns in it."""
+    sizes = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    if not sizes:
+        return []
+    if balanced:
+        queues = list(sizes.values())
+        length = F.map_from_arrays(F.lit(list(sizes)), F.lit(queues))[F.col("label")]
+    else:
+        queues = [sum(sizes.values())]
+        length = F.lit(queues[0])
+    turns = bisect_left(range(count), count, key=lambda n: sum(min(n, size) for size in queues))
+    # Without the filter, which leaves ample room for chance, every partition would send its first.
+    turn = uniform(0, "text_key") * length
+    return examples.where(turn <= 2 * turns + 50).orderBy(turn, "text_key", "label").take(count)
