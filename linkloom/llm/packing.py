@@ -20,6 +20,10 @@ PIECES_SCHEMA = (
     "sequence_id bigint, offset bigint"
 )
 
+# A document counts as at least this much of a pool, which bounds a pool's rows as well.
+_LEAST_TOKENS = 64
+# A low estimate, so that a partition which is meant for one pool seldom needs a second.
+_BYTES_PER_TOKEN = 2
 _LEAST_SEARCH_STEPS = 100_000
 _OUTPUT_BATCH_TOKENS = 1 << 20
 
@@ -29,7 +33,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     capacity: int = 4096,
-    pool_bytes: int = 16 << 20,
+    pool_tokens: int = 8 << 20,
     search_steps_per_piece: int = 50,
 ) -> DataFrame:
     """Pack ``(doc_id, text)`` into few sequences of at most ``capacity`` tokens.
@@ -40,32 +44,32 @@ def pack_documents(
     ``sequence_id``, and ``offset`` within that sequence. A sequence's rows are adjacent and in
     order, so a trainer can read written pieces straight through.
 
-    Rows are dealt in turn to pools of about ``pool_bytes`` of text, which gives each pool the same
-    mix of lengths whatever the order or skew of the input. Each pool is packed by bin completion,
-    optimally unless its search steps run out, and never worse than by best fit decreasing.
+    Rows are dealt in turn to partitions, which gives each the same mix of lengths whatever the
+    order or skew of the input. A task packs pools of about ``pool_tokens`` at most by bin
+    completion, optimally unless its search steps run out, and never worse than by best fit.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     ``doc_id``, since a mix repeats documents on purpose. Other columns are ignored, and an empty
     table gives no pieces.
     """
-    require_at_least_one(capacity=capacity, pool_bytes=pool_bytes)
+    require_at_least_one(capacity=capacity, pool_tokens=pool_tokens)
     encoder = DocumentEncoder(documents.sparkSession, tokenizer_path, end_id)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    # Short texts count as a few hundred bytes, which also bounds the rows of a pool.
-    total_bytes = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0]
+    estimate = F.greatest(F.octet_length("text") / _BYTES_PER_TOKEN, F.lit(_LEAST_TOKENS))
+    pools = math.ceil((texts.agg(F.sum(estimate)).first()[0] or 1) / pool_tokens)
+    partitions = min(pools, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack_partition(batches: Batches) -> Batches:
         next_sequence = TaskContext.get().partitionId() << 32
         pieces = (_cut(*part, capacity) for batch in batches for part in encoder.encode(batch))
-        for pool in _pools(pieces, max_tokens=pool_bytes):
+        for pool in _pools(pieces, pool_tokens):
             lengths = pool["length"].to_pylist()
             steps = max(_LEAST_SEARCH_STEPS, search_steps_per_piece * len(lengths))
             sequences = pack_items(lengths, capacity, steps)
             yield from _lay_out(pool, sequences, next_sequence)
             next_sequence += len(sequences)
 
-    pools = max(1, math.ceil((total_bytes or 0) / pool_bytes))
-    return map_batches(texts.repartition(pools), pack_partition, PIECES_SCHEMA)
+    return map_batches(texts.repartition(partitions), pack_partition, PIECES_SCHEMA)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -85,11 +89,10 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
 
 
 def _pools(pieces: Batches, max_tokens: int) -> Iterator[pa.RecordBatch]:
-    """A partition's pieces as one pool, or as several if it was dealt unusually long texts."""
     held, tokens = [], 0
     for batch in pieces:
         held.append(batch)
-        tokens += batch["length"].to_numpy().sum()
+        tokens += np.maximum(batch["length"].to_numpy(), _LEAST_TOKENS).sum()
         if tokens >= max_tokens:
             yield pa.concat_batches(held)
             held, tokens = [], 0

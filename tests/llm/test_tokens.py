@@ -102,10 +102,10 @@ ODD_ROWS += [(102, "twice"), (102, "twice"), (102, "<|endoftext|>")]
 ROWS = [(n, prose(n, 1 + 3 * n)) for n in range(60)] + ODD_ROWS
 
 
-@pytest.mark.parametrize("pool_bytes", [1 << 24, 20_000])
-def test_packed_pieces_rebuild_the_documents_and_fill_their_sequences(pool_bytes):
+@pytest.mark.parametrize("pool_tokens", [1 << 23, 10_000])
+def test_packed_pieces_rebuild_the_documents_and_fill_their_sequences(pool_tokens):
     packed = pack_documents(
-        with_clashes(documents(ROWS)), tokenizer_file(WORD_BPE), 1, 256, pool_bytes
+        with_clashes(documents(ROWS)), tokenizer_file(WORD_BPE), 1, 256, pool_tokens
     ).collect()
     expected = Counter(
         (doc_id, start // 256, start, tuple(ids[start : start + 256]))
