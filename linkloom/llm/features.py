@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from linkloom.llm.arrays import offsets_of, owners_of, run_offsets
 from linkloom.llm.text import as_strings
 
 # A bucket and the number of a text within its slice share one 32-bit sort key.
@@ -43,31 +44,17 @@ class SparseRows:
         offsets = np.searchsorted(keys, np.arange(n_texts + 1, dtype=np.uint32) << BUCKET_BITS)
         return cls(offsets, (keys & (BUCKETS - 1)).view(np.int32), np.diff(runs).astype(np.float32))
 
-    @classmethod
-    def stack(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
-        return cls(
-            offsets_of(np.concatenate([part.lengths for part in parts])),
-            np.concatenate([part.buckets for part in parts]),
-            np.concatenate([part.values for part in parts]),
-        )
-
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The buckets and the values of each row."""
+        return ((self.buckets[a:b], self.values[a:b]) for a, b in pairwise(self.offsets))
+
     @cached_property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets and the values of one row."""
-        places = slice(self.offsets[number], self.offsets[number + 1])
-        return self.buckets[places], self.values[places]
-
-    def take(self, numbers: np.ndarray) -> "SparseRows":
-        lengths = self.lengths[numbers]
-        places = ranges(self.offsets[numbers], lengths)
-        return SparseRows(offsets_of(lengths), self.buckets[places], self.values[places])
-
     def sum_rows(self, terms: np.ndarray) -> np.ndarray:
         """Add up, for each row, the ``terms`` that stand at the places of its values."""
         sums = np.zeros(len(self), terms.dtype)

@@ -6,11 +6,13 @@ then turns the logits into calibrated probabilities (Guo et al., ICML 2017).
 """
 
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from linkloom.llm.features import (
     in_windows,
     softmax,
 )
-from linkloom.llm.sampling import SampleBound, sample_examples, text_summary
+from linkloom.llm.sampling import SampleBound, sample_examples, shuffled_batches, text_summary
 from linkloom.llm.tasks import Batches, map_batches, map_texts
 from linkloom.llm.text import as_strings, text_slices
 
@@ -60,7 +62,7 @@ class LanguageClassifier:
         """The likeliest language of each text, the first by name on a tie, and its probability."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            rows = _tf_idf(ngram_counts(texts), self.idf)
+            rows = _tf_idf(texts, self.idf)
             chances = softmax(rows.logits(self.weights) / self.temperature)
             best = np.where(rows.lengths > 0, chances.argmax(axis=1), best)
             score = np.where(rows.lengths > 0, chances.max(axis=1), score)
@@ -83,19 +85,24 @@ def fit_language_classifier(
     summaries = labelled.select(*text_summary(), F.col("lang").alias("label"))
     texts, labels = sample_examples(labelled, summaries, bound, balanced=True)
     idf = _inverse_document_frequencies(labelled)
-    parts = [_tf_idf(ngram_counts(part), idf) for part in text_slices(texts, FEATURE_SLICE_BYTES)]
-    if not any(len(part.values) for part in parts):
+    usable = pc.match_substring_regex(texts, r"\pL").to_pylist()
+    if not any(usable):
         return LanguageClassifier((), idf, np.zeros((0, BUCKETS), np.float32), 1.0)
 
-    rows = SparseRows.stack(parts)
-    usable = np.flatnonzero(rows.lengths)
+    texts = texts.filter(usable)
     languages, classes = np.unique(np.array(labels, object)[usable], return_inverse=True)
-    spare = np.zeros(len(usable), bool)
+    spare = np.zeros(len(texts), bool)
     for language in range(len(languages)):
         examples = np.flatnonzero(classes == language)
         spare[examples[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    weights = fit_ftrl(rows.take(usable[~spare]), classes[~spare], len(languages), settings)
-    temperature = fit_temperature(rows.take(usable[spare]).logits(weights), classes[spare])
+    chosen = shuffled_batches(
+        np.flatnonzero(~spare), settings.batch_size, settings.epochs, np.random.default_rng(0)
+    )
+    batches = ((_tf_idf(texts.take(rows), idf), classes[rows]) for rows in chosen)
+    weights = fit_ftrl(batches, len(languages), settings)
+    slices = text_slices(texts.filter(spare), FEATURE_SLICE_BYTES)
+    logits = [row for part in slices for row in _tf_idf(part, idf).logits(weights)]
+    temperature = fit_temperature(np.array(logits), classes[spare]) if logits else 1.0
     return LanguageClassifier(tuple(languages), idf, weights, temperature)
 
 
@@ -118,9 +125,9 @@ def identify_languages(documents: DataFrame, classifier: LanguageClassifier) ->
 
 
 def fit_ftrl(
-    rows: SparseRows, classes: np.ndarray, n_classes: int, settings: FtrlSettings
+    batches: Iterable[tuple[SparseRows, np.ndarray]], n_classes: int, settings: FtrlSettings
 ) -> np.ndarray:
-    """Weights of shape ``(n_classes, BUCKETS)`` that minimise the penalised log loss."""
+    """Weights of shape ``(n_classes, BUCKETS)``, from batches of rows and their classes."""
     pulls = np.zeros((BUCKETS, n_classes), np.float32)
     squares = np.zeros_like(pulls)
 
@@ -128,34 +135,27 @@ def fit_ftrl(
         stiffness = (settings.beta + np.sqrt(square)) / settings.alpha + settings.l2
         return -np.sign(pull) * np.maximum(np.abs(pull) - settings.l1, 0) / stiffness
 
-    random = np.random.default_rng(0)
-    for _ in range(settings.epochs):
-        order = random.permutation(len(rows))
-        for start in range(0, len(order), settings.batch_size):
-            chosen = order[start : start + settings.batch_size]
-            batch = rows.take(chosen)
-            active, columns = np.unique(batch.buckets, return_inverse=True)
-            inputs = np.zeros((len(batch), len(active)), np.float32)
-            inputs[owners_of(batch.offsets), columns] = batch.values
-            pull, square = pulls[active], squares[active]
-            weights = leader(pull, square)
-            errors = softmax(inputs @ weights)
-            errors[np.arange(len(batch)), classes[chosen]] -= 1
-            gradient = inputs.T @ errors
-            stiffening = (np.sqrt(square + gradient**2) - np.sqrt(square)) / settings.alpha
-            pulls[active] = pull + gradient - stiffening * weights
-            squares[active] = square + gradient**2
+    for rows, classes in batches:
+        active, columns = np.unique(rows.buckets, return_inverse=True)
+        inputs = np.zeros((len(rows), len(active)), np.float32)
+        inputs[owners_of(rows.offsets), columns] = rows.values
+        pull, square = pulls[active], squares[active]
+        weights = leader(pull, square)
+        errors = softmax(inputs @ weights)
+        errors[np.arange(len(rows)), classes] -= 1
+        gradient = inputs.T @ errors
+        stiffening = (np.sqrt(square + gradient**2) - np.sqrt(square)) / settings.alpha
+        pulls[active] = pull + gradient - stiffening * weights
+        squares[active] = square + gradient**2
     return np.ascontiguousarray(leader(pulls, squares).T)
 
 
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
-    """The divisor of the logits that minimises the log loss, from 1/16 to 16; 1 without examples.
+    """The divisor of the logits that minimises the log loss, from 1/16 to 16.
 
     The targets are smoothed by one example, so a set without mistakes does not ask for certainty.
     """
     count, n_classes = logits.shape
-    if not count:
-        return 1.0
     targets = (np.eye(n_classes)[classes] * count + 1 / n_classes) / (count + 1)
     coldest, hottest = 1 / 16, 16.0
     for _ in range(40):
@@ -188,7 +188,8 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
     return SparseRows.count(ngrams, len(texts))
 
 
-def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+def _tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    counts = ngram_counts(texts)
     return counts.normalised((1 + np.log(counts.values)) * idf.take(counts.buckets), norm=2)
 
 

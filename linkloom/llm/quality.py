@@ -22,11 +22,12 @@ from linkloom.llm.features import (
     in_windows,
     softmax,
 )
-from linkloom.llm.sampling import SampleBound, sample_examples, text_summary
+from linkloom.llm.sampling import SampleBound, sample_examples, shuffled_batches, text_summary
 from linkloom.llm.tasks import map_texts
-from linkloom.llm.text import Words, as_strings, text_slices
+from linkloom.llm.text import Words, as_strings
 
 _NGRAM_SIZES = (2, 3, 4)
+_TEXTS_AT_ONCE = 16
 # A repeated word adds to this bucket about as much as its own n-grams add to theirs.
 _REPEAT_BUCKET, _REPEAT_WEIGHT = 0, 16
 
@@ -71,9 +72,7 @@ def fit_quality_classifier(
     marks = marks.select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     labelled = documents.select("doc_id", *text_summary()).distinct().join(marks, "doc_id")
     texts, classes = sample_examples(documents, labelled, bound, balanced=False)
-    parts = map(_shares, text_slices(texts, FEATURE_SLICE_BYTES))
-    examples = [part.row(number) for part in parts for number in range(len(part))]
-    return _descend(examples, classes, settings)
+    return _descend(texts, classes, settings)
 
 
 def score_quality(documents: DataFrame, classifier: QualityClassifier) -> DataFrame:
@@ -119,9 +118,7 @@ def _shares(texts: pa.Array) -> SparseRows:
     return counts.normalised(counts.values, norm=1)
 
 
-def _descend(
-    examples: list[tuple[np.ndarray, np.ndarray]], classes: list[int], settings: SgdSettings
-) -> QualityClassifier:
+def _descend(texts: pa.Array, classes: list[int], settings: SgdSettings) -> QualityClassifier:
     """Stochastic gradient descent on the log loss, one example at a time.
 
     The vectors start at 0, so that buckets which no example has stay neutral.
@@ -130,13 +127,14 @@ def _descend(
     vectors = np.zeros((BUCKETS, settings.dimensions), np.float32)
     output = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions))
     output, bias = output.astype(np.float32), np.zeros(2, np.float32)
-    if not examples:
-        return QualityClassifier(vectors, output, bias)
-    epochs = max(settings.epochs, math.ceil(settings.least_steps / len(examples)))
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-    for step, number in enumerate(order):
-        buckets, shares = examples[number]
-        decay = 1 - step / len(order)
+    epochs = max(settings.epochs, math.ceil(settings.least_steps / max(len(texts), 1)))
+    examples = (
+        example
+        for batch in shuffled_batches(np.arange(len(texts)), _TEXTS_AT_ONCE, epochs, random)
+        for example in zip(batch, _shares(texts.take(batch)))
+    )
+    for step, (number, (buckets, shares)) in enumerate(examples):
+        decay = 1 - step / (epochs * len(texts))
         used = vectors.take(buckets, axis=0)
         average = shares @ used
         errors = softmax(output @ average + bias)

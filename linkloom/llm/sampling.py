@@ -1,8 +1,10 @@
 """Folds, and the bounded samples of labelled texts on which classifiers are fitted."""
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
@@ -68,7 +70,19 @@ def sample_examples(
         .toArrow()
     )
     places = pc.index_in(wanted["text_key"], found["text_key"].combine_chunks())
-    return found["text"].take(places).combine_chunks(), labels
+    return found["text"].take(places).combine_chunks().fill_null(""), labels
+
+
+def shuffled_batches(
+    rows: np.ndarray, batch_size: int, epochs: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Batches of a sample's row numbers, in a new order for each epoch.
+
+    Features take several times the room of their text, so trainers compute them batch by batch.
+    """
+    for _ in range(epochs):
+        order = random.permutation(rows)
+        yield from (order[start : start + batch_size] for start in range(0, len(order), batch_size))
 
 
 def _draw(examples: DataFrame, count: int, balanced: bool) -> list[Row]:

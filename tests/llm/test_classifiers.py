@@ -60,10 +60,10 @@ def test_a_prediction_does_not_depend_on_neighbouring_rows(language_classifier):
 @pytest.mark.parametrize("length", [3000, 3001, 3090, 3400])
 def test_counting_in_windows_gives_the_counts_of_the_whole_text(monkeypatch, count, length):
     text = " ".join(f"{prose(n, 9, LANGUAGES[n % 3])} {junk(n)}" for n in range(20))[:length]
-    whole = count(pa.array([text])).row(0)
+    [whole] = count(pa.array([text]))
     monkeypatch.setattr(features, "_WINDOW", 500)
     monkeypatch.setattr(features, "_OVERLAP", 100)
-    assert np.array_equal(count(pa.array([text])).row(0), whole)
+    assert np.array_equal(*count(pa.array([text])), whole)
 
 
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
