@@ -55,7 +55,13 @@ def map_texts(
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def and_release(batches: Batches) -> Batches:
+        yield from compute(batches)
+        # The worker lives on, and NumPy cannot reuse the memory that Arrow's pool holds back.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(and_release, schema)
 
 
 def map_tiles(

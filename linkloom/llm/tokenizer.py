@@ -4,7 +4,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -69,12 +69,13 @@ class DocumentEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        # A worker keeps a broadcast value, and so the cache, until it gets a task of another job.
+        self._encoder = spark.sparkContext.broadcast(CachingEncoder(Path(path).read_text("utf-8")))
         self._end_id = end_id
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each slice of a batch: its ``doc_id`` values, all their ids, and the offsets."""
-        encoder, done = _worker_encoder(self._definition.value), 0
+        encoder, done = self._encoder.value, 0
         for texts in text_slices(batch["text"], _SLICE_BYTES):
             ids, offsets = encoder.encode(texts)
             ended = np.insert(ids, offsets[1:], self._end_id)
@@ -89,14 +90,22 @@ class CachingEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._normalise_plain = _plain_word_normaliser(json.loads(definition))
+        self._definition = definition
         self._cache: dict[bytes, bytes] = {}
         self._misses = 0
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _normalise_plain(self) -> Callable[[str], str] | None:
+        return _plain_word_normaliser(json.loads(self._definition))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         data, text_offsets = binary_parts(texts)
@@ -138,11 +147,6 @@ class CachingEncoder:
         return as_bytes(binary_array(np.array(ids, ID_TYPE), np.array(offsets)))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> CachingEncoder:
-    return CachingEncoder(definition)
-
-
 def _plain_word_normaliser(definition: dict) -> Callable[[str], str] | None:
     """What the tokenizer makes of a plain word, or None if its texts must not be cut."""
     setup = (definition["normalizer"], definition["pre_tokenizer"])
