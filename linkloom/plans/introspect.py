@@ -4,6 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_FOOTERS = 16
+
+
+def jvm_class(spark: SparkSession, name: str):
+    """Spelling the name as attributes would search the class path once for each of its parts."""
+    return getattr(spark._jvm, name)
+
 
 def is_stored(rows: DataFrame) -> bool:
     """Whether reading ``rows`` again is only a scan of files, with no join or shuffle."""
@@ -16,12 +23,27 @@ def is_stored(rows: DataFrame) -> bool:
 def estimated_bytes(table: DataFrame) -> float:
     """Spark's size estimate, or infinity above a generator, whose rows that estimate ignores."""
     plan = table._jdf.queryExecution().optimizedPlan()
-    patterns = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
     if plan.containsPattern(patterns.GENERATE()):
         return math.inf
     return int(plan.stats().sizeInBytes())
 
 
+def most_rows(table: DataFrame) -> float:
+    """A bound that needs no job, for a table that only thins out a few Parquet files."""
+    spark, plan = table.sparkSession, table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Aggregate"):
+        plan = plan.child()
+    is_parquet = plan.nodeName() == "LogicalRelation" and str(plan.relation()) == "parquet"
+    if not is_parquet or len(files := table.inputFiles()) > _MAX_FOOTERS:
+        return math.inf
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    uri, path = jvm_class(spark, "java.net.URI"), jvm_class(spark, "org.apache.hadoop.fs.Path")
+    reader = jvm_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    footers = (reader.readFooter(settings, path(uri(file))) for file in files)
+    return max(1, sum(block.getRowCount() for footer in footers for block in footer.getBlocks()))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -34,7 +56,7 @@ def clone_session(spark: SparkSession) -> SparkSession:
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     """The same rows, to be planned and run with the settings of another session."""
-    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    datasets = jvm_class(spark, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from linkloom.functions.numeric import or_zero
-from linkloom.plans.introspect import broadcast_threshold, estimated_bytes
+from linkloom.plans.introspect import broadcast_threshold, estimated_bytes, most_rows
 
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 8_000_000
 
+_VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType)
 _measured_bytes = WeakKeyDictionary()
 
 
@@ -26,11 +27,15 @@ def partition_count(spark: SparkSession, rows: int) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, unpacked, is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate starts from compressed bytes, so a table that looks small is also measured.
+    Spark's estimate starts from compressed bytes, so a table that looks small is also measured,
+    unless its rows are of fixed width and known to be few.
     """
     limit = broadcast_threshold(table.sparkSession)
     if estimated_bytes(table) > limit:
         return False
+    is_fixed = not any(isinstance(field.dataType, _VARIABLE_WIDTH) for field in table.schema)
+    if is_fixed and 8 * (1 + len(table.schema)) * most_rows(table) <= limit:
+        return True
     if table not in _measured_bytes:
         size = F.sum(_unpacked_bytes(F.struct("*"), table.schema))
         _measured_bytes[table] = table.agg(size).first()[0] or 0

@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+from linkloom.plans.introspect import jvm_class
+
 
 class Folder:
     """A folder that need not exist yet. Its methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = jvm_class(spark, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.operators.vector import dot
 from linkloom.operators.walks import related_nodes
-from linkloom.plans.introspect import broadcast_threshold, estimated_bytes
+from linkloom.plans.introspect import broadcast_threshold, estimated_bytes, most_rows
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals, top_per_group, with_next
 from linkloom.plans.scratch import Scratch, checkpoint_root
@@ -162,6 +162,7 @@ def test_tables_that_only_look_small_are_not_broadcast(spark, tmp_path, capsys):
     pq.write_table(pa.table(blocks), tmp_path / "vector_blocks.parquet")
     crawl = Crawl(spark, folder)
     assert estimated_bytes(crawl.table("vector_blocks")) < broadcast_threshold(spark)
+    assert most_rows(crawl.table("vector_blocks").select("block_id").distinct()) == 10**6
     BLOCKS.with_values(crawl.vectors, crawl.table("vector_blocks"), "factor").explain()
     dot(crawl.vectors, crawl.reading_time, ["vector_name"]).explain()
     assert "Broadcast" not in capsys.readouterr().out
