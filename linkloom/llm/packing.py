@@ -46,7 +46,8 @@ def pack_documents(
 
     Rows are dealt in turn to partitions, which gives each the same mix of lengths whatever the
     order or skew of the input. A task packs pools of about ``pool_tokens`` at most by bin
-    completion, optimally unless its search steps run out, and never worse than by best fit.
+    completion, optimally unless its search steps run out, and never worse than by best fit. A task
+    that runs again, after an executor is lost, forms the same sequences under the same numbers.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     ``doc_id``, since a mix repeats documents on purpose. Other columns are ignored, and an empty
@@ -69,7 +70,10 @@ def pack_documents(
             yield from _lay_out(pool, sequences, next_sequence)
             next_sequence += len(sequences)
 
-    return map_batches(texts.repartition(partitions), pack_partition, PIECES_SCHEMA)
+    # Shuffled rows arrive in no fixed order. A hash fixes one that keeps each pool's lengths mixed.
+    order = [F.xxhash64("doc_id", "text"), "doc_id", "text"]
+    dealt = texts.repartition(partitions).sortWithinPartitions(order)
+    return map_batches(dealt, pack_partition, PIECES_SCHEMA)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -123,6 +123,18 @@ def test_packed_pieces_rebuild_the_documents_and_fill_their_sequences(pool_token
     assert len(filled) <= sum(filled.values()) / 256 + 2 * pools
 
 
+def test_sequences_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
+    def packed(rows):
+        return rows_of(pack_documents(documents(rows), tokenizer_file(WORD_BPE), 1, 256, 2000))
+
+    one_task_of_many_pools = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    }
+    with temporary_settings(spark, one_task_of_many_pools):
+        assert packed(ROWS) == packed(ROWS[::-1])
+
+
 def test_token_files_read_back_in_order(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(with_clashes(documents(ROWS)), tmp_path, tokenizer_file(BYTE_BPE), 2)
