@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from linkloom.llm.arrays import offsets_of, owners_of, run_offsets
-from linkloom.llm.text import as_strings
+from linkloom.llm.text import as_strings, text_slices
 
 # A bucket and the number of a text within its slice share one 32-bit sort key.
 BUCKET_BITS = 18
@@ -44,6 +44,13 @@ class SparseRows:
         offsets = np.searchsorted(keys, np.arange(n_texts + 1, dtype=np.uint32) << BUCKET_BITS)
         return cls(offsets, (keys & (BUCKETS - 1)).view(np.int32), np.diff(runs).astype(np.float32))
 
+    @classmethod
+    def stack(cls, parts: Iterable["SparseRows"]) -> "SparseRows":
+        """The rows of one part after those of another."""
+        fields = zip(*((part.lengths, part.buckets, part.values) for part in parts))
+        lengths, buckets, values = map(np.concatenate, fields)
+        return cls(offsets_of(lengths), buckets, values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -75,15 +82,14 @@ class SparseRows:
 
 
 def in_windows(count: Callable[[pa.Array], SparseRows]) -> Callable[[pa.Array], SparseRows]:
-    """Let a function that counts features take a very long text, alone in its slice, in windows.
+    """Let a function that counts features take each very long text in windows.
 
     The windows overlap, and each overlap is subtracted again. That cancels whatever the cuts add
     and restores whatever they split, so the counts are those of the whole text. Only a word longer
     than an overlap may count as several.
     """
 
-    @wraps(count)
-    def counted(texts: pa.Array) -> SparseRows:
+    def count_slice(texts: pa.Array) -> SparseRows:
         if len(texts) > 1 or texts.nbytes <= _WINDOW:
             return count(texts)
         [text], totals = as_strings(texts), np.zeros(BUCKETS)
@@ -96,6 +102,12 @@ def in_windows(count: Callable[[pa.Array], SparseRows]) -> Callable[[pa.Array],
         buckets = np.flatnonzero(totals > 0).astype(np.int32)
         return SparseRows(offsets_of([len(buckets)]), buckets, totals[buckets].astype(np.float32))
 
+    @wraps(count)
+    def counted(texts: pa.Array) -> SparseRows:
+        if texts.nbytes <= _WINDOW:
+            return count(texts)
+        return SparseRows.stack(map(count_slice, text_slices(texts, _WINDOW)))
+
     return counted
 
 

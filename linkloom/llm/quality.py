@@ -5,10 +5,12 @@ average of its vectors, and a softmax layer tells low quality from high.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,20 @@ def _shares(texts: pa.Array) -> SparseRows:
     return counts.normalised(counts.values, norm=1)
 
 
+def _shuffled_examples(
+    texts: pa.Array, epochs: int, random: np.random.Generator
+) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each text's number, buckets and shares, in a new order for each epoch.
+
+    A small sample has hundreds of epochs, so the features of long texts are computed only once.
+    """
+    is_long = pc.binary_length(texts).to_numpy() > FEATURE_SLICE_BYTES
+    kept = {n: row for n in np.flatnonzero(is_long) for row in _shares(texts.slice(n, 1))}
+    short = pc.if_else(is_long, "", texts)
+    for batch in shuffled_batches(np.arange(len(texts)), _TEXTS_AT_ONCE, epochs, random):
+        yield from ((n, kept.get(n, row)) for n, row in zip(batch, _shares(short.take(batch))))
+
+
 def _descend(texts: pa.Array, classes: list[int], settings: SgdSettings) -> QualityClassifier:
     """Stochastic gradient descent on the log loss, one example at a time.
 
@@ -128,12 +144,7 @@ def _descend(texts: pa.Array, classes: list[int], settings: SgdSettings) -> Qual
     output = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions))
     output, bias = output.astype(np.float32), np.zeros(2, np.float32)
     epochs = max(settings.epochs, math.ceil(settings.least_steps / max(len(texts), 1)))
-    examples = (
-        example
-        for batch in shuffled_batches(np.arange(len(texts)), _TEXTS_AT_ONCE, epochs, random)
-        for example in zip(batch, _shares(texts.take(batch)))
-    )
-    for step, (number, (buckets, shares)) in enumerate(examples):
+    for step, (number, (buckets, shares)) in enumerate(_shuffled_examples(texts, epochs, random)):
         decay = 1 - step / (epochs * len(texts))
         used = vectors.take(buckets, axis=0)
         average = shares @ used

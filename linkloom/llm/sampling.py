@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import uniform
 from linkloom.plans.scratch import Scratch
-from linkloom.validation import require_at_least_one
+from linkloom.validation import require_at_least_one, require_fraction
 
 # Bounds the models, which are broadcast, at one megabyte per label.
 MAX_LABELS = 256
+# A text is long if it would take more than this share of a sample's bytes.
+_LONG_TEXT_SHARE = 1 / 64
 
 
 def fold(folds: int) -> Column:
@@ -25,13 +27,19 @@ def fold(folds: int) -> Column:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most examples, and the most bytes of text, that a classifier is fitted on."""
+    """The most examples, and the most bytes of text, that a classifier is fitted on.
+
+    So that a few long texts cannot crowd out all others, they get ``long_share`` of the bytes
+    between them, and beyond that only the room which the others leave.
+    """
 
     max_rows: int = 20_000
     max_bytes: int = 12 << 20
+    long_share: float = 0.25
 
     def __post_init__(self) -> None:
         require_at_least_one(max_rows=self.max_rows, max_bytes=self.max_bytes)
+        require_fraction(long_share=self.long_share)
 
 
 def text_summary() -> list[Column]:
@@ -55,7 +63,7 @@ def sample_examples(
         drawn = _draw(scratch.table("examples", examples), bound.max_rows, balanced)
 
     keys, labels, room = [], [], bound.max_bytes
-    for example in drawn:
+    for example in _surplus_of_long_texts_last(drawn, bound):
         if example.text_bytes <= room:
             keys.append(example.text_key)
             labels.append(example.label)
@@ -85,6 +93,19 @@ def shuffled_batches(
         yield from (order[start : start + batch_size] for start in range(0, len(order), batch_size))
 
 
+def _surplus_of_long_texts_last(examples: list[Row], bound: SampleBound) -> list[Row]:
+    first, last, long_room = [], [], bound.long_share * bound.max_bytes
+    for example in examples:
+        if example.text_bytes <= _LONG_TEXT_SHARE * bound.max_bytes:
+            first.append(example)
+        elif example.text_bytes <= long_room:
+            first.append(example)
+            long_room -= example.text_bytes
+        else:
+            last.append(example)
+    return first + last
+
+
 def _draw(examples: DataFrame, count: int, balanced: bool) -> list[Row]:
     """The first ``count`` examples of a random order; if ``balanced``, labels take turns in it."""
     sizes = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.llm import features
+from linkloom.llm import features, quality
 from linkloom.llm.features import softmax
 from linkloom.llm.language_id import (
     FtrlSettings,
@@ -66,6 +66,22 @@ def test_counting_in_windows_gives_the_counts_of_the_whole_text(monkeypatch, cou
     assert np.array_equal(*count(pa.array([text])), whole)
 
 
+@pytest.mark.parametrize("count", [ngram_counts, subword_counts])
+def test_a_long_text_is_counted_in_windows_also_among_short_ones(monkeypatch, count):
+    texts, longest = pa.array([prose(1, 5), "", prose(2, 900), junk(0), prose(3, 5)]), []
+    whole = list(count(texts))
+
+    def watched(part):
+        longest.append(max(map(len, part.to_pylist())))
+        return count.__wrapped__(part)
+
+    monkeypatch.setattr(features, "_WINDOW", 500)
+    monkeypatch.setattr(features, "_OVERLAP", 100)
+    for found, expected in zip(features.in_windows(watched)(texts), whole, strict=True):
+        assert np.array_equal(found, expected)
+    assert max(longest) <= 600
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
     rows = documents(multilingual(range(90)))
     strict = fit_language_classifier(rows, settings=FtrlSettings(l1=1))
@@ -102,6 +118,16 @@ def test_the_sample_is_bounded_balanced_and_blind_to_copies_and_partitions():
     assert sum(lang == "south" for _, lang in sample) == 10
 
 
+@pytest.mark.parametrize("short_texts, least_drawn", [(400, 150), (0, 3)])
+def test_long_texts_fill_the_sample_only_if_there_are_no_others(short_texts, least_drawn):
+    rows = [(n, prose(n, 5)) for n in range(short_texts)]
+    texts = documents(rows + [(n, prose(n, 600)[:2000]) for n in range(400)])
+    labelled = texts.select(*text_summary(), F.lit(1).alias("label"))
+    drawn, _ = sample_examples(texts, labelled, SampleBound(800, 8000), balanced=False)
+    lengths = [len(text) for text in drawn.to_pylist()]
+    assert len(lengths) >= least_drawn and sum(lengths) <= 8000 and 2000 in lengths
+
+
 @pytest.fixture(scope="module")
 def quality_classifier():
     texts = [(n, prose(n) if n % 4 else junk(n)) for n in range(120)]
@@ -129,6 +155,23 @@ def test_quality_of_odd_rows(quality_classifier):
     assert score_quality(documents([]), quality_classifier).collect() == []
 
 
+def test_a_long_example_is_read_once_however_many_epochs_there_are(monkeypatch):
+    long_text, read = prose(0, 12_000), []
+
+    def watched(texts):
+        read.extend(texts.to_pylist())
+        return subword_counts(texts)
+
+    rows = documents([(0, long_text), *((n, junk(n)) for n in range(1, 40))])
+    labels = table([(n, int(n == 0)) for n in range(40)], LABELS)
+    with monkeypatch.context() as patch:
+        patch.setattr(quality, "subword_counts", watched)
+        classifier = fit_quality_classifier(rows, labels)
+    assert read.count(long_text) == 1
+    good = score_quality(rows, classifier).where("quality_score >= 0.5")
+    assert rows_of(good.select("doc_id")) == [(0,)]
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 1)], 0.51, 1)])
 def test_quality_with_no_label_or_only_one(labels, low, high):
     rows = documents([(1, prose(1)), (2, prose(2))])
