@@ -2,18 +2,18 @@
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linkloom.llm.arrays import binary_array, binary_parts
-from linkloom.llm.text import as_bytes, text_slices
+from linkloom.llm.text import as_bytes, as_strings, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -44,7 +44,8 @@ _WORD_BPE = (
 )
 
 # For both, a run of Latin-1 letters is one pre-token, which can go straight to the BPE model.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The pattern is for UTF-8 bytes, where C3 starts the letters À to ÿ and the two signs among them.
+_PLAIN_WORD = r"\A ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+\z"
 # Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
 _UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = [
@@ -135,25 +136,34 @@ class CachingEncoder:
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         """One call per word, which keeps the tokenizer's thread pool out of a one-core task."""
-        ids, offsets, merge = [], [0], self._tokenizer.model.tokenize
-        for word in words:
-            text = word.decode(errors="replace")
-            if self._normalise_plain and _PLAIN_WORD.fullmatch(text):
-                plain = self._normalise_plain(text).encode().decode("latin-1")
-                ids += [token.id for token in merge(plain.translate(_BYTE_SPELLINGS))]
-            else:
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+        words = pa.array(words, pa.large_binary())
+        is_plain, ids, offsets = np.zeros(len(words), bool), [], [0]
+        if self._normalise_plain:
+            is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            for tokens in map(self._tokenizer.model.tokenize, self._spell(words.filter(is_plain))):
+                ids += [token.id for token in tokens]
+                offsets.append(len(ids))
+        for word in as_strings(words.filter(~is_plain)):
+            ids += self._tokenizer.encode(word, add_special_tokens=False).ids
             offsets.append(len(ids))
-        return as_bytes(binary_array(np.array(ids, ID_TYPE), np.array(offsets)))
+        plain_first = binary_array(np.array(ids, ID_TYPE), np.array(offsets))
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return as_bytes(plain_first.take(places))
+
+    def _spell(self, plain_words: pa.Array) -> list[str]:
+        """The words as the BPE model gets them, converted together as the lines of one text."""
+        lines = self._normalise_plain(b"\n".join([*as_bytes(plain_words), b""]).decode())
+        points = np.array(_BYTE_SPELLINGS, "<u4").take(np.frombuffer(lines.encode(), np.uint8))
+        return points.tobytes().decode("utf-32-le").split(chr(_BYTE_SPELLINGS[ord("\n")]))[:-1]
 
 
 def _plain_word_normaliser(definition: dict) -> Callable[[str], str] | None:
-    """What the tokenizer makes of a plain word, or None if its texts must not be cut."""
+    """What the tokenizer makes of plain words, or None if its texts must not be cut."""
     setup = (definition["normalizer"], definition["pre_tokenizer"])
     has_phrases = not all(token["special"] for token in definition["added_tokens"])
     if has_phrases or definition["model"].get("dropout") or setup not in (_BYTE_BPE, _WORD_BPE):
         return None
-    return str if setup == _BYTE_BPE else lambda word: word.lstrip().lower()
+    return str if setup == _BYTE_BPE else lambda words: words.replace(" ", "").lower()
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -53,6 +53,12 @@ def test_word_by_word_ids_equal_those_of_whole_texts(vocabulary, texts):
     assert_same_ids(*encoders(vocabulary), texts)
 
 
+@pytest.mark.parametrize("vocabulary", [WORD_BPE, BYTE_BPE])
+def test_every_latin_character_keeps_its_ids_inside_a_word(vocabulary):
+    texts = [f"{sign} a{sign}b {sign}Z" for sign in map(chr, range(0x180))]
+    assert_same_ids(*encoders(vocabulary), texts)
+
+
 def test_a_full_cache_and_an_unfamiliar_tokenizer_change_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer_module, "_CACHED_WORDS", 5)
     monkeypatch.setattr(tokenizer_module, "_MISSES_PER_CACHE", 60)
