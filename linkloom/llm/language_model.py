@@ -1,30 +1,32 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-The neural model predicts a shortlist of frequent tokens and one unit for all others. Those share
-that unit's probability by their smoothed counts, so the model is normalised over the whole
-vocabulary and one outcome for unseen words.
+Every token above a count floor is a unit of the neural model, and rarer ones are hashed to further
+units. Tokens that meet in a unit share its probability by their smoothed counts, so the model is
+normalised over the whole vocabulary and one outcome for unseen words.
 
-The vocabulary grows with the corpus and stays a table. Only a bounded head of it is broadcast,
-and the remaining tokens get their counts from a join.
+The neural model grows with the corpus, and every task holds all of it. The counts stay a table.
+Only a bounded head of them is broadcast, and the remaining tokens get theirs from a join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero
-from linkloom.llm.arrays import offsets_of
+from linkloom.llm.arrays import binary_array, offsets_of, run_offsets
 from linkloom.llm.log_bilinear import LogBilinear, LogBilinearSettings
-from linkloom.llm.tasks import Batches, map_batches, map_texts
-from linkloom.llm.text import Words, text_slices
-from linkloom.plans.scratch import materialize
+from linkloom.llm.tasks import Batches, map_batches, map_texts, map_tiles
+from linkloom.llm.text import Words, as_bytes, text_slices
+from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
@@ -36,24 +38,48 @@ END_TOKEN = ""
 _SLICE_BYTES = 4 << 20
 _LONGEST_HEAD_TOKEN = 64
 _TOKENS_PER_TASK_COUNT = 500_000
-_AVERAGED_TOGETHER = 32
+_AVERAGED_TOGETHER = 1024
+_BLOCKS_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent tokens, in falling order. The first ``shortlisted`` are a unit each."""
+    """The most frequent tokens, in falling order."""
 
     tokens: pa.Array
     counts: np.ndarray
-    shortlisted: int
 
     def places(self, tokens: Words) -> np.ndarray:
         """Each token's place in the head, or the head's length if it is not there."""
         found = pc.index_in(tokens.distinct, self.tokens).fill_null(len(self.tokens))
         return found.to_numpy().take(tokens.codes)
 
-    def units(self, places: np.ndarray) -> np.ndarray:
-        return np.minimum(places, self.shortlisted)
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The units of tokens: first the frequent tokens by falling count, then the shared slots.
+
+    ``hashes`` are those of the frequent tokens, sorted, and ``ranks`` their units. Any other token
+    is hashed to one of ``n_slots``. Those that training filled are a unit each, and are listed in
+    ``slots``. The last unit also holds the outcome for unseen words.
+    """
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    n_slots: int
+    slots: np.ndarray
+
+    def units(self, tokens: Words) -> np.ndarray:
+        hashes = _hashes(tokens.distinct).to_numpy()
+        # Searching in order keeps to the processor's cache.
+        hashes, which = np.unique(hashes, return_inverse=True)
+        places = self.hashes.searchsorted(hashes)
+        is_rare = places == self.hashes.searchsorted(hashes, "right")
+        units = np.empty(len(hashes), np.int32)
+        units[~is_rare] = self.ranks.take(places[~is_rare])
+        shared = self.slots[:-1].searchsorted(hashes[is_rare] % self.n_slots)
+        units[is_rare] = len(self.hashes) + shared
+        return units.take(which).take(tokens.codes)
 
 
 @dataclass(frozen=True)
@@ -64,6 +90,7 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     head: Broadcast
+    vocabulary: Broadcast
     network: LogBilinear
 
 
@@ -77,26 +104,24 @@ def fit_language_model(
 
     The texts are dealt to ``rounds``. In each, every task trains a copy of the model on its rows,
     and the copies are averaged (McDonald et al., NAACL 2010), so the model depends slightly on the
-    partitioning. At most ``head_size`` tokens are broadcast. A null text is an empty one, repeated
-    rows count each time, and other columns are ignored. Without rows, every token is unseen and has
-    probability 1.
+    partitioning. At most ``head_size`` counts are broadcast, which has no effect on any score.
+    A null text is an empty one, repeated rows count each time, and other columns are ignored.
+    Without rows, every token is unseen and has probability 1.
     """
     require_at_least_one(rounds=rounds, head_size=head_size)
     texts = documents.select(F.col("text").cast("string"))
     partial_counts = map_batches(texts, _count_partition, "token string, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = counts.agg(or_zero(F.sum("count")), F.count("*")).first()
-    head = _head(counts, head_size, settings.shortlist)
+    vocabulary, unigram = _vocabulary(counts, settings)
 
-    listed = head.counts[: head.shortlisted]
-    others = _smoothed_total(n_tokens - listed.sum(), n_distinct - len(listed))
-    unigram = np.append(listed + SMOOTHING, others) / _smoothed_total(n_tokens, n_distinct)
     network = LogBilinear(unigram, settings)
-    shared_head = documents.sparkSession.sparkContext.broadcast(head)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    shared_head, shared_vocabulary = broadcast(_head(counts, head_size)), broadcast(vocabulary)
     for number in range(rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        network = _train_round(dealt, shared_head, network, number)
-    return LanguageModel(counts, n_tokens, n_distinct, shared_head, network)
+        _train_round(dealt, shared_vocabulary, network, number)
+    return LanguageModel(counts, n_tokens, n_distinct, shared_head, shared_vocabulary, network)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,10 +134,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     head, total = model.head, _smoothed_total(model.n_tokens, model.n_distinct)
     network = documents.sparkSession.sparkContext.broadcast(model.network)
+    vocabulary = model.vocabulary
     summary = map_texts(
         documents,
-        lambda texts: _score_slice(texts, head.value, network.value, total),
-        "n_tokens bigint, n_head bigint, floor double, gain double, tail array<string>",
+        lambda texts: _score_slice(texts, head.value, vocabulary.value, network.value, total),
+        "n_tokens bigint, n_head bigint, floor double, gain double, "
+        "tail array<struct<token string, gain_if_known float>>",
         _SLICE_BYTES,
     )
     # Stored, so that every reader sees the same row numbers.
@@ -121,17 +148,19 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id", "summary.*", F.monotonically_increasing_id().alias("row")
         )
     )
-    tail = scored.select("row", F.explode("tail").alias("token"))
+    tail = scored.select("row", F.inline("tail"))
     above_unseen = F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("above_unseen")
     known = lookup(tail, model.counts, ["token"])
-    known = known.groupBy("row").agg(F.count("*").alias("n_tail"), above_unseen)
+    known = known.groupBy("row").agg(
+        F.count("*").alias("n_tail"), above_unseen, F.sum("gain_if_known").alias("tail_gain")
+    )
     unigram_score = F.col("floor") + or_zero("above_unseen")
     return scored.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_head") + or_zero("n_tail")).alias("n_known"),
         unigram_score.alias("unigram_score"),
-        (unigram_score + F.col("gain")).alias("score"),
+        (unigram_score + F.col("gain") + or_zero("tail_gain")).alias("score"),
     )
 
 
@@ -148,6 +177,11 @@ def _tokens(texts: pa.Array) -> Words:
     )
 
 
+def _hashes(tokens: pa.Array) -> pa.Array:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(tokens)), np.uint64, len(tokens))
+    return pa.array(hashes.view(np.int64))
+
+
 def _token_slices(batches: Batches) -> Iterator[Words]:
     for batch in batches:
         yield from map(_tokens, text_slices(batch["text"], _SLICE_BYTES))
@@ -167,7 +201,7 @@ def _count_partition(batches: Batches) -> Batches:
     yield from held
 
 
-def _head(counts: DataFrame, head_size: int, shortlist: int) -> Head:
+def _head(counts: DataFrame, head_size: int) -> Head:
     """The short tokens down to the lowest count at which there are at most ``head_size``."""
     short = counts.where(F.octet_length("token") <= _LONGEST_HEAD_TOKEN)
     tied = short.groupBy("count").agg(F.count("*").alias("tokens"))
@@ -175,58 +209,137 @@ def _head(counts: DataFrame, head_size: int, shortlist: int) -> Head:
     fitting = tied["count"].to_numpy()[np.cumsum(tied["tokens"].to_numpy()) <= head_size]
     chosen = short.where(F.col("count") >= int(fitting[-1])) if len(fitting) else short.limit(0)
     head = chosen.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    return Head(head["token"].combine_chunks(), head["count"].to_numpy(), min(shortlist, len(head)))
+    return Head(head["token"].combine_chunks(), head["count"].to_numpy())
+
+
+def _vocabulary(counts: DataFrame, settings: LogBilinearSettings) -> tuple[Vocabulary, np.ndarray]:
+    """The units for all counted tokens, and the units' smoothed unigram probabilities."""
+    is_rare = F.col("count") < settings.min_count
+    n_slots = max(1, -(-counts.where(is_rare).count() // settings.rare_per_unit))
+    tokens = counts.withColumnRenamed("token", "text")
+    hashed = tokens.withColumn("hash", map_texts(tokens, _hashes, "bigint", _SLICE_BYTES))
+    key = F.when(is_rare, F.pmod("hash", F.lit(n_slots))).otherwise(F.col("hash"))
+    units = hashed.groupBy(is_rare.alias("is_rare"), key.alias("key"))
+    units = units.agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass")).toArrow()
+    own = units.filter(pc.invert(units["is_rare"]))
+    own = own.sort_by([("mass", "descending"), ("key", "ascending")])
+    shared = units.filter(units["is_rare"]).sort_by("key")
+    masses = np.append(own["mass"].to_numpy(), shared["mass"].to_numpy() if len(shared) else 0)
+    masses[-1] += SMOOTHING
+    hashes = own["key"].to_numpy()
+    ranks = np.argsort(hashes).astype(np.int32)
+    vocabulary = Vocabulary(hashes.take(ranks), ranks, n_slots, shared["key"].to_numpy())
+    return vocabulary, masses / masses.sum()
 
 
 def _train_round(
-    texts: DataFrame, head: Broadcast, network: LogBilinear, number: int
-) -> LogBilinear:
-    """Train a copy of the network in each task, and average the copies by the tokens they saw."""
-    start = texts.sparkSession.sparkContext.broadcast(network)
-    settings, size = network.settings, len(network.state)
-    rows = -(-size // _AVERAGED_TOGETHER)
+    texts: DataFrame, vocabulary: Broadcast, network: LogBilinear, number: int
+) -> None:
+    """Train a copy of the network in each task, and average each row's changed copies.
+
+    Copies that never met a word thus neither send its vectors nor dilute what the others learned.
+    """
+    start = texts.sparkSession.sparkContext.broadcast((network.unigram, network.snapshot()))
+    settings = network.settings
 
     def train_partition(batches: Batches) -> Batches:
-        own, seen = LogBilinear(start.value.unigram, settings, start.value.state), 0
+        unigram, snapshot = start.value
+        own, seen = LogBilinear(unigram, settings, np.concatenate(snapshot)), 0
         random = np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()])
         for tokens in _token_slices(batches):
-            units = head.value.units(head.value.places(tokens))
+            units = vocabulary.value.units(tokens)
             own.train(own.contexts(units, tokens.offsets), units, random)
             seen += len(units)
-        if seen:
-            bounds = np.arange(rows + 1) * _AVERAGED_TOGETHER
-            values = pa.ListArray.from_arrays(bounds, np.resize(own.state, bounds[-1]))
-            yield pa.record_batch({"row": np.arange(rows), "seen": [seen] * rows, "values": values})
-
-    copies = map_batches(texts, train_partition, "row bigint, seen bigint, values array<float>")
-    values = (F.col("values")[i].cast("double") for i in range(_AVERAGED_TOGETHER))
-    means = F.array(*(F.sum(value * F.col("seen")) / F.sum("seen") for value in values))
-    averaged = copies.groupBy("row").agg(means.alias("means")).toArrow().sort_by("row")
-    if not len(averaged):
-        return network
-    state = pc.list_flatten(averaged["means"]).to_numpy()[:size]
-    return LogBilinear(network.unigram, settings, state)
-
-
-def _score_slice(texts: pa.Array, head: Head, network: LogBilinear, total: float) -> pa.Array:
+        yield from _changed_blocks(own, snapshot, seen)
+
+    block = "table bigint, rows binary, values binary"
+    copies = map_batches(texts, train_partition, f"{block}, block bigint, seen bigint")
+    means, tables = map_tiles(copies, ["table", "block"], _mean_block, block), network.tables()
+    with Scratch(texts.sparkSession) as scratch:
+        for which, rows, values in scratch.table("means", means).toLocalIterator():
+            (table, squares), rows = tables[which], np.frombuffer(rows, np.int32)
+            values = np.frombuffer(values, np.float16).reshape(len(rows), -1).astype(np.float32)
+            table[rows] += values[:, :-1]
+            squares[rows] *= np.exp(values[:, -1])
+    start.destroy()
+
+
+def _changed_blocks(network: LogBilinear, snapshot: tuple, seen: int) -> Batches:
+    """The steps of the rows that ``seen`` tokens changed, and their AdaGrad sums' log growth.
+
+    Unlike the parameters themselves, these lose next to nothing at half precision.
+    """
+    for which, (table, squares) in enumerate(network.tables()):
+        old, old_squares = network.tables(snapshot)[which]
+        changed = np.flatnonzero((old != table).any(axis=1)).astype(np.int32)
+        batches = run_offsets(changed // (_AVERAGED_TOGETHER * _BLOCKS_PER_BATCH))
+        for rows in (changed[start:end] for start, end in pairwise(batches)):
+            steps = table.take(rows, axis=0) - old.take(rows, axis=0)
+            growth = np.log(squares.take(rows) / old_squares.take(rows))
+            values = np.column_stack([steps, growth]).astype(np.float16)
+            offsets = run_offsets(rows // _AVERAGED_TOGETHER)
+            blocks = rows.take(offsets[:-1]).astype(np.int64) // _AVERAGED_TOGETHER
+            columns = {
+                "table": [which] * len(blocks),
+                "rows": binary_array(rows, offsets).cast(pa.binary()),
+                "values": binary_array(values.ravel(), offsets * values.shape[1]).cast(pa.binary()),
+                "block": blocks,
+                "seen": [seen] * len(blocks),
+            }
+            yield pa.record_batch(columns)
+
+
+def _mean_block(copies: pa.Table) -> pa.Table:
+    """Average each row of a block over the copies that have it, by the tokens those saw."""
+    changed = [np.frombuffer(rows.as_buffer(), np.int32) for rows in copies["rows"]]
+    rows = np.unique(np.concatenate(changed))
+    values = [
+        np.frombuffer(data.as_buffer(), np.float16).reshape(len(some), -1)
+        for some, data in zip(changed, copies["values"])
+    ]
+    sums, weights = np.zeros((len(rows), values[0].shape[1])), np.zeros((len(rows), 1))
+    for some, copy, seen in zip(changed, values, copies["seen"].to_numpy()):
+        places = rows.searchsorted(some)
+        sums[places] += copy.astype(np.float64) * seen
+        weights[places] += seen
+    means = (sums / weights).astype(np.float16).tobytes()
+    return pa.table({"table": copies["table"][:1], "rows": [rows.tobytes()], "values": [means]})
+
+
+def _score_slice(
+    texts: pa.Array, head: Head, vocabulary: Vocabulary, network: LogBilinear, total: float
+) -> pa.Array:
     """Per text, the ``tail`` of its tokens that are not in the head, and two log10 sums.
 
-    ``floor`` is the unigram score if the whole tail is unseen, and ``gain`` what context adds.
+    ``floor`` is the unigram score if the whole tail is unseen, and ``gain`` what context then adds.
+    A token of the tail adds its ``gain_if_known`` to that if it turns out to have a count.
     """
     tokens = _tokens(texts)
     places, starts = head.places(tokens), tokens.offsets[:-1]
-    units = head.units(places)
-    gains = network.log_probabilities(network.contexts(units, tokens.offsets), units)
-    gains -= np.log(network.unigram).take(units)
-    floors = np.log10((np.append(head.counts, 0) + SMOOTHING) / total).take(places)
     in_tail = places == len(head.tokens)
+    units = vocabulary.units(tokens)
+    contexts = network.contexts(units, tokens.offsets)
+    gains = _gains(network, contexts, units)
+    if_unseen = _gains(network, contexts[in_tail], np.full(in_tail.sum(), len(network.unigram) - 1))
+    tail = {
+        "token": tokens.distinct.take(tokens.codes[in_tail]),
+        "gain_if_known": (gains[in_tail] - if_unseen).astype(np.float32),
+    }
+    gains[in_tail] = if_unseen
+    floors = np.log10((np.append(head.counts, 0) + SMOOTHING) / total).take(places)
     n_tail = np.add.reduceat(in_tail, starts, dtype=np.int64)
-    tail = tokens.distinct.take(tokens.codes[in_tail])
+    tail = pa.record_batch(tail).to_struct_array()
     summary = {
         "n_tokens": np.diff(tokens.offsets),
         "n_head": np.diff(tokens.offsets) - n_tail,
         "floor": np.add.reduceat(floors, starts),
-        "gain": np.add.reduceat(gains, starts) / np.log(10),
+        "gain": np.add.reduceat(gains, starts),
         "tail": pa.ListArray.from_arrays(offsets_of(n_tail), tail),
     }
     return pa.record_batch(summary).to_struct_array()
+
+
+def _gains(network: LogBilinear, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The log10 of how much likelier each unit is in its context than by its count."""
+    logs = network.log_probabilities(contexts, units)
+    return (logs - np.log(network.unigram.take(units))) / np.log(10)

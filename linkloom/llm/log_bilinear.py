@@ -3,14 +3,20 @@
 The vectors of the preceding units, each multiplied by a matrix for its position, add up to a
 predicted vector. A unit's logit is its log unigram probability, plus a bias, plus the product of
 its own vector with the predicted one. An untrained model is therefore the unigram model.
+
+The softmax is factored (Goodman, 2001): a unit's probability is that of its class, times its own
+within the class. Classes have vectors and logits just as units do, and if there are many, they form
+classes in turn. Scoring a token thus takes few logits, and training touches only the vectors used.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from linkloom.llm.arrays import owners_of
+from linkloom.llm.arrays import owners_of, run_offsets
 from linkloom.validation import require_at_least_one
 
 # This many examples share their noise samples, which makes scoring the noise a matrix product.
@@ -19,13 +25,19 @@ _BATCH = 64 * _NOISE_GROUP
 # AdaGrad's sums of squared gradients start here, which keeps a unit's first steps small.
 _INITIAL_SQUARES = 1.0
 _LOGITS_AT_ONCE = 1 << 17
+# From this many classes on, a further level saves more in scoring than it costs in training.
+_MANY_CLASSES = 32
 
 
 @dataclass(frozen=True)
 class LogBilinearSettings:
-    """The ``shortlist`` most frequent tokens are a unit each, and all others share one more."""
+    """Every token seen ``min_count`` times is a unit, however many such tokens there are.
+
+    Rarer ones are hashed to further units, one for every ``rare_per_unit`` of them.
+    """
 
-    shortlist: int = 2048
+    min_count: int = 5
+    rare_per_unit: int = 16
     context: int = 2
     dimensions: int = 16
     noise_samples: int = 16
@@ -34,18 +46,27 @@ class LogBilinearSettings:
 
     def __post_init__(self) -> None:
         require_at_least_one(
-            shortlist=self.shortlist,
+            min_count=self.min_count,
+            rare_per_unit=self.rare_per_unit,
             context=self.context,
             dimensions=self.dimensions,
             noise_samples=self.noise_samples,
         )
 
 
+class _Level(NamedTuple):
+    """Units or classes whose vectors start at ``first_row``, cut into classes at ``offsets``."""
+
+    first_row: int
+    offsets: np.ndarray
+    classes: np.ndarray
+    log_shares: np.ndarray
+
+
 class LogBilinear:
     """A model over units with these ``unigram`` probabilities.
 
-    ``state`` is one flat array of all parameters and then their AdaGrad sums, so that the states
-    of models trained side by side can simply be averaged.
+    ``state`` is one flat array of all parameters, and then an AdaGrad sum for each row of them.
     """
 
     def __init__(
@@ -53,10 +74,12 @@ class LogBilinear:
     ):
         self.unigram, self.settings = unigram, settings
         units, width = len(unigram), settings.dimensions
+        self._levels = _levels(unigram)
+        targets = sum(len(level.classes) for level in self._levels)
         # One more context vector stands for the start of a text.
-        self._shapes = [(units + 1, width), (settings.context * width, width), (units, width + 1)]
+        self._shapes = [(units + 1, width), (settings.context * width, width), (targets, width + 1)]
         self._sizes = [rows * columns for rows, columns in self._shapes]
-        self.state = self._initial_state() if state is None else state.astype(np.float32)
+        self.state = self._initial_state() if state is None else np.asarray(state, np.float32)
 
     def contexts(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each unit of some texts, the units before it, nearest first."""
@@ -72,64 +95,119 @@ class LogBilinear:
             chosen = order[start : start + _BATCH]
             groups = -(-len(chosen) // _NOISE_GROUP)
             noise = cumulative.searchsorted(random.random((groups, self.settings.noise_samples)))
-            gradient = self.gradient(contexts.take(chosen, axis=0), units.take(chosen), noise)
-            parameters, squares = np.split(self.state, 2)
-            squares += gradient * gradient
-            parameters -= self.settings.learning_rate * gradient / np.sqrt(squares)
+            slopes = self._row_gradients(contexts.take(chosen, axis=0), units.take(chosen), noise)
+            for (table, squares), (rows, slope) in zip(self.tables(), slopes):
+                sums = squares.take(rows) + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+                slope *= (self.settings.learning_rate / np.sqrt(sums))[:, None]
+                table[rows], squares[rows] = table.take(rows, axis=0) - slope, sums
 
     def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log loss of telling each unit from its group's row of ``noise``."""
-        inputs, positions, outputs = self._parameters(self.state)
-        count, (groups, samples) = len(units), noise.shape
-        seen = inputs.take(contexts, axis=0).reshape(count, -1)
-        # The last group is filled up with zero rows, which add nothing to any gradient.
-        predicted = np.zeros((groups * _NOISE_GROUP, outputs.shape[1]), np.float32)
-        predicted[:count, :-1], predicted[:count, -1] = seen @ positions, 1
-        grouped, predicted = predicted.reshape(groups, _NOISE_GROUP, -1), predicted[:count]
-        true, false = outputs.take(units, axis=0), outputs.take(noise, axis=0)
-        log_odds = np.float32(np.log(samples))
-        true_error = _sigmoid(np.einsum("ij,ij->i", predicted, true) - log_odds)[:, None] - 1
-        false_error = _sigmoid(grouped @ false.transpose(0, 2, 1) - log_odds)
+        """The gradient of the log loss of telling each unit from its group's row of ``noise``.
 
-        back = (false_error @ false).reshape(-1, outputs.shape[1])[:count] + true_error * true
-        back = back[:, :-1]
+        Each level of classes adds the loss of telling the unit's class from those of the noise.
+        """
         gradient = np.zeros(sum(self._sizes), np.float32)
-        to_inputs, to_positions, to_outputs = self._parameters(gradient)
-        _add_rows(to_inputs, contexts, back @ positions.T)
-        to_positions += seen.T @ back
-        _add_rows(to_outputs, units, true_error * predicted)
-        _add_rows(to_outputs, noise, false_error.transpose(0, 2, 1) @ grouped)
+        slopes = self._row_gradients(contexts, units, noise)
+        for table, (rows, slope) in zip(self._parameters(gradient), slopes):
+            table[rows] = slope
         return gradient
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Natural logarithms, normalised over all units once for each distinct context."""
+        """Natural logarithms, normalised exactly over all units."""
         inputs, positions, outputs = self._parameters(self.state)
-        outputs = outputs.copy()
-        outputs[:, -1] += np.log(self.unigram)
-        distinct, which = _distinct_rows(contexts)
-        predicted = np.ones((len(distinct), outputs.shape[1]), np.float32)
-        predicted[:, :-1] = inputs.take(distinct, axis=0).reshape(len(distinct), -1) @ positions
-        logs = -_log_sum_exp(predicted, np.ascontiguousarray(outputs.T))[which]
-        for start in range(0, len(units), _BATCH):
-            some = slice(start, start + _BATCH)
-            vectors = predicted.take(which[some], axis=0), outputs.take(units[some], axis=0)
-            logs[some] += np.einsum("ij,ij->i", *vectors)
+        order, logs = np.argsort(units), np.empty(len(units))
+        for start in range(0, len(order), _BATCH):
+            chosen = order[start : start + _BATCH]
+            seen = inputs.take(contexts.take(chosen, axis=0), axis=0).reshape(len(chosen), -1)
+            predicted = np.ones((len(chosen), outputs.shape[1]), np.float32)
+            predicted[:, :-1] = seen @ positions
+            targets, found = units.take(chosen), 0
+            for level in self._levels:
+                found += _log_softmax(predicted, outputs[level.first_row :], level, targets)
+                targets = level.classes.take(targets)
+            logs[chosen] = found
         return np.minimum(logs, 0)
 
+    def snapshot(self) -> tuple[np.ndarray, np.ndarray]:
+        """A small start for copies to train from: half-precision parameters, and AdaGrad sums."""
+        parameters, squares = np.split(self.state, [sum(self._sizes)])
+        return parameters.astype(np.float16), squares.copy()
+
+    def tables(self, snapshot: tuple | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Views of each table of parameters and its rows' AdaGrad sums, now or in a snapshot."""
+        parameters, squares = snapshot or np.split(self.state, [sum(self._sizes)])
+        ends = np.cumsum([rows for rows, _ in self._shapes])
+        return list(zip(self._parameters(parameters), np.split(squares, ends)))
+
+    def _row_gradients(
+        self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each table, the distinct rows that these examples use, and the gradient there."""
+        inputs, positions, outputs = self._parameters(self.state)
+        count, (groups, samples), width = len(units), noise.shape, outputs.shape[1]
+        seen = inputs.take(contexts, axis=0).reshape(count, -1)
+        # The last group is filled up with zero rows, which add nothing to any gradient.
+        predicted = np.zeros((groups * _NOISE_GROUP, width), np.float32)
+        predicted[:count, :-1], predicted[:count, -1] = seen @ positions, 1
+        grouped, predicted = predicted.reshape(groups, _NOISE_GROUP, -1), predicted[:count]
+
+        log_odds, back, rows, amounts = np.float32(np.log(samples)), 0, [], []
+        for level in self._levels:
+            true_rows, false_rows = level.first_row + units, level.first_row + noise
+            true, false = outputs.take(true_rows, axis=0), outputs.take(false_rows, axis=0)
+            true_error = _sigmoid(np.einsum("ij,ij->i", predicted, true) - log_odds)[:, None] - 1
+            false_error = _sigmoid(grouped @ false.transpose(0, 2, 1) - log_odds)
+            back += (false_error @ false).reshape(-1, width)[:count] + true_error * true
+            to_false = false_error.transpose(0, 2, 1) @ grouped
+            rows += [true_rows, false_rows.ravel()]
+            amounts += [true_error * predicted, to_false.reshape(-1, width)]
+            units, noise = level.classes.take(units), level.classes.take(noise)
+        back = back[:, :-1]
+        return [
+            _sum_by_row(contexts.ravel(), (back @ positions.T).reshape(contexts.size, -1)),
+            (np.arange(len(positions)), seen.T @ back),
+            _sum_by_row(np.concatenate(rows), np.concatenate(amounts)),
+        ]
+
     def _parameters(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the context vectors, the position matrices, and the unit vectors with biases."""
+        """Views of the context vectors, the position matrices, and the target vectors with biases.
+
+        The targets are the units and then the classes.
+        """
         parts = np.split(flat, np.cumsum(self._sizes))
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
     def _initial_state(self) -> np.ndarray:
-        state = np.repeat(np.array([0, _INITIAL_SQUARES], np.float32), sum(self._sizes))
+        lengths = [sum(self._sizes), sum(rows for rows, _ in self._shapes)]
+        state = np.repeat(np.array([0, _INITIAL_SQUARES], np.float32), lengths)
         inputs, positions, _ = self._parameters(state)
         random = np.random.default_rng(self.settings.seed)
-        inputs[:] = random.normal(0, 0.1, inputs.shape)
+        random.standard_normal(dtype=np.float32, out=inputs)
+        inputs *= 0.1
         positions[:] = random.normal(0, len(positions) ** -0.5, positions.shape)
         return state
 
 
+def _levels(unigram: np.ndarray) -> list[_Level]:
+    """The units and each level of classes above them, up to the level that is all one class.
+
+    Classes are runs with equal sums of root probability, so those of frequent units are small. That
+    minimises the expected number of logits per token (Zweig and Makarychev, 2013).
+    """
+    breadth = np.sqrt(unigram).sum()
+    powers = [4 / 3, 1, 0] if breadth >= _MANY_CLASSES else [1, 0] if breadth >= 2 else [0]
+    levels, first_row, shares = [], 0, unigram
+    for power in powers:
+        roots = np.sqrt(shares)
+        before = (np.cumsum(roots) - roots) / roots.sum()
+        offsets = run_offsets((before * int(roots.sum() ** power)).astype(np.int32))
+        classes, totals = owners_of(offsets, np.int32), np.add.reduceat(shares, offsets[:-1])
+        log_shares = np.log(shares / totals.take(classes)).astype(np.float32)
+        levels.append(_Level(first_row, offsets, classes, log_shares))
+        first_row, shares = first_row + len(shares), totals
+    return levels
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     """Computed in place."""
     logits *= 0.5
@@ -139,20 +217,27 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
-    """``table[rows] += amounts`` with repeats counted. NumPy is fast at that in one dimension."""
-    places = np.arange(table.size).reshape(table.shape).take(rows.ravel(), axis=0)
-    np.add.at(table.ravel(), places.ravel(), amounts.ravel())
+def _sum_by_row(rows: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and their summed ``amounts``. NumPy sums fast in one dimension."""
+    which, distinct = pd.factorize(rows)
+    sums = np.zeros((len(distinct), amounts.shape[1]), np.float32)
+    places = np.arange(sums.size).reshape(sums.shape).take(which, axis=0)
+    np.add.at(sums.ravel(), places.ravel(), amounts.ravel())
+    return distinct, sums
 
 
-def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of 32-bit numbers, and which of them each row is."""
-    which = rows[:, 0].astype(np.int64)
-    for column in rows.T[1:] if rows.shape[1] > 1 else rows.T:
-        which, keys = pd.factorize(which << 32 | column)
-    examples = np.empty(len(keys), np.int64)
-    examples[which] = np.arange(len(rows))
-    return rows[examples], which
+def _log_softmax(
+    predicted: np.ndarray, vectors: np.ndarray, level: _Level, targets: np.ndarray
+) -> np.ndarray:
+    """The log probability of each target within its class. Sorted targets are fastest."""
+    logs = np.einsum("ij,ij->i", predicted, vectors.take(targets, axis=0)).astype(np.float64)
+    classes = level.classes.take(targets)
+    for start, end in pairwise(run_offsets(classes).tolist()):
+        members = slice(level.offsets[classes[start]], level.offsets[classes[start] + 1])
+        rivals = vectors[members].T.copy()
+        rivals[-1] += level.log_shares[members]
+        logs[start:end] -= _log_sum_exp(predicted[start:end], rivals)
+    return logs + level.log_shares.take(targets)
 
 
 def _log_sum_exp(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -44,6 +44,37 @@ def test_probabilities_sum_to_one_in_every_context(context, spread):
     assert np.exp(logs).reshape(20, 3).sum(axis=1) == pytest.approx(np.ones(20), abs=1e-3)
 
 
+def factored_network(units):
+    unigram = 1 / np.arange(1, units + 1)
+    network = LogBilinear(unigram / unigram.sum(), LogBilinearSettings(dimensions=3))
+    network.state[:] = np.random.default_rng(0).normal(0, 0.5, len(network.state))
+    assert len(network.tables()[-1][0]) > units + 1
+    return network
+
+
+def test_probabilities_sum_to_one_over_many_classes():
+    contexts = np.array([[5000, 5000], [0, 4999], [3000, 7]]).repeat(5000, axis=0)
+    logs = factored_network(5000).log_probabilities(contexts, np.tile(np.arange(5000), 3))
+    assert np.exp(logs).reshape(3, 5000).sum(axis=1) == pytest.approx(np.ones(3), abs=1e-5)
+
+
+def test_the_gradient_covers_units_and_their_classes():
+    network, units, noise = factored_network(6), np.array([0, 5, 5, 1, 3]), np.array([[1, 1, 4, 0]])
+    contexts, class_rows = network.contexts(units, np.array([0, 3, 5])), np.repeat([6, 7], 3)
+
+    def loss(flat):
+        inputs, positions, outputs = np.split(flat, [21, 39])
+        predicted = inputs.reshape(7, 3)[contexts].reshape(5, 6) @ positions.reshape(6, 3)
+        logits = np.column_stack([predicted, np.ones(5)]) @ outputs.reshape(8, 4).T - np.log(4)
+        levels = np.stack([logits[:, :6], logits[:, class_rows]])
+        true, false = levels[:, np.arange(5), units], levels[:, :, noise[0]]
+        return np.logaddexp(0, -true).sum() + np.logaddexp(0, false).sum()
+
+    flat = network.state[:71].astype(np.float64)
+    slopes = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in 1e-6 * np.eye(71)]
+    assert network.gradient(contexts, units, noise) == pytest.approx(slopes, abs=1e-4)
+
+
 def counting(seed: int) -> list[str]:
     return [f"w{(seed + n) % 20}" for n in range(400)]
 
@@ -58,6 +89,27 @@ def test_word_order_is_learned():
     assert scores[1][1] < scores[0][0] < 3 * scores[0][1] < 0
 
 
+def test_word_order_is_learned_among_the_rarest_of_thousands_of_words():
+    words = [f"w{n}" for n in range(3000)]
+    texts = [" ".join(words[n:] + words[:2500]) for n in range(200)]
+    model = fit_language_model(documents(enumerate(texts)))
+    texts = [" ".join(words[-400:]), " ".join(random.Random(0).sample(words[-400:], 400))]
+    scores = by_key(score_documents(documents(enumerate(texts)), model).select("doc_id", "score"))
+    assert scores[0] > scores[1] + 1
+    assert len(model.vocabulary.value.hashes) == len(words) + 1
+
+
+def test_rare_words_have_hashed_vectors_whatever_part_of_the_counts_is_broadcast():
+    words = [f"w{n}" for n in range(3000)]
+    training = documents([(0, " ".join(words * 3))])
+    rare = words[900:1000]
+    texts = documents(enumerate(map(" ".join, [rare, rare[::-1], ["w1", "unseen", "w2"]])))
+    models = [fit_language_model(training, rounds=1, head_size=size) for size in (1, 10_000)]
+    few, whole = (by_key(score_documents(texts, one).select("doc_id", "score")) for one in models)
+    assert abs(whole[0] - whole[1]) > 1e-3
+    assert few == pytest.approx(whole, abs=1e-5)
+
+
 @pytest.mark.parametrize("head_size", [1, 30, 10_000])
 def test_counts_are_exact_whatever_part_of_them_is_broadcast(head_size, as_if_large):
     training = [*enumerate(map(prose, range(20))), (None, "É é A"), (30, None), (30, None)]
@@ -81,7 +133,7 @@ def test_counts_are_exact_whatever_part_of_them_is_broadcast(head_size, as_if_la
 
 
 def test_rare_and_unseen_words_share_their_unit_by_count():
-    settings = LogBilinearSettings(shortlist=2)
+    settings = LogBilinearSettings(min_count=4)
     model = fit_language_model(documents([(1, "a a a a a b b b b c c c d")]), settings)
     scored = score_documents(documents(enumerate(["c", "d", "unseen"])), model)
     chances = np.array([10**score for _, score in rows_of(scored.select("doc_id", "score"))])
