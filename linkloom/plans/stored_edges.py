@@ -18,6 +18,8 @@ from linkloom.sources.files import Folder
 
 _NOTES = "_LAYOUT.json"
 _SCHEMA = f"src bigint, dst bigint, weight double, {SALT} int"
+# More sources than this touch nearly every bucket, and are selected by a join.
+_MAX_LISTED_SOURCES = 1000
 
 
 class StoredEdges:
@@ -36,14 +38,17 @@ class StoredEdges:
         self.layout = Layout(notes["buckets"], HotKeys({"src": LongType()}, dict(notes["hot"])))
 
     def read(self, sources: DataFrame | None = None) -> DataFrame:
-        """All edges, or those of some distinct ``src`` values, from their buckets' files alone."""
-        reader = self._spark.read.schema(_SCHEMA)
+        """All edges, or those of some distinct ``src`` values.
+
+        Spark skips the buckets that a few sources are not in, unless hot sources are spread.
+        """
+        edges = self._table().drop(SALT)
         if sources is None:
-            return reader.parquet(self._path).drop(SALT)
-        touched = self.layout.hot.replicate(sources).select(_bucket(self.layout)).distinct()
-        numbers = ",".join(f"{bucket:05d}" for (bucket,) in touched.collect())
-        edges = reader.option("pathGlobFilter", f"*_{{{numbers}}}.*").parquet(self._path)
-        return lookup(edges.drop(SALT), sources, ["src"], "left_semi")
+            return edges
+        listed = [src for (src,) in sources.select("src").take(_MAX_LISTED_SOURCES + 1)]
+        if len(listed) <= _MAX_LISTED_SOURCES:
+            return edges.where(F.col("src").isin(listed))
+        return lookup(edges, sources, ["src"], "left_semi")
 
     def has_room_for(self, changes: DataFrame) -> bool:
         """Whether the layout still suits the edges after ``changes``: no bucket would double."""
@@ -57,13 +62,7 @@ class StoredEdges:
         Only the changes are shuffled.
         """
         buckets, keys = self.layout.partitions, self.layout.hot.join_keys
-        with _catalog_name(self._spark) as name:
-            location = self._path.replace("\\", "\\\\").replace("'", "\\'")
-            self._spark.sql(
-                f"CREATE TABLE {name} ({_SCHEMA}) USING parquet "
-                f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
-            )
-            stored = self._spark.table(name).withColumn("changed", F.lit(False))
+        stored = self._table().withColumn("changed", F.lit(False))
         dealt = _salted(changes, self.layout).repartition(buckets, *keys)
         # A union keeps its inputs' partitioning only once the columns have lost the table's name.
         sides = stored, dealt.withColumn("changed", F.lit(True))
@@ -76,6 +75,16 @@ class StoredEdges:
             .dropna(subset="weight")
         )
 
+    def _table(self) -> DataFrame:
+        buckets, keys = self.layout.partitions, self.layout.hot.join_keys
+        with _catalog_name(self._spark) as name:
+            location = self._path.replace("\\", "\\\\").replace("'", "\\'")
+            self._spark.sql(
+                f"CREATE TABLE {name} ({_SCHEMA}) USING parquet "
+                f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self._spark.table(name)
+
 
 def _write(folder: Folder, edges: DataFrame, node_count: int) -> None:
     spark, data = edges.sparkSession, f"edges-{uuid.uuid4().hex}"

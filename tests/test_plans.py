@@ -154,6 +154,18 @@ def test_stored_edges_are_patched_and_cached_without_being_shuffled(spark, as_if
     assert cached.count("Exchange") == 1 and "Bucketed: true" in cached.partition("Exchange")[0]
 
 
+@pytest.mark.parametrize("hot_edges", [0, 3000])
+def test_stored_edges_are_read_as_a_bucketed_table(spark, as_if_large, tmp_path, capsys, hot_edges):
+    pairs = [*((n, 0) for n in range(1500)), *((0, n + 1) for n in range(hot_edges))]
+    stored = StoredEdges(tmp_path, edge_table(pairs), spark.range(3001))
+    assert bool(stored.layout.hot) == bool(hot_edges)
+    for count in (0, 2, 1200):
+        found = stored.read(spark.range(count).toDF("src")).select("src", "dst")
+        assert sorted(found.collect()) == sorted(pair for pair in pairs if pair[0] < count)
+        found.explain()
+        assert "Bucketed: " in capsys.readouterr().out or not count
+
+
 def test_tables_that_only_look_small_are_not_broadcast(spark, tmp_path, capsys):
     folder = write_odd_crawl(tmp_path)
     offsets = np.arange(0, 8_000_001, 8, dtype=np.int32)
