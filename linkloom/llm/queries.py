@@ -1,7 +1,8 @@
 """Ready-made queries over a corpus folder, with DuckDB SQL for those that SQL can state.
 
 The folder holds whichever of these Parquet tables a query needs: ``documents`` (doc_id, text,
-lang, source), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding).
+lang, source), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and ``pages``
+(page_id, url, html).
 """
 
 import zlib
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import or_zero
 from linkloom.llm.arrays import list_parts
 from linkloom.llm.embedding_dedup import near_duplicate_vectors
+from linkloom.llm.html_extraction import extract_articles
 from linkloom.llm.jaccard_join import jaccard_join
 from linkloom.llm.language_id import fit_language_classifier, identify_languages
 from linkloom.llm.language_model import fit_language_model, score_documents
@@ -56,6 +58,12 @@ def standard_packing(documents: DataFrame, tokenizers: str | None = None) -> Dat
     )
 
 
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract each page's article as plain text, with wrappers inferred from its host's pages."""
+    articles = extract_articles(read_corpus_table(spark, folder, "pages")).articles
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each document's language, with a calibrated probability."""
     documents, held_out = read_corpus_table(spark, folder, "documents"), held_out_of_classifiers()
