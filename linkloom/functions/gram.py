@@ -22,3 +22,19 @@ def gram_matrix(columns: Sequence[str], totals: Mapping[str, float | None]) -> n
     for (i, a), (j, b) in combinations_with_replacement(enumerate(columns), 2):
         gram[i, j] = gram[j, i] = totals[f"{a}_by_{b}"] or 0.0
     return gram
+
+
+def best_mixture(gram: np.ndarray, known: int) -> np.ndarray:
+    """Weights that sum to 1 and make the first ``known`` columns cancel as far as they can."""
+    mixture = np.eye(len(gram))[0]
+    products = gram[:known, :known]
+    if known > 1 and np.trace(products) > 0:
+        regularised = products / np.trace(products) + 1e-10 * np.eye(len(products))
+        solution = np.linalg.solve(regularised, np.ones(len(products)))
+        mixture[:known] = solution / solution.sum()
+    return mixture
+
+
+def pushed(newest: Column, names: Sequence[str]) -> dict[str, Column]:
+    """New values for a history of columns, newest first, that forgets its oldest one."""
+    return dict(zip(names, [newest, *map(F.col, names)]))

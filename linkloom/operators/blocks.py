@@ -53,15 +53,15 @@ class Blocking:
 
     def untile(self, tiles: DataFrame) -> DataFrame:
         """The edges of a block matrix. Cells that a tile repeats add up."""
-        return (
-            self._summed_cells(tiles)
-            .select(
-                self._id("block_row", "local_row").alias("src"),
-                self._id("block_col", "local_col").alias("dst"),
-                "weight",
-            )
-            .dropna(subset=["src", "dst"])
-        )
+        return self.edges_of(self._summed_cells(tiles))
+
+    def edges_of(self, cells: DataFrame) -> DataFrame:
+        """The inverse of ``locate``. Cells that lie outside the range of ids are left out."""
+        return cells.select(
+            self._id("block_row", "local_row").alias("src"),
+            self._id("block_col", "local_col").alias("dst"),
+            "weight",
+        ).dropna(subset=["src", "dst"])
 
     def tidy(self, tiles: DataFrame) -> DataFrame:
         """The same matrix with repeated cells added up, and no unusable cell or empty tile."""

@@ -16,9 +16,15 @@ def usable_writes(log: DataFrame) -> DataFrame:
     return log.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & is_finite("weight"))
 
 
-def latest_weights(log: DataFrame, order: ColumnOrName = "seq") -> DataFrame:
-    """One edge per pair: its last usable write. Weights overwrite each other and never add."""
-    return usable_writes(log).groupBy("src", "dst").agg(F.max_by("weight", order).alias("weight"))
+def latest_weights(
+    log: DataFrame, order: ColumnOrName = "seq", others: Sequence[str] = ()
+) -> DataFrame:
+    """One edge per pair: its last usable write, with the ``others`` columns of that write.
+
+    Weights overwrite each other and never add.
+    """
+    last = (F.max_by(name, order).alias(name) for name in ("weight", *others))
+    return usable_writes(log).groupBy("src", "dst").agg(*last)
 
 
 def at_end(end: str, columns: Sequence[str]) -> list[Column]:

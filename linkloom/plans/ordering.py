@@ -2,7 +2,7 @@
 
 Whatever is too large for one window is cut into consecutive ranges of the order. Windows run
 inside each range, and at most one row per range carries a value across the boundaries. The
-number of ranges is at most the number of shuffle partitions, which bounds those broadcasts.
+number of ranges follows the number of partitions, which bounds those broadcasts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from linkloom.functions.numeric import ColumnOrName, or_zero
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys
 
-_RANGE = "_range"
+RANGE = "_range"
 
 
 def top_per_group(
@@ -39,25 +39,19 @@ def running_totals(
 
     The ``within`` columns and the amounts must not be null.
     """
-    everything, ranged = _cut(rows, within, order)
-    piece = [_RANGE, *within]
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    if ranged is not None:
-        # Without groups, the one row per range forms a single small window. A constant key
-        # spares the log Spark's warning that all data is moving to one partition.
-        ranges = Window.partitionBy(*within or [F.col(_RANGE) * 0]).orderBy(_RANGE)
-        earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-        before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
-        carried = (
-            ranged.groupBy(*piece)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(*piece, F.when(F.count("*").over(earlier) > 0, before).alias("_before"))
-            .where(F.col("_before").isNotNull())
-        )
-        everything = everything.join(F.broadcast(carried), piece, "left")
-        totals = {name: total + or_zero(f"_before.{name}") for name, total in totals.items()}
-    return everything.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
+    return _sum_ranges(*_cut(rows, within, order), order, amounts, within).drop(RANGE)
+
+
+def totals_over_ranges(
+    ranged: DataFrame,
+    order: Sequence[str],
+    amounts: Mapping[str, ColumnOrName],
+    within: Sequence[str],
+    backward: bool = False,
+) -> DataFrame:
+    """``running_totals``, from either end, for a loop that cut its rows ``into_ranges`` once."""
+    order = [*map(F.desc, order)] if backward else order
+    return _sum_ranges(ranged, ranged, order, amounts, within, backward)
 
 
 def with_next(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
@@ -66,10 +60,10 @@ def with_next(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> D
     The ``within`` columns must not be null.
     """
     everything, ranged = _cut(rows, within, order)
-    piece = [_RANGE, *within]
+    piece = [RANGE, *within]
     following = F.lead(F.struct(*order)).over(Window.partitionBy(*piece).orderBy(*order))
     if ranged is not None:
-        next_head = F.lead("head").over(Window.partitionBy(*within).orderBy(_RANGE))
+        next_head = F.lead("head").over(Window.partitionBy(*within).orderBy(RANGE))
         carried = (
             ranged.groupBy(*piece)
             .agg(F.min(F.struct(*order)).alias("head"))
@@ -81,27 +75,82 @@ def with_next(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> D
     return everything.select(*rows.columns, following.alias("next"))
 
 
+def with_latest(
+    rows: DataFrame, order: Sequence[str], within: Sequence[str], name: str
+) -> DataFrame:
+    """Fill the nulls of a column with the last value before them in their ``within`` group.
+
+    A row that has a value must have no null in the ``within`` columns.
+    """
+    everything, ranged = _cut(rows, within, order)
+    piece = [RANGE, *within]
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(name, ignorenulls=True).over(so_far)
+    if ranged is not None:
+        ranges = Window.partitionBy(*within).orderBy(RANGE)
+        before = F.last("tail", True).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+        carried = (
+            ranged.groupBy(*piece)
+            .agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias("tail"))
+            .select(*piece, before.alias("_before"))
+            .where(F.col("_before").isNotNull())
+        )
+        everything = everything.join(F.broadcast(carried), piece, "left")
+        latest = F.coalesce(latest, "_before")
+    return everything.withColumn(name, latest).select(*rows.columns)
+
+
+def into_ranges(rows: DataFrame, order: Sequence[ColumnOrName], count: int = 0) -> DataFrame:
+    """Number the rows' ``RANGE`` of the order. By default adaptive execution sizes the ranges.
+
+    Boundaries come from a sample, so store the result to show every reader the same ones.
+    """
+    # The partition of origin breaks ties, which lets a run of equal rows be cut as well.
+    marked = rows.withColumn(RANGE, F.spark_partition_id())
+    dealt = marked.repartitionByRange(*([count] if count else []), *order, RANGE)
+    return dealt.withColumn(RANGE, F.spark_partition_id())
+
+
+def _sum_ranges(
+    everything: DataFrame,
+    ranged: DataFrame | None,
+    order: Sequence[ColumnOrName],
+    amounts: Mapping[str, ColumnOrName],
+    within: Sequence[str],
+    backward: bool = False,
+) -> DataFrame:
+    columns, piece = everything.columns, [RANGE, *within]
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    if ranged is not None:
+        # Without groups, the one row per range forms a single small window. A constant key
+        # spares the log Spark's warning that all data is moving to one partition.
+        ranges = Window.partitionBy(*within or [F.col(RANGE) * 0])
+        ranges = ranges.orderBy(F.desc(RANGE) if backward else RANGE)
+        earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
+        carried = (
+            ranged.groupBy(*piece)
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .select(*piece, F.when(F.count("*").over(earlier) > 0, before).alias("_before"))
+            .where(F.col("_before").isNotNull())
+        )
+        everything = everything.join(F.broadcast(carried), piece, "left")
+        totals = {name: total + or_zero(f"_before.{name}") for name, total in totals.items()}
+    return everything.select(*columns, *(total.alias(name) for name, total in totals.items()))
+
+
 def _cut(
     rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName]
 ) -> tuple[DataFrame, DataFrame | None]:
     """All rows with a range number, and those of them whose groups were really cut, if any."""
     if not within:
-        ranged = _into_ranges(rows, order)
+        ranged = materialize(into_ranges(rows, order))
         return ranged, ranged
     hot = HotKeys.find(rows, within)
-    uncut = rows.withColumn(_RANGE, F.lit(0))
+    uncut = rows.withColumn(RANGE, F.lit(0))
     if not hot:
         return uncut, None
     is_hot = hot.shards() > 1
-    ranged = _into_ranges(rows.where(is_hot), [*within, *order])
+    ranged = materialize(into_ranges(rows.where(is_hot), [*within, *order]))
     return uncut.where(~is_hot).unionByName(ranged), ranged
-
-
-def _into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    # Boundaries come from a sample, so the result is stored to show every reader the same ones.
-    # The partition of origin breaks ties, which lets a run of equal rows be cut as well.
-    return materialize(
-        rows.withColumn(_RANGE, F.spark_partition_id())
-        .repartitionByRange(*order, _RANGE)
-        .withColumn(_RANGE, F.spark_partition_id())
-    )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from linkloom.queries import (
+    comparisons,
     estimates,
     files,
     learning,
@@ -15,6 +16,7 @@ from linkloom.queries import (
     scores,
     streams,
     structure,
+    timelines,
     variants,
     vectors,
 )
@@ -28,6 +30,8 @@ _MODULES = (
     reports,
     scores,
     structure,
+    comparisons,
+    timelines,
     streams,
     estimates,
     learning,

@@ -9,6 +9,7 @@ from linkloom.operators.changes import link_versions
 from linkloom.plans.scratch import materialize
 from linkloom.queries import sql
 from linkloom.queries.crawl import BLOCKS, Crawl, output_folder
+from linkloom.sources.matrix_market import read_matrix_market, write_matrix_market
 from linkloom.sources.published import publish
 
 _CELL_ADDRESS = """src >> 6 AS block_row, dst >> 6 AS block_col,
@@ -43,19 +44,24 @@ def edge_history(spark: SparkSession, folder: str, output: str | None = None) ->
     return publish(link_versions(crawl.matrix, crawl.table("edge_changes")), path)
 
 
-EDGE_HISTORY_SQL = f"""WITH {sql.MATRIX}, {sql.CHANGES},
-moments AS (
-    SELECT src, dst, make_timestamp(epoch_us(changed_at)) AS valid_from,
-        if(op = 'set', weight, NULL) AS weight
-    FROM usable QUALIFY change_id = max(change_id) OVER (PARTITION BY src, dst, changed_at)
-    UNION ALL SELECT src, dst, NULL, weight FROM matrix),
-turns AS (
-    FROM moments WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
-    QUALIFY weight IS DISTINCT FROM lag(weight) OVER pair)
-SELECT src, dst, (count(weight) OVER pair)::INT AS version, weight, valid_from,
-    lead(valid_from) OVER pair AS valid_to
-FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
-QUALIFY weight IS NOT NULL"""
+EDGE_HISTORY_SQL = f"WITH {sql.LINK_VERSIONS} SELECT * FROM link_versions"
+
+
+def matrix_market_round_trip(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Export the link matrix as Matrix Market files, and list the cells that are loaded again."""
+    output = output_folder(spark, output)
+    write_matrix_market(Crawl(spark, folder).matrix, f"{output}/matrix", f"{output}/quarantine")
+    loaded = read_matrix_market(spark, f"{output}/matrix")
+    declared = {"matrix_size": loaded.n_rows, "entries": loaded.entries}
+    return loaded.cells.withColumns({k: F.lit(n).cast("bigint") for k, n in declared.items()})
+
+
+MATRIX_MARKET_ROUND_TRIP_SQL = f"""WITH {sql.MATRIX}
+SELECT src + 1 AS row_index, dst + 1 AS col_index, weight,
+    max(greatest(src, dst) + 1) OVER () AS matrix_size, count(*) OVER () AS entries
+FROM matrix WHERE least(src, dst) >= 0 AND greatest(src, dst) < {2**63 - 1}"""
 
 
 def matrix_transpose(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,21 @@ changed_graph AS (
     SELECT * FROM graph ANTI JOIN decided USING (src, dst)
     UNION ALL SELECT src, dst, weight FROM decided WHERE op = 'set' AND {JOINS_NODES})"""
 
+LINK_VERSIONS = f"""{MATRIX}, {CHANGES},
+moments AS (
+    SELECT src, dst, make_timestamp(epoch_us(changed_at)) AS valid_from,
+        if(op = 'set', weight, NULL) AS weight
+    FROM usable QUALIFY change_id = max(change_id) OVER (PARTITION BY src, dst, changed_at)
+    UNION ALL SELECT src, dst, NULL, weight FROM matrix),
+turns AS (
+    FROM moments WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
+    QUALIFY weight IS DISTINCT FROM lag(weight) OVER pair),
+link_versions AS (
+    SELECT src, dst, (count(weight) OVER pair)::INT AS version, weight, valid_from,
+        lead(valid_from) OVER pair AS valid_to
+    FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY valid_from NULLS FIRST)
+    QUALIFY weight IS NOT NULL)"""
+
 
 def lines(joins_nodes: str) -> str:
     """Defines ``lines`` and ``text_edges``, given the condition that both ends are nodes."""

@@ -2,9 +2,8 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ class PublishedTable:
     destroys the table, and a job cannot replace a table that it reads. Here each write goes to
     a new folder ``v000000001``, ``v000000002``, ... and counts only once its manifest is there.
     A table takes one writer at a time. With ``partition_by``, each version has a folder per value
-    of that column, and a filter on it skips the others.
+    of those columns, and a filter on them skips the others. ``options`` go to the writer.
     """
 
     def __init__(
@@ -40,12 +39,14 @@ class PublishedTable:
         spark: SparkSession,
         path: str,
         file_format: str = "parquet",
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._format = file_format
         self._partition_by = partition_by
+        self._options = options or {}
         self._own_versions: dict[str, Manifest] = {}
 
     def manifest(self) -> Manifest | None:
@@ -59,15 +60,11 @@ class PublishedTable:
         """The folders that hold the current rows, for readers that do not use this class."""
         return [self._folder / part for part in self._current().parts]
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or only those in some of the current parts."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         manifest = self._current()
-        paths = [self._folder / part for part in parts or manifest.parts]
-        schema = StructType.fromJson(manifest.schema)
-        # Spark finds partition folders under one root at a time.
-        roots = paths if self._partition_by else [paths]
-        scans = (self._spark.read.load(root, self._format, schema) for root in roots)
-        return reduce(DataFrame.unionByName, scans)
+        paths = [self._folder / part for part in manifest.parts]
+        return self._spark.read.load(paths, self._format, StructType.fromJson(manifest.schema))
 
     def superseded_paths(self) -> list[str]:
         """The folders older than the current version that it does not use, for a retention job."""
@@ -82,9 +79,8 @@ class PublishedTable:
         """
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         name = f"v{number:09d}"
-        # Rebalancing gives a folder few files, and still shares a large one between tasks.
-        dealt = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
-        dealt.write.save(self._folder / name, self._format, partitionBy=self._partition_by)
+        writer = rows.write.options(**self._options).partitionBy(*self._partition_by)
+        writer.save(self._folder / name, self._format)
         manifest = Manifest([*keep, name], rows.schema.jsonValue(), notes)
         self._folder.write_text(f"{name}/{MANIFEST}", json.dumps(asdict(manifest)))
         self._own_versions[name] = manifest

@@ -18,7 +18,7 @@ SCHEMAS = {
     "vector_entries": "entry_id bigint, vector_name string, id bigint, val double",
     "vector_blocks": "block_id bigint, vals array<double>",
     "topic_targets": "topic string, node_id bigint, weight double",
-    "node_reviews": "review_id bigint, node_id bigint, verdict string",
+    "node_reviews": "review_id bigint, node_id bigint, verdict string, reviewed_at timestamp",
     "lineitem": "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_quantity double",
     "part": "p_partkey bigint",
 }

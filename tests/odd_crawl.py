@@ -113,6 +113,7 @@ def _tables(rng: random.Random) -> dict[str, list]:
     blocks = [0, 1, -1, LOWEST // 64, HIGHEST // 64, HIGHEST]
     sizes = [70, 1, 64, 64, 64, 64]
     verdicts = ["good", "good", "spam", "unsure", "SPAM", None]
+    review_times = [None, *(NEW_YEAR + timedelta(days=days) for days in (-9, 0, 31, 200))]
     vector_names = ["score_a", "score_b", "visits"] * 5 + ["Score_A", "visits "]
     tiles = [(row, col, cells()) for row in blocks for col in blocks if rng.random() < 0.6]
     return {
@@ -143,7 +144,8 @@ def _tables(rng: random.Random) -> dict[str, list]:
             + [("unusable", 40, 1.0), ("unusable", 1, -1.0), ("alone", ISOLATED, 2.0)]
         ),
         "node_reviews": [
-            (n, rng.choice([*LINKED, 40]), rng.choice(verdicts)) for n in rng.sample(range(99), 45)
+            (n, rng.choice([*LINKED, 40]), rng.choice(verdicts), review_times[n % 5])
+            for n in rng.sample(range(99), 45)
         ],
         "lineitem": with_copies([order_line() for _ in range(200)]),
         "part": [(n,) for n in [*LINKED, ISOLATED]],
