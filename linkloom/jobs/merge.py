@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.jobs.ingest import checked_lines
 from linkloom.operators.blocks import Blocking
 from linkloom.operators.changes import latest_states, link_states, unusable_changes
-from linkloom.operators.lines import last_line_per_pair
+from linkloom.operators.lines import last_line_per_pair, number_files
 from linkloom.sources.published import PublishedTable, publish
 
 
@@ -50,7 +50,7 @@ def load_lines_into_tiles(
     if stored and (stored_size := stored.notes.get("block_size")) != block_size:
         raise ValueError(f"{table_path} has block size {stored_size}, not {block_size}")
     with checked_lines(lines, 2**63 if nodes is None else nodes, quarantine_path, strict) as valid:
-        edges = last_line_per_pair(valid)
+        edges = last_line_per_pair(valid, number_files(lines))
         tiles = blocking.overwrite(table.read(), edges) if stored else blocking.tile(edges)
         return table.publish(tiles, block_size=block_size)
 

@@ -12,7 +12,7 @@ from linkloom.jobs.ingest import checked_lines, ingest_edge_files
 from linkloom.operators.blocks import Blocking
 from linkloom.operators.edges import among
 from linkloom.operators.history import months_seen, pagerank_at_month_ends
-from linkloom.operators.lines import last_line_per_pair
+from linkloom.operators.lines import last_line_per_pair, number_files
 from linkloom.operators.matrix import divide_rows
 from linkloom.operators.pagerank import (
     DAMPING,
@@ -92,7 +92,7 @@ def rank_lines(
     require_at_least_one(node_count=node_count)
     with checked_lines(lines, node_count, quarantine_path, strict) as valid:
         nodes = lines.sparkSession.range(node_count)
-        return pagerank(last_line_per_pair(valid), nodes, settings).ranks
+        return pagerank(last_line_per_pair(valid, number_files(lines)), nodes, settings).ranks
 
 
 def rank_to_table(

@@ -1,11 +1,15 @@
 """Edge-list lines ``(file_name, line_id, line_text)``: parsing, checking and auditing."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.edge_text import is_comment, line_form, split_fields
-from linkloom.functions.numeric import is_finite
+from linkloom.functions.numeric import is_finite, order_key
 from linkloom.operators.node_set import NodeSet
+from linkloom.plans.ordering import running_totals
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 
@@ -14,6 +18,9 @@ SKIPPED = ("blank", "comment")
 REJECTED = ("malformed", "bad_weight", "unknown_node")
 STATUSES = (*SKIPPED, *REJECTED, "valid")
 
+# Up to this many file names are sorted on the driver, which saves several jobs.
+_MAX_LISTED_FILES = 10_000
+
 
 def drop_comments(lines: DataFrame) -> DataFrame:
     """The lines that do not start with ``//``, after any indentation."""
@@ -72,10 +79,28 @@ def valid_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def last_line_per_pair(valid: DataFrame, *aggregates: Column) -> DataFrame:
-    """Keep each pair's last line by file name and line order, plus aggregates over its lines."""
-    last = F.max(F.struct("file_name", "line_id", "weight")).alias("last")
-    return valid.groupBy("src", "dst").agg(last, *aggregates).select("*", "last.*").drop("last")
+def number_files(lines: DataFrame) -> DataFrame:
+    """``(file_name, file_number)`` for the files of some lines; the numbers rise with the names."""
+    names = lines.select(F.col("file_name").cast("binary")).distinct()
+    listed = names.limit(_MAX_LISTED_FILES + 1).toArrow().sort_by("file_name")
+    if len(listed) <= _MAX_LISTED_FILES:
+        numbers = pa.array(range(len(listed)), pa.int64())
+        numbered = lines.sparkSession.createDataFrame(listed.append_column("file_number", numbers))
+    else:
+        numbered = materialize(running_totals(names, ["file_name"], {"file_number": F.lit(1)}))
+    return numbered.withColumn("file_name", F.col("file_name").cast("string"))
+
+
+def last_line_per_pair(valid: DataFrame, files: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """The edge of each pair's last line, by the ``number_files`` of the lines and by line order.
+
+    Unlike a name, a file's number has a fixed width, so the lines are hashed and never sorted.
+    ``others`` names further columns to keep, such as ``file_number``.
+    """
+    numbered = lookup(valid, files, ["file_name"], "left").fillna({"file_number": -1})
+    ordered = numbered.withColumn("order", order_key("file_number", "line_id"))
+    last = (F.max_by(name, "order").alias(name) for name in ("weight", *others))
+    return ordered.groupBy("src", "dst").agg(*last)
 
 
 def audit_files(lines: DataFrame, nodes: DataFrame) -> DataFrame:

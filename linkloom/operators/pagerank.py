@@ -18,19 +18,25 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero, step_constant, sum_where
 from linkloom.operators.matrix import row_l1_sums
 from linkloom.operators.vector import densify
+from linkloom.plans.introspect import is_stored
 from linkloom.plans.loop import LinkLoop
+from linkloom.plans.scratch import Scratch, materialize
+from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one, require_damping
 
 logger = logging.getLogger(__name__)
 
 DAMPING = 0.85
 
+_STRAY_EDGES = "an edge has an end that is no node, or a node is listed twice"
+_NOT_FINITE = "the weights and start ranks must be finite"
+
 
 @dataclass(frozen=True)
 class RankSettings:
@@ -194,7 +200,7 @@ class PowerIteration:
         counted = self._with_inflows(F.count("*").alias("_followed")).select(*columns, "_followed")
         self._save(counted, or_zero(F.sum("_followed")).alias("_followed"))
         if self._totals["_followed"] != self._loop.edge_count:
-            raise ValueError("an edge has an end that is no node, or a node is listed twice")
+            raise ValueError(_STRAY_EDGES)
         self._ends_checked = True
 
     def _with_inflows(self, *others: Column) -> DataFrame:
@@ -214,7 +220,7 @@ class PowerIteration:
     def _save(self, state: DataFrame, *other_sums: Column) -> None:
         self._state, self._totals = self._loop.save_and_total(state, [*self._sums, *other_sums])
         if not all(math.isfinite(self.totals(surfer).rank_sum) for surfer in self._surfers):
-            raise ValueError("the weights and start ranks must be finite")
+            raise ValueError(_NOT_FINITE)
 
     def _share(self, surfer: Surfer, mass: float) -> Column:
         """Each node's part of ``mass`` under the surfer's jump distribution."""
@@ -292,20 +298,36 @@ def single_step(edges: DataFrame, ranks: DataFrame, damping: float = DAMPING) ->
     """One step from ``(id, rank)``, which lists every node.
 
     Returns ``(id, old_rank, rank)`` and the step's ``teleport`` term, ``residual`` and new
-    ``dangling_mass``.
+    ``dangling_mass``. The edges are read as they lie: for a single product it would not pay to
+    partition and cache them as a run does.
     """
-    surfer = Surfer(damping=damping, start="old_rank")
-    nodes = ranks.select("id", F.col("rank").alias("old_rank"))
-    with PowerIteration.open(edges, nodes, [surfer]) as iteration:
-        jumping = jump_mass(damping, iteration.totals(surfer).dangling_mass)
-        iteration.step()
-        return iteration.ranks.withColumns(
-            {
-                "teleport": F.lit(jumping / iteration.node_count),
-                "residual": F.lit(iteration.totals(surfer).residual),
-                "dangling_mass": F.lit(iteration.totals(surfer).dangling_mass),
-            }
+    require_damping(damping)
+    dangles, before, after = F.col("dangling"), Observation(), Observation()
+    with Scratch(edges.sparkSession) as scratch:
+        edges = edges if is_stored(edges) else scratch.table("edges", edges)
+        start = with_out_weights(edges, ranks.select("id", F.col("rank").alias("old_rank")))
+        totals = F.count("*").alias("nodes"), sum_where(dangles, "old_rank").alias("mass")
+        start = scratch.table("start", start.observe(before, *totals))
+        require_at_least_one(node_count=before.get["nodes"])
+        teleport = jump_mass(damping, before.get["mass"]) / before.get["nodes"]
+
+        senders = start.selectExpr("id AS src", "old_rank", "out_weight")
+        inflow = F.sum(F.try_divide("weight", "out_weight") * F.col("old_rank")).alias("inflow")
+        received = lookup(edges, senders, ["src"]).groupBy(F.col("dst").alias("id"))
+        stepped = start.join(received.agg(inflow, F.count("*").alias("followed")), "id", "left")
+        stepped = stepped.withColumn("rank", or_zero("inflow") * damping + teleport).observe(
+            after,
+            F.sum(F.abs(F.col("rank") - F.col("old_rank"))).alias("residual"),
+            sum_where(dangles, "rank").alias("dangling_mass"),
+            or_zero(F.sum("followed")).alias("followed"),
         )
+        stepped = materialize(stepped.select("id", "old_rank", "rank"))
+        if after.get["followed"] != edges.count():
+            raise ValueError(_STRAY_EDGES)
+    if not math.isfinite(after.get["residual"]):
+        raise ValueError(_NOT_FINITE)
+    figures = {name: F.lit(after.get[name]) for name in ("residual", "dangling_mass")}
+    return stepped.withColumns({"teleport": F.lit(teleport), **figures})
 
 
 def initial_ranks(nodes: DataFrame) -> DataFrame:

@@ -14,7 +14,13 @@ from linkloom.cli import main
 from linkloom.jobs.merge import load_lines_into_tiles
 from linkloom.jobs.ranking import rank_edge_files, rank_lines
 from linkloom.operators.changes import latest_states, link_states
-from linkloom.operators.lines import audit_files, parse_lines
+from linkloom.operators.lines import (
+    audit_files,
+    drop_comments,
+    last_line_per_pair,
+    number_files,
+    parse_lines,
+)
 from linkloom.sources.edge_files import read_lines
 from linkloom.sources.rank_files import read_rank_text, write_rank_text
 from linkloom.sources.tables import SCHEMAS
@@ -234,3 +240,29 @@ def test_the_query_command_keeps_all_tables_in_the_output_folder(odd_crawl, tmp_
     assert {path.name for path in tmp_path.iterdir()} == {"result", "vector"}
     assert main(["list"]) == 0
     assert "pagerank_file_job" in capsys.readouterr().out
+
+
+def test_only_lines_that_start_with_two_slashes_are_comments():
+    comments = ["//", "// note", "///1,2,3", "  //indented", "\t\r\x00//after control characters"]
+    others = ["1,2,3 // note", "/ /", "/", "#", "\xa0//", "1\n//", "", " ", None]
+    lines = table(enumerate(comments + others), "line_id bigint, line_text string")
+    assert [text for _, text in rows_of(drop_comments(lines))] == others
+
+
+@pytest.mark.parametrize("listed_files", [100, 2])
+def test_the_last_line_of_a_pair_is_found_without_sorting(monkeypatch, capsys, listed_files):
+    monkeypatch.setattr("linkloom.operators.lines._MAX_LISTED_FILES", listed_files)
+    rows = [
+        (0, 1, 1.0, "b", LOWEST),
+        (0, 1, 2.0, "a", HIGHEST),
+        (0, 2, 3.0, "\U0001f517", 1),
+        (0, 2, 4.0, "\uff5e", 2),
+        (0, 3, 5.0, "B", -1),
+        (0, 3, 6.0, "B", -2),
+        (0, 3, 7.0, None, 9),
+    ]
+    valid = table(rows, "src bigint, dst bigint, weight double, file_name string, line_id bigint")
+    edges = last_line_per_pair(valid, number_files(valid))
+    assert rows_of(edges) == [(0, 1, 1), (0, 2, 3), (0, 3, 5)]
+    edges.explain()
+    assert "Sort" not in capsys.readouterr().out
