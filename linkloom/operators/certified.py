@@ -13,13 +13,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.gram import gram_aggregates, gram_matrix
+from linkloom.functions.gram import best_mixture, gram_aggregates, gram_matrix, pushed
 from linkloom.functions.numeric import or_zero, step_constant, sum_where, weighted_sum
 from linkloom.operators.pagerank import DAMPING, count_nodes, jump_mass
-from linkloom.plans.loop import Layout, LinkLoop
+from linkloom.plans.loop import LinkLoop
 from linkloom.validation import require_fraction
 
 logger = logging.getLogger(__name__)
@@ -50,12 +50,10 @@ def certified_pagerank(
     max_error: float,
     damping: float = DAMPING,
     start: DataFrame | None = None,
-    layout: Layout | None = None,
 ) -> CertifiedRanking:
     """Iterate until the ranks are provably within ``max_error`` of the exact ones, in L1.
 
     ``start`` takes earlier ranks ``(id, rank)``, which saves steps if the graph changed little.
-    ``layout`` tells how the edges are partitioned already, if they come from ``StoredEdges``.
     """
     require_fraction(damping=damping)
     if not max_error > 2 * _ROUNDING_ALLOWANCE:
@@ -69,13 +67,12 @@ def certified_pagerank(
     ]
     moved: list[float] = []
     bound = math.inf
-    sender = layout.hot.join_keys if layout else ["src"]
-    with LinkLoop(edges.select(*sender, "dst", "weight"), node_count, layout) as loop:
+    with LinkLoop(edges.select("src", "dst", "weight"), node_count) as loop:
         state, observed = loop.save_and_total(_first_state(loop, nodes, node_count, start), totals)
         while bound > max_error:
             # Plain steps are sure to converge, so mix only while ahead of their worst-case pace.
             on_pace = all(size <= moved[0] * damping**step for step, size in enumerate(moved))
-            mixture = _best_mixture(gram_matrix(_MOVES, observed), len(moved) if on_pace else 1)
+            mixture = best_mixture(gram_matrix(_MOVES, observed), len(moved) if on_pace else 1)
             dangling_mass = mixture @ [observed[f"dangling_{result}"] for result in _RESULTS]
             teleport = jump_mass(damping, dangling_mass) / node_count
             stepped = _step(loop, state, mixture, damping, teleport)
@@ -114,21 +111,6 @@ def _step(
     result = or_zero("inflow") * damping + step_constant(teleport)
     return (
         trial.join(loop.forward.gather(trial, inflow), "id", "left")
-        .withColumns({**_push(result, _RESULTS), **_push(result - F.col("trial"), _MOVES)})
+        .withColumns({**pushed(result, _RESULTS), **pushed(result - F.col("trial"), _MOVES)})
         .drop("trial", "inflow")
     )
-
-
-def _push(newest: Column, names: list[str]) -> dict[str, Column]:
-    return dict(zip(names, [newest, *map(F.col, names)]))
-
-
-def _best_mixture(gram: np.ndarray, known: int) -> np.ndarray:
-    """Weights that sum to 1 and make the newest ``known`` moves cancel as far as they can."""
-    mixture = np.eye(len(gram))[0]
-    products = gram[:known, :known]
-    if known > 1 and np.trace(products) > 0:
-        regularised = products / np.trace(products) + 1e-10 * np.eye(len(products))
-        solution = np.linalg.solve(regularised, np.ones(len(products)))
-        mixture[:known] = solution / solution.sum()
-    return mixture

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import is_finite, order_key
+from linkloom.functions.numeric import MICROS_PER_SECOND, is_finite, order_key
 from linkloom.plans.ordering import running_totals, with_next
 from linkloom.plans.scratch import materialize
 
@@ -18,6 +18,15 @@ def usable_changes(feed: DataFrame) -> DataFrame:
     return feed.where(_flaw().isNull())
 
 
+def is_late(seconds: int) -> Column:
+    """Whether a change was logged more than some seconds after it happened.
+
+    Lateness thus depends on the row alone, and not on when it is read.
+    """
+    deadline = F.try_add(F.unix_micros("changed_at"), F.lit(seconds * MICROS_PER_SECOND))
+    return F.coalesce(F.unix_micros("logged_at") > deadline, F.lit(False))
+
+
 def link_states(feed: DataFrame) -> DataFrame:
     """What each usable change makes of its link: ``(src, dst, weight, changed_at, change_id)``.
 

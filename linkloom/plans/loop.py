@@ -5,9 +5,9 @@ a step shuffles only its pre-aggregated messages. Every step ends in a reliable
 plan never grows, and a lost executor costs one step and its share of the cache.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, lru_cache
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,11 @@ _STEP_SETTINGS = {
 
 def step_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A session in which to run steps, so that the caller's own is never changed."""
-    settings = _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    return with_settings(spark, _STEP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other settings."""
     return _clone_with(spark, frozenset(spark.conf.getAll.items()), frozenset(settings.items()))
 
 
@@ -42,24 +46,13 @@ def _clone_with(spark: SparkSession, _inherited: frozenset, settings: frozenset)
     return session
 
 
-class Layout(NamedTuple):
-    """How edges are partitioned by ``src``, and by a salt column for the ``hot`` sources."""
-
-    partitions: int
-    hot: HotKeys
-
-
 class Links:
     """Edges cached by their sending end. The edges of a hot sender are spread over partitions."""
 
-    def __init__(self, loop: "LinkLoop", sender: str, receiver: str, layout: Layout | None = None):
+    def __init__(self, loop: "LinkLoop", sender: str, receiver: str):
         by_sender = loop.edges.withColumnRenamed(sender, "id")
-        if layout:
-            self._hot = HotKeys({"id": layout.hot.key_types[sender]}, layout.hot.hashes_by_shards)
-        else:
-            self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
-            by_sender = self._hot.split(by_sender)
-        pinned = loop.pin(by_sender, self._hot.join_keys)
+        self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
+        pinned = loop.pin(self._hot.split(by_sender), self._hot.join_keys)
         self._edges = pinned.withColumn(sender, F.col("id"))
         self._receiver = F.col(receiver).alias("id")
 
@@ -80,20 +73,16 @@ class LinkLoop:
     """The cached edges and the checkpoints of one iterative job. Use it in a ``with`` block.
 
     ``state_rows`` is a rough size of the node state, which counts towards the partitions. Leaving
-    the block frees the edges, while the last state saved under each name stays readable. Edges that
-    come in a known ``layout`` are cached as they are, without being stored or shuffled.
+    the block frees the edges, while the last state saved under each name stays readable.
     """
 
-    def __init__(self, edges: DataFrame, state_rows: int = 0, layout: Layout | None = None):
+    def __init__(self, edges: DataFrame, state_rows: int = 0):
         spark = edges.sparkSession
         self._inputs = Scratch(spark)
         self._states = Scratch(spark)
         self._pinned: list[DataFrame] = []
-        self._layout = layout
-        self.edges = edges if layout or is_stored(edges) else self._inputs.table("edges", edges)
-        self.partitions = (
-            layout.partitions if layout else partition_count(spark, self.edge_count + state_rows)
-        )
+        self.edges = edges if is_stored(edges) else self._inputs.table("edges", edges)
+        self.partitions = partition_count(spark, self.edge_count + state_rows)
         self._session = step_session(spark, self.partitions)
 
     def __enter__(self) -> "LinkLoop":
@@ -111,7 +100,7 @@ class LinkLoop:
     @cached_property
     def forward(self) -> Links:
         """Carries state from ``src`` to ``dst``."""
-        return Links(self, "src", "dst", self._layout)
+        return Links(self, "src", "dst")
 
     @cached_property
     def backward(self) -> Links:

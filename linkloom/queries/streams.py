@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.queries import sql
 from linkloom.queries.crawl import Crawl, output_folder
-from linkloom.streaming.activity import DailyInlinks, LinkBursts
+from linkloom.streaming.activity import DailyInlinks, LinkBursts, PageActivity
 from linkloom.streaming.edge_tables import LineIngest, LinkUpserts
 from linkloom.streaming.live_graph import LiveOutWeights, LiveRanks
 from linkloom.streaming.replay import replay
+from linkloom.streaming.short_lived import ShortLivedLinks, disorder_in_logged_order
+
+_HOUR, _DAY = 3600, 24 * 3600
 
 
 def stream_edge_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ def stream_pagerank(spark: SparkSession, folder: str, output: str | None = None)
 
 def stream_daily_inlinks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The links that each page gains and loses per day, without changes over a day late."""
-    job = partial(DailyInlinks, spark, output_folder(spark, output), late_after_seconds=24 * 3600)
+    job = partial(DailyInlinks, spark, output_folder(spark, output), late_after_seconds=_DAY)
     return replay(Crawl(spark, folder).table("edge_changes"), job)
 
 
@@ -84,3 +87,39 @@ numbered AS (
 SELECT dst, make_timestamp(min(micros)) AS started_at, make_timestamp(max(micros)) AS ended_at,
     count(*) AS changes, count(DISTINCT src) AS sources
 FROM numbered GROUP BY dst, burst HAVING sources >= 10"""
+
+
+def stream_page_activity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Running totals of the changes to each page's in-links, read from the stream's own state."""
+    job = partial(PageActivity, spark, output_folder(spark, output))
+    return replay(Crawl(spark, folder).table("edge_changes"), job)
+
+
+STREAM_PAGE_ACTIVITY_SQL = f"""WITH {sql.CHANGES}
+SELECT dst, count(*) FILTER (op = 'set') AS sets, count(*) FILTER (op = 'delete') AS deletes,
+    coalesce(sum(weight) FILTER (op = 'set'), 0) AS set_weight,
+    make_timestamp(min(epoch_us(changed_at))) AS first_at,
+    make_timestamp(max(epoch_us(changed_at))) AS last_at
+FROM usable GROUP BY dst"""
+
+
+def stream_short_lived_links(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Each link that was set and deleted within the hour, without changes over a day late."""
+    feed, output = Crawl(spark, folder).table("edge_changes"), output_folder(spark, output)
+    disorder = disorder_in_logged_order(feed, late_after_seconds=_DAY)
+    job = partial(ShortLivedLinks, spark, output, _HOUR, _DAY, disorder)
+    return replay(feed, job, clock="logged_at")
+
+
+STREAM_SHORT_LIVED_LINKS_SQL = f"""WITH {sql.CHANGES},
+timely AS (
+    SELECT *, epoch_us(changed_at) AS micros FROM usable
+    WHERE epoch_us(logged_at) - epoch_us(changed_at) <= 86400000000)
+SELECT DISTINCT ON (s.change_id) s.change_id AS set_id, d.change_id AS delete_id, src, dst,
+    s.weight, make_timestamp(s.micros) AS set_at, make_timestamp(d.micros) AS deleted_at
+FROM timely s JOIN timely d USING (src, dst)
+WHERE s.op = 'set' AND d.op = 'delete' AND (d.micros, d.change_id) > (s.micros, s.change_id)
+    AND d.micros - s.micros <= 3600000000
+ORDER BY d.micros, d.change_id"""

@@ -1,173 +1,181 @@
-"""Link activity per destination, from a change stream that may repeat rows and be late."""
+"""Link activity per destination, from a change stream that may repeat rows and be late.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Spark's state store remembers each ``change_id`` and holds the running counts. There is no
+watermark, so a row counts, and a copy is known, however late it comes.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkloom.functions.numeric import MICROS_PER_SECOND, floor_div, utc_date
-from linkloom.operators.changes import usable_changes
+from linkloom.operators.changes import is_late, usable_changes
 from linkloom.plans.scratch import Scratch
 from linkloom.plans.skew import lookup
-from linkloom.streaming.base import StreamJob
+from linkloom.sources.tables import SCHEMAS
+from linkloom.streaming.base import StreamJob, TableJob, newest_by
 from linkloom.validation import require_at_least_one
 
-# Days share a bucket only if they lie over eleven years apart.
-_DAY_BUCKETS = 4096
+_TALLY = "sets bigint, deletes bigint, set_weight double"
 
 
-class FirstDeliveries:
-    """Lets each ``change_id`` of a job's stream pass once, however late its copies come.
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """The usable changes, each the first time that it comes."""
+    return usable_changes(changes).dropDuplicates(["change_id"])
 
-    The ids seen so far are a table, not streaming state. Copies share their ``changed_at``, so it
-    is stored by day, and a batch is checked against only the days that it touches.
-    """
 
-    def __init__(self, job: StreamJob):
-        day = F.pmod(F.unix_date(utc_date("changed_at")), F.lit(_DAY_BUCKETS))
-        self._seen = job.table("seen", bucket=day)
+def _tally() -> list[Column]:
+    is_set = F.col("op") == "set"
+    return [
+        F.count_if(is_set).alias("sets"),
+        F.count_if(~is_set).alias("deletes"),
+        F.sum(F.when(is_set, F.col("weight")).otherwise(0.0)).alias("set_weight"),
+    ]
 
-    def admit(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
-        """The changes that no earlier batch had. A batch that is repeated gets the same ones."""
-        key, new = ["change_id", "changed_at"], batch.dropDuplicates(["change_id"])
-        if self._seen.exists():
-            seen = self._seen.read(matching=batch.select(key).distinct())
-            new = new.join(seen.where(F.col("batch_id") < batch_id), "change_id", "left_anti")
-        new = scratch.table("new", new)
-        this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self._seen.upsert(new.select(*key, this_batch), batch_id)
-        return new
 
+class PageActivity(StreamJob):
+    """Keeps running totals of the changes to each page's in-links.
 
-class DailyInlinks(StreamJob):
+    The totals exist only as the stream's state, which ``result`` reads from the checkpoint. A batch
+    costs what it touches, and reading costs one row per page, however long the job has run.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        times = F.min("changed_at"), F.max("changed_at")
+        return first_deliveries(stream).groupBy("dst").agg(*_tally(), *times)
+
+    def result(self, batch_id: int | None = None) -> DataFrame:
+        """``(dst, sets, deletes, set_weight, first_at, last_at)`` after the last or a given batch.
+
+        Spark keeps the state of the last ``spark.sql.streaming.minBatchesToRetain`` batches.
+        """
+        operators = self.spark.read.load(self.checkpoint, "state-metadata")
+        aggregation = operators.where("operatorName = 'stateStoreSave'").first()
+        state = self.spark.read.format("statestore").option("operatorId", aggregation.operatorId)
+        if batch_id is not None:
+            state = state.option("batchId", batch_id)
+        # The stored value has a field for each aggregate, in their order.
+        totals = StructType.fromDDL(f"{_TALLY}, first_at timestamp, last_at timestamp")
+        named = state.load(self.checkpoint).withColumn("value", F.col("value").cast(totals))
+        return named.select("key.dst", "value.*")
+
+
+class DailyInlinks(TableJob):
     """Counts the links set and deleted per destination and UTC day.
 
     A change that was logged more than ``late_after_seconds`` after it happened goes to the
-    ``late`` table instead. Lateness thus depends on the row alone, not on when it is read.
+    ``late`` table instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int):
         super().__init__(spark, folder)
-        self._allowed_delay = late_after_seconds * MICROS_PER_SECOND
-        self._first_deliveries = FirstDeliveries(self)
-        self.counts = self.table("counts", self._add_up)
-        self.late = self.table("late")
+        self._is_late = is_late(late_after_seconds)
+        daily = f"change_day date, dst bigint, {_TALLY}"
+        self.counts = self.table("counts", daily, newest_by("change_day", "dst"))
+        self.late = self.table("late", SCHEMAS["edge_changes"], newest_by("change_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_changes(stream)
+        timely, late = (first_deliveries(stream.where(w)) for w in (~self._is_late, self._is_late))
+        counts = timely.groupBy(utc_date("changed_at").alias("change_day"), "dst").agg(*_tally())
+        return counts.unionByName(late, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            self._count(self._first_deliveries.admit(batch, batch_id, scratch), batch_id)
+        self.late.append(batch.where("change_id IS NOT NULL"), batch_id)
+        self.counts.append(batch.where("change_id IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
         """``(change_day, dst, sets, deletes, set_weight)``"""
         return self.counts.read()
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.unix_micros("logged_at") - F.unix_micros("changed_at") > self._allowed_delay
-        is_set = F.col("op") == "set"
-        self.late.upsert(batch.where(is_late), batch_id)
-        counted = batch.where(~is_late).select(
-            utc_date("changed_at").alias("change_day"),
-            "dst",
-            is_set.cast("bigint").alias("sets"),
-            (~is_set).cast("bigint").alias("deletes"),
-            F.when(is_set, F.col("weight")).otherwise(0.0).alias("set_weight"),
-        )
-        self.counts.upsert(counted, batch_id)
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("sets", "deletes", "set_weight"))
-        return rows.groupBy("change_day", "dst").agg(*sums)
-
 
-class LinkBursts(StreamJob):
+class LinkBursts(TableJob):
     """Finds runs of new links to one page, from many sources, with no pause over ``gap_seconds``.
 
     Spark's session windows need a watermark, which would drop late rows, and sort a destination's
-    rows in one task. Here rows are summed into time slots of one gap, inside which no burst can
-    end, and only a destination's slots are sorted. The calendar bounds their number. Sources are
-    counted again only for the bursts that a batch has added to.
+    rows in one task. Here the state sums each source's rows in time slots of one gap, inside which
+    no burst can end. A batch then works out anew only the bursts that it has added to, and reads
+    only the days that those span.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int, min_sources: int):
         super().__init__(spark, folder)
         require_at_least_one(gap_seconds=gap_seconds, min_sources=min_sources)
         self._gap = gap_seconds * MICROS_PER_SECOND
+        self._slots_per_day = max(1, 86_400 // gap_seconds)
         self._min_sources = min_sources
-        self._first_deliveries = FirstDeliveries(self)
-        day = F.pmod(floor_div("slot", max(1, 86_400 // gap_seconds)), F.lit(_DAY_BUCKETS))
-        self._sources = self.table("sources", self._merge_sources, bucket=day)
-        self._slots = self.table("slots", self._merge_slots)
-        self._bursts = self.table("bursts", self._newest_bursts)
+        span = "dst bigint, slot bigint, day bigint, started_at timestamp, ended_at timestamp"
+        source = f"{span}, changes bigint, src bigint, updated_in bigint"
+        self._sources = self.table("sources", source, newest_by("dst", "slot", "src"), "day")
+        burst = f"{span}, changes bigint, sources bigint, live boolean"
+        self._bursts = self.table("bursts", burst, newest_by("dst", "slot"), "day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_changes(stream).where((F.col("op") == "set") & (F.col("weight") > 0))
+        links = first_deliveries(stream.where("op = 'set' AND weight > 0"))
+        slot = floor_div(F.unix_micros("changed_at"), self._gap).alias("slot")
+        return links.groupBy("dst", slot, "src").agg(
+            F.min("changed_at").alias("started_at"),
+            F.max("changed_at").alias("ended_at"),
+            F.count("*").alias("changes"),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
+        self._sources.append(self._dated(batch).withColumn("updated_in", F.lit(batch_id)), batch_id)
         with Scratch(self.spark) as scratch:
-            new = self._first_deliveries.admit(batch, batch_id, scratch)
-            new = new.withColumn("slot", floor_div(F.unix_micros("changed_at"), self._gap))
-            times = new.selectExpr("dst", "slot", "changed_at AS first_at", "changed_at AS last_at")
-            self._slots.upsert(times.withColumn("batch_id", this_batch), batch_id)
-            self._sources.upsert(new.selectExpr("dst", "slot", "src", "1L AS changes"), batch_id)
-
-            grown = scratch.table("grown", self._slots_of_grown_bursts(new, batch_id))
-            bursts = self._count_sources(grown).withColumn("live", F.lit(True))
-            if self._bursts.exists():
-                # A late row may have joined bursts or moved a start, so the old rows are withdrawn.
-                old = self._bursts.read(matching=grown.select("dst", "slot")).where("live")
-                bursts = bursts.unionByName(old.drop("batch_id").withColumn("live", F.lit(False)))
-            self._bursts.upsert(bursts.withColumn("batch_id", this_batch), batch_id)
+            pages = scratch.table("pages", batch.select("dst").distinct())
+            days, missing, reach = set(), self._days_around(batch), 0
+            while missing:
+                days |= {day + step for day in missing for step in range(-reach, reach + 1)}
+                in_days = F.col("day").isin(sorted(days))
+                sources = scratch.table("sources", self._sources.read(in_days, matching=pages))
+                grown = scratch.table("grown", self._slots_of_grown_bursts(sources, batch_id))
+                missing, reach = self._days_around(grown) - days, 2 * reach + 1
+            if days:
+                bursts = scratch.table("bursts", self._count_sources(sources, grown))
+                # A late row may have joined bursts or moved a start, which withdraws older rows.
+                old = self._bursts.read(in_days, matching=grown.select("dst", "slot"))
+                gone = old.where("live").join(bursts, ["dst", "slot"], "left_anti")
+                withdrawn = gone.withColumn("live", F.lit(False))
+                self._bursts.append(bursts.unionByName(withdrawn), batch_id)
 
     def result(self) -> DataFrame:
         """``(dst, started_at, ended_at, changes, sources)``, bursts still open included."""
-        return self._bursts.read().where("live").drop("slot", "batch_id", "live")
+        return self._bursts.read().where("live").drop("slot", "day", "live")
+
+    def _dated(self, slots: DataFrame) -> DataFrame:
+        return slots.withColumn("day", floor_div("slot", self._slots_per_day))
+
+    def _days_around(self, slots: DataFrame) -> set[int]:
+        """The days of some slots and of their neighbours; the calendar bounds their number."""
+        around = self._dated(slots.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot"))
+        return {day for (day,) in around.select("day").distinct().collect()}
 
-    def _slots_of_grown_bursts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """``(dst, slot, started_at, last_at)`` for every burst that the batch has added to."""
+    def _slots_of_grown_bursts(self, sources: DataFrame, batch_id: int) -> DataFrame:
+        """``(dst, slot, first_slot)`` for every burst that the batch has added to."""
         in_time_order = Window.partitionBy("dst").orderBy("slot")
-        whole_burst = Window.partitionBy("dst", "started_at")
         pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time_order))
+        opening = F.when(pause <= self._gap, None).otherwise(F.col("slot"))
+        grown_in = F.max("updated_in").over(Window.partitionBy("dst", "first_slot"))
+        slots = sources.groupBy("dst", "slot").agg(
+            F.min("started_at").alias("first_at"),
+            F.max("ended_at").alias("last_at"),
+            F.max("updated_in").alias("updated_in"),
+        )
         return (
-            self._slots.read(matching=batch.select("dst").distinct())
-            .withColumn("opens_at", F.when(pause <= self._gap, None).otherwise(F.col("first_at")))
-            .withColumn("started_at", F.max("opens_at").over(in_time_order))
-            .withColumn("grown_in", F.max("batch_id").over(whole_burst))
+            slots.withColumn("first_slot", F.max(opening).over(in_time_order))
+            .withColumn("grown_in", grown_in)
             .where(F.col("grown_in") == batch_id)
-            .select("dst", "slot", "started_at", "last_at")
+            .select("dst", "slot", "first_slot")
         )
 
-    def _count_sources(self, slots: DataFrame) -> DataFrame:
+    def _count_sources(self, sources: DataFrame, slots: DataFrame) -> DataFrame:
         """The bursts that have enough sources, each under the slot in which it starts."""
-        sources = self._sources.read(matching=slots.select("dst", "slot"))
-        return (
-            lookup(sources, slots, ["dst", "slot"])
-            .groupBy("dst", "started_at")
-            .agg(
-                F.min("slot").alias("slot"),
-                F.max("last_at").alias("ended_at"),
-                F.sum("changes").alias("changes"),
-                F.count_distinct("src").alias("sources"),
-            )
-            .where(F.col("sources") >= self._min_sources)
+        by_burst = lookup(sources, slots, ["dst", "slot"]).groupBy("dst", "first_slot")
+        bursts = by_burst.agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("changes").alias("changes"),
+            F.count_distinct("src").alias("sources"),
+            F.lit(True).alias("live"),
         )
-
-    @staticmethod
-    def _merge_sources(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dst", "slot", "src").agg(F.sum("changes").alias("changes"))
-
-    @staticmethod
-    def _merge_slots(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dst", "slot").agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.max("batch_id").alias("batch_id"),
-        )
-
-    @staticmethod
-    def _newest_bursts(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("batch_id", "live", "started_at", "ended_at", "changes", "sources"))
-        merged = rows.groupBy("dst", "slot").agg(newest.alias("newest"))
-        return merged.select("dst", "slot", "newest.*")
+        large = bursts.where(F.col("sources") >= self._min_sources)
+        return self._dated(large.withColumnRenamed("first_slot", "slot"))

@@ -1,133 +1,153 @@
-"""What the streaming jobs share: exactly-once tables, and a life cycle around a checkpoint."""
+"""What the streaming jobs share: a life cycle around a checkpoint, and tables of changed rows."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from linkloom.plans.introspect import in_session
+from linkloom.plans.loop import with_settings
 from linkloom.plans.scratch import Scratch
 from linkloom.plans.skew import lookup
-from linkloom.sources.published import PublishedTable
-
-PARTS_PER_COMPACTION = 8
-_BUCKET = "bucket"
+from linkloom.sources.files import Folder
+
+# State lives on the executors' disks within a fixed amount of memory. Each batch saves only its
+# changes to the checkpoint, from which the state of a lost executor is restored.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def _keep_all(rows: DataFrame) -> DataFrame:
-    return rows
+def newest_by(*keys: str) -> Merge:
+    """The merge that keeps each key's row from the latest batch."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in (*keys, "batch_id"))
+        return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
+    return merge
 
-class UpsertTable:
-    """A table that takes each micro-batch once, at a cost that follows the size of the batch.
 
-    Batches are stored as parts, and ``merge`` reduces the rows of any parts to one per key. It must
-    give the same result however rows are grouped or ordered; by default the table only appends.
-    Whenever eight parts cover equally many batches they are merged into one, so a row is rewritten
-    only a logarithmic number of times.
+class Changelog:
+    """A plain Parquet table to which each batch appends the rows it changed, with its ``batch_id``.
 
-    ``bucket`` is an integer expression of the key, with a few thousand values at most. Rows are
-    then stored by it, and reading some keys opens only the files of their buckets.
+    ``merge`` reduces those to the current row of each key, and must not be swayed by copies. A
+    batch that Spark repeats after a failure then does no harm, however much of it was written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Merge = _keep_all, bucket: Column | None = None
+        self, spark: SparkSession, path: str, schema: str, merge: Merge, partition_by: str = ""
     ):
-        self._table = PublishedTable(spark, path, partition_by=None if bucket is None else _BUCKET)
-        self._merge = merge
-        self._bucket = bucket
-
-    def exists(self) -> bool:
-        return self._table.manifest() is not None
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match a table of distinct values of some key columns."""
-        rows = self._table.read()
+        self._spark, self._path, self._merge = spark, str(path), merge
+        self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self._partition_by = partition_by
+        Folder(spark, self._path).create("")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and not self._rows().where("batch_id > 0").isEmpty():
+            raise ValueError(f"{self._path} holds later batches; was the checkpoint reset?")
+        rows = rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
+        if self._partition_by:
+            # Rebalancing gives a folder few files, and still shares a large one between tasks.
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(self._path, mode="append", partitionBy=self._partition_by or None)
+
+    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows.
+
+        ``where`` is a condition on keys or on the partition column, and ``matching`` a table with
+        the distinct values that some key columns must have. Both apply before the merge.
+        """
+        rows = self._rows() if where is None else self._rows().where(where)
         if matching is not None:
-            if self._bucket is not None:
-                touched = matching.select(self._bucket).distinct().collect()
-                rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        return self._merge(rows.drop(_BUCKET))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless the table took it already before a restart."""
-        manifest = self._table.manifest()
-        if manifest and manifest.notes["batch_id"] == batch_id:
-            return
-        if manifest and manifest.notes["batch_id"] > batch_id:
-            # Spark repeats only the last batch, so skipping this one would silently lose rows.
-            raise ValueError(f"the table is past batch {batch_id}; was the checkpoint reset?")
-        parts = manifest.parts if manifest else []
-        sizes = manifest.notes["batches_per_part"] if manifest else []
-        size, peers = 1, PARTS_PER_COMPACTION - 1
-        while sizes[-peers:] == [size] * peers:
-            size, sizes = size * PARTS_PER_COMPACTION, sizes[:-peers]
-        kept, absorbed = parts[: len(sizes)], parts[len(sizes) :]
-        if absorbed:
-            rows = rows.unionByName(self._table.read(absorbed).drop(_BUCKET))
-        rows = self._merge(rows)
-        if self._bucket is not None:
-            rows = rows.withColumn(_BUCKET, self._bucket)
-        notes = {"batch_id": batch_id, "batches_per_part": [*sizes, size]}
-        self._table.publish(rows, keep=kept, **notes)
-        self._table.discard_superseded()
+        return self._merge(rows).select(self._schema.names[:-1])
+
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream, for a further job."""
+        return self._spark.readStream.schema(self._schema).parquet(self._path)
+
+    def _rows(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables share one folder, from which it restarts after a stop.
 
-    Spark repeats the batch that was under way at a failure, so ``process`` must be idempotent.
+    Its state is split into ``state_partitions``, by default one per core. That number is fixed by
+    the first run, so set it beforehand for a job that is to grow.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
+        self.state_partitions = spark.sparkContext.defaultParallelism
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, by default ``availableNow``."""
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        prepared = in_session(self.prepare(stream), with_settings(self.spark, settings))
         return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            self.sink(prepared.writeStream)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, and stop."""
+    def catch_up(self, stream: DataFrame) -> StreamingQuery:
+        """Process all that has arrived since the last run, and return the stopped query."""
         query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def table(
-        self, name: str, merge: Merge = _keep_all, bucket: Column | None = None
-    ) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", merge, bucket)
+        return query
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before ``process``."""
+        """The streaming transformations, whose state Spark keeps."""
         return stream
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Where the prepared rows go. By default nowhere, for a job whose state is its result."""
+        return writer.format("noop")
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as of the last batch."""
+
+
+class TableJob(StreamJob):
+    """A job that brings tables up to date with each batch of its prepared stream."""
+
+    def table(self, name: str, schema: str, merge: Merge, partition_by: str = "") -> Changelog:
+        return Changelog(self.spark, f"{self.folder}/{name}", schema, merge, partition_by)
+
     def enrich(self, batch: DataFrame) -> DataFrame:
         """Per-row work on a batch that is done once, however often ``process`` reads it."""
         return batch
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch."""
+        """Handle one batch. Spark repeats the one that was under way at a failure."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The job's main table as of the last batch."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch reads the source once, and moves the work to the job's session, where
-        # adaptive execution is available.
+        # Storing the batch reads the source and updates the state once, and moves the work to the
+        # job's session, where adaptive execution is available.
         with Scratch(self.spark) as scratch:
             self.process(scratch.table("batch", self.enrich(batch)), batch_id)

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import changes, lines
 from linkloom.operators.node_set import NodeSet
-from linkloom.streaming.base import StreamJob
+from linkloom.plans.skew import lookup
+from linkloom.sources.tables import SCHEMAS
+from linkloom.streaming.base import TableJob, newest_by
 
+LINK_STATES = "src bigint, dst bigint, weight double, changed_at timestamp, change_id bigint"
+_LINE = "file_name string, line_id bigint"
 
-class LineIngest(StreamJob):
+
+class LineIngest(TableJob):
     """Keeps the edge table of a stream of lines ``(file_name, line_id, line_text)``.
 
     Each pair remembers the line that won, so an earlier line that comes late changes nothing.
@@ -17,22 +22,30 @@ class LineIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, nodes: DataFrame | None = None):
         super().__init__(spark, folder)
         self._nodes = None if nodes is None else NodeSet(nodes)
-        self.edges = self.table("edges", lines.last_line_per_pair)
-        self.quarantine = self.table("quarantine", DataFrame.distinct)
+        edge = f"src bigint, dst bigint, weight double, {_LINE}"
+        self.edges = self.table("edges", edge, self._last_lines)
+        rejected = f"{_LINE}, line_text string, reason string"
+        self.quarantine = self.table("quarantine", rejected, newest_by("file_name", "line_id"))
 
     def enrich(self, batch: DataFrame) -> DataFrame:
         return lines.parse_lines(batch, self._nodes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.upsert(lines.rejected_lines(batch), batch_id)
-        self.edges.upsert(lines.valid_lines(batch), batch_id)
+        self.quarantine.append(lines.rejected_lines(batch), batch_id)
+        self.edges.append(lines.valid_lines(batch), batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst, weight, file_name, line_id)``"""
-        return self.edges.read().select("src", "dst", "weight", "file_name", "line_id")
+        return self.edges.read()
+
+    @staticmethod
+    def _last_lines(valid: DataFrame) -> DataFrame:
+        files = lines.number_files(valid)
+        last = lines.last_line_per_pair(valid, files, others=["file_number", "line_id"])
+        return lookup(last, files, ["file_number"], "left")
 
 
-class LinkUpserts(StreamJob):
+class LinkUpserts(TableJob):
     """Keeps the latest state of every link named in a change stream.
 
     Deleted links stay as rows, so that an older ``set`` that comes late cannot revive them.
@@ -40,12 +53,13 @@ class LinkUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.links = self.table("links", changes.latest_states)
-        self.quarantine = self.table("quarantine", DataFrame.distinct)
+        self.links = self.table("links", LINK_STATES, changes.latest_states)
+        unusable = f"{SCHEMAS['edge_changes']}, reason string"
+        self.quarantine = self.table("quarantine", unusable, newest_by("change_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.upsert(changes.unusable_changes(batch), batch_id)
-        self.links.upsert(changes.link_states(batch), batch_id)
+        self.quarantine.append(changes.unusable_changes(batch).distinct(), batch_id)
+        self.links.append(changes.latest_states(changes.link_states(batch)), batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst, live, weight, changed_at, change_id)``"""

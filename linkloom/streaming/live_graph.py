@@ -8,80 +8,99 @@ from linkloom.operators.changes import apply_states, latest_states, link_states
 from linkloom.operators.node_set import NodeSet
 from linkloom.operators.pagerank import DAMPING
 from linkloom.plans.scratch import Scratch
-from linkloom.plans.stored_edges import StoredEdges
+from linkloom.plans.sizing import partition_count
+from linkloom.plans.skew import lookup
 from linkloom.sources.published import PublishedTable
-from linkloom.streaming.base import StreamJob
+from linkloom.streaming.base import TableJob, newest_by
+from linkloom.streaming.edge_tables import LINK_STATES
 
-_BEFORE_FIRST_BATCH = -1
-_MAX_CHANGE_BUCKETS = 1024
+_GROUP = "source_group"
+_MAX_GROUPS = 1024
 
 
-class _LiveGraph(StreamJob):
-    """Stores the graph once, when first opened, and each batch's changes, both by source."""
+class _LiveGraph(TableJob):
+    """Stores the graph once, when first opened, and then each batch's changes.
+
+    Both are Parquet tables partitioned by a group of sources. The graph's files are ranges of its
+    sorted edges, so a hot source fills files of its own, which readers of other sources skip.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame, nodes: DataFrame):
         super().__init__(spark, folder)
         self._nodes = nodes.select("id")
         self._node_set = NodeSet(nodes)
-        self._base = StoredEdges(f"{folder}/base_edges", edges, nodes)
-        buckets = min(self._base.layout.partitions, _MAX_CHANGE_BUCKETS)
-        self._changes = self.table("changes", latest_states, F.pmod(F.hash("src"), F.lit(buckets)))
+        self._base = PublishedTable(spark, f"{folder}/base_edges", partition_by=[_GROUP])
+        if stored := self._base.manifest():
+            self._groups = stored.notes["groups"]
+        else:
+            self._store(edges.selectExpr("bigint(src)", "bigint(dst)", "double(weight)"))
+        self._changes = self.table("changes", f"{LINK_STATES}, {_GROUP} int", self._latest, _GROUP)
 
     def enrich(self, batch: DataFrame) -> DataFrame:
-        return self._node_set.keep(link_states(batch))
+        return self._latest(self._node_set.keep(link_states(batch)))
+
+    def _store(self, edges: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            edges = scratch.table("edges", edges)
+            self._groups = min(partition_count(self.spark, edges.count()), _MAX_GROUPS)
+            order = [_GROUP, "src", "dst"]
+            ranges = self._grouped(edges).repartitionByRange(*order).sortWithinPartitions(order)
+            self._base.publish(ranges, groups=self._groups)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_GROUP, F.pmod(F.xxhash64("src"), F.lit(self._groups)).cast("int"))
+
+    def _latest(self, states: DataFrame) -> DataFrame:
+        return self._grouped(latest_states(states))
 
 
 class LiveOutWeights(_LiveGraph):
     """Keeps each node's out-degree, out-weight and dangling flag.
 
-    The sources that a batch touches are summed anew. Adding and subtracting weights would leave
-    float residue, and a node that has lost all its links might then fail to dangle.
+    The first batch sums all nodes, and each later one the sources that it touches, anew. Adding and
+    subtracting weights would leave float residue, and a node that has lost all its links might then
+    fail to dangle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame, nodes: DataFrame):
         super().__init__(spark, folder, edges, nodes)
-        self._figures = self.table("nodes", self._newest_figures)
-        if not self._figures.exists():
-            self._sum_up(self._base.read(), self._nodes, _BEFORE_FIRST_BATCH)
+        sums = "id bigint, out_degree bigint, out_weight double"
+        figures = f"{sums}, dangling boolean, was_dangling boolean"
+        self._figures = self.table("nodes", figures, newest_by("id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._changes.upsert(batch, batch_id)
-        touched = batch.select("src").distinct()
-        edges = apply_states(self._base.read(touched), self._changes.read(matching=touched))
-        self._sum_up(edges, touched.toDF("id"), batch_id)
+        self._changes.append(batch, batch_id)
+        nodes, base, changes = self._nodes, self._base.read(), batch
+        if batch_id > 0:
+            touched = batch.select("src").distinct()
+            groups, low, high = batch.agg(F.collect_set(_GROUP), F.min("src"), F.max("src")).first()
+            is_near = F.col(_GROUP).isin(groups) & F.col("src").between(low, high)
+            nodes, changes = touched.toDF("id"), self._changes.read(is_near, matching=touched)
+            base = lookup(base.where(is_near), touched, ["src"], "left_semi")
+        self._figures.append(self._sum_up(nodes, base, changes), batch_id)
 
     def result(self) -> DataFrame:
         """``(id, out_degree, out_weight, dangling, was_dangling)``"""
-        return self._figures.read().selectExpr(
-            "id", "out_degree", "out_weight", "out_weight = 0 AS dangling", "was_dangling"
-        )
-
-    def _sum_up(self, edges: DataFrame, nodes: DataFrame, batch_id: int) -> None:
-        sums = edges.groupBy(F.col("src").alias("id")).agg(
-            F.count("*").alias("out_degree"), F.sum(F.abs("weight")).alias("out_weight")
-        )
-        columns = {
-            "was_dangling": F.lit(batch_id == _BEFORE_FIRST_BATCH) & (F.col("out_weight") == 0),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        }
-        figures = nodes.join(sums, "id", "left").fillna(0).withColumns(columns)
-        self._figures.upsert(figures, batch_id)
+        return self._figures.read()
 
     @staticmethod
-    def _newest_figures(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(
-            F.max_by("out_degree", "batch_id").alias("out_degree"),
-            F.max_by("out_weight", "batch_id").alias("out_weight"),
-            F.bool_or("was_dangling").alias("was_dangling"),
-            F.max("batch_id").alias("batch_id"),
+    def _sum_up(nodes: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
+        pairs = base.selectExpr("src", "dst", "weight AS old").join(changes, ["src", "dst"], "full")
+        weight = F.when(F.col("change_id").isNull(), F.col("old")).otherwise(F.col("weight"))
+        sums = pairs.groupBy(F.col("src").alias("id")).agg(
+            F.count(weight).alias("out_degree"),
+            F.sum(F.abs(weight)).alias("out_weight"),
+            F.sum(F.abs("old")).alias("old_weight"),
         )
+        figures = nodes.join(sums, "id", "left").fillna(0)
+        flags = {"dangling": F.col("out_weight") == 0, "was_dangling": F.col("old_weight") == 0}
+        return figures.withColumns(flags)
 
 
 class LiveRanks(_LiveGraph):
     """Publishes all ranks after each batch, certified to be within ``max_error`` in L1.
 
-    Each batch starts from the ranks published before it, so small changes need few steps. The loop
-    takes the stored edges as they lie and shuffles only the changes, unless they outgrow that.
+    Each batch starts from the ranks published before it, so small changes need few steps.
     """
 
     def __init__(
@@ -99,20 +118,13 @@ class LiveRanks(_LiveGraph):
         self.ranks = PublishedTable(spark, f"{folder}/ranks")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._changes.upsert(batch, batch_id)
+        self._changes.append(batch, batch_id)
         published = self.ranks.manifest()
         if published and published.notes["batch_id"] >= batch_id:
             return
         start = self.ranks.read() if published else None
-        with Scratch(self.spark) as scratch:
-            changes = scratch.table("changes", self._changes.read())
-            if self._base.has_room_for(changes):
-                edges, layout = self._base.patched(changes), self._base.layout
-            else:
-                edges, layout = apply_states(self._base.read(), changes), None
-            ranking = certified_pagerank(
-                edges, self._nodes, self._max_error, self._damping, start, layout
-            )
+        edges = apply_states(self._base.read(), self._changes.read())
+        ranking = certified_pagerank(edges, self._nodes, self._max_error, self._damping, start)
         self.ranks.publish(ranking.ranks, batch_id=batch_id, error_bound=ranking.error_bound)
         self.ranks.discard_superseded()
         ranking.release()

@@ -13,8 +13,13 @@ from linkloom.validation import require_at_least_one
 _CHECKSUM = "_CHECKSUM"
 
 
-def replay(rows: DataFrame, open_job: Callable[[], StreamJob], deliveries: int = 3) -> DataFrame:
-    """Stream every row once, in no particular order, and return the job's result.
+def replay(
+    rows: DataFrame,
+    open_job: Callable[[], StreamJob],
+    deliveries: int = 3,
+    clock: str | None = None,
+) -> DataFrame:
+    """Stream every row once, at random or by the timestamp ``clock``, and return the job's result.
 
     The rows are staged in the job's folder and move to an inbox there in several deliveries. The
     job is opened anew for each and stops after it, as it would under a scheduler. A replay that was
@@ -23,7 +28,7 @@ def replay(rows: DataFrame, open_job: Callable[[], StreamJob], deliveries: int =
     require_at_least_one(deliveries=deliveries)
     spark, job = rows.sparkSession, open_job()
     folder = Folder(spark, f"{job.folder}/replay")
-    _stage(rows, folder, deliveries)
+    _stage(rows, folder, deliveries, clock)
     folder.create("inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     if folder.names("inbox/*"):
@@ -35,7 +40,7 @@ def replay(rows: DataFrame, open_job: Callable[[], StreamJob], deliveries: int =
     return job.result()
 
 
-def _stage(rows: DataFrame, folder: Folder, deliveries: int) -> None:
+def _stage(rows: DataFrame, folder: Folder, deliveries: int, clock: str | None) -> None:
     """Deal the rows out under ``staged``, which appears only when complete, unless it exists."""
     hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28)"))
     checksum = "{} rows, {}".format(*rows.agg(F.count("*"), hashes).first())
@@ -45,6 +50,13 @@ def _stage(rows: DataFrame, folder: Folder, deliveries: int) -> None:
         return
     draft = f"staging-{uuid.uuid4().hex}"
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
+    if clock is not None:
+        times = rows.select(F.unix_seconds(clock).alias("second"))
+        cuts = times.approxQuantile("second", [n / deliveries for n in range(1, deliveries)], 0.001)
+        passed = (F.when(F.unix_seconds(clock) > cut, 1).otherwise(0) for cut in cuts)
+        delivery = sum(passed, F.lit(0))
+    # Folders are delivered in the order of their names.
+    delivery = F.lpad(delivery, len(str(deliveries)), "0")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder / draft)
     if not folder.names(f"{draft}/delivery=*"):
         # An empty table still makes one batch, in which the job creates its tables.

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.pagerank import RankSettings, pagerank
+from linkloom.operators.pagerank import RankSettings, pagerank, single_step
 from linkloom.operators.vector import dot
 from linkloom.operators.walks import related_nodes
 from linkloom.plans.introspect import broadcast_threshold, estimated_bytes, most_rows
@@ -22,11 +22,10 @@ from linkloom.plans.ordering import running_totals, top_per_group, with_next
 from linkloom.plans.scratch import Scratch, checkpoint_root
 from linkloom.plans.sizing import MAX_PARTITION_ROWS, partition_count
 from linkloom.plans.skew import HotKeys, lookup
-from linkloom.plans.stored_edges import StoredEdges
 from linkloom.queries.crawl import BLOCKS, Crawl
 from linkloom.queries.vectors import vector_add, vector_dot
 from tests.odd_crawl import write_odd_crawl
-from tests.support import by_key, by_pair, edge_table, rows_of, table, vector_table
+from tests.support import by_key, edge_table, rows_of, table, vector_table
 
 
 def operators_of(frame) -> list[str]:
@@ -112,6 +111,16 @@ def test_a_run_stays_in_the_session_it_was_given(spark):
     assert ranking.ranks.sparkSession is session
 
 
+def test_a_single_step_caches_nothing_and_still_checks_its_edges(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    ranks = spark.range(2).selectExpr("id", "0.5D AS rank")
+    stepped = single_step(edge_table([(0, 1)]), ranks, damping=0.5)
+    totals = 0.375, 0.25, 0.625
+    assert rows_of(stepped) == [(0, 0.5, 0.375, *totals), (1, 0.5, 0.625, *totals)]
+    with pytest.raises(ValueError, match="no node"):
+        single_step(edge_table([(0, 2)]), ranks)
+
+
 def test_the_edges_of_a_hot_source_are_spread(spark):
     edges = spark.range(300_000).selectExpr("IF(id % 2 = 0, 11, id) AS src", "id AS dst")
     with LinkLoop(edges) as loop:
@@ -136,36 +145,6 @@ def test_the_walkers_on_a_page_behind_a_hub_are_spread(spark, as_if_large, monke
     assert len(shares) == 1 and shares[0] < 0.35
 
 
-def test_stored_edges_are_patched_and_cached_without_being_shuffled(spark, as_if_large, tmp_path):
-    weights = {(0, n): 1 for n in range(60)} | {(n, 0): 2 for n in range(1, 9)}
-    edges = edge_table([(*pair, weight) for pair, weight in weights.items()])
-    StoredEdges(tmp_path / "it's here", edges, spark.range(60))
-    stored = StoredEdges(tmp_path / "it's here", edge_table([]), spark.range(60))
-    changes = edge_table([(0, 5, None), (0, 6, 3), (9, 9, 4), (7, 7, None)])
-    assert stored.layout.hot and stored.has_room_for(changes)
-    assert not stored.has_room_for(edge_table([(1, n) for n in range(60)]))
-    assert stored.read(spark.range(2).toDF("src")).count() == 61
-
-    with LinkLoop(stored.patched(changes), layout=stored.layout) as loop:
-        sent = loop.forward.send(spark.range(60)).select("src", "dst", "weight")
-        assert by_pair(loop.save(sent)) | {(0, 5): 1} == weights | {(0, 6): 3, (9, 9): 4}
-        assert sent.count() == len(weights)
-        cached = sent._jdf.queryExecution().optimizedPlan().toString()
-    assert cached.count("Exchange") == 1 and "Bucketed: true" in cached.partition("Exchange")[0]
-
-
-@pytest.mark.parametrize("hot_edges", [0, 3000])
-def test_stored_edges_are_read_as_a_bucketed_table(spark, as_if_large, tmp_path, capsys, hot_edges):
-    pairs = [*((n, 0) for n in range(1500)), *((0, n + 1) for n in range(hot_edges))]
-    stored = StoredEdges(tmp_path, edge_table(pairs), spark.range(3001))
-    assert bool(stored.layout.hot) == bool(hot_edges)
-    for count in (0, 2, 1200):
-        found = stored.read(spark.range(count).toDF("src")).select("src", "dst")
-        assert sorted(found.collect()) == sorted(pair for pair in pairs if pair[0] < count)
-        found.explain()
-        assert "Bucketed: " in capsys.readouterr().out or not count
-
-
 def test_tables_that_only_look_small_are_not_broadcast(spark, tmp_path, capsys):
     folder = write_odd_crawl(tmp_path)
     offsets = np.arange(0, 8_000_001, 8, dtype=np.int32)

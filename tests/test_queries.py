@@ -37,10 +37,12 @@ def test_on_a_typical_crawl(spark, data_dir, name):
         "edge_history",
         "edge_list_scan",
         "graph_renumber_export",
+        "link_versions_as_of",
         "matrix_row_divide",
         "matvec_blocked",
         "node_degrees",
         "order_sequence_pagerank",
+        "site_link_cube",
         "transition_blocks",
         "vector_dot",
         "within_site_pagerank",
@@ -58,10 +60,16 @@ def test_with_hot_keys_salted(spark, odd_crawl, as_if_large, name):
         "edge_history",
         "graph_summary",
         "l1_residual",
+        "link_versions_as_of",
         "matrix_blocks_upsert",
+        "matrix_market_round_trip",
         "pagerank_by_month",
         "pagerank_step",
+        "stream_link_bursts",
         "stream_out_weights",
+        "stream_page_activity",
+        "stream_short_lived_links",
+        "trailing_inlinks",
         "vector_zero_nodes",
     ],
 )

@@ -1,5 +1,6 @@
 """Streams whose rows come late and twice, and whose jobs fail midway."""
 
+import random
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from uuid import uuid4
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.changes import link_versions
 from linkloom.queries import streams
-from linkloom.sources.published import PublishedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming import base
-from linkloom.streaming.activity import DailyInlinks, LinkBursts
+from linkloom.streaming.activity import DailyInlinks, LinkBursts, PageActivity
 from linkloom.streaming.edge_tables import LineIngest, LinkUpserts
 from linkloom.streaming.live_graph import LiveOutWeights, LiveRanks
+from linkloom.streaming.short_lived import ShortLivedLinks, disorder_in_logged_order
 from tests.brute_force import SmallGraph, l1_distance
 from tests.odd_crawl import write_odd_crawl
 from tests.support import (
@@ -98,13 +99,77 @@ def test_a_batch_that_failed_after_writing_counts_once(spark, tmp_path, deliver)
     assert rows_of(job.late.read().select("change_id")) == [(3,)]
 
 
-def test_repeats_are_known_years_later_without_streaming_state(spark, tmp_path, deliver):
+def test_repeats_are_known_years_later(spark, tmp_path, deliver):
     job = partial(DailyInlinks, spark, tmp_path / "job", 3600)
     deliver(job(), [change(1, 0, 7, 2.0)])
     deliver(job(), [change(2, 0, 7, 1.0, second=10**8)])
     counts = deliver(job(), [change(1, 0, 7, 2.0), change(3, 0, 7, 4.0)]).result()
     assert rows_of(counts.select("sets", "set_weight")) == [(1, 1), (2, 6)]
-    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_running_totals_survive_restarts_in_the_state_store_alone(spark, tmp_path, deliver):
+    def totals(state):
+        seconds = (F.unix_seconds(end) - START.timestamp() for end in ("first_at", "last_at"))
+        return by_key(state.select("dst", "sets", "deletes", "set_weight", *seconds))
+
+    settings, first = spark.conf.getAll, [change(1, 0, 7, 2.0, 5), change(2, 0, 8, None, 6)]
+    deliver(PageActivity(spark, tmp_path / "job"), first)
+    job = deliver(PageActivity(spark, tmp_path / "job"), [*first, change(3, 1, 7, -0.5, -9)])
+    assert totals(job.result()) == {7: (2, 0, 1.5, -9, 5), 8: (0, 1, 0, 6, 6)}
+    assert totals(job.result(batch_id=0))[7] == (1, 0, 2, 5, 5)
+    assert [entry.name for entry in (tmp_path / "job").iterdir()] == ["checkpoint"]
+    assert list(tmp_path.glob("job/checkpoint/state/*/*/2.changelog"))
+    assert spark.conf.getAll == settings
+
+
+def test_a_set_matches_its_first_delete_in_any_order_of_arrival(spark, tmp_path, deliver):
+    def matches(rows):
+        job = deliver(ShortLivedLinks(spark, tmp_path / "job", 3600, 60), rows)
+        return by_key(job.result().select("set_id", "delete_id")), job.late_count()
+
+    late, years_on = change(9, 0, 1, None, 1, delay=61), change(10, 5, 5, 1.0, 10**8)
+    deletes = [change(1, 0, 1, None, 3600), change(6, 0, 2, None, 50)]
+    sets = [change(2, 0, 1, 1.0, -1e-6), change(3, 0, 1, 0.0), change(4, 0, 1, -1.0, 900)]
+    tied_with_the_delete = [change(5, 0, 2, 1.0, 50), change(7, 0, 2, 1.0, 50)]
+    assert matches([*deletes, *sets[:2], late, years_on]) == ({3: 1}, 1)
+    later = [*sets, *tied_with_the_delete, late, change(8, 0, 1, None, 20)]
+    assert matches(later) == ({2: 8, 3: 8, 4: 1, 5: 6}, 1)
+
+
+def test_a_busy_link_is_matched_in_linear_work_and_bounded_state(spark, tmp_path):
+    chance, inbox, schema = random.Random(0), tmp_path / "inbox", SCHEMAS["edge_changes"]
+    inbox.mkdir()
+
+    def catch_up(rows):
+        pq.write_table(arrow_table(rows, schema), inbox / f"{uuid4()}.parquet")
+        job = ShortLivedLinks(spark, tmp_path / "job", 3600, 60, disorder_seconds=600)
+        joined, process = [], job._matching.process
+        job._matching.process = lambda batch, n: (joined.append(batch.count()), process(batch, n))
+        query = job.catch_up(spark.readStream.schema(schema).parquet(str(inbox)))
+        return job, sum(joined), query.lastProgress.stateOperators[0].numRowsTotal
+
+    times = sorted(chance.choice([chance.random(), chance.randrange(9000)]) for _ in range(2000))
+    feed = [change(n, 0, 1, chance.choice([1.0, None]), time) for n, time in enumerate(times)]
+    expected, last_delete = {}, None
+    for change_id, _, _, op, *_ in reversed(feed):
+        if op == "delete":
+            last_delete = change_id
+        elif last_delete is not None:
+            expected[change_id] = last_delete
+    next_day = [change(5000, 2, 3, 1.0, 86_400), change(5001, 2, 4, None, 86_400)]
+    job, joined_rows, state_rows = catch_up(feed + next_day)
+    assert by_key(job.result().select("set_id", "delete_id")) == expected
+    assert joined_rows == len(expected) and state_rows < 10
+    with pytest.raises(RuntimeError, match="out of order"):
+        catch_up([change(6000, 0, 1, 1.0)])
+
+
+def test_a_feeds_disorder_allows_for_clocks_that_run_ahead():
+    def disorder(*rows):
+        return disorder_in_logged_order(table(rows, SCHEMAS["edge_changes"]), 60)
+
+    assert disorder(change(1, 0, 1, 1.0, delay=-500), change(2, 0, 1, 1.0, -2e9, 2e9)) == 562
+    assert disorder(change(1, 0, 1, 1.0, -2e9)) is disorder() is None
 
 
 def test_a_late_row_joins_two_bursts(spark, tmp_path, deliver):
@@ -120,6 +185,17 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path, deliver):
     assert bursts([two_runs[0], change(20, 5, 7, 1.0, 610)]) == [(7, 0, 1220, 5, 3), untouched]
 
 
+def test_a_burst_is_followed_across_days_and_no_further(spark, tmp_path, deliver):
+    job = partial(LinkBursts, spark, tmp_path / "job", gap_seconds=600, min_sources=3)
+    five_days = [change(n, n % 2, 7, 1.0, 600 * n) for n in range(720)]
+    deliver(job(), [*five_days, change(1000, 0, 7, 1.0, -(10**7))])
+    long_ago = min(tmp_path.glob("job/sources/day=*"))
+    for file in long_ago.glob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    bursts = deliver(job(), [change(1001, 9, 7, 1.0, 600 * 720)]).result()
+    assert rows_of(bursts.select("dst", "changes", "sources")) == [(7, 721, 3)]
+
+
 def test_a_node_that_loses_its_links_dangles_exactly(spark, tmp_path, deliver):
     edges = edge_table([(0, 1, 0.1), (0, 2, 0.2), (2, 0, 1)])
     job = partial(LiveOutWeights, spark, tmp_path / "job", edges, spark.range(3))
@@ -132,15 +208,23 @@ def test_a_node_that_loses_its_links_dangles_exactly(spark, tmp_path, deliver):
     }
 
 
-def test_a_batch_of_one_row_reads_only_its_bucket(spark, tmp_path, deliver):
-    edges = edge_table([(n, 0, 1) for n in range(100)])
-    job = LiveOutWeights(spark, tmp_path / "job", edges, spark.range(100))
-    files = list(tmp_path.glob("job/base_edges/**/*.parquet"))
-    others = [file for file in files if 5 not in pq.read_table(file)["src"].to_pylist()]
-    assert len(others) == len(files) - 1 > 0
+def test_a_batch_of_one_row_opens_one_partition_despite_a_hot_source(
+    spark, as_if_large, tmp_path, deliver
+):
+    edges = edge_table([*((n, 0) for n in range(100)), *((11, n) for n in range(1, 3000))])
+    job = partial(LiveOutWeights, spark, tmp_path / "job's", nodes=spark.range(3000))
+    deliver(job(edges), [change(n, n, 1, 2.0) for n in range(20)])
+    sources = {
+        file: set(pq.read_table(file)["src"].to_pylist())
+        for file in tmp_path.glob("job's/**/source_group=*/*.parquet")
+    }
+    [group] = {file.parent.name for file in sources if 5 in sources[file]}
+    others = [file for file in sources if file.parent.name != group]
+    assert others and list(sources.values()).count({11}) > 3
     for file in others:
         file.write_bytes(b"made unreadable for the test")
-    assert by_key(deliver(job, [change(1, 5, 9, 2.0)]).result())[5] == (2, 3, False, False)
+    figures = by_key(deliver(job(edge_table([])), [change(99, 5, 9, 4.0)]).result())
+    assert (figures[5], figures[11]) == ((3, 7, False, False), (3000, 3001, False, False))
 
 
 def test_published_ranks_follow_the_graph_after_each_batch(spark, tmp_path, deliver):
@@ -155,24 +239,15 @@ def test_published_ranks_follow_the_graph_after_each_batch(spark, tmp_path, deli
         assert l1_distance(ranks, SmallGraph(range(4), edges_now).pagerank()) <= 0.01
 
 
-def test_compaction_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(base, "PARTS_PER_COMPACTION", 2)
-    sums = base.UpsertTable(
-        spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("value").alias("value"))
-    )
-    parts = []
-    for batch_id in [0, 1, 1, 2, 3, 4]:
-        sums.upsert(vector_table({batch_id % 2: 1}), batch_id)
-        parts.append(len(PublishedTable(spark, tmp_path).paths()))
-    assert by_key(sums.read()) == {0: 3, 1: 2}
-    assert parts == [1, 1, 1, 2, 1, 2]
-
-
-def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
-    rows = base.UpsertTable(spark, tmp_path)
-    rows.upsert(vector_table({1: 1}), 5)
+def test_a_changelog_is_plain_parquet_and_takes_a_batch_twice(spark, tmp_path):
+    values = base.Changelog(spark, tmp_path, "id bigint, value double", base.newest_by("id"))
+    assert by_key(values.read()) == {}
+    for batch_id in [0, 0, 1, 2, 2]:
+        values.append(vector_table({batch_id % 2: batch_id}), batch_id)
+    assert by_key(values.read()) == {0: 2, 1: 1}
+    assert pq.read_table(tmp_path).column_names == ["id", "value", "batch_id"]
     with pytest.raises(ValueError, match="checkpoint"):
-        rows.upsert(vector_table({2: 1}), 0)
+        values.append(vector_table({2: 1}), 0)
 
 
 @pytest.mark.parametrize(
@@ -184,6 +259,7 @@ def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
         (streams.stream_pagerank, []),
         (streams.stream_daily_inlinks, ["late"]),
         (streams.stream_link_bursts, []),
+        (streams.stream_short_lived_links, ["late"]),
     ],
 )
 def test_a_stopped_query_ends_like_an_unbroken_one(
@@ -192,21 +268,21 @@ def test_a_stopped_query_ends_like_an_unbroken_one(
     catch_up, calls = base.StreamJob.catch_up, []
 
     def stop_at_the_second_delivery(job, stream):
-        calls.append(job)
-        if len(calls) == 2:
+        calls.append(type(job))
+        if calls.count(type(job)) == 2 and type(job) is calls[0]:
             raise InterruptedError
-        catch_up(job, stream)
+        return catch_up(job, stream)
 
     def tables_of(output):
         result = query(spark, odd_crawl, str(output))
-        return [result, *(PublishedTable(spark, output / name).read() for name in side_tables)]
+        return [result, *(spark.read.parquet(str(output / name)) for name in side_tables)]
 
     monkeypatch.setattr(base.StreamJob, "catch_up", stop_at_the_second_delivery)
     with pytest.raises(InterruptedError):
         tables_of(tmp_path / "stopped")
     for resumed, unbroken in zip(tables_of(tmp_path / "stopped"), tables_of(tmp_path / "unbroken")):
         assert_same_rows(resumed.toArrow(), unbroken.toArrow())
-    assert len(calls) == 2 + 2 + 3
+    assert calls.count(calls[0]) == 2 + 2 + 3
 
 
 def test_a_replay_of_other_rows_into_the_same_folder_is_refused(spark, odd_crawl, tmp_path):
