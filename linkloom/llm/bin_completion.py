@@ -3,28 +3,51 @@
 Best fit decreasing gives the first incumbent. The search then fills one bin at a time around the
 largest item left, branching over undominated fillings, and gives a branch up once it has wasted
 more room than a packing with one bin fewer could. Sets of sizes and sums are bits of an integer.
+
+A depth-first search never gets back to its first bins, where it has spent small items to fill up
+large ones that best fit simply pairs. So a search that does not finish is repeated below several
+numbers of best fit's first bins, closing in on the number that works best.
 """
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 Bin = tuple[int, ...]
 
+# After the whole search, the kept bins are varied by 1/4, 1/8, ... of best fit's, so many times.
+_REFINEMENTS = 4
+
 
 def pack_items(sizes: Sequence[int], capacity: int, max_steps: int) -> list[list[int]]:
     """Bins as lists of positions in ``sizes``, which must be from 1 to ``capacity``.
 
-    The number of bins is the least possible unless the search uses up ``max_steps``. The best
+    The number of bins is the least possible unless the searches use up ``max_steps``. The best
     packing found by then is returned, which is never worse than best fit decreasing.
     """
     positions = defaultdict(list)
     for position in reversed(range(len(sizes))):
         positions[sizes[position]].append(position)
-    bins = _Search(sizes, capacity, max_steps).run()
+    bins = _best_packing(sizes, capacity, max_steps // (1 + 2 * _REFINEMENTS))
     return [[positions[size].pop() for size in contents] for contents in bins]
 
 
+def _best_packing(sizes: Sequence[int], capacity: int, steps_per_search: int) -> list[Bin]:
+    whole = _Search(sizes, capacity, steps_per_search)
+    best_fit, packings, centre = whole.best, {0: whole.run()}, 0
+    for refinement in range(_REFINEMENTS):
+        if whole.is_finished or len(packings[centre]) == whole.fewest:
+            break
+        stride = len(best_fit) >> (2 + refinement)
+        for kept in (centre - stride, centre + stride) if centre else (stride, 2 * stride):
+            if kept not in packings and 0 < kept < len(best_fit):
+                rest = [size for contents in best_fit[kept:] for size in contents]
+                packings[kept] = best_fit[:kept] + _Search(rest, capacity, steps_per_search).run()
+        centre = min(packings, key=lambda kept: len(packings[kept]))
+    return packings[centre]
+
+
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
     """Put each item, largest first, into the fullest bin that has room for it."""
     bins: list[list[int]] = []
@@ -61,6 +84,19 @@ def _up_to(bits: int, highest: int) -> int:
     return bits & ((2 << highest) - 1)
 
 
+class _Sums(NamedTuple):
+    """Ascending sizes, and for each the sums of the items no larger than it.
+
+    ``gaps`` has what each sum leaves of a bin. Further down the search there are only fewer items,
+    so these still rule out most dead ends, and are made anew only from step ``stale_at`` on.
+    """
+
+    limits: list[int]
+    sums: list[int]
+    gaps: int
+    stale_at: int
+
+
 class _Search:
     """A depth-first search. Level i of its stack yields the alternatives for bin i."""
 
@@ -68,36 +104,41 @@ class _Search:
         self._capacity = capacity
         self._total = sum(sizes)
         self._steps_left = max_steps
-        self._best = best_fit_decreasing(sizes, capacity)
-        self._fewest = fewest_bins(sizes, capacity)
+        self.best = best_fit_decreasing(sizes, capacity)
+        self.fewest = fewest_bins(sizes, capacity)
         self._counts = Counter(sizes)
         self._available = sum(1 << size for size in self._counts)
         self._waste = 0
 
+    @property
+    def is_finished(self) -> bool:
+        """Whether ``run`` has proved its result to be the best."""
+        return self._steps_left > 0
+
     def run(self) -> list[Bin]:
         filled: list[Bin] = []
-        stack = [self._completions()]
-        while stack and len(self._best) > self._fewest and self._steps_left > 0:
+        stack = [self._completions(None)]
+        while stack and len(self.best) > self.fewest and self._steps_left > 0:
             del filled[len(stack) - 1 :]
-            contents = next(stack[-1], None)
+            contents, known = next(stack[-1], (None, None))
             if contents is None:
                 stack.pop()
                 continue
             filled.append(contents)
             if self._available:
-                stack.append(self._completions())
+                stack.append(self._completions(known))
             else:
-                self._best = list(filled)
-        if len(self._best) == self._fewest:
-            return self._best
-        rest = Counter(size for contents in self._best for size in contents)
+                self.best = list(filled)
+        if len(self.best) == self.fewest:
+            return self.best
+        rest = Counter(size for contents in self.best for size in contents)
         rest.subtract(size for contents in filled for size in contents)
         finished = filled + best_fit_decreasing(list(rest.elements()), self._capacity)
-        return min(self._best, finished, key=len)
+        return min(self.best, finished, key=len)
 
     def _waste_allowed(self) -> int:
         """The room that may still be left empty by a packing that beats the incumbent."""
-        return (len(self._best) - 1) * self._capacity - self._total - self._waste
+        return (len(self.best) - 1) * self._capacity - self._total - self._waste
 
     def _add(self, sizes: Bin, change: int) -> None:
         for size in sizes:
@@ -106,29 +147,29 @@ class _Search:
             if not before or not self._counts[size]:
                 self._available ^= 1 << size
 
-    def _completions(self) -> Iterator[Bin]:
+    def _completions(self, known: _Sums | None) -> Iterator[tuple[Bin, _Sums]]:
         """Bins around the largest item, fullest first. A bin's items are out while it is held."""
         largest = self._available.bit_length() - 1
         room = self._capacity - largest
         self._add((largest,), -1)
-        limits, sums = self._subset_sums(room)
-        totals = sums[-1]
+        if known is None or self._steps_left < known.stale_at:
+            known = self._subset_sums()
+        totals = _up_to(known.sums[-1], room)
         while totals and (waste := room - totals.bit_length() + 1) <= self._waste_allowed():
-            for filling in self._fillings(room - waste, limits, sums):
+            for filling in self._fillings(room - waste, known):
                 if waste > self._waste_allowed():
                     break
                 self._add(filling, -1)
                 if not self._is_dominated(filling, waste):
                     self._waste += waste
-                    yield (largest, *filling)
+                    yield (largest, *filling), known
                     self._waste -= waste
                 self._add(filling, 1)
             totals ^= 1 << (room - waste)
         self._add((largest,), 1)
 
-    def _subset_sums(self, room: int) -> tuple[list[int], list[int]]:
-        """Ascending sizes, and for each the sums up to ``room`` of the items no larger than it."""
-        limits, sums = [0], [1]
+    def _subset_sums(self) -> _Sums:
+        limits, sums, room = [0], [1], self._capacity
         every_sum, sizes = _up_to(-1, room), _up_to(self._available, room)
         while sizes:
             size = (sizes & -sizes).bit_length() - 1
@@ -141,9 +182,10 @@ class _Search:
             sums.append(reached)
             sizes &= sizes - 1
         self._steps_left -= len(limits)
-        return limits, sums
+        gaps = int(f"{sums[-1]:0{room + 1}b}"[::-1], 2)
+        return _Sums(limits, sums, gaps, stale_at=self._steps_left - 4 * len(limits))
 
-    def _fillings(self, total: int, limits: list[int], sums: list[int]) -> Iterator[Bin]:
+    def _fillings(self, total: int, known: _Sums) -> Iterator[Bin]:
         """Every choice of items that adds up to ``total``, those with larger items first."""
         stack = [((), total, total)]
         while stack and self._steps_left > 0:
@@ -151,8 +193,11 @@ class _Search:
             chosen, lacking, limit = stack.pop()
             if not lacking:
                 yield chosen
-            elif sums[bisect_right(limits, limit) - 1] >> lacking & 1:
-                size = _up_to(self._available, min(limit, lacking)).bit_length() - 1
+            elif known.sums[bisect_right(known.limits, limit) - 1] >> lacking & 1:
+                fitting = self._available & (known.gaps >> (self._capacity - lacking))
+                size = _up_to(fitting, limit).bit_length() - 1
+                if size < 0:
+                    continue
                 for copies in range(min(self._counts[size], lacking // size) + 1):
                     stack.append((chosen + (size,) * copies, lacking - size * copies, size - 1))
 

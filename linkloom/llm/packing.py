@@ -35,6 +35,7 @@ def pack_documents(
     capacity: int = 4096,
     pool_tokens: int = 8 << 20,
     search_steps_per_piece: int = 50,
+    escape_special: bool = False,
 ) -> DataFrame:
     """Pack ``(doc_id, text)`` into few sequences of at most ``capacity`` tokens.
 
@@ -42,7 +43,8 @@ def pack_documents(
     full pieces and a remainder. The result has one row per piece: ``doc_id``, ``piece`` from 0,
     ``start`` within the document, ``length``, ``ids`` as little-endian unsigned 32-bit integers,
     ``sequence_id``, and ``offset`` within that sequence. A sequence's rows are adjacent and in
-    order, so a trainer can read written pieces straight through.
+    order, so a trainer can read written pieces straight through. With ``escape_special``, a special
+    token that a text spells out is encoded as ordinary text.
 
     Rows are dealt in turn to partitions, which gives each the same mix of lengths whatever the
     order or skew of the input. A task packs pools of about ``pool_tokens`` at most by bin
@@ -54,7 +56,7 @@ def pack_documents(
     table gives no pieces.
     """
     require_at_least_one(capacity=capacity, pool_tokens=pool_tokens)
-    encoder = DocumentEncoder(documents.sparkSession, tokenizer_path, end_id)
+    encoder = DocumentEncoder(documents.sparkSession, tokenizer_path, end_id, escape_special)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     estimate = F.greatest(F.octet_length("text") / _BYTES_PER_TOKEN, F.lit(_LEAST_TOKENS))
     pools = math.ceil((texts.agg(F.sum(estimate)).first()[0] or 1) / pool_tokens)

@@ -27,20 +27,22 @@ def write_token_files(
     end_id: int,
     stripe_bytes: int = 16 << 20,
     index_rows: int = 1000,
+    escape_special: bool = False,
 ) -> None:
     """Tokenize ``(doc_id, text)`` into a new folder, ending each document with ``end_id``.
 
     ``<path>/tokens`` gets one file, or shard, per range of ``doc_id``; file names and rows ascend
     with it. The row index has an entry for every ``index_rows`` documents. ``<path>/shards`` tells
     where each shard starts in the whole token stream. It is written last, so a folder without it
-    is unfinished. A folder that already holds tokens is refused.
+    is unfinished. A folder that already holds tokens is refused. With ``escape_special``, a special
+    token that a text spells out is encoded as ordinary text.
 
     A null or empty text is the end id alone, and a long text stays one row. Rows without an id are
     left out, and a repeated id is stored once, with its greatest text. Other columns are ignored.
     An empty table gives a folder that reads as empty.
     """
     spark = documents.sparkSession
-    encoder = DocumentEncoder(spark, tokenizer_path, end_id)
+    encoder = DocumentEncoder(spark, tokenizer_path, end_id, escape_special)
 
     def tokenize_shard(batches: Batches) -> Batches:
         shard, written = TaskContext.get().partitionId(), 0

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -65,13 +66,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class DocumentEncoder:
     """Encodes whole texts in tasks and ends each with ``end_id``.
 
-    The file is read where the job is submitted, and broadcast. No special tokens are added, and
-    their spellings in a text are ordinary text, so that a document cannot forge a control token.
+    The file is read where the job is submitted, and broadcast. No special tokens are added. One
+    that a text spells out gets its id, as it does from the tokenizer, unless ``escape_special``
+    makes it ordinary text so that a document cannot forge a control token.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(self, spark: SparkSession, path: str, end_id: int, escape_special: bool = False):
+        encoder = CachingEncoder(Path(path).read_text("utf-8"), escape_special)
         # A worker keeps a broadcast value, and so the cache, until it gets a task of another job.
-        self._encoder = spark.sparkContext.broadcast(CachingEncoder(Path(path).read_text("utf-8")))
+        self._encoder = spark.sparkContext.broadcast(encoder)
         self._end_id = end_id
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -90,15 +93,16 @@ class CachingEncoder:
     Texts are cut into words only if the tokenizer is of a kind for which that changes no id.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, escape_special: bool = False):
         self._definition = definition
+        self._escape_special = escape_special
         self._cache: dict[bytes, bytes] = {}
         self._misses = 0
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._escape_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -107,13 +111,19 @@ class CachingEncoder:
     def _normalise_plain(self) -> Callable[[str], str] | None:
         return _plain_word_normaliser(json.loads(self._definition))
 
+    @cached_property
+    def _token_signs(self) -> set[int]:
+        """The bytes other than letters in added tokens, before which a text must not be cut."""
+        spellings = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return set(re.sub("[A-Za-z]", "", "".join(spellings)).encode())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         data, text_offsets = binary_parts(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._normalise_plain:
-            is_cut[3:-1] |= _word_starts(data)
+            is_cut[3:-1] |= _word_starts(data, self._token_signs)
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(as_bytes(words.dictionary)), pa.large_binary())
@@ -160,20 +170,28 @@ class CachingEncoder:
 def _plain_word_normaliser(definition: dict) -> Callable[[str], str] | None:
     """What the tokenizer makes of plain words, or None if its texts must not be cut."""
     setup = (definition["normalizer"], definition["pre_tokenizer"])
-    has_phrases = not all(token["special"] for token in definition["added_tokens"])
+    # Added tokens must survive the cuts at white space, and must not pass for plain words.
+    has_phrases = any(
+        any(token[option] for option in ("normalized", "rstrip", "single_word"))
+        or not re.fullmatch(r"(?![A-Za-z]*\Z)[!-~]+", token["content"])
+        for token in definition["added_tokens"]
+    )
     if has_phrases or definition["model"].get("dropout") or setup not in (_BYTE_BPE, _WORD_BPE):
         return None
     return str if setup == _BYTE_BPE else lambda words: words.replace(" ", "").lower()
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, token_signs: set[int]) -> np.ndarray:
     """For each byte from the fourth on, whether a new pre-token is certain to start there.
 
     That is so where a space or a line feed follows anything but white space, and where an ASCII
-    letter is followed by other ASCII. White space beyond ASCII starts with byte C2, E1, E2 or E3.
+    letter is followed by other ASCII than the ``token_signs``. White space beyond ASCII starts with
+    byte C2, E1, E2 or E3.
     """
     here, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
     after_ink = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     after_letters = is_letter[2:-1] & ~is_letter[3:] & (here < 0x80)
+    for sign in token_signs:
+        after_letters &= here != sign
     return after_letters | (after_ink & ((here == ord(" ")) | (here == ord("\n"))))

@@ -53,7 +53,6 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def plain_ids(vocabulary: str, texts, end_id: int) -> list[list[int]]:
     """What the tokenizer itself makes of each whole text."""
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 

@@ -29,14 +29,13 @@ WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x00\x7f\x85\xa0\u1680\u2003\u2028\u3000\u0301\u0338",
     *"aZ7.,'=<!×ßÀÿİΣя链😀",
-    *["  ", " the", "Été", "'s", "'ll", "'T", "<|endoftext|>"],
+    *["  ", " the", "Été", "'s", "'ll", "'T", "<|endoftext|>", "<|startoftext|>", "<|", "text|>"],
 ]
 
 
 @cache
 def encoders(vocabulary):
     plain = Tokenizer.from_file(tokenizer_file(vocabulary))
-    plain.encode_special_tokens = True
     return CachingEncoder(Path(tokenizer_file(vocabulary)).read_text(encoding="utf-8")), plain
 
 
@@ -59,6 +58,17 @@ def test_every_latin_character_keeps_its_ids_inside_a_word(vocabulary):
     assert_same_ids(*encoders(vocabulary), texts)
 
 
+@pytest.mark.parametrize("vocabulary", [WORD_BPE, BYTE_BPE])
+def test_special_tokens_get_their_ids_unless_they_are_escaped(vocabulary):
+    caching, plain = encoders(vocabulary)
+    escaping = CachingEncoder(plain.to_str(), escape_special=True)
+    for token_id, token in plain.get_added_tokens_decoder().items():
+        texts = [f"one {token.content} two", f"a{token.content * 2}'s {token.content.upper()}"]
+        assert_same_ids(caching, plain, texts)
+        assert caching.encode(pa.array(texts))[0].tolist().count(token_id) == 3
+        assert token_id not in escaping.encode(pa.array(texts))[0]
+
+
 def test_a_full_cache_and_an_unfamiliar_tokenizer_change_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer_module, "_CACHED_WORDS", 5)
     monkeypatch.setattr(tokenizer_module, "_MISSES_PER_CACHE", 60)
@@ -103,6 +113,14 @@ def test_a_search_that_is_cut_short_is_whole_and_no_worse_than_best_fit(max_step
     assert len(bins) <= len(best_fit_decreasing(sizes, 1000))
 
 
+def test_the_search_pays_where_best_fit_is_poor():
+    sizes = random.Random(0).choices(range(1025, 2049), k=5000)
+    bins = pack_items(sizes, 4096, max_steps=50 * len(sizes))
+    assert sorted(item for members in bins for item in members) == list(range(5000))
+    assert all(sum(sizes[item] for item in members) <= 4096 for members in bins)
+    assert len(bins) <= 2000 < 2070 < len(best_fit_decreasing(sizes, 4096))
+
+
 ODD_ROWS = [(100, None), (101, ""), (-5, " \n"), (2**62, prose(0, 30_000)), (None, "no id")]
 ODD_ROWS += [(102, "twice"), (102, "twice"), (102, "<|endoftext|>")]
 ROWS = [(n, prose(n, 1 + 3 * n)) for n in range(60)] + ODD_ROWS
