@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.identity import one_row_per_id
 from linkloom.llm.jaccard_join import jaccard_join
 from linkloom.llm.language_id import fit_language_classifier, identify_languages
+from linkloom.llm.mixing import first_words
 from linkloom.llm.quality import fit_quality_classifier, score_quality
 from linkloom.llm.queries import (
     held_out_of_classifiers,
@@ -28,7 +29,7 @@ MIN_QUALITY_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that are more likely than not in one of the languages that ``lang`` names.
+    """Keep the rows that are at least as likely as not in one of the languages of ``lang``.
 
     A text that is null or has no letter goes. A row is judged by its text alone, so nulls in other
     columns and repeats do not matter. If no language can be learned, all other texts stay.
@@ -44,7 +45,7 @@ def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the rows that a classifier, trained on the folder's ``labels``, does not reject.
 
     A row is judged by its text alone, null as empty, so nulls in other columns and repeats do not
-    matter. If none of the documents has a label, all rows stay.
+    matter. A score of exactly 0.5 stays, so if none of the documents has a label, all rows do.
     """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out_of_classifiers())
     scored = score_quality(docs, fit_quality_classifier(docs, labels))
@@ -66,11 +67,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document a row for each time that the mix takes it: none, one or two.
 
-    Null is a source like any other. Rows without an id and texts without words go, and rows with
-    one id count as one document, the greatest of them.
+    The last row that a source gives is cut where the source reaches its target, and its ``n_chars``
+    counted anew. Null is a source like any other. Rows without an id and texts without words go,
+    and rows with one id count as one document, the greatest of them.
     """
     docs = one_row_per_id(docs, *DOCUMENT_COLUMNS)
-    return docs.join(standard_mix(docs).schedule.select("doc_id"), "doc_id")
+    uses = standard_mix(docs).schedule.groupBy("doc_id", "epoch")
+    uses = uses.agg(F.sum("size").alias("words"), F.bool_or("is_end").alias("is_whole"))
+    is_whole, cut = F.col("is_whole"), first_words(F.col("text"), F.col("words"))
+    columns = {
+        "text": F.when(is_whole, F.col("text")).otherwise(cut),
+        "n_chars": F.when(is_whole, F.col("n_chars")).otherwise(F.length(cut)),
+    }
+    return docs.join(uses, "doc_id").withColumns(columns).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,13 +18,17 @@ from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
+# Keeps a target that is a whole number from losing a word to rounding.
+_ROUNDING = 1 + 1e-14
+
 
 @dataclass(frozen=True)
 class Mix:
     """``documents`` has ``(doc_id, source, size, source_size, target)`` for every document.
 
-    ``schedule`` has ``(position, doc_id, epoch, size, finish_time)`` for every use of one, where
-    ``position`` counts from 1 in training order and ``epoch`` counts its earlier uses.
+    ``schedule`` has ``(position, doc_id, epoch, start, size, finish_time, is_end)`` for every use
+    of one, which takes ``size`` words after its first ``start``, and ``is_end`` if no more follow.
+    ``position`` counts from 1 in training order, and ``epoch`` counts its earlier passes.
     """
 
     documents: DataFrame
@@ -42,9 +46,10 @@ def mix_sources(
 
     A document's size is its number of words between ASCII white space. The sources share a budget
     of ``budget_share`` times all sizes by weight. No target exceeds ``max_epochs`` times its
-    source's size; the excess is shared among the others by weight. Documents are taken whole, in
-    order of finish time, until the next would exceed the budget. Each source is then less than one
-    document short of its proportion. Equal times go by ``doc_id``, so reruns agree.
+    source's size; the excess is shared among the others by weight. Documents are taken in order of
+    finish time until the next would exceed the budget. The one in which a source reaches its target
+    queues in two parts, so no source falls a whole word short, however long its documents are.
+    Equal times go by ``doc_id``, so reruns agree.
 
     Null is a source like any other. A source without a positive, finite weight gets nothing, and
     repeated weights add. Null and empty texts have size 0 and are never taken. Rows without an id
@@ -76,18 +81,32 @@ def mix_sources(
     ).where("target > 0")
     uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     sent = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("source_start")
+    before, size = sent - F.col("size"), F.col("size")
+    due = F.least(size, F.greatest(F.floor(F.col("target") * _ROUNDING) - before, F.lit(0)))
+    parts = (
+        F.struct(start.alias("start"), (end - start).alias("size"), (before + end).alias("sent"))
+        for start, end in [(F.lit(0).cast("bigint"), due), (due, size)]
+    )
+    packets = uses.select("doc_id", "epoch", "target", size.alias("all"), F.inline(F.array(*parts)))
+    timed = ("sent / target AS finish_time", "start + size = `all` AS is_end")
     merged = running_totals(
-        uses.select("doc_id", "epoch", "size", (sent / F.col("target")).alias("finish_time")),
+        packets.where("size > 0").selectExpr("doc_id", "epoch", "start", "size", *timed),
         ["finish_time", "doc_id", "epoch"],
         {"position": F.lit(1), "spent": "size"},
     )
-    schedule = merged.where(F.col("spent") <= budget)
+    schedule = merged.where(F.col("spent") <= budget * _ROUNDING)
     return Mix(
         described.select("doc_id", "source", "size", "source_size", "target"),
-        schedule.select("position", "doc_id", "epoch", "size", "finish_time"),
+        schedule.select("position", "doc_id", "epoch", "start", "size", "finish_time", "is_end"),
     )
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text as it is written, up to the end of so many words."""
+    word_ends = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+    return F.array_join(F.slice(F.split(text, word_ends), 1, count.cast("int")), "")
+
+
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, take ``cycle`` in turn."""
     sources = documents.select(F.col("source").cast("string"), _source_key()).distinct()

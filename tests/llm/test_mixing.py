@@ -1,10 +1,13 @@
 """Source mixing, against targets worked out by hand and the laws of fair queueing."""
 
+import heapq
 from collections import Counter
+from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom.llm.mixing import cyclic_weights, mix_sources
+from linkloom.llm.mixing import cyclic_weights, first_words, mix_sources
 from tests.llm.corpus import documents, with_clashes
 from tests.support import by_key, rows_of, table
 
@@ -41,15 +44,43 @@ def test_excess_is_shared_again_until_no_target_is_above_its_cap(mixed):
 
 def test_every_prefix_of_the_schedule_keeps_the_proportions(mixed):
     targets, sent, uses = {"big": 930, "mid": 480, None: 120}, Counter(), Counter()
-    for number, (position, doc_id, epoch, size, finish) in enumerate(rows_of(mixed.schedule), 1):
-        assert (position, epoch, size) == (number, uses[doc_id], 1 + doc_id % 5)
+    for number, use in enumerate(rows_of(mixed.schedule), 1):
+        position, doc_id, epoch, start, size, finish, is_end = use
+        assert (position, epoch, start) == (number, uses[doc_id], 0)
+        assert size == 1 + doc_id % 5 if is_end else finish == pytest.approx(1)
         uses[doc_id] += 1
         sent[SOURCES[doc_id]] += size
         assert finish == pytest.approx(sent[SOURCES[doc_id]] / targets[SOURCES[doc_id]])
         for source, target in targets.items():
             assert -1e-6 <= finish * target - sent[source] <= 5 + 1e-6
-    assert 1525 < sent.total() <= 1530 and max(uses.values()) == 2
-    assert sent == pytest.approx(targets, abs=5)
+    assert sent == targets and max(uses.values()) == 2
+
+
+def test_the_schedule_is_that_of_a_plain_queue_simulation_despite_long_documents():
+    sizes = {n: 20_000 if n in (64, 8) else 100 + n for n in range(200)}
+    rows = documents([(n, "word " * size, None, "aab"[n % 3]) for n, size in sizes.items()])
+    mixed = mix_sources(rows, table([("a", 5), ("b", 2)], WEIGHTS), 1.5, max_epochs=2)
+    shuffled = [row.doc_id for row in rows.sort(F.xxhash64(F.lit(0), "doc_id")).collect()]
+    budget, queues, expected = 1.5 * sum(sizes.values()), [], []
+    for source, target in [("a", budget * 5 / 7), ("b", budget * 2 / 7)]:
+        sent, queue = 0, []
+        for epoch, n in product(range(2), (n for n in shuffled if "aab"[n % 3] == source)):
+            cuts = sorted({0, min(max(int(target) - sent, 0), sizes[n]), sizes[n]})
+            queue += [((sent + b) / target, n, epoch, a, b - a) for a, b in pairwise(cuts)]
+            sent += sizes[n]
+        queues.append(queue)
+    for _, *use in heapq.merge(*queues):
+        if (budget := budget - use[-1]) < 0:
+            break
+        expected.append(tuple(use))
+    assert [use[1:5] for use in rows_of(mixed.schedule)] == expected
+    assert 0 <= 1.5 * sum(sizes.values()) - sum(use[-1] for use in expected) < 2
+
+
+def test_a_text_is_cut_after_a_word():
+    rows = table([(n, " a\xa0b\t\n😀 c ") for n in (1, 2, 3)], "count int, text string")
+    cut = by_key(rows.select("count", first_words(F.col("text"), F.col("count"))))
+    assert cut == {1: " a\xa0b", 2: " a\xa0b\t\n😀", 3: " a\xa0b\t\n😀 c"}
 
 
 def test_the_schedule_depends_on_the_seed_but_not_on_partitions(mixed, as_if_large):

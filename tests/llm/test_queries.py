@@ -12,7 +12,7 @@ import corpus_pipeline
 from linkloom.llm import queries
 from linkloom.plans.scratch import materialize
 from tests.llm.corpus import documents, junk, plain_ids, prose, with_clashes
-from tests.support import arrow_table, assert_same_rows, by_key
+from tests.support import arrow_table, assert_same_rows, by_key, rows_of
 
 CLEAN = {n: prose(n, 80, ["north", "south"][n % 2]) for n in range(60)}
 JUNK = {n: junk(n) for n in range(100, 130)}
@@ -105,7 +105,7 @@ def test_the_mix_takes_about_each_target(spark, typical_corpus):
     assert mixed["doc_id"].is_unique and (mixed["taken"] <= 2 * mixed["size"]).all()
     sources = mixed.groupby("source").agg({"target": "max", "taken": "sum"})
     assert sources["target"].sum() == pytest.approx(1.5 * mixed["size"].sum())
-    assert (sources["taken"] - sources["target"]).abs().max() < mixed["size"].max()
+    assert (sources["taken"] - sources["target"]).abs().max() < 1
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
@@ -125,6 +125,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
     assert packed == mixed
 
 
+def test_later_stages_take_null_empty_tied_and_very_long_rows(spark, odd_corpus):
+    long_text = prose(400, 20_000)
+    rows = [(500, None), (501, ""), (502, long_text), *[(503, long_text)] * 2, (None, "a")]
+    docs, stages = with_clashes(documents(rows)), dict(corpus_pipeline.STAGES)
+
+    def run(name, *columns):
+        return rows_of(stages[name](spark, docs, odd_corpus).select("doc_id", *columns))
+
+    # None of these has a label, so all tie at a score of 0.5.
+    assert run("quality_classifier", "text") == rows
+    assert run("jaccard_join", "text") == rows[:3]
+    mixed = run("source_mixing", "text", "n_chars")
+    assert [row[1:] for row in mixed] == [(long_text, len(long_text))] * 3
+    assert run("best_fit_packing", "length")[:2] == [(500, 1), (501, 1)]
+
+
+def test_the_mixing_stage_cuts_a_text_at_its_sources_target(spark, odd_corpus):
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents([(1, "a b\nc d")]), odd_corpus)
+    assert rows_of(mixed) == [(1, "a b", None, None, 3), (1, "a b\nc d", None, None, 7)]
+
+
 def test_every_stage_takes_an_empty_table(spark, odd_corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents([]), odd_corpus).collect() == []
