@@ -74,7 +74,15 @@ class SparseRows:
         norms = self.sum_rows(values**norm) ** (1 / norm)
         return SparseRows(self.offsets, self.buckets, values / np.repeat(norms, self.lengths))
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
+    def dense(self) -> Iterator[np.ndarray]:
+        """Each row with a value for every bucket, in one array that the next row overwrites."""
+        row = np.zeros(BUCKETS, self.values.dtype)
+        for buckets, values in self:
+            row[buckets] = values
+            yield row
+            row[buckets] = 0
+
+    def logits(self, weights: Iterable[np.ndarray]) -> np.ndarray:
         """The product of each row with each class's row of ``weights``."""
         buckets = self.buckets.astype(np.intp)
         sums = [self.sum_rows(of_class.take(buckets) * self.values) for of_class in weights]

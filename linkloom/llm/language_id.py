@@ -1,12 +1,13 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams.
 
 The weights are fitted by FTRL-Proximal (McMahan et al., KDD 2013), whose elastic-net penalty
-leaves most of them at exactly 0. One temperature, fitted on examples kept out of that training,
-then turns the logits into calibrated probabilities (Guo et al., ICML 2017).
+leaves most of them at exactly 0. A language has weights only for the n-grams of its own examples,
+so the sample bounds the model however many languages there are. One temperature, fitted on examples
+kept out of training, then turns the logits into calibrated probabilities (Guo et al., ICML 2017).
 """
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import owners_of
+from linkloom.llm.arrays import offsets_of, owners_of, ranges
 from linkloom.llm.features import (
     BUCKETS,
     FEATURE_SLICE_BYTES,
@@ -51,21 +52,21 @@ class FtrlSettings:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """``weights`` has a row for each of the ``languages`` and, like ``idf``, a value per bucket."""
+    """``idf`` has a value per bucket, and ``weights`` a row for each of the ``languages``."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: SparseRows
     temperature: float
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, the first by name on a tie, and its probability."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            rows = _tf_idf(texts, self.idf)
-            chances = softmax(rows.logits(self.weights) / self.temperature)
-            best = np.where(rows.lengths > 0, chances.argmax(axis=1), best)
-            score = np.where(rows.lengths > 0, chances.max(axis=1), score)
+            logits = _tf_idf(texts, self.idf).logits(self.weights.dense())
+            chances, has_letter = softmax(logits / self.temperature), _has_letter(texts)
+            best = np.where(has_letter, chances.argmax(axis=1), best)
+            score = np.where(has_letter, chances.max(axis=1), score)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "lang_score"])
 
@@ -85,23 +86,27 @@ def fit_language_classifier(
     summaries = labelled.select(*text_summary(), F.col("lang").alias("label"))
     texts, labels = sample_examples(labelled, summaries, bound, balanced=True)
     idf = _inverse_document_frequencies(labelled)
-    usable = pc.match_substring_regex(texts, r"\pL").to_pylist()
-    if not any(usable):
-        return LanguageClassifier((), idf, np.zeros((0, BUCKETS), np.float32), 1.0)
+    usable = _has_letter(texts)
+    if not usable.any():
+        return LanguageClassifier((), idf, fit_ftrl([], [], settings), 1.0)
 
     texts = texts.filter(usable)
     languages, classes = np.unique(np.array(labels, object)[usable], return_inverse=True)
-    spare = np.zeros(len(texts), bool)
+    spare, supports = np.zeros(len(texts), bool), []
     for language in range(len(languages)):
         examples = np.flatnonzero(classes == language)
         spare[examples[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
+        is_seen = np.zeros(BUCKETS, bool)
+        for part in text_slices(texts.take(examples[~spare[examples]]), FEATURE_SLICE_BYTES):
+            is_seen[ngram_counts(part).buckets] = True
+        supports.append(np.flatnonzero(is_seen))
     chosen = shuffled_batches(
         np.flatnonzero(~spare), settings.batch_size, settings.epochs, np.random.default_rng(0)
     )
     batches = ((_tf_idf(texts.take(rows), idf), classes[rows]) for rows in chosen)
-    weights = fit_ftrl(batches, len(languages), settings)
+    weights = fit_ftrl(batches, supports, settings)
     slices = text_slices(texts.filter(spare), FEATURE_SLICE_BYTES)
-    logits = [row for part in slices for row in _tf_idf(part, idf).logits(weights)]
+    logits = [row for part in slices for row in _tf_idf(part, idf).logits(weights.dense())]
     temperature = fit_temperature(np.array(logits), classes[spare]) if logits else 1.0
     return LanguageClassifier(tuple(languages), idf, weights, temperature)
 
@@ -125,10 +130,19 @@ def identify_languages(documents: DataFrame, classifier: LanguageClassifier) ->
 
 
 def fit_ftrl(
-    batches: Iterable[tuple[SparseRows, np.ndarray]], n_classes: int, settings: FtrlSettings
-) -> np.ndarray:
-    """Weights of shape ``(n_classes, BUCKETS)``, from batches of rows and their classes."""
-    pulls = np.zeros((BUCKETS, n_classes), np.float32)
+    batches: Iterable[tuple[SparseRows, np.ndarray]],
+    supports: Sequence[np.ndarray],
+    settings: FtrlSettings,
+) -> SparseRows:
+    """Each class's non-zero weights, from batches of rows and their classes.
+
+    ``supports`` lists, for each class, the buckets in which it may have a weight.
+    """
+    owners = owners_of(offsets_of(list(map(len, supports))), np.int32)
+    buckets = np.concatenate([[], *supports]).astype(np.int32)
+    by_bucket = np.argsort(buckets, kind="stable")
+    bounds = offsets_of(np.bincount(buckets, minlength=BUCKETS))
+    pulls = np.zeros(len(buckets), np.float32)
     squares = np.zeros_like(pulls)
 
     def leader(pull: np.ndarray, square: np.ndarray) -> np.ndarray:
@@ -139,15 +153,22 @@ def fit_ftrl(
         active, columns = np.unique(rows.buckets, return_inverse=True)
         inputs = np.zeros((len(rows), len(active)), np.float32)
         inputs[owners_of(rows.offsets), columns] = rows.values
-        pull, square = pulls[active], squares[active]
-        weights = leader(pull, square)
+        lengths = bounds[active + 1] - bounds[active]
+        used = by_bucket[ranges(bounds[active], lengths)]
+        places = owners_of(offsets_of(lengths)), owners[used]
+        pull, square = pulls[used], squares[used]
+        weights = np.zeros((len(active), len(supports)), np.float32)
+        weights[places] = leader(pull, square)
         errors = softmax(inputs @ weights)
         errors[np.arange(len(rows)), classes] -= 1
-        gradient = inputs.T @ errors
+        gradient = (inputs.T @ errors)[places]
         stiffening = (np.sqrt(square + gradient**2) - np.sqrt(square)) / settings.alpha
-        pulls[active] = pull + gradient - stiffening * weights
-        squares[active] = square + gradient**2
-    return np.ascontiguousarray(leader(pulls, squares).T)
+        pulls[used] = pull + gradient - stiffening * weights[places]
+        squares[used] = square + gradient**2
+    weights = leader(pulls, squares)
+    kept = np.flatnonzero(weights)
+    offsets = offsets_of(np.bincount(owners[kept], minlength=len(supports)))
+    return SparseRows(offsets, buckets[kept], weights[kept])
 
 
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
@@ -167,6 +188,10 @@ def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return temperature
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 @cache
 def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
@@ -174,16 +199,11 @@ def _letters() -> np.ndarray:
 
 @in_windows
 def ngram_counts(texts: pa.Array) -> SparseRows:
-    """N-grams of lower-case words, with digits and punctuation as spaces; none without a letter."""
+    """N-grams of lower-case words, with digits and punctuation as spaces."""
     points, text = code_points([text.lower() for text in as_strings(texts)])
-    is_letter = _letters().take(points)
-    starts = np.searchsorted(text, np.arange(len(texts), dtype=text.dtype))
-    has_letter = np.logical_or.reduceat(is_letter, starts)
-    in_word = is_letter | (points >= _FIRST_COMBINING_MARK)
+    in_word = _letters().take(points) | (points >= _FIRST_COMBINING_MARK)
     kept = in_word | np.roll(in_word, 1)
-    kept[starts] = True
-    if not has_letter.all():
-        kept &= has_letter[text]
+    kept[np.searchsorted(text, np.arange(len(texts), dtype=text.dtype))] = True
     ngrams = character_ngrams((points * in_word)[kept], text[kept], _NGRAM_SIZES)
     return SparseRows.count(ngrams, len(texts))
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import uniform
 from linkloom.plans.scratch import Scratch
+from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one, require_fraction
 
-# Bounds the models, which are broadcast, at one megabyte per label.
-MAX_LABELS = 256
 # A text is long if it would take more than this share of a sample's bytes.
 _LONG_TEXT_SHARE = 1 / 64
 
@@ -108,18 +107,15 @@ def _surplus_of_long_texts_last(examples: list[Row], bound: SampleBound) -> list
 
 def _draw(examples: DataFrame, count: int, balanced: bool) -> list[Row]:
     """The first ``count`` examples of a random order; if ``balanced``, labels take turns in it."""
-    sizes = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} different labels")
-    if not sizes:
-        return []
     if balanced:
-        queues = list(sizes.values())
-        length = F.map_from_arrays(F.lit(list(sizes)), F.lit(queues))[F.col("label")]
+        sizes = examples.groupBy("label").agg(F.count("*").alias("length"))
+        # Beyond the ``count`` longest queues, every further one also gets a single turn.
+        queues = [row.length for row in sizes.orderBy(F.desc("length")).take(count)]
+        examples = lookup(examples, sizes, ["label"])
     else:
-        queues = [sum(sizes.values())]
-        length = F.lit(queues[0])
+        queues = [examples.count()]
+        examples = examples.withColumn("length", F.lit(queues[0]))
     turns = bisect_left(range(count), count, key=lambda n: sum(min(n, size) for size in queues))
     # Without the filter, which leaves ample room for chance, every partition would send its first.
-    turn = uniform(0, "text_key") * length
+    turn = uniform(0, "text_key") * F.col("length")
     return examples.where(turn <= 2 * turns + 50).orderBy(turn, "text_key", "label").take(count)

@@ -1,8 +1,14 @@
 """The language and quality classifiers, by held-out accuracy and on odd rows."""
 
+import math
+import re
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from linkloom.llm import features, quality
@@ -85,7 +91,69 @@ def test_a_long_text_is_counted_in_windows_also_among_short_ones(monkeypatch, co
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
     rows = documents(multilingual(range(90)))
     strict = fit_language_classifier(rows, settings=FtrlSettings(l1=1))
-    assert 0 < np.count_nonzero(strict.weights) < np.count_nonzero(language_classifier.weights) / 2
+    assert 0 < len(strict.weights.values) < len(language_classifier.weights.values) / 2
+
+
+def test_hundreds_of_languages_fit_in_a_small_model():
+    def text(seed):
+        chance, alphabet = Random(seed), [chr(0x4E00 + 5 * (seed % 300) + n) for n in range(5)]
+        return " ".join("".join(chance.choices(alphabet, k=3)) for _ in range(12))
+
+    rows = documents([(n, text(n), f"lang{n % 300}") for n in range(3300)])
+    classifier = fit_language_classifier(rows.where("doc_id >= 300"))
+    assert len(classifier.languages) == 300 and len(classifier.weights.values) < 100_000
+    held_out = identify_languages(rows.where("doc_id < 300"), classifier)
+    assert held_out.where("lang = lang_pred").count() == 300
+
+
+def test_of_equally_likely_languages_the_first_by_name_is_predicted():
+    tied = fit_language_classifier(documents([(1, "same", "b"), (2, "same", "a")]))
+    assert tied.predict(pa.array(["same"])).to_pylist() == [{"lang_pred": "a", "lang_score": 0.5}]
+
+
+def plain_ngram_buckets(text: str, sizes) -> Counter:
+    def bucket(ngram: str) -> int:
+        value = 1
+        for character in ngram:
+            value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+        return value >> 32 - features.BUCKET_BITS
+
+    return Counter(bucket(text[i : i + n]) for n in sizes for i in range(len(text) - n + 1))
+
+
+def test_language_weights_and_scores_match_a_plain_version():
+    rows, settings = multilingual(range(9), 8), FtrlSettings()
+    classifier, names = fit_language_classifier(documents(rows)), sorted(LANGUAGES)
+
+    def counts(text):
+        return plain_ngram_buckets(" ".join(["", *re.findall(r"\w+", text.lower()), ""]), (1, 2, 3))
+
+    def tf_idf(text):
+        idf = {b: 1 + np.log(10 / (1 + frequencies[b])) for b in counts(text)}
+        values = {b: (1 + np.log(count)) * idf[b] for b, count in counts(text).items()}
+        return np.array([values.get(b, 0) for b in frequencies]) / math.hypot(*values.values())
+
+    frequencies = Counter(bucket for _, text, _ in rows for bucket in counts(text))
+    inputs = np.array([tf_idf(text) for _, text, _ in rows])
+    targets = np.equal.outer([lang for *_, lang in rows], names)
+    weights = z = n = np.zeros((len(frequencies), 3))
+    # These few rows are one batch, and none of them is kept back for the temperature.
+    for _ in range(settings.epochs):
+        g = inputs.T @ (softmax(inputs @ weights) - targets) * (inputs.T @ targets > 0)
+        z, n = z + g - (np.sqrt(n + g * g) - np.sqrt(n)) / settings.alpha * weights, n + g * g
+        step = 1 / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
+        weights = np.where(abs(z) > settings.l1, (np.sign(z) * settings.l1 - z) * step, 0)
+    for text in ["Ther, ción!", prose(50, 3, "east"), "xyz"]:
+        chances, [found] = softmax(tf_idf(text) @ weights), classifier.predict(pa.array([text]))
+        expected = [names[chances.argmax()], pytest.approx(chances.max(), abs=1e-4)]
+        assert list(found.as_py().values()) == expected
+
+
+def test_windows_without_a_letter_count_like_the_rest_of_their_text(monkeypatch):
+    [whole] = ngram_counts(text := pa.array(["abc " + "😀" * 3000]))
+    monkeypatch.setattr(features, "_WINDOW", 500)
+    monkeypatch.setattr(features, "_OVERLAP", 100)
+    assert np.array_equal(*ngram_counts(text), whole)
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -143,6 +211,20 @@ def test_held_out_junk_is_told_from_prose(quality_classifier):
     assert {n for n, score in scores.items() if score < 0.5} == set(range(200, 400, 4))
 
 
+def test_quality_scores_match_a_plain_average_of_vectors(quality_classifier):
+    texts, expected = [prose(500, 6), "So so so, Ñ!", "th | er", ""], {}
+    for number, text in enumerate(texts):
+        words, counts = text.split(), plain_ngram_buckets(f" {text} ", (2, 3, 4))
+        hashes = (xxhash.xxh3_64_intdigest(word.encode()) % 2**32 for word in words)
+        counts.update(value >> 32 - features.BUCKET_BITS for value in hashes)
+        counts[0] = 16 * (counts[0] + sum(a == b for a, b in zip(words, words[1:])))
+        average = np.mean(quality_classifier.vectors[list(counts.elements())], axis=0)
+        low, high = quality_classifier.output @ average + quality_classifier.bias
+        expected[number] = 1 / (1 + math.exp(low - high))
+    scored = score_quality(documents(enumerate(texts)), quality_classifier)
+    assert by_key(scored.select("doc_id", "quality_score")) == pytest.approx(expected, rel=1e-3)
+
+
 def test_quality_of_odd_rows(quality_classifier):
     junk_after_a_good_start = f"{prose(1, 2000)} {junk(0) * 2000}"
     rows = [(0, None), (1, ""), (2, junk_after_a_good_start), (3, prose(9)), (None, prose(9))]
