@@ -1,14 +1,15 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
-Every token above a count floor is a unit of the neural model, and rarer ones are hashed to further
-units. Tokens that meet in a unit share its probability by their smoothed counts, so the model is
+Frequent tokens are units of the neural model, and all others are hashed to two further units each.
+Tokens that meet in their first unit share its probability by their smoothed counts, so the model is
 normalised over the whole vocabulary and one outcome for unseen words.
 
-The neural model grows with the corpus, and every task holds all of it. The counts stay a table.
-Only a bounded head of them is broadcast, and the remaining tokens get theirs from a join.
+The neural model has a fixed greatest size, and is broadcast. The counts grow with the corpus and
+stay a table. Only a bounded head of them is broadcast, and other tokens get theirs from a join.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numeric import or_zero
+from linkloom.functions.numeric import or_zero, uniform
 from linkloom.llm.arrays import binary_array, offsets_of, run_offsets
 from linkloom.llm.log_bilinear import LogBilinear, LogBilinearSettings
 from linkloom.llm.tasks import Batches, map_batches, map_texts, map_tiles
@@ -40,6 +41,8 @@ _LONGEST_HEAD_TOKEN = 64
 _TOKENS_PER_TASK_COUNT = 500_000
 _AVERAGED_TOGETHER = 1024
 _BLOCKS_PER_BATCH = 64
+_COPIES_PER_MERGE = 64
+_ROUND_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -69,17 +72,18 @@ class Vocabulary:
     n_slots: int
     slots: np.ndarray
 
-    def units(self, tokens: Words) -> np.ndarray:
+    def units(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's unit, and its second unit if it is hashed, or else -1."""
         hashes = _hashes(tokens.distinct).to_numpy()
         # Searching in order keeps to the processor's cache.
         hashes, which = np.unique(hashes, return_inverse=True)
         places = self.hashes.searchsorted(hashes)
         is_rare = places == self.hashes.searchsorted(hashes, "right")
-        units = np.empty(len(hashes), np.int32)
-        units[~is_rare] = self.ranks.take(places[~is_rare])
-        shared = self.slots[:-1].searchsorted(hashes[is_rare] % self.n_slots)
-        units[is_rare] = len(self.hashes) + shared
-        return units.take(which).take(tokens.codes)
+        first, second = np.full((2, len(hashes)), -1, np.int32)
+        first[~is_rare] = self.ranks.take(places[~is_rare])
+        for units, digits in [(first, hashes[is_rare]), (second, hashes[is_rare] // self.n_slots)]:
+            units[is_rare] = len(self.hashes) + self.slots[:-1].searchsorted(digits % self.n_slots)
+        return first.take(which).take(tokens.codes), second.take(which).take(tokens.codes)
 
 
 @dataclass(frozen=True)
@@ -97,18 +101,21 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame,
     settings: LogBilinearSettings = LogBilinearSettings(),
-    rounds: int = 3,
+    shard_bytes: int = 16 << 20,
     head_size: int = 1 << 18,
 ) -> LanguageModel:
     """Count every token of ``text``, and train on every one of them once.
 
-    The texts are dealt to ``rounds``. In each, every task trains a copy of the model on its rows,
-    and the copies are averaged (McDonald et al., NAACL 2010), so the model depends slightly on the
-    partitioning. At most ``head_size`` counts are broadcast, which has no effect on any score.
+    The texts are shuffled into shards of about ``shard_bytes``, and the shards into rounds of 1, 4,
+    16, ... of them. In a round, each shard trains a copy of the model, and the copies are averaged
+    (McDonald et al., NAACL 2010). Every copy thus learns from a whole shard, starting from all that
+    earlier rounds have learned, however the input is partitioned.
+
+    At most ``head_size`` counts are broadcast, which has no effect on any score.
     A null text is an empty one, repeated rows count each time, and other columns are ignored.
     Without rows, every token is unseen and has probability 1.
     """
-    require_at_least_one(rounds=rounds, head_size=head_size)
+    require_at_least_one(shard_bytes=shard_bytes, head_size=head_size)
     texts = documents.select(F.col("text").cast("string"))
     partial_counts = map_batches(texts, _count_partition, "token string, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
@@ -118,9 +125,8 @@ def fit_language_model(
     network = LogBilinear(unigram, settings)
     broadcast = documents.sparkSession.sparkContext.broadcast
     shared_head, shared_vocabulary = broadcast(_head(counts, head_size)), broadcast(vocabulary)
-    for number in range(rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        _train_round(dealt, shared_vocabulary, network, number)
+    for number, (dealt, shards) in enumerate(_rounds(texts, counts, shard_bytes)):
+        _train_round(dealt, shards, shared_vocabulary, network, number)
     return LanguageModel(counts, n_tokens, n_distinct, shared_head, shared_vocabulary, network)
 
 
@@ -201,21 +207,28 @@ def _count_partition(batches: Batches) -> Batches:
     yield from held
 
 
+def _count_floor(counts: DataFrame, most_tokens: int) -> float:
+    """The lowest count that at most ``most_tokens`` tokens reach."""
+    tied = counts.groupBy("count").agg(F.count("*").alias("tokens"))
+    tied = tied.orderBy(F.desc("count")).limit(most_tokens).toArrow()
+    fitting = tied["count"].to_numpy()[np.cumsum(tied["tokens"].to_numpy()) <= most_tokens]
+    return int(fitting[-1]) if len(fitting) else math.inf
+
+
 def _head(counts: DataFrame, head_size: int) -> Head:
     """The short tokens down to the lowest count at which there are at most ``head_size``."""
     short = counts.where(F.octet_length("token") <= _LONGEST_HEAD_TOKEN)
-    tied = short.groupBy("count").agg(F.count("*").alias("tokens"))
-    tied = tied.orderBy(F.desc("count")).limit(head_size).toArrow()
-    fitting = tied["count"].to_numpy()[np.cumsum(tied["tokens"].to_numpy()) <= head_size]
-    chosen = short.where(F.col("count") >= int(fitting[-1])) if len(fitting) else short.limit(0)
+    chosen = short.where(F.col("count") >= _count_floor(short, head_size))
     head = chosen.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     return Head(head["token"].combine_chunks(), head["count"].to_numpy())
 
 
 def _vocabulary(counts: DataFrame, settings: LogBilinearSettings) -> tuple[Vocabulary, np.ndarray]:
     """The units for all counted tokens, and the units' smoothed unigram probabilities."""
-    is_rare = F.col("count") < settings.min_count
-    n_slots = max(1, -(-counts.where(is_rare).count() // settings.rare_per_unit))
+    floor = max(settings.min_count, _count_floor(counts, 3 * settings.max_units // 4))
+    is_rare = F.col("count") < floor
+    n_own, n_rare = counts.agg(F.count_if(~is_rare), F.count_if(is_rare)).first()
+    n_slots = max(1, min(math.ceil(n_rare / settings.rare_per_unit), settings.max_units - n_own))
     tokens = counts.withColumnRenamed("token", "text")
     hashed = tokens.withColumn("hash", map_texts(tokens, _hashes, "bigint", _SLICE_BYTES))
     key = F.when(is_rare, F.pmod("hash", F.lit(n_slots))).otherwise(F.col("hash"))
@@ -232,12 +245,27 @@ def _vocabulary(counts: DataFrame, settings: LogBilinearSettings) -> tuple[Vocab
     return vocabulary, masses / masses.sum()
 
 
+def _rounds(texts: DataFrame, counts: DataFrame, shard_bytes: int) -> list[tuple[DataFrame, int]]:
+    """Each round's texts in random order, with a partition for each shard, and their number."""
+    total = counts.agg(F.sum(F.col("count") * (F.octet_length("token") + 1))).first()[0] or 0
+    shards_before = uniform(0, "text") * (total / shard_bytes)
+    number = F.floor(F.log(float(_ROUND_GROWTH), 1 + shards_before * (_ROUND_GROWTH - 1)))
+    # Copies of a text fall into one round, so rounds are measured and not assumed to be as planned.
+    sizes = texts.groupBy(number).agg(F.sum(or_zero(F.octet_length("text")) + 1)).collect()
+    shards = {n: max(1, round(size / shard_bytes)) for n, size in sorted(sizes)}
+    return [
+        (texts.where(number == n).repartition(count).sortWithinPartitions(F.hash("text")), count)
+        for n, count in shards.items()
+    ]
+
+
 def _train_round(
-    texts: DataFrame, vocabulary: Broadcast, network: LogBilinear, number: int
+    texts: DataFrame, shards: int, vocabulary: Broadcast, network: LogBilinear, number: int
 ) -> None:
     """Train a copy of the network in each task, and average each row's changed copies.
 
     Copies that never met a word thus neither send its vectors nor dilute what the others learned.
+    They are merged in a tree, so a group holds one block of rows from a few dozen copies at most.
     """
     start = texts.sparkSession.sparkContext.broadcast((network.unigram, network.snapshot()))
     settings = network.settings
@@ -245,18 +273,23 @@ def _train_round(
     def train_partition(batches: Batches) -> Batches:
         unigram, snapshot = start.value
         own, seen = LogBilinear(unigram, settings, np.concatenate(snapshot)), 0
-        random = np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()])
+        shard = TaskContext.get().partitionId()
+        random = np.random.default_rng([settings.seed, number, shard])
         for tokens in _token_slices(batches):
-            units = vocabulary.value.units(tokens)
-            own.train(own.contexts(units, tokens.offsets), units, random)
+            units, second_units = vocabulary.value.units(tokens)
+            own.train(own.contexts(units, tokens.offsets, second_units), units, random)
             seen += len(units)
-        yield from _changed_blocks(own, snapshot, seen)
-
-    block = "table bigint, rows binary, values binary"
-    copies = map_batches(texts, train_partition, f"{block}, block bigint, seen bigint")
-    means, tables = map_tiles(copies, ["table", "block"], _mean_block, block), network.tables()
+        yield from _changed_blocks(own, snapshot, shard, seen)
+
+    block = "table bigint, block bigint, copy bigint, rows binary, weights binary, values binary"
+    copies, tables = map_batches(texts, train_partition, block), network.tables()
+    while shards > 1:
+        copies = copies.withColumn("copy", F.expr(f"copy div {_COPIES_PER_MERGE}"))
+        copies = map_tiles(copies, ["table", "block", "copy"], _mean_block, block)
+        shards = math.ceil(shards / _COPIES_PER_MERGE)
     with Scratch(texts.sparkSession) as scratch:
-        for which, rows, values in scratch.table("means", means).toLocalIterator():
+        means = scratch.table("means", copies.select("table", "rows", "values"))
+        for which, rows, values in means.toLocalIterator():
             (table, squares), rows = tables[which], np.frombuffer(rows, np.int32)
             values = np.frombuffer(values, np.float16).reshape(len(rows), -1).astype(np.float32)
             table[rows] += values[:, :-1]
@@ -264,7 +297,7 @@ def _train_round(
     start.destroy()
 
 
-def _changed_blocks(network: LogBilinear, snapshot: tuple, seen: int) -> Batches:
+def _changed_blocks(network: LogBilinear, snapshot: tuple, copy: int, seen: int) -> Batches:
     """The steps of the rows that ``seen`` tokens changed, and their AdaGrad sums' log growth.
 
     Unlike the parameters themselves, these lose next to nothing at half precision.
@@ -281,10 +314,11 @@ def _changed_blocks(network: LogBilinear, snapshot: tuple, seen: int) -> Batches
             blocks = rows.take(offsets[:-1]).astype(np.int64) // _AVERAGED_TOGETHER
             columns = {
                 "table": [which] * len(blocks),
+                "block": blocks,
+                "copy": [copy] * len(blocks),
                 "rows": binary_array(rows, offsets).cast(pa.binary()),
+                "weights": binary_array(np.full(len(rows), seen, "f4"), offsets).cast(pa.binary()),
                 "values": binary_array(values.ravel(), offsets * values.shape[1]).cast(pa.binary()),
-                "block": blocks,
-                "seen": [seen] * len(blocks),
             }
             yield pa.record_batch(columns)
 
@@ -298,12 +332,14 @@ def _mean_block(copies: pa.Table) -> pa.Table:
         for some, data in zip(changed, copies["values"])
     ]
     sums, weights = np.zeros((len(rows), values[0].shape[1])), np.zeros((len(rows), 1))
-    for some, copy, seen in zip(changed, values, copies["seen"].to_numpy()):
-        places = rows.searchsorted(some)
+    for some, copy, seen in zip(changed, values, copies["weights"]):
+        places, seen = rows.searchsorted(some), np.frombuffer(seen.as_buffer(), np.float32)[:, None]
         sums[places] += copy.astype(np.float64) * seen
         weights[places] += seen
-    means = (sums / weights).astype(np.float16).tobytes()
-    return pa.table({"table": copies["table"][:1], "rows": [rows.tobytes()], "values": [means]})
+    means = (sums / weights).astype(np.float16)
+    merged = {"rows": rows, "weights": weights.astype(np.float32), "values": means}
+    keys = {name: copies[name][:1] for name in ("table", "block", "copy")}
+    return pa.table(keys | {name: [array.tobytes()] for name, array in merged.items()})
 
 
 def _score_slice(
@@ -317,8 +353,8 @@ def _score_slice(
     tokens = _tokens(texts)
     places, starts = head.places(tokens), tokens.offsets[:-1]
     in_tail = places == len(head.tokens)
-    units = vocabulary.units(tokens)
-    contexts = network.contexts(units, tokens.offsets)
+    units, second_units = vocabulary.units(tokens)
+    contexts = network.contexts(units, tokens.offsets, second_units)
     gains = _gains(network, contexts, units)
     if_unseen = _gains(network, contexts[in_tail], np.full(in_tail.sum(), len(network.unigram) - 1))
     tail = {

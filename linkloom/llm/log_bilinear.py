@@ -5,8 +5,11 @@ predicted vector. A unit's logit is its log unigram probability, plus a bias, pl
 its own vector with the predicted one. An untrained model is therefore the unigram model.
 
 The softmax is factored (Goodman, 2001): a unit's probability is that of its class, times its own
-within the class. Classes have vectors and logits just as units do, and if there are many, they form
-classes in turn. Scoring a token thus takes few logits, and training touches only the vectors used.
+within the class. Classes have vectors and logits just as units do, and may form classes in turn.
+Scoring a token thus takes few logits, and training touches only the vectors used.
+
+In a context, a word may add the vector of a second unit to that of its own. Words that share a unit
+then still have different vectors (Svenstrup et al., "Hash Embeddings", NeurIPS 2017).
 """
 
 from dataclasses import dataclass
@@ -25,19 +28,24 @@ _BATCH = 64 * _NOISE_GROUP
 # AdaGrad's sums of squared gradients start here, which keeps a unit's first steps small.
 _INITIAL_SQUARES = 1.0
 _LOGITS_AT_ONCE = 1 << 17
-# From this many classes on, a further level saves more in scoring than it costs in training.
-_MANY_CLASSES = 32
+_UNIT_BITS = 30
+# For each level of classes, their number as a power of the sum of the root probabilities below.
+_CLASS_POWERS = (4 / 3, 1, 0)
 
 
 @dataclass(frozen=True)
 class LogBilinearSettings:
-    """Every token seen ``min_count`` times is a unit, however many such tokens there are.
+    """A model has at most ``max_units`` units of about 150 bytes, whatever the corpus.
 
-    Rarer ones are hashed to further units, one for every ``rare_per_unit`` of them.
+    The most frequent tokens that were seen ``min_count`` times take up to three quarters of them.
+    All others are hashed to the rest, ``rare_per_unit`` to a unit for as long as there is room.
+    ``class_levels``, from 0 to 2, is the number of levels of classes above the units.
     """
 
+    max_units: int = 1 << 17
     min_count: int = 5
     rare_per_unit: int = 16
+    class_levels: int = 2
     context: int = 2
     dimensions: int = 16
     noise_samples: int = 16
@@ -45,7 +53,10 @@ class LogBilinearSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
+        if self.class_levels not in range(len(_CLASS_POWERS)):
+            raise ValueError(f"class_levels must be 0, 1 or 2, got {self.class_levels}")
         require_at_least_one(
+            max_units=self.max_units,
             min_count=self.min_count,
             rare_per_unit=self.rare_per_unit,
             context=self.context,
@@ -74,15 +85,22 @@ class LogBilinear:
     ):
         self.unigram, self.settings = unigram, settings
         units, width = len(unigram), settings.dimensions
-        self._levels = _levels(unigram)
+        self._levels = _levels(unigram, settings.class_levels)
         targets = sum(len(level.classes) for level in self._levels)
         # One more context vector stands for the start of a text.
         self._shapes = [(units + 1, width), (settings.context * width, width), (targets, width + 1)]
         self._sizes = [rows * columns for rows, columns in self._shapes]
         self.state = self._initial_state() if state is None else np.asarray(state, np.float32)
 
-    def contexts(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each unit of some texts, the units before it, nearest first."""
+    def contexts(
+        self, units: np.ndarray, offsets: np.ndarray, second_units: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each word of some texts, the words before it, nearest first.
+
+        A word is its unit, plus its second unit + 1 in the high bits; -1 stands for no second unit.
+        """
+        if second_units is not None:
+            units = units + ((second_units.astype(np.int64) + 1) << _UNIT_BITS)
         place = np.arange(len(units)) - offsets[owners_of(offsets)]
         steps = range(1, self.settings.context + 1)
         before = [np.where(place < step, len(self.unigram), np.roll(units, step)) for step in steps]
@@ -118,7 +136,7 @@ class LogBilinear:
         order, logs = np.argsort(units), np.empty(len(units))
         for start in range(0, len(order), _BATCH):
             chosen = order[start : start + _BATCH]
-            seen = inputs.take(contexts.take(chosen, axis=0), axis=0).reshape(len(chosen), -1)
+            seen, _, _ = _context_vectors(inputs, contexts.take(chosen, axis=0))
             predicted = np.ones((len(chosen), outputs.shape[1]), np.float32)
             predicted[:, :-1] = seen @ positions
             targets, found = units.take(chosen), 0
@@ -145,7 +163,7 @@ class LogBilinear:
         """For each table, the distinct rows that these examples use, and the gradient there."""
         inputs, positions, outputs = self._parameters(self.state)
         count, (groups, samples), width = len(units), noise.shape, outputs.shape[1]
-        seen = inputs.take(contexts, axis=0).reshape(count, -1)
+        seen, input_rows, doubled = _context_vectors(inputs, contexts)
         # The last group is filled up with zero rows, which add nothing to any gradient.
         predicted = np.zeros((groups * _NOISE_GROUP, width), np.float32)
         predicted[:count, :-1], predicted[:count, -1] = seen @ positions, 1
@@ -163,8 +181,9 @@ class LogBilinear:
             amounts += [true_error * predicted, to_false.reshape(-1, width)]
             units, noise = level.classes.take(units), level.classes.take(noise)
         back = back[:, :-1]
+        to_inputs = (back @ positions.T).reshape(contexts.size, -1)
         return [
-            _sum_by_row(contexts.ravel(), (back @ positions.T).reshape(contexts.size, -1)),
+            _sum_by_row(input_rows, np.concatenate([to_inputs, to_inputs.take(doubled, axis=0)])),
             (np.arange(len(positions)), seen.T @ back),
             _sum_by_row(np.concatenate(rows), np.concatenate(amounts)),
         ]
@@ -188,16 +207,14 @@ class LogBilinear:
         return state
 
 
-def _levels(unigram: np.ndarray) -> list[_Level]:
+def _levels(unigram: np.ndarray, class_levels: int) -> list[_Level]:
     """The units and each level of classes above them, up to the level that is all one class.
 
     Classes are runs with equal sums of root probability, so those of frequent units are small. That
     minimises the expected number of logits per token (Zweig and Makarychev, 2013).
     """
-    breadth = np.sqrt(unigram).sum()
-    powers = [4 / 3, 1, 0] if breadth >= _MANY_CLASSES else [1, 0] if breadth >= 2 else [0]
     levels, first_row, shares = [], 0, unigram
-    for power in powers:
+    for power in _CLASS_POWERS[-1 - class_levels :]:
         roots = np.sqrt(shares)
         before = (np.cumsum(roots) - roots) / roots.sum()
         offsets = run_offsets((before * int(roots.sum() ** power)).astype(np.int32))
@@ -208,6 +225,15 @@ def _levels(unigram: np.ndarray) -> list[_Level]:
     return levels
 
 
+def _context_vectors(inputs: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each context's vectors side by side, the rows used, and the words that used a second one."""
+    first, second = contexts.ravel() & ((1 << _UNIT_BITS) - 1), contexts.ravel() >> _UNIT_BITS
+    doubled = np.flatnonzero(second)
+    vectors, second = inputs.take(first, axis=0), second.take(doubled) - 1
+    vectors[doubled] += inputs.take(second, axis=0)
+    return vectors.reshape(len(contexts), -1), np.concatenate([first, second]), doubled
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     """Computed in place."""
     logits *= 0.5

@@ -5,16 +5,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkloom.llm.language_model import fit_language_model, score_documents
+from linkloom.llm.language_model import _tokens, fit_language_model, score_documents
 from linkloom.llm.log_bilinear import LogBilinear, LogBilinearSettings
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import by_key, rows_of
 
 
 def random_network(context=2, spread=0.5):
-    settings = LogBilinearSettings(context=context, dimensions=3)
+    settings = LogBilinearSettings(context=context, dimensions=3, class_levels=0)
     network = LogBilinear(np.array([0.5, 0.3, 0.2]), settings)
     network.state[:] = np.random.default_rng(0).normal(0, spread, len(network.state))
     return network
@@ -44,9 +45,10 @@ def test_probabilities_sum_to_one_in_every_context(context, spread):
     assert np.exp(logs).reshape(20, 3).sum(axis=1) == pytest.approx(np.ones(20), abs=1e-3)
 
 
-def factored_network(units):
+def factored_network(units, class_levels=2):
     unigram = 1 / np.arange(1, units + 1)
-    network = LogBilinear(unigram / unigram.sum(), LogBilinearSettings(dimensions=3))
+    settings = LogBilinearSettings(dimensions=3, class_levels=class_levels)
+    network = LogBilinear(unigram / unigram.sum(), settings)
     network.state[:] = np.random.default_rng(0).normal(0, 0.5, len(network.state))
     assert len(network.tables()[-1][0]) > units + 1
     return network
@@ -58,13 +60,16 @@ def test_probabilities_sum_to_one_over_many_classes():
     assert np.exp(logs).reshape(3, 5000).sum(axis=1) == pytest.approx(np.ones(3), abs=1e-5)
 
 
-def test_the_gradient_covers_units_and_their_classes():
-    network, units, noise = factored_network(6), np.array([0, 5, 5, 1, 3]), np.array([[1, 1, 4, 0]])
-    contexts, class_rows = network.contexts(units, np.array([0, 3, 5])), np.repeat([6, 7], 3)
+def test_the_gradient_covers_units_their_classes_and_second_units():
+    network, units = factored_network(6, class_levels=1), np.array([0, 5, 5, 1, 3])
+    noise, offsets, class_rows = np.array([[1, 1, 4, 0]]), np.array([0, 3, 5]), np.repeat([6, 7], 3)
+    firsts = network.contexts(units, offsets)
+    contexts = network.contexts(units, offsets, np.where(units == 5, 4, -1))
 
     def loss(flat):
         inputs, positions, outputs = np.split(flat, [21, 39])
-        predicted = inputs.reshape(7, 3)[contexts].reshape(5, 6) @ positions.reshape(6, 3)
+        vectors = inputs.reshape(7, 3)[firsts] + (firsts == 5)[..., None] * inputs[12:15]
+        predicted = vectors.reshape(5, 6) @ positions.reshape(6, 3)
         logits = np.column_stack([predicted, np.ones(5)]) @ outputs.reshape(8, 4).T - np.log(4)
         levels = np.stack([logits[:, :6], logits[:, class_rows]])
         true, false = levels[:, np.arange(5), units], levels[:, :, noise[0]]
@@ -99,12 +104,49 @@ def test_word_order_is_learned_among_the_rarest_of_thousands_of_words():
     assert len(model.vocabulary.value.hashes) == len(words) + 1
 
 
+def test_many_partitions_and_many_shards_learn_as_well_as_one(monkeypatch):
+    texts = documents([(n, " ".join(counting(n) + [f"once{n}"])) for n in range(3000)])
+
+    def perplexity(partitions, shard_bytes):
+        model = fit_language_model(texts.repartition(partitions), shard_bytes=shard_bytes)
+        row = score_documents(documents([(0, " ".join(counting(3)))]), model).first()
+        return 10 ** (-row.score / row.n_tokens)
+
+    alone = perplexity(1, 1 << 24)
+    assert alone < 1.2 and perplexity(64, 1 << 24) == pytest.approx(alone)
+    merged_at_once = perplexity(64, 1 << 19)
+    monkeypatch.setattr("linkloom.llm.language_model._COPIES_PER_MERGE", 2)
+    assert perplexity(64, 1 << 19) == pytest.approx(merged_at_once, rel=0.01)
+    assert merged_at_once < 1.15 * alone
+
+
+def test_scores_follow_from_the_parameters_of_a_model_of_bounded_size():
+    settings = LogBilinearSettings(max_units=40, class_levels=0)
+    training = [prose(n, 400) for n in range(40)]
+    model = fit_language_model(documents(enumerate(training)), settings, head_size=50)
+    counts = Counter(word for text in training for word in [*text.split(), ""])
+    (inputs, _), (positions, _), (outputs, _) = model.network.tables()
+    assert len(outputs) == 40 < len(counts) / 50
+
+    text, unigram, expected = prose(99, 30) + " unseen th", model.network.unigram, 0
+    vectors = [inputs[-1]] * 2
+    units = zip([*text.split(), ""], *model.vocabulary.value.units(_tokens(pa.array([text]))))
+    for word, unit, second_unit in units:
+        predicted = np.append(np.concatenate(vectors[:-3:-1]) @ positions, 1)
+        odds, target = unigram * np.exp(outputs @ predicted), unit if counts[word] else -1
+        share = (counts[word] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)) / unigram[target]
+        expected += math.log10(odds[target] / odds.sum() * share)
+        vectors.append(inputs[unit] + (inputs[second_unit] if second_unit >= 0 else 0))
+    scored = score_documents(documents([(0, text)]), model).first()
+    assert scored.score == pytest.approx(expected, abs=1e-3) != scored.unigram_score
+
+
 def test_rare_words_have_hashed_vectors_whatever_part_of_the_counts_is_broadcast():
     words = [f"w{n}" for n in range(3000)]
     training = documents([(0, " ".join(words * 3))])
     rare = words[900:1000]
     texts = documents(enumerate(map(" ".join, [rare, rare[::-1], ["w1", "unseen", "w2"]])))
-    models = [fit_language_model(training, rounds=1, head_size=size) for size in (1, 10_000)]
+    models = [fit_language_model(training, head_size=size) for size in (1, 10_000)]
     few, whole = (by_key(score_documents(texts, one).select("doc_id", "score")) for one in models)
     assert abs(whole[0] - whole[1]) > 1e-3
     assert few == pytest.approx(whole, abs=1e-5)
@@ -120,7 +162,7 @@ def test_counts_are_exact_whatever_part_of_them_is_broadcast(head_size, as_if_la
 
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
-    model = fit_language_model(with_clashes(documents(training)), rounds=1, head_size=head_size)
+    model = fit_language_model(with_clashes(documents(training)), head_size=head_size)
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
     assert len(model.head.value.tokens) <= head_size
     scored = score_documents(with_clashes(documents(rows)), model).collect()
