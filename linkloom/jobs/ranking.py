@@ -96,10 +96,14 @@ def rank_lines(
 
 
 def rank_to_table(
-    edges: DataFrame, nodes: DataFrame, path: str, settings: RankSettings = RankSettings()
+    edges: DataFrame,
+    nodes: DataFrame,
+    path: str,
+    settings: RankSettings = RankSettings(),
+    together: str = "",
 ) -> DataFrame:
-    """Rank a graph and publish the ranks, noting how the run ended."""
-    ranking = pagerank(edges, nodes, settings)
+    """Rank a graph as ``pagerank`` does and publish the ranks, noting how the run ended."""
+    ranking = pagerank(edges, nodes, settings, together=together)
     return publish(ranking.ranks, path, iterations=ranking.iterations, converged=ranking.converged)
 
 

@@ -26,6 +26,7 @@ from linkloom.operators.matrix import row_l1_sums
 from linkloom.operators.vector import densify
 from linkloom.plans.introspect import is_stored
 from linkloom.plans.loop import LinkLoop
+from linkloom.plans.placement import neighbourly_ids
 from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one, require_damping
@@ -34,6 +35,7 @@ logger = logging.getLogger(__name__)
 
 DAMPING = 0.85
 
+_GIVEN_ID = "_given_id"
 _STRAY_EDGES = "an edge has an end that is no node, or a node is listed twice"
 _NOT_FINITE = "the weights and start ranks must be finite"
 
@@ -170,18 +172,28 @@ class PowerIteration:
     @classmethod
     @contextmanager
     def open(
-        cls, edges: DataFrame, nodes: DataFrame, surfers: Sequence[Surfer]
+        cls, edges: DataFrame, nodes: DataFrame, surfers: Sequence[Surfer], together: str = ""
     ) -> Iterator["PowerIteration"]:
-        """Put the surfers at their start, with the edges cached until the ``with`` block ends."""
+        """Put the surfers at their start, with the edges cached until the ``with`` block ends.
+
+        Nodes that are equal in the column ``together``, which is not carried, share a partition.
+        """
         node_count = count_nodes(nodes)
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
+            if together:
+                aliases = neighbourly_ids(nodes, together, node_count, loop.partitions)
+                nodes = nodes.drop(together).join(loop.rename_nodes(aliases), "id")
+                nodes = nodes.withColumnsRenamed({"id": _GIVEN_ID, "alias": "id"})
             yield cls(loop, nodes, node_count, surfers)
 
     @property
     def ranks(self) -> DataFrame:
         """The node table with a column per surfer. It can be read until the next step."""
-        return self._state.select(*self._node_columns, *(surfer.name for surfer in self._surfers))
+        ranks = self._state.select(*self._node_columns, *(surfer.name for surfer in self._surfers))
+        if _GIVEN_ID in self._node_columns:
+            return ranks.drop("id").withColumnRenamed(_GIVEN_ID, "id")
+        return ranks
 
     def totals(self, surfer: Surfer) -> Totals:
         return Totals(*self._totals[surfer.name])
@@ -251,6 +263,7 @@ def pagerank(
     start: DataFrame | None = None,
     steps_done: int = 0,
     on_check: Callable[[Ranking], None] | None = None,
+    together: str = "",
 ) -> Ranking:
     """Rank every node, isolated ones too.
 
@@ -262,13 +275,16 @@ def pagerank(
         steps_done: the steps that led to ``start``, when an earlier run is continued.
         on_check: called after each check step with the ranking so far, whose table can be read
             only during the call.
+        together: a node column, such as the site, within whose values many links stay. Such nodes
+            then share a partition, so that each step shuffles less. Laying them out costs about as
+            much as a few steps. The column is left out of the result.
     """
     require_at_least_one(steps_left=settings.max_steps - steps_done)
     surfer = Surfer(damping=settings.damping, start=None if start is None else "rank")
     if start is not None:
         nodes = densify(start.selectExpr("id", "rank AS value"), nodes.drop("rank"), "rank")
     steps: list[StepLog] = []
-    with PowerIteration.open(edges, nodes, [surfer]) as iteration:
+    with PowerIteration.open(edges, nodes, [surfer], together) as iteration:
         for number in range(steps_done + 1, settings.max_steps + 1):
             iteration.step()
             log = StepLog(number, *iteration.totals(surfer))

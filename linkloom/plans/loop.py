@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkloom.plans.introspect import clone_session, in_session, is_stored
 from linkloom.plans.scratch import Scratch
 from linkloom.plans.sizing import partition_count
-from linkloom.plans.skew import HotKeys
+from linkloom.plans.skew import HotKeys, lookup
 
 # The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state twice
 # more per step. Size estimates drift from step to step, so nothing is broadcast. A checkpointed
@@ -49,9 +49,9 @@ def _clone_with(spark: SparkSession, _inherited: frozenset, settings: frozenset)
 class Links:
     """Edges cached by their sending end. The edges of a hot sender are spread over partitions."""
 
-    def __init__(self, loop: "LinkLoop", sender: str, receiver: str):
-        by_sender = loop.edges.withColumnRenamed(sender, "id")
-        self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, loop.edge_count)
+    def __init__(self, loop: "LinkLoop", edges: DataFrame, count: int, sender: str, receiver: str):
+        by_sender = edges.withColumnRenamed(sender, "id")
+        self._hot = HotKeys.find(by_sender, ["id"], loop.partitions, count)
         pinned = loop.pin(self._hot.split(by_sender), self._hot.join_keys)
         self._edges = pinned.withColumn(sender, F.col("id"))
         self._receiver = F.col(receiver).alias("id")
@@ -100,12 +100,12 @@ class LinkLoop:
     @cached_property
     def forward(self) -> Links:
         """Carries state from ``src`` to ``dst``."""
-        return Links(self, "src", "dst")
+        return Links(self, self.edges, self.edge_count, "src", "dst")
 
     @cached_property
     def backward(self) -> Links:
         """Carries state from ``dst`` to ``src``."""
-        return Links(self, "dst", "src")
+        return Links(self, self.edges, self.edge_count, "dst", "src")
 
     def pin(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache a table that every step joins on ``keys``, so that no step shuffles or sorts it."""
@@ -130,6 +130,23 @@ class LinkLoop:
         observed = in_session(state, self._session).observe(observation, *totals)
         return self.save(observed, name), observation.get
 
+    def rename_nodes(self, aliases: DataFrame) -> DataFrame:
+        """Before any step, give the edges' ends other ids. Returns ``(id, alias)`` as it is stored.
+
+        An end without an alias becomes null.
+        """
+        aliases, edges = self._inputs.table("aliases", aliases), self.edges
+        for end in ("src", "dst"):
+            table = aliases.toDF(end, "_alias")
+            edges = lookup(edges, table, [end], "left", skewed_like=self.edges)
+            edges = edges.withColumn(end, F.col("_alias")).drop("_alias")
+        self.edges = self._inputs.table("edges", edges)
+        return aliases
+
+    def release(self, name: str) -> None:
+        """Remove the state that was last saved under a name."""
+        self._states.release(name)
+
     def release_states(self) -> None:
         """Remove every saved state, for a job that has copied its result elsewhere."""
         self._states.release_all()

@@ -27,7 +27,8 @@ mass AS (
 def pagerank(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the ranks after exactly 100 steps."""
     crawl, path = Crawl(spark, folder), f"{output_folder(spark, output)}/ranks"
-    return jobs.rank_to_table(crawl.graph, crawl.nodes, path, RankSettings.fixed(100))
+    settings = RankSettings.fixed(100)
+    return jobs.rank_to_table(crawl.graph, crawl.sited_nodes, path, settings, together="site_id")
 
 
 PAGERANK_SQL = f"""WITH RECURSIVE {sql.GRAPH}, {sql.ranking("ranks", "graph", 100)}

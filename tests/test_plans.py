@@ -19,6 +19,7 @@ from linkloom.operators.walks import related_nodes
 from linkloom.plans.introspect import broadcast_threshold, estimated_bytes, most_rows
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals, top_per_group, with_next
+from linkloom.plans.placement import neighbourly_ids
 from linkloom.plans.scratch import Scratch, checkpoint_root
 from linkloom.plans.sizing import MAX_PARTITION_ROWS, partition_count
 from linkloom.plans.skew import HotKeys, lookup
@@ -111,6 +112,28 @@ def test_a_run_stays_in_the_session_it_was_given(spark):
     assert ranking.ranks.sparkSession is session
 
 
+def test_the_pages_of_a_site_share_a_partition_unless_it_is_large(spark):
+    site = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 > 1 THEN id % 200 END AS site"
+    nodes = spark.range(-3000, 3000).selectExpr("id", site)
+    placed = nodes.join(neighbourly_ids(nodes, "site", 6000, 12), "id").repartition(12, "alias")
+    placed = placed.withColumn("part", F.spark_partition_id()).toPandas()
+    parts = placed.groupby("site")["part"].nunique()
+    assert sorted(placed["alias"]) == list(range(6000)) and placed["id"].is_unique
+    assert placed["part"].value_counts().max() < 600 and parts[-1] >= 4
+    assert (parts - 1).sum() < 12
+
+
+def test_keeping_sites_together_changes_no_rank(as_if_large):
+    nodes = table([(n, n % 3 or None) for n in range(-5, 20)], "id bigint, site int")
+    edges = [*((n, (n * n) % 20) for n in range(-5, 15)), *((19, n) for n in range(15))]
+    settings, start = RankSettings.fixed(3), table([(19, 1.0)], "id bigint, rank double")
+    apart = pagerank(edge_table(edges), nodes.select("id"), settings, start=start)
+    together = pagerank(edge_table(edges), nodes, settings, start=start, together="site")
+    assert by_key(together.ranks) == pytest.approx(by_key(apart.ranks))
+    with pytest.raises(ValueError, match="no node"):
+        pagerank(edge_table([(0, 21)]), nodes, settings, together="site")
+
+
 def test_a_single_step_caches_nothing_and_still_checks_its_edges(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "persist", None)
     ranks = spark.range(2).selectExpr("id", "0.5D AS rank")
