@@ -2,7 +2,8 @@
 
 A plain step moves news one edge, and only from the nodes that have just changed. Web graphs also
 hold chains that are thousands of pages long (pagination, calendars), so after every few plain
-steps the news leaps along such chains by pointer doubling, in logarithmically many jobs.
+steps the news leaps along such chains by pointer doubling, in logarithmically many jobs. If that
+does not end the search, as on a ladder of pages, the steps go on with ``plans.shortcuts`` added.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import or_zero
 from linkloom.plans.loop import LinkLoop, Links
 from linkloom.plans.scratch import Scratch
+from linkloom.plans.shortcuts import DeepLoop
 from linkloom.plans.skew import lookup
 
 STEPS_BETWEEN_LEAPS = 16
+STEPS_BEFORE_SHORTCUTS = STEPS_BETWEEN_LEAPS + 6
 # An index page links to a whole chain but does not lie on it, so trails avoid hubs. What counts as
 # a hub changes from one leap to the next, since no single degree suits every site.
 _HUB_DEGREES = (16, 256, 4, 4096)
@@ -55,13 +58,13 @@ def spread_minima(
     ``seeds`` has every node's ``id`` and first labels, null where it has none. Returns the labels
     and whether they are final, which they always are without ``max_steps``.
     """
-    with LinkLoop(edges.select("src", "dst"), seeds.count()) as loop:
+    with DeepLoop(edges.select("src", "dst"), seeds.count()) as loop:
         state, final = _spread(loop, seeds, floods, max_steps, STEPS_BETWEEN_LEAPS)
     return state.select(*seeds.columns), final
 
 
 def _spread(
-    loop: LinkLoop,
+    loop: DeepLoop,
     seeds: DataFrame,
     floods: Sequence[Flood],
     max_steps: int | None,
@@ -77,11 +80,18 @@ def _spread(
             offer = F.min(flood.carry(F.col(flood.label), F.lit(1))).alias("_offer")
             offers = flood.links(loop).gather(state.where(flood.fresh), offer)
             stepped = _accept(stepped.withColumn(flood.fresh, F.lit(False)), offers, flood)
+            if shortcuts := loop.shortcuts(flood.backward):
+                ways = (flood.carry(F.col(flood.label), F.col(n)) for n in ("shortest", "longest"))
+                offer = F.min(F.least(*ways)).alias("_offer")
+                stepped = _accept(stepped, shortcuts.gather(state.where(flood.fresh), offer), flood)
         state, observed = loop.save_and_total(stepped, [*totals, F.count("*").alias("nodes")], name)
         running = [flood for flood in floods if observed[flood.fresh]]
         if not running or step == max_steps:
             return state, not running
-        if step % steps_between_leaps == 0:
+        if step == STEPS_BEFORE_SHORTCUTS:
+            loop.add_shortcuts()
+        # Shortcuts get the steps that they need, but crowded stretches have none.
+        if step % steps_between_leaps == 0 and step > 4 * loop.rounds:
             hub_degree = next(hub_degrees)
             for flood in running:
                 with Scratch(state.sparkSession) as scratch:
@@ -188,7 +198,7 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         F.when(falls, wave).otherwise(F.col("removed_in")).alias("removed_in"),
         falls.alias("fresh"),
     ]
-    with LinkLoop(edges.select("src", "dst"), nodes.count()) as loop:
+    with DeepLoop(edges.select("src", "dst"), nodes.count()) as loop:
         degrees = loop.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("remaining"))
         stepped = nodes.select("id").join(degrees, "id", "left").fillna(0)
         stepped = stepped.selectExpr(
@@ -198,7 +208,9 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             state, totals = loop.save_and_total(stepped, [F.count_if("fresh").alias("fresh")])
             if not totals["fresh"]:
                 break
-            if step % STEPS_BETWEEN_LEAPS == 0:
+            if step == STEPS_BEFORE_SHORTCUTS:
+                loop.add_shortcuts()
+            if step == STEPS_BEFORE_SHORTCUTS or step % STEPS_BETWEEN_LEAPS == 0:
                 state = _peel_deep(loop, state)
             announced = loop.backward.gather(state.where("fresh"), *news)
             stepped = state.join(announced, "id", "left").select(updated)
@@ -207,16 +219,16 @@ def peel_dead_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _peel_deep(loop: LinkLoop, state: DataFrame) -> DataFrame:
+def _peel_deep(loop: DeepLoop, state: DataFrame) -> DataFrame:
     """Remove at once every node whose wave can be proved, however far off that wave is.
 
     A node's wave is the length of its longest path to a dead end, so negated waves spread like
-    distances. They never settle on a cycle, and get only a few leaps. A wave is proved if neither
+    distances. They never settle on a cycle, and get only a few steps. A wave is proved if neither
     its node nor any that this node reaches is still changing or without one.
     """
     depth = Flood("depth", backward=True, carry=lambda label, edge_count: label - edge_count)
     known = state.select("id", (-F.col("removed_in")).alias("depth"))
-    depths, _ = _spread(loop, known, [depth], max_steps=7, steps_between_leaps=2)
+    depths, _ = _spread(loop, known, [depth], 7 + 2 * loop.rounds, steps_between_leaps=2)
     unsettled = F.when(F.col(depth.fresh) | F.col("depth").isNull(), True).alias("doubted")
     doubts, _ = _spread(
         loop,
