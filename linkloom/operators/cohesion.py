@@ -11,7 +11,7 @@ from linkloom.operators.edges import join_ends
 from linkloom.operators.matrix import both_ways
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import leaves_only_its_result, materialize
 from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
@@ -19,6 +19,7 @@ from linkloom.validation import require_at_least_one
 _TARGETS_PER_BLOCK = 500
 
 
+@leaves_only_its_result
 def triangle_counts(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, neighbours, triangles, clustering)`` for every node, with direction ignored.
 
@@ -49,9 +50,8 @@ def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Estimates start at the degree and fall to the greatest k that k neighbours still reach. See
     Montresor et al., "Distributed k-Core Decomposition", IEEE TPDS 24(2), 2013.
     """
-    neighbours = materialize(_neighbours(edges))
     core = F.col("core")
-    with LinkLoop(neighbours) as loop:
+    with LinkLoop(_neighbours(edges)) as loop:
         state = loop.save(loop.forward.totals(F.count("*").alias("core")))
         for step in count(1):
             # A graph of m edges has at most 2 * sqrt(m) different estimates, which bounds the list.
@@ -72,6 +72,7 @@ def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(state, "id", "left").select("id", or_zero(core).cast("int").alias("core"))
 
 
+@leaves_only_its_result
 def co_citation(edges: DataFrame, min_shared: int) -> DataFrame:
     """``(id_a, id_b, shared_sources, cosine)`` for the nodes that share ``min_shared`` sources.
 

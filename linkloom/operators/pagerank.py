@@ -27,7 +27,7 @@ from linkloom.operators.vector import densify
 from linkloom.plans.introspect import is_stored
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.placement import neighbourly_ids
-from linkloom.plans.scratch import Scratch, materialize
+from linkloom.plans.scratch import Scratch, intermediates, materialize
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one, require_damping
 
@@ -182,8 +182,9 @@ class PowerIteration:
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
             if together:
-                aliases = neighbourly_ids(nodes, together, node_count, loop.partitions)
-                nodes = nodes.drop(together).join(loop.rename_nodes(aliases), "id")
+                with intermediates(nodes.sparkSession):
+                    aliases = neighbourly_ids(nodes, together, node_count, loop.partitions)
+                    nodes = nodes.drop(together).join(loop.rename_nodes(aliases), "id")
                 nodes = nodes.withColumnsRenamed({"id": _GIVEN_ID, "alias": "id"})
             yield cls(loop, nodes, node_count, surfers)
 

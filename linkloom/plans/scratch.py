@@ -4,12 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.plans.introspect import checkpoint_folder
 from linkloom.sources.files import Folder
 
+_intermediates: ContextVar["Scratch | None"] = ContextVar("intermediates", default=None)
+
 
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,7 +42,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, which cuts their lineage and tells Spark their size."""
-    return Scratch(rows.sparkSession).table("table", rows)
+    scratch = _intermediates.get() or Scratch(rows.sparkSession)
+    return scratch.table(f"table-{uuid.uuid4().hex[:8]}", rows)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, all that ``materialize`` has stored within it."""
+    with Scratch(spark) as scratch:
+        outer = _intermediates.set(scratch)
+        try:
+            yield
+        finally:
+            _intermediates.reset(outer)
+
+
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result at once, so that its larger intermediate tables can go."""
+
+    @wraps(operator)
+    def run(edges: DataFrame, *arguments, **options) -> DataFrame:
+        with intermediates(edges.sparkSession):
+            result = operator(edges, *arguments, **options)
+            return Scratch(edges.sparkSession).table("result", result)
+
+    return run
 
 
 class Scratch:

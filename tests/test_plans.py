@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators.cohesion import co_citation
 from linkloom.operators.pagerank import RankSettings, pagerank, single_step
 from linkloom.operators.vector import dot
 from linkloom.operators.walks import related_nodes
@@ -112,6 +113,14 @@ def test_a_run_stays_in_the_session_it_was_given(spark):
     assert ranking.ranks.sparkSession is session
 
 
+def test_co_citation_leaves_only_its_result_in_the_checkpoint_folder(spark):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.iterdir())
+    pairs = co_citation(edge_table([(0, 2), (0, 3), (1, 2), (1, 3)]), min_shared=2)
+    assert len(set(root.iterdir()) - before) == 1
+    assert rows_of(pairs) == [(2, 3, 2, pytest.approx(1))]
+
+
 def test_the_pages_of_a_site_share_a_partition_unless_it_is_large(spark):
     site = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 > 1 THEN id % 200 END AS site"
     nodes = spark.range(-3000, 3000).selectExpr("id", site)
