@@ -1,6 +1,7 @@
-"""Preparing text corpora and embeddings for language-model training.
+"""Preparing web pages, text corpora, conversations and embeddings for language-model training.
 
 Spark partitions and shuffles the work, and NumPy runs on bounded slices inside its tasks. Text
 operators read the columns ``doc_id`` and ``text``; vector operators read ``vec_id`` and
-``embedding``. Nothing else in the library depends on this package.
+``embedding``; conversation operators read ``conv_id``, ``turn``, ``role`` and ``text``. Nothing
+else in the library depends on this package.
 """

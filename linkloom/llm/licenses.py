@@ -90,7 +90,7 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice] = COMMON_NOTICE
     and is within the phrase's ``max_edits`` inserted, deleted or changed characters. It has
     ``label``, ``phrase``, ``edits``, ``word`` (the number of its first word, from 0), and ``start``
     and ``end``, such that ``text[start:end]`` is the notice as written. Every exact place is
-    listed; of inexact places of one phrase that overlap, the one with the fewest edits is.
+    listed; of inexact places of one phrase that overlap, the first with the fewest edits is.
 
     Each row is scanned whole and on its own, with no shuffle, so repeated rows get equal results.
     A null or empty text has no words and no notices. Other columns stay, whatever they hold, except

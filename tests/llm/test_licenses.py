@@ -75,3 +75,8 @@ def test_an_empty_table_stays_empty():
 def test_a_notice_that_could_not_be_found_is_refused(phrase, edits):
     with pytest.raises(ValueError):
         Notice("label", phrase, edits)
+
+
+def test_of_equally_good_inexact_places_that_overlap_the_first_is_listed():
+    found = NoticeScanner([Notice("x", "free as free", 1)]).scan(b"free is free us free")["notices"]
+    assert [(place["word"], place["edits"]) for place in found] == [(0, 1)]
