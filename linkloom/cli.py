@@ -12,6 +12,7 @@ from linkloom.jobs.ingest import ingest_edge_files
 from linkloom.jobs.ranking import rank_edge_files
 from linkloom.operators.lines import audit_files
 from linkloom.operators.pagerank import RankSettings
+from linkloom.plans.scratch import intermediates
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
 from linkloom.sources.edge_files import read_lines
@@ -28,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     try:
-        return args.command(args) or 0
+        with intermediates():
+            return args.command(args) or 0
     except ValueError as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 2

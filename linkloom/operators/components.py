@@ -10,17 +10,19 @@ from linkloom.operators.matrix import both_ways
 from linkloom.operators.profile import edge_counts, in_degrees
 from linkloom.operators.traversal import STEPS_BETWEEN_LEAPS, Flood, spread_minima
 from linkloom.operators.vector import densify
-from linkloom.plans.scratch import Scratch, materialize
+from linkloom.plans.scratch import Scratch, leaves_only_its_result, materialize
 from linkloom.plans.skew import lookup
 
 _LOWEST_BIGINT = -(2**63)
 
 
+@leaves_only_its_result
 def weak_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, component, component_size)`` with direction ignored; the lowest id names each."""
     return name_groups(_weak_labels(edges, nodes), "component")
 
 
+@leaves_only_its_result
 def strong_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, component, component_size, is_trap)``; the lowest id names each component.
 
@@ -42,6 +44,7 @@ def most_linked_node(edges: DataFrame, nodes: DataFrame) -> int | None:
     return None if best is None else best.id
 
 
+@leaves_only_its_result
 def bow_tie(edges: DataFrame, nodes: DataFrame, anchor: int | None = None) -> DataFrame:
     """``(id, region)`` relative to the anchor, by default the most linked node.
 

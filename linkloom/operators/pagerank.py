@@ -182,7 +182,7 @@ class PowerIteration:
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
             if together:
-                with intermediates(nodes.sparkSession):
+                with intermediates():
                     aliases = neighbourly_ids(nodes, together, node_count, loop.partitions)
                     nodes = nodes.drop(together).join(loop.rename_nodes(aliases), "id")
                 nodes = nodes.withColumnsRenamed({"id": _GIVEN_ID, "alias": "id"})

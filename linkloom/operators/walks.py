@@ -26,7 +26,7 @@ from linkloom.operators.matrix import both_ways
 from linkloom.operators.pagerank import DAMPING
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals
-from linkloom.plans.scratch import Scratch, materialize
+from linkloom.plans.scratch import Scratch, leaves_only_its_result, materialize
 from linkloom.plans.skew import HotKeys, lookup
 from linkloom.validation import require_at_least_one, require_fraction
 
@@ -37,6 +37,7 @@ _MAX_SLOTS = 2**20
 _STEPS_PER_TALLY = 16
 
 
+@leaves_only_its_result
 def monte_carlo_pagerank(
     edges: DataFrame,
     nodes: DataFrame,
@@ -50,6 +51,7 @@ def monte_carlo_pagerank(
     return visits.select("id", (F.col("visits") / total).alias("rank"))
 
 
+@leaves_only_its_result
 def related_nodes(
     edges: DataFrame,
     sources: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.plans.introspect import checkpoint_folder
 from linkloom.sources.files import Folder
 
-_intermediates: ContextVar["Scratch | None"] = ContextVar("intermediates", default=None)
+_intermediates: ContextVar["list[Scratch] | None"] = ContextVar("intermediates", default=None)
 
 
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
@@ -42,29 +42,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, which cuts their lineage and tells Spark their size."""
-    scratch = _intermediates.get() or Scratch(rows.sparkSession)
-    return scratch.table(f"table-{uuid.uuid4().hex[:8]}", rows)
+    return Scratch(rows.sparkSession).table("table", rows)
 
 
 @contextmanager
-def intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a ``with`` block, all that ``materialize`` has stored within it."""
-    with Scratch(spark) as scratch:
-        outer = _intermediates.set(scratch)
-        try:
-            yield
-        finally:
-            _intermediates.reset(outer)
+def intermediates() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, what the jobs that began within it have stored.
+
+    That includes the last states of their loops, so write the results out before the block ends.
+    """
+    begun: list[Scratch] = []
+    outer = _intermediates.set(begun)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for scratch in begun:
+            scratch.release_all()
 
 
-def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator store its result at once, so that its larger intermediate tables can go."""
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result at once, so that its larger intermediate tables can go.
+
+    One of its arguments must be a DataFrame or a session.
+    """
 
-    @wraps(operator)
-    def run(edges: DataFrame, *arguments, **options) -> DataFrame:
-        with intermediates(edges.sparkSession):
-            result = operator(edges, *arguments, **options)
-            return Scratch(edges.sparkSession).table("result", result)
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        values = (*arguments, *options.values())
+        given = next(value for value in values if isinstance(value, (DataFrame, SparkSession)))
+        kept = Scratch(given.sparkSession if isinstance(given, DataFrame) else given)
+        with intermediates():
+            return kept.table("result", job(*arguments, **options))
 
     return run
 
@@ -81,6 +90,8 @@ class Scratch:
         self._spark = spark
         self._root = Folder(spark, checkpoint_root(spark))
         self._entries: dict[str, str] = {}
+        if (begun := _intermediates.get()) is not None:
+            begun.append(self)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -95,6 +106,12 @@ class Scratch:
         self._replace(name, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def path(self, name: str) -> str:
+        """A new path for files that the caller writes."""
+        path = scratch_path(self._spark, name)
+        self._replace(name, path)
+        return path
+
     def checkpoint(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as a checkpoint which, unlike Parquet, keeps partitioning and order."""
         stored = rows.checkpoint()

@@ -10,7 +10,7 @@ from linkloom.operators.edges import among, latest_weights, positive
 from linkloom.operators.labels import latest_labels
 from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.operators.vector import latest_entries
-from linkloom.plans.scratch import scratch_path
+from linkloom.plans.scratch import Scratch
 from linkloom.sources.edge_files import write_lines
 from linkloom.sources.tables import read_table
 
@@ -88,7 +88,7 @@ class Crawl:
 
     def edge_files(self) -> str:
         """Restore the files whose lines ``edge_lines`` holds, and return their folder."""
-        path = scratch_path(self._spark, "edge-files")
+        path = Scratch(self._spark).path("edge-files")
         write_lines(self.table("edge_lines"), path)
         return path
 
@@ -99,4 +99,4 @@ def report_ranks(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    return output or scratch_path(spark, "output")
+    return output or Scratch(spark).path("output")
