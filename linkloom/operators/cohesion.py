@@ -17,6 +17,7 @@ from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
 _TARGETS_PER_BLOCK = 500
+_TALLIES = "array<struct<core bigint, count bigint>>"
 
 
 @leaves_only_its_result
@@ -44,31 +45,28 @@ def triangle_counts(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, core)``: the greatest k for which the node is in the k-core, with direction ignored.
 
     Estimates start at the degree and fall to the greatest k that k neighbours still reach. See
-    Montresor et al., "Distributed k-Core Decomposition", IEEE TPDS 24(2), 2013.
+    Montresor et al., "Distributed k-Core Decomposition", IEEE TPDS 24(2), 2013. Each node remembers
+    how many neighbours stand at each level up to its own, so only a node that has just fallen
+    sends anything, and only its neighbours count again.
     """
     core = F.col("core")
+    falling = F.count_if(F.col("backed") < core).alias("falling")
     with LinkLoop(_neighbours(edges)) as loop:
-        state = loop.save(loop.forward.totals(F.count("*").alias("core")))
+        state = loop.save(loop.forward.totals(F.count("*").alias("core"))).withColumns(
+            {"told": F.lit(0).cast("bigint"), "heard": F.array().cast(_TALLIES)}
+        )
         for step in count(1):
-            # A graph of m edges has at most 2 * sqrt(m) different estimates, which bounds the list.
-            heard = (
-                loop.forward.send(state)
-                .groupBy(F.col("dst").alias("id"), core)
-                .count()
-                .groupBy("id")
-                .agg(_h_index(F.collect_list(F.struct(core, "count"))).alias("backed"))
-            )
-            falling = F.count_if(F.col("backed") < core).alias("falling")
-            judged, totals = loop.save_and_total(state.join(heard, "id"), [falling])
-            state = judged.select("id", F.least(core, "backed").alias("core"))
+            judged, totals = loop.save_and_total(_hear_falls(loop, state), [falling])
+            state = judged.select("id", F.least(core, "backed").alias("core"), "told", "heard")
             if not totals["falling"]:
                 break
             if step % traversal.STEPS_BETWEEN_LEAPS == 0:
-                state = loop.save(_unravel(loop, judged))
+                state = loop.save(state.drop("core").join(_unravel(loop, judged), "id"))
     return nodes.join(state, "id", "left").select("id", or_zero(core).cast("int").alias("core"))
 
 
@@ -128,6 +126,39 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
+def _hear_falls(loop: LinkLoop, state: DataFrame) -> DataFrame:
+    """Pass on each ``core`` that is not yet ``told``, and add the level that is still ``backed``.
+
+    A graph of m edges has at most 2 * sqrt(m) different estimates, which bounds the lists.
+    """
+    fallen = state.where("core != told").drop("heard")
+    moves = "inline(array((told AS core, -1L AS count), (core AS core, 1L AS count)))"
+    total, tallies = F.sum("count").alias("count"), F.collect_list(F.struct("core", "count"))
+    news = (
+        loop.forward.send(fallen)
+        .selectExpr("dst AS id", moves)
+        .where("core > 0")
+        .groupBy("id", "core")
+        .agg(total)
+    )
+    recounted = (
+        state.join(news.groupBy("id").agg(tallies.alias("news")), "id")
+        .selectExpr("id", "core AS own", "inline(concat(heard, news))")
+        .groupBy("id", F.least("core", "own").alias("core"))
+        .agg(total)
+        .where("count > 0")
+        .groupBy("id")
+        .agg(tallies.alias("recount"))
+    )
+    return state.join(recounted, "id", "left").select(
+        "id",
+        "core",
+        F.col("core").alias("told"),
+        F.coalesce("recount", "heard").alias("heard"),
+        F.coalesce(_h_index(F.col("recount")), "core").alias("backed"),
+    )
+
+
 def _h_index(tallies: Column) -> Column:
     """The greatest k such that a list of ``(core, count)`` counts k cores of k or more."""
 
@@ -146,11 +177,10 @@ def _unravel(loop: LinkLoop, judged: DataFrame) -> DataFrame:
     A node with exactly as many backers as its estimate falls as soon as one of them does, so the
     fall spreads like reachability, for which a traversal needs few steps.
     """
-    backing = join_ends(loop.edges, judged.select("id", "core")).where("src_core >= dst_core")
-    spare = backing.groupBy("dst").agg(F.expr("count(*) - max(dst_core) AS spare"))
-    tight = materialize(spare.where("spare = 0"))
-    peers = backing.where("src_core = dst_core")
-    fragile = lookup(peers, tight, ["dst"], "left_semi", skewed_like=loop.edges)
+    backers = "aggregate(heard, 0L, (n, tally) -> n + IF(tally.core >= core, tally.count, 0L))"
+    tight = materialize(judged.where(f"{backers} <= core").select("id", "core"))
+    fragile = join_ends(loop.edges, tight).where("src_core = dst_core")
+    judged = judged.select("id", "core", "backed")
     seeds = judged.withColumn("falls", F.when(F.col("backed") < F.col("core"), 1))
     fallen, _ = traversal.spread_minima(fragile, seeds, [traversal.Flood("falls")])
     return fallen.select("id", F.least(F.col("core") - or_zero("falls"), "backed").alias("core"))

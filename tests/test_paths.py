@@ -24,9 +24,9 @@ def exact_betweenness(graph: SmallGraph) -> dict[int, float]:
     for source in graph.ids:
         hops = graph.hops(source, graph.successors)
         order = sorted(hops, key=hops.get)[1:]
-        parents = {n: {p for p in graph.predecessors[n] if hops.get(p) == hops[n] - 1} for n in order}
-        paths, shares = {source: 1}, Counter()
+        parents, paths, shares = {}, {source: 1}, Counter()
         for node in order:
+            parents[node] = [n for n in graph.predecessors[node] if hops.get(n) == hops[node] - 1]
             paths[node] = sum(paths[parent] for parent in parents[node])
         for node in reversed(order):
             scores[node] += shares[node]

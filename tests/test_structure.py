@@ -10,7 +10,7 @@ from linkloom.operators import cohesion, traversal
 from linkloom.operators.components import bow_tie, strong_components, weak_components
 from linkloom.operators.labels import GOOD, labelled
 from linkloom.operators.traversal import nearest_source, peel_dead_ends
-from linkloom.plans.loop import LinkLoop
+from linkloom.plans.loop import LinkLoop, Links
 from linkloom.queries import structure
 from linkloom.queries.crawl import Crawl
 from tests.brute_force import SmallGraph
@@ -86,6 +86,19 @@ def test_cores(tangle, frequent_leaps):
     assert by_key(cohesion.core_numbers(*tables(graph))) == graph.cores()
 
 
+def test_only_the_nodes_whose_core_has_fallen_send_again(monkeypatch):
+    send, messages = Links.send, []
+
+    def record(links, state):
+        messages.append((sent := send(links, state)).count())
+        return sent
+
+    monkeypatch.setattr(Links, "send", record)
+    graph = SmallGraph(range(34), [*combinations(range(30), 2), *path(range(29, 34))])
+    assert by_key(cohesion.core_numbers(*tables(graph))) == graph.cores()
+    assert messages == [2 * len(graph.edges), 30 + 2, 2, 2]
+
+
 def test_triangles(spark, odd_crawl):
     crawl = Crawl(spark, odd_crawl)
     around = SmallGraph.collect(crawl.nodes, crawl.links).neighbours()
