@@ -22,6 +22,7 @@ _WINDOW, _OVERLAP = 1 << 19, 1 << 12
 
 Occurrences = tuple[np.ndarray, np.ndarray]
 """For each occurrence of a feature, the number of its text and its hash, both as ``uint32``."""
+FeatureCounter = Callable[[pa.Array], "SparseRows"]
 
 
 @dataclass(frozen=True)
@@ -89,24 +90,33 @@ class SparseRows:
         return np.stack(sums, axis=1).astype(np.float64)
 
 
-def in_windows(count: Callable[[pa.Array], SparseRows]) -> Callable[[pa.Array], SparseRows]:
+def in_windows(count: FeatureCounter, uncut: FeatureCounter | None = None) -> FeatureCounter:
     """Let a function that counts features take each very long text in windows.
 
     The windows overlap, and each overlap is subtracted again. That cancels whatever the cuts add
-    and restores whatever they split, so the counts are those of the whole text. Only a word longer
-    than an overlap may count as several.
+    and restores whatever they split, so the counts are those of the whole text. Features that may
+    be longer than an overlap, such as words, are read from the text in one piece: ``uncut`` counts
+    that share of the features.
     """
 
     def count_slice(texts: pa.Array) -> SparseRows:
         if len(texts) > 1 or texts.nbytes <= _WINDOW:
             return count(texts)
         [text], totals = as_strings(texts), np.zeros(BUCKETS)
-        for start in range(0, len(text), _WINDOW):
-            window = count(pa.array([text[start : start + _WINDOW + _OVERLAP]]))
-            totals[window.buckets] += window.values
-            if start:
-                overlap = count(pa.array([text[start : start + _OVERLAP]]))
-                totals[overlap.buckets] -= overlap.values
+
+        def add(counts: SparseRows, times: int) -> None:
+            totals[counts.buckets] += times * counts.values
+
+        starts = range(0, len(text), _WINDOW)
+        windows = [(start, _WINDOW + _OVERLAP, 1) for start in starts]
+        overlaps = [(start, _OVERLAP, -1) for start in starts[1:]]
+        for start, length, sign in windows + overlaps:
+            piece = pa.array([text[start : start + length]])
+            add(count(piece), sign)
+            if uncut:
+                add(uncut(piece), -sign)
+        if uncut:
+            add(uncut(texts), 1)
         buckets = np.flatnonzero(totals > 0).astype(np.int32)
         return SparseRows(offsets_of([len(buckets)]), buckets, totals[buckets].astype(np.float32))
 

@@ -7,6 +7,7 @@ average of its vectors, and a softmax layer tells low quality from high.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from linkloom.llm.arrays import owners_of
 from linkloom.llm.features import (
     BUCKETS,
     FEATURE_SLICE_BYTES,
+    Occurrences,
     SparseRows,
     character_ngrams,
     code_points,
@@ -95,24 +97,25 @@ def score_quality(documents: DataFrame, classifier: QualityClassifier) -> DataFr
     return documents.withColumn("quality_score", scores)
 
 
-@in_windows
+def _word_counts(texts: pa.Array, *others: Occurrences) -> SparseRows:
+    """Each text's words and repeats of words, counted together with any other features."""
+    words = Words.of(texts)
+    text = owners_of(words.offsets, np.uint32)
+    repeats = text[1:][(words.codes[1:] == words.codes[:-1]) & (text[1:] == text[:-1])]
+    occurrences = [(text, words.hashes().astype(np.uint32)), (repeats, np.zeros_like(repeats))]
+    counts = SparseRows.count([*occurrences, *others], len(texts))
+    counts.values[counts.buckets == _REPEAT_BUCKET] *= _REPEAT_WEIGHT
+    return counts
+
+
+@partial(in_windows, uncut=_word_counts)
 def subword_counts(texts: pa.Array) -> SparseRows:
     """Each text's words and character n-grams, with case and signs kept.
 
     An average cannot show that a word repeats the one before it, so all such repeats also count
     as one more feature.
     """
-    words = Words.of(texts)
-    text = owners_of(words.offsets, np.uint32)
-    repeats = text[1:][(words.codes[1:] == words.codes[:-1]) & (text[1:] == text[:-1])]
-    occurrences = [
-        (text, words.hashes().astype(np.uint32)),
-        (repeats, np.zeros_like(repeats)),
-        *character_ngrams(*code_points(as_strings(texts)), _NGRAM_SIZES),
-    ]
-    counts = SparseRows.count(occurrences, len(texts))
-    counts.values[counts.buckets == _REPEAT_BUCKET] *= _REPEAT_WEIGHT
-    return counts
+    return _word_counts(texts, *character_ngrams(*code_points(as_strings(texts)), _NGRAM_SIZES))
 
 
 def _shares(texts: pa.Array) -> SparseRows:

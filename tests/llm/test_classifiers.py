@@ -88,6 +88,15 @@ def test_a_long_text_is_counted_in_windows_also_among_short_ones(monkeypatch, co
     assert max(longest) <= 600
 
 
+@pytest.mark.parametrize("stretch", ["x" * 1700, " " * 1700, f"{'я' * 800} {'я' * 800}"], ids="xsr")
+def test_words_and_gaps_longer_than_a_window_count_as_in_the_whole_text(monkeypatch, stretch):
+    texts = pa.array([f"{prose(1, 40)} again {stretch} again {prose(2, 40)}"])
+    [whole] = subword_counts(texts)
+    monkeypatch.setattr(features, "_WINDOW", 500)
+    monkeypatch.setattr(features, "_OVERLAP", 100)
+    assert np.array_equal(*subword_counts(texts), whole)
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(language_classifier):
     rows = documents(multilingual(range(90)))
     strict = fit_language_classifier(rows, settings=FtrlSettings(l1=1))
