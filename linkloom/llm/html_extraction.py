@@ -1,7 +1,8 @@
 """The main text of web pages, by wrappers that are inferred from each host's own pages.
 
 1. Each page is read once into text blocks and a folded token stream.
-2. A host's distinct streams, its layouts, are aligned into wrappers.
+2. A host's distinct streams, its layouts, are aligned into wrappers. Hosts with too few pages to
+   show a template are aligned together if their markup names the same theme.
 3. Every distinct page adds to the evidence for its wrapper's slots, and the blocks that recur on
    nearly all of them are known as the template's.
 4. Each layout gets a rule that says what to take from its slots, and pages are joined to that.
@@ -29,6 +30,8 @@ from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one, require_fraction
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# The label of an element with a class or an id, and how many of those make a theme recognisable.
+_NAMED_LABEL, _NAMES_PER_THEME = r"<([^ .]+\.[^ ]+)", 3
 _SLICE_BYTES = 1 << 20
 # A layout counts as at least this much of a cohort, which bounds a cohort's layouts as well.
 _LEAST_LAYOUT_BYTES = 1024
@@ -51,7 +54,8 @@ _ALIGNED_DDL = (
 class Extraction:
     """``articles`` has ``(page_id, url, text)``, and ``wrappers`` ``(host, expression, pages)``.
 
-    A wrapper's ``pages`` are the distinct ones with any text that it was inferred from.
+    A wrapper's ``pages`` are the distinct ones with any text that it was inferred from. One that
+    several small hosts share is listed under the first of them.
     """
 
     articles: DataFrame
@@ -72,8 +76,9 @@ def extract_articles(
 
     A block belongs to the template if ``template_share`` of its wrapper's distinct pages, and at
     least ``template_pages``, have it. A host whose distinct streams exceed ``cohort_bytes`` is
-    aligned in several cohorts, each with wrappers of its own. Every page takes part, and one that
-    is alone on its host is judged by itself.
+    aligned in several cohorts, each with wrappers of its own. Every page takes part. Hosts with
+    fewer than ``template_pages`` share their wrappers if their first three named elements agree, as
+    in sites built from one theme. Any other page that is alone on its host is judged by itself.
 
     Null or empty HTML gives an empty text, as does a page without an article; broken markup is read
     as far as it goes. Pages without a host count as one host. Of equally likely articles the first
@@ -87,15 +92,19 @@ def extract_articles(
         outlines = read.select("host", "stream", "layout", _outline()).distinct()
         outlines = scratch.table("outlines", outlines)
         layouts = outlines.groupBy("host", "stream", "layout").agg(F.count("*").alias("pages"))
-        layouts = materialize(_aligned(scratch.table("layouts", layouts), cohort_bytes))
+        layouts = scratch.table("layouts", layouts)
+        layouts = scratch.table("families", _in_families(layouts, template_pages))
+        layouts = materialize(_aligned(layouts, cohort_bytes))
         placed = layouts.select("layout", "wrapper", "fields.field")
         outlines = lookup(outlines.select("layout", "outline"), placed, ["layout"])
         templates = _templates(outlines, layouts, template_share, template_pages)
         templates = scratch.table("templates", templates)
         choices = _choices(layouts, _field_contents(outlines, templates))
         rules = materialize(choices.join(templates, "wrapper").drop("wrapper"))
-    wrappers = layouts.groupBy("host", "wrapper").agg(
-        F.max("expression").alias("expression"), F.sum("pages").alias("pages")
+    wrappers = layouts.groupBy("wrapper").agg(
+        F.min("host").alias("host"),
+        F.max("expression").alias("expression"),
+        F.sum("pages").alias("pages"),
     )
     ruled = lookup(read.select("page_id", "url", "layout", "blocks"), rules, ["layout"], "left")
     return Extraction(ruled.select("page_id", "url", _article()), wrappers.drop("wrapper"))
@@ -124,15 +133,26 @@ def _outline() -> Column:
     return F.transform("blocks", summary).alias("outline")
 
 
+def _in_families(layouts: DataFrame, least_pages: int) -> DataFrame:
+    """Add the ``family`` within which a layout is aligned: its host, or a small host's theme."""
+    sizes = layouts.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    names = F.array_distinct(F.regexp_extract_all("stream", F.lit(_NAMED_LABEL)))
+    is_pooled = (F.col("host_pages") < least_pages) & (F.size(names) >= _NAMES_PER_THEME)
+    # No host has a slash in its name.
+    theme = F.array_join(F.slice(names, 1, _NAMES_PER_THEME), "/")
+    family = F.when(is_pooled, theme).otherwise(F.col("host")).alias("family")
+    return lookup(layouts, sizes, ["host"]).select(*layouts.columns, family)
+
+
 def _aligned(layouts: DataFrame, cohort_bytes: int) -> DataFrame:
     """Add each layout's ``wrapper``, and the wrapper's ``fields`` that its slots fill.
 
     The first layout of a wrapper also has its ``expression``. Layouts without slots are left out.
     """
     size = F.sum(F.greatest(F.octet_length("stream"), F.lit(_LEAST_LAYOUT_BYTES)))
-    counts = layouts.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
-    cohort = F.xxhash64("host", F.pmod(F.xxhash64("layout"), F.col("cohorts"))).alias("cohort")
-    dealt = lookup(layouts, counts, ["host"]).select(cohort, "layout", "stream", "pages")
+    counts = layouts.groupBy("family").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
+    cohort = F.xxhash64("family", F.pmod(F.xxhash64("layout"), F.col("cohorts"))).alias("cohort")
+    dealt = lookup(layouts, counts, ["family"]).select(cohort, "layout", "stream", "pages")
     order = [F.desc("pages"), "stream"]
     return layouts.join(map_many_groups(dealt, ["cohort"], order, _align, _ALIGNED_DDL), "layout")
 

@@ -199,6 +199,16 @@ def test_articles_are_found_with_or_without_telling_names():
     assert by_key(extraction.wrappers.select("host", "pages")) == counts
 
 
+def test_hosts_of_one_page_learn_from_others_of_their_theme():
+    made = [made_up_page("obscure", seed) for seed in range(60)]
+    hosts = [f"lone{n:02}.example" for n in range(30)] + ["large.example"] * 30
+    rows = [(n, f"https://{hosts[n]}/{n}", html) for n, (html, _) in enumerate(made)]
+    extraction = extract_articles(table(rows, PAGES))
+    assert by_key(extraction.articles.drop("url")) == {n: text for n, (_, text) in enumerate(made)}
+    pages = by_key(extraction.wrappers.select("host", "pages"))
+    assert pages == {"lone00.example": 30, "large.example": 30}
+
+
 def test_a_hot_host_is_aligned_in_cohorts(as_if_large):
     rows, expected = made_up_sites(50)
     rows += [(n, *rows[2][1:]) for n in range(1000, 1150)]
