@@ -51,6 +51,20 @@ class Repair:
         listed = runs.select(*_RUN, F.posexplode("edits").alias("step", "row"))
         return listed.select(*_RUN, "step", "row.*")
 
+    def turns(self) -> DataFrame:
+        """The repaired conversations as ``(conv_id, turn, role, text)``, with turns 0, 1, 2, ...
+
+        One that is repaired to nothing has no rows. No text is shuffled unless its conversation
+        was cut, and the runs of such a one pass on only their numbers of turns.
+        """
+        before = F.sum("kept").over(Window.partitionBy("conv_id").orderBy("start")) - F.col("kept")
+        firsts = self.cut.select(*_RUN, F.size(_staying()).alias("kept"))
+        cut = self.cut.join(firsts.select(*_RUN, before.alias("first")), _RUN)
+        runs = self.whole.selectExpr("conv_id", "0L AS first", "edits")
+        runs = runs.unionByName(cut.select(runs.columns))
+        listed = runs.select("conv_id", "first", F.posexplode(_staying()).alias("place", "row"))
+        return listed.selectExpr("conv_id", "first + place AS turn", "row.role", "row.text")
+
     def report(self, conversations: DataFrame | None = None) -> DataFrame:
         """One row for each conversation, and for each further ``conv_id`` of ``conversations``.
 
@@ -289,6 +303,9 @@ def _run_counts() -> list[Column]:
     return [count.alias(name) for count, name in zip((or_zero(gaps), *counts), _COUNTS)]
 
 
+def _staying() -> Column:
+    return F.filter("edits", lambda row: row["edit"] != "D")
+
+
 def _repaired_lines() -> Column:
-    staying = F.filter("edits", lambda row: row["edit"] != "D")
-    return F.transform(staying, lambda row: F.concat(row["role"], F.lit(":"), row["text"]))
+    return F.transform(_staying(), lambda row: F.concat(row["role"], F.lit(":"), row["text"]))

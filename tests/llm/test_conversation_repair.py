@@ -1,7 +1,8 @@
 """Repairs against plain recursion and enumeration. All turns, damaged ones too, are made up."""
 
 import random
-from itertools import product
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -100,6 +101,8 @@ def check(rows, costs=EditCosts(), **options):
     assert by_key(repair.report()) == {c: plain_report(said, costs) for c, said in ordered.items()}
     staying = [(row[0], *row[-2:]) for row in rows_of(repair.edits().where("edit != 'D'"))]
     assert staying == [(c, *t) for c in sorted(ordered) for t in plain_repair(ordered[c], costs)[2]]
+    numbered = ((c, enumerate(said)) for c, said in groupby(staying, itemgetter(0)))
+    assert rows_of(repair.turns()) == [(c, n, *t[1:]) for c, said in numbered for n, t in said]
 
 
 def test_nulls_ties_repeats_and_long_texts():
@@ -123,4 +126,4 @@ def test_more_gaps_than_a_bigint_holds_are_null():
 
 def test_an_empty_table_gives_no_rows():
     repair = repair_conversations(turn_table([]))
-    assert repair.report().collect() == repair.edits().collect() == []
+    assert repair.report().collect() == repair.edits().collect() == repair.turns().collect() == []
