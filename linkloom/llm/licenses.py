@@ -50,7 +50,10 @@ COMMON_NOTICES = (
     Notice("agpl", "affero general public license", 3),
     Notice("apache", "apache license", 2),
     Notice("apache", "apache software license", 2),
-    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "bsd licence"),
+    Notice("bsd", "bsd license"),
+    Notice("bsd", "bsd licensed"),
+    Notice("bsd", "bsd licenses"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc-by", "cc by"),
     Notice("cc-by", "creative commons attribution", 3),

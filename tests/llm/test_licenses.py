@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linkloom.llm.licenses import Notice, NoticeScanner, find_notices
+from linkloom.llm.licenses import COMMON_NOTICES, Notice, NoticeScanner, find_notices
 from tests.llm.corpus import documents, prose, with_clashes
 
 
@@ -80,3 +80,15 @@ def test_a_notice_that_could_not_be_found_is_refused(phrase, edits):
 def test_of_equally_good_inexact_places_that_overlap_the_first_is_listed():
     found = NoticeScanner([Notice("x", "free as free", 1)]).scan(b"free is free us free")["notices"]
     assert [(place["word"], place["edits"]) for place in found] == [(0, 1)]
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("That is a bad license, like the bid license.", []),
+        ("Under the BSD License, a BSD licence; BSD-licensed.", ["bsd"] * 3),
+    ],
+)
+def test_everyday_words_are_not_taken_for_a_short_license_name(text, labels):
+    found = NoticeScanner(COMMON_NOTICES).scan(text.encode())["notices"]
+    assert [place["label"] for place in found] == labels
