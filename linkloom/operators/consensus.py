@@ -10,7 +10,7 @@ likeliest strengths are the one positive solution of::
 ``k(i)`` counts the rankings that hold item i, and its exposure ``D(i)`` sums ``1 / S`` over the
 choices in which it took part (Caron and Doucet, JCGS 21(1), 2012). Both sums are running totals
 along the sorted rankings, so no pairs of items are formed, and rankings and ties of any size are
-cut into even ranges.
+cut into even ranges. A ranking with a weight counts so many times in both sums.
 
 The right-hand side rises with every strength. So if ``(1 + k) / w - D`` lies between a and b for
 all items, with a <= 1 <= b, the solution lies between ``a * w`` and ``b * w``. That proves the
@@ -77,7 +77,13 @@ def as_rankings(vectors: Iterable[DataFrame]) -> DataFrame:
 
 
 def plackett_luce(
-    rankings: DataFrame, items: DataFrame, max_error: float = 1e-3, max_steps: int = 2000
+    rankings: DataFrame,
+    items: DataFrame,
+    max_error: float = 1e-3,
+    max_steps: int = 2000,
+    *,
+    weights: DataFrame | None = None,
+    start: DataFrame | None = None,
 ) -> Consensus:
     """Fit a strength for each distinct ``id`` of ``items`` to ``(ranking, id, score)``.
 
@@ -86,6 +92,10 @@ def plackett_luce(
     and an item that a ranking lists twice has its higher score. One in no ranking has strength 1,
     which is also the mean of all strengths.
 
+    Given ``weights`` as ``(ranking, weight)``, a ranking counts as often as its positive, finite
+    weights add up to, and not at all without one. The fit sets out from ``start``, the
+    ``(id, strength)`` of an earlier one, which may lack items and changes only the steps needed.
+
     The fit ends once its relative error is proved to be within ``max_error``. Long rankings that
     agree throughout drive strengths so far apart that doubles cannot carry the proof; such a fit
     ends when it no longer moves, with a larger ``error_bound``. One that does neither within
@@ -95,16 +105,30 @@ def plackett_luce(
     require_at_least_one(max_steps=max_steps)
     with Scratch(items.sparkSession) as scratch:
         items = scratch.table("items", items.select("id").dropna().distinct())
-        with LinkLoop(_members(rankings, items, scratch), items.count()) as loop:
-            state, bound, steps = _fit(loop, items, max_error, max_steps)
+        with LinkLoop(_members(rankings, items, weights, scratch), items.count()) as loop:
+            state, bound, steps = _fit(loop, _with_start(items, start), max_error, max_steps)
             strength = F.exp(_RESULTS[0]).alias("strength")
             strengths = materialize(state.select("id", "lists", strength))
             loop.release_states()
     return Consensus(strengths, bound, steps)
 
 
-def _members(rankings: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rankings' members as ``src``, in ranges of their order.
+def _positive(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(is_finite(name) & (F.col(name) > 0))
+
+
+def _with_start(items: DataFrame, start: DataFrame | None) -> DataFrame:
+    """The items with the log strength from which they set out, as their newest result."""
+    if start is None:
+        return items.withColumn(_RESULTS[0], F.lit(0.0))
+    logs = _positive(start, "strength").groupBy("id").agg(F.ln(F.max("strength")).alias("log"))
+    return items.join(logs, "id", "left").select("id", or_zero("log").alias(_RESULTS[0]))
+
+
+def _members(
+    rankings: DataFrame, items: DataFrame, weights: DataFrame | None, scratch: Scratch
+) -> DataFrame:
+    """The rankings' members as ``src``, with their ranking's ``weight``, in ranges of their order.
 
     The last member of a group of equal scores stands for the choices of all ``tied`` members. Up to
     it lies the whole group, and from any member on lies that one, so running totals ignore ties.
@@ -112,6 +136,13 @@ def _members(rankings: DataFrame, items: DataFrame, scratch: Scratch) -> DataFra
     usable = rankings.where(F.col("ranking").isNotNull() & is_finite("score"))
     best = usable.groupBy("ranking", "id").agg(F.max("score").alias("score"))
     members = scratch.table("members", lookup(best, items, ["id"], skewed_like=usable))
+    if weights is None:
+        members = members.withColumn("weight", F.lit(1.0))
+    else:
+        summed = F.sum("weight").cast("double").alias("weight")
+        weights = _positive(weights, "weight").groupBy("ranking").agg(summed)
+        members = lookup(members, scratch.table("weights", weights), ["ranking"])
+        members = scratch.table("members", members)
     groups = members.groupBy("ranking", "score")
     closing = groups.agg(F.max("id").alias("id"), F.count("*").alias("tied")).drop("score")
     marked = members.join(closing, ["ranking", "id"], "left").fillna({"tied": 0})
@@ -124,9 +155,9 @@ def _members(rankings: DataFrame, items: DataFrame, scratch: Scratch) -> DataFra
 def _fit(
     loop: LinkLoop, items: DataFrame, max_error: float, max_steps: int
 ) -> tuple[DataFrame, float, int]:
-    listed = items.join(loop.forward.totals(F.count("*").alias("lists")), "id", "left")
-    history = (F.lit(0.0).alias(name) for name in (*_RESULTS, *_MOVES))
-    state = loop.save(listed.select("id", or_zero("lists").cast("int").alias("lists"), *history))
+    counts = loop.forward.totals(F.expr("int(count(*)) AS lists"), F.sum("weight").alias("wins"))
+    listed = items.join(counts, "id", "left").fillna({"lists": 0, "wins": 0.0})
+    state = loop.save(listed.withColumns(dict.fromkeys([*_RESULTS[1:], *_MOVES], F.lit(0.0))))
     newest, previous = np.eye(len(_RESULTS))[:2]
     mixture, known, best_fit = newest, 0, -math.inf
     for step in range(1, max_steps + 1):
@@ -158,15 +189,15 @@ def _step(
     members = loop.forward.send(state.select("id", "trial"))
     choices = totals_over_ranges(members, _WEAKEST_FIRST, {"rivals": "trial"}, ["ranking"])
     choices, chosen_from = loop.save_and_total(
-        choices.select(RANGE, "ranking", *_WEAKEST_FIRST, "tied", "rivals"),
-        [F.expr("nvl(sum(tied * ln(rivals)), 0) AS log_rivals")],
+        choices.selectExpr(RANGE, "ranking", *_WEAKEST_FIRST, "tied * weight AS made", "rivals"),
+        [F.expr("nvl(sum(made * ln(rivals)), 0) AS log_rivals")],
         name="choices",
     )
-    hazards = {"exposure": F.col("tied") / F.col("rivals")}
+    hazards = {"exposure": F.col("made") / F.col("rivals")}
     exposures = totals_over_ranges(choices, _WEAKEST_FIRST, hazards, ["ranking"], backward=True)
     exposures = exposures.groupBy("id").agg(F.sum("exposure").alias("exposure"))
 
-    result = F.log1p("lists") - F.log1p("exposure")
+    result = F.log1p("wins") - F.log1p("exposure")
     stepped = (
         state.drop("exposure")
         .join(exposures, "id", "left")
@@ -174,10 +205,10 @@ def _step(
         .withColumns(pushed(result, _RESULTS) | pushed(result - F.ln("trial"), _MOVES))
     )
     figures = {
-        "fit": "sum((1 + lists) * ln(trial) - trial)",
+        "fit": "sum((1 + wins) * ln(trial) - trial)",
         "moved": f"max(abs({_MOVES[0]}))",
-        "slack": "max(abs((1 + lists) / trial - exposure - 1))",
+        "slack": "max(abs((1 + wins) / trial - exposure - 1))",
     }
     named = [F.expr(f"nvl({figure}, 0) AS {name}") for name, figure in figures.items()]
-    state, totals = loop.save_and_total(stepped, [*named, *gram_aggregates(_MOVES, "1 + lists")])
+    state, totals = loop.save_and_total(stepped, [*named, *gram_aggregates(_MOVES, "1 + wins")])
     return state, totals | {"fit": totals["fit"] - chosen_from["log_rivals"]}

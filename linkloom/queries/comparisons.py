@@ -1,7 +1,10 @@
 """Reconciling sources that disagree: several rankings of the pages, and several crawls of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkloom.jobs.consensus import refresh_consensus
+from linkloom.operators.agreement import pairwise_agreement
 from linkloom.operators.consensus import as_rankings, plackett_luce
 from linkloom.operators.edges import usable_writes
 from linkloom.operators.lines import parse_lines, valid_lines
@@ -11,38 +14,82 @@ from linkloom.operators.reports import relative_score
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
 from linkloom.queries import sql
-from linkloom.queries.crawl import BLOCKS, Crawl, report_ranks
+from linkloom.queries.crawl import BLOCKS, Crawl, output_folder, report_ranks
 
 _CRAWLS = ("edges", "tiles", "lines")
 _LINK = ("src", "dst")
 
+_PAGE_RANKINGS = f"""{sql.GRAPH}, {sql.VECTORS},
+{sql.ranking("ranks", "links", 10)},
+members AS MATERIALIZED (
+    SELECT 'links' AS list, id, round({sql.NODE_COUNT} * rank, 6) AS score, 1e0 AS vote FROM ranks
+    UNION ALL
+    SELECT *, 1e0 FROM vectors WHERE vector_name IN ('visits', 'score_a', 'score_b')
+        AND id IN (SELECT id FROM graph_nodes))"""
+
+_STRENGTHS = """fit(step, id, lists, strength) AS (
+    SELECT 0, id, 0, 1e0 FROM graph_nodes
+    UNION ALL
+    SELECT max(step) + 1, id, count(*)::INT, (1 + sum(vote)) / (1 + sum(exposure))
+    FROM (SELECT *, sum(vote / rivals) OVER (PARTITION BY list ORDER BY score DESC) AS exposure
+          FROM (SELECT *, sum(strength) OVER (PARTITION BY list ORDER BY score) AS rivals
+                FROM members JOIN fit USING (id) WHERE step < 200))
+    GROUP BY id)
+SELECT DISTINCT ON (id) id, lists, strength FROM fit ORDER BY step DESC"""
+
 
 def rank_aggregation(spark: SparkSession, folder: str) -> DataFrame:
     """One consensus ranking from PageRank, visits and two outside ratings, within 0.1%."""
     crawl = Crawl(spark, folder)
-    score = relative_score("rank", crawl.nodes.count()).alias("value")
-    by_links = report_ranks(crawl.links, crawl.nodes).select("id", score)
-    rankings = as_rankings([by_links, *map(crawl.vector, ("visits", "score_a", "score_b"))])
+    rankings = as_rankings(_page_rankings(crawl).values())
     return plackett_luce(rankings, crawl.nodes, max_error=0.001).ranked()
 
 
 # The strengths that ``rank_aggregation`` approximates, by many plain steps.
-CONSENSUS_STRENGTHS_SQL = f"""WITH RECURSIVE {sql.GRAPH}, {sql.VECTORS},
-{sql.ranking("ranks", "links", 10)},
+CONSENSUS_STRENGTHS_SQL = f"WITH RECURSIVE {_PAGE_RANKINGS}, {_STRENGTHS}"
+
+
+def rank_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of pages each two of PageRank, two outside ratings and visits order alike."""
+    crawl = Crawl(spark, folder)
+    pages, rankings = NodeSet(crawl.nodes), _page_rankings(crawl)
+    return pairwise_agreement({name: pages.keep(rows, ["id"]) for name, rows in rankings.items()})
+
+
+RANK_AGREEMENT_SQL = f"""WITH RECURSIVE {_PAGE_RANKINGS},
+shared AS MATERIALIZED (
+    SELECT a.list AS ranking_a, b.list AS ranking_b, a.id, a.score AS x, b.score AS y
+    FROM members a JOIN members b ON a.id = b.id AND a.list < b.list),
+pairs AS (
+    SELECT ranking_a, ranking_b, p.id = q.id AS is_self,
+        sign(p.x - q.x) AS by_x, sign(p.y - q.y) AS by_y
+    FROM shared p JOIN shared q USING (ranking_a, ranking_b) WHERE p.id <= q.id)
+SELECT ranking_a, ranking_b, count(*) FILTER (is_self) AS items,
+    count(*) FILTER (by_x * by_y > 0) AS concordant,
+    count(*) FILTER (by_x * by_y < 0) AS discordant,
+    (concordant - discordant) / nullif(sqrt(sum(abs(by_x)) * sum(abs(by_y))), 0) AS tau
+FROM pairs GROUP BY ranking_a, ranking_b"""
+
+
+def link_preferences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rank pages by how strongly their sources favour them over their other targets, within 0.1%.
+
+    Each page orders its targets by link weight, and has one vote to spread over them, so a page of
+    countless links cannot outvote the others. A rerun into one ``output`` starts from its result.
+    """
+    crawl = Crawl(spark, folder)
+    links = crawl.links.where("src != dst")
+    rankings = materialize(links.selectExpr("src AS ranking", "dst AS id", "weight AS score"))
+    votes = rankings.groupBy("ranking").agg((1 / F.count("*")).alias("weight"))
+    return refresh_consensus(rankings, crawl.nodes, output_folder(spark, output), votes, 0.001)
+
+
+# The strengths that ``link_preferences`` approximates, by many plain steps.
+PREFERENCE_STRENGTHS_SQL = f"""WITH RECURSIVE {sql.GRAPH},
 members AS MATERIALIZED (
-    SELECT 'links' AS list, id, round({sql.NODE_COUNT} * rank, 6) AS score FROM ranks
-    UNION ALL
-    FROM vectors WHERE vector_name IN ('visits', 'score_a', 'score_b')
-        AND id IN (SELECT id FROM graph_nodes)),
-fit(step, id, lists, strength) AS (
-    SELECT 0, id, 0, 1e0 FROM graph_nodes
-    UNION ALL
-    SELECT max(step) + 1, id, count(*)::INT, (1 + count(*)) / (1 + sum(exposure))
-    FROM (SELECT *, sum(1 / rivals) OVER (PARTITION BY list ORDER BY score DESC) AS exposure
-          FROM (SELECT *, sum(strength) OVER (PARTITION BY list ORDER BY score) AS rivals
-                FROM members JOIN fit USING (id) WHERE step < 200))
-    GROUP BY id)
-SELECT id, lists, strength FROM fit WHERE step = 200"""
+    SELECT src AS list, dst AS id, weight AS score, 1 / count(*) OVER (PARTITION BY src) AS vote
+    FROM links WHERE src <> dst),
+{_STRENGTHS}"""
 
 
 def crawl_overlap_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +119,14 @@ FROM parts JOIN graph_nodes ON id = src
 WHERE site_id IS NOT NULL AND dst IN (SELECT id FROM graph_nodes) GROUP BY site_id"""
 
 
+def _page_rankings(crawl: Crawl) -> dict[str, DataFrame]:
+    """The pages' scores by their links, by two outside ratings and by visits, in order of name."""
+    score = relative_score("rank", crawl.nodes.count()).alias("value")
+    by_links = report_ranks(crawl.links, crawl.nodes).select("id", score)
+    stored = {name: crawl.vector(name) for name in ("score_a", "score_b", "visits")}
+    return {"links": by_links, **stored}
+
+
 def _sited_links(crawl: Crawl) -> DataFrame:
     """The links between nodes that each crawl gives, repeats included, with their source's site."""
     found = (

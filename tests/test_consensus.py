@@ -6,10 +6,12 @@ import random
 import numpy as np
 import pytest
 
+from linkloom.jobs.consensus import refresh_consensus
 from linkloom.operators.consensus import plackett_luce
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import RANGE
-from linkloom.queries.comparisons import CONSENSUS_STRENGTHS_SQL, rank_aggregation
+from linkloom.queries import comparisons
+from linkloom.sources.published import PublishedTable
 from tests.support import by_key, node_table, run_sql, table
 
 RANKINGS = "ranking string, id bigint, score double"
@@ -77,9 +79,47 @@ def test_no_rankings_no_items_and_too_few_steps():
         plackett_luce(rankings, node_table([1, 2]), max_steps=1)
 
 
-def test_the_consensus_of_a_crawl(spark, odd_crawl):
-    found = rank_aggregation(spark, odd_crawl).toPandas().sort_values("position")
-    exact = run_sql(CONSENSUS_STRENGTHS_SQL, odd_crawl).to_pandas().set_index("id")
+def test_a_weight_counts_like_so_many_copies_from_any_start():
+    rankings = {"a": {0: 3, 1: 2, 2: 2}, "b": {2: 9, 1: 4, 3: 1}, "c": {3: 2, 0: 1}, "d": {4: 1}}
+    rows = [(name, *entry) for name, ranking in rankings.items() for entry in ranking.items()]
+    weights = [("a", 2), ("a", 1), ("a", math.nan), ("b", 1), ("b", -5), ("c", 0), (None, 1)]
+    start = [(0, 0.01), (0, 0.02), (1, 40), (2, 0), (3, math.inf), (4, 7), (99, 2), (None, 2)]
+    fit = plackett_luce(
+        table(rows, RANKINGS),
+        node_table(range(5)),
+        weights=table(weights, "ranking string, weight double"),
+        start=table(start, "id bigint, strength double"),
+    )
+    exact = dense_strengths([rankings[name] for name in "aaab"], 5)
+    assert by_key(fit.strengths) == {
+        n: (lists, pytest.approx(exact[n], rel=1e-3)) for n, lists in enumerate([1, 2, 2, 1, 0])
+    }
+
+
+def test_a_refresh_sets_out_from_the_published_strengths(spark, tmp_path):
+    def refresh(rankings, count):
+        rows = [(f"r{n}", *entry) for n, some in enumerate(rankings) for entry in some.items()]
+        found = refresh_consensus(table(rows, RANKINGS), node_table(range(count)), str(tmp_path))
+        exact = dict(enumerate(dense_strengths(rankings, count)))
+        assert by_key(found.select("id", "strength")) == pytest.approx(exact, rel=1e-3)
+        return PublishedTable(spark, str(tmp_path)).manifest().notes["iterations"]
+
+    rankings = [{n: n for n in range(30)}, {n: n // 4 for n in range(0, 30, 2)}]
+    from_nothing = refresh(rankings, 30)
+    assert refresh([*rankings, {30: 1, 31: 2}], 32) < from_nothing
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (comparisons.rank_aggregation, comparisons.CONSENSUS_STRENGTHS_SQL),
+        (comparisons.link_preferences, comparisons.PREFERENCE_STRENGTHS_SQL),
+    ],
+    ids=["page rankings", "link weights"],
+)
+def test_the_consensus_of_a_crawl(spark, odd_crawl, query, statement):
+    found = query(spark, odd_crawl).toPandas().sort_values("position")
+    exact = run_sql(statement, odd_crawl).to_pandas().set_index("id")
     assert list(found.dtypes) == ["int64", "int32", "float64", "int64"]
     assert list(found["position"]) == list(range(1, len(exact) + 1))
     assert found.equals(found.sort_values(["strength", "id"], ascending=[False, True]))
