@@ -49,15 +49,26 @@ class PageActivity(StreamJob):
 
         Spark keeps the state of the last ``spark.sql.streaming.minBatchesToRetain`` batches.
         """
+        chosen = {} if batch_id is None else {"batchId": batch_id}
+        return self._state(**chosen).select("key.dst", "value.*")
+
+    def updates(self, first_batch: int) -> DataFrame:
+        """The ``batch_id`` and the new totals of each page that a batch from this one on changed.
+
+        This reads only what those batches saved, so a copy of the totals can be kept current
+        without reading all pages. ``first_batch`` must have run, and must still be retained.
+        """
+        changed = self._state(readChangeFeed=True, changeStartBatchId=first_batch)
+        return changed.select("batch_id", "key.dst", "value.*")
+
+    def _state(self, **options) -> DataFrame:
         operators = self.spark.read.load(self.checkpoint, "state-metadata")
         aggregation = operators.where("operatorName = 'stateStoreSave'").first()
-        state = self.spark.read.format("statestore").option("operatorId", aggregation.operatorId)
-        if batch_id is not None:
-            state = state.option("batchId", batch_id)
+        reader = self.spark.read.options(operatorId=aggregation.operatorId, **options)
         # The stored value has a field for each aggregate, in their order.
         totals = StructType.fromDDL(f"{_TALLY}, first_at timestamp, last_at timestamp")
-        named = state.load(self.checkpoint).withColumn("value", F.col("value").cast(totals))
-        return named.select("key.dst", "value.*")
+        state = reader.load(self.checkpoint, "statestore")
+        return state.withColumn("value", F.col("value").cast(totals))
 
 
 class DailyInlinks(TableJob):

@@ -117,6 +117,8 @@ def test_running_totals_survive_restarts_in_the_state_store_alone(spark, tmp_pat
     job = deliver(PageActivity(spark, tmp_path / "job"), [*first, change(3, 1, 7, -0.5, -9)])
     assert totals(job.result()) == {7: (2, 0, 1.5, -9, 5), 8: (0, 1, 0, 6, 6)}
     assert totals(job.result(batch_id=0))[7] == (1, 0, 2, 5, 5)
+    assert rows_of(job.updates(0).select("batch_id", "dst")) == [(0, 7), (0, 8), (1, 7)]
+    assert totals(job.updates(1).drop("batch_id")) == {7: (2, 0, 1.5, -9, 5)}
     assert [entry.name for entry in (tmp_path / "job").iterdir()] == ["checkpoint"]
     assert list(tmp_path.glob("job/checkpoint/state/*/*/2.changelog"))
     assert spark.conf.getAll == settings
