@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import MICROS_PER_SECOND
 from linkloom.plans.ordering import running_totals, with_latest, with_next
-from linkloom.plans.scratch import Scratch, materialize
+from linkloom.plans.scratch import Scratch, leaves_only_its_result, materialize
 from linkloom.plans.skew import lookup
 from linkloom.validation import require_at_least_one
 
 _POINTS_PER_BIN = 32
 # An interval's bins are listed this many at a time, so that no list grows with the input.
 _BINS_AT_ONCE = 4096
+# The sides of an event that each direction looks to, the preferred one first.
+_SIDES = {"backward": ["_earlier"], "forward": ["_later"], "nearest": ["_earlier", "_later"]}
 
 
 def as_of_join(
@@ -50,6 +52,44 @@ def as_of_join(
     return answered.select(*keys, "_event.*", *values).select(*events.columns, *added)
 
 
+@leaves_only_its_result
+def nearest_join(
+    events: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    happened: str,
+    direction: str = "nearest",
+    max_seconds: int | None = None,
+) -> DataFrame:
+    """Give each event the other columns of its key's ``history`` row that ``happened`` closest.
+
+    Both times are timestamps. ``direction`` is ``backward``, ``forward`` or ``nearest``, and each
+    takes in the event's own instant. The columns are null if no row lies within ``max_seconds``. Of
+    two rows equally far away the earlier counts, and of rows that tie in time the greatest. Every
+    event stays, and a row of either side with a null key or time matches nothing.
+    """
+    if direction not in _SIDES:
+        raise ValueError(f"direction must be one of {list(_SIDES)}, got {direction!r}")
+    if max_seconds is not None and not max_seconds >= 0:
+        raise ValueError(f"max_seconds must not be negative, got {max_seconds}")
+    added, joined, candidates = _added_columns(events, history, keys), events, []
+    for preference, side in enumerate(_SIDES[direction]):
+        now, then = F.unix_micros(at), F.unix_micros(happened)
+        if side == "_later":
+            now, then = F.bitwise_not(now), F.bitwise_not(then)
+        known = history.select(*keys, then.alias("_then"), F.struct(*added).alias(side))
+        asking, known = joined.withColumn("_now", now), known.dropna(subset="_then")
+        joined = as_of_join(asking, known, keys, "_now", "_then")
+        gap = F.col("_now").cast("decimal(20)") - F.col("_then")
+        joined, gap = joined.withColumn(f"{side}_by", gap).drop("_then"), F.col(f"{side}_by")
+        is_near = gap.isNotNull() if max_seconds is None else gap <= max_seconds * MICROS_PER_SECOND
+        found = gap.alias("gap"), F.lit(preference).alias("preference"), F.col(side).alias("row")
+        candidates.append(F.when(is_near, F.struct(*found)))
+    closest = F.array_min(F.array(*candidates))["row"]
+    return joined.select(*events.columns, *(closest[name].alias(name) for name in added))
+
+
 def interval_join(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:

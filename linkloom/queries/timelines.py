@@ -1,13 +1,17 @@
 """The crawl's links over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.operators.changes import link_versions
 from linkloom.operators.cube import link_cube
 from linkloom.operators.edges import latest_weights, usable_writes
+from linkloom.operators.labels import GOOD, SPAM
 from linkloom.operators.node_set import NodeSet
-from linkloom.operators.temporal import as_of_join, interval_join, trailing_counts
+from linkloom.operators.periods import merge_periods, overlap_join
+from linkloom.operators.temporal import as_of_join, interval_join, nearest_join, trailing_counts
 from linkloom.plans.scratch import materialize
+from linkloom.plans.skew import lookup
 from linkloom.queries import sql
 from linkloom.queries.crawl import Crawl
 
@@ -66,6 +70,75 @@ SELECT reviews.*, dst, now AS weight, valid_from, valid_to FROM reviews JOIN ver
 WHERE valid_from <= reviewed_at AND coalesce(reviewed_at < valid_to, true)"""
 
 
+def sightings_by_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crawled link with the judgement of its target closest in time, if within 30 days."""
+    crawl = Crawl(spark, folder)
+    sightings = usable_writes(crawl.log).dropna(subset="seen_at").distinct()
+    reviews = crawl.table("node_reviews").withColumnRenamed("node_id", "dst")
+    judged = reviews.where(F.col("verdict").isin(GOOD, SPAM))
+    return nearest_join(sightings, judged, ["dst"], "seen_at", "reviewed_at", "nearest", 30 * 86400)
+
+
+SIGHTINGS_BY_REVIEW_SQL = f"""WITH {_SIGHTINGS},
+reviews AS (
+    SELECT review_id, node_id, verdict, make_timestamp(epoch_us(reviewed_at)) AS reviewed_at
+    FROM node_reviews WHERE verdict IN ('good', 'spam'))
+SELECT DISTINCT ON (seq) sightings.*, review_id, verdict, reviewed_at
+FROM sightings LEFT JOIN reviews
+    ON node_id = dst AND abs(epoch_us(reviewed_at) - epoch_us(seen_at)) <= 2592000000000
+ORDER BY abs(epoch_us(reviewed_at) - epoch_us(seen_at)), reviewed_at, review_id DESC"""
+
+
+def mutual_link_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which two pages linked to each other, a sign of link exchanges."""
+    crawl = Crawl(spark, folder)
+    versions = materialize(link_versions(crawl.matrix, crawl.table("edge_changes")))
+    there = versions.where("src < dst").select(*_PAIR, "weight", *_PERIOD)
+    back = versions.where("src > dst").select("dst", "src", "weight", *_PERIOD)
+    back = back.toDF(*_PAIR, "back_weight", "back_from", "back_to")
+    # Most links are never returned, and need no time line.
+    mutual = materialize(there.select(_PAIR).intersect(back.select(_PAIR)))
+    there, back = (lookup(side, mutual, _PAIR, "left_semi") for side in (there, back))
+    return overlap_join(there, back, _PAIR, _PERIOD, ("back_from", "back_to")).selectExpr(
+        *(*_PAIR, "weight", "back_weight"),
+        "greatest(valid_from, back_from) AS valid_from",
+        "least(valid_to, back_to) AS valid_to",
+    )
+
+
+MUTUAL_LINK_PERIODS_SQL = f"""WITH {sql.LINK_VERSIONS}
+SELECT a.src, a.dst, a.weight, b.weight AS back_weight,
+    greatest(a.valid_from, b.valid_from) AS valid_from, least(a.valid_to, b.valid_to) AS valid_to
+FROM link_versions a JOIN link_versions b ON a.src = b.dst AND a.dst = b.src AND a.src < a.dst
+WHERE coalesce(a.valid_from < b.valid_to, true) AND coalesce(b.valid_from < a.valid_to, true)"""
+
+
+def linked_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which other pages linked to each page; between them it was an orphan."""
+    crawl = Crawl(spark, folder)
+    versions = link_versions(crawl.matrix, crawl.table("edge_changes"))
+    merged = merge_periods(versions.where("src != dst"), ["dst"], _PERIOD)
+    return merged.withColumnsRenamed({"periods": "versions", "peak": "most_inlinks"})
+
+
+LINKED_PERIODS_SQL = f"""WITH {sql.LINK_VERSIONS},
+spans AS (
+    SELECT src, dst, coalesce(valid_from, '-infinity') AS since,
+        coalesce(valid_to, 'infinity') AS until
+    FROM link_versions WHERE src <> dst),
+marked AS (
+    SELECT *, coalesce(since > max(until) OVER (PARTITION BY dst ORDER BY since, src
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens,
+        (SELECT count(*) FROM spans o
+         WHERE o.dst = s.dst AND o.since <= s.since AND s.since < o.until) AS inlinks
+    FROM spans s),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY dst ORDER BY since, src) AS stretch FROM marked)
+SELECT dst, nullif(min(since), '-infinity') AS valid_from,
+    nullif(max(until), 'infinity') AS valid_to, count(*) AS versions, max(inlinks) AS most_inlinks
+FROM numbered GROUP BY dst, stretch"""
+
+
 def trailing_inlinks(spark: SparkSession, folder: str) -> DataFrame:
     """Whenever a link to a page is crawled, its in-links and their sources of the last week."""
     sightings = usable_writes(Crawl(spark, folder).log).drop("weight").distinct()

@@ -61,10 +61,13 @@ def test_with_hot_keys_salted(spark, odd_crawl, as_if_large, name):
         "graph_summary",
         "l1_residual",
         "link_versions_as_of",
+        "linked_periods",
         "matrix_blocks_upsert",
         "matrix_market_round_trip",
+        "mutual_link_periods",
         "pagerank_by_month",
         "pagerank_step",
+        "sightings_by_review",
         "stream_link_bursts",
         "stream_out_weights",
         "stream_page_activity",

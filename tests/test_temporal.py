@@ -2,12 +2,14 @@
 
 import math
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators import temporal
-from linkloom.operators.temporal import as_of_join, interval_join, trailing_counts
+from linkloom.operators.periods import merge_periods, overlap_join
+from linkloom.operators.temporal import as_of_join, interval_join, nearest_join, trailing_counts
 from tests.support import by_key, rows_of, table
 
 POINTS, INTERVALS = "n int, key int, at int", "key int, since int, until int, label int"
@@ -69,6 +71,58 @@ def test_a_point_meets_every_interval_that_holds_it(as_if_large, monkeypatch):
     assert rows_of(interval_join(*sides, ["key"], "at", "since", "until")) == in_order(expected)
 
 
+@pytest.mark.parametrize("direction, limit", [("nearest", 4), ("forward", None), ("backward", 0)])
+def test_an_event_gets_the_closest_row_within_the_limit(as_if_large, direction, limit):
+    points, intervals = points_and_intervals(3)
+    reach, expected = math.inf if limit is None else limit, []
+    back, ahead = (0 if direction == side else reach for side in ("forward", "backward"))
+    for n, key, at in points:
+        near = [
+            (abs(since - at), since, -label)
+            for other, since, _, label in intervals
+            if None not in (key, at, since) and key == other and -back <= since - at <= ahead
+        ]
+        expected.append((n, key, at, *((min(near)[1], -min(near)[2]) if near else (None, None))))
+    events = table(points, POINTS).withColumn("at", F.timestamp_seconds("at"))
+    history = table(intervals, INTERVALS).withColumn("since", F.timestamp_seconds("since"))
+    joined = nearest_join(events, history.drop("until"), ["key"], "at", "since", direction, limit)
+    in_seconds = joined.withColumns({name: F.unix_seconds(name) for name in ("at", "since")})
+    assert rows_of(in_seconds) == in_order(expected)
+
+
+@pytest.mark.parametrize("direction, limit", [("sideways", 1), ("nearest", -1)])
+def test_a_nearest_join_refuses_bad_parameters(direction, limit):
+    with pytest.raises(ValueError, match="must"):
+        nearest_join(table([], POINTS), table([], INTERVALS), [], "at", "since", direction, limit)
+
+
+def instants(interval: tuple) -> set[tuple]:
+    """The keys and times that an interval holds. Only open ends reach -1 and 60."""
+    return {(interval[0], at) for at in range(-1, 61) if holds((0, interval[0], at), interval)}
+
+
+def test_periods_that_share_an_instant_meet_once(as_if_large):
+    left, right = (points_and_intervals(seed)[1] + [(1, None, None, -1)] for seed in (4, 5))
+    sides = table(left, INTERVALS), table(right, "key int, start int, stop int, tag int")
+    joined = overlap_join(*sides, ["key"], ("since", "until"), ("start", "stop"))
+    expected = [(*a, *b[1:]) for a in left for b in right if instants(a) & instants(b)]
+    assert rows_of(joined) == in_order(expected)
+
+
+def test_periods_merge_where_they_overlap_or_touch(as_if_large):
+    starts = random.Random(6).choices(range(58), k=40)
+    intervals = points_and_intervals(6)[1] + [(0, at, at + 1 + at % 2, 0) for at in starts]
+    covers, expected = list(map(instants, intervals)), []
+    for key in {interval[0] for interval in intervals}:
+        held = {at: sum((key, at) in cover for cover in covers) for at in range(-1, 61)}
+        for run in (list(run) for on, run in groupby(held, lambda at: held[at] > 0) if on):
+            ends = (None if at in (-1, 61) else at for at in (run[0], run[-1] + 1))
+            count = sum(any((key, at) in cover for at in run) for cover in covers)
+            expected.append((key, *ends, count, max(map(held.get, run))))
+    merged = merge_periods(table(intervals, INTERVALS), ["key"], ("since", "until"))
+    assert rows_of(merged) == in_order(expected) and sum(row[0] == 0 for row in expected) > 5
+
+
 def test_empty_sides_and_clashing_columns():
     point, nothing = table([(0, 1, 2)], POINTS), table([], INTERVALS)
     assert rows_of(as_of_join(point, nothing, ["key"], "at", "since")) == [(0, 1, 2, *[None] * 3)]
