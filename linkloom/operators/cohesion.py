@@ -1,22 +1,29 @@
 """How tightly pages are knit together: triangles, cores and co-citation. Self-loops are ignored."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions import core_levels
 from linkloom.functions.numeric import or_zero
 from linkloom.operators import traversal
 from linkloom.operators.edges import join_ends
 from linkloom.operators.matrix import both_ways
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import top_per_group
-from linkloom.plans.scratch import leaves_only_its_result, materialize
+from linkloom.plans.scratch import intermediates, leaves_only_its_result, materialize
 from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import lookup
+from linkloom.plans.stripes import Stripes, receive, unpack, worth_packing
 from linkloom.validation import require_at_least_one
 
+logger = logging.getLogger(__name__)
+
 _TARGETS_PER_BLOCK = 500
+# So many falling nodes, or one for so many edges, may be just the ends of long chains.
+_THIN_FRONT = 10_000
 _TALLIES = "array<struct<core bigint, count bigint>>"
 
 
@@ -52,22 +59,12 @@ def core_numbers(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Estimates start at the degree and fall to the greatest k that k neighbours still reach. See
     Montresor et al., "Distributed k-Core Decomposition", IEEE TPDS 24(2), 2013. Each node remembers
     how many neighbours stand at each level up to its own, so only a node that has just fallen
-    sends anything, and only its neighbours count again.
+    sends anything, and only its neighbours count again. The steps grow in number with the graph, so
+    a large one is packed into stripes, where a step that changes little costs little.
     """
-    core = F.col("core")
-    falling = F.count_if(F.col("backed") < core).alias("falling")
     with LinkLoop(_neighbours(edges)) as loop:
-        state = loop.save(loop.forward.totals(F.count("*").alias("core"))).withColumns(
-            {"told": F.lit(0).cast("bigint"), "heard": F.array().cast(_TALLIES)}
-        )
-        for step in count(1):
-            judged, totals = loop.save_and_total(_hear_falls(loop, state), [falling])
-            state = judged.select("id", F.least(core, "backed").alias("core"), "told", "heard")
-            if not totals["falling"]:
-                break
-            if step % traversal.STEPS_BETWEEN_LEAPS == 0:
-                state = loop.save(state.drop("core").join(_unravel(loop, judged), "id"))
-    return nodes.join(state, "id", "left").select("id", or_zero(core).cast("int").alias("core"))
+        cores = _striped_cores(loop) if worth_packing(loop) else _cores(loop)
+    return nodes.join(cores, "id", "left").select("id", or_zero("core").cast("int").alias("core"))
 
 
 @leaves_only_its_result
@@ -126,6 +123,52 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
+def _cores(loop: LinkLoop) -> DataFrame:
+    """The settled estimates, with a row for each node throughout."""
+    core = F.col("core")
+    falling = F.count_if(F.col("backed") < core).alias("falling")
+    state = loop.save(loop.forward.totals(F.count("*").alias("core"))).withColumns(
+        {"told": F.lit(0).cast("bigint"), "heard": F.array().cast(_TALLIES)}
+    )
+    for step in count(1):
+        judged, totals = loop.save_and_total(_hear_falls(loop, state), [falling])
+        state = judged.select("id", F.least(core, "backed").alias("core"), "told", "heard")
+        if not totals["falling"]:
+            return state
+        if step % traversal.STEPS_BETWEEN_LEAPS == 0:
+            state = loop.save(state.drop("core").join(_unravel(loop, judged), "id"))
+
+
+def _striped_cores(loop: LinkLoop) -> DataFrame:
+    """The same estimates from packed stripes. It leaps only once few nodes fall in each step."""
+    stripes = Stripes(loop)
+    tiles, thin = stripes.tiles(), max(_THIN_FRONT, loop.edge_count / _THIN_FRONT)
+    state, (falling,) = receive(loop, stripes.pack(_degrees(loop.edges)), None, core_levels.start)
+    thin_steps = 0
+    while falling:
+        if thin_steps == traversal.STEPS_BETWEEN_LEAPS:
+            state, thin_steps = _unravel_stripes(loop, stripes, state), 0
+        news = tiles.send(state, core_levels.tell)
+        state, (falling,) = receive(loop, state, news, core_levels.hear)
+        logger.info("%d core estimates fell", falling)
+        thin_steps = thin_steps + 1 if falling <= thin else 0
+    return unpack(state, "id bigint, core bigint")
+
+
+def _unravel_stripes(loop: LinkLoop, stripes: Stripes, state: DataFrame) -> DataFrame:
+    """Like ``_unravel``, among only the levels from which some node has just fallen."""
+    judged = unpack(state, "id bigint, told bigint, backers bigint")
+    with intermediates():
+        tight = materialize(judged.where("backers <= told"))
+        levels = tight.where("backers < told").select("told").distinct()
+        tight = materialize(tight.join(F.broadcast(levels), "told"))
+        fragile = join_ends(loop.edges, tight.select("id", "told")).where("src_told = dst_told")
+        seeds = tight.selectExpr("id", "IF(backers < told, 1, NULL) AS falls")
+        fallen, _ = traversal.spread_minima(fragile, seeds, [traversal.Flood("falls")])
+        fallen = stripes.pack(fallen.where("falls = 1").select("id"))
+        return receive(loop, state, fallen, core_levels.lower)[0]
+
+
 def _hear_falls(loop: LinkLoop, state: DataFrame) -> DataFrame:
     """Pass on each ``core`` that is not yet ``told``, and add the level that is still ``backed``.
 

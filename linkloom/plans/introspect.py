@@ -60,6 +60,13 @@ def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
+def without_estimate(checkpointed: DataFrame) -> DataFrame:
+    """The result of ``DataFrame.checkpoint``, without the size estimate of its plan."""
+    spark, rows = checkpointed.sparkSession, checkpointed._jdf
+    stored, schema = rows.logicalPlan().rdd(), rows.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored, schema, False), spark)
+
+
 def checkpoint_folder(checkpointed: DataFrame) -> str:
     """Where the result of ``DataFrame.checkpoint`` keeps its files."""
     return checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.introspect import clone_session, in_session, is_stored
 from linkloom.plans.scratch import Scratch
-from linkloom.plans.sizing import partition_count
+from linkloom.plans.sizing import MAX_PARTITION_ROWS, partition_count
 from linkloom.plans.skew import HotKeys, lookup
 
 # The checkpoint of an adaptive plan forgets its partitioning, which would shuffle the state twice
@@ -82,8 +82,8 @@ class LinkLoop:
         self._states = Scratch(spark)
         self._pinned: list[DataFrame] = []
         self.edges = edges if is_stored(edges) else self._inputs.table("edges", edges)
-        self.partitions = partition_count(spark, self.edge_count + state_rows)
-        self._session = step_session(spark, self.partitions)
+        self._rows = self.edge_count + state_rows
+        self.limit_partitions(MAX_PARTITION_ROWS)
 
     def __enter__(self) -> "LinkLoop":
         return self
@@ -107,6 +107,12 @@ class LinkLoop:
         """Carries state from ``dst`` to ``src``."""
         return Links(self, self.edges, self.edge_count, "dst", "src")
 
+    def limit_partitions(self, rows: int) -> None:
+        """Before any step, take enough partitions for each to have at most about so many rows."""
+        spark = self.edges.sparkSession
+        self.partitions = partition_count(spark, self._rows, rows)
+        self._session = step_session(spark, self.partitions)
+
     def pin(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Cache a table that every step joins on ``keys``, so that no step shuffles or sorts it."""
         dealt = in_session(table, self._session).repartition(self.partitions, *keys)

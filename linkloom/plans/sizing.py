@@ -17,10 +17,10 @@ _VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType)
 _measured_bytes = WeakKeyDictionary()
 
 
-def partition_count(spark: SparkSession, rows: int) -> int:
+def partition_count(spark: SparkSession, rows: int, most: int = MAX_PARTITION_ROWS) -> int:
     """Enough partitions to bound their size and fill the cores, but no nearly empty ones."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / (cores * MAX_PARTITION_ROWS))
+    waves = math.ceil(rows / (cores * most))
     return max(2, min(waves * cores, math.ceil(rows / MIN_PARTITION_ROWS)))
 
 
