@@ -17,18 +17,29 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import or_zero, step_constant, sum_where
 from linkloom.operators.matrix import row_l1_sums
+from linkloom.operators.node_set import NodeSet
 from linkloom.operators.vector import densify
 from linkloom.plans.introspect import is_stored
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.placement import neighbourly_ids
 from linkloom.plans.scratch import Scratch, intermediates, materialize
 from linkloom.plans.skew import lookup
+from linkloom.plans.stripes import (
+    Stripes,
+    places_in,
+    receive,
+    summed,
+    sums_by_receiver,
+    unpack,
+    worth_packing,
+)
 from linkloom.validation import require_at_least_one, require_damping
 
 logger = logging.getLogger(__name__)
@@ -164,10 +175,7 @@ class PowerIteration:
         self._loop = loop
         self._surfers = surfers
         self._node_columns = nodes.drop(*(surfer.name for surfer in surfers)).columns
-        self._inflows = [self._inflow(surfer) for surfer in surfers]
-        self._sums = [self._totals_of(surfer) for surfer in surfers]
-        self._ends_checked = False
-        self._save(self._first_state(nodes))
+        self._start(nodes)
 
     @classmethod
     @contextmanager
@@ -177,10 +185,15 @@ class PowerIteration:
         """Put the surfers at their start, with the edges cached until the ``with`` block ends.
 
         Nodes that are equal in the column ``together``, which is not carried, share a partition.
+        A large graph is packed into stripes instead, which keep close ids together.
         """
         node_count = count_nodes(nodes)
         weights = sorted({surfer.weight for surfer in surfers})
         with LinkLoop(edges.select("src", "dst", *weights), node_count) as loop:
+            if worth_packing(loop) and nodes.agg(F.count_distinct("id")).first()[0] == node_count:
+                carried = nodes.drop(together) if together else nodes
+                yield _StripedIteration(loop, carried, node_count, surfers)
+                return
             if together:
                 with intermediates():
                     aliases = neighbourly_ids(nodes, together, node_count, loop.partitions)
@@ -216,11 +229,17 @@ class PowerIteration:
             raise ValueError(_STRAY_EDGES)
         self._ends_checked = True
 
+    def _start(self, nodes: DataFrame) -> None:
+        self._inflows = [self._inflow(surfer) for surfer in self._surfers]
+        self._sums = [self._totals_of(surfer) for surfer in self._surfers]
+        self._ends_checked = False
+        self._save(self._first_state(nodes, self._loop.forward.totals))
+
     def _with_inflows(self, *others: Column) -> DataFrame:
         inflows = self._loop.forward.gather(self._state, *self._inflows, *others)
         return self._state.join(inflows, "id", "left")
 
-    def _first_state(self, nodes: DataFrame) -> DataFrame:
+    def _first_state(self, nodes: DataFrame, by_source: Callable[..., DataFrame]) -> DataFrame:
         sums, columns = [], {}
         for surfer in self._surfers:
             sums.append(F.sum(F.abs(surfer.weight)).alias(surfer.out_weight))
@@ -228,7 +247,7 @@ class PowerIteration:
             columns[surfer.out_weight] = F.when(is_muted, 0.0).otherwise(or_zero(surfer.out_weight))
             start = F.col(surfer.start) if surfer.start else self._share(surfer, 1.0)
             columns[surfer.previous] = columns[surfer.name] = start
-        return nodes.join(self._loop.forward.totals(*sums), "id", "left").withColumns(columns)
+        return nodes.join(by_source(*sums), "id", "left").withColumns(columns)
 
     def _save(self, state: DataFrame, *other_sums: Column) -> None:
         self._state, self._totals = self._loop.save_and_total(state, [*self._sums, *other_sums])
@@ -256,6 +275,69 @@ class PowerIteration:
         ).alias(surfer.name)
 
 
+class _StripedIteration(PowerIteration):
+    """The same steps on packed stripes, which shuffle a row per tile instead of one per message."""
+
+    @property
+    def ranks(self) -> DataFrame:
+        names = [surfer.name for surfer in self._surfers]
+        columns = ", ".join(f"rank_{n} double" for n in range(len(names)))
+        ranks = unpack(self._state, f"id bigint, {columns}").toDF("id", *names)
+        if self._nodes.dtypes == [("id", "bigint")]:
+            return ranks
+        return self._nodes.join(ranks, "id").select(*self._node_columns, *names)
+
+    def step(self) -> None:
+        weights = [self._weights.index(surfer.weight) for surfer in self._surfers]
+
+        def follow(stripe, tile):
+            nodes, flows = places_in(stripe, tile["senders"])[0][tile["sender"]], []
+            for n, weight in enumerate(weights):
+                out = stripe[f"out_{n}"][nodes]
+                prob = np.divide(tile["weights"][weight], out, out=out, where=out != 0)
+                flows.append(prob * stripe[f"rank_{n}"][nodes])
+            return sums_by_receiver(tile, flows)
+
+        self._receive(self._tiles.send(self._state, follow))
+
+    def _start(self, nodes: DataFrame) -> None:
+        loop, stripes, columns = self._loop, Stripes(self._loop), {}
+        with intermediates():
+            NodeSet(nodes).require(loop.edges)
+        for n, surfer in enumerate(self._surfers):
+            columns |= {f"rank_{n}": surfer.name, f"out_{n}": surfer.out_weight}
+            columns |= {f"jump_{n}": surfer.jump} if surfer.jump else {}
+        first = self._first_state(nodes, loop.edges.groupBy(F.col("src").alias("id")).agg)
+        numbers = (or_zero(column).cast("double").alias(name) for name, column in columns.items())
+        self._nodes = nodes.select(self._node_columns)
+        self._weights = sorted({surfer.weight for surfer in self._surfers})
+        self._tiles = stripes.tiles(*self._weights)
+        self._state = stripes.pack(first.select("id", *numbers))
+        self._receive(None)
+
+    def _receive(self, messages: DataFrame | None) -> None:
+        """Save the ranks that the messages lead to, or without any the present ones."""
+        node_count, width = self.node_count, len(self._surfers)
+        moving = [] if messages is None else self._surfers
+        moves = [(s.damping, jump_mass(s.damping, self.totals(s).dangling_mass)) for s in moving]
+
+        def update(stripe, arrived):
+            stepped, inflows, totals = dict(stripe), summed(stripe, arrived, width), []
+            for n, (damping, jumping) in enumerate(moves):
+                jump = stripe.get(f"jump_{n}", 1 / node_count)
+                stepped[f"rank_{n}"] = inflows[n] * damping + jump * jumping
+            for n in range(width):
+                rank, dangles = stepped[f"rank_{n}"], stripe[f"out_{n}"] == 0
+                totals += [abs(rank - stripe[f"rank_{n}"]).sum(), rank[dangles].sum(), rank.sum()]
+            return stepped, totals
+
+        self._state, totals = receive(self._loop, self._state, messages, update)
+        names = (surfer.name for surfer in self._surfers)
+        self._totals = dict(zip(names, totals.reshape(width, -1).tolist()))
+        if not np.isfinite(totals).all():
+            raise ValueError(_NOT_FINITE)
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,

@@ -1,6 +1,6 @@
 """Rankings by surfers who prefer, keep to or distrust some nodes, many of them in one loop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import is_finite, sum_where
@@ -12,6 +12,9 @@ from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import HotKeys, lookup
 from linkloom.validation import require_at_least_one, require_damping
 
+# Up to this many groups each get a column of the state, so an edge carries one message for all.
+_MOST_COLUMNS = 16
+
 
 def personalised_pagerank(
     edges: DataFrame,
@@ -31,7 +34,10 @@ def personalised_pagerank(
     summed = usable.groupBy("group", "id").agg(F.sum("weight").alias("weight"))
     jumps = _shares(lookup(summed, nodes.select("id"), ["id"], "left_semi"))
     group_count = jumps.select("group").distinct().count()
-    ranks = _rank_groups(edges, nodes, jumps, group_count * nodes.count(), steps, damping)
+    if 0 < group_count <= _MOST_COLUMNS:
+        ranks = _rank_in_columns(edges, nodes, jumps, group_count, steps, damping)
+    else:
+        ranks = _rank_groups(edges, nodes, jumps, group_count * nodes.count(), steps, damping)
     return ranks.where("rank <> 0")
 
 
@@ -53,6 +59,27 @@ def _shares(weights: DataFrame) -> DataFrame:
     return materialize(lookup(weights, totals, ["group"]).select("group", "id", share))
 
 
+def _rank_in_columns(
+    edges: DataFrame,
+    nodes: DataFrame,
+    jumps: DataFrame,
+    group_count: int,
+    steps: int,
+    damping: float,
+) -> DataFrame:
+    """Power iteration with a surfer for each of a few groups."""
+    number = F.row_number().over(Window.orderBy("group")) - 1
+    groups = materialize(jumps.select("group").distinct().withColumn("number", number))
+    surfers = [Surfer(f"rank_{n}", damping, jump=f"jump_{n}") for n in range(group_count)]
+    shares = (sum_where(F.col("number") == n, "share").alias(s.jump) for n, s in enumerate(surfers))
+    listed = jumps.join(F.broadcast(groups), "group")
+    listed = listed.unionByName(nodes.select("id").dropna(), allowMissingColumns=True)
+    ranks = rank_together(edges, materialize(listed.groupBy("id").agg(*shares)), surfers, steps)
+    by_number = F.posexplode(F.array(*(surfer.name for surfer in surfers))).alias("number", "rank")
+    ranks = ranks.select("id", by_number).join(F.broadcast(groups), "number")
+    return ranks.select("group", "id", "rank")
+
+
 def _rank_groups(
     edges: DataFrame,
     nodes: DataFrame,

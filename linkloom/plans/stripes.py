@@ -11,7 +11,7 @@ The functions that run in tasks travel by value, so executors need not have this
 
 import pickle
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +169,24 @@ def places_in(stripe: Arrays, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, stripe["id"][places] == ids
 
 
+def sums_by_receiver(tile: Arrays, flows: Iterable[np.ndarray], kind: type = np.float64) -> Arrays:
+    """The message with each receiver's ``sums`` of some arrays that have a value for each edge."""
+    receiver = tile["receiver"].astype(np.intp)
+    sums = np.array([np.bincount(receiver, flow) for flow in flows], kind)
+    return {"id": tile["receivers"], "sums": sums}
+
+
+def summed(stripe: Arrays, messages: list[Arrays], width: int) -> np.ndarray:
+    """The totals of ``sums_by_receiver`` for each of ``width`` flows and each node of a stripe."""
+    totals = np.zeros((width, len(stripe["id"])))
+    for message in messages:
+        places, known = places_in(stripe, message["id"])
+        places = places[known]
+        for total, sums in zip(totals, message["sums"]):
+            total[places] += sums[known]
+    return totals
+
+
 def narrow(counts: np.ndarray) -> np.ndarray:
     """Whole numbers from 0 up in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

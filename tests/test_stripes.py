@@ -5,12 +5,12 @@ from itertools import combinations
 
 import pytest
 
-from linkloom.operators import cohesion, traversal
+from linkloom.operators import cohesion, personalised, traversal
 from linkloom.plans import stripes
 from linkloom.plans.introspect import estimated_bytes
 from linkloom.plans.loop import Links
 from tests.brute_force import SmallGraph
-from tests.support import by_key, edge_table, node_table
+from tests.support import by_key, by_pair, edge_table, node_table, table
 
 IDS = [-(2**63), 2**63 - 1, *random.Random(0).sample(range(-20_000, 20_000), 78)]
 
@@ -20,6 +20,15 @@ def packed(monkeypatch):
     monkeypatch.setattr(stripes, "MIN_EDGES", 1)
 
 
+@pytest.fixture
+def signed():
+    """A hub, dangling and isolated nodes, self-loops, and weights that are negative or zero."""
+    rng = random.Random(2)
+    pairs = {(rng.choice(IDS[:40]), rng.choice(IDS[:60])) for _ in range(150)}
+    pairs |= {(IDS[0], node) for node in IDS[:70]}
+    return SmallGraph(IDS, [(*pair, rng.randint(-1, 6)) for pair in sorted(pairs)])
+
+
 def test_cores_send_no_row_per_edge(as_if_large, monkeypatch):
     monkeypatch.setattr(Links, "send", None)
     rng = random.Random(1)
@@ -38,3 +47,14 @@ def test_cores_leap_along_a_chain(monkeypatch):
     cores = cohesion.core_numbers(edge_table(graph.edges), node_table(IDS))
     assert by_key(cores) == graph.cores() and 0 < len(steps) < 8
     assert estimated_bytes(steps[-1]) == estimated_bytes(steps[0])
+
+
+def test_few_topics_share_their_messages(signed, monkeypatch):
+    listed = [("a", IDS[0], 1.0), ("a", IDS[5], 3.0), ("b", IDS[9], 2.0), ("c", IDS[79], 1.0)]
+    listed = table(listed, "group string, id bigint, weight double")
+    given = edge_table(signed.edges), node_table([*IDS, IDS[0], None]), listed, 2
+    with monkeypatch.context() as in_rows:
+        in_rows.setattr(personalised, "_MOST_COLUMNS", 0)
+        expected = by_pair(personalised.personalised_pagerank(*given))
+    monkeypatch.setattr(Links, "send", None)
+    assert by_pair(personalised.personalised_pagerank(*given)) == pytest.approx(expected, rel=1e-12)
