@@ -5,7 +5,7 @@ The vectors are columns of the node state. Only their small matrix of inner prod
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,15 @@ from linkloom.functions.gram import gram_aggregates, gram_matrix
 from linkloom.functions.numeric import or_zero, step_constant, uniform, weighted_sum
 from linkloom.operators.matrix import both_ways
 from linkloom.plans.loop import LinkLoop
+from linkloom.plans.stripes import (
+    Stripes,
+    Tiles,
+    places_in,
+    receive,
+    summed,
+    sums_by_receiver,
+    worth_packing,
+)
 from linkloom.validation import require_at_least_one, require_fraction
 
 logger = logging.getLogger(__name__)
@@ -26,6 +35,8 @@ _SPARE_VECTORS = 3
 # The random start is trusted to hold each direction with at least 1/30 of its usual length. For
 # one direction to fall short in the spare vectors as well has a chance of about one in a million.
 _UNLUCKY_START = 30
+# Telling a direction from the last wanted one uses up a spare vector, so that chance needs more.
+_UNLUCKY_START_AT_GAP = 150
 # A direction whose squared length is below this share of the largest is numerical noise.
 _NOISE = 1e-12
 # The share of its own vector that a node keeps in each averaging step.
@@ -49,47 +60,139 @@ def top_singular_values(
 ) -> DataFrame:
     """``(position, singular_value)`` for the ``count`` largest, or all if there are fewer nodes.
 
-    Random vectors pass through Chebyshev filters that damp all values below the last estimate
+    Random vectors pass through Chebyshev filters that damp all values below the wanted ones
     (Zhou and Saad, SIAM Journal on Matrix Analysis and Applications 29(3), 2007). Estimates are
     never too high. Nor do they stop because they have ceased to move: a start vector holds about
     1 / sqrt(N) of any direction, so filtering goes on until a value that exceeds the last estimate
     by ``tolerance`` of the largest would have gained far more than that on it, and shown itself.
+    If the next value lies clearly lower, there is a vector to spare for such a value, and it need
+    only gain on that next one, which takes far fewer steps. The matrix must join ``nodes``.
     """
     require_at_least_one(count=count)
     require_fraction(tolerance=tolerance)
     node_count = nodes.count()
     names = _vector_names(count + _SPARE_VECTORS)
-    olds = [f"old_{name}" for name in names]
-    products = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in names]
-    inner_products = gram_aggregates(names)
-    needed_gain = math.log(_UNLUCKY_START * math.sqrt(max(node_count, 1)))
-    vectors = _random_vectors(nodes, names, seed).withColumns(dict.fromkeys(olds, F.lit(0.0)))
-    values, filters = np.zeros(count), []
+    unlucky = np.array([_UNLUCKY_START, _UNLUCKY_START_AT_GAP])
+    needed_gains = np.log(unlucky * math.sqrt(max(node_count, 1)))
+    values, filters = np.zeros(count + 1), []
     with LinkLoop(matrix, node_count) as loop:
+        layout = _StripedVectors if node_count and worth_packing(loop) else _RowVectors
+        vectors = layout(loop, _random_vectors(nodes, names, seed), names)
         while True:
-            state, totals = loop.save_and_total(vectors, inner_products)
-            _, mixtures = _orthonormalize(gram_matrix(names, totals))
-            # The recurrence is linear, so it survives mixing both of its terms alike.
-            basis = state.select("id", *_mixed(names, mixtures), *_mixed(olds, mixtures))
-            image = loop.forward.gather(basis, *products)
-            image, totals = loop.save_and_total(image, inner_products, "image")
-            values = np.maximum(values, _orthonormalize(gram_matrix(names, totals))[0][:count])
-            last, margin = values[-1], tolerance * values[0]
-            gain = sum(part.log_gain(last + margin) - part.log_gain(last) for part in filters)
-            logger.info("singular values %s, %.0f%% filtered", values, 100 * gain / needed_gain)
-            if gain >= needed_gain or not margin:
+            values = np.maximum(values, vectors.estimate()[: count + 1])
+            last, following, margin = *values[-2:], tolerance * values[0]
+            gains = [
+                sum(part.log_gain(last + margin) - part.log_gain(value) for part in filters)
+                for value in (last, following)
+            ]
+            done = max(gains / needed_gains)
+            logger.info("singular values %s, %.0f%% filtered", values, 100 * done)
+            if done >= 1 or not margin:
                 break
-            if not filters or last > filters[-1].cutoff + margin / 4:
-                filters.append(_Filter(max(last, margin / 2)))
+            if not filters or following > filters[-1].cutoff + margin / 4:
+                filters.append(_Filter(max(following, margin / 2)))
             filters[-1].degree += 1
-            squared = loop.backward.gather(image, *products)
-            vectors = _chebyshev_step(basis, squared, names, filters[-1])
+            vectors.advance(filters[-1])
         loop.release_states()
-    values = values[:node_count]
+    values = values[: min(count, node_count)]
     table = pa.table({"position": np.arange(1, len(values) + 1), "singular_value": values})
     return matrix.sparkSession.createDataFrame(table, "position int, singular_value double")
 
 
+class _RowVectors:
+    """The last two terms of a filter, with a row for each node."""
+
+    def __init__(self, loop: LinkLoop, start: DataFrame, names: Sequence[str]):
+        self._loop, self._names, self._olds = loop, names, [f"old_{name}" for name in names]
+        self._products = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in names]
+        self._inner_products = gram_aggregates(names)
+        self._vectors = start.withColumns(dict.fromkeys(self._olds, F.lit(0.0)))
+
+    def estimate(self) -> np.ndarray:
+        """The matrix's singular values within the span of the vectors."""
+        loop, names = self._loop, self._names
+        state, totals = loop.save_and_total(self._vectors, self._inner_products)
+        _, mixtures = _orthonormalize(gram_matrix(names, totals))
+        # The recurrence is linear, so it survives mixing both of its terms alike.
+        self._basis = state.select("id", *_mixed(names, mixtures), *_mixed(self._olds, mixtures))
+        image = loop.forward.gather(self._basis, *self._products)
+        self._image, totals = loop.save_and_total(image, self._inner_products, "image")
+        return _orthonormalize(gram_matrix(names, totals))[0]
+
+    def advance(self, current: _Filter) -> None:
+        """After an estimate, go on to the filter's next term."""
+        squared = self._loop.backward.gather(self._image, *self._products)
+        self._vectors = _chebyshev_step(self._basis, squared, self._names, current)
+
+
+class _StripedVectors:
+    """``_RowVectors`` on packed stripes.
+
+    Sums are taken in double precision, but travel in single precision, in units of the heaviest
+    weight. That moves an estimate by about a ten-millionth of the largest.
+    """
+
+    def __init__(self, loop: LinkLoop, start: DataFrame, names: Sequence[str]):
+        def begin(stripe, _messages):
+            terms = np.array([stripe[name] for name in names])
+            return {"id": stripe["id"], "new": np.float32(terms)}, terms @ terms.T
+
+        def ids_only(stripe, _messages):
+            return {"id": stripe["id"]}, 0
+
+        stripes, self._loop = Stripes(loop), loop
+        self._unit = float(loop.edges.agg(F.max(F.abs("weight"))).first()[0] or 1)
+        self._forward = stripes.tiles("weight")
+        self._backward = stripes.tiles("weight", backward=True)
+        self._state, self._gram = self._save(stripes.pack(start.dropna()), None, begin, "state")
+        self._ids, _ = receive(loop, self._state, None, ids_only, "ids")
+
+    def estimate(self) -> np.ndarray:
+        width = len(self._gram)
+
+        def add_up(stripe, messages):
+            image = summed(stripe, messages, width)
+            return stripe | {"new": np.float32(image)}, image @ image.T
+
+        _, mixtures = _orthonormalize(self._gram)
+        messages = self._products(self._forward, self._state, mixtures)
+        self._image, gram = self._save(self._ids, messages, add_up, "image")
+        # Along these axes, the rounding of a large value's vector stays out of the others.
+        self._axes = np.linalg.eigh(gram)[1]
+        self._mixtures = mixtures @ self._axes
+        return _orthonormalize(gram)[0] * self._unit
+
+    def advance(self, current: _Filter) -> None:
+        mixed, is_first = self._mixtures.T, current.degree == 1
+        scale = 2 * (self._unit / current.cutoff) ** 2
+
+        def next_term(stripe, messages):
+            basis = mixed @ stripe["new"]
+            term = summed(stripe, messages, len(mixed)) * scale - basis
+            term = term if is_first else 2 * term - mixed @ stripe["old"]
+            return stripe | {"new": np.float32(term), "old": np.float32(basis)}, term @ term.T
+
+        messages = self._products(self._backward, self._image, self._axes)
+        self._state, self._gram = self._save(self._state, messages, next_term, "state")
+
+    def _products(self, tiles: Tiles, state: DataFrame, mixtures: np.ndarray) -> DataFrame:
+        unit = self._unit
+
+        def multiply(stripe, tile):
+            places, known = places_in(stripe, tile["senders"])
+            vectors = mixtures.T @ stripe["new"].take(places, axis=1) * known
+            sender, weight = tile["sender"].astype(np.intp), tile["weights"][0] / unit
+            return sums_by_receiver(tile, (x[sender] * weight for x in vectors), np.float32)
+
+        return tiles.send(state, multiply)
+
+    def _save(
+        self, state: DataFrame, messages: DataFrame | None, update: Callable, name: str
+    ) -> tuple[DataFrame, np.ndarray]:
+        state, gram = receive(self._loop, state, messages, update, name)
+        return state, gram.reshape(math.isqrt(len(gram)), -1)
+
+
 def _chebyshev_step(
     basis: DataFrame, squared: DataFrame, names: Sequence[str], current: _Filter
 ) -> DataFrame:

@@ -3,9 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from linkloom.operators import cohesion, personalised, traversal
+from linkloom.operators import cohesion, personalised, spectral, traversal
 from linkloom.plans import stripes
 from linkloom.plans.introspect import estimated_bytes
 from linkloom.plans.loop import Links
@@ -58,3 +59,14 @@ def test_few_topics_share_their_messages(signed, monkeypatch):
         expected = by_pair(personalised.personalised_pagerank(*given))
     monkeypatch.setattr(Links, "send", None)
     assert by_pair(personalised.personalised_pagerank(*given)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_singular_values_above_a_gap_take_few_products(signed, monkeypatch):
+    products, send = [], stripes.Tiles.send
+    monkeypatch.setattr(stripes.Tiles, "send", lambda *given: products.append(1) or send(*given))
+    heavy = [(IDS[70 + n], IDS[n], weight) for n, weight in enumerate([100, -90, 90])]
+    graph = SmallGraph(IDS, [(a, b, weight * 1e60) for a, b, weight in [*signed.edges, *heavy]])
+    exact = np.linalg.svd(graph.matrix(), compute_uv=False)
+    found = by_key(spectral.top_singular_values(edge_table(graph.edges), node_table(IDS), 3))
+    assert found == pytest.approx(dict(enumerate(exact[:3], 1)), rel=1e-4)
+    assert 0 < len(products) < 12
