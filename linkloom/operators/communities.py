@@ -105,9 +105,11 @@ def _move_nodes(level: _Level, sweeps: int, seed: int) -> DataFrame:
     with LinkLoop(links) as loop:
         state = level.degrees.select("id", F.col("id").alias("community"), degree.alias("volume"))
         for sweep in range(sweeps):
-            moves = uniform(seed, "id", F.lit([sweep])) < _SHARE_MOVING
+            moves = uniform(seed, "dst", F.lit([sweep])) < _SHARE_MOVING
             members = loop.save(
                 loop.forward.send(state)
+                # A node that sits this sweep out needs to hear only from itself.
+                .where(moves | (F.col("src") == F.col("dst")))
                 .groupBy(F.col("dst").alias("id"), "community")
                 .agg(
                     F.sum("weight").alias("weight"),
@@ -115,7 +117,6 @@ def _move_nodes(level: _Level, sweeps: int, seed: int) -> DataFrame:
                     F.max("degree").alias("degree"),
                     F.bool_or(F.col("src") == F.col("dst")).alias("own"),
                 )
-                .where(own | moves)
                 .groupBy("id")
                 .agg(F.max_by("community", gain).alias("community"), F.max(degree).alias("degree"))
             )
