@@ -21,7 +21,9 @@ from linkloom.validation import require_at_least_one
 
 logger = logging.getLogger(__name__)
 
+# A source with more targets than one block holds is a hub.
 _TARGETS_PER_BLOCK = 500
+_PAIRS_PER_TASK = 1_500_000
 # So many falling nodes, or one for so many edges, may be just the ends of long chains.
 _THIN_FRONT = 10_000
 _TALLIES = "array<struct<core bigint, count bigint>>"
@@ -72,9 +74,13 @@ def co_citation(edges: DataFrame, min_shared: int) -> DataFrame:
     """``(id_a, id_b, shared_sources, cosine)`` for the nodes that share ``min_shared`` sources.
 
     ``cosine`` compares the weights of all their in-edges, which must be positive. Such a pair also
-    shares a source when each node leaves out its ``min_shared - 1`` busiest ones, so pairs are
-    formed under the others only, and the largest hubs form none. The sources left out are then
-    looked up. See Bayardo et al., "Scaling Up All Pairs Similarity Search", WWW 2007.
+    shares a source when each node leaves out its ``min_shared - 1`` busiest hubs, so pairs are
+    formed under the other sources only, and the largest hubs form none. Those are then looked up,
+    for the pairs that they could still lift far enough. See Bayardo et al., "Scaling Up All Pairs
+    Similarity Search", WWW 2007.
+
+    A pair is counted at its less cited node, from lists of that node's partners. The many pairs
+    that share too little are thus dropped in the task that forms them.
     """
     require_at_least_one(min_shared=min_shared)
     links = materialize(edges.where(F.col("src") != F.col("dst")))
@@ -83,16 +89,21 @@ def co_citation(edges: DataFrame, min_shared: int) -> DataFrame:
     cited = lookup(links, targets.where(F.col("n") >= min_shared), ["dst"])
     cited = materialize(
         lookup(cited, _degrees(links).toDF("src", "degree"), ["src"], skewed_like=links).selectExpr(
-            "src", "dst", "weight / heaviest AS weight", "degree"
+            "src", "dst", "weight / heaviest AS weight", "degree", "n"
         )
     )
-    busiest = top_per_group(cited, ["dst"], [F.desc("degree"), F.desc("src")], min_shared - 1)
+    is_hub = F.col("degree") > _TARGETS_PER_BLOCK
+    by_hubs = cited.where(is_hub)
+    busiest = top_per_group(by_hubs, ["dst"], [F.desc("degree"), F.desc("src")], min_shared - 1)
     busiest = materialize(busiest)
     left_out = F.sort_array(F.collect_list(F.struct("degree", "src", "weight"))).alias("left_out")
     norms = cited.groupBy("dst").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     facts = norms.join(busiest.groupBy("dst").agg(left_out), "dst", "left")
 
-    pairs = materialize(_pairs_under_sources(cited.join(busiest, ["src", "dst"], "left_anti")))
+    kept = by_hubs.join(busiest, ["src", "dst"], "left_anti")
+    spares = busiest.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("spare"))
+    pairs = _pairs_under_sources(cited.where(~is_hub), kept, spares)
+    pairs = materialize(pairs.where(F.col("shared") + or_zero("spare") >= min_shared).drop("spare"))
     # Every shared source that was missed is on the list that reaches further down.
     first_lists = F.get("src_left_out", 0) <= F.get("dst_left_out", 0)
     missed = F.when(first_lists, F.col("src_left_out")).otherwise(F.col("dst_left_out"))
@@ -102,10 +113,10 @@ def co_citation(edges: DataFrame, min_shared: int) -> DataFrame:
         F.when(first_lists, F.col("dst")).otherwise(F.col("src")).alias("other"),
         F.inline_outer(missed).alias("degree", "source", "weight"),
     )
-    others = cited.selectExpr("src AS source", "dst AS other", "weight AS other_weight")
+    others = by_hubs.selectExpr("src AS source", "dst AS other", "weight AS other_weight")
     return (
         lookup(materialize(probes), others, ["source", "other"], "left")
-        .groupBy(F.col("src").alias("id_a"), F.col("dst").alias("id_b"))
+        .groupBy(F.least("src", "dst").alias("id_a"), F.greatest("src", "dst").alias("id_b"))
         .agg(
             F.expr("max(shared) + count(other_weight) AS shared_sources"),
             F.expr("(max(dot) + nvl(sum(weight * other_weight), 0)) / max(norms) AS cosine"),
@@ -229,31 +240,65 @@ def _unravel(loop: LinkLoop, judged: DataFrame) -> DataFrame:
     return fallen.select("id", F.least(F.col("core") - or_zero("falls"), "backed").alias("core"))
 
 
-def _pairs_under_sources(links: DataFrame) -> DataFrame:
-    """For targets ``src`` < ``dst``, their ``shared`` sources and the ``dot`` product of weights.
+def _pairs_under_sources(links: DataFrame, hub_links: DataFrame, spares: DataFrame) -> DataFrame:
+    """For a target ``src`` and a more cited one ``dst``, their ``shared`` sources and ``dot``.
+
+    That is the inner product of their weights. ``spare`` is what ``spares`` lists for ``src``.
+    """
+    spark, hub_links = links.sparkSession, materialize(hub_links.drop("degree"))
+    hubs = materialize(_degrees(hub_links).toDF("src", "degree"))
+    hub_pairs = hubs.agg(F.sum(F.pow("degree", 2) / 2)).first()[0] or 0
+    other_pairs = links.agg(F.sum(F.col("degree") / 2)).first()[0] or 0
+    return (
+        _partner_lists(links)
+        .unionByName(_hub_partners(hub_links, hubs, partition_count(spark, 2 * hub_pairs)))
+        .repartition(partition_count(spark, hub_pairs + other_pairs, _PAIRS_PER_TASK), "src")
+        .join(spares.hint("shuffle_hash"), "src", "left")
+        .select("src", "spare", "weight", F.inline(F.arrays_zip("partners", "weights")))
+        .where("src != partners")
+        .groupBy("src", F.col("partners").alias("dst"), "spare")
+        .agg(F.count("*").alias("shared"), F.expr("sum(weight * weights) AS dot"))
+    )
+
+
+def _partner_lists(links: DataFrame) -> DataFrame:
+    """Each link's target as ``src``, with its source's more cited ``partners`` and ``weights``."""
+    targets = F.sort_array(F.collect_list(F.struct("n", "dst", "weight"))).alias("targets")
+    lists = links.groupBy("src").agg(targets).selectExpr("targets.dst ids", "targets.weight sizes")
+    return (
+        lists.select("*", F.posexplode("ids").alias("place", "src"))
+        .where("place + 1 < size(ids)")
+        .selectExpr(
+            "src",
+            "sizes[place] AS weight",
+            "slice(ids, place + 2, size(ids)) AS partners",
+            "slice(sizes, place + 2, size(ids)) AS weights",
+        )
+    )
+
+
+def _hub_partners(links: DataFrame, hubs: DataFrame, partitions: int) -> DataFrame:
+    """Like ``_partner_lists``, with one partner a row, for sources whose lists would be too long.
 
     A source's targets are split into blocks, and each two blocks have a join key of their own.
     """
-    links = materialize(links.select("src", "dst", "weight"))
-    sources = materialize(_degrees(links).toDF("src", "degree"))
-    work = sources.agg(F.sum(F.pow("degree", 2))).first()[0] or 0
     blocks = F.ceil(F.col("degree") / _TARGETS_PER_BLOCK)
     tile = ["source", "src_block", "dst_block"]
 
     def side(end: str, other_end: str) -> DataFrame:
-        dealt = lookup(links, sources, ["src"]).select(
+        dealt = lookup(links, hubs, ["src"]).select(
             F.col("src").alias("source"),
             F.col("dst").alias(end),
+            F.col("n").alias(f"{end}_n"),
             F.col("weight").alias(f"{end}_weight"),
             F.pmod(F.xxhash64("dst"), blocks).alias(f"{end}_block"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{other_end}_block"),
         )
-        return dealt.repartition(partition_count(links.sparkSession, work), *tile).hint("merge")
+        return dealt.repartition(partitions, *tile).hint("merge")
 
     return (
         side("src", "dst")
         .join(side("dst", "src"), tile)
-        .where("src < dst")
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("shared"), F.expr("sum(src_weight * dst_weight) AS dot"))
+        .where("src_n < dst_n OR (src_n = dst_n AND src < dst)")
+        .selectExpr("src", "src_weight weight", "array(dst) partners", "array(dst_weight) weights")
     )

@@ -2,10 +2,13 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import GroupedData
 
+from linkloom.operators import cohesion
 from linkloom.operators.communities import find_communities
-from tests.support import edge_table
+from linkloom.plans.scratch import Scratch
+from tests.support import edge_table, rows_of
 
 
 def test_nodes_that_sit_a_sweep_out_get_no_offers(spark, monkeypatch):
@@ -20,3 +23,20 @@ def test_nodes_that_sit_a_sweep_out_get_no_offers(spark, monkeypatch):
     monkeypatch.setattr(GroupedData, "agg", record)
     find_communities(edge_table(combinations(range(60), 2)), spark.range(60), 0.5, sweeps=1)
     assert 0.5 < offers[0] / 60**2 < 0.85
+
+
+def test_pairs_that_share_too_little_are_never_stored(monkeypatch):
+    sizes, store = [], Scratch.table
+
+    def record(scratch, name, rows):
+        sizes.append((stored := store(scratch, name, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", record)
+    # Two points of a plane share one line, and only 0 and 17 share two more sources.
+    lines = [(slope, offset) for slope in range(17) for offset in range(17)]
+    edges = [(-1 - 17 * a - b, 17 * x + (a * x + b) % 17) for a, b in lines for x in range(17)]
+    edges += [(source, target) for source in (1000, 1001) for target in (0, 17)]
+    pairs = cohesion.co_citation(edge_table(edges), min_shared=3)
+    assert rows_of(pairs) == [(0, 17, 3, pytest.approx(3 / 19))]
+    assert max(sizes) <= len(edges)
