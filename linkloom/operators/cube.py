@@ -71,6 +71,8 @@ def link_cube(edges: DataFrame, nodes: DataFrame) -> Cube:
     """
     sited = join_ends(edges, nodes.select("id", F.col("site_id").alias("site")))
     dated = sited.withColumn("month_start", F.trunc(utc_date("seen_at"), "month"))
+    # Distinct sources are counted by source first, so its edges merge if they share a task.
+    dated = dated.hint("rebalance", "src")
     totals = [
         F.count("*").alias("links"),
         F.count_distinct("src").alias("sources"),

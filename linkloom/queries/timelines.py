@@ -12,6 +12,7 @@ from linkloom.operators.periods import merge_periods, overlap_join
 from linkloom.operators.temporal import as_of_join, interval_join, nearest_join, trailing_counts
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
+from linkloom.plans.small_tasks import in_small_tasks
 from linkloom.queries import sql
 from linkloom.queries.crawl import Crawl
 
@@ -156,9 +157,13 @@ FROM sightings WINDOW week AS (
 
 def site_link_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The links by source site, target site and month, with every subtotal."""
-    crawl = Crawl(spark, folder)
-    edges = materialize(latest_weights(crawl.log, others=["seen_at"]))
-    return link_cube(edges, crawl.sited_nodes).cells
+
+    def cells(session: SparkSession) -> DataFrame:
+        crawl = Crawl(session, folder)
+        edges = materialize(latest_weights(crawl.log, others=["seen_at"]))
+        return link_cube(edges, crawl.sited_nodes).cells
+
+    return in_small_tasks(spark, cells, Crawl(spark, folder).log.count(), copies=2**3)
 
 
 SITE_LINK_CUBE_SQL = """WITH last_writes AS (

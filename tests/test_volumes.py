@@ -7,8 +7,10 @@ from pyspark.sql import GroupedData
 
 from linkloom.operators import cohesion
 from linkloom.operators.communities import find_communities
+from linkloom.plans import sizing, small_tasks
 from linkloom.plans.scratch import Scratch
-from tests.support import edge_table, rows_of
+from linkloom.queries import timelines
+from tests.support import assert_same_rows, edge_table, rows_of, run_sql, temporary_settings
 
 
 def test_nodes_that_sit_a_sweep_out_get_no_offers(spark, monkeypatch):
@@ -40,3 +42,27 @@ def test_pairs_that_share_too_little_are_never_stored(monkeypatch):
     pairs = cohesion.co_citation(edge_table(edges), min_shared=3)
     assert rows_of(pairs) == [(0, 17, 3, pytest.approx(3 / 19))]
     assert max(sizes) <= len(edges)
+
+
+@pytest.fixture
+def partitions_used(spark, monkeypatch):
+    """The shuffle partitions behind each stored table, in a session that asks for only one."""
+    counts, store, setting = [], Scratch.table, "spark.sql.shuffle.partitions"
+
+    def record(scratch, name, rows):
+        counts.append(int(rows.sparkSession.conf.get(setting)))
+        return store(scratch, name, rows)
+
+    monkeypatch.setattr(Scratch, "table", record)
+    monkeypatch.setattr(sizing, "MIN_PARTITION_ROWS", 200)
+    monkeypatch.setattr(small_tasks, "TASK_ROWS", 200)
+    with temporary_settings(spark, {setting: "1"}):
+        yield counts
+        assert spark.conf.get(setting) == "1"
+
+
+def test_the_tasks_of_a_cube_follow_its_rows(spark, odd_crawl, partitions_used):
+    cells = timelines.site_link_cube(spark, odd_crawl)
+    rows = spark.read.parquet(f"{odd_crawl}/graph_edges.parquet").count()
+    assert min(partitions_used) >= 8 * rows / 200 > 1 and cells.sparkSession is spark
+    assert_same_rows(cells.toArrow(), run_sql(timelines.SITE_LINK_CUBE_SQL, odd_crawl))
