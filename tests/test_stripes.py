@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from linkloom.operators import cohesion, personalised, spectral, traversal
+from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.plans import stripes
 from linkloom.plans.introspect import estimated_bytes
 from linkloom.plans.loop import Links
@@ -70,3 +71,14 @@ def test_singular_values_above_a_gap_take_few_products(signed, monkeypatch):
     found = by_key(spectral.top_singular_values(edge_table(graph.edges), node_table(IDS), 3))
     assert found == pytest.approx(dict(enumerate(exact[:3], 1)), rel=1e-4)
     assert 0 < len(products) < 12
+
+
+def test_fixed_steps_send_no_row_per_edge_and_check_their_edges(signed, as_if_large, monkeypatch):
+    monkeypatch.setattr(Links, "send", None)
+    nodes, settings = node_table(IDS).selectExpr("id", "id % 3 AS site"), RankSettings.fixed(3)
+    ranking = pagerank(edge_table(signed.edges), nodes, settings, together="site")
+    assert by_key(ranking.ranks) == pytest.approx(signed.pagerank(3), rel=1e-12)
+    with pytest.raises(ValueError, match="no node"):
+        pagerank(edge_table([(IDS[0], 50_000)]), nodes, settings)
+    with pytest.raises(ValueError, match="finite"):
+        pagerank(edge_table([(*IDS[:2], float("nan"))]), nodes, settings)
