@@ -13,6 +13,7 @@ from linkloom.operators.overlap import SetSketches, exact_overlap, labelled
 from linkloom.operators.reports import relative_score
 from linkloom.plans.scratch import materialize
 from linkloom.plans.skew import lookup
+from linkloom.plans.small_tasks import in_small_tasks
 from linkloom.queries import sql
 from linkloom.queries.crawl import BLOCKS, Crawl, output_folder, report_ranks
 
@@ -99,7 +100,13 @@ def crawl_overlap_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly how many of each site's links all three crawls share, and how many only one found."""
-    return exact_overlap(_sited_links(Crawl(spark, folder)), _CRAWLS, ["site_id"], _LINK)
+
+    def overlap(session: SparkSession) -> DataFrame:
+        return exact_overlap(_sited_links(Crawl(session, folder)), _CRAWLS, ["site_id"], _LINK)
+
+    crawl = Crawl(spark, folder)
+    given = crawl.log, BLOCKS.cells(crawl.table("matrix_tiles")), crawl.table("edge_lines")
+    return in_small_tasks(spark, overlap, sum(rows.count() for rows in given))
 
 
 CRAWL_OVERLAP_SQL = f"""WITH {sql.MATRIX}, {sql.CELLS}, {sql.LINES},

@@ -9,7 +9,7 @@ from linkloom.operators import cohesion
 from linkloom.operators.communities import find_communities
 from linkloom.plans import sizing, small_tasks
 from linkloom.plans.scratch import Scratch
-from linkloom.queries import timelines
+from linkloom.queries import comparisons, timelines
 from tests.support import assert_same_rows, edge_table, rows_of, run_sql, temporary_settings
 
 
@@ -66,3 +66,10 @@ def test_the_tasks_of_a_cube_follow_its_rows(spark, odd_crawl, partitions_used):
     rows = spark.read.parquet(f"{odd_crawl}/graph_edges.parquet").count()
     assert min(partitions_used) >= 8 * rows / 200 > 1 and cells.sparkSession is spark
     assert_same_rows(cells.toArrow(), run_sql(timelines.SITE_LINK_CUBE_SQL, odd_crawl))
+
+
+def test_the_tasks_of_an_exact_overlap_follow_its_rows(spark, odd_crawl, partitions_used):
+    overlap = comparisons.crawl_overlap(spark, odd_crawl)
+    rows = spark.read.parquet(f"{odd_crawl}/graph_edges.parquet").count()
+    assert min(partitions_used) >= rows / 200 > 1
+    assert_same_rows(overlap.toArrow(), run_sql(comparisons.CRAWL_OVERLAP_SQL, odd_crawl))
