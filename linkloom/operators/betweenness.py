@@ -20,8 +20,6 @@ from linkloom.validation import require_fraction
 _MOST_PAIRS_PER_SOURCE = 32
 # A sample that proves too small grows by this much more than seems needed.
 _MARGIN = 1.25
-# About how many nodes a search sees even in a small graph, which counts towards the partitions.
-_ROWS_PER_SEARCH = 20
 
 
 @leaves_only_its_result
@@ -48,7 +46,7 @@ def betweenness(
     )
     node_count, certainty = nodes.count(), math.log(2 / failure_chance)
     samples = certainty * (1 / (2 * relative_error) + 2 / 3) / absolute_error
-    with PathSearch(edges, math.ceil(samples * _ROWS_PER_SEARCH)) as graph:
+    with PathSearch(edges, math.ceil(samples)) as graph:
         ends = _Ends(graph.degrees, seed)
         if node_count < 3 or not ends.passable:
             return nodes.select("id", F.lit(0.0).alias("score"))

@@ -10,6 +10,7 @@ thus stops at a hub rather than going through it, and on a web graph it sees rou
 of the edges. See Borassi and Natale, "KADABRA", ACM Journal of Experimental Algorithmics 24, 2019.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import uniform
 from linkloom.operators.edges import join_ends
+from linkloom.plans import small_tasks
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.scratch import leaves_only_its_result, materialize
 from linkloom.plans.skew import lookup
@@ -53,17 +55,19 @@ class PathSearch(LinkLoop):
     """A graph that is laid out for searches. Weights, self-loops and repeated edges are ignored.
 
     ``degrees`` has ``(id, outs, ins)`` for the nodes with an edge. Each search is given a unique
-    number ``search``, and a number ``luck`` that fixes its random choices.
+    number ``search``, and a number ``luck`` that fixes its random choices. The partitions follow
+    the rows that so many ``searches`` are likely to hold, which grow with the graph.
     """
 
-    def __init__(self, edges: DataFrame, state_rows: int = 0):
+    def __init__(self, edges: DataFrame, searches: int = 0):
         links = materialize(edges.where("src != dst").select("src", "dst").distinct())
         ends = links.selectExpr("inline(array((src AS id, 1 AS sends), (dst AS id, 0 AS sends)))")
         self.degrees = materialize(
             ends.groupBy("id").agg(F.expr("sum(sends) AS outs"), F.expr("sum(1 - sends) AS ins"))
         )
         fanned = join_ends(links, self.degrees).select("src", "dst", "src_ins", "dst_outs")
-        super().__init__(fanned, state_rows)
+        super().__init__(fanned, searches * math.isqrt(links.count()))
+        self.limit_partitions(small_tasks.TASK_ROWS)
 
     def between(self, pairs: DataFrame) -> DataFrame:
         """``(search, route)`` for the rows ``(search, luck, src, dst)`` of two connected nodes."""

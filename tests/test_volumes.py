@@ -7,6 +7,7 @@ from pyspark.sql import GroupedData
 
 from linkloom.operators import cohesion
 from linkloom.operators.communities import find_communities
+from linkloom.operators.paths import PathSearch
 from linkloom.plans import sizing, small_tasks
 from linkloom.plans.scratch import Scratch
 from linkloom.queries import comparisons, timelines
@@ -73,3 +74,9 @@ def test_the_tasks_of_an_exact_overlap_follow_its_rows(spark, odd_crawl, partiti
     rows = spark.read.parquet(f"{odd_crawl}/graph_edges.parquet").count()
     assert min(partitions_used) >= rows / 200 > 1
     assert_same_rows(overlap.toArrow(), run_sql(comparisons.CRAWL_OVERLAP_SQL, odd_crawl))
+
+
+def test_the_partitions_of_searches_follow_what_they_will_see(spark):
+    edges = spark.range(10_000).selectExpr("id AS src", "id + 1 AS dst")
+    with PathSearch(edges, 1_000_000) as graph:
+        assert 1_000_000 * 100 / graph.partitions <= small_tasks.TASK_ROWS
