@@ -82,3 +82,14 @@ def test_fixed_steps_send_no_row_per_edge_and_check_their_edges(signed, as_if_la
         pagerank(edge_table([(IDS[0], 50_000)]), nodes, settings)
     with pytest.raises(ValueError, match="finite"):
         pagerank(edge_table([(*IDS[:2], float("nan"))]), nodes, settings)
+
+
+def test_a_run_settles_at_the_same_step_as_on_rows(signed, monkeypatch):
+    given = edge_table(signed.edges), node_table(IDS), RankSettings(0.5, 9, 0.01, 2)
+    with monkeypatch.context() as in_rows:
+        in_rows.setattr(stripes, "MIN_EDGES", 10**9)
+        expected = pagerank(*given)
+    monkeypatch.setattr(Links, "send", None)
+    found = pagerank(*given)
+    assert found.converged and np.array(found.steps) == pytest.approx(np.array(expected.steps))
+    assert by_key(found.ranks) == pytest.approx(by_key(expected.ranks), rel=1e-12)
