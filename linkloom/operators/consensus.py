@@ -20,21 +20,26 @@ earlier results, as in ``operators.certified``.
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, LongType
 
 from linkloom.functions.gram import best_mixture, gram_aggregates, gram_matrix, pushed
 from linkloom.functions.numeric import is_finite, or_zero, weighted_sum
+from linkloom.operators.node_set import NodeSet
+from linkloom.operators.packed_consensus import PackedStrengths
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import RANGE, into_ranges, running_totals, totals_over_ranges
 from linkloom.plans.scratch import Scratch, materialize
 from linkloom.plans.sizing import partition_count
 from linkloom.plans.skew import lookup
+from linkloom.plans.stripes import worth_packing
 from linkloom.validation import require_at_least_one, require_fraction
 
 logger = logging.getLogger(__name__)
@@ -105,12 +110,34 @@ def plackett_luce(
     require_at_least_one(max_steps=max_steps)
     with Scratch(items.sparkSession) as scratch:
         items = scratch.table("items", items.select("id").dropna().distinct())
-        with LinkLoop(_members(rankings, items, weights, scratch), items.count()) as loop:
-            state, bound, steps = _fit(loop, _with_start(items, start), max_error, max_steps)
-            strength = F.exp(_RESULTS[0]).alias("strength")
-            strengths = materialize(state.select("id", "lists", strength))
-            loop.release_states()
-    return Consensus(strengths, bound, steps)
+        members = _members(rankings, items, weights, scratch)
+        with _laid_out(members, items, start, scratch) as state:
+            bound, steps = _fit(state, max_error, max_steps)
+            return Consensus(materialize(state.strengths()), bound, steps)
+
+
+@contextmanager
+def _laid_out(
+    members: DataFrame, items: DataFrame, start: DataFrame | None, scratch: Scratch
+) -> Iterator["PackedStrengths | _RowStrengths"]:
+    """The first strengths, in the layout that suits the number of members."""
+    first, item_count = _with_start(items, start), items.count()
+    loop = LinkLoop(members, item_count)
+    is_plain = isinstance(members.schema["score"].dataType, (IntegralType, FloatType, DoubleType))
+    is_plain = is_plain and _has_long_ids(members, items)
+    is_packed = is_plain and worth_packing(loop, ["ranking", "id"])
+    if not is_packed:
+        loop = LinkLoop(_in_ranges(members, scratch), item_count)
+    with loop:
+        if is_packed:
+            yield PackedStrengths(loop, first.toDF("id", "start"), len(_RESULTS), _REACH)
+        else:
+            yield _RowStrengths(loop, first)
+        loop.release_states()
+
+
+def _has_long_ids(*tables: DataFrame) -> bool:
+    return all(table.schema["id"].dataType == LongType() for table in tables)
 
 
 def _positive(rows: DataFrame, name: str) -> DataFrame:
@@ -128,50 +155,70 @@ def _with_start(items: DataFrame, start: DataFrame | None) -> DataFrame:
 def _members(
     rankings: DataFrame, items: DataFrame, weights: DataFrame | None, scratch: Scratch
 ) -> DataFrame:
+    """``(ranking, id, score, weight)`` for each member of a ranking that counts."""
+    usable = rankings.where(F.col("ranking").isNotNull() & is_finite("score"))
+    best = usable.groupBy("ranking", "id").agg(F.max("score").alias("score"))
+    if _has_long_ids(best, items):
+        members = NodeSet(items).keep(best, ["id"])
+    else:
+        members = lookup(best, items, ["id"], skewed_like=usable)
+    if weights is None:
+        return scratch.table("members", members.withColumn("weight", F.lit(1.0)))
+    summed = F.sum("weight").cast("double").alias("weight")
+    weights = scratch.table("weights", _positive(weights, "weight").groupBy("ranking").agg(summed))
+    return scratch.table("members", lookup(members, weights, ["ranking"], skewed_like=usable))
+
+
+def _in_ranges(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rankings' members as ``src``, with their ranking's ``weight``, in ranges of their order.
 
     The last member of a group of equal scores stands for the choices of all ``tied`` members. Up to
     it lies the whole group, and from any member on lies that one, so running totals ignore ties.
     """
-    usable = rankings.where(F.col("ranking").isNotNull() & is_finite("score"))
-    best = usable.groupBy("ranking", "id").agg(F.max("score").alias("score"))
-    members = scratch.table("members", lookup(best, items, ["id"], skewed_like=usable))
-    if weights is None:
-        members = members.withColumn("weight", F.lit(1.0))
-    else:
-        summed = F.sum("weight").cast("double").alias("weight")
-        weights = _positive(weights, "weight").groupBy("ranking").agg(summed)
-        members = lookup(members, scratch.table("weights", weights), ["ranking"])
-        members = scratch.table("members", members)
     groups = members.groupBy("ranking", "score")
     closing = groups.agg(F.max("id").alias("id"), F.count("*").alias("tied")).drop("score")
     marked = members.join(closing, ["ranking", "id"], "left").fillna({"tied": 0})
     marked = scratch.table("members", marked)
-    ranges = _RANGES_PER_PARTITION * partition_count(items.sparkSession, marked.count())
+    ranges = _RANGES_PER_PARTITION * partition_count(members.sparkSession, marked.count())
     ranged = into_ranges(marked, ["ranking", *_WEAKEST_FIRST], ranges)
     return scratch.table("members", ranged.withColumnRenamed("id", "src"))
 
 
+class _RowStrengths:
+    """The last results of a fit, with a row for each item."""
+
+    def __init__(self, loop: LinkLoop, items: DataFrame):
+        counts = loop.forward.totals(*map(F.expr, ["int(count(*)) lists", "sum(weight) wins"]))
+        listed = items.join(counts, "id", "left").fillna({"lists": 0, "wins": 0.0})
+        history = dict.fromkeys([*_RESULTS[1:], *_MOVES], F.lit(0.0))
+        self._loop, self._state = loop, loop.save(listed.withColumns(history))
+
+    def step(self, mixture: np.ndarray, centre: np.ndarray) -> tuple[dict[str, float], np.ndarray]:
+        """The totals of ``_step``, and the inner products of the last moves."""
+        self._state, totals = _step(self._loop, self._state, mixture, centre)
+        return totals, gram_matrix(_MOVES, totals)
+
+    def strengths(self) -> DataFrame:
+        return self._state.select("id", "lists", F.exp(_RESULTS[0]).alias("strength"))
+
+
 def _fit(
-    loop: LinkLoop, items: DataFrame, max_error: float, max_steps: int
-) -> tuple[DataFrame, float, int]:
-    counts = loop.forward.totals(F.expr("int(count(*)) AS lists"), F.sum("weight").alias("wins"))
-    listed = items.join(counts, "id", "left").fillna({"lists": 0, "wins": 0.0})
-    state = loop.save(listed.withColumns(dict.fromkeys([*_RESULTS[1:], *_MOVES], F.lit(0.0))))
+    state: PackedStrengths | _RowStrengths, max_error: float, max_steps: int
+) -> tuple[float, int]:
     newest, previous = np.eye(len(_RESULTS))[:2]
     mixture, known, best_fit = newest, 0, -math.inf
     for step in range(1, max_steps + 1):
-        state, totals = _step(loop, state, mixture, centre=newest if known else mixture)
+        totals, gram = state.step(mixture, centre=newest if known else mixture)
         bound = totals["slack"] / (1 - totals["slack"]) if totals["slack"] < 1 else math.inf
         logger.info("step %d: relative error at most %.3e", step, bound)
         if bound <= max_error or totals["moved"] < _NOISE:
-            return state, bound, step
+            return bound, step
         # A plain step never lowers the posterior. If a mixture does, go on from the result before.
         if known > 1 and totals["fit"] < best_fit - _NOISE * abs(best_fit):
             mixture, known = previous, 0
         else:
             known, best_fit = min(known + 1, len(_MOVES)), totals["fit"]
-            mixture = best_mixture(gram_matrix(_MOVES, totals), known)
+            mixture = best_mixture(gram, known)
     raise RuntimeError(f"the strengths have not settled after {max_steps} steps")
 
 

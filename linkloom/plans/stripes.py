@@ -28,6 +28,7 @@ from linkloom.plans.skew import HotKeys
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Arrays = dict[str, np.ndarray]
+Addressed = Iterable[tuple[int, Arrays]]
 
 # Below this many edges, starting Python tasks costs more than a step on plain rows does.
 MIN_EDGES = 3_000_000
@@ -38,9 +39,9 @@ _RUN_BITS = 10
 _PACKED = "stripe bigint, arrays binary"
 
 
-def worth_packing(loop: LinkLoop) -> bool:
+def worth_packing(loop: LinkLoop, ends: Iterable[str] = ("src", "dst")) -> bool:
     """Whether a loop has enough edges to gain from stripes, which need whole numbers as ids."""
-    ends = (loop.edges.schema[end].dataType for end in ("src", "dst"))
+    ends = (loop.edges.schema[end].dataType for end in ends)
     return loop.edge_count >= MIN_EDGES and all(isinstance(end, IntegralType) for end in ends)
 
 
@@ -58,7 +59,7 @@ class Stripes:
         # Consecutive numbers would leave some partitions empty and give others several stripes.
         numbers = loop.edges.sparkSession.range(0, 32 * loop.partitions, numPartitions=1)
         dealt = numbers.groupBy(F.pmod(F.hash("id"), F.lit(loop.partitions))).agg(F.min("id"))
-        self._numbers = sorted(number for _, number in dealt.collect())
+        self.numbers = sorted(number for _, number in dealt.collect())
 
     def pack(self, nodes: DataFrame) -> DataFrame:
         """The stripes of a table with a unique ``id`` and other numbers, none of them null."""
@@ -66,7 +67,7 @@ class Stripes:
         def pack(key, rows):
             return _table([(key[0].as_py(), _arrays(rows.drop_columns("stripe").sort_by("id")))])
 
-        striped = nodes.withColumns({"id": F.col("id").cast("bigint"), "stripe": self._of("id")})
+        striped = nodes.withColumns({"id": F.col("id").cast("bigint"), "stripe": self.of("id")})
         return striped.groupBy("stripe").applyInArrow(pack, _PACKED)
 
     def tiles(self, *weights: str, backward: bool = False) -> "Tiles":
@@ -82,7 +83,7 @@ class Stripes:
                 tile[end] = narrow(places)
             return _table([(stripe, tile)])
 
-        loop, stripe = self._loop, self._of("sender")
+        loop, stripe = self._loop, self.of("sender")
         edges = loop.edges.select(
             *(or_zero(name).cast("double").alias(f"weight_{n}") for n, name in enumerate(weights)),
             F.col("dst" if backward else "src").cast("bigint").alias("sender"),
@@ -91,13 +92,14 @@ class Stripes:
         senders = edges.select(stripe.alias("stripe"))
         hot = HotKeys.find(senders, ["stripe"], loop.partitions // 2, loop.edge_count)
         # The largest tiles lie within a stripe. Under its own number, no two share a partition.
-        keyed = edges.withColumn("tile", stripe + stripe.bitwiseXOR(self._of("receiver")) * 2**32)
+        keyed = edges.withColumn("tile", stripe + stripe.bitwiseXOR(self.of("receiver")) * 2**32)
         tiles = hot.split(keyed.groupBy("tile").applyInArrow(pack, _PACKED))
         return Tiles(loop.pin(tiles, hot.join_keys), hot)
 
-    def _of(self, node: str) -> Column:
+    def of(self, node: str) -> Column:
+        """The stripe of the node that a column names."""
         run = F.xxhash64(F.shiftright(F.col(node).cast("bigint"), _RUN_BITS))
-        return F.lit(self._numbers)[F.pmod(run, F.lit(len(self._numbers)))].cast("bigint")
+        return F.lit(self.numbers)[F.pmod(run, F.lit(len(self.numbers)))].cast("bigint")
 
 
 class Tiles:
@@ -149,6 +151,45 @@ def receive(
     return state, np.sum(sorted(map(list, totals["parts"])), axis=0).ravel()
 
 
+def pack_partitions(rows: DataFrame, pack: Callable[[Arrays], tuple[int, Arrays]]) -> DataFrame:
+    """A packed row for each partition that has rows: ``pack(columns)`` is its stripe and arrays."""
+
+    def apply(batches):
+        if batches := [batch for batch in batches if batch.num_rows]:
+            yield from _table([pack(_arrays(pa.Table.from_batches(batches)))]).to_batches()
+
+    return rows.mapInArrow(apply, _PACKED)
+
+
+def emit(state: DataFrame, messages: Callable[[Arrays], Addressed]) -> DataFrame:
+    """The ``messages(arrays)`` of each packed row, which name the stripes that they are for."""
+
+    def apply(batches):
+        for batch in batches:
+            for arrays in _unpacked(batch):
+                yield from _table(list(messages(arrays))).to_batches()
+
+    return state.mapInArrow(apply, _PACKED)
+
+
+def relay(
+    state: DataFrame, messages: DataFrame, answers: Callable[[Arrays, list[Arrays]], Addressed]
+) -> DataFrame:
+    """Like ``emit``, for rows that give ``answers(arrays, their messages)`` and do not change."""
+
+    def apply(rows, arrived):
+        heard = list(_unpacked(arrived))
+        return _table([answer for arrays in _unpacked(rows) for answer in answers(arrays, heard)])
+
+    return state.groupBy("stripe").cogroup(messages.groupBy("stripe")).applyInArrow(apply, _PACKED)
+
+
+def summaries(state: DataFrame, name: str) -> list:
+    """Collect one small entry of each packed row."""
+    entries = emit(state, lambda arrays: [(0, {name: arrays[name]})]).collect()
+    return [pickle.loads(row.arrays)[name] for row in entries]
+
+
 def unpack(state: DataFrame, schema: str) -> DataFrame:
     """A row for each node, with the arrays that ``schema`` names."""
     fields = StructType.fromDDL(schema)
