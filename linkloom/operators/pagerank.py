@@ -32,6 +32,7 @@ from linkloom.plans.placement import neighbourly_ids
 from linkloom.plans.scratch import Scratch, intermediates, materialize
 from linkloom.plans.skew import lookup
 from linkloom.plans.stripes import (
+    Arrays,
     Stripes,
     places_in,
     receive,
@@ -174,6 +175,7 @@ class PowerIteration:
         self.node_count = node_count
         self._loop = loop
         self._surfers = surfers
+        self._promised = 0
         self._node_columns = nodes.drop(*(surfer.name for surfer in surfers)).columns
         self._start(nodes)
 
@@ -212,6 +214,10 @@ class PowerIteration:
     def totals(self, surfer: Surfer) -> Totals:
         return Totals(*self._totals[surfer.name])
 
+    def promise(self, steps: int) -> None:
+        """Say that so many steps come before ``ranks`` is read again, so they may share a job."""
+        self._promised = steps
+
     def step(self) -> None:
         columns = list(self._node_columns)
         for surfer in self._surfers:
@@ -288,7 +294,15 @@ class _StripedIteration(PowerIteration):
         return self._nodes.join(ranks, "id").select(*self._node_columns, *names)
 
     def step(self) -> None:
+        if not self._taken_ahead:
+            self._advance(max(1, self._promised))
+        self._promised -= 1
+        self._note(self._taken_ahead.pop(0))
+
+    def _advance(self, steps: int) -> None:
         weights = [self._weights.index(surfer.weight) for surfer in self._surfers]
+        dampings = [surfer.damping for surfer in self._surfers]
+        node_count, figures = self.node_count, self._figures()
 
         def follow(stripe, tile):
             nodes, flows = places_in(stripe, tile["senders"])[0][tile["sender"]], []
@@ -298,7 +312,18 @@ class _StripedIteration(PowerIteration):
                 flows.append(prob * stripe[f"rank_{n}"][nodes])
             return sums_by_receiver(tile, flows)
 
-        self._receive(self._tiles.send(self._state, follow))
+        def update(stripe, arrived, totals):
+            stepped, inflows = dict(stripe), summed(stripe, arrived, len(dampings))
+            for n, (_, dangling, _) in enumerate(totals.reshape(len(dampings), -1)):
+                damping, jump = dampings[n], stripe.get(f"jump_{n}", 1 / node_count)
+                jumping = damping * dangling + (1 - damping)
+                stepped[f"rank_{n}"] = inflows[n] * damping + jump * jumping
+            return stepped, figures(stripe, stepped)
+
+        totals = np.array([self.totals(surfer) for surfer in self._surfers])
+        given = self._loop, self._state, follow, update, totals
+        self._state, log = self._tiles.advance(*given, steps)
+        self._taken_ahead = list(log)
 
     def _start(self, nodes: DataFrame) -> None:
         loop, stripes, columns = self._loop, Stripes(self._loop), {}
@@ -312,28 +337,27 @@ class _StripedIteration(PowerIteration):
         self._nodes = nodes.select(self._node_columns)
         self._weights = sorted({surfer.weight for surfer in self._surfers})
         self._tiles = stripes.tiles(*self._weights)
-        self._state = stripes.pack(first.select("id", *numbers))
-        self._receive(None)
-
-    def _receive(self, messages: DataFrame | None) -> None:
-        """Save the ranks that the messages lead to, or without any the present ones."""
-        node_count, width = self.node_count, len(self._surfers)
-        moving = [] if messages is None else self._surfers
-        moves = [(s.damping, jump_mass(s.damping, self.totals(s).dangling_mass)) for s in moving]
-
-        def update(stripe, arrived):
-            stepped, inflows, totals = dict(stripe), summed(stripe, arrived, width), []
-            for n, (damping, jumping) in enumerate(moves):
-                jump = stripe.get(f"jump_{n}", 1 / node_count)
-                stepped[f"rank_{n}"] = inflows[n] * damping + jump * jumping
+        state, figures = stripes.pack(first.select("id", *numbers)), self._figures()
+        self._state, totals = receive(loop, state, None, lambda s, _: (s, figures(s, s)))
+        self._taken_ahead: list[np.ndarray] = []
+        self._note(totals)
+
+    def _figures(self) -> Callable[[Arrays, Arrays], list[float]]:
+        """What gives a stripe's part of each surfer's ``Totals``, from before and after a step."""
+        width = len(self._surfers)
+
+        def figures(stripe, stepped):
+            totals = []
             for n in range(width):
                 rank, dangles = stepped[f"rank_{n}"], stripe[f"out_{n}"] == 0
                 totals += [abs(rank - stripe[f"rank_{n}"]).sum(), rank[dangles].sum(), rank.sum()]
-            return stepped, totals
+            return totals
 
-        self._state, totals = receive(self._loop, self._state, messages, update)
-        names = (surfer.name for surfer in self._surfers)
-        self._totals = dict(zip(names, totals.reshape(width, -1).tolist()))
+        return figures
+
+    def _note(self, totals: np.ndarray) -> None:
+        names = [surfer.name for surfer in self._surfers]
+        self._totals = dict(zip(names, totals.reshape(len(names), -1).tolist()))
         if not np.isfinite(totals).all():
             raise ValueError(_NOT_FINITE)
 
@@ -369,6 +393,8 @@ def pagerank(
     steps: list[StepLog] = []
     with PowerIteration.open(edges, nodes, [surfer], together) as iteration:
         for number in range(steps_done + 1, settings.max_steps + 1):
+            is_watched = on_check is not None or settings.tolerance > 0
+            iteration.promise(1 if is_watched else 1 + settings.max_steps - number)
             iteration.step()
             log = StepLog(number, *iteration.totals(surfer))
             logger.info("step %d: residual %.3e", number, log.residual)
@@ -388,6 +414,7 @@ def rank_together(
     """The node table with each surfer's ranks after a fixed number of steps."""
     require_at_least_one(steps=steps)
     with PowerIteration.open(edges, nodes, surfers) as iteration:
+        iteration.promise(steps)
         for _ in range(steps):
             iteration.step()
         return iteration.ranks

@@ -10,7 +10,7 @@ from linkloom.operators import cohesion, personalised, spectral, traversal
 from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.plans import stripes
 from linkloom.plans.introspect import estimated_bytes
-from linkloom.plans.loop import Links
+from linkloom.plans.loop import LinkLoop, Links
 from tests.brute_force import SmallGraph
 from tests.support import by_key, by_pair, edge_table, node_table, table
 
@@ -93,3 +93,34 @@ def test_a_run_settles_at_the_same_step_as_on_rows(signed, monkeypatch):
     found = pagerank(*given)
     assert found.converged and np.array(found.steps) == pytest.approx(np.array(expected.steps))
     assert by_key(found.ranks) == pytest.approx(by_key(expected.ranks), rel=1e-12)
+
+
+def saved_plans(monkeypatch) -> list[str]:
+    """The plans of the jobs that loops run from now on."""
+    plans, save = [], LinkLoop.save
+
+    def noting(loop, state, *name):
+        plans.append(state._jdf.queryExecution().optimizedPlan().toString())
+        return save(loop, state, *name)
+
+    monkeypatch.setattr(LinkLoop, "save", noting)
+    return plans
+
+
+def test_fixed_steps_share_a_job_and_its_cached_tiles(signed, monkeypatch):
+    plans = saved_plans(monkeypatch)
+    ranking = pagerank(edge_table(signed.edges), node_table(IDS), RankSettings.fixed(12))
+    assert by_key(ranking.ranks) == pytest.approx(signed.pagerank(12), rel=1e-12)
+    assert [step.iteration for step in ranking.steps] == list(range(1, 13))
+    assert [plan.count("InMemoryRelation") for plan in plans] == [0, 10, 2]
+
+
+def test_a_tile_is_shortened_without_loss():
+    rng = np.random.default_rng(0)
+    ids = np.unique([-(2**63), 2**63 - 1, *rng.integers(0, 9_000, 5_000)])
+    receiver = stripes.narrow(np.repeat(np.arange(len(ids)), rng.integers(1, 4, len(ids))))
+    weights = [rng.choice([0.1, -2.0, 1e300], len(receiver))]
+    tile = {"senders": ids[::400], "receivers": ids, "receiver": receiver, "weights": weights}
+    rows = stripes._table([(0, tile)])
+    np.testing.assert_equal(next(stripes._unpacked(rows)), tile)
+    assert rows.nbytes < 2 * len(receiver)
