@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import uniform
 from linkloom.models.linear import Fit, LinearModel, fit_logistic
-from linkloom.operators.edges import among, at_end, join_ends
+from linkloom.operators.edges import among, at_end
 from linkloom.operators.profile import edge_counts
 from linkloom.plans.ordering import running_totals, top_per_group
 from linkloom.plans.scratch import materialize
@@ -29,6 +29,8 @@ FEATURES = ("popularity", "site_affinity", "links_back", "activity")
 _HIDDEN_SHARE = 0.1
 _PENALTY = 1e-4
 _PLACES_PER_CHUNK = 1024
+# A page is a hub if its links and suggestions number this many, which bounds the others' arrays.
+_ROW_PLACES = 512
 
 
 def suggest_links(
@@ -47,12 +49,8 @@ def suggest_links(
     require_at_least_one(count=count)
     links = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
     model = _learn(links, nodes, count, feature_resolution, seed)
-    scored = (
-        _candidates(links, nodes, count)
-        .groupBy("src", "dst")
-        .agg(F.max(model.probability()).alias("score"), F.bool_or("linked").alias("linked"))
-        .where("NOT linked")
-    )
+    candidates = _candidates(links.withColumn("hidden", F.lit(False)), nodes, count)
+    scored = candidates.select("src", "dst", model.probability().alias("score"))
     best = top_per_group(scored, ["src"], [F.desc("score"), "dst"], count)
     return Fit(model, best.select("src", "position", "dst", "score"), {})
 
@@ -74,63 +72,133 @@ def _learn(
     def rounded(feature: Column) -> Column:
         return F.rint(feature / resolution) * resolution if resolution else feature
 
-    is_hidden = uniform(seed, "src", "dst") < _HIDDEN_SHARE
-    hidden = links.where(is_hidden).withColumn("hidden", F.lit(True))
-    cells = (rounded(F.max(name)).alias(name) for name in FEATURES)
-    examples = materialize(
-        _candidates(links.where(~is_hidden), nodes, count)
-        .unionByName(hidden, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(*cells, F.bool_or("linked").alias("linked"), F.count("hidden").alias("hidden"))
-        .where("NOT linked")
-        .groupBy(*FEATURES, "hidden")
-        .count()
-    )
+    marked = links.withColumn("hidden", uniform(seed, "src", "dst") < _HIDDEN_SHARE)
+    cells = (rounded(F.col(name)).alias(name) for name in FEATURES)
+    examples = _candidates(marked, nodes, count).select(*cells, F.col("hidden").cast("bigint"))
+    examples = materialize(examples.groupBy(*FEATURES, "hidden").count())
     fitted = fit_logistic(examples, FEATURES, "hidden", _PENALTY, weight="count")
     effects = {feature: max(effect, 0.0) for feature, effect in fitted.coefficients.items()}
     return LinearModel(fitted.intercept, effects)
 
 
 def _candidates(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    """``(src, dst, linked, *FEATURES)`` for the links and for pairs that include the best new ones.
+    """``(src, dst, hidden, *FEATURES)``, once each, for unlinked pairs that include the best ones.
 
-    A pair comes once for each way in which it is found, and the maximum over its rows is right.
+    Links that are ``hidden`` count as absent. Most pages find their candidates within one row of
+    short arrays, so these are never shuffled. Only those of hubs are spread over tasks.
     """
-    node_count = nodes.count()
-    pages = _pages(links, nodes)
-    inbound = links.selectExpr("dst AS src", "src AS dst", "1D AS links_back")
+    node_count, shown = nodes.count(), links.where("NOT hidden").drop("hidden")
+    degrees = materialize(edge_counts(shown))
+    pages = _pages(degrees, nodes)
+    is_hub = F.col("out_degree") + F.col("in_degree") + count >= _ROW_PLACES
+    if nodes.agg(F.count_distinct("id")).first()[0] < node_count:
+        # The rows of a page that is listed twice must be merged like those of a hub.
+        is_hub = F.lit(True)
+    hub_ids = materialize(degrees.where(is_hub).select(F.col("id").alias("src")))
+    overall, by_site = _listed(pages, []), _listed(pages.dropna(subset="site_id"), ["site_id"])
+
+    def around(how: str) -> list[DataFrame]:
+        inbound = shown.selectExpr("dst AS src", "src AS dst")
+        targets = pages.select(at_end("dst", pages.columns))
+        outward, inward = (lookup(rows, hub_ids, ["src"], how) for rows in (links, inbound))
+        return [outward, lookup(inward, targets, ["dst"], skewed_like=inbound)]
+
+    hubs, (outward, inward) = pages.where(is_hub), around("left_semi")
+    inward = lookup(inward, materialize(hubs.select(at_end("src", pages.columns))), ["src"])
     ways = [
-        join_ends(inbound, pages),
-        _list_heads(pages, [], F.lit(node_count), count),
-        _list_heads(pages.dropna(subset="site_id"), ["site_id"], F.col("site_size"), count),
+        inward.withColumn("links_back", F.lit(1.0)),
+        _list_heads(hubs, overall, [], F.lit(node_count), count),
+        _list_heads(hubs.dropna(subset="site_id"), by_site, ["site_id"], F.col("site_size"), count),
     ]
+    of_hubs = (
+        reduce(DataFrame.unionByName, ways)
+        .select("src", "dst", *_features(node_count))
+        .unionByName(outward, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(F.bool_and("hidden").alias("hidden"), *(F.max(name).alias(name) for name in FEATURES))
+        .where("links_back IS NOT NULL AND hidden IS NOT FALSE")
+    )
+    of_others = _within_rows(pages.where(~is_hub), *around("left_anti"), overall, by_site, count)
+    of_others = of_others.select("src", "dst", "hidden", *_features(node_count))
+    return of_others.unionByName(of_hubs).fillna({"hidden": False})
+
+
+def _features(node_count: int) -> list[Column]:
     site_rarity = F.log(node_count / F.col("src_site_size"))
     same_site = F.col("src_site_id") == F.col("dst_site_id")
-    offered = reduce(DataFrame.unionByName, ways).select(
-        "src",
-        "dst",
-        F.lit(False).alias("linked"),
+    return [
         F.log1p("dst_in_degree").alias("popularity"),
         F.when(same_site, site_rarity).otherwise(0.0).alias("site_affinity"),
-        "links_back",
+        F.col("links_back"),
         F.log1p("src_out_degree").alias("activity"),
-    )
-    return offered.unionByName(links.withColumn("linked", F.lit(True)), allowMissingColumns=True)
+    ]
 
 
-def _pages(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _pages(degrees: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(id, site_id, site_size, out_degree, in_degree)``"""
     sites = nodes.groupBy("site_id").agg(F.count("*").alias("site_size"))
     return materialize(
         lookup(nodes.select("id", "site_id"), sites, ["site_id"], "left")
-        .join(edge_counts(links), "id", "left")
+        .join(degrees, "id", "left")
         .fillna(0, ["out_degree", "in_degree"])
     )
 
 
-def _list_heads(pages: DataFrame, within: list[str], length: Column, count: int) -> DataFrame:
-    """Pair each page with the most linked pages of its group, past itself and its own links."""
+def _listed(pages: DataFrame, within: list[str]) -> DataFrame:
+    """The pages as targets, each with its ``place`` in its group from the most linked one on."""
     listed = running_totals(pages, [F.desc("in_degree"), "id"], {"place": F.lit(1)}, within)
+    return materialize(listed.select(*within, "place", *at_end("dst", pages.columns)))
+
+
+def _within_rows(
+    pages: DataFrame,
+    outward: DataFrame,
+    inward: DataFrame,
+    overall: DataFrame,
+    by_site: DataFrame,
+    count: int,
+) -> DataFrame:
+    """Pair pages of few links with those that link to them and with the heads of both lists."""
+    target = F.struct("dst", "dst_site_id", "dst_in_degree")
+    neighbours = (
+        outward.unionByName(inward.select("src", target.alias("source")), allowMissingColumns=True)
+        .groupBy(F.col("src").alias("id"))
+        .agg(
+            F.collect_list(F.when(~F.col("hidden"), F.col("dst"))).alias("shown_links"),
+            F.collect_list(F.when(F.col("hidden"), F.col("dst"))).alias("hidden_links"),
+            F.collect_list("source").alias("sources"),
+        )
+    )
+    head = F.sort_array(F.collect_list(F.struct("place", target.alias("target"))))["target"]
+    is_near = F.col("place") <= _ROW_PLACES
+    site_heads = materialize(by_site.where(is_near).groupBy("site_id").agg(head.alias("site_head")))
+    rows = pages.join(neighbours, "id", "left")
+    rows = lookup(rows, site_heads, ["site_id"], "left", skewed_like=pages)
+    rows = rows.crossJoin(F.broadcast(overall.where(is_near).agg(head.alias("overall_head"))))
+
+    depth = (F.col("out_degree") + count + 1).cast("int")
+    lists = [F.col("sources"), F.slice("site_head", 1, depth), F.slice("overall_head", 1, depth)]
+    offers = F.concat(*(F.coalesce(part, F.array()) for part in lists))
+    return (
+        rows.withColumn("offers", offers)
+        .withColumn("ids", F.col("offers.dst"))
+        .withColumn("source_count", F.coalesce(F.array_size("sources"), F.lit(0)))
+        .select("*", F.posexplode(F.arrays_zip("ids", "offers")).alias("number", "offer"))
+        .where("array_position(ids, offer.ids) = number + 1 AND offer.ids != id")
+        .where("array_contains(shown_links, offer.ids) IS NOT TRUE")
+        .select(
+            *at_end("src", pages.columns),
+            "offer.offers.*",
+            F.expr("array_contains(hidden_links, offer.ids) AS hidden"),
+            F.expr("IF(number < source_count, 1D, 0D) AS links_back"),
+        )
+    )
+
+
+def _list_heads(
+    pages: DataFrame, targets: DataFrame, within: list[str], length: Column, count: int
+) -> DataFrame:
+    """Pair each page with the most linked pages of its group, past itself and its own links."""
     depth = F.least(F.col("out_degree") + count + 1, length)
     # Places are listed in chunks, so that a page with very many links is shared between tasks.
     chunk_starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_CHUNK))
@@ -143,6 +211,5 @@ def _list_heads(pages: DataFrame, within: list[str], length: Column, count: int)
         # Size estimates ignore ``explode``, so Spark would be ready to broadcast this side.
         .hint("merge")
     )
-    targets = materialize(listed.select(*within, "place", *at_end("dst", pages.columns)))
     heads = lookup(wanted, targets, [*within, "place"]).where(F.col("src") != F.col("dst"))
     return heads.drop(*within, "place").withColumn("links_back", F.lit(0.0))
