@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import or_zero, sum_where, uniform
 from linkloom.operators.edges import join_ends
 from linkloom.operators.matrix import both_ways
+from linkloom.operators.packed_walks import PackedWalks
 from linkloom.operators.pagerank import DAMPING
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.ordering import running_totals
@@ -46,7 +47,11 @@ def monte_carlo_pagerank(
     seed: int = 0,
 ) -> DataFrame:
     """``(id, rank)``, summing to 1."""
-    visits = _count_visits(edges, nodes.select("id"), [], walks_per_node, damping, seed)
+    edges, starts = _stored(edges, walks_per_node, damping), nodes.select("id")
+    if packed := PackedWalks.over(edges, starts, walks_per_node, damping, seed):
+        visits = packed.visits()
+    else:
+        visits = _count_visits(edges, starts, [], walks_per_node, damping, seed)
     total = visits.agg(F.sum("visits")).first()[0]
     return visits.select("id", (F.col("visits") / total).alias("rank"))
 
@@ -65,6 +70,7 @@ def related_nodes(
     Lists the source itself and the nodes that score at least ``min_score``. The work per source
     depends on the number of walks and not on the size of the graph.
     """
+    edges = _stored(edges, walks_per_source, damping)
     starts = sources.select(F.col("id").alias("source_id"), "id")
     by = ["source_id"]
     visits = _count_visits(edges, starts, by, walks_per_source, damping, seed)
@@ -76,6 +82,13 @@ def related_nodes(
     )
 
 
+def _stored(edges: DataFrame, walks: int, damping: float) -> DataFrame:
+    """Check the settings, and only then compute the edges."""
+    require_at_least_one(walks=walks)
+    require_fraction(damping=damping)
+    return materialize(edges)
+
+
 def _count_visits(
     edges: DataFrame,
     starts: DataFrame,
@@ -85,12 +98,9 @@ def _count_visits(
     seed: int,
 ) -> DataFrame:
     """Start ``walks`` walks from each row ``(*by, id)``, and return ``(*by, id, visits)``."""
-    require_at_least_one(walks=walks)
-    require_fraction(damping=damping)
     state_rows = starts.count() * (walks if by else 1)
     most_tickets = F.sum(F.least("walkers", or_zero("slots"))).alias("tickets")
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.table("edges", edges)
         senders = scratch.table("senders", _senders(edges))
         with LinkLoop(_pieces(edges, senders), state_rows) as loop:
             pieces = loop.pin(loop.edges, _SLOT)

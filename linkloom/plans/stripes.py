@@ -265,6 +265,15 @@ def relay(
     return state.groupBy("stripe").cogroup(messages.groupBy("stripe")).applyInArrow(apply, _PACKED)
 
 
+def combine(messages: DataFrame, merge: Callable[[list[Arrays]], Arrays]) -> DataFrame:
+    """One packed row for each stripe that has messages, with ``merge(these)``."""
+
+    def apply(key, rows):
+        return _table([(key[0].as_py(), merge(list(_unpacked(rows))))])
+
+    return messages.groupBy("stripe").applyInArrow(apply, _PACKED)
+
+
 def summaries(state: DataFrame, name: str) -> list:
     """Collect one small entry of each packed row."""
     entries = emit(state, lambda arrays: [(0, {name: arrays[name]})]).collect()
