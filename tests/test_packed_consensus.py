@@ -33,3 +33,11 @@ def test_many_weighted_rankings_shuffle_no_row_per_member(monkeypatch):
     weights = table([(n, rng.random()) for n in range(23)], "ranking bigint, weight double")
     start = table([(ids[0], 2.0)], "id bigint, strength double")
     assert_packed_like_rows(monkeypatch, members, [*ids, ids[0]], weights=weights, start=start)
+
+
+def test_rankings_and_ties_may_span_many_ranges(monkeypatch):
+    rng = random.Random(1)
+    ids = rng.sample(range(3_000), 70)
+    members = [(0, node, rng.choice([0, *[1] * 12, 2])) for node in ids]
+    members += [(1, node, rng.random()) for node in ids[:60]] + [(2, node, 5) for node in ids[30:]]
+    assert_packed_like_rows(monkeypatch, members, ids)
