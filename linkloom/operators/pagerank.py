@@ -393,8 +393,10 @@ def pagerank(
     steps: list[StepLog] = []
     with PowerIteration.open(edges, nodes, [surfer], together) as iteration:
         for number in range(steps_done + 1, settings.max_steps + 1):
-            is_watched = on_check is not None or settings.tolerance > 0
-            iteration.promise(1 if is_watched else 1 + settings.max_steps - number)
+            ahead = settings.max_steps - number
+            if on_check is not None or settings.tolerance > 0:
+                ahead = min(ahead, -number % settings.check_interval)
+            iteration.promise(1 + ahead)
             iteration.step()
             log = StepLog(number, *iteration.totals(surfer))
             logger.info("step %d: residual %.3e", number, log.residual)

@@ -124,3 +124,15 @@ def test_a_tile_is_shortened_without_loss():
     rows = stripes._table([(0, tile)])
     np.testing.assert_equal(next(stripes._unpacked(rows)), tile)
     assert rows.nbytes < 2 * len(receiver)
+
+
+def test_the_steps_up_to_a_check_share_a_job(signed, monkeypatch):
+    plans, seen = saved_plans(monkeypatch), {}
+
+    def note(ranking):
+        seen[ranking.iterations] = by_key(ranking.ranks)
+
+    given = edge_table(signed.edges), node_table(IDS), RankSettings(max_steps=7)
+    note(pagerank(*given, steps_done=1, on_check=note))
+    assert seen == {n: pytest.approx(signed.pagerank(n - 1), rel=1e-12) for n in (3, 6, 7)}
+    assert len(plans) == 4
