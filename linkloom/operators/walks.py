@@ -71,6 +71,8 @@ def related_nodes(
     depends on the number of walks and not on the size of the graph.
     """
     edges = _stored(edges, walks_per_source, damping)
+    if packed := PackedWalks.over(edges, sources, walks_per_source, damping, seed):
+        return packed.related(min_score)
     starts = sources.select(F.col("id").alias("source_id"), "id")
     by = ["source_id"]
     visits = _count_visits(edges, starts, by, walks_per_source, damping, seed)

@@ -42,3 +42,11 @@ def test_ranks_are_the_same_without_a_join_per_step(edges, monkeypatch):
     expected = rows_of(walks.monte_carlo_pagerank(*given))
     pack(monkeypatch)
     assert rows_of(walks.monte_carlo_pagerank(*given)) == expected
+
+
+def test_related_nodes_are_the_same_when_sources_set_out_in_turns(edges, monkeypatch):
+    given = edges, node_table([*IDS[:20], IDS[40], IDS[59]]), 0.02, 50, 0.3
+    expected = rows_of(walks.related_nodes(*given))
+    pack(monkeypatch)
+    monkeypatch.setattr(packed_walks, "_GROUP_WALKS", 60)
+    assert rows_of(walks.related_nodes(*given)) == expected
