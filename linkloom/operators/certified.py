@@ -20,6 +20,16 @@ from linkloom.functions.gram import best_mixture, gram_aggregates, gram_matrix,
 from linkloom.functions.numeric import or_zero, step_constant, sum_where, weighted_sum
 from linkloom.operators.pagerank import DAMPING, count_nodes, jump_mass
 from linkloom.plans.loop import LinkLoop
+from linkloom.plans.stripes import (
+    Stripes,
+    can_pack,
+    places_in,
+    receive,
+    summed,
+    sums_by_receiver,
+    unpack,
+    worth_packing,
+)
 from linkloom.validation import require_fraction
 
 logger = logging.getLogger(__name__)
@@ -59,41 +69,109 @@ def certified_pagerank(
     if not max_error > 2 * _ROUNDING_ALLOWANCE:
         raise ValueError(f"max_error {max_error} is too small to certify in double precision")
     node_count = count_nodes(nodes)
-    totals = [
-        F.sum(F.abs(_MOVES[0])).alias("moved"),
-        *(sum_where(or_zero("out_weight") == 0, r).alias(f"dangling_{r}") for r in _RESULTS),
-        # Dividing by the rank makes the least-squares fit imitate the L1 norm of the bound.
-        *gram_aggregates(_MOVES, f"1 / (abs({_RESULTS[0]}) + 1 / {node_count})"),
-    ]
     moved: list[float] = []
     bound = math.inf
     with LinkLoop(edges.select("src", "dst", "weight"), node_count) as loop:
-        state, observed = loop.save_and_total(_first_state(loop, nodes, node_count, start), totals)
+        layout = _StripedResults if worth_packing(loop) and can_pack(nodes) else _RowResults
+        results = layout(loop, nodes, node_count, start)
         while bound > max_error:
             # Plain steps are sure to converge, so mix only while ahead of their worst-case pace.
             on_pace = all(size <= moved[0] * damping**step for step, size in enumerate(moved))
-            mixture = best_mixture(gram_matrix(_MOVES, observed), len(moved) if on_pace else 1)
-            dangling_mass = mixture @ [observed[f"dangling_{result}"] for result in _RESULTS]
-            teleport = jump_mass(damping, dangling_mass) / node_count
-            stepped = _step(loop, state, mixture, damping, teleport)
-            state, observed = loop.save_and_total(stepped, totals)
-
-            moved.append(observed["moved"])
+            mixture = best_mixture(results.gram, len(moved) if on_pace else 1)
+            teleport = jump_mass(damping, mixture @ results.dangling_masses) / node_count
+            moved.append(results.step(mixture, damping, teleport))
             bound = moved[-1] * damping / (1 - damping) + _ROUNDING_ALLOWANCE
             logger.info("step %d: error at most %.3e", len(moved), bound)
             if not math.isfinite(bound):
                 raise ValueError("the weights and start ranks must be finite")
-    ranks = state.select("id", F.col(_RESULTS[0]).alias("rank"))
-    return CertifiedRanking(ranks, bound, len(moved), loop.release_states)
+    return CertifiedRanking(results.ranks(), bound, len(moved), loop.release_states)
+
+
+class _RowResults:
+    """The last results in a row per node, their ``dangling_masses`` and their moves' ``gram``."""
+
+    def __init__(self, loop: LinkLoop, nodes: DataFrame, node_count: int, start: DataFrame | None):
+        self._loop = loop
+        self._totals = [
+            F.sum(F.abs(_MOVES[0])).alias("moved"),
+            *(sum_where(or_zero("out_weight") == 0, r).alias(f"dangling_{r}") for r in _RESULTS),
+            # Dividing by the rank makes the least-squares fit imitate the L1 norm of the bound.
+            *gram_aggregates(_MOVES, f"1 / (abs({_RESULTS[0]}) + 1 / {node_count})"),
+        ]
+        self._save(_first_state(loop.forward.totals, nodes, node_count, start))
+
+    def step(self, mixture: np.ndarray, damping: float, teleport: float) -> float:
+        """Step from a mixture of the last results, and tell how far that moved in L1."""
+        return self._save(_step(self._loop, self._state, mixture, damping, teleport))
+
+    def ranks(self) -> DataFrame:
+        return self._state.select("id", F.col(_RESULTS[0]).alias("rank"))
+
+    def _save(self, state: DataFrame) -> float:
+        self._state, observed = self._loop.save_and_total(state, self._totals)
+        self.dangling_masses = [observed[f"dangling_{result}"] for result in _RESULTS]
+        self.gram = gram_matrix(_MOVES, observed)
+        return observed["moved"]
+
+
+class _StripedResults:
+    """``_RowResults`` on packed stripes."""
+
+    def __init__(self, loop: LinkLoop, nodes: DataFrame, node_count: int, start: DataFrame | None):
+        depth = len(_RESULTS)
+
+        def begin(stripe, _messages):
+            rank = stripe["rank"]
+            history = {"older": [rank] * (depth - 1), "moves": [np.zeros(len(rank))] * (depth - 1)}
+            return stripe | history, rank[stripe["out"] == 0].sum()
+
+        stripes, by_source = Stripes(loop), loop.edges.groupBy(F.col("src").alias("id")).agg
+        first = _first_state(by_source, nodes, node_count, start).selectExpr(
+            "id", "double(nvl(out_weight, 0)) AS out", f"double({_RESULTS[0]}) AS rank"
+        )
+        self._loop, self._tiles, self._node_count = loop, stripes.tiles("weight"), node_count
+        self._state, (mass,) = receive(loop, stripes.pack(first), None, begin)
+        self.dangling_masses, self.gram = [mass] * depth, np.zeros((depth, depth))
+
+    def step(self, mixture: np.ndarray, damping: float, teleport: float) -> float:
+        node_count = self._node_count
+
+        def trial(stripe, places):
+            results = stripe["rank"], *stripe["older"]
+            return sum(result[places] * share for result, share in zip(results, mixture))
+
+        def follow(stripe, tile):
+            places, known = places_in(stripe, tile["senders"])
+            sender = tile["sender"].astype(np.intp)
+            out = (stripe["out"][places] * known)[sender]
+            prob = np.divide(tile["weights"][0], out, out=out, where=out != 0)
+            return sums_by_receiver(tile, [prob * trial(stripe, places)[sender]])
+
+        def update(stripe, arrived):
+            rank = summed(stripe, arrived, 1)[0] * damping + teleport
+            moves = np.array([rank - trial(stripe, slice(None)), *stripe["moves"]])
+            gram = moves / (abs(rank) + 1 / node_count) @ moves.T
+            history = {"older": [stripe["rank"], *stripe["older"][:-1]], "moves": moves[:-1]}
+            figures = [abs(moves[0]).sum(), rank[stripe["out"] == 0].sum(), *gram.ravel()]
+            return stripe | history | {"rank": rank}, figures
+
+        messages = self._tiles.send(self._state, follow)
+        self._state, (moved, mass, *gram) = receive(self._loop, self._state, messages, update)
+        self.dangling_masses = [mass, *self.dangling_masses[:-1]]
+        self.gram = np.reshape(gram, self.gram.shape)
+        return float(moved)
+
+    def ranks(self) -> DataFrame:
+        return unpack(self._state, "id bigint, rank double")
 
 
 def _first_state(
-    loop: LinkLoop, nodes: DataFrame, node_count: int, start: DataFrame | None
+    by_source: Callable[..., DataFrame], nodes: DataFrame, node_count: int, start: DataFrame | None
 ) -> DataFrame:
     ranks = nodes.select("id", F.lit(1 / node_count).alias("rank"))
     if start is not None:
         ranks = nodes.select("id").join(start.select("id", "rank"), "id", "left")
-    out_weights = loop.forward.totals(F.sum(F.abs("weight")).alias("out_weight"))
+    out_weights = by_source(F.sum(F.abs("weight")).alias("out_weight"))
     return ranks.join(out_weights, "id", "left").select(
         "id",
         "out_weight",

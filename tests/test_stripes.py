@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from linkloom.operators import cohesion, personalised, spectral, traversal
+from linkloom.operators.certified import certified_pagerank
 from linkloom.operators.pagerank import RankSettings, pagerank
 from linkloom.plans import stripes
 from linkloom.plans.introspect import estimated_bytes
@@ -136,3 +137,17 @@ def test_the_steps_up_to_a_check_share_a_job(signed, monkeypatch):
     note(pagerank(*given, steps_done=1, on_check=note))
     assert seen == {n: pytest.approx(signed.pagerank(n - 1), rel=1e-12) for n in (3, 6, 7)}
     assert len(plans) == 4
+
+
+def test_certified_ranks_take_the_same_steps_as_on_rows(signed, monkeypatch):
+    edges = edge_table([*signed.edges, (50_000, IDS[1], 1), (IDS[1], 50_001, 1)])
+    start = table([(node, 0.02) for node in IDS[:50]], "id bigint, rank double")
+    given = edges, node_table(IDS), 0.01, 0.6, start
+    with monkeypatch.context() as in_rows:
+        in_rows.setattr(stripes, "MIN_EDGES", 10**9)
+        expected = certified_pagerank(*given)
+    monkeypatch.setattr(Links, "send", None)
+    found = certified_pagerank(*given)
+    assert found.iterations == expected.iterations
+    assert found.error_bound == pytest.approx(expected.error_bound)
+    assert by_key(found.ranks) == pytest.approx(by_key(expected.ranks), rel=1e-9)
