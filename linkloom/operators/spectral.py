@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from linkloom.functions.gram import gram_aggregates, gram_matrix
 from linkloom.functions.numeric import or_zero, step_constant, uniform, weighted_sum
 from linkloom.operators.matrix import both_ways
+from linkloom.operators.packed_embeddings import averaged_on_stripes
 from linkloom.plans.loop import LinkLoop
 from linkloom.plans.stripes import (
     Stripes,
     Tiles,
+    can_pack,
     places_in,
     receive,
     summed,
@@ -221,29 +223,44 @@ def embed_nodes(
     "Cleora: A Simple, Strong and Scalable Graph Embedding Scheme", 2021.
     """
     require_at_least_one(dimensions=dimensions, steps=steps)
-    names = _vector_names(dimensions)
+    names, node_count = _vector_names(dimensions), nodes.count()
+    with LinkLoop(edges.select("src", "dst", "weight"), node_count) as loop:
+        state = None
+        if worth_packing(loop) and can_pack(nodes):
+            state = averaged_on_stripes(loop, nodes, _random_columns(names, seed), steps, _LAZINESS)
+        if state is None:
+            start = _random_vectors(nodes, names, seed)
+            state = _averaged_on_rows(loop.edges, start, node_count, steps)
+    totals = state.agg(*gram_aggregates(names)).first().asDict()
+    _, whitening = _orthonormalize(gram_matrix(names, totals))
+    state = _unit_rows(state.select("id", *_mixed(names, whitening)), names)
+    return state.select("id", F.array(*names).alias("embedding"))
+
+
+def _averaged_on_rows(edges: DataFrame, state: DataFrame, node_count: int, steps: int) -> DataFrame:
+    names = state.drop("id").columns
     means = [F.expr(f"sum(weight * {name}) / sum(weight) AS near_{name}") for name in names]
     blended = [
         F.expr(f"{_LAZINESS} * {name} + (1 - {_LAZINESS}) * nvl(near_{name}, {name}) AS {name}")
         for name in names
     ]
-    with LinkLoop(both_ways(edges).drop("forward"), nodes.count()) as loop:
-        state = _random_vectors(nodes, names, seed)
+    with LinkLoop(both_ways(edges).drop("forward"), node_count) as loop:
         for _ in range(steps):
             near = state.join(loop.forward.gather(state, *means), "id", "left")
             state = loop.save(_unit_rows(near.select("id", *blended), names))
-    totals = state.agg(*gram_aggregates(names)).first().asDict()
-    _, whitening = _orthonormalize(gram_matrix(names, totals))
-    state = _unit_rows(state.select("id", *_mixed(names, whitening)), names)
-    return state.select("id", F.array(*names).alias("embedding"))
+    return state
 
 
 def _vector_names(count: int) -> list[str]:
     return [f"x{index}" for index in range(count)]
 
 
+def _random_columns(names: Sequence[str], seed: int) -> dict[str, Column]:
+    return {name: uniform(seed, "id", F.lit(name)) - 0.5 for name in names}
+
+
 def _random_vectors(nodes: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    return nodes.select("id", *((uniform(seed, "id", F.lit(n)) - 0.5).alias(n) for n in names))
+    return nodes.select("id").withColumns(_random_columns(names, seed))
 
 
 def _unit_rows(state: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -71,13 +71,18 @@ class Stripes:
         dealt = numbers.groupBy(F.pmod(F.hash("id"), F.lit(loop.partitions))).agg(F.min("id"))
         self.numbers = sorted(number for _, number in dealt.collect())
 
-    def pack(self, nodes: DataFrame) -> DataFrame:
-        """The stripes of a table with a unique ``id`` and other numbers, none of them null."""
+    def pack(self, nodes: DataFrame, derived: dict[str, Column] | None = None) -> DataFrame:
+        """The stripes of a table with a unique ``id`` and other numbers, none of them null.
+
+        The ``derived`` columns are added once the rows are in place, which spares their shuffle.
+        """
 
         def pack(key, rows):
             return _table([(key[0].as_py(), _arrays(rows.drop_columns("stripe").sort_by("id")))])
 
         striped = nodes.withColumns({"id": F.col("id").cast("bigint"), "stripe": self.of("id")})
+        if derived:
+            striped = striped.repartition(self._loop.partitions, "stripe").withColumns(derived)
         return striped.groupBy("stripe").applyInArrow(pack, _PACKED)
 
     def tiles(self, *weights: str, backward: bool = False) -> "Tiles":
@@ -242,6 +247,15 @@ def pack_partitions(rows: DataFrame, pack: Callable[[Arrays], tuple[int, Arrays]
     return rows.mapInArrow(apply, _PACKED)
 
 
+def pack_groups(rows: DataFrame, key: str, pack: Callable[[int, Arrays], Addressed]) -> DataFrame:
+    """The packed rows that ``pack(value, columns)`` makes of the rows with each value of a key."""
+
+    def apply(values, group):
+        return _table(pack(values[0].as_py(), _arrays(group.drop_columns(key))))
+
+    return rows.groupBy(key).applyInArrow(apply, _PACKED)
+
+
 def emit(state: DataFrame, messages: Callable[[Arrays], Addressed]) -> DataFrame:
     """The ``messages(arrays)`` of each packed row, which name the stripes that they are for."""
 
@@ -265,6 +279,17 @@ def relay(
     return state.groupBy("stripe").cogroup(messages.groupBy("stripe")).applyInArrow(apply, _PACKED)
 
 
+def exchange(
+    mail: DataFrame, pinned: DataFrame, turn: Callable[[int, list[Arrays], list[Arrays]], Addressed]
+) -> DataFrame:
+    """The next mail, which each stripe gives as ``turn(its number, its mail, its pinned rows)``."""
+
+    def apply(key, arrived, rows):
+        return _table(turn(key[0].as_py(), list(_unpacked(arrived)), list(_unpacked(rows))))
+
+    return mail.groupBy("stripe").cogroup(pinned.groupBy("stripe")).applyInArrow(apply, _PACKED)
+
+
 def combine(messages: DataFrame, merge: Callable[[list[Arrays]], Arrays]) -> DataFrame:
     """One packed row for each stripe that has messages, with ``merge(these)``."""
 
