@@ -2,11 +2,12 @@
 
 The members are cut into even ranges of their order, sorted and cached once. A step then shuffles
 one strength per item and range, and one exposure back. A ranking may span any number of ranges: the
-totals that cross a border travel with those messages.
+totals that cross a border travel with those messages. Each step's result is stored once, partitioned
+by stripe, so the later steps that mix it neither shuffle nor write it again.
 """
 
 import sys
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -48,16 +49,22 @@ class PackedStrengths:
         self._ranges = loop.pin(emit(packed, lambda arrays: [arrays["members"]]), ["stripe"])
         requests = emit(packed, lambda arrays: arrays["requests"])
         items = stripes.pack(items.withColumn("home", stripes.of("id")))
-        self._state, _ = receive(loop, items, requests, partial(_begin, depth))
+        self._items = self._settle(receive(loop, items, requests, _begin)[0], "items")
+        self._depth, self._steps, self._history = depth, 0, []
+        self._remember(emit(self._items, _first_result))
 
     def step(self, mixture: np.ndarray, centre: np.ndarray) -> tuple[dict[str, float], np.ndarray]:
         """A trial's ``fit``, ``moved`` and ``slack``, and the inner products of the last moves."""
         given = self._numbers, self._borders
         trial = partial(_log_trial, mixture, centre, self._reach)
-        strengths = emit(self._state, partial(_offer, *given, trial))
+        history = reduce(DataFrame.unionByName, self._history)
+        strengths = relay(self._items, history, partial(_offer, *given, trial))
         exposures = relay(self._ranges, strengths, partial(_expose, *given))
-        update = partial(_update, *given, trial)
-        self._state, figures = receive(self._loop, self._state, exposures, update)
+        # A union keeps the partitioning that all its parts share.
+        mail = history.unionByName(exposures.repartition(self._loop.partitions, "stripe"))
+        update = partial(_update, *given, trial, self._depth)
+        result, figures = receive(self._loop, self._items, mail, update)
+        self._remember(result)
         gram, by_stripe = np.split(figures, [len(mixture) ** 2])
         fit, log_rivals, moved, slack, is_used = by_stripe.reshape(-1, 5).T
         fit = fit.sum() - log_rivals[is_used.argmax()]
@@ -66,9 +73,18 @@ class PackedStrengths:
 
     def strengths(self) -> DataFrame:
         """``(id, lists, strength)``"""
-        newest = emit(self._state, lambda s: [(0, s | {"results": np.exp(s["results"][0])})])
-        rows = unpack(newest, "id bigint, lists bigint, results double")
-        return rows.selectExpr("id", "int(lists) AS lists", "results AS strength")
+        newest = self._loop.save(relay(self._items, self._history[0], _strengths))
+        rows = unpack(newest, "id bigint, lists bigint, strength double")
+        return rows.selectExpr("id", "int(lists) AS lists", "strength")
+
+    def _settle(self, packed: DataFrame, name: str) -> DataFrame:
+        """Save packed rows so that grouping them by stripe needs no shuffle."""
+        return self._loop.save(packed.repartition(self._loop.partitions, "stripe"), name)
+
+    def _remember(self, result: DataFrame) -> None:
+        """Store a result in place of the oldest."""
+        stored = self._settle(result, f"result_{self._steps % self._depth}")
+        self._steps, self._history = self._steps + 1, [stored, *self._history][: self._depth]
 
 
 def _pack_range(numbers: list[int], rows: Arrays) -> tuple[int, Arrays]:
@@ -128,28 +144,46 @@ def _borders(ends: list[tuple]) -> dict[int, dict]:
     return borders
 
 
-def _begin(depth: int, stripe: Arrays, requests: list[Arrays]) -> tuple[Arrays, int]:
-    """A stripe's first state. Its ``routes`` hold the places of each range's items and tail."""
+def _begin(stripe: Arrays, requests: list[Arrays]) -> tuple[Arrays, int]:
+    """What no step changes. The ``routes`` hold the places of each range's items and tail."""
     size, routes = len(stripe["id"]), {}
-    lists, wins, results = np.zeros(size, np.int64), np.zeros(size), np.zeros((depth, size))
+    lists, wins = np.zeros(size, np.int64), np.zeros(size)
     for request in sorted(requests, key=lambda request: request["range"]):
         places = narrow(places_in(stripe, request["id"])[0])
         lists[places] += request["lists"]
         wins[places] += request["wins"]
         routes[request["range"]] = places, places[request["in_tail"]]
-    results[0] = stripe["start"]
-    state = {"id": stripe["id"], "home": stripe["home"][0], "lists": narrow(lists), "wins": wins}
-    return state | {"routes": routes, "results": results, "moves": np.zeros((depth - 1, size))}, 0
+    fixed = {"home": stripe["home"][0], "lists": narrow(lists), "wins": wins, "routes": routes}
+    return stripe | fixed, 0
+
+
+def _first_result(stripe: Arrays) -> Addressed:
+    yield stripe["home"], {"step": 0, "result": stripe["start"], "move": 0.0}
+
 
+def _strengths(stripe: Arrays, newest: list[Arrays]) -> Addressed:
+    yield 0, {"id": stripe["id"], "lists": stripe["lists"], "strength": np.exp(newest[0]["result"])}
 
-def _log_trial(mixture: np.ndarray, centre: np.ndarray, reach: float, stripe: Arrays) -> np.ndarray:
-    base = centre @ stripe["results"]
-    return np.clip(mixture @ stripe["results"], base - reach, base + reach)
+
+def _newest_first(mail: list[Arrays]) -> list[Arrays]:
+    return sorted((row for row in mail if "step" in row), key=lambda row: -row["step"])
+
+
+def _log_trial(
+    mixture: np.ndarray, centre: np.ndarray, reach: float, mail: list[Arrays]
+) -> np.ndarray:
+    base, mixed = (
+        sum(share * row["result"] for share, row in zip(shares, _newest_first(mail)) if share)
+        for shares in (centre, mixture)
+    )
+    return np.clip(mixed, base - reach, base + reach)
 
 
-def _offer(numbers: list[int], borders: dict, log_trial: partial, stripe: Arrays) -> Addressed:
+def _offer(
+    numbers: list[int], borders: dict, log_trial: partial, stripe: Arrays, history: list[Arrays]
+) -> Addressed:
     """Tell each range its items' strengths, and those that its head has in earlier ranges."""
-    trial, routes, tails = np.exp(log_trial(stripe)), stripe["routes"], np.zeros(len(numbers))
+    trial, routes, tails = np.exp(log_trial(history)), stripe["routes"], np.zeros(len(numbers))
     for number, (_, tail) in routes.items():
         tails[number] = trial[tail].sum()
     for number, border in borders.items():
@@ -187,19 +221,28 @@ def _accumulate(values: np.ndarray, shapes: tuple[np.ndarray, np.ndarray], direc
 
 
 def _update(
-    numbers: list[int], borders: dict, log_trial: partial, stripe: Arrays, answers: list[Arrays]
+    numbers: list[int],
+    borders: dict,
+    log_trial: partial,
+    depth: int,
+    stripe: Arrays,
+    mail: list[Arrays],
 ) -> tuple[Arrays, np.ndarray]:
-    """A stripe's next state, with the inner products of its moves and a row of its own figures."""
-    answers = {answer["range"]: answer for answer in answers}
+    """A stripe's next result, with the inner products of its moves and a row of its own figures."""
+    answers = {row["range"]: row for row in mail if "range" in row}
     exposure, stronger = np.zeros(len(stripe["id"])), np.zeros(len(numbers))
     for number, border in borders.items():
         stronger[border["since"] : number] += answers[number]["head"]
     for number, (places, tail) in stripe["routes"].items():
         exposure[places] += answers[number]["exposures"]
         exposure[tail] += stronger[number]
-    logs, counts = log_trial(stripe), 1 + stripe["wins"]
+    logs, counts = log_trial(mail), 1 + stripe["wins"]
     trial, result = np.exp(logs), np.log1p(stripe["wins"]) - np.log1p(exposure)
-    moves, figures = np.vstack([result - logs, stripe["moves"]]), np.zeros((len(numbers), 5))
+    history, figures = _newest_first(mail), np.zeros((len(numbers), 5))
+    stepped = {"step": history[0]["step"] + 1, "result": result, "move": result - logs}
+    moves = np.zeros((depth, len(result)))
+    for move, row in zip(moves, [stepped, *history]):
+        move[:] = row["move"]
     figures[numbers.index(stripe["home"])] = (
         (counts * logs - trial).sum(),
         sum(answers[number]["log_rivals"] for number in borders),
@@ -207,5 +250,4 @@ def _update(
         abs(counts / trial - exposure - 1).max(),
         1,
     )
-    stepped = {"results": np.vstack([result, stripe["results"][:-1]]), "moves": moves[:-1]}
-    return stripe | stepped, np.append(moves * counts @ moves.T, figures)
+    return stepped, np.append(moves * counts @ moves.T, figures)

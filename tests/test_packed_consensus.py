@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators.consensus import plackett_luce
 from linkloom.plans import sizing, stripes
-from linkloom.plans.loop import Links
+from linkloom.plans.introspect import in_session
+from linkloom.plans.loop import LinkLoop, Links
 from tests.support import by_key, node_table, table
 
 
@@ -41,3 +43,22 @@ def test_rankings_and_ties_may_span_many_ranges(monkeypatch):
     members = [(0, node, rng.choice([0, *[1] * 12, 2])) for node in ids]
     members += [(1, node, rng.random()) for node in ids[:60]] + [(2, node, 5) for node in ids[30:]]
     assert_packed_like_rows(monkeypatch, members, ids)
+
+
+def test_a_step_neither_rewrites_nor_shuffles_earlier_results(spark, monkeypatch):
+    items, save_and_total, sizes, shuffles = spark.range(3_000), LinkLoop.save_and_total, [], []
+
+    def measured(loop, state, *others):
+        plan = in_session(state, loop._session)._jdf.queryExecution().executedPlan().toString()
+        saved, totals = save_and_total(loop, state, *others)
+        sizes.append(saved.agg(F.sum(F.octet_length("arrays"))).first()[0])
+        shuffles.append(plan.count("Exchange hashpartitioning") - plan.count("InMemoryRelation"))
+        return saved, totals
+
+    monkeypatch.setattr(stripes, "MIN_EDGES", 1)
+    monkeypatch.setattr(LinkLoop, "save_and_total", measured)
+    fit = plackett_luce(items.selectExpr("0 AS ranking", "id", "id % 50 AS score"), items, 1e-6)
+    assert fit.iterations > 7 and fit.error_bound <= 1e-6
+    # Two doubles are written for each item, and only strengths and exposures travel.
+    assert max(sizes[1:]) < 17 * 3_000
+    assert shuffles[1:] == [2] * fit.iterations
