@@ -4,10 +4,16 @@ Joined by pair and time alone, a link that changes all the time would pair each
 each of its deletes. So a first query tells every delete how far back it reaches: no further than
 the delete before it in its batch. The second query joins on cells of time that are about as long as
 that reach. A set then meets at most one delete from each batch, and a busy link spreads over cells.
+
+The join stores every row that it is given, which is most of its cost. If the feed's disorder is
+bounded, only the changes near either end of a batch's period can meet those of another batch. Of
+the rest, the first query passes on just the sets and deletes that have a partner within the batch.
 """
 
+import json
 import logging
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.numeric import MICROS_PER_SECOND, floor_div, order_key
 from linkloom.operators.changes import is_late, usable_changes
-from linkloom.plans.ordering import with_next
+from linkloom.plans.ordering import with_latest, with_next
+from linkloom.plans.scratch import Scratch
+from linkloom.sources.files import Folder
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.activity import first_deliveries
 from linkloom.streaming.base import TableJob, newest_by
@@ -25,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 # How many cells of each size make up the longest lifetime, from the finest to the coarsest.
 _CELLS_PER_LIFETIME = (4096, 64, 1)
+_PAIR = ["src", "dst"]
+_NEVER = -(2**63)
 _MATCH = (
     "set_id bigint, delete_id bigint, src bigint, dst bigint, weight double, "
     "set_at timestamp, deleted_at timestamp"
@@ -40,7 +50,8 @@ class ShortLivedLinks(TableJob):
 
     By default all other changes are remembered for ever, and may arrive in any order. If none comes
     after a change that is ``disorder_seconds`` or more younger, pass that: a watermark then frees
-    older state. Should one do so after all, ``catch_up`` fails rather than lose matches unnoticed.
+    older state, and changes that can match nothing never enter it. Should one come so late after
+    all, ``catch_up`` fails rather than lose matches unnoticed.
 
     ``catch_up`` runs both queries. To run them live, call ``start`` and then ``start_matching``.
     """
@@ -61,6 +72,9 @@ class ShortLivedLinks(TableJob):
         self._timely = self.table("timely", reaching, newest_by("change_id"))
         self._matching = _Matching(spark, f"{folder}/matching", lifetime_seconds, disorder_seconds)
         self.matches = self._matching.matches
+        self._lifetime = lifetime_seconds * MICROS_PER_SECOND
+        self._disorder = None if disorder_seconds is None else disorder_seconds * MICROS_PER_SECOND
+        self._periods = Folder(spark, f"{folder}/periods")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Copies of a timely change cannot alter a match, so only late ones are remembered.
@@ -73,21 +87,27 @@ class ShortLivedLinks(TableJob):
         logger.info("batch %d: %d late changes set aside", batch_id, late.count())
         # Flipping all bits reverses an order, so the next row is the delete before.
         flipped = {"time": F.expr("~unix_micros(changed_at)"), "tie": F.expr("~change_id")}
-        deletes = timely.where("op = 'delete'").withColumns(flipped)
-        deletes = with_next(deletes, list(flipped), ["src", "dst"]).selectExpr(
+        changes = timely.withColumns(flipped)
+        deletes = changes.where("op = 'delete'")
+        deletes = with_next(deletes, list(flipped), _PAIR).selectExpr(
             *batch.columns, "~next.time AS after_micros", "~next.tie AS after_id"
         )
-        sets = timely.where("op = 'set'")
-        self._timely.append(deletes.unionByName(sets, allowMissingColumns=True), batch_id)
+        sets, is_enclosed = timely.where("op = 'set'"), self._enclosed(timely, batch_id)
+        with Scratch(self.spark) as scratch:
+            if is_enclosed is not None:
+                sets, deletes = self._partnered(changes, deletes, is_enclosed, scratch)
+            self._timely.append(deletes.unionByName(sets, allowMissingColumns=True), batch_id)
 
     def start_matching(self, **trigger) -> StreamingQuery:
         return self._matching.start(self._stream_to_match(), **trigger)
 
     def catch_up(self, stream: DataFrame) -> StreamingQuery:
-        super().catch_up(stream)
+        batches = super().catch_up(stream).recentProgress
+        periods = (self._period(batch.batchId) for batch in batches if batch.numInputRows)
         query = self._matching.catch_up(self._stream_to_match())
         operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in operators):
+        is_dropped = any(state.numRowsDroppedByWatermark for state in operators)
+        if is_dropped or any(period["is_behind"] for period in periods):
             raise RuntimeError("changes came further out of order than disorder_seconds allows")
         return query
 
@@ -103,6 +123,55 @@ class ShortLivedLinks(TableJob):
         self._matching.state_partitions = self.state_partitions
         return self._timely.stream()
 
+    def _period(self, batch_id: int) -> dict:
+        return json.loads(self._periods.read_text(f"{batch_id}.json"))
+
+    def _enclosed(self, timely: DataFrame, batch_id: int) -> Column | None:
+        """Whether a change is out of the reach of all other batches, or None if none can be.
+
+        Each batch notes the ``newest`` change so far, the moment before which changes may have been
+        ``left_out``, and whether one of its own ``is_behind`` that moment of the batch before.
+        """
+        now, name = F.unix_micros("changed_at"), f"{batch_id}.json"
+        if self._periods.has(f"{batch_id - 1}.json"):
+            before = self._period(batch_id - 1)
+        elif batch_id == 0:
+            before = {"newest": _NEVER, "left_out": _NEVER}
+        else:
+            stored = self._timely.read(F.col("batch_id") < batch_id)
+            newest = stored.agg(F.nvl(F.max(now), F.lit(_NEVER))).first()[0]
+            before = {"newest": newest, "left_out": _NEVER}
+        period, is_enclosed = before | {"is_behind": False}, None
+        oldest, newest = timely.agg(F.min(now), F.max(now)).first()
+        if oldest is not None:
+            newest = max(newest, before["newest"])
+            period |= {"newest": newest, "is_behind": oldest < before["left_out"]}
+            if self._disorder is not None:
+                settled = newest - self._disorder
+                first, last = before["newest"] + self._lifetime, settled - self._lifetime
+                if max(first, oldest) < last:
+                    period["left_out"] = max(settled, before["left_out"])
+                    is_enclosed = (now > first) & (now < last)
+        if not self._periods.has(name):
+            draft = f"{name}.{uuid.uuid4().hex}"
+            self._periods.write_text(draft, json.dumps(period))
+            self._periods.rename(draft, name)
+        return is_enclosed
+
+    def _partnered(
+        self, changes: DataFrame, deletes: DataFrame, is_enclosed: Column, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """A batch's sets and ``deletes``, without the enclosed ones that match nothing."""
+        delete = F.when(F.col("op") == "delete", F.struct("time", "change_id"))
+        sets = with_latest(changes.withColumn("ending", delete), ["time", "tie"], _PAIR, "ending")
+        ended_by = F.expr(f"if(time - {self._lifetime} <= ending.time, ending.change_id, NULL)")
+        sets = sets.where("op = 'set'").withColumn("ending", ended_by).drop("time", "tie")
+        is_needed = ~is_enclosed | F.col("ending").isNotNull()
+        sets = scratch.table("sets", sets.where(is_needed))
+        ends = sets.select("ending").distinct()
+        deletes = deletes.join(ends, F.col("change_id") == F.col("ending"), "left").where(is_needed)
+        return sets.drop("ending"), deletes.drop("ending")
+
 
 class _Matching(TableJob):
     """The join. It reports a match at once, and again if an earlier delete turns up later."""
@@ -161,9 +230,11 @@ def disorder_in_logged_order(feed: DataFrame, late_after_seconds: int) -> int |
     """The ``disorder_seconds`` of a stored feed that is replayed by ``logged_at``.
 
     A timely change lags its logging by a bounded time, and leads it by no more than the worst clock
-    in the feed. Spark's watermarks start in 1970, so a feed with older changes gets None.
+    in the feed. Spark's watermarks start in 1970, so a feed with older changes gets None, as does
+    one with a change that was not logged at any known time.
     """
     timely = usable_changes(feed).where(~is_late(late_after_seconds))
     changed, logged = F.unix_seconds("changed_at"), F.unix_seconds("logged_at")
-    lead, oldest = timely.agg(F.max(changed - logged), F.min(changed)).first()
-    return None if lead is None or oldest <= 0 else late_after_seconds + lead + 2
+    figures = F.max(changed - logged), F.min(changed), F.count_if(logged.isNull())
+    lead, oldest, unlogged = timely.agg(*figures).first()
+    return None if lead is None or oldest <= 0 or unlogged else late_after_seconds + lead + 2

@@ -166,6 +166,29 @@ def test_a_busy_link_is_matched_in_linear_work_and_bounded_state(spark, tmp_path
         catch_up([change(6000, 0, 1, 1.0)])
 
 
+def test_changes_that_can_match_nothing_stay_out_of_the_join_state(spark, tmp_path, deliver):
+    job = partial(ShortLivedLinks, spark, tmp_path / "job", 100, 60, disorder_seconds=600)
+    lonely = [change(100 + n, n, 9, 1.0 if n % 2 else None, 10 * n) for n in range(500)]
+    within = [change(1, 0, 1, 1.0), change(2, 0, 1, 2.0, 50), change(3, 0, 1, None, 100)]
+    too_far = [change(4, 0, 2, 1.0), change(5, 0, 2, None, 100.000001)]
+    waiting = [change(6, 0, 3, 1.0, 9301), change(7, 0, 4, None, 9500), change(8, 0, 5, 1.0, 10**4)]
+    deliver(job(), [*lonely, *within, within[2], *too_far, *waiting])
+    partners = [change(9, 0, 3, None, 9401), change(10, 0, 4, 1.0, 9450)]
+    partners += [change(11, 0, 5, None, 10_100)]
+    others = [change(12, 0, 6, 1.0, 15_000), change(13, 0, 7, 1.0, 20_000)]
+    matches = deliver(job(), partners + others).result()
+    assert by_key(matches.select("set_id", "delete_id")) == {1: 3, 2: 3, 6: 9, 8: 11, 10: 7}
+    joined = pq.read_table(tmp_path / "job/timely")["change_id"].to_pylist()
+    assert set(joined) == {1, 2, 3, 6, 7, 8, 9, 10, 11, 13}
+    with pytest.raises(RuntimeError, match="out of order"):
+        deliver(job(), [change(14, 0, 6, None, 15_001)])
+
+
+def test_a_feed_with_an_unlogged_change_has_no_bound_on_its_disorder():
+    rows = [change(1, 0, 1, 1.0), (*change(2, 0, 1, 1.0, 10**6)[:-1], None)]
+    assert disorder_in_logged_order(table(rows, SCHEMAS["edge_changes"]), 60) is None
+
+
 def test_a_feeds_disorder_allows_for_clocks_that_run_ahead():
     def disorder(*rows):
         return disorder_in_logged_order(table(rows, SCHEMAS["edge_changes"]), 60)
